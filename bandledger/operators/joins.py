@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bandledger.errors import JobError
 from bandledger.operators.selection import first_per_key
-from bandledger.workspace import Stored
+from bandledger.workspace import Stored, store
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 200_000
@@ -110,8 +111,8 @@ def with_each_of(rows: DataFrame, few: DataFrame) -> DataFrame:
     This is for reports that are a grid by definition. The list travels to the tasks as one array
     and ``rows`` is not shuffled. A list longer than ``PAIRED_ROWS`` is an error, never cut short.
     """
-    entries = F.collect_list(F.struct(*few.columns))
-    too_long = F.raise_error(F.lit(f"More than {PAIRED_ROWS} entries of {few.columns[0]}"))
-    checked = F.when(F.count("*") > PAIRED_ROWS, too_long).otherwise(entries)
-    listed = few.limit(PAIRED_ROWS + 1).agg(checked).scalar()
+    entries = store(few)
+    if entries.rows > PAIRED_ROWS:
+        raise JobError(f"More than {PAIRED_ROWS} entries of {few.columns[0]}")
+    listed = entries.frame.agg(F.collect_list(F.struct(*few.columns))).scalar()
     return rows.withColumn("_each", listed).select(*rows.columns, F.inline("_each"))
