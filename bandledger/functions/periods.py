@@ -73,3 +73,8 @@ def epoch_day(epoch_seconds: ColumnOrName) -> Column:
 def utc_date(epoch_seconds: ColumnOrName) -> Column:
     """The UTC date of an instant, whatever the session's time zone."""
     return F.date_from_unix_date(epoch_day(epoch_seconds).cast("int"))
+
+
+def utc_hour(epoch_seconds: ColumnOrName) -> Column:
+    """The UTC hour of the day, 0 to 23."""
+    return F.pmod(F.floor(column(epoch_seconds) / 3600), F.lit(24)).cast("int")

@@ -32,6 +32,16 @@ def jitter(times: ColumnOrName, mean: ColumnOrName) -> Column:
     return F.when(replies == 1, 0.0).when(replies > 1, F.sqrt(squares / (replies - 1)))
 
 
+def from_first_percentage(transcript: ColumnOrName) -> Column:
+    """The transcript from the word with its first percent sign; no loss is stated before that.
+
+    Cutting there, by bytes, is several times faster than trying the patterns on all the replies.
+    """
+    before = F.substring_index(transcript, "%", 1)
+    rest = F.substr(column(transcript).cast("binary"), F.octet_length(before) + 1)
+    return F.concat(F.substring_index(before, " ", -1), rest.cast("string"))
+
+
 def packet_loss(transcript: ColumnOrName) -> Column:
     """The loss percentage that the transcript states, or null."""
     return F.coalesce(

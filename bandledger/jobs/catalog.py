@@ -35,9 +35,11 @@ JOBS = (
     findings.compare_states,
     findings.subsidy_vs_satellite,
     findings.advertised_vs_measured,
+    findings.state_profile,
     locations.location_service_status,
     locations.coverage_rollup,
     locations.location_cheapest_offer,
+    locations.broadband_entry_price,
     locations.county_competition,
     locations.top_provider_audit,
     locations.provider_families,
@@ -78,6 +80,7 @@ JOBS = (
     institutions.institution_nearest_tile,
     reliability.probe_samples,
     reliability.reliability_summary,
+    reliability.link_hourly_profile,
     reliability.outage_episodes,
     reliability.sample_slowdowns,
     reliability.personal_vs_market,

@@ -72,3 +72,11 @@ def advertised_vs_measured(
     """Compare the speeds that providers advertise with what fixed-network tests measure."""
     layers = Layers(spark, data_dir, stored_dir)
     return findings.advertised_against_measured(*layers.together(layers.coverage, layers.speeds))
+
+
+def state_profile(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
+    """Gather each state's price, speed, subsidy and income figures on one row, for a lookup."""
+    layers = Layers(spark, data_dir, stored_dir)
+    return findings.state_profiles(
+        *layers.together(layers.costs, layers.speeds, layers.subsidy, layers.awards, layers.income)
+    )

@@ -100,3 +100,30 @@ SELECT state_usps, technology_label, median_max_down_mbps AS advertised_down_mbp
     {divided("median_up_mbps", "median_max_up_mbps")} AS up_ratio
 FROM ({COVERAGE_SUMMARY}) JOIN ({MEASURED_SPEEDS}) USING (state_usps)
 WHERE network_type = 'fixed'"""
+
+STATE_PROFILE = f"""{_WITH_COSTS}
+SELECT state_usps, leo_price AS leo_price_usd, {divided("leo_cost_usd", "wired")} AS leo_premium,
+    cheapest_technology, cheapest_cost_per_mbps_usd, fixed_down_mbps, mobile_down_mbps,
+    provisional_award_usd, pct_change_vs_original, funded AS locations_funded,
+    {divided("by_satellite", "funded")} * 100 AS pct_funded_by_satellite,
+    median_household_income_usd,
+    {divided("leo_price", "median_household_income_usd / 12")} * 100 AS leo_pct_of_monthly_income
+FROM (
+    SELECT state_usps, min(cost) FILTER (technology_label IN ('Fiber', 'Cable')) AS wired,
+        first(technology_label ORDER BY cost, locations_served DESC, technology_label)
+            FILTER (cost IS NOT NULL) AS cheapest_technology,
+        min(cost) AS cheapest_cost_per_mbps_usd
+    FROM costs GROUP BY ALL)
+LEFT JOIN leo USING (state_usps)
+LEFT JOIN (
+    SELECT state_usps, max(median_down_mbps) FILTER (network_type = 'fixed') AS fixed_down_mbps,
+        max(median_down_mbps) FILTER (network_type = 'mobile') AS mobile_down_mbps
+    FROM ({MEASURED_SPEEDS}) GROUP BY ALL
+) USING (state_usps)
+LEFT JOIN (
+    SELECT state_usps, sum(locations_funded)::BIGINT AS funded,
+        sum(if(technology_label LIKE '% Satellite', locations_funded, 0)) AS by_satellite
+    FROM ({SUBSIDY_BY_TECHNOLOGY}) GROUP BY ALL
+) USING (state_usps)
+LEFT JOIN ({AWARD_COMPARISON}) USING (state_usps)
+LEFT JOIN ({STATE_INCOME}) USING (state_usps)"""

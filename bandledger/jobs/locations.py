@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bandledger.jobs.market import state_income
 from bandledger.jobs.subsidy import provisional_awards, read_projects
 from bandledger.plans import awards, locations, providers, subsidy, unfunded
 from bandledger.sources.schemas import (
@@ -31,6 +32,15 @@ def location_cheapest_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def broadband_entry_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the cheapest broadband costs where only satellite reaches, and where not."""
+    return locations.entry_prices(
+        read_table(spark, data_dir, AVAILABILITY),
+        read_table(spark, data_dir, PRICE_PLANS),
+        state_income(spark, data_dir),
+    )
+
+
 def county_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure broadband choice and market concentration per county."""
     return locations.competition_by_county(read_table(spark, data_dir, AVAILABILITY))

@@ -1,7 +1,7 @@
 """What the location-level jobs return, as DuckDB SQL."""
 
 from bandledger.jobs.common_sql import LABEL, divided
-from bandledger.jobs.market_sql import NATIONAL_PLANS
+from bandledger.jobs.market_sql import NATIONAL_PLANS, STATE_INCOME
 from bandledger.jobs.subsidy_sql import PROVISIONAL_AWARDS
 
 _OFFERS = f"""
@@ -34,24 +34,39 @@ FROM (
     FROM ({LOCATION_SERVICE_STATUS}))
 WHERE area_id IS NOT NULL GROUP BY area_level, area_id"""
 
+_PRICED_OFFERS = f"""
+SELECT o.*, coalesce(own_price, n.monthly_price_usd) AS price
+FROM ({_OFFERS}) o
+LEFT JOIN (
+    SELECT provider AS brand_name, technology AS technology_label,
+        arg_min(monthly_price_usd, plan_id) AS own_price
+    FROM price_plans WHERE sheet = 'provider' AND monthly_price_usd IS NOT NULL GROUP BY ALL
+) USING (brand_name, technology_label)
+LEFT JOIN ({NATIONAL_PLANS}) n USING (technology_label)
+WHERE price IS NOT NULL"""
+
 LOCATION_CHEAPEST_OFFER = f"""
-SELECT *, min(cost_per_mbps_usd) FILTER (technology = 61) OVER (PARTITION BY location_id)
-    / nullif(cost_per_mbps_usd, 0) AS leo_premium
+SELECT location_id, technology, provider_id, price AS monthly_price_usd, down AS down_mbps,
+    price / down AS cost_per_mbps_usd,
+    min(price / down) FILTER (technology = 61) OVER (PARTITION BY location_id)
+        / nullif(price / down, 0) AS leo_premium
+FROM ({_PRICED_OFFERS}) WHERE down > 0
+QUALIFY row_number() OVER (
+    PARTITION BY location_id ORDER BY price / down, price, down DESC, technology, provider_id) = 1"""
+
+BROADBAND_ENTRY_PRICE = f"""
+SELECT state_usps, access, count(*) AS locations,
+    sum((pct > 2)::INTEGER)::BIGINT AS burdened_locations, median(price) AS median_entry_price_usd,
+    median(pct) AS median_pct_of_monthly_income
 FROM (
-    SELECT location_id, technology, provider_id,
-        coalesce(own_price, n.monthly_price_usd) AS monthly_price_usd, down AS down_mbps,
-        coalesce(own_price, n.monthly_price_usd) / down AS cost_per_mbps_usd
-    FROM ({_OFFERS})
-    LEFT JOIN (
-        SELECT provider AS brand_name, technology AS technology_label,
-            arg_min(monthly_price_usd, plan_id) AS own_price
-        FROM price_plans WHERE sheet = 'provider' AND monthly_price_usd IS NOT NULL GROUP BY ALL
-    ) USING (brand_name, technology_label)
-    LEFT JOIN ({NATIONAL_PLANS}) n USING (technology_label)
-    WHERE down > 0)
-WHERE monthly_price_usd IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY location_id
-    ORDER BY cost_per_mbps_usd, monthly_price_usd, down_mbps DESC, technology, provider_id) = 1"""
+    SELECT *, {divided("price", "median_household_income_usd / 12")} * 100 AS pct
+    FROM (
+        SELECT state_usps, min(price) AS price,
+            if(bool_or(terrestrial), 'ground', 'satellite only') AS access
+        FROM ({_PRICED_OFFERS}) WHERE down >= 100 AND up >= 20 AND state_usps IS NOT NULL
+        GROUP BY state_usps, location_id)
+    LEFT JOIN ({STATE_INCOME}) USING (state_usps))
+GROUP BY ALL"""
 
 COUNTY_COMPETITION = f"""
 WITH places AS (

@@ -13,7 +13,7 @@ from bandledger.sinks.files import csv_path, is_complete, read_published, write_
 from bandledger.sinks.outputs import COST_COMPARISON, COVERAGE_SUMMARY, STATE_INCOME
 from bandledger.sinks.versioned import VersionedTable
 from bandledger.sources.archives import read_zipped_csv
-from bandledger.sources.csv_files import read_filings
+from bandledger.sources.csv_files import read_csv
 from bandledger.sources.schemas import (
     AVAILABILITY,
     FILED_OFFERS,
@@ -38,7 +38,7 @@ def coverage_from_csv_tree(
     spark: SparkSession, tree_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the coverage summary straight from a tree of downloaded CSV filings."""
-    summary = coverage.summarize_coverage(read_filings(spark, tree_dir, FILED_OFFERS))
+    summary = coverage.summarize_coverage(read_csv(spark, tree_dir, FILED_OFFERS))
     return _publish_coverage(summary, output_dir) if output_dir else summary
 
 

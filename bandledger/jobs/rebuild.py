@@ -27,7 +27,7 @@ from bandledger.sinks.files import csv_path, is_complete, write_csv
 from bandledger.sources import schemas
 from bandledger.sources.files import list_files
 from bandledger.sources.tables import read_table, table_path
-from bandledger.workspace import scratch_path
+from bandledger.workspace import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -60,16 +60,21 @@ class Step:
 
 
 def full_rebuild(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = edition.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = edition.AS_OF,
+    strict: bool = False,
 ) -> DataFrame:
     """Rebuild every published table, resuming after a stop, and return their row counts.
 
     Outputs that do not depend on each other are built side by side. The integrity report and then
-    the site feeds come last; failed checks are logged and do not stop the run. Without an
-    ``output_dir`` this is a trial run in the shared scratch folder.
+    the site feeds come last; failed checks are logged and do not stop the run. Nor does a state
+    without a usable award, unless the run is ``strict``. Without an ``output_dir`` this is a trial
+    run in the shared scratch folder.
     """
     output_dir = output_dir or scratch_path(spark, "rebuild")
-    tables = _table_steps(spark, data_dir, output_dir, as_of)
+    tables = _table_steps(spark, data_dir, output_dir, as_of, strict)
     steps = [*tables, *_closing_steps(spark, data_dir, output_dir, tables)]
 
     inspections = [partial(_inspect_input, spark, data_dir, table) for table in INPUTS]
@@ -89,7 +94,9 @@ def full_rebuild(
     return spark.createDataFrame(pa.Table.from_pylist(manifest), outputs.MANIFEST.schema)
 
 
-def _table_steps(spark: SparkSession, data_dir: str, output_dir: str, as_of: date) -> list[Step]:
+def _table_steps(
+    spark: SparkSession, data_dir: str, output_dir: str, as_of: date, strict: bool
+) -> list[Step]:
     """The published tables, each after those that it reads."""
 
     def step(job, reads: str, paths: Sequence[str] = (), **options) -> Step:
@@ -102,14 +109,14 @@ def _table_steps(spark: SparkSession, data_dir: str, output_dir: str, as_of: dat
     return [
         step(market.coverage_summary, "availability"),
         step(market.cost_comparison, "coverage_summary price_plans top_providers", **stored),
-        step(speeds.measured_speeds, "speed_tiles boundaries as_of", as_of=as_of),
-        step(speeds.speed_history, "measured_speeds speed_tiles boundaries", **stored),
+        step(speeds.speed_history, "speed_tiles boundaries"),
+        step(speeds.measured_speeds, "speed_history speed_tiles as_of", as_of=as_of, **stored),
         step(market.state_income, "state_figures"),
         step(subsidy.subsidy_by_technology, "projects funded_locations"),
         step(
             subsidy.provisional_awards,
             "subsidy_by_technology state_figures",
-            lenient=True,
+            lenient=not strict,
             **stored,
         ),
         step(
@@ -134,17 +141,18 @@ def _table_steps(spark: SparkSession, data_dir: str, output_dir: str, as_of: dat
 def _closing_steps(
     spark: SparkSession, data_dir: str, output_dir: str, tables: list[Step]
 ) -> list[Step]:
+    inputs = [table.name for table in INPUTS]
     report = Step(
         outputs.INTEGRITY_REPORT.name,
         partial(integrity_report, spark, data_dir, output_dir),
-        [step.name for step in tables],
+        ["cost_comparison", "measured_speeds", "award_comparison", "state_income", *inputs],
         [csv_path(output_dir, outputs.INTEGRITY_REPORT)],
         in_manifest=False,
     )
     feeds = Step(
         "site_feeds",
         partial(site.site_feeds, spark, data_dir, output_dir, output_dir),
-        [report.name],
+        [step.name for step in [*tables, report]],
         [site.feed_path(output_dir, feed) for feed in site.FEEDS],
         in_manifest=False,
     )
@@ -153,13 +161,18 @@ def _closing_steps(
 
 def integrity_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Run all integrity checks on the inputs and the published tables, and store the report."""
-    suites = {
-        "market_tables": quality.check_market_tables(spark, data_dir, output_dir),
-        "price_inputs": quality.check_price_inputs(spark, data_dir),
-        "state_layers": quality.check_state_layers(spark, data_dir, output_dir),
-        "subsidy_keys": quality.check_subsidy_keys(spark, data_dir),
-    }
-    checks = union_all(rows.withColumn("suite", F.lit(suite)) for suite, rows in suites.items())
+
+    def run(suite: Callable[..., DataFrame], *stored_dir: str) -> DataFrame:
+        rows = materialize(suite(spark, data_dir, *stored_dir))
+        return rows.withColumn("suite", F.lit(suite.__name__))
+
+    suites = [
+        partial(run, quality.check_market_tables, output_dir),
+        partial(run, quality.check_state_layers, output_dir),
+        partial(run, quality.check_price_inputs),
+        partial(run, quality.check_subsidy_keys),
+    ]
+    checks = union_all(run_together(spark, suites))
     report = write_csv(checks, output_dir, outputs.INTEGRITY_REPORT, ["suite", "check_name"])
     for row in report.where("NOT passed").collect():
         log.warning("Check %s failed on %d of %d", row.check_name, row.violations, row.rows_checked)

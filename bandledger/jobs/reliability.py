@@ -42,6 +42,11 @@ def reliability_summary(
     return stored.frame
 
 
+def link_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile each connection by hour of the day, to tell peak-time congestion from a slow link."""
+    return reliability.hourly_profiles(read_table(spark, data_dir, SAMPLES))
+
+
 def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each connection's log into outages, with their length and time to recovery."""
     return reliability.find_outages(read_table(spark, data_dir, SAMPLES))

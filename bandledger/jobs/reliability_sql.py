@@ -42,6 +42,16 @@ SELECT link_label, {_PROFILE}, count(*) AS sample_count, min(ts) AS first_sample
     max(ts) AS last_sample_ts
 FROM samples GROUP BY link_label"""
 
+LINK_HOURLY_PROFILE = f"""
+SELECT *,
+    {divided("median_download_mbps", "max(median_download_mbps) OVER (PARTITION BY link_label)")}
+        * 100 AS pct_of_best_hour
+FROM (
+    SELECT link_label, hour(make_timestamp(floor(ts)::BIGINT * 1000000))::INTEGER AS utc_hour,
+        count(*) AS sample_count, count(*) FILTER ({IS_DOWN}) AS down_count,
+        median(download_mbps) AS median_download_mbps, median(latency_avg_ms) AS median_latency_ms
+    FROM samples GROUP BY link_label, utc_hour)"""
+
 OUTAGE_EPISODES = f"""
 WITH readings AS (
     SELECT sample_id, link_label, ts, {IS_DOWN} AS down FROM samples

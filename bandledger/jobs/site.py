@@ -1,12 +1,14 @@
 """Outlines, the state map and the data feeds of the public site."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bandledger import codes, storage
 from bandledger.jobs.layers import Layers
 from bandledger.plans import site, states
+from bandledger.session import run_together
 from bandledger.sinks.files import write_features, write_json_lines
 from bandledger.sinks.outputs import STATE_MAP
 from bandledger.sources.geojson import read_boundaries, read_features
@@ -70,6 +72,9 @@ def site_feeds(
     sources = layers.together(layers.costs, layers.speeds, layers.trend, layers.income)
     feeds = site.shape_feeds(*sources)
     if output_dir:
-        for feed in feeds:
-            write_json_lines(feed.records.orderBy(*feed.order), feed_path(output_dir, feed.name))
+        run_together(spark, [partial(_write_feed, feed, output_dir) for feed in feeds])
     return site.feed_fields(feeds)
+
+
+def _write_feed(feed: site.Feed, output_dir: str) -> None:
+    write_json_lines(feed.records.orderBy(*feed.order), feed_path(output_dir, feed.name))

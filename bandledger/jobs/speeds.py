@@ -35,6 +35,7 @@ def measured_speeds(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    stored_dir: str | None = None,
     as_of: date = edition.AS_OF,
     quarter: str | None = None,
 ) -> DataFrame:
@@ -42,6 +43,7 @@ def measured_speeds(
 
     The release is the newest that is still current on ``as_of``, or else the ``quarter`` given,
     such as ``2026-Q3``. If no tile lies in any state, the stored snapshot is left as it is.
+    With ``stored_dir``, the release's rows are taken from the speed history there.
     """
     wanted = [Quarter.parse(quarter)] if quarter else releases.current_quarters(as_of)
     tiles = read_table(spark, data_dir, SPEED_TILES)
@@ -49,8 +51,13 @@ def measured_speeds(
     for network in sorted(set(codes.NETWORKS) - {release.network for release in newest}):
         log.warning("No %s tiles from %s to %s", network, wanted[0], wanted[-1])
 
-    current = tiles.where(releases.in_releases(newest))
-    summary = speeds.summarize_quarters(speeds.locate_tiles(current, index_states(spark, data_dir)))
+    is_current = releases.in_releases(newest)
+    if stored_dir:
+        history = read_published(spark, stored_dir, SPEED_HISTORY)
+        summary = history.where(is_current).select(*MEASURED_SPEEDS.columns)
+    else:
+        located = speeds.locate_tiles(tiles.where(is_current), index_states(spark, data_dir))
+        summary = speeds.summarize_quarters(located)
     if not output_dir:
         return summary
     snapshot = store(summary)

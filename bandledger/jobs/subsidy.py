@@ -11,7 +11,7 @@ from bandledger.jobs.reporting import named_states, value_counts
 from bandledger.plans import awards, figures, gap_causes, pricing, subsidy, unfunded
 from bandledger.sinks import outputs
 from bandledger.sinks.files import read_published, write_csv, write_parquet
-from bandledger.sources.csv_files import read_verification_sheets
+from bandledger.sources.csv_files import read_csv
 from bandledger.sources.schemas import (
     FILED_OFFERS,
     FUNDED_LOCATIONS,
@@ -19,6 +19,7 @@ from bandledger.sources.schemas import (
     PROJECTS,
     STATE_FIGURES,
     UNFUNDED_LOCATIONS,
+    VERIFICATION_SHEETS,
 )
 from bandledger.sources.tables import read_table
 from bandledger.workspace import materialize
@@ -78,8 +79,12 @@ def project_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verification_intake(spark: SparkSession, sheets_dir: str) -> DataFrame:
-    """Load award verification sheets, keep each state's first entry and surface disagreements."""
-    return figures.first_verifications(read_verification_sheets(spark, sheets_dir))
+    """Load award verification sheets, keep each state's first entry and surface disagreements.
+
+    Sheets count in file-name order, then row order. A folder without any gives an empty table.
+    """
+    sheets = read_csv(spark, sheets_dir, VERIFICATION_SHEETS, required=False)
+    return figures.first_verifications(sheets)
 
 
 def provisional_awards(

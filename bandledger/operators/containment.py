@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandledger.functions.grid import cell_of
-from bandledger.operators.joins import lookup_join
+from bandledger.operators.joins import across_cores, lookup_join
 from bandledger.workspace import Stored, store
 
 CELL_DEGREES = 0.25
@@ -90,7 +90,8 @@ def _cells(edges: DataFrame, key: str, cell_size: float) -> DataFrame:
         " int(column1 > _column) AS east1, int(column2 > _column) AS east2)"
     )
     # One strip of one outline: a small part of a single input row.
-    strips = in_columns.groupBy(key, "_column").agg(
+    by_strip = across_cores(in_columns, key, "_column").groupBy(key, "_column")
+    strips = by_strip.agg(
         F.collect_list(edge).alias("strip"),
         F.sequence(F.min("row1"), F.max("row2")).alias("rows"),
     )

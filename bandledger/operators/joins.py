@@ -1,6 +1,6 @@
 """Joins that choose their strategy from measured sizes, and joins with special match rules."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by key over all cores, for few bytes that each cost much work.
+
+    Adaptive execution sizes partitions by bytes and would put such a table into a single task.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def lookup_join(
     rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -33,18 +41,13 @@ def lookup_join(
     return salted_join(rows, lookup.frame, keys, how)
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner, left, semi or anti shuffle join that spreads the hot keys of ``rows``.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds ``_salts``: into how many task-sized shares a row's key in ``rows`` falls.
 
-    A hot key gets one salt per ``ROWS_PER_SALT`` rows, and only its lookup rows are copied. Salts
-    come from a row's content, so a retried task sends it to the same place. The list of hot keys is
-    broadcast and therefore holds the ``SALTED_KEYS`` largest; any other key is joined unsalted and
-    has less than a ten-thousandth of the rows.
+    The list of hot keys is broadcast and therefore holds only the ``SALTED_KEYS`` largest. Any
+    other key counts as one share, and has less than a ten-thousandth of the rows.
     """
-    keys = list(keys)
-    hot = F.broadcast(
+    hot = (
         rows.groupBy(F.xxhash64(*keys).alias("_hot"))
         .count()
         .where(F.col("count") > ROWS_PER_SALT)
@@ -54,14 +57,26 @@ def salted_join(
     )
 
     def with_salts(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("_hot", F.xxhash64(*keys)).join(hot, "_hot", "left")
+        looked_up = frame.withColumn("_hot", F.xxhash64(*keys)).join(F.broadcast(hot), "_hot", "left")
+        return looked_up.selectExpr(*frame.columns, "coalesce(_salts, 1) AS _salts")
 
-    salts = F.coalesce("_salts", F.lit(1))
+    return with_salts
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti shuffle join that spreads the hot keys of ``rows``.
+
+    A hot key gets one salt per ``ROWS_PER_SALT`` rows, and only its lookup rows are copied. Salts
+    come from a row's content, so a retried task sends it to the same place.
+    """
+    with_salts = hot_keys(rows, keys)
     spread = with_salts(rows).select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+        *rows.columns, F.pmod(F.xxhash64(*rows.columns), "_salts").alias("_salt")
     )
-    copies = with_salts(lookup).select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    copies = with_salts(lookup).selectExpr(
+        *lookup.columns, "explode(sequence(0, _salts - 1)) AS _salt"
     )
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 

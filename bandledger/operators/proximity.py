@@ -7,17 +7,21 @@ into all pairs of its points.
 """
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandledger.functions.grid import cell_id, cell_of
 from bandledger.operators.components import connected_components, with_component
 from bandledger.operators.joins import lookup_join, union_all
+from bandledger.operators.selection import first_per_key
 from bandledger.workspace import Stored, materialize, store
 
-# The most points that a box lists.
-BOX_POINTS = 64
+# The most points that a box lists, when it is scanned for one point and for another box's points.
+SEARCH_BOX_POINTS = 512
+PAIRED_BOX_POINTS = 128
 
 # A crowded box is split 2**SPLIT_BITS ways along each axis.
 SPLIT_BITS = 2
@@ -34,32 +38,45 @@ _BOX = ["box_x", "box_y"]
 _ADDRESS = ["at_x", "at_y"]
 
 
+class _Level(NamedTuple):
+    boxes: Stored
+    is_finest: bool
+
+
 def nearest_within(queries: DataFrame, sites: DataFrame, key: str, radius: float) -> DataFrame:
     """For each query, the nearest site at most ``radius`` away.
 
     ``queries`` has a unique ``key``, ``x`` and ``y``; ``sites`` has ``x``, ``y`` and a sortable
     ``label`` that also settles ties. Returns ``(key, distance, label)`` for queries with a match.
     """
-    distinct_sites = sites.groupBy("x", "y").agg(F.min("label").alias("label"))
     side = radius * (1 + MARGIN)
-    levels = _box_levels(distinct_sites, side)
+    levels = _box_levels(sites, side, SEARCH_BOX_POINTS)
 
+    # Partitioned by query once, every later step runs in place.
+    start = queries.select(key, "x", "y", F.lit(radius).alias("reach")).repartition(key)
     around = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
-    start = queries.select(key, "x", "y", F.lit(radius).alias("reach"))
     searching = _addressed(_in_boxes(start, side), around).drop(*_BOX)
     found = []
-    for boxes in levels:
-        visited = _visit(lookup_join(searching, boxes, _ADDRESS), key)
-        if boxes is not levels[-1]:
-            visited = materialize(visited)
-            closest = F.min("best.distance").over(Window.partitionBy(key))
-            searching = (
-                visited.withColumn("reach", F.least("reach", closest))
-                .where("crowded AND gap <= reach")
-                .selectExpr(key, "x", "y", "reach", "box_x AS at_x", "box_y AS at_y")
+    for boxes, is_finest in levels:
+        closest = _distances(_reachable(searching, boxes)).groupBy(key).agg(
+            F.min("distance").alias("closest")
+        )
+        narrowed = searching.join(closest, key, "left").selectExpr(
+            key, "x", "y", *_ADDRESS, "least(reach, closest) AS reach"
+        )
+        remaining = _reachable(narrowed, boxes)
+        found.append(_distances(remaining.where("NOT box.crowded")).select(key, "distance", "label"))
+        if is_finest:
+            break
+        inner = store(
+            remaining.where("box.crowded").selectExpr(
+                key, "x", "y", "reach", "box.box_x AS at_x", "box.box_y AS at_y"
             )
-        found.append(visited.where("NOT crowded AND best.distance <= reach").select(key, "best"))
-    return union_all(found).groupBy(key).agg(F.min("best").alias("best")).select(key, "best.*")
+        )
+        if not inner.rows:
+            break
+        searching = inner.frame.repartition(key)
+    return first_per_key(union_all(found), [key], ["distance", "label"])
 
 
 def distance_clusters(points: DataFrame, squared_radius: float) -> DataFrame:
@@ -69,16 +86,15 @@ def distance_clusters(points: DataFrame, squared_radius: float) -> DataFrame:
     boxes have to be found, and one close pair is enough for each.
     """
     side = math.sqrt(squared_radius / 2) * (1 - MARGIN)
-    levels = _box_levels(points.select("x", "y").distinct(), side)
+    levels = _box_levels(points.select("x", "y"), side, PAIRED_BOX_POINTS)
 
     ahead = [(dx, dy) for dx in (0, 1, 2) for dy in (-2, -1, 0, 1, 2) if (dx, dy) > (0, 0)]
-    firsts = levels[0].frame.select(
+    top, is_finest = next(levels)
+    firsts = top.frame.select(
         "box.box_x", "box.box_y", F.col("box").alias("a"), cell_id(*_ADDRESS).alias("node_a")
     )
-    pairs = (
-        _addressed(firsts, ahead)
-        .join(levels[0].frame, _ADDRESS)
-        .select("node_a", cell_id(*_ADDRESS).alias("node_b"), "a", F.col("box").alias("b"))
+    pairs = lookup_join(_addressed(firsts, ahead), top, _ADDRESS).select(
+        "node_a", cell_id(*_ADDRESS).alias("node_b"), "a", F.col("box").alias("b")
     )
     within_reach = f"{_squared_gap('a', 'b')} <= {squared_radius!r}D"
     touching = F.expr(
@@ -86,16 +102,18 @@ def distance_clusters(points: DataFrame, squared_radius: float) -> DataFrame:
         f" (p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y) <= {squared_radius!r}D))"
     )
     links = []
-    for finer in [*levels[1:], None]:
+    while True:
         tested = pairs.where(within_reach).withColumn("linked", touching)
-        if finer:
-            tested = materialize(tested)
+        if not is_finest:
+            tested = materialize(tested.where("linked OR a.crowded OR b.crowded"))
         links.append(tested.where("linked").select("node_a", "node_b"))
-        if finer:
-            unsettled = tested.where("a.crowded OR b.crowded").join(
-                links[-1], ["node_a", "node_b"], "left_anti"
-            )
-            pairs = _descend(_descend(unsettled.drop("linked"), "a", finer), "b", finer)
+        if is_finest:
+            break
+        unsettled = store(tested.join(links[-1], ["node_a", "node_b"], "left_anti").drop("linked"))
+        if not unsettled.rows:
+            break
+        finer, is_finest = next(levels)
+        pairs = _descend(_descend(unsettled.frame, "a", finer), "b", finer)
 
     nodes = _in_boxes(points, side).select(*points.columns, cell_id(*_BOX).alias("node"))
     return with_component(nodes, connected_components(union_all(links))).drop("node")
@@ -113,17 +131,19 @@ def _addressed(boxed: DataFrame, offsets: list[tuple[int, int]]) -> DataFrame:
     return boxed.selectExpr("*", f"inline(array({steps}))")
 
 
-def _box_levels(points: DataFrame, side: float) -> list[Stored]:
-    """The boxes over points with distinct coordinates, coarsest level first.
+def _box_levels(points: DataFrame, side: float, capacity: int) -> Iterator[_Level]:
+    """The boxes over some points, coarsest level first, each built when it is asked for.
 
-    Each level has an address and a ``box``: its position, bounds, ``points`` and ``crowded``.
+    Each level has an address and a ``box``: its position, bounds, ``points`` and ``crowded``. Below
+    a crowded box, points at the same position count once, with the least of each other column.
     """
-    point_type = points.schema
+    fields = points.columns
+    others = [field for field in points.schema if field.name not in ("x", "y")]
     bounds = [
         F.expr(bound)
         for bound in ("min(x) AS west", "max(x) AS east", "min(y) AS south", "max(y) AS north")
     ]
-    blanks = [F.lit(None).cast(f.dataType).alias(f.name) for f in point_type.fields[2:]]
+    blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in others]
     outermost = F.array(
         *(
             F.struct(F.expr(x).alias("x"), F.expr(y).alias("y"), *blanks)
@@ -135,29 +155,29 @@ def _box_levels(points: DataFrame, side: float) -> list[Stored]:
             ]
         )
     )
-    levels: list[Stored] = []
+    listed = F.collect_list(F.struct("x", "y", *(field.name for field in others)))
+
     for splits in range(MAX_SPLITS + 1):
-        placed = _in_boxes(materialize(points), side / 2 ** (SPLIT_BITS * splits))
+        placed = _in_boxes(points.select(*fields), side / 2 ** (SPLIT_BITS * splits))
         crowded = store(
             placed.groupBy(*_BOX)
-            .agg(*bounds, outermost.alias("points"), (F.count("*") > BOX_POINTS).alias("crowded"))
+            .agg(*bounds, outermost.alias("points"), (F.count("*") > capacity).alias("crowded"))
             .where(F.col("crowded") & F.lit(splits < MAX_SPLITS))
         )
-        listed = F.collect_list(F.struct(*point_type.names)).alias("points")
         sparse = lookup_join(placed, crowded, _BOX, "left_anti") if crowded.rows else placed
-        boxes = sparse.groupBy(*_BOX).agg(*bounds, listed, F.lit(False).alias("crowded"))
-        shift = SPLIT_BITS if splits else 0
-        levels.append(
-            store(
-                boxes.unionByName(crowded.frame).selectExpr(
-                    f"box_x >> {shift} AS at_x", f"box_y >> {shift} AS at_y", "struct(*) AS box"
-                )
-            )
+        boxes = (
+            sparse.groupBy(*_BOX)
+            .agg(*bounds, listed.alias("points"), F.lit(False).alias("crowded"))
+            .unionByName(crowded.frame)
         )
+        shift = SPLIT_BITS if splits else 0
+        address = (f"box_{axis} >> {shift} AS at_{axis}" for axis in "xy")
+        yield _Level(store(boxes.selectExpr(*address, "struct(*) AS box")), not crowded.rows)
         if not crowded.rows:
-            break
-        points = lookup_join(placed, crowded, _BOX, "left_semi").select(*point_type.names)
-    return levels
+            return
+        in_crowded = lookup_join(placed, crowded, _BOX, "left_semi").groupBy("x", "y")
+        least = (F.min(field.name).alias(field.name) for field in others)
+        points = materialize(in_crowded.agg(F.count("*").alias("_copies"), *least))
 
 
 def _squared_gap(a: str, b: str) -> str:
@@ -167,17 +187,20 @@ def _squared_gap(a: str, b: str) -> str:
     return f"{dx} * {dx} + {dy} * {dy}"
 
 
-def _visit(candidates: DataFrame, key: str) -> DataFrame:
-    """Reduce each box within a query's reach to its closest listed point."""
+def _reachable(searching: DataFrame, boxes: Stored) -> DataFrame:
+    """Each query with the boxes at its address whose bounds are within its reach."""
     dx = "greatest(box.west - x, x - box.east, 0D)"
     dy = "greatest(box.south - y, y - box.north, 0D)"
-    best = """array_min(transform(box.points, p -> struct(
-        sqrt((p.x - x) * (p.x - x) + (p.y - y) * (p.y - y)) AS distance, p.label AS label)))"""
+    return lookup_join(searching, boxes, _ADDRESS).where(f"sqrt({dx} * {dx} + {dy} * {dy}) <= reach")
+
+
+def _distances(visits: DataFrame) -> DataFrame:
+    """Each query with the ``distance`` and ``label`` of its boxes' listed points within reach."""
+    distance = F.expr("sqrt((p.x - x) * (p.x - x) + (p.y - y) * (p.y - y))")
     return (
-        candidates.withColumn("gap", F.expr(f"sqrt({dx} * {dx} + {dy} * {dy})"))
-        .where("gap <= reach")
-        .withColumn("best", F.expr(best))
-        .select(key, "x", "y", "reach", "gap", "best", "box.box_x", "box.box_y", "box.crowded")
+        visits.withColumn("p", F.explode("box.points"))
+        .withColumns({"distance": distance, "label": F.col("p.label")})
+        .where("distance <= reach")
     )
 
 

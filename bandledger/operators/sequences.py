@@ -1,35 +1,41 @@
-"""Time-ordered analysis of series, without ever sorting a whole series in one task.
+"""Time-ordered analysis of series, without ever sorting a large series in one task.
 
-Time is cut into slices. The work on single rows happens within one slice of one series, and only a
-row or two per slice goes on to the step that sees the whole series. A task's load therefore
-follows the length of a slice or the number of slices, not the number of rows under one key.
+A hot series is cut into slices of time. The work on single rows happens within one slice, and only
+a row or two per slice goes on to the step that sees the whole series. Rows that share an instant
+are combined first, so copies cannot crowd a slice either.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandledger.functions.grid import cell_of
-from bandledger.operators.joins import union_all
+from bandledger.operators.joins import hot_keys, union_all
 
-SLICE_SECONDS = 3600
-SLICES_PER_SPAN = 24
+SLICE_SECONDS = 600
+SLICES_PER_SPAN = 128
 
 
-def flagged_runs(events: DataFrame, key: str, flag: str, event_id: str) -> DataFrame:
-    """The maximal runs of consecutive flagged events in each series.
+def flagged_runs(events: DataFrame, key: str, flag: Column, event_id: str) -> DataFrame:
+    """The maximal runs of consecutive flagged events in each series, ordered by ``ts``.
 
-    ``events`` has one row per ``key`` and ``ts``. Returns the key, ``first_id``, ``start_ts``,
-    ``end_ts``, ``events`` and ``next_ts``: the time of the event after the run, if there is one.
+    Of the events at one instant, that with the lowest id stands for all. Returns the key,
+    ``first_id``, ``start_ts``, ``end_ts``, ``events`` and ``next_ts``: the time of the event after
+    the run, if there is one.
     """
-    singles = events.select(
+    instants = events.groupBy(key, "ts").agg(
+        F.min(event_id).alias("first_id"), F.min_by(flag, event_id).alias("flagged")
+    )
+    singles = instants.transform(hot_keys(events, [key])).selectExpr(
         key,
-        cell_of("ts", SLICE_SECONDS).alias("slice"),
-        F.col(flag).alias("flagged"),
-        F.col(event_id).alias("first_id"),
-        F.col("ts").alias("start_ts"),
-        F.col("ts").alias("end_ts"),
-        F.lit(1).alias("events"),
-        F.lit(None).cast("double").alias("next_ts"),
+        f"if(_salts > 1, floor(ts / {SLICE_SECONDS}), 0) AS slice",
+        "flagged",
+        "first_id",
+        "ts AS start_ts",
+        "ts AS end_ts",
+        "1 AS events",
+        "double(NULL) AS next_ts",
     )
     # A run that neither opens nor closes its slice is complete and stays there. An unflagged run
     # is only needed where it opens a slice, since it then ends the run carried in from before.
@@ -66,41 +72,58 @@ def _join_pieces(pieces: DataFrame, key: str) -> DataFrame:
     )
 
 
-def trailing_totals(instants: DataFrame, key: str, span: int, totals: dict[str, str]) -> DataFrame:
-    """Add sums over ``[ts - span, ts)`` of the same series; null where that holds no row.
+def trailing_totals(
+    events: DataFrame,
+    key: str,
+    span: int,
+    totals: Mapping[str, Column],
+    at_instant: Sequence[Column] = (),
+) -> DataFrame:
+    """Per series and ``ts``, sums over its events in ``[ts - span, ts)``; null without any.
+
+    ``totals`` maps an output name to the amount to add up. ``at_instant`` holds further aggregates,
+    over the events at ``ts`` itself.
 
-    ``instants`` has one row per ``key`` and ``ts``; ``totals`` maps an output name to the column
-    to add up. The interval is the tail of the slice one span ago, the whole slices since, and the
-    head of the row's own slice. Each is a running sum, so the cost does not grow with the number
-    of rows in the interval, as that of a sliding frame does.
+    The interval is the tail of the slice one span ago, the whole slices since, and the head of the
+    current slice. Each is a running sum, so unlike in a sliding frame the cost per row does not
+    grow with the rows in the interval. Only a hot series has more than one slice per span.
     """
-    sliced = instants.withColumn("_slice", cell_of("ts", span / SLICES_PER_SPAN))
+    with_salts = hot_keys(events, [key])
+    per_span = f"if(_salts > 1, {SLICES_PER_SPAN}, 1)"
+    own_slice = f"floor(ts * {per_span} / {span})"
+    sums = [F.sum(amount).alias(name) for name, amount in totals.items()]
+
     between = Window.partitionBy(key).orderBy("_slice").rangeBetween(1 - SLICES_PER_SPAN, -1)
     whole_slices = (
-        sliced.groupBy(key, "_slice")
-        .agg(*(F.sum(c).alias(name) for name, c in totals.items()))
+        with_salts(events)
+        .where("_salts > 1")
+        .groupBy(key, F.expr(own_slice).alias("_slice"))
+        .agg(*sums)
         .withColumns({name: F.sum(name).over(between) for name in totals})
-        .withColumn("_since", F.lit(float("inf")))
+        .withColumns({"_since": F.lit(float("inf")), "_current": F.lit(False)})
     )
-    one_span_ago = sliced.select(
-        key,
-        (F.col("_slice") + SLICES_PER_SPAN).alias("_slice"),
-        F.col("ts").alias("_since"),
-        *(F.col(c).alias(name) for name, c in totals.items()),
+    # Each instant appears in its own slice, and again in the slice where it leaves the interval.
+    instants = events.groupBy(key, "ts").agg(*sums, *at_instant)
+    twice = with_salts(instants).selectExpr(
+        *instants.columns,
+        f"""stack(2,
+            true, {own_slice}, ts - {span},
+            false, {own_slice} + {per_span}, ts
+        ) AS (_current, _slice, _since)""",
     )
-    own = sliced.withColumn("_since", F.col("ts") - span)
 
     in_slice = Window.partitionBy(key, "_slice")
     tail = in_slice.orderBy(F.desc("_since")).rangeBetween(Window.unboundedPreceding, 0)
     head = in_slice.orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
-    with_tails = (
-        union_all([own, one_span_ago, whole_slices])
-        .withColumns({name: F.sum(name).over(tail) for name in totals})
-        .where("ts IS NOT NULL")
+    tails = {f"_{n}": F.sum(F.expr(f"if(_current, NULL, {n})")).over(tail) for n in totals}
+    return (
+        union_all([twice, whole_slices])
+        .withColumns(tails)
+        .where("_current")
+        .withColumns({n: F.sum(n).over(head) for n in totals})
+        .withColumns({n: F.expr(f"coalesce({n} + _{n}, {n}, _{n})") for n in totals})
+        .select(*instants.columns)
     )
-    summed = with_tails.withColumns({f"_{name}": F.sum(c).over(head) for name, c in totals.items()})
-    both = (F.expr(f"coalesce({name} + _{name}, {name}, _{name}) AS {name}") for name in totals)
-    return summed.select(*instants.columns, *both)
 
 
 def merge_sessions(spans: DataFrame, key: str, gap: float, merged: list[Column]) -> DataFrame:

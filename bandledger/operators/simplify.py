@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from bandledger.operators.joins import across_cores
+
 # Task-side arrays: a ring is its closed (n, 2) vertices, a mask says which of them are kept.
 Ring = np.ndarray
 Mask = np.ndarray
@@ -30,7 +32,7 @@ def simplify_outlines(regions: DataFrame, key: str, tolerance: float) -> DataFra
             yield batch.append_column("thinned", pa.array(thinned, outlines.type))
 
     schema = regions.withColumn("thinned", regions["polygons"]).schema
-    return regions.repartition(key).mapInArrow(thin_batches, schema)
+    return across_cores(regions, key).mapInArrow(thin_batches, schema)
 
 
 def _thin_outline(polygons: list, tolerance: float) -> list:

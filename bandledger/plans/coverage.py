@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bandledger import codes
 from bandledger.functions.labels import meets_tier, technology_label
-from bandledger.operators.joins import flag_matches
+from bandledger.operators.joins import lookup_join
 from bandledger.operators.quantiles import group_medians
 from bandledger.workspace import Stored, store
 
@@ -103,10 +103,10 @@ def states_meeting_tier(
 
 def flag_faults(availability: DataFrame, expected_states: DataFrame) -> DataFrame:
     """Add one boolean per fault in ``FAULTS``. A speed of zero is valid: it means very slow."""
-    known = flag_matches(availability, expected_states, ["state_usps"], "bad_state")
-    return known.withColumns(
+    known = store(expected_states.withColumn("bad_state", F.lit(False)))
+    return lookup_join(availability, known, ["state_usps"], "left").withColumns(
         {
-            "bad_state": ~F.col("bad_state"),
+            "bad_state": F.col("bad_state").isNull(),
             "bad_technology": technology_label() == codes.OTHER_TECHNOLOGY,
             "bad_speed": F.expr(f"({DOWN} >= 0 AND {UP} >= 0) IS NOT TRUE"),
         }

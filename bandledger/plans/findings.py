@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandledger import codes
-from bandledger.functions.numbers import percent_of, ratio
+from bandledger.functions.numbers import count_sum, percent_of, ratio
 from bandledger.operators.joins import with_each_of
 from bandledger.operators.selection import holder_of_greatest, holder_of_least
 from bandledger.plans.coverage import GROUP
-from bandledger.plans.pricing import COST, priced_plans
+from bandledger.plans.pricing import COST, cheapest_per_state, priced_plans
 from bandledger.plans.states import across_states
 from bandledger.workspace import materialize
 
@@ -195,3 +195,30 @@ def advertised_against_measured(coverage: DataFrame, speeds: DataFrame) -> DataF
             "up_ratio": ratio("measured_up_mbps", "advertised_up_mbps"),
         }
     )
+
+
+def state_profiles(
+    costs: DataFrame, speeds: DataFrame, subsidy: DataFrame, awards: DataFrame, income: DataFrame
+) -> DataFrame:
+    """Each state with filings on one row: its key figure from every layer."""
+    market = costs.groupBy("state_usps").agg(
+        F.min(_of([codes.LEO], "monthly_price_usd")).alias("leo_price_usd"),
+        ratio(F.min(_of([codes.LEO])), F.min(_of([codes.FIBER, codes.CABLE]))).alias("leo_premium"),
+    )
+    measured = (
+        speeds.groupBy("state_usps")
+        .pivot("network_type", list(codes.NETWORKS))
+        .max("median_down_mbps")
+        .toDF("state_usps", *(f"{network}_down_mbps" for network in codes.NETWORKS))
+    )
+    by_satellite = count_sum(_of(codes.SATELLITE, "locations_funded"))
+    funding = subsidy.groupBy("state_usps").agg(
+        F.sum("locations_funded").alias("locations_funded"),
+        percent_of(by_satellite, F.sum("locations_funded")).alias("pct_funded_by_satellite"),
+    )
+    award = awards.select("state_usps", "provisional_award_usd", "pct_change_vs_original")
+    profiles = market
+    for layer in (cheapest_per_state(costs), measured, award, funding, income):
+        profiles = profiles.join(layer, "state_usps", "left")
+    burden = percent_of("leo_price_usd", F.col("median_household_income_usd") / 12)
+    return profiles.drop("income_year", "series_id").withColumn("leo_pct_of_monthly_income", burden)

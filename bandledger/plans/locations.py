@@ -1,15 +1,16 @@
 """The filings seen from the location: what each one can buy, and the totals by area."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandledger import codes
 from bandledger.functions.labels import decode, is_technology, meets_tier
-from bandledger.functions.numbers import ratio
+from bandledger.functions.numbers import percent_of, ratio
 from bandledger.operators.joins import override_join
+from bandledger.operators.quantiles import group_medians
 from bandledger.plans.coverage import DOWN, UP, labelled
 from bandledger.plans.pricing import cheapest_national_plans, provider_plans
-from bandledger.workspace import materialize
+from bandledger.workspace import store
 
 SERVED = "served"
 UNDERSERVED = "underserved"
@@ -20,6 +21,9 @@ STATUSES = (SERVED, UNDERSERVED, UNSERVED)
 COUNTY_DIGITS = 5
 TRACT_DIGITS = 11
 
+# The usual affordability target for entry-level broadband, as a percentage of monthly income.
+BURDEN_PCT = 2.0
+
 
 def _terrestrial() -> Column:
     return ~is_technology(*codes.SATELLITE)
@@ -30,10 +34,15 @@ def count_by_status() -> list[Column]:
     return [F.count_if(F.col("service_status") == status).alias(status) for status in STATUSES]
 
 
+def _provider_choices(offers: DataFrame) -> DataFrame:
+    return offers.where(_terrestrial()).select("location_id", "provider_id").distinct()
+
+
 def classify_locations(availability: DataFrame) -> DataFrame:
     """One row per location, graded by its best single offer that is not from a satellite.
 
-    This is one aggregation, so callers pay only for the columns that they go on to use.
+    Callers pay only for the columns that they go on to use. Providers are counted apart because a
+    distinct count beside the minimum of a text would sort all offers three times.
     """
     terrestrial = _terrestrial()
     grade = (
@@ -41,16 +50,24 @@ def classify_locations(availability: DataFrame) -> DataFrame:
         .when(terrestrial & meets_tier(DOWN, UP, codes.BASIC_MBPS), 1)
         .otherwise(2)
     )
-    return availability.groupBy("location_id").agg(
-        F.min("state_usps").alias("state_usps"),
-        F.min("block_geoid").alias("block_geoid"),
-        F.min("h3_res8_id").alias("h3_res8_id"),
+    areas = ["state_usps", "block_geoid", "h3_res8_id"]
+    graded = availability.groupBy("location_id").agg(
+        *(F.min(area).alias(area) for area in areas),
         F.count("*").alias("offers"),
-        F.count_distinct(F.when(terrestrial, F.col("provider_id"))).alias("terrestrial_providers"),
         F.max(F.when(terrestrial, F.col(DOWN))).alias("best_terrestrial_down_mbps"),
         F.bool_or(is_technology(codes.FIBER)).alias("has_fiber"),
         decode(F.min(grade), dict(enumerate(STATUSES))).alias("service_status"),
     )
+    providers = _provider_choices(availability).groupBy("location_id").count()
+    return graded.join(providers, "location_id", "left").selectExpr(
+        "location_id",
+        *areas,
+        "offers",
+        "coalesce(count, 0) AS terrestrial_providers",
+        "best_terrestrial_down_mbps",
+        "has_fiber",
+        "service_status",
+    )
 
 
 def roll_up_areas(locations: DataFrame) -> DataFrame:
@@ -78,14 +95,11 @@ def roll_up_areas(locations: DataFrame) -> DataFrame:
     )
 
 
-def cheapest_offers(availability: DataFrame, price_plans: DataFrame) -> DataFrame:
-    """Each location's cheapest Mbps, and how many times more its low-orbit Mbps costs.
-
-    An offer has its own brand's listed price, else the national price of its technology.
-    """
+def priced_offers(availability: DataFrame, price_plans: DataFrame) -> DataFrame:
+    """The offers that have a price: their own brand's listed one, else the national one."""
     own_plans = provider_plans(price_plans).withColumnRenamed("provider", "brand_name")
     offers = override_join(
-        labelled(availability.where(F.col(DOWN) > 0)),
+        labelled(availability),
         layers={
             "provider": (own_plans, ["brand_name", "technology_label"]),
             "national": (cheapest_national_plans(price_plans), ["technology_label"]),
@@ -93,12 +107,17 @@ def cheapest_offers(availability: DataFrame, price_plans: DataFrame) -> DataFram
         columns=["monthly_price_usd"],
         origin="price_basis",
     )
+    return offers.where("monthly_price_usd IS NOT NULL")
+
+
+def cheapest_offers(availability: DataFrame, price_plans: DataFrame) -> DataFrame:
+    """Each location's cheapest Mbps, and how many times more its low-orbit Mbps costs."""
     preference = F.expr(
         f"struct(cost, monthly_price_usd, -{DOWN} AS slowness, technology, provider_id)"
     )
     return (
-        offers.withColumn("cost", ratio("monthly_price_usd", DOWN))
-        .where("monthly_price_usd IS NOT NULL")
+        priced_offers(availability.where(F.col(DOWN) > 0), price_plans)
+        .withColumn("cost", ratio("monthly_price_usd", DOWN))
         .groupBy("location_id")
         .agg(
             F.min(preference).alias("best"),
@@ -116,42 +135,69 @@ def cheapest_offers(availability: DataFrame, price_plans: DataFrame) -> DataFram
     )
 
 
+def entry_prices(availability: DataFrame, price_plans: DataFrame, income: DataFrame) -> DataFrame:
+    """What the cheapest broadband costs per state, with a ground network and with satellite only.
+
+    A location's entry price is the lowest among its priced offers that reach the broadband tier.
+    It is a burden if it takes more than ``BURDEN_PCT`` of the state's median monthly income.
+    """
+    broadband = availability.where(meets_tier(DOWN, UP, codes.BROADBAND_MBPS))
+    group = ["state_usps", "access"]
+    price_counts = (
+        priced_offers(broadband.where("state_usps IS NOT NULL"), price_plans)
+        .groupBy("state_usps", "location_id")
+        .agg(
+            F.min("monthly_price_usd").alias("price"),
+            F.when(F.bool_or(_terrestrial()), "ground").otherwise("satellite only").alias("access"),
+        )
+        .groupBy(*group, "price")
+        .count()
+        .join(income, "state_usps", "left")
+        .withColumn("pct", percent_of("price", F.col("median_household_income_usd") / 12))
+    )
+    burdened = F.sum(F.col("count") * (F.col("pct") > BURDEN_PCT).cast("int"))
+    return group_medians(
+        store(price_counts),
+        group,
+        medians={"median_entry_price_usd": "price", "median_pct_of_monthly_income": "pct"},
+        aggregates=[F.sum("count").alias("locations"), burdened.alias("burdened_locations")],
+        weight="count",
+    )
+
+
 def competition_by_county(availability: DataFrame) -> DataFrame:
     """Per county, how many broadband providers its locations can choose from on the ground.
 
     ``concentration`` is the Herfindahl index of the providers' shares of those choices.
     """
     fast = meets_tier(DOWN, UP, codes.BROADBAND_MBPS)
-    choice = F.when(fast & _terrestrial(), F.col("provider_id"))
-    options = materialize(
-        availability.groupBy("location_id", choice.alias("choice")).agg(
-            F.min(F.substring("block_geoid", 1, COUNTY_DIGITS)).alias("county_id"),
-            F.bool_or(fast).alias("fast"),
-        )
+    locations = availability.groupBy("location_id").agg(
+        F.min(F.substring("block_geoid", 1, COUNTY_DIGITS)).alias("county_id"),
+        F.bool_or(fast).alias("fast"),
     )
-    locations = (
-        options.groupBy("location_id")
+    # Each location has a first row; it has a second one if it has several choices.
+    position = F.row_number().over(Window.partitionBy("location_id").orderBy("provider_id"))
+    counts = {
+        "locations": "position = 1",
+        "no_choice": "provider_id IS NULL",
+        "several_choices": "position = 2",
+        "satellite_only": "provider_id IS NULL AND fast",
+    }
+    per_provider = (
+        locations.where("county_id IS NOT NULL")
+        .join(_provider_choices(availability.where(fast)), "location_id", "left")
+        .withColumn("position", position)
+        .groupBy("county_id", "provider_id")
         .agg(
-            F.min("county_id").alias("county_id"),
-            F.count("choice").alias("choices"),
-            F.bool_or("fast").alias("fast"),
+            F.count("provider_id").alias("reach"),
+            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()),
         )
-        .where("county_id IS NOT NULL")
-    )
-    concentration = (
-        options.where("choice IS NOT NULL")
-        .select("location_id", "choice")
-        .join(locations, "location_id")
-        .groupBy("county_id", "choice")
-        .count()
-        .groupBy("county_id")
-        .agg(F.expr("sum(pow(count, 2)) / pow(sum(count), 2) AS concentration"))
     )
-    counts = locations.groupBy("county_id").agg(
-        F.expr("count(*) AS locations"),
-        F.expr("count_if(choices = 0) AS no_choice"),
-        F.expr("count_if(choices = 1) AS one_choice"),
-        F.expr("count_if(choices > 1) AS several_choices"),
-        F.expr("count_if(choices = 0 AND fast) AS satellite_only"),
+    return per_provider.groupBy("county_id").agg(
+        F.sum("locations").alias("locations"),
+        F.sum("no_choice").alias("no_choice"),
+        F.expr("sum(locations - no_choice - several_choices) AS one_choice"),
+        F.sum("several_choices").alias("several_choices"),
+        F.sum("satellite_only").alias("satellite_only"),
+        F.expr("try_divide(sum(pow(reach, 2)), pow(sum(reach), 2)) AS concentration"),
     )
-    return counts.join(concentration, "county_id", "left")

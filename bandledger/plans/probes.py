@@ -11,9 +11,12 @@ SAMPLE_DECIMALS = 2
 
 def parse_probes(probe_log: DataFrame) -> DataFrame:
     """One sample per probe run. A failed or unreadable probe keeps its row, with null metrics."""
-    replies = probe_log.withColumn("times", ping.reply_times("ping_output")).withColumn(
-        "latency", ping.mean_latency("times")
-    )
+    replies = probe_log.withColumns(
+        {
+            "times": ping.reply_times("ping_output"),
+            "ping_summary": ping.from_first_percentage("ping_output"),
+        }
+    ).withColumn("latency", ping.mean_latency("times"))
     metrics = {
         "download_mbps": throughput_mbps("down_bytes", "down_seconds"),
         "upload_mbps": throughput_mbps("up_bytes", "up_seconds"),
@@ -25,7 +28,7 @@ def parse_probes(probe_log: DataFrame) -> DataFrame:
         (F.unix_micros("probed_at") / 1_000_000).alias("ts"),
         "link_label",
         *(rounded(value, SAMPLE_DECIMALS).alias(name) for name, value in metrics.items()),
-        ping.packet_loss("ping_output").alias("packet_loss_pct"),
+        ping.packet_loss("ping_summary").alias("packet_loss_pct"),
     )
 
 

@@ -6,11 +6,11 @@ samples in one task unless they were counted and found to be few.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandledger.functions.numbers import kbps_to_mbps, percent_of
-from bandledger.functions.periods import SECONDS_PER_DAY
+from bandledger.functions.periods import SECONDS_PER_DAY, utc_hour
 from bandledger.operators.joins import lookup_join, with_each_of
 from bandledger.operators.quantiles import count_below, group_medians
 from bandledger.operators.sequences import flagged_runs, trailing_totals
@@ -57,15 +57,24 @@ def profile_links(samples: DataFrame) -> DataFrame:
     return profiles.select(LINK, *PROFILE_MEASURES, *span)
 
 
+def hourly_profiles(samples: DataFrame) -> DataFrame:
+    """Each connection by UTC hour of the day, with its median download against its best hour's."""
+    hours = group_medians(
+        samples.withColumn("utc_hour", utc_hour("ts")),
+        [LINK, "utc_hour"],
+        medians={"median_download_mbps": "download_mbps", "median_latency_ms": "latency_avg_ms"},
+        aggregates=[F.count("*").alias("sample_count"), F.count_if(is_down()).alias("down_count")],
+    )
+    best = F.max("median_download_mbps").over(Window.partitionBy(LINK))
+    return hours.withColumn("pct_of_best_hour", percent_of("median_download_mbps", best))
+
+
 def find_outages(samples: DataFrame) -> DataFrame:
     """Each run of consecutive down readings, in event time, with the time until recovery.
 
     A reading that was sent again counts once, as its first delivery.
     """
-    readings = samples.groupBy(LINK, "ts").agg(
-        F.min("sample_id").alias("sample_id"), F.min_by(is_down(), "sample_id").alias("down")
-    )
-    return flagged_runs(readings, LINK, "down", "sample_id").selectExpr(
+    return flagged_runs(samples, LINK, is_down(), "sample_id").selectExpr(
         "first_id AS first_sample_id",
         LINK,
         "start_ts",
@@ -81,15 +90,11 @@ def find_slowdowns(samples: DataFrame) -> DataFrame:
     downloads = samples.where("download_mbps IS NOT NULL").select(
         "sample_id", LINK, "ts", "download_mbps"
     )
-    instants = downloads.groupBy(LINK, "ts").agg(
-        F.count("*").alias("readings"),
-        F.sum("download_mbps").alias("total_mbps"),
-        F.min("download_mbps").alias("slowest_mbps"),
-    )
-    totals = {"history_count": "readings", "history_mbps": "total_mbps"}
+    totals = {"history_count": F.lit(1), "history_mbps": F.col("download_mbps")}
+    slowest = F.min("download_mbps").alias("slowest_mbps")
     limit = F.col("baseline_mbps") * SLOWDOWN_SHARE
     dips = (
-        trailing_totals(instants, LINK, SECONDS_PER_DAY, totals)
+        trailing_totals(downloads, LINK, SECONDS_PER_DAY, totals, [slowest])
         .withColumn("baseline_mbps", F.expr("history_mbps / history_count"))
         .where((F.col("history_count") >= SLOWDOWN_HISTORY) & (F.col("slowest_mbps") < limit))
         .select(LINK, "ts", "history_count", "baseline_mbps")

@@ -128,7 +128,7 @@ def shared_locations(funded: DataFrame) -> DataFrame:
 def overlap_groups(projects: DataFrame, funded: DataFrame) -> DataFrame:
     """The projects that share locations, each with the group that such links tie it into."""
     claims = funded.where("location_id IS NOT NULL").selectExpr("location_id", "project_id AS node")
-    shared = materialize(star_edges(claims, ["location_id"], "node").distinct())
+    shared = materialize(star_edges(claims.distinct(), ["location_id"], "node"))
     groups = connected_components(shared.select("node", "hub").distinct())
 
     amounts = project_entries(projects).withColumnRenamed("project_id", "node")

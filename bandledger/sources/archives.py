@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from bandledger import storage
 from bandledger.errors import MissingInputError
+from bandledger.operators.joins import across_cores
 from bandledger.sources.schemas import Table
 from bandledger.storage import open_in_task
 
@@ -40,12 +41,11 @@ def read_zipped_csv(
             for rows in _stream_member(entry["uri"], entry["member"], types):
                 yield rows.append_column(key, pa.repeat(entry["key"], rows.num_rows))
 
-    return (
-        spark.createDataFrame(pa.Table.from_pylist(archives))
-        .mapInArrow(_list_members, "key string, uri string, member string")
-        .repartition(spark.sparkContext.defaultParallelism, "uri", "member")
-        .mapInArrow(read_members, stored.schema.add(key, table.columns[key]))
+    members = spark.createDataFrame(pa.Table.from_pylist(archives)).mapInArrow(
+        _list_members, "key string, uri string, member string"
     )
+    schema = stored.schema.add(key, table.columns[key])
+    return across_cores(members, "uri", "member").mapInArrow(read_members, schema)
 
 
 def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

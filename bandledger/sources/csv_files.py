@@ -7,20 +7,19 @@ tasks read each file's header line, and the files that share a header become one
 import csv
 import io
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bandledger import storage
 from bandledger.errors import MissingInputError
-from bandledger.operators.checks import require_columns
 from bandledger.operators.joins import lookup_join, union_all
-from bandledger.sources.files import list_files, literal_path, scanned_file
-from bandledger.sources.schemas import TEXT, VERIFICATION_SHEETS, Table
+from bandledger.sources.files import as_table, list_files, literal_path
+from bandledger.sources.schemas import TEXT, Table
 from bandledger.storage import open_in_task
 from bandledger.workspace import empty_frame, materialize, store
 
@@ -35,50 +34,30 @@ class _Layout(NamedTuple):
     splittable: bool
 
 
-def read_csv(
-    spark: SparkSession,
-    root: str,
-    table: Table,
-    defaults: Mapping[str, Column] | None = None,
-) -> DataFrame:
+def read_csv(spark: SparkSession, root: str, table: Table, required: bool = True) -> DataFrame:
     """Read a CSV file, or all of them below a folder, as one table.
 
-    ``defaults`` fills a column for the files that lack it; empty cells in other files stay null.
-    Any other missing column, a value of the wrong type, or a tree without CSV files is an error.
-    If no file has the table's ``row_number`` column, rows are numbered by path and line.
+    A file that lacks a column gets the table's default for it; empty cells in other files stay
+    null. Any other missing column or a value of the wrong type is an error, and so is a tree
+    without CSV files if the table is ``required``. If no file has the table's ``row_number``
+    column, rows are numbered by path and line.
     """
     layouts = _find_layouts(spark, root)
     if not layouts:
-        raise MissingInputError(f"No CSV file for {table.name} at {root}")
-    defaults = dict(defaults or {})
-    numbered = table.row_number in table.columns and not any(
-        table.row_number in layout.headers for layout in layouts
-    )
-    if numbered:
-        defaults[table.row_number] = F.monotonically_increasing_id()
+        if required:
+            raise MissingInputError(f"No CSV file for {table.name} at {root}")
+        return empty_frame(spark, table.schema)
+
+    scans = {paths[0]: _scan(spark, paths, layout, table) for layout, paths in layouts.items()}
+    number = table.row_number
+    if number not in table.columns or any(number in scan.columns for scan in scans.values()):
+        return union_all(as_table(scan, table, path) for path, scan in scans.items())
+    position = F.monotonically_increasing_id()
     rows = union_all(
-        _scan(spark, paths, layout, table, defaults) for layout, paths in layouts.items()
+        as_table(scan.withColumn(number, position), table, path, keep=["_file", "_block"])
+        for path, scan in scans.items()
     )
-    return (_renumbered(rows, table.row_number) if numbered else rows).select(*table.columns)
-
-
-def read_filings(spark: SparkSession, root: str, table: Table) -> DataFrame:
-    """Read a tree of downloaded availability files.
-
-    A file without a state column takes the state from its folder: ``tx_fixed`` means TX.
-    """
-    source_file = F.substring_index(scanned_file(), "/", -2)
-    state = F.upper(F.substring_index(F.substring_index(source_file, "/", 1), "_", 1))
-    return read_csv(spark, root, table, {"state_usps": state, "source_file": source_file})
-
-
-def read_verification_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Read award verification sheets in file-name order, then row order. None gives no rows."""
-    file_name = F.substring_index(scanned_file(), "/", -1)
-    try:
-        return read_csv(spark, folder, VERIFICATION_SHEETS, {"source_name": file_name})
-    except MissingInputError:
-        return empty_frame(spark, VERIFICATION_SHEETS.schema)
+    return _renumbered(rows, number).select(*table.columns)
 
 
 def _find_layouts(spark: SparkSession, root: str) -> dict[_Layout, list[str]]:
@@ -122,22 +101,15 @@ def _files_with_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> set
     return {row.file_path for row in broken.collect()}
 
 
-def _scan(
-    spark: SparkSession,
-    paths: list[str],
-    layout: _Layout,
-    table: Table,
-    defaults: Mapping[str, Column],
-) -> DataFrame:
+def _scan(spark: SparkSession, paths: list[str], layout: _Layout, table: Table) -> DataFrame:
     names = table.standard_names(list(layout.headers))
-    require_columns([*names, *defaults], table.columns, paths[0])
     fields = [
         T.StructField(name, table.columns[name])
         if name in table.columns and name not in names[:position]
         else T.StructField(f"_unused{position}", TEXT)
         for position, name in enumerate(names)
     ]
-    scan = spark.read.csv(
+    return spark.read.csv(
         [literal_path(path) for path in paths],
         T.StructType(fields),
         header=True,
@@ -145,14 +117,6 @@ def _scan(
         multiLine=not layout.splittable,
         mode="FAILFAST",
     )
-    return scan.select(
-        *(
-            F.col(name) if name in names else defaults[name].cast(kind).alias(name)
-            for name, kind in table.columns.items()
-        ),
-        scanned_file().alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-    )
 
 
 def _renumbered(rows: DataFrame, number: str) -> DataFrame:

@@ -1,9 +1,12 @@
-"""Listing the files of an input."""
+"""Listing the files of an input, and reading them as a declared table."""
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from bandledger.operators.checks import require_columns
+from bandledger.sources.schemas import Table
 
 
 def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
@@ -19,6 +22,17 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def scanned_file() -> Column:
-    """The path of the file that a scanned row came from, with URI escapes undone."""
-    return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+def as_table(scan: DataFrame, table: Table, source: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Give a file scan a table's names and types, filling in the columns that have a default."""
+    values = {
+        name: f"`{header}`" for name, header in zip(table.standard_names(scan.columns), scan.columns)
+    }
+    require_columns([*values, *table.defaults], table.columns, source)
+    if keep or not values.keys() >= table.columns.keys():
+        path = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS _file"
+        scan = scan.selectExpr("*", path, "_metadata.file_block_start AS _block")
+    typed = (
+        f"CAST({values.get(name) or table.defaults[name]} AS {kind.simpleString()}) AS {name}"
+        for name, kind in table.columns.items()
+    )
+    return scan.selectExpr(*typed, *keep)

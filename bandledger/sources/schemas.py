@@ -19,13 +19,15 @@ POLYGONS = T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(DOUBLE))))
 class Table:
     """A table's name and typed columns.
 
-    ``aliases`` maps a variant header to its column. ``row_number`` is a column that stands for
-    file order; CSV files may leave it out.
+    ``aliases`` maps a variant header to its column. ``defaults`` has SQL, over a file's path
+    ``_file``, for the columns that a file may lack. ``row_number`` is a column that stands for file
+    order; CSV files may leave it out.
     """
 
     name: str
     columns: Mapping[str, T.DataType]
     aliases: Mapping[str, str] = field(default_factory=dict)
+    defaults: Mapping[str, str] = field(default_factory=dict)
     row_number: str | None = None
 
     @property
@@ -60,6 +62,11 @@ AVAILABILITY = Table(
         "h3_res8_id": TEXT,
         "source_file": TEXT,
     },
+    # Downloads lie in a folder per state, such as tx_fixed.
+    defaults={
+        "state_usps": "upper(split_part(split_part(_file, '/', -2), '_', 1))",
+        "source_file": "substring_index(_file, '/', -2)",
+    },
 )
 
 # What the coverage summary needs of a filing.
@@ -71,6 +78,9 @@ FILED_OFFERS = AVAILABILITY.only(
     "max_advertised_upload_speed",
 )
 
+# A release's place in the path: fixed/2026/3/..., or fixed/2026-07-01_... for its first day.
+_RELEASE_PATH = "'/([^/]+)/([0-9]{4})(?:/[Qq]?([1-4])/|-([0-9]{2})-)[^/]+$'"
+
 SPEED_TILES = Table(
     "speed_tiles",
     {
@@ -86,6 +96,13 @@ SPEED_TILES = Table(
         "tests": LONG,
     },
     aliases={"type": "network_type", "year": "data_year", "quarter": "data_quarter"},
+    defaults={
+        "network_type": f"regexp_extract(_file, {_RELEASE_PATH}, 1)",
+        "data_year": f"""coalesce(try_cast(regexp_extract(_file, {_RELEASE_PATH}, 2) AS int),
+            raise_error('No network, year and quarter in ' || _file))""",
+        "data_quarter": f"""coalesce(try_cast(regexp_extract(_file, {_RELEASE_PATH}, 3) AS int),
+            ceil(try_cast(regexp_extract(_file, {_RELEASE_PATH}, 4) AS int) / 3))""",
+    },
 )
 
 BOUNDARIES = Table(
@@ -109,6 +126,12 @@ PRICE_PLANS = Table(
         "notes": TEXT,
     },
     aliases={"plan": "plan_name", "source": "source_url"},
+    # The two lists may be separate files, national.csv and provider.csv.
+    defaults={
+        "sheet": """coalesce(regexp_substr(_file, '(?<=/)(national|provider)(?=[^/]*$)'),
+            raise_error('No sheet column in ' || _file))""",
+        "notes": "NULL",
+    },
     row_number="plan_id",
 )
 
@@ -151,6 +174,7 @@ VERIFICATION_SHEETS = Table(
         "as_of_date": "date_text",
         "ntia_updated_date": "date_text",
     },
+    defaults={"source_name": "split_part(_file, '/', -1)"},
     row_number="figure_id",
 )
 

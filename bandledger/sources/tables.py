@@ -1,13 +1,16 @@
 """Finding and reading the tables of an input folder."""
 
+from dataclasses import replace
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from bandledger import storage
 from bandledger.errors import MissingInputError
-from bandledger.operators.checks import require_columns
-from bandledger.sources.csv_files import read_csv, read_filings
+from bandledger.sources.csv_files import read_csv
+from bandledger.sources.files import as_table, list_files
 from bandledger.sources.geojson import read_boundaries
-from bandledger.sources.schemas import AVAILABILITY, Table
+from bandledger.sources.schemas import Table
 
 # In order of preference. Each may be a file or a folder; a bare folder holds Parquet.
 SUFFIXES = (".parquet", ".csv", ".geojson", ".geojsonl", "")
@@ -26,24 +29,27 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read a table with its declared names and types. A missing column is an error."""
     path = table_path(spark, folder, table)
     if path.endswith(".csv"):
-        read = read_filings if table.name == AVAILABILITY.name else read_csv
-        return read(spark, path, table)
+        return read_csv(spark, path, table)
     if path.endswith((".geojson", ".geojsonl")):
         return read_boundaries(spark, path).select(*table.columns)
     return read_parquet(spark, path, table)
 
 
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read Parquet, including columns that are folder names such as ``type=fixed/year=2026``."""
-    stored = spark.read.parquet(path)
-    found = dict(zip(table.standard_names(stored.columns), stored.columns))
-    require_columns(found, table.columns, path)
-    return stored.selectExpr(
-        *(
-            f"CAST(`{found[name]}` AS {kind.simpleString()}) AS {name}"
-            for name, kind in table.columns.items()
-        )
-    )
+    """Read a Parquet table, whose folders may name columns, like ``type=fixed/year=2026``.
+
+    Such a table must have all its columns. Only loose files in plain subfolders may leave some to
+    their paths.
+    """
+    try:
+        scan, table = spark.read.parquet(path), replace(table, defaults={})
+    except AnalysisException as failure:
+        if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        if list_files(spark, path).isEmpty():
+            raise MissingInputError(f"No files for {table.name} in {path}") from None
+        scan = spark.read.parquet(path, recursiveFileLookup=True)
+    return as_table(scan, table, path)
 
 
 def read_arrivals(

@@ -47,7 +47,16 @@ def tight_limits(monkeypatch):
     """Shrink the size limits, so that a few rows take the paths meant for huge inputs."""
     monkeypatch.setattr(quantiles, "GROUP_ROWS", 12)
     monkeypatch.setattr(components, "TASK_EDGES", 40)
-    monkeypatch.setattr(proximity, "BOX_POINTS", 8)
+    monkeypatch.setattr(proximity, "SEARCH_BOX_POINTS", 8)
+    monkeypatch.setattr(proximity, "PAIRED_BOX_POINTS", 8)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+
+
+@pytest.fixture(params=["default limits", "tight limits"])
+def either_limits(request):
+    """Run a test on the paths for ordinary inputs, and again on those for huge ones."""
+    if request.param == "tight limits":
+        request.getfixturevalue("tight_limits")
 
 
 @pytest.fixture

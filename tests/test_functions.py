@@ -93,6 +93,7 @@ def test_quadkey_digits_split_into_column_and_row(spark):
         ("time<1ms\r\nLost = 3 (75% loss)", [1.0, 0.0, 75.0]),
         ("5% packet loss and later (50%loss)", [None, None, 50.0]),
         ("time=1.2.3 ms time=4 ms Time=9 ms time=8 s 1.2.3% packet loss", [4.0, 0.0, None]),
+        ("Svör frå fe80::1%en0: time=3 ms\n% packet loss\né7% packet loss", [3.0, 0.0, 7.0]),
         ("Request timed out.", [None, None, None]),
         (None, [None, None, None]),
     ],
@@ -100,5 +101,6 @@ def test_quadkey_digits_split_into_column_and_row(spark):
 def test_ping_transcripts(spark, transcript, expected):
     times = ping.reply_times("v")
     mean = ping.mean_latency(times)
-    metrics = F.array(mean, ping.jitter(times, mean), ping.packet_loss("v"))
+    loss = ping.packet_loss(ping.from_first_percentage("v"))
+    metrics = F.array(mean, ping.jitter(times, mean), loss)
     assert evaluate(spark, "string", [transcript], metrics) == [expected]

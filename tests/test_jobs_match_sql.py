@@ -39,9 +39,11 @@ STATED = {
     findings.compare_states: findings_sql.COMPARE_STATES,
     findings.subsidy_vs_satellite: findings_sql.SUBSIDY_VS_SATELLITE,
     findings.advertised_vs_measured: findings_sql.ADVERTISED_VS_MEASURED,
+    findings.state_profile: findings_sql.STATE_PROFILE,
     locations.location_service_status: locations_sql.LOCATION_SERVICE_STATUS,
     locations.coverage_rollup: locations_sql.COVERAGE_ROLLUP,
     locations.location_cheapest_offer: locations_sql.LOCATION_CHEAPEST_OFFER,
+    locations.broadband_entry_price: locations_sql.BROADBAND_ENTRY_PRICE,
     locations.county_competition: locations_sql.COUNTY_COMPETITION,
     locations.top_provider_audit: locations_sql.TOP_PROVIDER_AUDIT,
     locations.provider_families: locations_sql.PROVIDER_FAMILIES,
@@ -77,6 +79,7 @@ STATED = {
     institutions.institution_nearest_tile: institutions_sql.INSTITUTION_NEAREST_TILE,
     reliability.probe_samples: reliability_sql.PROBE_SAMPLES,
     reliability.reliability_summary: reliability_sql.RELIABILITY_SUMMARY,
+    reliability.link_hourly_profile: reliability_sql.LINK_HOURLY_PROFILE,
     reliability.outage_episodes: reliability_sql.OUTAGE_EPISODES,
     reliability.sample_slowdowns: reliability_sql.SAMPLE_SLOWDOWNS,
     reliability.personal_vs_market: reliability_sql.PERSONAL_VS_MARKET,

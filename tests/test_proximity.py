@@ -1,8 +1,6 @@
 import math
 import random
 
-import pytest
-
 from bandledger.operators.proximity import distance_clusters, nearest_within
 from tests import brute_force
 from tests.building import frame
@@ -13,13 +11,7 @@ def cloud(chance, count, x, y, spread):
     return [(chance.gauss(x, spread), chance.gauss(y, spread)) for _ in range(count)]
 
 
-@pytest.fixture(params=["default boxes", "tiny boxes"])
-def either_size(request):
-    if request.param == "tiny boxes":
-        request.getfixturevalue("tight_limits")
-
-
-def test_nearest_site(spark, either_size):
+def test_nearest_site(spark, either_limits):
     chance = random.Random(4)
     places = cloud(chance, 150, 0, 0, 4) + cloud(chance, 300, 1, 1, 0.1)
     places += [(20.0, 20.0)] * 100 + [(30.0, 30.5), (30.0, 29.5), (41.0, 40.0)]
@@ -41,7 +33,7 @@ def test_nearest_site(spark, either_size):
     assert_rows(found, expected)
 
 
-def test_clusters(spark, either_size):
+def test_clusters(spark, either_limits):
     chance = random.Random(5)
     places = cloud(chance, 150, 0, 0, 8) + cloud(chance, 300, 0, 0, 0.3) + [(50.0, 50.0)] * 100
     places += [(100.0 + step, 0.0) for step in range(60)] + [(160.001, 0.0)]

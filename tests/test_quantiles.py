@@ -1,7 +1,6 @@
 import random
 import statistics
 
-import pytest
 from pyspark.sql import functions as F
 
 from bandledger.operators.quantiles import count_below, group_medians, weighted_percentiles
@@ -27,13 +26,7 @@ def median(values):
     return statistics.median(present) if present else None
 
 
-@pytest.fixture(params=["sorted in one task", "histogram search"])
-def either_path(request):
-    if request.param == "histogram search":
-        request.getfixturevalue("tight_limits")
-
-
-def test_medians_are_exact(spark, either_path):
+def test_medians_are_exact(spark, either_limits):
     rows = [(key, v, position) for key, values in GROUPS.items() for position, v in enumerate(values)]
     found = group_medians(
         frame(spark, "k string, v double, position bigint", rows),
@@ -45,7 +38,7 @@ def test_medians_are_exact(spark, either_path):
     assert rows_of(found) == sorted(expected)
 
 
-def test_a_weight_counts_like_repeated_rows(spark, either_path):
+def test_a_weight_counts_like_repeated_rows(spark, either_limits):
     rows = [(key, v, chance.randint(1, 9)) for key in ("even", "signed") for v in GROUPS[key]]
     found = group_medians(frame(spark, "k string, v double, n bigint", rows), ["k"], {"m": "v"}, (), "n")
     expected = [

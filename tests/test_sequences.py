@@ -8,7 +8,7 @@ from tests.building import frame
 from tests.comparing import assert_rows
 
 
-def test_runs_inside_and_across_slices(spark):
+def test_runs_inside_and_across_slices(spark, either_limits):
     chance = random.Random(6)
     rows, expected = [], []
     for key, seconds, flips in [("dense", 9e3, 0.4), ("sparse", 3e6, 0.4), ("steady", 2e5, 0.03)]:
@@ -20,22 +20,23 @@ def test_runs_inside_and_across_slices(spark):
         for run, following in zip(runs, [*(run[0][1] for run in runs[1:]), None]):
             if run[0][2]:
                 expected.append((key, run[0][3], run[0][1], run[-1][1], len(run), following))
-        rows += events
+        rows += events + [(key, ts, not bad, first + 1) for _, ts, bad, first in events[::7]]
     events = frame(spark, "k string, ts double, bad boolean, id bigint", rows)
-    assert_rows(flagged_runs(events, "k", "bad", "id"), expected)
+    assert_rows(flagged_runs(events, "k", F.col("bad"), "id"), expected)
 
 
-def test_trailing_totals_include_the_far_end_and_exclude_the_row_itself(spark):
+def test_trailing_totals_include_the_far_end_and_exclude_the_instant(spark, either_limits):
     chance = random.Random(7)
     times = {float(chance.randrange(-300, 900)) for _ in range(300)} | {5000.0, 5240.0, 5480.5}
-    rows = [(key, ts, chance.randrange(100)) for ts in times for key in chance.sample("abc", 2)]
+    rows = [(key, ts, chance.randrange(100)) for ts in times for key in chance.choices("abc", k=3)]
 
     def total(key, ts):
         values = [v for k, t, v in rows if k == key and ts - 240 <= t < ts]
         return sum(values) if values else None
 
-    found = trailing_totals(frame(spark, "k string, ts double, v int", rows), "k", 240, {"s": "v"})
-    assert_rows(found, [(*row, total(*row[:2])) for row in rows])
+    events = frame(spark, "k string, ts double, v int", rows)
+    found = trailing_totals(events, "k", 240, {"s": F.col("v")})
+    assert_rows(found, {(key, ts, total(key, ts)) for key, ts, _ in rows})
 
 
 def test_sessions_join_at_exactly_the_gap_and_swallow_inner_spans(spark):

@@ -61,7 +61,7 @@ def test_only_files_without_a_state_column_take_the_folder(spark, tmp_path):
     write_text(tmp_path / "tx_fixed/a.csv", "state_usps,technology\n,10\nOK,40\n")
     table = schemas.AVAILABILITY.only("state_usps", "technology", "source_file")
     assert_rows(
-        csv_files.read_filings(spark, str(tmp_path), table),
+        csv_files.read_csv(spark, str(tmp_path), table),
         [("VT", 50, "vt_fixed_2026/a.csv"), (None, 10, "tx_fixed/a.csv"), ("OK", 40, "tx_fixed/a.csv")],
     )
 
@@ -106,11 +106,20 @@ def test_geojson_collections_and_lines_read_alike(spark, tmp_path):
     assert_rows(read_boundaries(spark, str(lines), allow=["PR"]), [puerto_rico])
 
 
-def test_tile_folders_supply_network_year_and_quarter(spark, tmp_path):
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "type={network}/year=2026/quarter={quarter}/tiles",
+        "{network}/2026/Q{quarter}/tiles",
+        "{network}/2026-{month:02}-01_performance_{network}_tiles",
+    ],
+)
+def test_tile_paths_supply_network_year_and_quarter(spark, tmp_path, layout):
     stored = schemas.SPEED_TILES.only("quadkey", "tests")
     for network, quarter in [("fixed", 1), ("mobile", 2)]:
-        folder = tmp_path / f"speed_tiles/type={network}/year=2026/quarter={quarter}"
-        write_table(folder, stored, [{"quadkey": "01", "tests": quarter}])
+        name = layout.format(network=network, quarter=quarter, month=3 * quarter - 2)
+        file = tmp_path / "speed_tiles" / name
+        write_table(file.parent, stored, [{"quadkey": "01", "tests": quarter}], file.name)
     table = schemas.SPEED_TILES.only("quadkey", "network_type", "data_year", "data_quarter")
     assert_rows(
         read_table(spark, str(tmp_path), table),
@@ -118,9 +127,22 @@ def test_tile_folders_supply_network_year_and_quarter(spark, tmp_path):
     )
 
 
+def test_the_price_lists_may_be_two_files(spark, tmp_path):
+    write_text(tmp_path / "price_plans.csv/national.csv", "provider\nB\nA\n")
+    write_text(tmp_path / "price_plans.csv/provider_prices.csv", "provider,notes\nC,by quote\n")
+    table = schemas.PRICE_PLANS.only("plan_id", "sheet", "provider", "notes")
+    assert_rows(
+        read_table(spark, str(tmp_path), table),
+        [(1, "national", "B", None), (2, "national", "A", None), (3, "provider", "C", "by quote")],
+    )
+
+
 def test_a_missing_table_or_column_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="No table projects"):
         read_table(spark, str(tmp_path), schemas.PROJECTS)
+    (tmp_path / "samples").mkdir()
+    with pytest.raises(MissingInputError, match="No files for samples"):
+        read_table(spark, str(tmp_path), schemas.SAMPLES)
     write_table(tmp_path, schemas.PROJECTS.only("project_id", "state_usps", "project_type"), [])
     with pytest.raises(SchemaError, match="bead_support"):
         read_table(spark, str(tmp_path), schemas.PROJECTS)
