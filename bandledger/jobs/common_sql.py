@@ -55,8 +55,9 @@ IS_STATE = "state_usps NOT IN ('AS', 'GU', 'MP', 'PR', 'VI')"
 
 EXPECTED_STATES = f"SELECT state_usps FROM boundaries WHERE {IS_STATE}"
 
-NEWEST_TILES = """SELECT * FROM speed_tiles
-    QUALIFY rank() OVER (PARTITION BY network_type ORDER BY data_year DESC, data_quarter DESC) = 1"""
+NEWEST_TILES = """
+SELECT * FROM speed_tiles
+QUALIFY rank() OVER (PARTITION BY network_type ORDER BY data_year DESC, data_quarter DESC) = 1"""
 
 POLYGONS = """SELECT state_usps, state_name, generate_subscripts(polygons, 1) - 1 AS polygon_index,
     unnest(polygons) AS rings FROM boundaries"""

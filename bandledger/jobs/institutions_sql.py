@@ -56,8 +56,8 @@ INSTITUTION_NEAREST_TILE = f"""
 WITH usable AS ({_USABLE}),
 near AS (
     SELECT institution_id, quadkey, avg_d_kbps / 1000 AS down_mbps,
-        sqrt((tile_x - longitude) * (tile_x - longitude) + (tile_y - latitude) * (tile_y - latitude))
-            AS distance_degrees
+        sqrt((tile_x - longitude) * (tile_x - longitude)
+            + (tile_y - latitude) * (tile_y - latitude)) AS distance_degrees
     FROM usable JOIN ({NEWEST_TILES}) ON tile_x BETWEEN longitude - 0.06 AND longitude + 0.06
     WHERE network_type = 'fixed' AND avg_d_kbps IS NOT NULL AND distance_degrees <= 0.05
 )

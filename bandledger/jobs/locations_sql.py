@@ -52,7 +52,8 @@ SELECT location_id, technology, provider_id, price AS monthly_price_usd, down AS
         / nullif(price / down, 0) AS leo_premium
 FROM ({_PRICED_OFFERS}) WHERE down > 0
 QUALIFY row_number() OVER (
-    PARTITION BY location_id ORDER BY price / down, price, down DESC, technology, provider_id) = 1"""
+    PARTITION BY location_id ORDER BY price / down, price, down DESC, technology, provider_id
+) = 1"""
 
 BROADBAND_ENTRY_PRICE = f"""
 SELECT state_usps, access, count(*) AS locations,

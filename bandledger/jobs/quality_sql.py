@@ -127,7 +127,9 @@ CHECK_SUBSIDY_KEYS = stacked(
         f"{_FUNDED_IDS} f",
         "NOT EXISTS (FROM unfunded_locations u WHERE u.location_id = f.location_id)",
     ),
-    check("location_is_filed", _FUNDED_IDS, "location_id IN (SELECT location_id FROM availability)"),
+    check(
+        "location_is_filed", _FUNDED_IDS, "location_id IN (SELECT location_id FROM availability)"
+    ),
 )
 
 _LAYERS = {

@@ -21,7 +21,8 @@ def forecast_tiles(tiles: DataFrame) -> DataFrame:
     """One forecast per tile and network with a history, beside the speed actually measured."""
     targets = tiles.groupBy("network_type").agg(F.max(quarter_number()).alias("target"))
     readings = lookup_join(tiles.where("avg_d_kbps > 0"), store(targets), ["network_type"])
-    histories = materialize(_histories(readings.withColumn("t", quarter_number() - F.col("target"))))
+    timed = readings.withColumn("t", quarter_number() - F.col("target"))
+    histories = materialize(_histories(timed))
     own_level = "(mean_y - trend * mean_t)"
     trust = "coalesce(try_divide(spread, spread + noise / weight), 1)"
     return lookup_join(histories, store(_fit(histories)), ["network_type"]).selectExpr(

@@ -57,7 +57,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], Data
     )
 
     def with_salts(frame: DataFrame) -> DataFrame:
-        looked_up = frame.withColumn("_hot", F.xxhash64(*keys)).join(F.broadcast(hot), "_hot", "left")
+        hashed = frame.withColumn("_hot", F.xxhash64(*keys))
+        looked_up = hashed.join(F.broadcast(hot), "_hot", "left")
         return looked_up.selectExpr(*frame.columns, "coalesce(_salts, 1) AS _salts")
 
     return with_salts

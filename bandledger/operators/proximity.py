@@ -58,14 +58,15 @@ def nearest_within(queries: DataFrame, sites: DataFrame, key: str, radius: float
     searching = _addressed(_in_boxes(start, side), around).drop(*_BOX)
     found = []
     for boxes, is_finest in levels:
-        closest = _distances(_reachable(searching, boxes)).groupBy(key).agg(
-            F.min("distance").alias("closest")
-        )
+        # The closest listed point shortens the reach, which leaves about one box to look into.
+        seen = _distances(_reachable(searching, boxes))
+        closest = seen.groupBy(key).agg(F.min("distance").alias("closest"))
         narrowed = searching.join(closest, key, "left").selectExpr(
             key, "x", "y", *_ADDRESS, "least(reach, closest) AS reach"
         )
         remaining = _reachable(narrowed, boxes)
-        found.append(_distances(remaining.where("NOT box.crowded")).select(key, "distance", "label"))
+        listed = _distances(remaining.where("NOT box.crowded"))
+        found.append(listed.select(key, "distance", "label"))
         if is_finest:
             break
         inner = store(
@@ -191,7 +192,8 @@ def _reachable(searching: DataFrame, boxes: Stored) -> DataFrame:
     """Each query with the boxes at its address whose bounds are within its reach."""
     dx = "greatest(box.west - x, x - box.east, 0D)"
     dy = "greatest(box.south - y, y - box.north, 0D)"
-    return lookup_join(searching, boxes, _ADDRESS).where(f"sqrt({dx} * {dx} + {dy} * {dy}) <= reach")
+    visits = lookup_join(searching, boxes, _ADDRESS)
+    return visits.where(f"sqrt({dx} * {dx} + {dy} * {dy}) <= reach")
 
 
 def _distances(visits: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def explain_gaps(figures: DataFrame, projects: DataFrame, funded: DataFrame) ->
         rounded(gap, 2).alias("gap_usd"),
         rounded(percent_of(gap, "verified_award_usd"), 1).alias("gap_pct"),
         "closest_other_figure_usd",
-        *EVIDENCE,
+        *(rounded(name, 2).alias(name) for name in EVIDENCE),
         rounded(ratio(gap, "usd_per_location"), 0).alias("gap_in_locations"),
     )
 

@@ -24,9 +24,8 @@ def literal_path(path: str) -> str:
 
 def as_table(scan: DataFrame, table: Table, source: str, keep: Sequence[str] = ()) -> DataFrame:
     """Give a file scan a table's names and types, filling in the columns that have a default."""
-    values = {
-        name: f"`{header}`" for name, header in zip(table.standard_names(scan.columns), scan.columns)
-    }
+    names = table.standard_names(scan.columns)
+    values = {name: f"`{header}`" for name, header in zip(names, scan.columns)}
     require_columns([*values, *table.defaults], table.columns, source)
     if keep or not values.keys() >= table.columns.keys():
         path = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS _file"

@@ -11,7 +11,7 @@ from bandledger.plans.probes import collapse_deliveries, parse_probes
 from bandledger.plans.reliability import LINK, profile_links
 from bandledger.sinks.outputs import RELIABILITY_SUMMARY
 from bandledger.sinks.versioned import VersionedTable
-from bandledger.streaming.merging import fold_stream, run_stream
+from bandledger.streaming.merging import fold_stream, run_batches, run_stream
 from bandledger.workspace import store
 
 # Tables with a row per connection are divided into this many parts. It is fixed for their life.
@@ -109,5 +109,5 @@ def track_profiles(samples: DataFrame, folder: str, interval: str | None = None)
             kept = lookup_join(profiles.read(), touched, [LINK], "left_anti")
             profiles.put(number, kept.unionByName(fresh))
 
-    run_stream(samples.writeStream.foreachBatch(update), folder, interval)
+    run_batches(samples, update, folder, interval)
     return profiles.read()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bandledger import storage
 from bandledger.sinks.versioned import VersionedTable
-from bandledger.workspace import empty_frame
+from bandledger.workspace import empty_frame, scratch_scope
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -19,6 +19,19 @@ def run_stream(writer: DataStreamWriter, folder: str, interval: str | None) -> N
     writer.option("checkpointLocation", progress).trigger(**trigger).start().awaitTermination()
 
 
+def run_batches(
+    stream: DataFrame, update: Callable[[DataFrame, int], None], folder: str, interval: str | None
+) -> None:
+    """Call ``update`` with each batch and its number."""
+    spark = stream.sparkSession
+
+    def in_own_scope(batch: DataFrame, number: int) -> None:
+        with scratch_scope(spark):
+            update(batch, number)
+
+    run_stream(stream.writeStream.foreachBatch(in_own_scope), folder, interval)
+
+
 def no_rows_of(stream: DataFrame) -> DataFrame:
     """An empty batch, to find the schema of a result before any row has arrived."""
     return empty_frame(stream.sparkSession, stream.schema)
@@ -55,5 +68,5 @@ def fold_stream(
         parts = affected(parts_in(entries, part_of), table.parts) if table.parts else set()
         table.replace(number, merge(table.read(parts).unionByName(entries)), part_of, parts)
 
-    run_stream(stream.writeStream.foreachBatch(fold), folder, interval)
+    run_batches(stream, fold, folder, interval)
     return table.read()

@@ -9,7 +9,7 @@ from bandledger.operators.containment import RegionIndex
 from bandledger.plans import coverage, speeds
 from bandledger.sinks.outputs import COVERAGE_SUMMARY, MEASURED_SPEEDS, SPEED_HISTORY
 from bandledger.sinks.versioned import VersionedTable
-from bandledger.streaming.merging import no_rows_of, run_stream
+from bandledger.streaming.merging import no_rows_of, run_batches
 
 
 def track_coverage(filings: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
@@ -31,7 +31,7 @@ def track_coverage(filings: DataFrame, folder: str, interval: str | None = None)
         if number > summary.version:
             summary.put(number, coverage.summarize_products(coverage.labelled(products.read())))
 
-    run_stream(filings.writeStream.foreachBatch(update), folder, interval)
+    run_batches(filings, update, folder, interval)
     return summary.read()
 
 
@@ -40,8 +40,8 @@ def track_speed_history(
 ) -> DataFrame:
     """Keep the quarterly speed history of all tiles so far.
 
-    Each tile is located once and its readings are filed by quarter. A batch has only the quarters
-    that it adds to summarised again; the changes between quarters are then redrawn from the summary.
+    Each tile is located once and its readings are filed by quarter. Only the quarters that a batch
+    adds to are summarised again; the changes between quarters are then redrawn from the summary.
     """
     spark = tiles.sparkSession
     readings = VersionedTable(spark, storage.join(folder, "readings"))
@@ -58,5 +58,5 @@ def track_speed_history(
             quarters = kept.select(*MEASURED_SPEEDS.columns).unionByName(fresh)
             history.put(number, speeds.with_quarterly_change(quarters))
 
-    run_stream(tiles.writeStream.foreachBatch(update), folder, interval)
+    run_batches(tiles, update, folder, interval)
     return history.read()

@@ -7,6 +7,9 @@ the loss of any executor, and measures it, so that later steps choose a strategy
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,6 +24,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 @dataclass(frozen=True)
@@ -46,30 +50,44 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, cleared when the application ends."""
+    """An unused path in the shared folder, cleared when the application or the scope ends."""
+    return storage.join(_scope_folder.get() or _run_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Clear a block's intermediate tables when it ends, so a long run does not pile them up."""
+    folder = storage.OwnFolder(spark, _run_folder(spark), "scope")
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
+
+
+def _run_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     with _run_folders_lock:
         if parent not in _run_folders:
             folder = storage.OwnFolder(spark, parent, "bandledger")
             folder.remove_at_exit()
             _run_folders[parent] = folder.path
-    return storage.join(_run_folders[parent], f"{purpose}-{uuid.uuid4().hex}")
+        return _run_folders[parent]
 
 
 def store(frame: DataFrame, **measures: Column) -> Stored:
     """Write an intermediate table, taking its size and any aggregates in the same pass."""
-    spark = frame.sparkSession
-    path = scratch_path(spark, "table")
     row_bytes = " + ".join(_value_bytes(f"`{f.name}`", f.dataType) for f in frame.schema)
     observation = Observation()
-    frame.observe(
+    observed = frame.observe(
         observation,
         F.expr("count(1) AS _rows"),
         F.expr(f"coalesce(sum({row_bytes}), 0) AS _bytes"),
         *(measure.alias(name) for name, measure in measures.items()),
-    ).write.parquet(path)
+    )
+    table = materialize(observed)
     seen = dict(observation.get)
-    table = spark.read.schema(frame.schema).parquet(path)
     return Stored(table, seen.pop("_rows"), seen.pop("_bytes"), seen)
 
 

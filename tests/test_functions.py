@@ -37,8 +37,8 @@ def test_only_finite_numbers_pass(spark):
 
 def test_plain_decimals(spark):
     accepted = {" 12.50 ": 12.5, "+3": 3.0, "-0.1": -0.1}
-    refused = dict.fromkeys(["", ".", "?", "1e5", "1,000", "5.", ".5", "NaN", "7d", "1\n", "٣", None])
-    cases = accepted | refused
+    refused = ["", ".", "?", "1e5", "1,000", "5.", ".5", "NaN", "7d", "1\n", "٣", None]
+    cases = accepted | dict.fromkeys(refused)
     assert evaluate(spark, "string", cases, numbers.plain_decimal("v")) == list(cases.values())
 
 

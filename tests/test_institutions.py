@@ -13,7 +13,8 @@ def test_points_and_summary_from_csv(spark, tmp_path, out, caplog):
     write_text(
         tmp_path / "institutions.csv",
         "type,state,latitude,longitude\n"
-        "S,AK,61.21806,-149.90028\ns,TX,0,-97.5\nS,GU,13.4,144.7\nL,TX,0,0\nL,TX,,-97\n,TX,30,-97\n",
+        "S,AK,61.21806,-149.90028\ns,TX,0,-97.5\nS,GU,13.4,144.7\n"
+        "L,TX,0,0\nL,TX,,-97\n,TX,30,-97\n",
     )
     with caplog.at_level(logging.INFO, "bandledger"):
         institutions.institution_points(spark, str(tmp_path), out)

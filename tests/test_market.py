@@ -117,7 +117,8 @@ def test_costs_from_a_stored_summary_and_csv_price_lists(spark, tmp_path, out):
         "AL1",
         "TX1",
     ]
-    assert [(row["provider"], row[pricing.COST]) for row in published_csv(out, "cost_comparison")] == [
+    comparison = published_csv(out, "cost_comparison")
+    assert [(row["provider"], row[pricing.COST]) for row in comparison] == [
         ("First", "0.5"),
         ("Wire, Inc.", "3.0"),
         ("", ""),

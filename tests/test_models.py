@@ -122,7 +122,8 @@ def test_equal_connections_share_a_segment(spark, distinct):
 
 
 def test_models_without_training_rows_still_predict(spark):
-    projects = table_of(spark, schemas.PROJECTS, "project_id state_usps bead_support", ("5", "A", 9.0))
+    held_out = ("5", "AL", 9.0)
+    projects = table_of(spark, schemas.PROJECTS, "project_id state_usps bead_support", held_out)
     funded = table_of(spark, schemas.FUNDED_LOCATIONS, "project_id technology", ("5", 50))
     assert predict_costs(projects, funded).first().predicted_usd > 0
     unlabelled = table_of(spark, schemas.INSTITUTIONS, "entity_name type_code", ("Oak", "x"))

@@ -27,7 +27,7 @@ def median(values):
 
 
 def test_medians_are_exact(spark, either_limits):
-    rows = [(key, v, position) for key, values in GROUPS.items() for position, v in enumerate(values)]
+    rows = [(key, v, position) for key in GROUPS for position, v in enumerate(GROUPS[key])]
     found = group_medians(
         frame(spark, "k string, v double, position bigint", rows),
         ["k"],
@@ -40,7 +40,8 @@ def test_medians_are_exact(spark, either_limits):
 
 def test_a_weight_counts_like_repeated_rows(spark, either_limits):
     rows = [(key, v, chance.randint(1, 9)) for key in ("even", "signed") for v in GROUPS[key]]
-    found = group_medians(frame(spark, "k string, v double, n bigint", rows), ["k"], {"m": "v"}, (), "n")
+    counted = frame(spark, "k string, v double, n bigint", rows)
+    found = group_medians(counted, ["k"], {"m": "v"}, weight="n")
     expected = [
         (key, median([v for k, v, n in rows if k == key for _ in range(n)]))
         for key in ("even", "signed")
@@ -53,7 +54,8 @@ def test_weighted_percentiles_are_never_interpolated(spark, tight_limits):
     rows += [("many", 10**6 + chance.randrange(500), chance.randint(1, 30)) for _ in range(300)]
     spread = sorted(v for k, v, n in rows if k == "many" for _ in range(n))
     percents = {"p10": 10, "p50": 50, "p90": 90}
-    found = weighted_percentiles(frame(spark, "k string, v int, n int", rows), ["k"], "v", "n", percents)
+    counted = frame(spark, "k string, v int, n int", rows)
+    found = weighted_percentiles(counted, ["k"], "v", "n", percents)
     many = [spread[-(-len(spread) * percent // 100) - 1] for percent in percents.values()]
     assert rows_of(found) == [("edge", 1, 2, 3), ("many", *many)]
 

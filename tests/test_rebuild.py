@@ -78,7 +78,8 @@ def test_feeds_hold_every_field_in_order(built):
             key = (feed, entry.pop("state"), entry.pop("item"))
             written |= {(*key, field): value for field, value in entry.items()}
     fields = rows_of(run_sql(inputs, site_sql.SITE_FEEDS))
-    assert written == {tuple(key): number if text is None else text for *key, text, number in fields}
+    expected = {tuple(key): number if text is None else text for *key, text, number in fields}
+    assert written == expected
 
 
 def test_a_second_run_redoes_nothing(spark, built, caplog):
@@ -105,9 +106,9 @@ def test_new_prices_make_the_map_stale_until_what_reads_them_is_rebuilt(spark, b
     pq.write_table(doubled, f"{inputs}/price_plans.parquet")
 
     assert stale_states() > 0
-    redone = rebuilt_outputs(spark, inputs, out, caplog)
-    assert set(redone[:-1]) == {"cost_comparison", "award_comparison", "state_map", "integrity_report"}
-    assert redone[-1] == "site_feeds"
+    *redone, last = rebuilt_outputs(spark, inputs, out, caplog)
+    assert set(redone) == {"cost_comparison", "award_comparison", "state_map", "integrity_report"}
+    assert last == "site_feeds"
     assert stale_states() == 0
 
 

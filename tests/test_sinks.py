@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from bandledger import workspace
+from bandledger import storage, workspace
 from bandledger.errors import JobError, MissingInputError
 from bandledger.sinks import files
 from bandledger.sinks.versioned import VersionedTable
@@ -84,6 +84,14 @@ def test_intermediate_tables_go_to_the_shared_folder_and_are_measured(spark):
     assert all(folder in path for path in stored.frame.inputFiles())
 
 
+def test_a_scope_clears_only_its_own_tables(spark):
+    outer = workspace.materialize(spark.range(3))
+    with workspace.scratch_scope(spark):
+        inner = workspace.materialize(outer).inputFiles()
+    assert not any(storage.exists(spark, file) for file in inner)
+    assert outer.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(JobError, match="spark.checkpoint.dir"):

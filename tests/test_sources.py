@@ -18,7 +18,7 @@ NUMBERED = Table("things", {"line": LONG, "name": TEXT}, row_number="line")
 
 def test_csv_columns_are_matched_by_name_in_each_file(spark, tmp_path):
     write_text(tmp_path / "a.csv", 'name,size\n" Acme, ""A"" \\ ",1\n,2\n"",3\n')
-    write_text(tmp_path / "odd [1] +%/b.CSV", '﻿size,extra,title\r\n4,x,Çable\r\n5,y,"NA"\r\n')
+    write_text(tmp_path / "odd [1] +%/b.CSV", '\ufeffsize,x,title\r\n4,x,Çable\r\n5,y,"NA"\r\n')
     write_text(tmp_path / "c.csv", 'size,name\n6,"two\nlines"\n')
     write_text(tmp_path / "empty.csv", "")
     write_text(tmp_path / "notes.txt", "name,size\nignored,0\n")
@@ -62,7 +62,11 @@ def test_only_files_without_a_state_column_take_the_folder(spark, tmp_path):
     table = schemas.AVAILABILITY.only("state_usps", "technology", "source_file")
     assert_rows(
         csv_files.read_csv(spark, str(tmp_path), table),
-        [("VT", 50, "vt_fixed_2026/a.csv"), (None, 10, "tx_fixed/a.csv"), ("OK", 40, "tx_fixed/a.csv")],
+        [
+            ("VT", 50, "vt_fixed_2026/a.csv"),
+            (None, 10, "tx_fixed/a.csv"),
+            ("OK", 40, "tx_fixed/a.csv"),
+        ],
     )
 
 
@@ -96,7 +100,8 @@ def test_geojson_collections_and_lines_read_alike(spark, tmp_path):
         ]
     ]
     collection, lines = tmp_path / "boundaries.geojson", tmp_path / "lines.geojsonl"
-    write_text(collection, json.dumps({"type": "FeatureCollection", "features": features}, indent=1))
+    document = {"type": "FeatureCollection", "features": features}
+    write_text(collection, json.dumps(document, indent=1))
     write_text(lines, "\n".join(map(json.dumps, features)))
 
     alabama = ("AL", '"AL" é', [[square]])

@@ -52,7 +52,7 @@ def test_no_snapshot_is_written_when_no_tile_lies_in_a_state(spark, tmp_path, ou
 
 def test_history_takes_a_stored_quarter_whose_tiles_are_gone(spark, three_quarters, tmp_path, out):
     speeds.measured_speeds(spark, three_quarters, out)
-    older = tile_inputs(tmp_path / "older", ("fixed", 2025, 4, 178_484), ("fixed", 2026, 1, 148_665))
+    older = tile_inputs(tmp_path, ("fixed", 2025, 4, 178_484), ("fixed", 2026, 1, 148_665))
     speeds.speed_history(spark, older, out, stored_dir=out)
     changes = [row["down_mbps_qoq_change_pct"] for row in published_csv(out, "speed_history")]
     assert changes == ["", "-16.7", "-3.9"]
@@ -65,16 +65,18 @@ def test_a_requested_release_must_exist(spark, three_quarters):
     assert_rows(chosen.select("median_down_mbps"), [(148.665,)])
 
 
-def test_rerunning_one_quarter_of_tile_states_keeps_the_others(spark, three_quarters, tmp_path, out):
+def test_tagging_one_quarter_again_keeps_the_others(spark, three_quarters, tmp_path, out):
     speeds.tile_states(spark, three_quarters, out)
     revised = tile_inputs(tmp_path / "revised", ("fixed", 2026, 1, 1000), ("fixed", 2026, 3, 1000))
     stored = speeds.tile_states(spark, revised, out, quarter="2026-Q1")
     assert_rows(stored.select("down_mbps"), [(178.484,), (1.0,), (142.844,), (5.0,)])
-    assert Path(out, "tile_states.parquet/network_type=fixed/data_year=2026/data_quarter=1").is_dir()
+    release = "network_type=fixed/data_year=2026/data_quarter=1"
+    assert Path(out, "tile_states.parquet", release).is_dir()
 
 
 def test_history_is_the_same_when_groups_are_too_large_to_sort(spark, awkward_dir, tight_limits):
-    assert_matches_sql(speeds.speed_history(spark, awkward_dir), awkward_dir, speeds_sql.SPEED_HISTORY)
+    history = speeds.speed_history(spark, awkward_dir)
+    assert_matches_sql(history, awkward_dir, speeds_sql.SPEED_HISTORY)
 
 
 def test_years_pool_the_sketches_of_earlier_runs(spark, tmp_path, out):

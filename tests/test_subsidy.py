@@ -13,6 +13,7 @@ from tests.building import frame, published_csv, records, table_of, write_table,
 from tests.comparing import assert_rows
 
 PROJECT = "project_id state_usps bead_support"
+AWARD = "state_usps provisional_award_usd"
 FIGURE = "kind state_usps value_text"
 
 
@@ -45,9 +46,7 @@ def test_the_flag_follows_the_rounded_gap(spark):
     totals = table_of(
         spark, SUBSIDY_BY_TECHNOLOGY, "state_usps bead_support_usd", *(c[:2] for c in cases)
     )
-    stated = table_of(
-        spark, PROVISIONAL_AWARDS, "state_usps provisional_award_usd", *(c[::2] for c in cases)
-    )
+    stated = table_of(spark, PROVISIONAL_AWARDS, AWARD, *(c[::2] for c in cases))
     assert_rows(
         awards.reconcile(totals, stated).select("state_usps", "pct_diff", "flagged", "gap_rank"),
         [
@@ -62,7 +61,7 @@ def test_the_flag_follows_the_rounded_gap(spark):
 
 def test_an_award_per_location_and_in_months_of_service(spark):
     compared = awards.compare_awards(
-        table_of(spark, PROVISIONAL_AWARDS, "state_usps provisional_award_usd", ("AK", 629172952.0)),
+        table_of(spark, PROVISIONAL_AWARDS, AWARD, ("AK", 629_172_952.0)),
         table_of(spark, STATE_FIGURES, FIGURE, ("allocation", "AK", "1000000000")),
         frame(spark, "state_usps string, gso_satellite_locations bigint", [("AK", 616_193)]),
         F.lit(55.0),
@@ -101,10 +100,13 @@ def test_each_cause_of_a_gap_is_recognised(spark):
 
 @pytest.fixture
 def csv_inputs(tmp_path) -> Path:
-    write_text(tmp_path / "projects.csv", "state,project_id,project_type,bead_support\nHI,007,L,90\n")
+    write_text(
+        tmp_path / "projects.csv", "state,project_id,project_type,bead_support\nHI,007,L,90\n"
+    )
     write_text(
         tmp_path / "funded_locations.csv",
-        "project_id,location_id,technology,state\n007,1,61,HI\n007,2,61,HI\n007,3,50,HI\n7,3,50,HI\n",
+        "project_id,location_id,technology,state\n"
+        "007,1,61,HI\n007,2,61,HI\n007,3,50,HI\n7,3,50,HI\n",
     )
     write_text(
         tmp_path / "unfunded_locations.csv",
@@ -140,7 +142,8 @@ def test_unfunded_tables_from_csv(spark, csv_inputs, out):
     ],
 )
 def test_doubtful_awards_are_withheld(spark, csv_inputs, out, figure, message):
-    folder = write_table(csv_inputs, STATE_FIGURES, records(FIGURE, ("allocation", "HI", "1"), figure))
+    figures = records(FIGURE, ("allocation", "HI", "1"), figure)
+    folder = write_table(csv_inputs, STATE_FIGURES, figures)
     with pytest.raises(WithheldOutputError, match=message):
         jobs.provisional_awards(spark, folder, out)
     assert not Path(out).exists()
