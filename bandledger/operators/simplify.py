@@ -40,36 +40,42 @@ def _thin_outline(polygons: list, tolerance: float) -> list:
     masks = [_thin_ring(ring, tolerance) for ring in rings]
     while shortcuts := _unsafe_shortcuts(rings, masks):
         for index, first, last in shortcuts:
-            _split(rings[index], masks[index], first, last, tolerance)
+            vertex, _ = _farthest(rings[index], first, last)
+            _keep(rings[index], masks[index], [first, vertex, last], tolerance)
     thinned = (ring[mask].tolist() for ring, mask in zip(rings, masks))
     return [[next(thinned) for _ in polygon] for polygon in polygons]
 
 
 def _thin_ring(ring: Ring, tolerance: float) -> Mask:
-    mask = np.zeros(len(ring), dtype=bool)
-    mask[[0, -1]] = True
-    _split(ring, mask, 0, len(ring) - 1, tolerance)
+    mask, end = np.zeros(len(ring), dtype=bool), len(ring) - 1
+    opposite, _ = _farthest(ring, 0, end)
+    _keep(ring, mask, [0, opposite, end], tolerance)
     if mask.sum() < 4:
         # An islet narrower than the tolerance stays a triangle.
-        start, far, _ = ring[mask]
-        mask[np.abs(_turn(start, far, ring)).argmax()] = True
+        widest = np.abs(_turn(ring[0], ring[opposite], ring)).argmax()
+        _keep(ring, mask, sorted([0, opposite, widest, end]), tolerance)
     return mask
 
 
-def _split(ring: Ring, mask: Mask, first: int, last: int, tolerance: float) -> None:
-    """Keep the vertex farthest from a shortcut, then whatever else the tolerance requires."""
-    pending = [(first, last, -1.0)]
+def _keep(ring: Ring, mask: Mask, vertices: list[int], tolerance: float) -> None:
+    """Keep some vertices, and between them whichever others the tolerance requires."""
+    mask[vertices] = True
+    pending = list(zip(vertices, vertices[1:]))
     while pending:
-        first, last, allowed = pending.pop()
-        if last - first < 2:
-            continue
-        chord, offsets = ring[last] - ring[first], ring[first + 1 : last] - ring[first]
-        along = np.clip(offsets @ chord / ((chord @ chord) or 1.0), 0, 1)
-        distances = np.hypot(*(offsets - along[:, None] * chord).T)
-        if distances.max() > allowed:
-            farthest = first + 1 + distances.argmax()
-            mask[farthest] = True
-            pending += [(first, farthest, tolerance), (farthest, last, tolerance)]
+        first, last = pending.pop()
+        if last - first > 1:
+            vertex, distance = _farthest(ring, first, last)
+            if distance > tolerance:
+                mask[vertex] = True
+                pending += [(first, vertex), (vertex, last)]
+
+
+def _farthest(ring: Ring, first: int, last: int) -> tuple[int, float]:
+    """The vertex that a shortcut misses by most, and its distance from the shortcut."""
+    chord, offsets = ring[last] - ring[first], ring[first + 1 : last] - ring[first]
+    along = np.clip(offsets @ chord / ((chord @ chord) or 1.0), 0, 1)
+    distances = np.hypot(*(offsets - along[:, None] * chord).T)
+    return first + 1 + distances.argmax(), distances.max()
 
 
 def _unsafe_shortcuts(rings: list[Ring], masks: list[Mask]) -> list[tuple[int, int, int]]:

@@ -5,14 +5,17 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from bandledger.jobs.site import simplify_boundaries
+from bandledger.jobs.site import boundary_catalog, simplify_boundaries
+from bandledger.jobs.site_sql import BOUNDARY_CATALOG
 from bandledger.operators.containment import RegionIndex
 from bandledger.operators.simplify import simplify_outlines
+from bandledger.sinks.files import write_features
 from bandledger.sources.schemas import BOUNDARIES
+from bandledger.sources.tables import read_table
 from tests import brute_force
 from tests.awkward import OUTLINES
 from tests.building import box, frame, table_of
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 def jagged_ring(chance, vertices):
@@ -86,6 +89,33 @@ def test_thinning_keeps_the_vertices_that_validity_needs(spark):
     assert [0.5, -0.009] in rows["spike onto the shortcut"].thinned[0][0]
 
 
+def test_thinning_tightly_nested_wiggly_rings(spark):
+    chance = random.Random(9)
+    angles = [2 * math.pi * step / 80 for step in range(80)]
+
+    def nested_rings():
+        radii, rings = [chance.uniform(0.03, 0.06) for _ in angles], []
+        for _ in range(4):
+            radii = [radius - chance.uniform(0.0005, 0.006) for radius in radii]
+            ring = [[r * math.cos(angle), r * math.sin(angle)] for angle, r in zip(angles, radii)]
+            start = chance.randrange(len(ring))
+            rings.append(ring[start:] + ring[: start + 1])
+        return [rings[:2], rings[2:]]
+
+    outlines = [(str(number), nested_rings()) for number in range(60)]
+    regions = table_of(spark, BOUNDARIES, "state_usps polygons", *outlines)
+    for row in simplify_outlines(regions, "state_usps", 0.02).collect():
+        assert_valid_thinning(row.polygons, row.thinned, 0.02)
+
+
+def test_the_catalog_of_a_geojson_file(spark, data_dir, tmp_path):
+    path = str(tmp_path / "outlines.geojsonl")
+    write_features(read_table(spark, data_dir, BOUNDARIES), path)
+    assert_matches_sql(boundary_catalog(spark, path), data_dir, BOUNDARY_CATALOG)
+    chosen = boundary_catalog(spark, path, allow=["PR", "TX"], deny=["TX"])
+    assert_rows(chosen.select("state_usps").distinct(), [("PR",)])
+
+
 def test_thinned_boundaries_are_valid_and_small(spark, data_dir):
     rings = sorted(simplify_boundaries(spark, data_dir).collect())
     plain_size = 0
