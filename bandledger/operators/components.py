@@ -64,13 +64,18 @@ def star_edges(memberships: DataFrame, keys: list[str], member: str) -> DataFram
 
 
 def _merge_targets(graph: DataFrame, seed: int) -> DataFrame:
-    def ticket(node: str):
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
+    """The node of its neighbourhood that each node merges into.
 
-    offers = graph.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("best")
+    A node with a single edge skips the draw and takes the lesser end, which folds the stars of
+    :func:`star_edges` in one step however large they are.
+    """
+    offers = graph.selectExpr(
+        "explode(array(a, b)) AS node",
+        "least(a, b) AS lesser",
+        f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS drawn",
     )
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("target"))
+    target = f"if(count(*) = 1, min(lesser), min_by(drawn, xxhash64({seed}, drawn))) AS target"
+    return offers.groupBy("node").agg(F.expr(target))
 
 
 def _contracted(graph: DataFrame, merge: Stored) -> DataFrame:
