@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bandledger import edition
 from bandledger.errors import MissingInputError, WithheldOutputError
+from bandledger.functions.numbers import rounded
 from bandledger.jobs.reporting import named_states, value_counts
 from bandledger.plans import awards, figures, gap_causes, pricing, subsidy, unfunded
 from bandledger.sinks import outputs
@@ -145,7 +146,7 @@ def award_comparison(
 
     order = [F.asc_nulls_last("usd_per_gso_location"), "state_usps"]
     compared = write_csv(compared, output_dir, outputs.AWARD_COMPARISON, order)
-    (median_change,) = compared.agg(F.median("pct_change_vs_original")).first()
+    (median_change,) = compared.agg(rounded(F.median("pct_change_vs_original"), 2)).first()
     log.info("Median change against the original allocations: %s%%", median_change)
     return compared
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bandledger import storage
 from bandledger.errors import JobError, MissingInputError
-from bandledger.sources.schemas import Table
+from bandledger.sources.schemas import DOUBLE, Table
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -44,12 +44,19 @@ def write_csv(
     table ends up in a single one.
     """
     path = csv_path(folder, table)
-    replacing(frame.orderBy(*order).select(*table.columns), path).csv(
+    fields = (_plain(name) if kind == DOUBLE else name for name, kind in table.columns.items())
+    replacing(frame.orderBy(*order).select(*fields), path).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     return read_published(frame.sparkSession, folder, table)
 
 
+def _plain(name: str) -> Column:
+    """A double as text with the same digits; Spark would write ten million dollars as 1.0E7."""
+    digits = f"regexp_replace(string(CAST({name} AS decimal(38, 10))), '(?<![.])0+$', '')"
+    return F.expr(f"if(abs({name}) BETWEEN 1e7 AND 1e20, {digits}, string({name})) AS {name}")
+
+
 def read_published(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read back exactly what :func:`write_csv` stored. A half-written table counts as missing."""
     path = csv_path(folder, table)

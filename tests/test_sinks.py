@@ -18,14 +18,16 @@ DDL = "n int, name string, value double"
 
 def test_csv_survives_the_trip_exactly(spark, out):
     rows = [(1, ' a, "b" \\ ', 0.1 + 0.2), (2, "", 1e-300), (3, None, None), (4, "é\nNA", 1e22)]
+    rows += [(5, "large", 1e7 + 2**-29), (6, "debt", -1e20 / 3)]
     assert rows_of(files.write_csv(frame(spark, DDL, rows), out, THINGS, ["n"])) == rows
 
 
 def test_a_rerun_replaces_the_file_in_order_with_empty_nulls(spark, out):
     files.write_csv(frame(spark, DDL, [(9, "old", 9.0)]), out, THINGS, ["n"])
-    rows = frame(spark, DDL, [(1, None, 1.5), (2, "x", None)]).repartition(2)
+    rows = frame(spark, DDL, [(1, None, 1.5), (2, "x", None), (3, "y", 1e9)]).repartition(2)
     files.write_csv(rows, out, THINGS, [F.desc("n")])
-    assert published_text(files.csv_path(out, THINGS)) == "n,name,value\n2,x,\n1,,1.5\n"
+    text = published_text(files.csv_path(out, THINGS))
+    assert text == "n,name,value\n3,y,1000000000.0\n2,x,\n1,,1.5\n"
 
 
 @pytest.mark.parametrize("name", ["things.csv", "things.csv/kept by hand.csv"])
