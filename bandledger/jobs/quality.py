@@ -110,12 +110,11 @@ def availability_quarantine(
     The accepted and the quarantined table together hold every input row.
     """
     filings = read_table(spark, data_dir, schemas.AVAILABILITY)
-    expected = _expected_states(spark, data_dir)
-    report = coverage.filing_quality(filings, expected)
+    flagged = coverage.flag_faults(filings, _expected_states(spark, data_dir))
+    report = coverage.filing_quality(flagged)
     if not output_dir:
         return report
 
-    flagged = coverage.flag_faults(filings, expected)
     accepted = flagged.where(~coverage.has_fault()).select(*filings.columns)
     rejected = flagged.where(coverage.has_fault()).select(*filings.columns, *coverage.FAULTS)
     write_parquet(accepted, output_dir, "accepted_availability")

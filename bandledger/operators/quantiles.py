@@ -46,17 +46,12 @@ def group_medians(
     a row counts. The table is read more than once, so store one that is costly to compute.
     """
     rows = table.frame if isinstance(table, Stored) else table
-    if isinstance(table, Stored) and table.rows <= GROUP_ROWS:
-        return _small_group_medians(rows, keys, medians, aggregates, weight)
-
-    large = store(rows.groupBy(*keys).count().where(F.col("count") > GROUP_ROWS).select(*keys))
-    if not large.rows:
-        return _small_group_medians(rows, keys, medians, aggregates, weight)
-    in_small = lookup_join(rows, large, keys, "left_anti")
-    in_large = lookup_join(rows, large, keys, "left_semi")
-    return _small_group_medians(in_small, keys, medians, aggregates, weight).unionByName(
-        _large_group_medians(in_large, keys, medians, aggregates, weight)
-    )
+    all_small = isinstance(table, Stored) and table.rows <= GROUP_ROWS
+    found = (_small_group_medians if all_small else _any_group_medians)(rows, keys, medians, weight)
+    if not aggregates:
+        return found
+    # Beside a collected list, the plain aggregates would lose their generated code.
+    return rows.groupBy(*keys).agg(*aggregates).join(found, list(keys))
 
 
 def weighted_percentiles(
@@ -132,12 +127,27 @@ def count_below(
     return lookup_join(probes, store(below), [*keys, value])
 
 
-def _small_group_medians(rows, keys, medians, aggregates, weight) -> DataFrame:
+def _any_group_medians(
+    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str], weight: str | None
+) -> DataFrame:
+    large = store(rows.groupBy(*keys).count().where(F.col("count") > GROUP_ROWS).select(*keys))
+    if not large.rows:
+        return _small_group_medians(rows, keys, medians, weight)
+    in_small = lookup_join(rows, large, keys, "left_anti")
+    in_large = lookup_join(rows, large, keys, "left_semi")
+    return _small_group_medians(in_small, keys, medians, weight).unionByName(
+        large.frame.join(_large_group_medians(in_large, keys, medians, weight), list(keys), "left")
+    )
+
+
+def _small_group_medians(
+    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str], weight: str | None
+) -> DataFrame:
     """Medians of groups known to have at most ``GROUP_ROWS`` rows."""
     groups = rows.groupBy(*keys)
     if weight:
         halves = (F.percentile(c, 0.5, F.col(weight)).alias(name) for name, c in medians.items())
-        return groups.agg(*aggregates, *halves)
+        return groups.agg(*halves)
 
     def middle(values: str) -> Column:
         lower = f"get({values}, (size({values}) - 1) >> 1)"
@@ -146,11 +156,13 @@ def _small_group_medians(rows, keys, medians, aggregates, weight) -> DataFrame:
 
     # Sorting a list is several times faster than the value map behind ``median``.
     ordered = (F.sort_array(F.collect_list(c)).alias(name) for name, c in medians.items())
-    return groups.agg(*aggregates, *ordered).withColumns({name: middle(name) for name in medians})
+    return groups.agg(*ordered).withColumns({name: middle(name) for name in medians})
 
 
-def _large_group_medians(rows, keys, medians, aggregates, weight) -> DataFrame:
-    """Medians found by histogram search, all measures in the same passes."""
+def _large_group_medians(
+    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str], weight: str | None
+) -> DataFrame:
+    """Medians of the groups that have values, by histogram search over all measures at once."""
     measures = F.array(*(F.col(c).cast("double") for c in medians.values()))
     values = rows.select(
         *keys,
@@ -158,14 +170,12 @@ def _large_group_medians(rows, keys, medians, aggregates, weight) -> DataFrame:
         F.posexplode(measures).alias("measure", "value"),
     )
     middles = values_at_ranks(values, [*keys, "measure"], MIDDLE_RANKS)
-    found = middles.groupBy(*keys).agg(
+    return middles.groupBy(*keys).agg(
         *(
             F.expr(f"max((lower + upper) / 2) FILTER (WHERE measure = {position})").alias(name)
             for position, name in enumerate(medians)
         )
     )
-    others = rows.groupBy(*keys).agg(*aggregates) if aggregates else rows.select(*keys).distinct()
-    return others.join(found, list(keys), "left")
 
 
 def _magnitude_bucket(value: Column) -> Column:

@@ -7,6 +7,7 @@ from bandledger import codes
 from bandledger.functions.labels import meets_tier, technology_label
 from bandledger.operators.joins import lookup_join
 from bandledger.operators.quantiles import group_medians
+from bandledger.operators.repeats import count_repeats
 from bandledger.workspace import Stored, store
 
 GROUP = ["state_usps", "technology_label"]
@@ -118,21 +119,20 @@ def has_fault() -> Column:
     return F.expr(" OR ".join(FAULTS))
 
 
-def filing_quality(availability: DataFrame, expected_states: DataFrame) -> DataFrame:
-    """Per source file, how many rows have each fault and how many merely repeat another."""
-    distinct = availability.groupBy(*availability.columns).agg(F.count("*").alias("copies"))
+def filing_quality(flagged: DataFrame) -> DataFrame:
+    """Per source file, how many flagged rows have each fault and how many merely repeat another."""
 
     def rows_where(condition: Column, name: str) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0)).alias(name)
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0)).alias(name)
 
     return (
-        flag_faults(distinct, expected_states)
+        count_repeats(flagged, ["source_file", *FAULTS])
         .groupBy("source_file")
         .agg(
-            F.sum("copies").alias("total_rows"),
+            F.sum("rows").alias("total_rows"),
             *(rows_where(F.col(fault), f"{fault}_rows") for fault in FAULTS),
             rows_where(has_fault(), "quarantined_rows"),
             rows_where(~has_fault(), "accepted_rows"),
-            F.sum(F.col("copies") - 1).alias("repeated_rows"),
+            F.sum("repeats").alias("repeated_rows"),
         )
     )

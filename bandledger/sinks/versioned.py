@@ -64,20 +64,23 @@ class VersionedTable:
         self._commit(version, rows.schema, {part: folder.name}, dropped={part})
 
     def append(self, version: int, rows: DataFrame, part_of: Column) -> None:
-        """Commit further rows; ``part_of`` says where each belongs."""
-        self.replace(version, rows, part_of, parts=())
+        """Commit further rows, without a shuffle; ``part_of`` says where each belongs."""
+        written = self._write_parts(version, rows.withColumn("part", part_of))
+        self._commit(version, rows.schema, written, dropped=set())
 
     def replace(self, version: int, rows: DataFrame, part_of: Column, parts: Iterable[int]) -> None:
         """Commit rows in place of the given parts; ``part_of`` says where each belongs."""
-        folder = self._new_folder(version)
         placed = rows.withColumn("part", part_of).hint("rebalance", "part")
+        self._commit(version, rows.schema, self._write_parts(version, placed), dropped=set(parts))
+
+    def _write_parts(self, version: int, placed: DataFrame) -> dict[int, str]:
+        folder = self._new_folder(version)
         placed.write.parquet(folder.path, partitionBy="part")
-        written = {
+        return {
             int(name.removeprefix(_PART_PREFIX)): storage.join(folder.name, name)
             for name in storage.list_names(self._spark, folder.path)
             if name.startswith(_PART_PREFIX)
         }
-        self._commit(version, rows.schema, written, dropped=set(parts))
 
     def _new_folder(self, version: int) -> storage.OwnFolder:
         self._own_folders.append(storage.OwnFolder(self._spark, self._path, f"v{version}"))
