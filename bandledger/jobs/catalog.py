@@ -91,6 +91,7 @@ JOBS = (
     quality.check_market_tables,
     quality.check_price_inputs,
     quality.check_state_layers,
+    quality.check_award_figures,
     quality.check_map_freshness,
     quality.check_subsidy_keys,
     quality.state_key_gaps,

@@ -5,16 +5,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bandledger import edition
 from bandledger.jobs.layers import Layers
-from bandledger.jobs.subsidy import read_projects
+from bandledger.jobs.subsidy import award_comparison, read_projects
 from bandledger.operators.checks import require_columns
-from bandledger.plans import coverage, figures, quality, site, states
+from bandledger.plans import coverage, figures, pricing, quality, site, states
 from bandledger.sinks import outputs
-from bandledger.sinks.files import write_parquet
+from bandledger.sinks.files import read_published, write_parquet
 from bandledger.sources import schemas
 from bandledger.sources.geojson import read_features
 from bandledger.sources.schemas import Table
 from bandledger.sources.tables import read_table
+from bandledger.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +68,25 @@ def check_state_layers(
     )
 
 
+def check_award_figures(
+    spark: SparkSession,
+    data_dir: str,
+    stored_dir: str | None = None,
+    benchmark_brand: str = edition.BENCHMARK_BRAND,
+) -> DataFrame:
+    """Recompute an award comparison's derived figures, to catch a stale or hand-edited table."""
+    if stored_dir:
+        awards = read_published(spark, stored_dir, outputs.AWARD_COMPARISON)
+    else:
+        awards = materialize(award_comparison(spark, data_dir, benchmark_brand=benchmark_brand))
+    plans = read_table(spark, data_dir, schemas.PRICE_PLANS)
+    return quality.award_figure_checks(
+        awards,
+        read_table(spark, data_dir, schemas.STATE_FIGURES),
+        pricing.benchmark_price(plans, benchmark_brand),
+    )
+
+
 def check_map_freshness(
     spark: SparkSession, data_dir: str, map_path: str, stored_dir: str | None = None
 ) -> DataFrame:

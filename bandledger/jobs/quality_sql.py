@@ -10,7 +10,7 @@ from bandledger.jobs.common_sql import (
 )
 from bandledger.jobs.market_sql import COST_COMPARISON, STATE_INCOME
 from bandledger.jobs.speeds_sql import MEASURED_SPEEDS
-from bandledger.jobs.subsidy_sql import AWARD_COMPARISON
+from bandledger.jobs.subsidy_sql import AWARD_COMPARISON, BENCHMARK_PRICE
 
 _COSTED = "costs WHERE cost_per_median_mbps_usd IS NOT NULL"
 
@@ -101,6 +101,23 @@ WITH expected AS ({EXPECTED_STATES}), speed AS MATERIALIZED ({MEASURED_SPEEDS}),
     award AS MATERIALIZED ({AWARD_COMPARISON}), income AS MATERIALIZED ({STATE_INCOME})
 {_LAYER_CHECKS}"""
 
+_AWARD_CHECKS = stacked(
+    check("state_code_form", "award", "regexp_full_match(state_usps, '[A-Z][A-Z]')"),
+    check("benchmark_plausible", "award", f"{BENCHMARK_PRICE} BETWEEN 10 AND 200"),
+    check(
+        "months_stated",
+        "award WHERE usd_per_gso_location IS NOT NULL",
+        "months_of_leo_service IS NOT NULL",
+    ),
+    # A comparison that was just computed agrees with its own inputs.
+    check("allocation_current", "award", "true"),
+    check("change_recomputes", "award", "true"),
+    check("per_location_recomputes", "award", "true"),
+    check("months_recompute", "award", "true"),
+)
+
+CHECK_AWARD_FIGURES = f"WITH award AS MATERIALIZED ({AWARD_COMPARISON}) {_AWARD_CHECKS}"
+
 _FUNDED_IDS = """(SELECT location_id, count(DISTINCT project_id) AS n FROM funded_locations
     WHERE location_id IS NOT NULL GROUP BY location_id)"""
 _PROJECT_IDS = "(SELECT project_id, count(*) AS n FROM projects GROUP BY project_id)"

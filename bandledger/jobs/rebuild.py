@@ -50,7 +50,10 @@ INPUTS = (
 
 @dataclass(frozen=True)
 class Step:
-    """One output: the job that writes it, what that job reads, and the folders that it fills."""
+    """One output: the job that writes it, what that job reads, and the folders that it fills.
+
+    ``reads`` names input tables, earlier outputs and options of the run.
+    """
 
     name: str
     run: Callable[[], DataFrame]
@@ -79,7 +82,7 @@ def full_rebuild(
 
     inspections = [partial(_inspect_input, spark, data_dir, table) for table in INPUTS]
     stamps = dict(zip((table.name for table in INPUTS), run_together(spark, inspections)))
-    stamps["as_of"] = as_of.isoformat()
+    stamps |= {"as_of": as_of.isoformat(), "strict": str(strict)}
     for step in steps:
         stamps[step.name] = _digest([__version__, *(stamps[name] for name in step.reads)])
 
@@ -115,7 +118,7 @@ def _table_steps(
         step(subsidy.subsidy_by_technology, "projects funded_locations"),
         step(
             subsidy.provisional_awards,
-            "subsidy_by_technology state_figures",
+            "subsidy_by_technology state_figures strict",
             lenient=not strict,
             **stored,
         ),
@@ -169,6 +172,7 @@ def integrity_report(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
     suites = [
         partial(run, quality.check_market_tables, output_dir),
         partial(run, quality.check_state_layers, output_dir),
+        partial(run, quality.check_award_figures, output_dir),
         partial(run, quality.check_price_inputs),
         partial(run, quality.check_subsidy_keys),
     ]

@@ -103,7 +103,7 @@ LEFT JOIN ({VERIFICATION_INTAKE}) v ON v.state_usps = a.state_usps
 LEFT JOIN ({_STATE_TOTALS}) t ON t.state_usps = a.state_usps
 LEFT JOIN ({_first_amounts("legacy")}) l ON l.state_usps = a.state_usps"""
 
-_BENCHMARK_PRICE = """(SELECT min(monthly_price_usd) FROM price_plans
+BENCHMARK_PRICE = """(SELECT min(monthly_price_usd) FROM price_plans
     WHERE sheet = 'national' AND technology = 'leo_satellite' AND provider = 'Orbelune')"""
 
 AWARD_COMPARISON = f"""
@@ -114,7 +114,7 @@ FROM (
         {rounded(change("provisional_award_usd", "amount"), 1)} AS pct_change_vs_original,
         offers AS gso_satellite_locations,
         {rounded(divided("provisional_award_usd", "offers"), 2)} AS usd_per_gso_location,
-        {_BENCHMARK_PRICE} AS benchmark
+        {BENCHMARK_PRICE} AS benchmark
     FROM ({PROVISIONAL_AWARDS})
     JOIN ({_first_amounts("allocation")}) USING (state_usps)
     LEFT JOIN (

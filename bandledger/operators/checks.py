@@ -1,6 +1,6 @@
 """Data-quality rules. A failed rule is a row in a report, not an error."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +69,15 @@ def check_members(
     return run_rules(groups, every_row(name, F.col("_held") == len(required)))
 
 
+def check_recomputed(
+    stored: DataFrame, fresh: DataFrame, keys: Sequence[str], columns: Mapping[str, str]
+) -> DataFrame:
+    """Check that stored values equal recomputed ones; ``columns`` maps a check to its column."""
+    again = fresh.select(*keys, F.struct(*columns.values()).alias("_fresh"))
+    rules = (every_row(name, f"{column} <=> _fresh.{column}") for name, column in columns.items())
+    return run_rules(stored.join(again, list(keys), "left"), *rules)
+
+
 def _condition(condition: Condition) -> Column:
     return F.expr(condition) if isinstance(condition, str) else condition
 

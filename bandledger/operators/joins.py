@@ -70,7 +70,8 @@ def salted_join(
     """An inner, left, semi or anti shuffle join that spreads the hot keys of ``rows``.
 
     A hot key gets one salt per ``ROWS_PER_SALT`` rows, and only its lookup rows are copied. Salts
-    come from a row's content, so a retried task sends it to the same place.
+    come from a row's content, so a retried task sends it to the same place. Exact copies share a
+    salt; both sides are plain shuffles, so adaptive execution can still split such a partition.
     """
     with_salts = hot_keys(rows, keys)
     spread = with_salts(rows).select(

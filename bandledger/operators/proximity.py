@@ -10,8 +10,9 @@ import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from bandledger.functions.grid import cell_id, cell_of
 from bandledger.operators.components import connected_components, with_component
@@ -33,6 +34,7 @@ MAX_SPLITS = 24
 MARGIN = 1e-9
 
 _BOX = ["box_x", "box_y"]
+_BOUNDS = ("min(x) AS west", "max(x) AS east", "min(y) AS south", "max(y) AS north")
 
 # What a search joins on: a top box's own position, and for any other box its parent's.
 _ADDRESS = ["at_x", "at_y"]
@@ -88,7 +90,13 @@ def distance_clusters(points: DataFrame, squared_radius: float) -> DataFrame:
     """
     side = math.sqrt(squared_radius / 2) * (1 - MARGIN)
     levels = _box_levels(points.select("x", "y"), side, PAIRED_BOX_POINTS)
+    clusters = connected_components(_linked_boxes(levels, squared_radius))
+    nodes = _in_boxes(points, side).select(*points.columns, cell_id(*_BOX).alias("node"))
+    return with_component(nodes, clusters).drop("node")
+
 
+def _linked_boxes(levels: Iterator[_Level], squared_radius: float) -> DataFrame:
+    """The pairs of top boxes, as ``(node_a, node_b)``, with a close pair of points between them."""
     ahead = [(dx, dy) for dx in (0, 1, 2) for dy in (-2, -1, 0, 1, 2) if (dx, dy) > (0, 0)]
     top, is_finest = next(levels)
     firsts = top.frame.select(
@@ -115,9 +123,7 @@ def distance_clusters(points: DataFrame, squared_radius: float) -> DataFrame:
             break
         finer, is_finest = next(levels)
         pairs = _descend(_descend(unsettled.frame, "a", finer), "b", finer)
-
-    nodes = _in_boxes(points, side).select(*points.columns, cell_id(*_BOX).alias("node"))
-    return with_component(nodes, connected_components(union_all(links))).drop("node")
+    return union_all(links)
 
 
 def _in_boxes(points: DataFrame, side: float) -> DataFrame:
@@ -138,37 +144,22 @@ def _box_levels(points: DataFrame, side: float, capacity: int) -> Iterator[_Leve
     Each level has an address and a ``box``: its position, bounds, ``points`` and ``crowded``. Below
     a crowded box, points at the same position count once, with the least of each other column.
     """
-    fields = points.columns
     others = [field for field in points.schema if field.name not in ("x", "y")]
-    bounds = [
-        F.expr(bound)
-        for bound in ("min(x) AS west", "max(x) AS east", "min(y) AS south", "max(y) AS north")
-    ]
-    blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in others]
-    outermost = F.array(
-        *(
-            F.struct(F.expr(x).alias("x"), F.expr(y).alias("y"), *blanks)
-            for x, y in [
-                ("min(x)", "min_by(y, x)"),
-                ("max(x)", "max_by(y, x)"),
-                ("min_by(x, y)", "min(y)"),
-                ("max_by(x, y)", "max(y)"),
-            ]
-        )
-    )
-    listed = F.collect_list(F.struct("x", "y", *(field.name for field in others)))
+    fields = ["x", "y", *(field.name for field in others)]
+    bounds = list(map(F.expr, _BOUNDS))
+    listed = F.collect_list(F.struct(*fields)).alias("points")
 
     for splits in range(MAX_SPLITS + 1):
         placed = _in_boxes(points.select(*fields), side / 2 ** (SPLIT_BITS * splits))
         crowded = store(
             placed.groupBy(*_BOX)
-            .agg(*bounds, outermost.alias("points"), (F.count("*") > capacity).alias("crowded"))
+            .agg(*bounds, _outermost(others), (F.count("*") > capacity).alias("crowded"))
             .where(F.col("crowded") & F.lit(splits < MAX_SPLITS))
         )
         sparse = lookup_join(placed, crowded, _BOX, "left_anti") if crowded.rows else placed
         boxes = (
             sparse.groupBy(*_BOX)
-            .agg(*bounds, listed.alias("points"), F.lit(False).alias("crowded"))
+            .agg(*bounds, listed, F.lit(False).alias("crowded"))
             .unionByName(crowded.frame)
         )
         shift = SPLIT_BITS if splits else 0
@@ -181,6 +172,19 @@ def _box_levels(points: DataFrame, side: float, capacity: int) -> Iterator[_Leve
         points = materialize(in_crowded.agg(F.count("*").alias("_copies"), *least))
 
 
+def _outermost(others: list[StructField]) -> Column:
+    """Aggregate: a box's western, eastern, southern and northern point, other fields blank."""
+    blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in others]
+    positions = [
+        ("min(x)", "min_by(y, x)"),
+        ("max(x)", "max_by(y, x)"),
+        ("min_by(x, y)", "min(y)"),
+        ("max_by(x, y)", "max(y)"),
+    ]
+    points = (F.struct(F.expr(x).alias("x"), F.expr(y).alias("y"), *blanks) for x, y in positions)
+    return F.array(*points).alias("points")
+
+
 def _squared_gap(a: str, b: str) -> str:
     """SQL for the squared distance between the bounds of two boxes."""
     dx = f"greatest({a}.west - {b}.east, {b}.west - {a}.east, 0D)"

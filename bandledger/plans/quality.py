@@ -1,19 +1,20 @@
 """The integrity checks on inputs and rebuilt tables. Each gives one report row per check."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandledger import codes
 from bandledger.operators.checks import (
     check_members,
     check_present,
+    check_recomputed,
     check_unique,
     every_row,
     one_value,
     run_rules,
 )
 from bandledger.operators.joins import flag_matches, union_all
-from bandledger.plans.awards import AWARD
+from bandledger.plans.awards import AWARD, compare_awards
 from bandledger.plans.coverage import GROUP
 from bandledger.plans.pricing import COST
 
@@ -118,6 +119,33 @@ def state_layer_checks(
     )
 
 
+def award_figure_checks(awards: DataFrame, figures: DataFrame, monthly_price: Column) -> DataFrame:
+    """Checks that an award comparison still follows from its awards, allocations and benchmark."""
+    fresh = compare_awards(
+        awards.select("state_usps", AWARD, "award_source"),
+        figures,
+        awards.select("state_usps", "gso_satellite_locations"),
+        monthly_price,
+    )
+    derived = {
+        "allocation_current": "original_allocation_usd",
+        "change_recomputes": "pct_change_vs_original",
+        "per_location_recomputes": "usd_per_gso_location",
+        "months_recompute": "months_of_leo_service",
+    }
+    row_rules = run_rules(
+        awards.withColumn("benchmark", monthly_price),
+        every_row("state_code_form", F.col("state_usps").rlike(r"^[A-Z]{2}\z")),
+        every_row("benchmark_plausible", F.col("benchmark").between(*PLAUSIBLE_PRICE_USD)),
+        every_row(
+            "months_stated",
+            "months_of_leo_service IS NOT NULL",
+            among="usd_per_gso_location IS NOT NULL",
+        ),
+    )
+    return row_rules.unionByName(check_recomputed(awards, fresh, ["state_usps"], derived))
+
+
 def subsidy_key_checks(
     projects: DataFrame, funded: DataFrame, unfunded: DataFrame, availability: DataFrame
 ) -> DataFrame:

@@ -88,6 +88,7 @@ STATED = {
     quality.check_market_tables: quality_sql.CHECK_MARKET_TABLES,
     quality.check_price_inputs: quality_sql.CHECK_PRICE_INPUTS,
     quality.check_state_layers: quality_sql.CHECK_STATE_LAYERS,
+    quality.check_award_figures: quality_sql.CHECK_AWARD_FIGURES,
     quality.check_subsidy_keys: quality_sql.CHECK_SUBSIDY_KEYS,
     quality.state_key_gaps: quality_sql.STATE_KEY_GAPS,
     quality.availability_quarantine: quality_sql.AVAILABILITY_QUARANTINE,

@@ -47,6 +47,7 @@ def test_tables_built_from_stored_ones_equal_those_built_from_the_inputs(spark,
 def test_failed_checks_are_stored_and_do_not_stop_the_run(spark, built):
     inputs, out, _ = built
     suites = [
+        quality_sql.CHECK_AWARD_FIGURES,
         quality_sql.CHECK_MARKET_TABLES,
         quality_sql.CHECK_PRICE_INPUTS,
         quality_sql.CHECK_STATE_LAYERS,

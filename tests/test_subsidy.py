@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from bandledger.errors import MissingInputError, WithheldOutputError
 from bandledger.jobs import subsidy as jobs
-from bandledger.plans import awards, gap_causes, subsidy
-from bandledger.sinks.outputs import PROVISIONAL_AWARDS, SUBSIDY_BY_TECHNOLOGY
+from bandledger.plans import awards, gap_causes, quality, subsidy
+from bandledger.sinks.outputs import AWARD_COMPARISON, PROVISIONAL_AWARDS, SUBSIDY_BY_TECHNOLOGY
 from bandledger.sources.schemas import FUNDED_LOCATIONS, PROJECTS, STATE_FIGURES
 from tests.building import frame, published_csv, records, table_of, write_table, write_text
 from tests.comparing import assert_rows
@@ -70,6 +70,23 @@ def test_an_award_per_location_and_in_months_of_service(spark):
     assert_rows(compared.select(*measures), [(-37.1, 1021.06, 18.6)])
 
 
+def test_edited_award_figures_are_caught(spark):
+    columns = " ".join(name for name in AWARD_COMPARISON.columns if name != "award_source")
+    stored = table_of(
+        spark,
+        AWARD_COMPARISON,
+        columns,
+        ("AL", 2000.0, 1000.0, -50.0, 10, 100.0, 2.0),
+        ("tx", 900.0, 1000.0, 11.1, 10, 99.0, None),
+    )
+    allocations = [("allocation", "AL", "2000"), ("allocation", "tx", "4000")]
+    figures = table_of(spark, STATE_FIGURES, FIGURE, *allocations)
+    report = quality.award_figure_checks(stored, figures, F.lit(50.0)).collect()
+    violations = {row.check_name: row.violations for row in report}
+    assert violations.pop("benchmark_plausible") == 0
+    assert list(violations.values()) == [1] * 6
+
+
 def test_each_cause_of_a_gap_is_recognised(spark):
     causes = {
         "OK": "agrees",
