@@ -109,7 +109,7 @@ def _scan(spark: SparkSession, paths: list[str], layout: _Layout, table: Table)
         else T.StructField(f"_unused{position}", TEXT)
         for position, name in enumerate(names)
     ]
-    return spark.read.csv(
+    return spark.read.option("timeZone", "UTC").csv(
         [literal_path(path) for path in paths],
         T.StructType(fields),
         header=True,

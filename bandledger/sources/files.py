@@ -25,7 +25,7 @@ def literal_path(path: str) -> str:
 def as_table(scan: DataFrame, table: Table, source: str, keep: Sequence[str] = ()) -> DataFrame:
     """Give a file scan a table's names and types, filling in the columns that have a default."""
     names = table.standard_names(scan.columns)
-    values = {name: f"`{header}`" for name, header in zip(names, scan.columns)}
+    values = {name: _stored_value(*typed) for name, typed in zip(names, scan.dtypes)}
     require_columns([*values, *table.defaults], table.columns, source)
     if keep or not values.keys() >= table.columns.keys():
         path = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS _file"
@@ -35,3 +35,10 @@ def as_table(scan: DataFrame, table: Table, source: str, keep: Sequence[str] = (
         for name, kind in table.columns.items()
     )
     return scan.selectExpr(*typed, *keep)
+
+
+def _stored_value(header: str, kind: str) -> str:
+    """SQL for a stored column. A time without a zone is UTC, not the session's local time."""
+    if kind == "timestamp_ntz":
+        return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970', `{header}`))"
+    return f"`{header}`"

@@ -3,7 +3,9 @@
 Only names and small control files pass through here. Rows are always read and written by Spark.
 """
 
+import re
 import uuid
+from urllib.parse import quote
 
 from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
@@ -87,10 +89,11 @@ class OwnFolder:
 
 
 def task_file_system(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path behind a URI, for use inside a Python task."""
-    if uri.startswith("s3a:"):
-        uri = "s3:" + uri.removeprefix("s3a:")
-    return FileSystem.from_uri(uri)
+    """The file system and path behind a URI or an absolute path, for use inside a Python task."""
+    if uri.startswith("/"):
+        return FileSystem.from_uri(uri)
+    # Hadoop leaves non-ASCII letters unescaped, and has a scheme of its own for S3.
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="%/:@"))
 
 
 def open_in_task(uri: str) -> NativeFile:

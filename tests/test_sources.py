@@ -1,6 +1,9 @@
 import json
 import zipfile
+from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from bandledger.errors import MissingInputError, SchemaError
@@ -18,7 +21,7 @@ NUMBERED = Table("things", {"line": LONG, "name": TEXT}, row_number="line")
 
 def test_csv_columns_are_matched_by_name_in_each_file(spark, tmp_path):
     write_text(tmp_path / "a.csv", 'name,size\n" Acme, ""A"" \\ ",1\n,2\n"",3\n')
-    write_text(tmp_path / "odd [1] +%/b.CSV", '\ufeffsize,x,title\r\n4,x,Çable\r\n5,y,"NA"\r\n')
+    write_text(tmp_path / "ödd [1] +%/b.CSV", '\ufeffsize,x,title\r\n4,x,Çable\r\n5,y,"NA"\r\n')
     write_text(tmp_path / "c.csv", 'size,name\n6,"two\nlines"\n')
     write_text(tmp_path / "empty.csv", "")
     write_text(tmp_path / "notes.txt", "name,size\nignored,0\n")
@@ -142,6 +145,15 @@ def test_the_price_lists_may_be_two_files(spark, tmp_path):
     )
 
 
+def test_times_without_a_zone_are_utc(spark, tmp_path):
+    write_text(tmp_path / "text/probe_log.csv", "probed_at\n2026-10-01 00:00:00.25\n")
+    naive = pa.table({"probed_at": [datetime(2026, 10, 1, microsecond=250_000)]})
+    pq.write_table(naive, tmp_path / "probe_log.parquet")
+    for folder in (tmp_path, tmp_path / "text"):
+        times = read_table(spark, str(folder), schemas.PROBE_LOG.only("probed_at"))
+        assert_rows(times.selectExpr("unix_millis(probed_at)"), [(1_790_812_800_250,)])
+
+
 def test_a_missing_table_or_column_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="No table projects"):
         read_table(spark, str(tmp_path), schemas.PROJECTS)
