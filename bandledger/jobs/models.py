@@ -11,21 +11,15 @@ from bandledger.models.link_segments import segment_links
 from bandledger.models.project_cost import predict_costs
 from bandledger.models.served_claims import predict_claims
 from bandledger.models.speed_forecast import forecast_errors, forecast_tiles
-from bandledger.sinks.files import write_parquet
 from bandledger.sources.schemas import INSTITUTIONS, SAMPLES, SPEED_TILES, UNFUNDED_LOCATIONS
 from bandledger.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def tile_speed_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def tile_speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each tile's download for the newest quarter from its history, and score it."""
     forecasts = forecast_tiles(read_table(spark, data_dir, SPEED_TILES))
-    if not output_dir:
-        return forecasts
-    forecasts = write_parquet(forecasts, output_dir, "tile_speed_forecast")
     errors = forecast_errors(forecasts).first()
     log.info("Mean log error on %d tiles: %s for the model, %s for the last speed", *errors)
     return forecasts

@@ -11,7 +11,7 @@ from bandledger.functions.numbers import rounded
 from bandledger.jobs.reporting import named_states, value_counts
 from bandledger.plans import awards, figures, gap_causes, pricing, subsidy, unfunded
 from bandledger.sinks import outputs
-from bandledger.sinks.files import read_published, write_csv, write_parquet
+from bandledger.sinks.files import read_published, write_csv
 from bandledger.sources.csv_files import read_csv
 from bandledger.sources.schemas import (
     FILED_OFFERS,
@@ -23,7 +23,7 @@ from bandledger.sources.schemas import (
     VERIFICATION_SHEETS,
 )
 from bandledger.sources.tables import read_table
-from bandledger.workspace import materialize
+from bandledger.workspace import materialize, store
 
 log = logging.getLogger(__name__)
 
@@ -62,16 +62,11 @@ def unattributed_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return subsidy.exposure_by_type(*read_projects(spark, data_dir))
 
 
-def cross_project_locations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def cross_project_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the locations that several projects claim, which would be counted twice."""
-    shared = subsidy.shared_locations(read_table(spark, data_dir, FUNDED_LOCATIONS))
-    if not output_dir:
-        return shared
-    shared = write_parquet(shared, output_dir, "cross_project_locations")
-    log.info("%d locations are under several projects", shared.count())
-    return shared
+    shared = store(subsidy.shared_locations(read_table(spark, data_dir, FUNDED_LOCATIONS)))
+    log.info("%d locations are under several projects", shared.rows)
+    return shared.frame
 
 
 def project_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:

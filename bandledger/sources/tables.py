@@ -1,9 +1,12 @@
 """Finding and reading the tables of an input folder."""
 
+import os
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from bandledger import storage
 from bandledger.errors import MissingInputError
@@ -41,6 +44,8 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     Such a table must have all its columns. Only loose files in plain subfolders may leave some to
     their paths.
     """
+    if _is_local_file_as_declared(path, table):
+        return spark.read.schema(table.schema).parquet(path)
     try:
         scan, table = spark.read.parquet(path), replace(table, defaults={})
     except AnalysisException as failure:
@@ -52,6 +57,14 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return as_table(scan, table, path)
 
 
+def _is_local_file_as_declared(path: str, table: Table) -> bool:
+    """Whether a local file's footer confirms the columns; Spark would start a job to read it."""
+    if not os.path.isfile(path):
+        return False
+    stored = {field.name: field.type for field in pq.read_schema(path)}
+    return all(stored.get(field.name) == field.type for field in to_arrow_schema(table.schema))
+
+
 def read_arrivals(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -19,9 +19,9 @@ from tests.comparing import assert_rows, rows_of
 TILE = "quadkey network_type data_year data_quarter avg_d_kbps tests"
 
 
-def test_forecasts_beat_the_last_speed_and_never_see_the_target(spark, data_dir, out, caplog):
+def test_forecasts_beat_the_last_speed_and_never_see_the_target(spark, data_dir, caplog):
     with caplog.at_level("INFO", "bandledger"):
-        forecasts = models.tile_speed_forecast(spark, data_dir, out)
+        forecasts = models.tile_speed_forecast(spark, data_dir)
     errors = forecast_errors(forecasts).first()
     assert errors.scored > 1000 and errors.model_error < 0.85 * errors.baseline_error
     assert f"{errors.scored} tiles" in caplog.text

@@ -181,7 +181,7 @@ def test_award_tables_are_ordered_and_reported(spark, data_dir, out, caplog):
     with caplog.at_level(logging.INFO, "bandledger"):
         jobs.award_comparison(spark, data_dir, out)
         jobs.subsidy_reconciliation(spark, data_dir, out)
-        shared = jobs.cross_project_locations(spark, data_dir, out).count()
+        shared = jobs.cross_project_locations(spark, data_dir).count()
     per_location = [row["usd_per_gso_location"] for row in published_csv(out, "award_comparison")]
     assert per_location == sorted(per_location, key=lambda text: float(text or "inf"))
     gaps = [abs(float(row["pct_diff"])) for row in published_csv(out, "subsidy_reconciliation")]
