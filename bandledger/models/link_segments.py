@@ -46,7 +46,8 @@ def segment_links(samples: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     points = assembler.transform(links.frame.withColumns(scaled))
     fits = []
     for seed in range(MAX_STARTS):
-        model = KMeans(k=segments, seed=seed).fit(points)
+        # Each further start also searches longer for distinct first centres.
+        model = KMeans(k=segments, seed=seed, initSteps=2 + 2 * seed).fit(points)
         empty = segments - sum(size > 0 for size in model.summary.clusterSizes)
         unexplained = model.summary.trainingCost / (links.rows * len(scaled))
         fits.append((empty, unexplained, seed, model))

@@ -11,24 +11,24 @@ from bandledger.plans.probes import collapse_deliveries, parse_probes
 from bandledger.plans.reliability import LINK, profile_links
 from bandledger.sinks.outputs import RELIABILITY_SUMMARY
 from bandledger.sinks.versioned import VersionedTable
-from bandledger.streaming.merging import fold_stream, run_batches, run_stream
+from bandledger.streaming.merging import fold_stream, requiring, run_batches, run_stream
 from bandledger.workspace import store
 
 # Tables with a row per connection are divided into this many parts. It is fixed for their life.
 LINK_PARTS = 16
 
 
+def _checked(samples: DataFrame) -> DataFrame:
+    return requiring(samples, "ts", LINK)
+
+
 def _link_part() -> Column:
     return F.pmod(F.xxhash64(LINK), F.lit(LINK_PARTS))
 
 
 def append_samples(samples: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Append samples to a Parquet log exactly once. A row without a time or label stops the job."""
-    required = {
-        name: F.coalesce(name, F.raise_error(F.lit(f"A sample has no {name}")))
-        for name in ("ts", LINK)
-    }
-    writer = samples.withColumns(required).writeStream.format("parquet").option("path", folder)
+    writer = _checked(samples).writeStream.format("parquet").option("path", folder)
     run_stream(writer, folder, interval)
     return samples.sparkSession.read.schema(samples.schema).parquet(folder)
 
@@ -39,14 +39,14 @@ def ingest_probes(probe_log: DataFrame, folder: str, interval: str | None = None
     def as_deliveries(batch: DataFrame) -> DataFrame:
         return parse_probes(batch).withColumn("deliveries", F.lit(1))
 
-    day = epoch_day("ts")
-    return fold_stream(probe_log, folder, as_deliveries, collapse_deliveries, day, interval)
+    runs = requiring(probe_log, "probed_at", LINK)
+    return fold_stream(runs, folder, as_deliveries, collapse_deliveries, epoch_day("ts"), interval)
 
 
 def track_days(samples: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Keep each connection's daily figures. A late reading rewrites only its own day."""
     days = fold_stream(
-        samples,
+        _checked(samples),
         folder,
         link_activity.as_days,
         link_activity.merge_days,
@@ -59,7 +59,7 @@ def track_days(samples: DataFrame, folder: str, interval: str | None = None) ->
 def track_status(samples: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Keep each connection's latest reading, and say which loggers have gone silent."""
     statuses = fold_stream(
-        samples,
+        _checked(samples),
         folder,
         link_activity.as_statuses,
         link_activity.merge_statuses,
@@ -80,7 +80,7 @@ def track_trouble(samples: DataFrame, folder: str, interval: str | None = None)
         return {day for day in stored_days if batch_days and day >= min(batch_days) - 1}
 
     return fold_stream(
-        samples,
+        _checked(samples),
         folder,
         link_activity.as_trouble,
         link_activity.merge_trouble,
@@ -109,5 +109,5 @@ def track_profiles(samples: DataFrame, folder: str, interval: str | None = None)
             kept = lookup_join(profiles.read(), touched, [LINK], "left_anti")
             profiles.put(number, kept.unionByName(fresh))
 
-    run_batches(samples, update, folder, interval)
+    run_batches(_checked(samples), update, folder, interval)
     return profiles.read()

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bandledger import storage
@@ -32,6 +33,13 @@ def run_batches(
     run_stream(stream.writeStream.foreachBatch(in_own_scope), folder, interval)
 
 
+def requiring(stream: DataFrame, *columns: str) -> DataFrame:
+    """Stop the stream at a row without one of these values, rather than misfile or lose it."""
+    return stream.withColumns(
+        {name: F.coalesce(name, F.raise_error(F.lit(f"A row has no {name}"))) for name in columns}
+    )
+
+
 def no_rows_of(stream: DataFrame) -> DataFrame:
     """An empty batch, to find the schema of a result before any row has arrived."""
     return empty_frame(stream.sparkSession, stream.schema)

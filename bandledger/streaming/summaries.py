@@ -7,9 +7,10 @@ from bandledger import storage
 from bandledger.functions.periods import quarter_number
 from bandledger.operators.containment import RegionIndex
 from bandledger.plans import coverage, speeds
+from bandledger.plans.releases import RELEASE
 from bandledger.sinks.outputs import COVERAGE_SUMMARY, MEASURED_SPEEDS, SPEED_HISTORY
 from bandledger.sinks.versioned import VersionedTable
-from bandledger.streaming.merging import no_rows_of, run_batches
+from bandledger.streaming.merging import no_rows_of, requiring, run_batches
 
 
 def track_coverage(filings: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
@@ -58,5 +59,5 @@ def track_speed_history(
             quarters = kept.select(*MEASURED_SPEEDS.columns).unionByName(fresh)
             history.put(number, speeds.with_quarterly_change(quarters))
 
-    run_batches(tiles, update, folder, interval)
+    run_batches(requiring(tiles, *RELEASE), update, folder, interval)
     return history.read()

@@ -1,6 +1,7 @@
 """Streams end in the same table as a batch run, whatever the batches, their order and any stops."""
 
 import random
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bandledger import storage
 from bandledger.jobs import market_sql, reliability_sql, speeds_sql, streams, streams_sql
 from bandledger.sinks.versioned import VersionedTable
 from bandledger.sources.schemas import SAMPLES
@@ -26,6 +28,11 @@ STREAMS = {
 }
 
 
+def runner(spark, job, incoming: Path, data_dir: str, out: str):
+    extra = {"data_dir": data_dir} if job is streams.stream_speed_history else {}
+    return partial(job, spark, str(incoming), output_dir=out, files_per_batch=1, **extra)
+
+
 def forget_last_commit(out: str) -> None:
     """Leave a stream as if it had died after storing a batch but before noting that down."""
     (commits,) = Path(out).glob("*/_progress/commits")
@@ -41,8 +48,7 @@ def test_shuffled_batches_with_a_replay(spark, awkward_dir, tmp_path, out, job):
     order = random.Random(8).sample(range(table.num_rows), table.num_rows)
     incoming = tmp_path / "incoming"
     incoming.mkdir()
-    extra = {"data_dir": awkward_dir} if job is streams.stream_speed_history else {}
-    run = partial(job, spark, str(incoming), output_dir=out, files_per_batch=1, **extra)
+    run = runner(spark, job, incoming, awkward_dir, out)
 
     assert run().count() == 0
     pq.write_table(table.take(order[::2]), incoming / "first.parquet")
@@ -77,6 +83,31 @@ def test_a_late_reading_rewrites_only_its_own_day(spark, tmp_path, out):
     assert VersionedTable(spark, f"{out}/link_days").changed_parts == {2}
 
 
-def test_a_sample_without_a_label_stops_the_log(spark, tmp_path, out):
-    with pytest.raises(StreamingQueryException, match="A sample has no link_label"):
-        streams.stream_append_samples(spark, deliver(tmp_path, "a", (1, 5.0, None, 0.0)), out)
+@pytest.mark.parametrize("job", [streams.stream_append_samples, streams.stream_reliability])
+def test_a_sample_without_a_label_stops_the_stream(spark, tmp_path, out, job):
+    with pytest.raises(StreamingQueryException, match="A row has no link_label"):
+        job(spark, deliver(tmp_path, "a", (1, 5.0, None, 0.0)), out)
+
+
+@pytest.mark.parametrize(
+    "job", [streams.stream_reliability, streams.stream_coverage, streams.stream_speed_history]
+)
+def test_a_stop_between_the_state_and_the_summary(
+    spark, awkward_dir, tmp_path, out, monkeypatch, job
+):
+    name, sql = STREAMS[job]
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    shutil.copy(f"{awkward_dir}/{name}.parquet", incoming)
+    run = runner(spark, job, incoming, awkward_dir, out)
+    create_text = storage.create_text
+
+    def stop_at_the_summary(spark, path, text):
+        if Path(path).parents[2] == Path(out):
+            raise OSError("stopped")
+        create_text(spark, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(storage, "create_text", stop_at_the_summary)
+        run()
+    assert_matches_sql(run(), awkward_dir, sql)
