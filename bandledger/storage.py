@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which a task on any machine can open."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def _entries(spark: SparkSession, folder: str) -> list:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
