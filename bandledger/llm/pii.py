@@ -2,7 +2,8 @@
 
 The CRF's nodes are the tokens that could be part of a mention, those with a capital or a digit; all
 other tokens serve as their context. Chain edges join adjacent nodes, and a skip edge joins each node
-to the next one in its document that is the same token, whatever its case.
+to the next one in its document that is the same token, whatever its case, unless that is so near
+that they share their context anyway.
 """
 
 from collections.abc import Iterator, Sequence
@@ -68,7 +69,7 @@ class Tagger:
             yield tokens.owners[found[first]], span
 
 
-def train_tagger(docs: DataFrame, sample_rows: int = 1200, excerpt_chars: int = 500) -> Tagger:
+def train_tagger(docs: DataFrame, sample_rows: int = 1500, excerpt_chars: int = 500) -> Tagger:
     """Fit a tagger to excerpts of at most ``sample_rows`` rows, drawn by the hash of their text.
 
     If ``docs`` has annotations, as ``spans`` of (kind, start, end), they are the labels. Otherwise
@@ -92,7 +93,8 @@ def train_tagger(docs: DataFrame, sample_rows: int = 1200, excerpt_chars: int =
         ]
         kinds = {kind for _, spans in examples for kind, _, _ in spans} - {None, *KINDS}
         return Tagger.trained_on(examples, sorted(kinds) or LEARNED_KINDS)
-    carriers = [text for text, _, _ in sample] or [""]
+    # An excerpt with digits may hold real personal data, which would be learned as harmless.
+    carriers = [text for text, _, _ in sample if not any(map(str.isdigit, text))] or [""]
     planted = (plant_examples(carriers[n % len(carriers)], seed=n) for n in range(sample_rows))
     return Tagger.trained_on(list(planted))
 
@@ -207,13 +209,15 @@ class _Tokens:
             (shape[0] << 8 | size) << 32 | before << 16 | after,
             shape[-1] << 16 | shape[0] << 8 | shape[1],
             word[-1] + shape[0],
+            (word[-1] == word[0]) | (word[1] == word[0]),
         ]
         features = np.array([arrays.combine(arrays.mix(v), slot) for slot, v in enumerate(slots)])
 
         seconds = np.flatnonzero(self.adjacent)
         similar = arrays.combine(word[0], self.owners)
         order = np.argsort(similar, kind="stable")
-        repeats = np.flatnonzero(~arrays.run_starts(similar[order]) & (size[order] > 1))
+        distant = np.diff(nodes[order], prepend=0) > len(word)
+        repeats = np.flatnonzero(~arrays.run_starts(similar[order]) & distant & (size[order] > 1))
         edges = [(seconds - 1, seconds), (order[repeats - 1], order[repeats])]
         return skip_chain.Graph(features, edges)
 

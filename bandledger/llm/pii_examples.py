@@ -51,6 +51,9 @@ LOOK_ALIKES = (
     "in {word}",
     "the {word} {word}",
     "the {word} {word} {word}",
+    "{heading}",
+    "{shout}",
+    "{stutter}",
     "{word} License, Version {digit}.{digit}",
     "{letters} {letters}-{letters} {digit}.{digit}",
     "Copyright (c) {year} {word}",
@@ -130,6 +133,11 @@ def _value(field: str, chance: random.Random) -> tuple[str | None, str]:
         case "secret":
             alphabet = chance.choice((hexadecimal, string.ascii_letters + digits))
             return field, drawn(alphabet, 6, 24) + chance.choice(digits) + drawn(alphabet, 6, 24)
+        case "heading" | "shout":
+            heading = " ".join(_word(chance) for _ in range(chance.randint(4, 20)))
+            return None, heading.upper() if field == "shout" else heading
+        case "stutter":
+            return None, chance.choice((" ", ", ", ". ")).join([_word(chance)] * chance.randint(3, 30))
     return None, {
         "word": _word(chance),
         "letters": drawn(string.ascii_uppercase, 2, 4),
