@@ -9,7 +9,8 @@ two ranges, so that only suffixes that still have company are read further:
    a repeat that starts earlier.
 2. The suffixes at the other nodes start maximal repeats. They fetch their real words, up to the
    next such suffix of their document, and the tree below is built from those. Its internal nodes
-   are the repeats, so a fingerprint shared by chance removes nothing.
+   are the repeats, so a fingerprint shared by chance removes nothing. The word before a suffix is
+   known by 32 bits, so about one maximal repeat in four billion may be overlooked.
 """
 
 from collections import defaultdict
@@ -85,13 +86,15 @@ def _repeats(texts: DataFrame, window: int) -> tuple[DataFrame, int]:
         return _prune_subtrees(blocks, groups)
 
     deal = partial(_deal_suffixes, window=window, crowded=crowded, groups=groups)
-    shared = texts.mapInArrow(deal, arrays.BLOCKS).groupBy("part").applyInArrow(prune, arrays.BLOCKS)
+    subtrees = texts.mapInArrow(deal, arrays.BLOCKS).groupBy("part")
+    shared = subtrees.applyInArrow(prune, arrays.BLOCKS)
     listed = "row long, stretches array<struct<start: long, windows: long, common: boolean>>"
     stretches = measured(shared.groupBy("part").applyInArrow(_list_stretches, listed))
 
     places = "rows array<long>, starts array<long>"
     suffixes = attach(texts, stretches, "inner").mapInArrow(
-        partial(_read_suffixes, window=window), f"node long, words binary, common boolean, {places}"
+        partial(_read_suffixes, window=window, groups=groups),
+        f"node long, words binary, common boolean, {places}",
     )
     in_order = suffixes.repartition("node").sortWithinPartitions("words")
     schema = f"passage string, n_words long, occurrences long, {places}"
@@ -114,7 +117,8 @@ def _plan_prefixes(texts: DataFrame, window: int) -> tuple[Broadcast, int]:
             heads = Sequences(words.hashes[arrays.ranges(drawn, widths)], arrays.offsets_of(widths))
             for level, hashes in enumerate(heads.growing_windows(window)):
                 prefixes, counts = np.unique(hashes[::window], return_counts=True)
-                yield pa.record_batch({"prefix": prefixes, "n": counts, "top": counts * (level == 0)})
+                top = counts * (level == 0)
+                yield pa.record_batch({"prefix": prefixes, "n": counts, "top": top})
 
     counted = texts.mapInArrow(count_prefixes, "prefix long, n long, top long")
     sample = measured(counted, suffixes=F.sum("top"))
@@ -187,25 +191,33 @@ def _list_stretches(blocks: pa.Table) -> pa.Table:
     return pa.table({"row": names, "stretches": arrays.lists(stretches, bounds)})
 
 
-def _read_suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The words of each stretch, once per slab with all the places that have them."""
+def _read_suffixes(
+    batches: Iterator[pa.RecordBatch], window: int, groups: int
+) -> Iterator[pa.RecordBatch]:
+    """The words of each stretch, once per slab with all the places that have them.
+
+    A common window is salted by row, so a task that is run again sends each place the same way.
+    """
     for slab in arrays.slabs(batches):
         words = Words.split(slab["text"])
         data, offsets = words.single_spaced()
         owners = np.repeat(np.arange(len(slab)), slab["stretches"].value_lengths().to_numpy())
         starts, windows, common = map(np.asarray, slab["stretches"].flatten().flatten())
         rows, firsts = slab["row"].to_numpy()[owners], words.bounds[owners] + starts
-        nodes = np.where(common, arrays.mix(rows), words.hashed().windows(window)[firsts])
+        salts = common * arrays.part_of(arrays.mix(rows), groups)
+        nodes = words.hashed().windows(window)[firsts] + salts
 
         text, alike = data.tobytes(), defaultdict(list)
         ends = offsets[firsts + windows + window - 1]
-        for number, (start, end) in enumerate(zip(offsets[firsts].tolist(), ends.tolist())):
-            alike[text[start:end]].append(number)
+        extents = np.column_stack([offsets[firsts], ends, salts]).tolist()
+        for number, (start, end, salt) in enumerate(extents):
+            alike[text[start:end], salt].append(number)
         order = np.fromiter(chain.from_iterable(alike.values()), np.int64)
         bounds = arrays.offsets_of([len(numbers) for numbers in alike.values()])
         one = order[bounds[:-1]]
         places = (arrays.lists(values[order], bounds) for values in (rows, starts))
-        yield pa.record_batch([nodes[one], list(alike), common[one], *places], schema=_SUFFIXES)
+        passages = [passage for passage, _ in alike]
+        yield pa.record_batch([nodes[one], passages, common[one], *places], schema=_SUFFIXES)
 
 
 @dataclass
