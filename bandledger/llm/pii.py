@@ -1,9 +1,9 @@
 """Finding and masking personal data: patterns for the regular kinds, a skip-chain CRF for the rest.
 
 The CRF's nodes are the tokens that could be part of a mention, those with a capital or a digit; all
-other tokens serve as their context. Chain edges join adjacent nodes, and a skip edge joins each node
-to the next one in its document that is the same token, whatever its case, unless that is so near
-that they share their context anyway.
+other tokens serve as their context. Chain edges join adjacent nodes, and a skip edge joins each
+node to the next one in its document that is the same token, whatever its case, unless that is so
+near that they share their context anyway.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -76,16 +76,7 @@ def train_tagger(docs: DataFrame, sample_rows: int = 1500, excerpt_chars: int =
     made-up mentions are planted in the excerpts.
     """
     annotated = dict(docs.dtypes).get("spans", "").startswith("array<struct<kind:string,start:")
-    draw = F.xxhash64(text_of())
-    offset = F.pmod(draw, F.greatest(F.length(text_of()) - excerpt_chars, F.lit(1))).cast("int")
-    sample = (
-        docs.select("text", (F.col("spans") if annotated else F.lit(None)).alias("spans"))
-        .withColumn("draw", draw)
-        .orderBy("draw")
-        .limit(sample_rows)
-        .select(text_of().substr(offset + 1, F.lit(excerpt_chars)), offset, "spans")
-        .collect()
-    )
+    sample = _excerpts(docs, annotated, sample_rows, excerpt_chars)
     if annotated:
         examples = [
             (text, [(kind, start - at, end - at) for kind, start, end in spans or []])
@@ -99,6 +90,22 @@ def train_tagger(docs: DataFrame, sample_rows: int = 1500, excerpt_chars: int =
     return Tagger.trained_on(list(planted))
 
 
+def _excerpts(docs: DataFrame, annotated: bool, most: int, chars: int) -> list[Row]:
+    """Distinct excerpts with their offsets and spans. Only these ever leave the tasks."""
+    draw = F.xxhash64(text_of())
+    offset = F.pmod(F.hash(draw), F.greatest(F.length(text_of()) - chars, F.lit(1)))
+    spans = F.expr(f"filter(spans, s -> s.end > at AND s.start < at + {chars})")
+    return (
+        docs.where(F.pmod(draw, F.lit(docs.count() // (3 * most) + 1)) == 0)
+        .withColumn("at", offset)
+        .select(text_of().substr(offset + 1, F.lit(chars)), "at", spans if annotated else F.lit(0))
+        .toDF("text", "at", "spans")
+        .distinct()
+        .orderBy(F.xxhash64("text", "at", "spans"))
+        .take(most)
+    )
+
+
 def find_personal_data(
     docs: DataFrame, tagger: Tagger, confidence: float = 0.7, mask: bool = False
 ) -> DataFrame:
@@ -196,7 +203,8 @@ class _Tokens:
         shape = {step: self._near(self.shapes, step) for step in (-1, 0, 1)}
         size = np.searchsorted(_LENGTH_STEPS, words.ends[nodes] - words.starts[nodes], "right")
         # What follows a token: the first and last byte before the next one.
-        gaps = words.data[words.ends].astype(np.int64) << 8 | words.data[np.roll(words.starts, -1) - 1]
+        gap_ends = np.roll(words.starts, -1) - 1
+        gaps = words.data[words.ends].astype(np.int64) << 8 | words.data[gap_ends]
         gaps[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = 0
         before, after = self._near(gaps, -1), gaps[nodes]
 
