@@ -168,7 +168,7 @@ class _SymbolTable:
             self._enter(some)
 
     def merge(self, rank: int) -> None:
-        """Apply one merge everywhere. Where its places overlap, as in ``aaa``, the left one wins."""
+        """Apply one merge everywhere. Where its places overlap, as in ``aaa``, the left wins."""
         lefts = np.sort(np.concatenate(self.index.pop(rank)))
         lefts = lefts[(self.rank_at[lefts] == rank) & arrays.run_starts(lefts)]
         overlapped = self.after[lefts[:-1]] == lefts[1:]

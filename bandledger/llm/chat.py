@@ -137,6 +137,9 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = INSTRUCT) -> DataF
             said = [{"role": chat.escape(r), "content": chat.escape(t)} for *_, r, t in rows]
             yield *key, *render(messages=said)
 
+    def render_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(render_parts(batches), FORMATTED)
+
     rows = turns.select(
         F.col("conv_id").cast("long"),
         F.col("turn").cast("long"),
@@ -148,7 +151,7 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = INSTRUCT) -> DataF
         .repartition("conv_id", "part")
         .sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
         .select("conv_id", "part", "role", "text")
-        .mapInArrow(lambda got: _batches(render_parts(got), FORMATTED), from_arrow_schema(FORMATTED))
+        .mapInArrow(render_batches, from_arrow_schema(FORMATTED))
     )
 
 

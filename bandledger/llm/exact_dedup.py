@@ -6,7 +6,7 @@ compared or moved. The others are compared byte for byte, so no collision can un
 """
 
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +84,8 @@ def _repeated_fingerprints(digests: Stored, bits: int) -> DataFrame:
             seen = np.sort(pa.concat_batches(some)["fingerprint"].to_numpy())
             high, low = np.divmod(seen, 1 << low_bits)
             bounds = run_bounds(high)
-            filters = [QuotientFilter.of(low[a:b], low_bits).to_bytes() for a, b in pairwise(bounds)]
+            ranges = np.split(low, bounds[1:-1])
+            filters = [QuotientFilter.of(each, low_bits).to_bytes() for each in ranges]
             yield pa.record_batch({"part": high[bounds[:-1]], "filter": filters})
 
     def merge(filters: pa.Table) -> pa.Table:

@@ -1,10 +1,10 @@
 """Minimum-cost flow from pools of tokens to quotas, where using a pool again costs ever more.
 
-The network is source -> pool -> quota -> sink. A pool has a series of parallel arcs from the source,
-each for a further slice of its size at a higher price, which is a convex cost of repetition. All
-other arcs are free. The cheapest augmenting path is therefore any path that starts with the cheapest
-open slice, and successive shortest paths come to filling the slices in order of price. The result
-is optimal for every increasing series of prices.
+The network is source -> pool -> quota -> sink. A pool has a series of parallel arcs from the
+source, each for a further slice of its size at a higher price, which is a convex cost of
+repetition. All other arcs are free. The cheapest augmenting path is therefore any path that starts
+with the cheapest open slice, and successive shortest paths come to filling the slices in order of
+price. The result is optimal for every increasing series of prices.
 """
 
 import math
@@ -28,13 +28,16 @@ def cheapest_flow(
             opened = math.floor(size * min(price / SLICES_PER_EPOCH, most_epochs))
             while supplied[pool] < opened and (sent := network.push(pool, opened - supplied[pool])):
                 supplied[pool] += sent
-    return {(pool, quota): n for quota, pools in network.inflow.items() for pool, n in pools.items()}
+    inflow = network.inflow
+    return {(pool, quota): inflow[quota][pool] for quota in inflow for pool in inflow[quota]}
 
 
 class _Network:
     """The residual network behind the pools."""
 
-    def __init__(self, serves: Mapping[Hashable, Sequence[Hashable]], quotas: Mapping[Hashable, int]):
+    def __init__(
+        self, serves: Mapping[Hashable, Sequence[Hashable]], quotas: Mapping[Hashable, int]
+    ):
         self.serves, self.unmet = serves, dict(quotas)
         self.inflow: dict[Hashable, dict[Hashable, int]] = defaultdict(dict)
         # Quotas from which no path leads to the sink. More flow cannot change that.

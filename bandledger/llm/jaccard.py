@@ -70,7 +70,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep one row of each group, that with the least id, with all its columns."""
     table = numbered(docs)
     texts = table.select("doc_id", "text").select(F.struct("doc_id", "row"), text_of())
-    return table.without(_grouped(texts, similarity).where("key.row <> leader.row").select("key.row"))
+    followers = _grouped(texts, similarity).where("key.row <> leader.row")
+    return table.without(followers.select("key.row"))
 
 
 def similar_pairs(
@@ -140,7 +141,8 @@ def _shingle_sets(words: Sequences, width: int) -> tuple[np.ndarray, np.ndarray,
     for length in range(1, width):
         short = np.flatnonzero(words.lengths == length)
         whole = words.hashes[arrays.ranges(words.bounds[short], words.lengths[short])]
-        shingles.append(Sequences(whole, length * np.arange(len(short) + 1)).windows(length)[::length])
+        texts = Sequences(whole, length * np.arange(len(short) + 1))
+        shingles.append(texts.windows(length)[::length])
         owners.append(short)
     distinct, codes = np.unique(np.concatenate(shingles), return_inverse=True)
     pairs = np.sort(np.concatenate(owners) << 32 | codes)
@@ -180,7 +182,7 @@ def _describe(
 
 
 def _links(profiles: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
-    """Links between set ids: all of them, or with ``spanning`` enough to connect the same groups."""
+    """Links between set ids: all, or with ``spanning`` enough to connect the same groups."""
     sets = saved(profiles.where("set_id IS NOT NULL").drop("key").dropDuplicates(["set_id"]))
     members = saved(_block_members(sets, similarity.percent))
     tiles = members.groupBy("hub").agg(F.ceil(F.sum("weight") / TILE_WEIGHT).alias("tiles"))
@@ -205,7 +207,8 @@ def _block_members(sets: DataFrame, percent: int) -> DataFrame:
     A set stays out if, from the shingle on, it has too few left to match even the smallest set
     there. Hubs are the sets with the least of their own, so near copies agree on a few of them.
     """
-    entries = sets.selectExpr("set_id", "size", "n_shared", "posexplode(prefix) AS (place, shingle)")
+    shingles = F.posexplode("prefix").alias("place", "shingle")
+    entries = sets.select("set_id", "size", "n_shared", shingles)
     buckets = entries.groupBy("shingle").agg(
         F.expr("max(struct(n_shared / size, set_id)).set_id AS hub"),
         F.min("size").alias("least_size"),
@@ -270,7 +273,8 @@ def _traverse(tasks: DataFrame, sets: DataFrame, percent: int, spanning: bool) -
         on_left = None if low == high else task["tile"].to_numpy() == low
         labels = task["label"].combine_chunks().dictionary_encode().indices.to_numpy()
         for a, b, overlap in join.links(on_left, labels if spanning else None):
-            yield {"a": ids[a], "b": ids[b], "similarity": overlap / (sizes[a] + sizes[b] - overlap)}
+            union = sizes[a] + sizes[b] - overlap
+            yield {"a": ids[a], "b": ids[b], "similarity": overlap / union}
 
     def traverse(task: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(find_links(task)), _LINKS)

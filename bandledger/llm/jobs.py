@@ -13,6 +13,7 @@ from bandledger.errors import MissingInputError
 from bandledger.llm import (
     backoff,
     bpe,
+    chat,
     exact_dedup,
     jaccard,
     mixing,
@@ -111,6 +112,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render each conversation as one training text, with the ranges to compute the loss on."""
+    return chat.format_conversations(read_corpus(spark, data_dir, "conversations"))
+
+
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -122,3 +128,17 @@ def token_round_trip(
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+JOBS = (
+    quality_verdicts,
+    exact_copies,
+    near_duplicate_groups,
+    repeated_passages,
+    personal_data_report,
+    language_model_scores,
+    source_mix,
+    token_round_trip,
+    formatted_conversations,
+    archived_pages,
+)

@@ -42,13 +42,13 @@ class Recipe:
     def __post_init__(self):
         listed = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
         if not listed or min(*listed, self.share) < 0 or self.most_epochs <= 0:
-            raise ValueError("Weights and the share must not be negative, and epochs must be positive")
+            raise ValueError("Weights and share must not be negative, and epochs must be positive")
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """How often to take each row of (doc_id, text, source), where source is a name or an array.
 
-    Returns doc_id, ``size`` (words), ``copies``, ``taken`` (words, repeats counted) and ``sources``:
+    Returns doc_id, ``size`` (words), ``copies``, ``taken`` (words with repeats) and ``sources``:
     for each source of the document its ``source_size``, its ``target`` and the ``copies`` that
     count towards it. A source's words miss its target by at most about one document per pattern,
     unless overlapping sources ask more of their common documents than the epochs allow.
@@ -109,7 +109,7 @@ def _doubles(values: Iterable[float]) -> Column:
 
 
 def _targets(members: DataFrame, recipe: Recipe) -> Stored:
-    """Each source's size and target: its weight times a common level, or its cap if that is less."""
+    """Each source's size and target: its weight times a common level, or its cap if less."""
     first_of_pattern = F.expr("source <=> from_json(pattern, 'array<string>')[0]")
     sources = saved(
         members.groupBy("node", "source")

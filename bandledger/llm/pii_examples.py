@@ -12,12 +12,13 @@ import string
 GIVEN_NAMES = """Alice Anna Carlos Claire Daniel David Elena Emma Hans Isabel James Jean John José
 Julia Laura Linda Lucas Maria Marie Mary Michael Miguel Paul Peter Pierre Robert Sarah Sofia Thomas
 """.split()
+TITLES = "Mr. Mrs. Ms. Dr. Prof. Herr Frau Madame Monsieur Señor Señora".split()
 SYLLABLES = "al ber cor dan el fer gar han is kel lin mar nor os per ros sten tor val win".split()
 
 # Phrases in which each field in braces is personal data of that kind.
 INTRODUCTIONS = (
-    *(f"{title} {{name}}" for title in "Mr. Mrs. Ms. Dr. Prof. Herr Frau Mme Monsieur Sra.".split()),
-    *(f"{title} {{surname}}" for title in "Mr. Mrs. Ms. Dr. Prof. Herr Frau Madame Señor".split()),
+    *(f"{title} {{name}}" for title in TITLES),
+    *(f"{title} {{surname}}" for title in TITLES),
     *(f"{cue} {{name}}" for cue in ("Dear", "Name:", "contact", "signed", "patient", "Regards,")),
     "my name is {name}",
     "{name} said",
@@ -137,7 +138,8 @@ def _value(field: str, chance: random.Random) -> tuple[str | None, str]:
             heading = " ".join(_word(chance) for _ in range(chance.randint(4, 20)))
             return None, heading.upper() if field == "shout" else heading
         case "stutter":
-            return None, chance.choice((" ", ", ", ". ")).join([_word(chance)] * chance.randint(3, 30))
+            gap = chance.choice((" ", ", ", ". "))
+            return None, gap.join([_word(chance)] * chance.randint(3, 30))
     return None, {
         "word": _word(chance),
         "letters": drawn(string.ascii_uppercase, 2, 4),

@@ -49,7 +49,9 @@ class QuotientFilter:
         return cls._of_sorted(fingerprints[order[bounds[:-1]]], totals, bits)
 
     @classmethod
-    def _of_sorted(cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> "QuotientFilter":
+    def _of_sorted(
+        cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int
+    ) -> "QuotientFilter":
         wanted = int((len(counts) + np.count_nonzero(counts > 1)) / MOST_LOAD)
         width = max(bits - wanted.bit_length(), 1)
         digits = sum(((counts - 1) >> shift > 0).astype(np.int64) for shift in range(0, 63, width))

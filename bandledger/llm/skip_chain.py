@@ -112,7 +112,9 @@ def _scores(weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(sum(by_feature.take(slot, axis=0) for slot in slots).T)
 
 
-def _pair_totals(beliefs: np.ndarray, ends: tuple, table: np.ndarray, into: np.ndarray) -> np.ndarray:
+def _pair_totals(
+    beliefs: np.ndarray, ends: tuple, table: np.ndarray, into: np.ndarray
+) -> np.ndarray:
     """The expected number of edges with each pair of labels."""
     first, second = (_softmax(beliefs[:, nodes] - got) for nodes, got in zip(ends, into))
     return table * ((first / (first * (table @ second)).sum(axis=0)) @ second.T)

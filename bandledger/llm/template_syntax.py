@@ -1,9 +1,9 @@
 """The syntax of chat templates: a small, sandboxed part of the usual double-brace notation.
 
 ``{{ value }}`` prints and ``{# ... #}`` is a comment. The statements are ``{% for x in xs %}``,
-``{% if %}`` with ``elif`` and ``else``, ``{% set x = value %}`` and ``{% generation %}``, which marks
-text to train on; blocks close with ``{% end... %}``. A dash inside a brace, as in ``{%-``, strips the
-white space on that side.
+``{% if %}`` with ``elif`` and ``else``, ``{% set x = value %}`` and ``{% generation %}``, which
+marks text to train on; blocks close with ``{% end... %}``. A dash inside a brace, as in ``{%-``,
+strips the white space on that side.
 
 Values are names, strings, whole numbers, lists, true, false and none, with fields, indexes, slices,
 filters, comparisons, ``in``, ``and or not``, ``+ - % ~`` and ``a if test else b``. Nothing can be
@@ -23,7 +23,14 @@ _TOKEN = re.compile(
 )
 _CONSTANTS = {"true": True, "false": False, "none": None}
 # The binary operators, from the loosest to the tightest; "not" sits after the second group.
-_PRECEDENCE = (("or",), ("and",), ("==", "!=", "<", "<=", ">", ">=", "in"), ("~",), ("+", "-"), ("%",))
+_PRECEDENCE = (
+    ("or",),
+    ("and",),
+    ("==", "!=", "<", "<=", ">", ">=", "in"),
+    ("~",),
+    ("+", "-"),
+    ("%",),
+)
 _NOT_LEVEL = 2
 
 

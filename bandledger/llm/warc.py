@@ -100,11 +100,12 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_runs = index.repartition(tasks, "bundle", F.floor(F.col("frame") / FRAMES_PER_READ))
     read = partial(_read_bundles, folder=storage.qualified(spark, storage.join(folder, "bundles")))
-    return in_runs.sortWithinPartitions("bundle", "frame").mapInArrow(read, from_arrow_schema(RECORDS))
+    in_order = in_runs.sortWithinPartitions("bundle", "frame")
+    return in_order.mapInArrow(read, from_arrow_schema(RECORDS))
 
 
 def resolve_revisits(records: DataFrame, *payload_columns: str) -> DataFrame:
-    """Fill in each revisit's payload, or what was derived from it, and add its ``refers_to`` page."""
+    """Fill in each revisit's payload, or what derives from it, and add its ``refers_to`` page."""
     records = saved(records)
     revisits = records.where("record_type = 'revisit'").drop(*payload_columns)
     responses = records.where("record_type = 'response'")
@@ -125,7 +126,8 @@ def _revisits(rows: DataFrame, least_bytes: int) -> DataFrame:
         F.count("*").alias("copies"),
     )
     repeated = measured(firsts.where("copies > 1").drop("copies"))
-    return lookup_join(digests, repeated, ["digest"]).where("row <> original").select("row", "original")
+    copies = lookup_join(digests, repeated, ["digest"])
+    return copies.where("row <> original").select("row", "original")
 
 
 def _record_id(row: int, digest: str) -> str:

@@ -45,7 +45,8 @@ class Words:
         long = np.flatnonzero(lengths > 8)
         pieces = (lengths[long] - 1) // 8
         owner, skip = np.repeat(long, pieces), 8 * ranges(np.ones_like(long), pieces)
-        rest = eight_at[self.starts[owner] + skip] & _LOW_BYTES[np.minimum(lengths[owner] - skip, 8)]
+        left = np.minimum(lengths[owner] - skip, 8)
+        rest = eight_at[self.starts[owner] + skip] & _LOW_BYTES[left]
         np.add.at(hashes, owner, combine(mix(rest), skip))
         return Sequences(combine(hashes, lengths), self.bounds)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
-CLASHING = ("row", "ROW_", "key", "size", "copies", "kept", "part", "chunk", "words", "a.b", "spans")
+CLASHING = "row ROW_ key size copies kept part chunk words a.b spans at".split()
 
 
 def words(text: str | None) -> list[str]:
@@ -22,7 +22,8 @@ def folded(text: str | None) -> str:
 def table(spark, rows, **columns: str) -> DataFrame:
     """Rows in several partitions, with further columns whose names might clash."""
     schema = pa.schema({name: pa.type_for_alias(kind) for name, kind in columns.items()})
-    frame = spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, r)) for r in rows], schema))
+    named = [dict(zip(columns, row)) for row in rows]
+    frame = spark.createDataFrame(pa.Table.from_pylist(named, schema))
     return frame.select("*", *(F.lit(name).alias(name) for name in CLASHING)).repartition(3)
 
 

@@ -45,7 +45,10 @@ def digests_by_hand(rows):
     [
         ("a {{- ' b ' | trim | upper -}} c{# note -#} d", "aBcd"),
         ("{{ '}} %}' ~ 007 ~ \"\\n\" ~ nothing.at.all }}", "}} %}7\n"),
-        ("{% for x in xs[1:] %}{{ loop.index }}{{ x }}{{ '' if loop.last else ',' }}{% endfor %}", "1b,2c"),
+        (
+            "{% for x in xs[1:] %}{{ loop.index ~ x }}{{ '' if loop.last else ',' }}{% endfor %}",
+            "1b,2c",
+        ),
         ("{% if n > 5 %}x{% elif n % 2 == 1 and not 'z' in xs %}y{% else %}z{% endif %}", "y"),
         ("{% set n = n + 1 %}{% for x in xs %}{% set n = 0 %}{% endfor %}{{ n - -1 }}", "5"),
         ("{{ xs[-1] + xs[9] | default('?') ~ (xs[:2] + [n]) | length }}", "c?3"),

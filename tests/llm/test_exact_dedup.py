@@ -12,7 +12,8 @@ from bandledger.llm.quotient_filter import QuotientFilter
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpora import documents, odd_rows
 
-SPACINGS = ["a b", "a  b", "a\tb", "a \r\n b", " a b", "a b ", "a b\n", "A b", "a\u00a0b", " ", "ab"]
+SPACINGS = ["a b", "a  b", "a\tb", "a \r\n b", " a b", "a b ", "a b\n", "A b"]
+SPACINGS += ["a\u00a0b", " ", "ab"]
 ROWS = [*enumerate(SPACINGS), *((n, f"text {n % 40}") for n in range(20, 90)), *odd_rows()]
 
 

@@ -75,7 +75,8 @@ def test_traversal_finds_exactly_the_similar_sets(monkeypatch, seed, bits_per_to
         for _ in range(150)
     ]
     sizes = np.array([len(each) for each in sets])
-    join = SignatureJoin(np.concatenate([list(s) for s in sets]), arrays.offsets_of(sizes), sizes, 80)
+    tokens = np.concatenate([list(each) for each in sets])
+    join = SignatureJoin(tokens, arrays.offsets_of(sizes), sizes, 80)
     expected = linked(sets, 80)
 
     assert sorted(tuple(sorted(link[:2])) for link in join.links()) == sorted(expected)
@@ -121,7 +122,8 @@ def test_pairs_lose_no_link_between_different_texts(spark, small_tiles):
     members = [(i, first.setdefault(shingles(text, 5), i)) for i, text in rows]
     sets, ids = list(first), list(first.values())
     expected = [
-        (ids[i], ids[j], len(sets[i] & sets[j]) / len(sets[i] | sets[j])) for i, j in linked(sets, 80)
+        (ids[i], ids[j], len(sets[i] & sets[j]) / len(sets[i] | sets[j]))
+        for i, j in linked(sets, 80)
     ]
     pairs, membership = jaccard.similar_pairs(documents(spark, rows))
     assert (900, 901, 0.8) in expected

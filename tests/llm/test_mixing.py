@@ -45,7 +45,8 @@ def test_the_flow_is_the_cheapest_of_the_largest(seed):
     def fits(used):
         subsets = ([p for p in serves if picks[p]] for picks in product((0, 1), repeat=3))
         return all(
-            sum(used[p] for p in pools) <= sum(quotas[q] for q in {q for p in pools for q in serves[p]})
+            sum(used[p] for p in pools)
+            <= sum(quotas[q] for q in {q for p in pools for q in serves[p]})
             for pools in subsets
         )
 
@@ -85,7 +86,8 @@ def test_sources_reach_their_capped_targets_whatever_the_partitioning(spark):
 def test_common_documents_go_to_the_source_that_needs_them(spark):
     members = ["web"] * 100 + ["web,code,web"] * 50 + ["code"] * 10 + ["spam"] * 40
     docs = documents(spark, [(n, "word " * 10, names) for n, names in enumerate(members)])
-    plan = mixing.plan_mix(docs.withColumn("source", F.split("source", ",")), Recipe({"web": 7, "code": 3}))
+    docs = docs.withColumn("source", F.split("source", ","))
+    plan = mixing.plan_mix(docs, Recipe({"web": 7, "code": 3}))
     counted = plan.selectExpr("size", "inline(sources)").groupBy("source")
     taken = dict(counted.agg(F.expr("sum(copies * size)")).collect())
     assert taken == pytest.approx({"web": 1400, "code": 600, "spam": 0}, abs=10)

@@ -45,10 +45,11 @@ def tagger(spark, data_dir):
 
 
 def mentions(tagger, text):
-    return [(kind, text[start:end]) for _, (kind, start, end) in tagger.spans(pa.array([text]), 0.7)]
+    found = tagger.spans(pa.array([text]), 0.7)
+    return [(kind, text[start:end]) for _, (kind, start, end) in found]
 
 
-SCRAPS = [*"@.+- ()é\n", "a", "a@b.c", "1.2.3", "0255", "256", "4111", "1111", "4111 1111 1111 1111"]
+SCRAPS = [*"@.+- ()é\n", "a", "a@b.c", "1.2.3", "0255", "256", "4111", "1111", "4111" + " 1111" * 3]
 
 
 @settings(deadline=None, database=None, max_examples=600)
@@ -80,7 +81,6 @@ def test_held_out_mentions_are_found(spark, data_dir, tagger):
     examples = [plant_examples(row.text, seed=10_000 + row.doc_id) for row in unseen]
     wanted = {(n, span) for n, (_, spans) in enumerate(examples) for span in spans}
     found = set(tagger.spans(pa.array([text for text, _ in examples]), 0.7))
-    print(len(found & wanted) / len(found), len(found & wanted) / len(wanted))
     assert len(found & wanted) > 0.93 * len(found) and len(found & wanted) > 0.85 * len(wanted)
 
 
@@ -95,7 +95,8 @@ def test_skip_edges_carry_a_name_to_its_distant_repeat(tagger):
 
 
 def test_masking_counts_code_points_and_leaves_odd_rows_alone(spark, tagger):
-    text = "😀 é for Mrs. Éva Ölander, mail Ann.Lee@example.org or +1 10.20.30.40, at 12 Mill Road now"
+    text = "😀 é for Mrs. Éva Ölander, mail Ann.Lee@example.org or +1 10.20.30.40"
+    text += ", at 12 Mill Road now"
     masked = "😀 é for Mrs. [NAME], mail [EMAIL] or [PHONE], at [ADDRESS] now"
     plain = [(n, text and re.sub("[0-9]", "o", text)) for n, text in odd_rows()]
     found = pii.find_personal_data(documents(spark, [(1, text), *plain]), tagger, mask=True)

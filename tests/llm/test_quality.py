@@ -59,7 +59,7 @@ def test_each_rule_rejects_its_own_fault(spark):
 def test_the_filter_keeps_columns_and_spares_languages_without_a_list(spark):
     text = " ".join(CLEAN).replace("the ", "xyz ")
     language = F.expr("element_at(array('en', 'fi', NULL), int(doc_id))")
-    docs = documents(spark, [(1, text), (2, text), (2, text), (3, text)]).withColumn("lang", language)
+    docs = documents(spark, [(n, text) for n in (1, 2, 2, 3)]).withColumn("lang", language)
     kept = quality.drop_low_quality(docs)
     assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [2, 2]
     assert quality.drop_low_quality(docs, rules=[]).count() == 4

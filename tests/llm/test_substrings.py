@@ -46,7 +46,7 @@ def test_removal_matches_brute_force(spark, monkeypatch, window, group_suffixes)
 
 
 def test_internal_nodes_are_the_maximal_repeats(spark):
-    docs = documents(spark, [(1, "x a b c d e y"), (2, "z a b c d e"), (3, "a b c q"), (4, "a b r")])
+    docs = documents(spark, enumerate(["x a b c d e y", "z a b c d e", "a b c q", "a b r"], 1))
     assert_rows(substrings.maximal_repeats(docs, 3), [("a b c d e", 5, 2), ("a b c", 3, 3)])
     spans = dict(substrings.remove_repeated_passages(docs, 3).select("doc_id", "removed").collect())
     assert spans == {1: [(1, 6)], 2: [(1, 6)], 3: [(0, 3)], 4: []}

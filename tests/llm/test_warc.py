@@ -36,9 +36,9 @@ def test_pages_come_back_from_the_archive(spark, tmp_path, monkeypatch):
     index = warc.read_index(spark, folder)
     records = warc.resolve_revisits(warc.read_records(index, folder), "payload")
 
-    revisits = {40, 42, 43, 44}
+    revisits = dict.fromkeys((40, 42, 43, 44), ("revisit", 50))
     expected = [
-        (page_id, (html or "").encode(), *(("revisit", 50) if at in revisits else ("response", None)))
+        (page_id, (html or "").encode(), *revisits.get(at, ("response", None)))
         for at, (page_id, _, html) in enumerate(PAGES)
     ]
     assert_rows(records.select("page_id", "payload", "record_type", "refers_to"), expected)
@@ -48,8 +48,9 @@ def test_pages_come_back_from_the_archive(spark, tmp_path, monkeypatch):
     assert_rows(fetched, [("about:blank",), (f"{SITE}%C3%BC%20x%0D%0AWARC-Type:%20revisit",)])
 
     unpacker, bundles = zstandard.ZstdDecompressor(), list(Path(folder, "bundles").iterdir())
-    plain = [unpacker.stream_reader(b.read_bytes(), read_across_frames=True).read() for b in bundles]
-    assert len(bundles) > 3 and b"".join(plain).count(b"WARC-Record-ID") == len(PAGES)
+    packed = b"".join(bundle.read_bytes() for bundle in bundles)
+    plain = unpacker.stream_reader(packed, read_across_frames=True).read()
+    assert len(bundles) > 3 and plain.count(b"WARC-Record-ID") == len(PAGES)
     with pytest.raises(JobError):
         warc.write_archive(pages(spark, PAGES), folder)
 
