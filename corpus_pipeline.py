@@ -21,12 +21,12 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80 percent of their five-word shingles, keep that with the least id."""
+    """Of documents linked by 80 percent of their five-word shingles, keep the least id."""
     return jaccard.drop_near_duplicates(docs, jaccard.Similarity(width=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document appears up to three times, under its own id."""
+    """Bring the sources to their weights. A document appears up to three times, under its id."""
     return mixing.mix(docs, jobs.RECIPE)
 
 
