@@ -27,23 +27,31 @@ HELP = {
     "deliveries": "each state with the folder of its archives",
     "as_of": "day as YYYY-MM-DD",
     "quarter": "quarter such as 2026-Q3",
+    "trend_end": "last quarter of the speed trend, such as 2026-Q3",
+    "benchmark_brand": "low-orbit brand whose cheapest plan turns dollars into months of service",
+    "sheet_pattern": "names of the verification sheets, such as 'verification-*.csv'",
+    "series_pattern": "name of a state's series, with {state} for its code",
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> int:
     """Run one job. The exit status is 1 if it reports a failure."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(jobs).parse_args(argv))
     job, master, preview = options.pop("job"), options.pop("master"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    errors = _ErrorCount(logging.ERROR)
+    log.addHandler(errors)
     try:
         result = run_job(build_session(master), job, options)
     except JobError as failure:
         log.error("%s: %s", job.__name__, failure)
         return 1
+    finally:
+        log.removeHandler(errors)
     if preview:
-        result.show(preview, truncate=60)
-    return 0
+        result.show(preview, truncate=120)
+    return int(errors.count > 0)
 
 
 def run_job(spark: SparkSession, job: Callable[..., DataFrame], options: dict) -> DataFrame:
@@ -55,10 +63,10 @@ def run_job(spark: SparkSession, job: Callable[..., DataFrame], options: dict) -
     return write_parquet(result, output_dir, job.__name__) if output_dir else result
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Sequence[Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bandledger", description="Run a broadband data job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -91,6 +99,15 @@ def _option(parameter: inspect.Parameter) -> dict:
     }
 
 
+class _ErrorCount(logging.Handler):
+    """Notices a job that withholds an output but still returns its rows."""
+
+    count = 0
+
+    def emit(self, record):
+        self.count += 1
+
+
 class _Pairs(argparse.Action):
     def __call__(self, parser, namespace, values, option_string=None):
         if not all("=" in value for value in values):

@@ -36,6 +36,20 @@ PLAN_SLUGS = {
     "licensed_fixed_wireless": LICENSED_WIRELESS,
 }
 
+# Slugs that are in the national price list on purpose, although no filed technology matches them.
+UNMAPPED_SLUGS = ("direct_to_cell",)
+
+# Technology code -> the group under which the agency counts a location.
+AGENCY_GROUPS = {
+    40: "cable",
+    50: "fiber",
+    61: "leo",
+    70: "wireless",
+    71: "wireless",
+    72: "wireless",
+}
+OTHER_AGENCY_GROUP = "other"
+
 WIRED = (DSL, CABLE, FIBER)
 SATELLITE = (GSO, LEO)
 

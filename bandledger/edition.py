@@ -12,8 +12,16 @@ AS_OF = date(2027, 1, 15)
 # How many quarters, counting that of the as-of date, a tile release stays current.
 CURRENT_QUARTERS = 6
 
-# The last of the three quarters in the speed trend.
-TREND_END = "2026-Q3"
+# The speed trend ends this many quarters before that of the as-of date, by when every network's
+# tiles have normally been released.
+TREND_LAG_QUARTERS = 2
+
+# The half-yearly filings, oldest first. The last is the table ``availability``, and the others are
+# in ``earlier_availability``.
+FILING_PERIODS = ("2024-12", "2025-06", "2025-12")
+
+# The name of a state's income series, and of the file that it is downloaded to.
+INCOME_SERIES = "HHINC-{state}-A"
 
 # The low-orbit brand whose cheapest plan turns subsidy dollars into months of service.
 BENCHMARK_BRAND = "Orbelune"

@@ -23,6 +23,11 @@ class Quarter(NamedTuple):
         """The quarter that holds a day."""
         return cls(day.year, (day.month + 2) // 3)
 
+    @classmethod
+    def numbered(cls, number: int) -> "Quarter":
+        """The reverse of :func:`quarter_number`."""
+        return cls(0, 1).shifted(number - 1)
+
     @classmethod
     def parse(cls, text: str) -> "Quarter":
         """The quarter that a name stands for."""

@@ -3,8 +3,9 @@
 Arguments mean the same everywhere:
 
 * ``data_dir`` is the folder of input tables.
-* ``output_dir``, where a job has one, is where it publishes; it then also logs a short report.
-  Without it the job only returns its result.
+* ``output_dir``, where a job has one, is where it publishes. Without it the job makes a trial run:
+  it takes all its steps, but writes to the shared scratch folder. The ``compute_`` functions give
+  the same rows without writing anything.
 * ``stored_dir`` is an earlier output folder. The job then takes the tables that it builds on from
   there instead of computing them from the inputs.
 """

@@ -1,6 +1,7 @@
 """Every job that the command line offers."""
 
 from bandledger.jobs import (
+    filings,
     findings,
     institutions,
     locations,
@@ -8,6 +9,7 @@ from bandledger.jobs import (
     models,
     quality,
     rebuild,
+    refresh,
     reliability,
     site,
     speeds,
@@ -26,6 +28,10 @@ JOBS = (
     market.state_provider_plans,
     market.cost_comparison,
     market.state_income,
+    market.income_from_series_files,
+    filings.filing_changes,
+    filings.offer_history,
+    filings.add_filing,
     findings.technology_cost_ratio,
     findings.speed_threshold,
     findings.premium_over_wired,
@@ -67,6 +73,8 @@ JOBS = (
     subsidy.provisional_awards,
     subsidy.award_comparison,
     subsidy.subsidy_reconciliation,
+    subsidy.awards_from_raw_folder,
+    subsidy.agency_mix_comparison,
     subsidy.reconciliation_gap_causes,
     subsidy.source_agreement,
     subsidy.unfunded_by_state_reason,
@@ -87,9 +95,12 @@ JOBS = (
     site.boundary_catalog,
     site.simplify_boundaries,
     site.state_map,
+    site.state_map_collection,
     site.site_feeds,
+    refresh.quarterly_site_refresh,
     quality.check_market_tables,
     quality.check_price_inputs,
+    quality.check_price_basis,
     quality.check_state_layers,
     quality.check_award_figures,
     quality.check_map_freshness,
@@ -109,4 +120,5 @@ JOBS = (
     streams.stream_trouble_sessions,
     streams.stream_coverage,
     streams.stream_speed_history,
+    streams.unused_versions,
 )

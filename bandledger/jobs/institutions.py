@@ -11,7 +11,7 @@ from bandledger.sinks.files import write_json_arrays, write_json_lines
 from bandledger.sinks.outputs import INSTITUTION_POINTS
 from bandledger.sources.schemas import BOUNDARIES, INSTITUTION_SITES, SPEED_TILES
 from bandledger.sources.tables import read_table
-from bandledger.workspace import materialize
+from bandledger.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +36,10 @@ def institution_points(
     """
     sites = read_table(spark, data_dir, INSTITUTION_SITES)
     points = institutions.map_points(sites)
-    if output_dir:
-        institution_summary(spark, data_dir, output_dir)
-        write_json_arrays(points, points_path(output_dir), INSTITUTION_POINTS)
-        log.info("Rows left off the map: %s", dict(sorted(institutions.left_out(sites).collect())))
+    folder = output_folder(spark, output_dir)
+    institution_summary(spark, data_dir, folder)
+    write_json_arrays(points, points_path(folder), INSTITUTION_POINTS)
+    log.info("Rows left off the map: %s", dict(sorted(institutions.left_out(sites).collect())))
     return points
 
 
@@ -47,13 +47,11 @@ def institution_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count usable, mapped and rejected institutions, by type, territory and state."""
-    counts = institutions.count_institutions(read_table(spark, data_dir, INSTITUTION_SITES))
-    if not output_dir:
-        return counts
-    counts = materialize(counts)
+    sites = read_table(spark, data_dir, INSTITUTION_SITES)
+    counts = materialize(institutions.count_institutions(sites))
     labels = F.struct(*(F.lit(text).alias(code) for code, text in codes.INSTITUTION_TYPES.items()))
     document = institutions.summary_document(counts).withColumn("type_labels", labels)
-    write_json_lines(document, summary_path(output_dir))
+    write_json_lines(document, summary_path(output_folder(spark, output_dir)))
     return counts
 
 

@@ -24,31 +24,31 @@ class Layers:
 
     def coverage(self) -> DataFrame:
         """The coverage summary."""
-        return self._get(outputs.COVERAGE_SUMMARY, market.coverage_summary)
+        return self._get(outputs.COVERAGE_SUMMARY, market.compute_coverage)
 
     def costs(self) -> DataFrame:
         """The cost comparison."""
-        return self._get(outputs.COST_COMPARISON, market.cost_comparison)
+        return self._get(outputs.COST_COMPARISON, market.compute_costs)
 
     def income(self) -> DataFrame:
         """The median household incomes."""
-        return self._get(outputs.STATE_INCOME, market.state_income)
+        return self._get(outputs.STATE_INCOME, market.compute_income)
 
     def speeds(self) -> DataFrame:
         """The snapshot of measured speeds."""
-        return self._get(outputs.MEASURED_SPEEDS, speeds.measured_speeds)
+        return self._get(outputs.MEASURED_SPEEDS, speeds.compute_snapshot)
 
-    def trend(self) -> DataFrame:
+    def trend(self, last_quarter: str | None = None) -> DataFrame:
         """The three-quarter speed trend."""
-        return speeds.speed_trend(self.spark, self.data_dir, self.stored_dir)
+        return speeds.speed_trend(self.spark, self.data_dir, self.stored_dir, last_quarter)
 
     def subsidy(self) -> DataFrame:
         """The subsidy per state and technology."""
-        return self._get(outputs.SUBSIDY_BY_TECHNOLOGY, subsidy.subsidy_by_technology)
+        return self._get(outputs.SUBSIDY_BY_TECHNOLOGY, subsidy.compute_subsidy)
 
     def awards(self) -> DataFrame:
         """The award comparison."""
-        return self._get(outputs.AWARD_COMPARISON, subsidy.award_comparison)
+        return self._get(outputs.AWARD_COMPARISON, subsidy.compute_comparison)
 
     def together(self, *layers: Callable[[], DataFrame]) -> list[DataFrame]:
         """Several layers, computed side by side and only once however often they are then read."""

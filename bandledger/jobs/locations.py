@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bandledger.jobs.market import state_income
-from bandledger.jobs.subsidy import provisional_awards, read_projects
+from bandledger.jobs.market import compute_income
+from bandledger.jobs.subsidy import compute_awards, read_projects
+from bandledger.operators.joins import likely_among
 from bandledger.plans import awards, locations, providers, subsidy, unfunded
 from bandledger.sources.schemas import (
     AVAILABILITY,
@@ -20,6 +21,16 @@ def location_service_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.classify_locations(read_table(spark, data_dir, AVAILABILITY))
 
 
+def service_at(spark: SparkSession, data_dir: str, wanted: DataFrame) -> DataFrame:
+    """The filed service of at least some wanted locations. Most other offers are never shuffled."""
+    offers = read_table(spark, data_dir, AVAILABILITY)
+    return locations.grade_locations(likely_among(offers, wanted, "location_id"))
+
+
+def _by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations.classify_locations(read_table(spark, data_dir, AVAILABILITY), ["state_usps"])
+
+
 def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll locations and their status up to map cell, block, tract, county, state and nation."""
     return locations.roll_up_areas(location_service_status(spark, data_dir))
@@ -37,7 +48,7 @@ def broadband_entry_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.entry_prices(
         read_table(spark, data_dir, AVAILABILITY),
         read_table(spark, data_dir, PRICE_PLANS),
-        state_income(spark, data_dir),
+        compute_income(spark, data_dir),
     )
 
 
@@ -60,28 +71,25 @@ def provider_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def award_per_gap_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each state's award to its number of locations without broadband."""
-    return awards.awards_against_gaps(
-        provisional_awards(spark, data_dir), location_service_status(spark, data_dir)
-    )
+    return awards.awards_against_gaps(compute_awards(spark, data_dir), _by_state(spark, data_dir))
 
 
 def funded_already_served(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many funded locations and dollars go where filings already show broadband."""
-    statuses = location_service_status(spark, data_dir)
-    return subsidy.funding_by_status(*read_projects(spark, data_dir), statuses)
+    projects, funded = read_projects(spark, data_dir)
+    return subsidy.funding_by_status(projects, funded, service_at(spark, data_dir, funded))
 
 
 def unfunded_claims_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the states' reasons for excluding locations against the filings."""
-    return unfunded.check_claims(
-        read_table(spark, data_dir, UNFUNDED_LOCATIONS), location_service_status(spark, data_dir)
-    )
+    excluded = read_table(spark, data_dir, UNFUNDED_LOCATIONS)
+    return unfunded.check_claims(excluded, service_at(spark, data_dir, excluded))
 
 
 def gap_location_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each location without broadband: funded, excluded, both or overlooked."""
     return unfunded.trace_gaps(
-        location_service_status(spark, data_dir),
+        _by_state(spark, data_dir),
         read_table(spark, data_dir, FUNDED_LOCATIONS),
         read_table(spark, data_dir, UNFUNDED_LOCATIONS),
     )

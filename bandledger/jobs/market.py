@@ -6,32 +6,59 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandledger import storage
-from bandledger.jobs.reporting import value_counts
-from bandledger.plans import coverage, figures, pricing
+from bandledger import edition, storage
+from bandledger.errors import WithheldOutputError
+from bandledger.jobs.reporting import named_values, value_counts, withhold
+from bandledger.plans import coverage, figures, pricing, states
 from bandledger.sinks.files import csv_path, is_complete, read_published, write_csv
 from bandledger.sinks.outputs import COST_COMPARISON, COVERAGE_SUMMARY, STATE_INCOME
 from bandledger.sinks.versioned import VersionedTable
 from bandledger.sources.archives import read_zipped_csv
-from bandledger.sources.csv_files import read_csv
+from bandledger.sources.csv_files import CSV_PATTERN, read_csv
+from bandledger.sources.files import literal_path
 from bandledger.sources.schemas import (
     AVAILABILITY,
+    BOUNDARIES,
     FILED_OFFERS,
+    INCOME_SERIES,
     PRICE_PLANS,
     STATE_FIGURES,
     TOP_PROVIDERS,
 )
 from bandledger.sources.tables import read_table
+from bandledger.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
 
+def compute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of :func:`coverage_summary`."""
+    return coverage.summarize_coverage(read_table(spark, data_dir, FILED_OFFERS))
+
+
+def compute_costs(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
+    """The rows of :func:`cost_comparison`."""
+    if stored_dir:
+        summary = read_published(spark, stored_dir, COVERAGE_SUMMARY)
+    else:
+        summary = compute_coverage(spark, data_dir)
+    return pricing.compare_costs(
+        summary,
+        read_table(spark, data_dir, PRICE_PLANS),
+        read_table(spark, data_dir, TOP_PROVIDERS),
+    )
+
+
+def compute_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of :func:`state_income`."""
+    return figures.latest_income(read_table(spark, data_dir, STATE_FIGURES))
+
+
 def coverage_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Summarise the filings per state and technology: offers, brands and median speeds."""
-    summary = coverage.summarize_coverage(read_table(spark, data_dir, FILED_OFFERS))
-    return _publish_coverage(summary, output_dir) if output_dir else summary
+    return _publish_coverage(compute_coverage(spark, data_dir), output_folder(spark, output_dir))
 
 
 def coverage_from_csv_tree(
@@ -39,7 +66,7 @@ def coverage_from_csv_tree(
 ) -> DataFrame:
     """Build the coverage summary straight from a tree of downloaded CSV filings."""
     summary = coverage.summarize_coverage(read_csv(spark, tree_dir, FILED_OFFERS))
-    return _publish_coverage(summary, output_dir) if output_dir else summary
+    return _publish_coverage(summary, output_folder(spark, output_dir))
 
 
 def coverage_state_refresh(
@@ -92,26 +119,40 @@ def cost_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stored_dir: str | None = None
 ) -> DataFrame:
     """Price one Mbps per state and technology, from the local leader's plan or the national one."""
-    if stored_dir:
-        summary = read_published(spark, stored_dir, COVERAGE_SUMMARY)
-    else:
-        summary = coverage_summary(spark, data_dir)
-    costs = pricing.compare_costs(
-        summary,
-        read_table(spark, data_dir, PRICE_PLANS),
-        read_table(spark, data_dir, TOP_PROVIDERS),
-    )
-    if not output_dir:
-        return costs
+    costs = compute_costs(spark, data_dir, stored_dir)
     order = ["state_usps", F.asc_nulls_last(pricing.COST), "technology_label"]
-    return write_csv(costs, output_dir, COST_COMPARISON, order)
+    return write_csv(costs, output_folder(spark, output_dir), COST_COMPARISON, order)
 
 
 def state_income(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take each state's latest usable median household income from its yearly series."""
-    income = figures.latest_income(read_table(spark, data_dir, STATE_FIGURES))
-    if not output_dir:
-        return income
+    return _publish_income(compute_income(spark, data_dir), output_folder(spark, output_dir))
+
+
+def income_from_series_files(
+    spark: SparkSession,
+    series_dir: str,
+    data_dir: str,
+    output_dir: str | None = None,
+    series_pattern: str = edition.INCOME_SERIES,
+) -> DataFrame:
+    """Build the income table from downloaded series: one CSV of dates and values per state.
+
+    A file is named after its series, and its header is ignored. ``data_dir`` has the boundaries,
+    which say what states to expect. The table is withheld if one of them has no usable value.
+    """
+    names = "*".join(map(literal_path, series_pattern.split("{state}"))) + CSV_PATTERN.lstrip("*")
+    observations = read_csv(spark, series_dir, INCOME_SERIES, required=False, pattern=names)
+    expected = states.expected_states(read_table(spark, data_dir, BOUNDARIES))
+    series = materialize(figures.income_by_series(observations, expected, series_pattern))
+    if unusable := named_values(series.where("usable_observations = 0"), "series_id"):
+        withhold(WithheldOutputError(f"No usable income in {unusable}"), output_dir)
+    else:
+        _publish_income(series, output_folder(spark, output_dir))
+    return series
+
+
+def _publish_income(income: DataFrame, output_dir: str) -> DataFrame:
     income = write_csv(income, output_dir, STATE_INCOME, ["state_usps"])
     log.info("States by income year: %s", value_counts(income, "income_year"))
     return income

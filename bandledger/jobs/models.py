@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bandledger.jobs.locations import location_service_status
+from bandledger.jobs.locations import service_at
 from bandledger.jobs.subsidy import read_projects
 from bandledger.models.institution_type import predict_types
 from bandledger.models.link_segments import segment_links
@@ -37,9 +37,8 @@ def institution_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def served_claim_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how likely each excluded location is to be claimed as privately served."""
-    return predict_claims(
-        read_table(spark, data_dir, UNFUNDED_LOCATIONS), location_service_status(spark, data_dir)
-    )
+    excluded = read_table(spark, data_dir, UNFUNDED_LOCATIONS)
+    return predict_claims(excluded, service_at(spark, data_dir, excluded))
 
 
 def link_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from bandledger import edition
 from bandledger.jobs.layers import Layers
-from bandledger.jobs.subsidy import award_comparison, read_projects
+from bandledger.jobs.subsidy import read_projects
 from bandledger.operators.checks import require_columns
 from bandledger.plans import coverage, figures, pricing, quality, site, states
 from bandledger.sinks import outputs
-from bandledger.sinks.files import read_published, write_parquet
+from bandledger.sinks.files import read_published, write_divided, write_parquet
 from bandledger.sources import schemas
 from bandledger.sources.geojson import read_features
 from bandledger.sources.schemas import Table
 from bandledger.sources.tables import read_table
-from bandledger.workspace import materialize
+from bandledger.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +54,21 @@ def check_price_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_price_basis(
+    spark: SparkSession, data_dir: str, stored_dir: str | None = None
+) -> DataFrame:
+    """Check that local and national prices apply where they should, and no slug is mistyped."""
+    layers = Layers(spark, data_dir, stored_dir)
+    plans = read_table(spark, data_dir, schemas.PRICE_PLANS)
+    leaders = read_table(spark, data_dir, schemas.TOP_PROVIDERS)
+    return quality.price_basis_checks(
+        *layers.together(layers.costs),
+        pricing.leading_provider_plans(plans, leaders),
+        plans,
+        _expected_states(spark, data_dir),
+    )
+
+
 def check_state_layers(
     spark: SparkSession, data_dir: str, stored_dir: str | None = None
 ) -> DataFrame:
@@ -71,17 +86,13 @@ def check_state_layers(
 def check_award_figures(
     spark: SparkSession,
     data_dir: str,
-    stored_dir: str | None = None,
+    stored_dir: str,
     benchmark_brand: str = edition.BENCHMARK_BRAND,
 ) -> DataFrame:
-    """Recompute an award comparison's derived figures, to catch a stale or hand-edited table."""
-    if stored_dir:
-        awards = read_published(spark, stored_dir, outputs.AWARD_COMPARISON)
-    else:
-        awards = materialize(award_comparison(spark, data_dir, benchmark_brand=benchmark_brand))
+    """Recompute a stored award comparison's figures, to catch a stale or hand-edited table."""
     plans = read_table(spark, data_dir, schemas.PRICE_PLANS)
     return quality.award_figure_checks(
-        awards,
+        read_published(spark, stored_dir, outputs.AWARD_COMPARISON),
         read_table(spark, data_dir, schemas.STATE_FIGURES),
         pricing.benchmark_price(plans, benchmark_brand),
     )
@@ -128,19 +139,16 @@ def availability_quarantine(
 ) -> DataFrame:
     """Validate raw filings, set the bad rows aside and report quality per source file.
 
-    The accepted and the quarantined table together hold every input row.
+    One pass writes every row, with its faults, to either ``verdict=accepted`` or
+    ``verdict=quarantined`` in ``screened_availability.parquet``. Each is a table of its own.
     """
     filings = read_table(spark, data_dir, schemas.AVAILABILITY)
     flagged = coverage.flag_faults(filings, _expected_states(spark, data_dir))
-    report = coverage.filing_quality(flagged)
-    if not output_dir:
-        return report
-
-    accepted = flagged.where(~coverage.has_fault()).select(*filings.columns)
-    rejected = flagged.where(coverage.has_fault()).select(*filings.columns, *coverage.FAULTS)
-    write_parquet(accepted, output_dir, "accepted_availability")
-    write_parquet(rejected, output_dir, "quarantined_availability")
-    report = write_parquet(report, output_dir, "availability_quarantine")
+    verdict = F.when(coverage.has_fault(), "quarantined").otherwise("accepted")
+    screened = flagged.select(*filings.columns, *coverage.FAULTS, verdict.alias("verdict"))
+    folder = output_folder(spark, output_dir)
+    write_divided(screened, folder, "screened_availability", "verdict", ["accepted", "quarantined"])
+    report = write_parquet(coverage.filing_quality(flagged), folder, "availability_quarantine")
     totals = report.agg(F.sum("quarantined_rows"), F.sum("total_rows")).first()
     log.info("%s of %s rows are in quarantine", *totals)
     return report

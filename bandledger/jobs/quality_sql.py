@@ -8,7 +8,7 @@ from bandledger.jobs.common_sql import (
     check_one_value,
     stacked,
 )
-from bandledger.jobs.market_sql import COST_COMPARISON, STATE_INCOME
+from bandledger.jobs.market_sql import COST_COMPARISON, STATE_INCOME, STATE_PROVIDER_PLANS
 from bandledger.jobs.speeds_sql import MEASURED_SPEEDS
 from bandledger.jobs.subsidy_sql import AWARD_COMPARISON, BENCHMARK_PRICE
 
@@ -109,14 +109,43 @@ _AWARD_CHECKS = stacked(
         "award WHERE usd_per_gso_location IS NOT NULL",
         "months_of_leo_service IS NOT NULL",
     ),
-    # A comparison that was just computed agrees with its own inputs.
-    check("allocation_current", "award", "true"),
-    check("change_recomputes", "award", "true"),
-    check("per_location_recomputes", "award", "true"),
-    check("months_recompute", "award", "true"),
+    *(
+        check(name, "award a JOIN fresh f USING (state_usps)", f"a.{c} IS NOT DISTINCT FROM f.{c}")
+        for name, c in [
+            ("allocation_current", "original_allocation_usd"),
+            ("change_recomputes", "pct_change_vs_original"),
+            ("per_location_recomputes", "usd_per_gso_location"),
+            ("months_recompute", "months_of_leo_service"),
+        ]
+    ),
 )
 
-CHECK_AWARD_FIGURES = f"WITH award AS MATERIALIZED ({AWARD_COMPARISON}) {_AWARD_CHECKS}"
+
+def award_figure_checks(stored: str) -> str:
+    """The checks on a stored comparison that has today's awards and location counts."""
+    return f"""WITH award AS MATERIALIZED ({stored}), fresh AS MATERIALIZED ({AWARD_COMPARISON})
+        {_AWARD_CHECKS}"""
+
+
+CHECK_AWARD_FIGURES = award_figure_checks(AWARD_COMPARISON)
+
+CHECK_PRICE_BASIS = f"""
+WITH cost AS MATERIALIZED ({COST_COMPARISON})
+SELECT 'local_price' AS check_name, state_usps AS subject, technology_label AS technology,
+    price_basis, coalesce(price_basis = 'state_provider', false) AS passed
+FROM (SELECT state_usps, unnest(['Fiber', 'Cable']) AS technology_label FROM ({EXPECTED_STATES}))
+LEFT JOIN cost USING (state_usps, technology_label)
+UNION ALL
+SELECT if(technology_label = 'DSL (Copper)', 'fallback_price', 'national_price'), state_usps,
+    technology_label, price_basis, coalesce(price_basis = 'national', false)
+FROM cost ANTI JOIN ({STATE_PROVIDER_PLANS}) USING (state_usps, technology_label)
+WHERE technology_label
+    IN ('LEO Satellite', 'GSO Satellite', 'Licensed Fixed Wireless', 'DSL (Copper)')
+UNION ALL
+SELECT 'known_slug', plan_id::VARCHAR, coalesce(technology, '(blank)') AS slug, NULL,
+    slug IN ('dsl', 'cable', 'fiber', 'gso_satellite', 'leo_satellite', 'direct_to_cell',
+        'unlicensed_fixed_wireless', 'licensed_fixed_wireless')
+FROM price_plans WHERE sheet = 'national'"""
 
 _FUNDED_IDS = """(SELECT location_id, count(DISTINCT project_id) AS n FROM funded_locations
     WHERE location_id IS NOT NULL GROUP BY location_id)"""

@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from bandledger import __version__, edition, storage
 from bandledger.jobs import institutions, market, quality, reliability, site, speeds, subsidy
 from bandledger.operators.joins import union_all
+from bandledger.plans.quality import tally
 from bandledger.session import job_pool, run_together
 from bandledger.sinks import outputs
 from bandledger.sinks.files import csv_path, is_complete, write_csv
 from bandledger.sources import schemas
 from bandledger.sources.files import list_files
-from bandledger.sources.tables import read_table, table_path
-from bandledger.workspace import materialize, scratch_path
+from bandledger.sources.tables import read_table, table_paths
+from bandledger.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +53,8 @@ INPUTS = (
 class Step:
     """One output: the job that writes it, what that job reads, and the folders that it fills.
 
-    ``reads`` names input tables, earlier outputs and options of the run.
+    ``reads`` names input tables, earlier outputs and options of the run. The step also waits for
+    the outputs in ``after``, but a change in those does not make it out of date.
     """
 
     name: str
@@ -60,6 +62,7 @@ class Step:
     reads: Sequence[str]
     paths: Sequence[str]
     in_manifest: bool = True
+    after: Sequence[str] = ()
 
 
 def full_rebuild(
@@ -67,29 +70,33 @@ def full_rebuild(
     data_dir: str,
     output_dir: str | None = None,
     as_of: date = edition.AS_OF,
-    strict: bool = False,
+    benchmark_brand: str = edition.BENCHMARK_BRAND,
+    trend_end: str | None = None,
+    lenient: bool = False,
 ) -> DataFrame:
     """Rebuild every published table, resuming after a stop, and return their row counts.
 
     Outputs that do not depend on each other are built side by side. The integrity report and then
-    the site feeds come last; failed checks are logged and do not stop the run. Nor does a state
-    without a usable award, unless the run is ``strict``. Without an ``output_dir`` this is a trial
-    run in the shared scratch folder.
+    the site feeds come last; failed checks are logged and do not stop the run. A state without a
+    usable award withholds the awards and all that reads them, and fails the run once the rest is
+    built, unless it is ``lenient``. Without ``trend_end``, the speed trend follows ``as_of``.
     """
-    output_dir = output_dir or scratch_path(spark, "rebuild")
-    tables = _table_steps(spark, data_dir, output_dir, as_of, strict)
-    steps = [*tables, *_closing_steps(spark, data_dir, output_dir, tables)]
+    output_dir, trend_end = output_folder(spark, output_dir), trend_end or speeds.trend_end(as_of)
+    options = {"as_of": as_of, "benchmark_brand": benchmark_brand, "lenient": lenient}
+    tables = _table_steps(spark, data_dir, output_dir, options)
+    closing = _closing_steps(spark, data_dir, output_dir, tables, benchmark_brand, trend_end)
+    steps = [*tables, *closing]
 
     inspections = [partial(_inspect_input, spark, data_dir, table) for table in INPUTS]
     stamps = dict(zip((table.name for table in INPUTS), run_together(spark, inspections)))
-    stamps |= {"as_of": as_of.isoformat(), "strict": str(strict)}
+    stamps |= {name: str(value) for name, value in options.items()} | {"trend_end": trend_end}
     for step in steps:
         stamps[step.name] = _digest([__version__, *(stamps[name] for name in step.reads)])
 
     records: dict[str, Future] = {}
     with job_pool(spark, len(steps)) as submit:
         for step in steps:
-            waits_for = [records[name] for name in step.reads if name in records]
+            waits_for = [records[name] for name in (*step.reads, *step.after) if name in records]
             records[step.name] = submit(_ensure, spark, step, stamps[step.name], waits_for)
 
     finished = {name: record.result() for name, record in records.items()}
@@ -97,13 +104,12 @@ def full_rebuild(
     return spark.createDataFrame(pa.Table.from_pylist(manifest), outputs.MANIFEST.schema)
 
 
-def _table_steps(
-    spark: SparkSession, data_dir: str, output_dir: str, as_of: date, strict: bool
-) -> list[Step]:
+def _table_steps(spark: SparkSession, data_dir: str, output_dir: str, options: dict) -> list[Step]:
     """The published tables, each after those that it reads."""
 
-    def step(job, reads: str, paths: Sequence[str] = (), **options) -> Step:
-        run = partial(job, spark, data_dir, output_dir, **options)
+    def step(job, reads: str, paths: Sequence[str] = (), **arguments) -> Step:
+        arguments |= {name: options[name] for name in reads.split() if name in options}
+        run = partial(job, spark, data_dir, output_dir, **arguments)
         paths = paths or [storage.join(output_dir, f"{job.__name__}.csv")]
         return Step(job.__name__, run, reads.split(), paths)
 
@@ -113,18 +119,13 @@ def _table_steps(
         step(market.coverage_summary, "availability"),
         step(market.cost_comparison, "coverage_summary price_plans top_providers", **stored),
         step(speeds.speed_history, "speed_tiles boundaries"),
-        step(speeds.measured_speeds, "speed_history speed_tiles as_of", as_of=as_of, **stored),
+        step(speeds.measured_speeds, "speed_history speed_tiles as_of", **stored),
         step(market.state_income, "state_figures"),
         step(subsidy.subsidy_by_technology, "projects funded_locations"),
-        step(
-            subsidy.provisional_awards,
-            "subsidy_by_technology state_figures strict",
-            lenient=not strict,
-            **stored,
-        ),
+        step(subsidy.provisional_awards, "subsidy_by_technology state_figures lenient", **stored),
         step(
             subsidy.award_comparison,
-            "provisional_awards coverage_summary state_figures price_plans",
+            "provisional_awards coverage_summary state_figures price_plans benchmark_brand",
             **stored,
         ),
         step(subsidy.subsidy_reconciliation, "subsidy_by_technology provisional_awards", **stored),
@@ -142,37 +143,52 @@ def _table_steps(
 
 
 def _closing_steps(
-    spark: SparkSession, data_dir: str, output_dir: str, tables: list[Step]
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    tables: list[Step],
+    benchmark_brand: str,
+    trend_end: str,
 ) -> list[Step]:
-    inputs = [table.name for table in INPUTS]
+    checked = """coverage_summary cost_comparison measured_speeds award_comparison state_income
+        availability boundaries price_plans top_providers state_figures projects funded_locations
+        unfunded_locations"""
     report = Step(
         outputs.INTEGRITY_REPORT.name,
-        partial(integrity_report, spark, data_dir, output_dir),
-        ["cost_comparison", "measured_speeds", "award_comparison", "state_income", *inputs],
+        partial(integrity_report, spark, data_dir, output_dir, benchmark_brand),
+        checked.split(),
         [csv_path(output_dir, outputs.INTEGRITY_REPORT)],
         in_manifest=False,
     )
     feeds = Step(
         "site_feeds",
-        partial(site.site_feeds, spark, data_dir, output_dir, output_dir),
-        [step.name for step in [*tables, report]],
+        partial(site.site_feeds, spark, data_dir, output_dir, output_dir, trend_end),
+        ["cost_comparison", "measured_speeds", "speed_history", "state_income", "trend_end"],
         [site.feed_path(output_dir, feed) for feed in site.FEEDS],
         in_manifest=False,
+        after=[step.name for step in [*tables, report]],
     )
     return [report, feeds]
 
 
-def integrity_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def integrity_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    benchmark_brand: str = edition.BENCHMARK_BRAND,
+) -> DataFrame:
     """Run all integrity checks on the inputs and the published tables, and store the report."""
 
-    def run(suite: Callable[..., DataFrame], *stored_dir: str) -> DataFrame:
-        rows = materialize(suite(spark, data_dir, *stored_dir))
+    def run(suite: Callable[..., DataFrame], *arguments: str) -> DataFrame:
+        rows = suite(spark, data_dir, *arguments)
+        rows = materialize(tally(rows) if "subject" in rows.columns else rows)
         return rows.withColumn("suite", F.lit(suite.__name__))
 
     suites = [
         partial(run, quality.check_market_tables, output_dir),
         partial(run, quality.check_state_layers, output_dir),
-        partial(run, quality.check_award_figures, output_dir),
+        partial(run, quality.check_award_figures, output_dir, benchmark_brand),
+        partial(run, quality.check_price_basis, output_dir),
         partial(run, quality.check_price_inputs),
         partial(run, quality.check_subsidy_keys),
     ]
@@ -186,7 +202,7 @@ def integrity_report(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
 def _inspect_input(spark: SparkSession, data_dir: str, table: schemas.Table) -> str:
     """Confirm an input's columns and return a stamp of its files."""
     read_table(spark, data_dir, table)
-    files = list_files(spark, table_path(spark, data_dir, table))
+    files = union_all(list_files(spark, path) for path in table_paths(spark, data_dir, table))
     return str(files.agg(F.expr("bit_xor(xxhash64(path, length, modified))")).first()[0])
 
 

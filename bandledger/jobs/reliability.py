@@ -4,23 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bandledger.errors import MissingInputError
 from bandledger.functions.numbers import rounded
+from bandledger.functions.periods import utc_date
+from bandledger.jobs.reporting import withhold
 from bandledger.plans import probes, releases, reliability
 from bandledger.sinks.files import append_new, write_csv
 from bandledger.sinks.outputs import RELIABILITY_SUMMARY
 from bandledger.sources.schemas import PROBE_LOG, SAMPLES, SPEED_TILES
 from bandledger.sources.tables import read_table
-from bandledger.workspace import store
+from bandledger.workspace import materialize, output_folder, store
 
 
 def probe_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn transfer timings and ping transcripts into speed, latency, jitter and loss samples.
 
     They are appended to the ``samples`` table of ``output_dir``, which the other connection jobs
-    can then read. Probes that it already holds are skipped, so a rerun adds nothing.
+    can then read. Probes that it already holds are skipped, so a rerun adds nothing; the table has
+    a folder per day, and only those of the arriving days are read for that.
     """
-    samples = probes.parse_probes(read_table(spark, data_dir, PROBE_LOG))
-    if output_dir:
-        append_new(samples, output_dir, SAMPLES.name, ["probe_id", "ts", reliability.LINK])
+    samples = materialize(probes.parse_probes(read_table(spark, data_dir, PROBE_LOG)))
+    dated, key = samples.withColumn("day", utc_date("ts")), ["probe_id", "ts", reliability.LINK]
+    append_new(dated, output_folder(spark, output_dir), SAMPLES.name, key, by="day")
     return samples
 
 
@@ -32,13 +35,13 @@ def reliability_summary(
     Only these aggregates are published, at two decimals; the returned values are unrounded.
     """
     profiles = reliability.profile_links(read_table(spark, data_dir, SAMPLES))
-    if not output_dir:
-        return profiles
     stored = store(profiles)
     if not stored.rows:
-        raise MissingInputError(f"The sample log in {data_dir} is empty")
+        withhold(MissingInputError(f"The sample log in {data_dir} is empty"), output_dir)
+        return stored.frame
     shown = {name: rounded(name, 2) for name, kind in profiles.dtypes if kind == "double"}
-    write_csv(stored.frame.withColumns(shown), output_dir, RELIABILITY_SUMMARY, [reliability.LINK])
+    folder = output_folder(spark, output_dir)
+    write_csv(stored.frame.withColumns(shown), folder, RELIABILITY_SUMMARY, [reliability.LINK])
     return stored.frame
 
 

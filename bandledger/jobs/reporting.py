@@ -1,19 +1,39 @@
 """Small facts about a result, for a job's log and its error messages."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A message names at most this many values.
+from bandledger.errors import JobError
+
+log = logging.getLogger(__name__)
+
+# A message names at most this many values, and says how many more there are.
 NAMED_VALUES = 100
 
 
 def value_counts(rows: DataFrame, column: str) -> dict:
-    """How often the commonest values of a column occur, most frequent first."""
-    counts = rows.groupBy(column).count().orderBy(F.desc("count"), column)
-    return dict(counts.take(NAMED_VALUES))
+    """How often each value of a column occurs, most frequent first. The rarest share an entry."""
+    counts = rows.groupBy(column).count()
+    named = dict(counts.orderBy(F.desc("count"), column).take(NAMED_VALUES))
+    if len(named) == NAMED_VALUES:
+        values, total = counts.agg(F.count("*"), F.sum("count")).first()
+        if values > NAMED_VALUES:
+            named[f"{values - NAMED_VALUES} other values"] = total - sum(named.values())
+    return named
+
+
+def named_values(rows: DataFrame, column: str = "state_usps") -> str:
+    """The distinct values of a column as text; empty if there are no rows."""
+    values = rows.select(column).distinct()
+    first = values.orderBy(column).take(NAMED_VALUES + 1)
+    text = ", ".join(repr(value) for (value,) in first[:NAMED_VALUES])
+    return f"{text} and {values.count() - NAMED_VALUES} more" if len(first) > NAMED_VALUES else text
 
 
-def named_states(rows: DataFrame) -> str:
-    """The states of some rows as text; empty if there are none."""
-    states = rows.select("state_usps").distinct().orderBy("state_usps").take(NAMED_VALUES)
-    return ", ".join(repr(state) for (state,) in states)
+def withhold(failure: JobError, output_dir: str | None) -> None:
+    """Fail a run that was to publish. A trial run only reports, and still returns its rows."""
+    if output_dir:
+        raise failure
+    log.error("Not fit to publish: %s", failure)

@@ -1,19 +1,24 @@
 """Outlines, the state map and the data feeds of the public site."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bandledger import codes, storage
 from bandledger.jobs.layers import Layers
 from bandledger.plans import site, states
 from bandledger.session import run_together
-from bandledger.sinks.files import write_features, write_json_lines
+from bandledger.sinks.files import write_feature_collection, write_features, write_json_lines
 from bandledger.sinks.outputs import STATE_MAP
-from bandledger.sources.geojson import read_boundaries, read_features
+from bandledger.sources.geojson import GEOMETRY, read_boundaries, read_features
 from bandledger.sources.schemas import BOUNDARIES
 from bandledger.sources.tables import read_table
+from bandledger.workspace import output_folder
+
+log = logging.getLogger(__name__)
 
 FEEDS = ("cost", "speed", "trend", "income")
 
@@ -53,28 +58,58 @@ def simplify_boundaries(
 def state_map(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stored_dir: str | None = None
 ) -> DataFrame:
-    """Publish the state map: thinned outlines with cost and subsidy figures as properties."""
+    """Publish the state map: thinned outlines with cost and subsidy figures, a feature per line."""
+    path = map_path(output_folder(spark, output_dir))
+    write_features(_map_features(spark, data_dir, stored_dir).orderBy("state_usps"), path)
+    return read_features(spark, path, STATE_MAP).drop(*GEOMETRY)
+
+
+def state_map_collection(
+    spark: SparkSession, data_dir: str, file_path: str | None = None, stored_dir: str | None = None
+) -> DataFrame:
+    """Publish the state map as one GeoJSON FeatureCollection, and return that file read back."""
+    path = file_path or storage.join(output_folder(spark, None), f"{STATE_MAP.name}.geojson")
+    size = write_feature_collection(_map_features(spark, data_dir, stored_dir), path, "state_usps")
+    features = read_features(spark, path, STATE_MAP)
+    with_data, total = features.agg(F.count_if("has_data"), F.count("*")).first()
+    log.info("Wrote %d bytes to %s; %d of %d states have data", size, path, with_data, total)
+    return features.selectExpr(
+        *STATE_MAP.columns,
+        "geometry_type",
+        "size(polygons) AS polygon_count",
+        "size(flatten(polygons)) AS ring_count",
+        "coordinates_json",
+    )
+
+
+def _map_features(spark: SparkSession, data_dir: str, stored_dir: str | None) -> DataFrame:
     layers = Layers(spark, data_dir, stored_dir)
     outlines = states.without_territories(read_table(spark, data_dir, BOUNDARIES))
-    costs, awards = layers.together(layers.costs, layers.awards)
-    if not output_dir:
-        return site.map_properties(outlines.drop("polygons"), costs, awards)
-    features = site.map_properties(states.web_outlines(outlines), costs, awards)
-    write_features(features.orderBy("state_usps"), map_path(output_dir))
-    return read_features(spark, map_path(output_dir), STATE_MAP).drop("polygons")
+    thinned = partial(states.web_outlines, outlines)
+    return site.map_properties(*layers.together(thinned, layers.costs, layers.awards))
 
 
 def site_feeds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stored_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stored_dir: str | None = None,
+    trend_end: str | None = None,
 ) -> DataFrame:
     """Export the cost, speed, trend and income feeds, and return their fields as one table."""
     layers = Layers(spark, data_dir, stored_dir)
-    sources = layers.together(layers.costs, layers.speeds, layers.trend, layers.income)
-    feeds = site.shape_feeds(*sources)
-    if output_dir:
-        run_together(spark, [partial(_write_feed, feed, output_dir) for feed in feeds])
+    trend = partial(layers.trend, trend_end)
+    sources = layers.together(layers.costs, layers.speeds, trend, layers.income)
+    shapes = (site.cost_feed, site.speed_feed, site.trend_feed, site.income_feed)
+    feeds = [shape(rows) for shape, rows in zip(shapes, sources)]
+    write_feeds(feeds, output_folder(spark, output_dir))
     return site.feed_fields(feeds)
 
 
-def _write_feed(feed: site.Feed, output_dir: str) -> None:
-    write_json_lines(feed.records.orderBy(*feed.order), feed_path(output_dir, feed.name))
+def write_feeds(feeds: Sequence[site.Feed], output_dir: str) -> None:
+    """Replace some of the published feeds."""
+
+    def write(feed: site.Feed) -> None:
+        write_json_lines(feed.records.orderBy(*feed.order), feed_path(output_dir, feed.name))
+
+    run_together(feeds[0].records.sparkSession, [partial(write, feed) for feed in feeds])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bandledger import codes, edition
 from bandledger.errors import MissingInputError, WithheldOutputError
 from bandledger.functions.periods import Quarter, in_quarters
+from bandledger.jobs.reporting import withhold
 from bandledger.operators.containment import RegionIndex
 from bandledger.plans import releases, speed_maps, speeds, states
 from bandledger.plans.releases import RELEASE, Release
@@ -16,7 +17,7 @@ from bandledger.sinks.files import read_published, replace_partitions, write_csv
 from bandledger.sinks.outputs import MEASURED_SPEEDS, SPEED_HISTORY
 from bandledger.sources.schemas import BOUNDARIES, SPEED_TILES
 from bandledger.sources.tables import read_table
-from bandledger.workspace import materialize, store
+from bandledger.workspace import output_folder, store
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,37 @@ def _located_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return speeds.locate_tiles(tiles, index_states(spark, data_dir))
 
 
+def current_releases(rows: DataFrame, wanted: list[Quarter]) -> list[Release]:
+    """Each network's newest release among some quarters, with a warning for one that has none."""
+    newest = releases.newest_releases(rows.where(in_quarters(wanted)))
+    for network in sorted(set(codes.NETWORKS) - {release.network for release in newest}):
+        log.warning("No %s tiles from %s to %s", network, wanted[0], wanted[-1])
+    return newest
+
+
+def trend_end(as_of: date = edition.AS_OF) -> str:
+    """The last quarter of the speed trend on a day."""
+    return str(Quarter.of(as_of).shifted(-edition.TREND_LAG_QUARTERS))
+
+
+def compute_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    stored_dir: str | None = None,
+    as_of: date = edition.AS_OF,
+    quarter: str | None = None,
+) -> DataFrame:
+    """The rows of :func:`measured_speeds`."""
+    wanted = [Quarter.parse(quarter)] if quarter else releases.current_quarters(as_of)
+    tiles = read_table(spark, data_dir, SPEED_TILES)
+    is_current = releases.in_releases(current_releases(tiles, wanted))
+    if stored_dir:
+        history = read_published(spark, stored_dir, SPEED_HISTORY)
+        return history.where(is_current).select(*MEASURED_SPEEDS.columns)
+    located = speeds.locate_tiles(tiles.where(is_current), index_states(spark, data_dir))
+    return speeds.summarize_quarters(located)
+
+
 def measured_speeds(
     spark: SparkSession,
     data_dir: str,
@@ -45,25 +77,12 @@ def measured_speeds(
     such as ``2026-Q3``. If no tile lies in any state, the stored snapshot is left as it is.
     With ``stored_dir``, the release's rows are taken from the speed history there.
     """
-    wanted = [Quarter.parse(quarter)] if quarter else releases.current_quarters(as_of)
-    tiles = read_table(spark, data_dir, SPEED_TILES)
-    newest = releases.newest_releases(tiles.where(in_quarters(wanted)))
-    for network in sorted(set(codes.NETWORKS) - {release.network for release in newest}):
-        log.warning("No %s tiles from %s to %s", network, wanted[0], wanted[-1])
-
-    is_current = releases.in_releases(newest)
-    if stored_dir:
-        history = read_published(spark, stored_dir, SPEED_HISTORY)
-        summary = history.where(is_current).select(*MEASURED_SPEEDS.columns)
-    else:
-        located = speeds.locate_tiles(tiles.where(is_current), index_states(spark, data_dir))
-        summary = speeds.summarize_quarters(located)
-    if not output_dir:
-        return summary
-    snapshot = store(summary)
+    snapshot = store(compute_snapshot(spark, data_dir, stored_dir, as_of, quarter))
     if not snapshot.rows:
-        raise WithheldOutputError("No current tile lies in any state")
-    return write_csv(snapshot.frame, output_dir, MEASURED_SPEEDS, speeds.SERIES)
+        withhold(WithheldOutputError("No current tile lies in any state"), output_dir)
+        return snapshot.frame
+    folder = output_folder(spark, output_dir)
+    return write_csv(snapshot.frame, folder, MEASURED_SPEEDS, speeds.SERIES)
 
 
 def speed_history(
@@ -81,29 +100,28 @@ def speed_history(
     """
     tiles = read_table(spark, data_dir, SPEED_TILES)
     snapshot = read_published(spark, stored_dir, MEASURED_SPEEDS) if stored_dir else None
-    summarized = releases.list_releases(snapshot) if stored_dir else []
+    summarized = releases.newest_releases(snapshot) if stored_dir else []
     if quarters is not None:
         wanted = {Release(net, Quarter.parse(name)) for net in networks for name in quarters}
         tiles = tiles.where(releases.in_releases(sorted(wanted)))
-        if missing := wanted.difference(summarized, releases.list_releases(tiles)):
-            raise MissingInputError(f"No tiles for {', '.join(map(str, sorted(missing)))}")
+        needed = releases.release_table(spark, wanted.difference(summarized))
+        if missing := releases.lacking(needed, tiles):
+            raise MissingInputError(f"No tiles for {', '.join(map(str, missing))}")
 
     remaining = tiles.where(~releases.in_releases(summarized))
     rows = speeds.summarize_quarters(speeds.locate_tiles(remaining, index_states(spark, data_dir)))
     history = speeds.with_quarterly_change(rows.unionByName(snapshot) if stored_dir else rows)
-    if not output_dir:
-        return history
-    return write_csv(history, output_dir, SPEED_HISTORY, speeds.STATE_QUARTER)
+    return write_csv(history, output_folder(spark, output_dir), SPEED_HISTORY, speeds.STATE_QUARTER)
 
 
 def speed_trend(
     spark: SparkSession,
     data_dir: str,
     stored_dir: str | None = None,
-    last_quarter: str = edition.TREND_END,
+    last_quarter: str | None = None,
 ) -> DataFrame:
     """Lay three quarters of median download side by side, ranked by the latest change."""
-    last = Quarter.parse(last_quarter)
+    last = Quarter.parse(last_quarter or trend_end())
     if stored_dir:
         quarters = read_published(spark, stored_dir, SPEED_HISTORY)
     else:
@@ -124,14 +142,26 @@ def tile_states(
 ) -> DataFrame:
     """Tag every tile, or those of one ``quarter``, with the state or territory that contains it.
 
-    Rows are stored in folders by network, year and quarter; a run replaces only those it has.
+    Rows are stored in folders by network, year and quarter. A run replaces all of the ``quarter``,
+    or else each release in the input, even where no row is left. Other releases stay.
     """
-    tiles = read_table(spark, data_dir, SPEED_TILES)
-    if quarter:
-        tiles = tiles.where(in_quarters([Quarter.parse(quarter)]))
+    tiles, redone = _to_redo(spark, data_dir, quarter)
     index = states.state_index(read_table(spark, data_dir, BOUNDARIES))
     tagged = speeds.tile_speeds(speeds.locate_tiles(tiles, index))
-    return replace_partitions(tagged, output_dir, "tile_states", RELEASE) if output_dir else tagged
+    folder = output_folder(spark, output_dir)
+    return replace_partitions(tagged, folder, "tile_states", RELEASE, redone)
+
+
+def _to_redo(
+    spark: SparkSession, data_dir: str, quarter: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The tiles of a run, and what they stand for among the stored releases."""
+    tiles = read_table(spark, data_dir, SPEED_TILES)
+    if not quarter:
+        return tiles, releases.releases_of(tiles)
+    wanted = Quarter.parse(quarter)
+    any_network = releases.release_table(spark, [Release("", wanted)]).drop("network_type")
+    return tiles.where(in_quarters([wanted])), any_network
 
 
 def weighted_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,19 +170,19 @@ def weighted_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_speed_percentiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, quarter: str | None = None
 ) -> DataFrame:
     """Estimate download percentiles per quarter and year from small stored sketches.
 
-    Sketches of earlier releases stay in ``output_dir`` and keep counting, so their tiles need not
-    be kept.
+    A run replaces the sketches of the ``quarter``, or else of each release in the input. Those of
+    other releases stay in ``output_dir`` and keep counting, so their tiles need not be kept.
     """
-    sketches = speeds.sketch_quarters(_located_tiles(spark, data_dir))
-    if not output_dir:
-        return speeds.percentiles_from_sketches(materialize(sketches))
-    stored = replace_partitions(sketches, output_dir, "speed_sketches", RELEASE)
+    tiles, redone = _to_redo(spark, data_dir, quarter)
+    sketches = speeds.sketch_quarters(speeds.locate_tiles(tiles, index_states(spark, data_dir)))
+    folder = output_folder(spark, output_dir)
+    stored = replace_partitions(sketches, folder, "speed_sketches", RELEASE, redone)
     estimates = speeds.percentiles_from_sketches(stored)
-    return write_parquet(estimates, output_dir, "approx_speed_percentiles")
+    return write_parquet(estimates, folder, "approx_speed_percentiles")
 
 
 def same_tile_speed_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,25 @@ FROM (
         FROM ({_QUARTERS}) WHERE data_year = 2026 GROUP BY ALL))
 WHERE pct12 IS NOT NULL AND pct IS NOT NULL"""
 
+
+def refreshed_trend(as_of: str) -> str:
+    """What the quarterly refresh returns on a day."""
+    running = f"(year(DATE '{as_of}') * 4 + quarter(DATE '{as_of}'))"
+    return f"""(
+WITH history AS MATERIALIZED (SELECT *, data_year * 4 + data_quarter AS n FROM ({_QUARTERS})),
+newest AS (
+    SELECT network_type, max(data_year * 4 + data_quarter) AS n FROM speed_tiles
+    WHERE data_year * 4 + data_quarter BETWEEN {running} - 5 AND {running} - 1 GROUP BY ALL)
+SELECT state_usps, network_type, data_year, data_quarter, total_tests, q1, q2,
+    median_down_mbps AS q3, {rounded(change("q2", "q1"), 1)} AS pct12,
+    {rounded(change("q3", "q2"), 1)} AS pct, pct12 + pct IS NOT NULL AS in_trend_feed
+FROM history JOIN newest USING (network_type, n)
+LEFT JOIN (SELECT state_usps, network_type, n + 2 AS n, median_down_mbps AS q1 FROM history)
+    USING (state_usps, network_type, n)
+LEFT JOIN (SELECT state_usps, network_type, n + 1 AS n, median_down_mbps AS q2 FROM history)
+    USING (state_usps, network_type, n))"""
+
+
 TILE_SLICE_CALENDAR = """
 SELECT *, tiles > 0 AND quarter_start = max(quarter_start) FILTER (tiles > 0)
     OVER (PARTITION BY network_type) AS is_latest

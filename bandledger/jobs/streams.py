@@ -5,10 +5,12 @@ stored table. With an ``interval`` such as ``"5 minutes"`` it keeps running inst
 stopped at any moment and started again with the same ``output_dir``.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from bandledger import storage
 from bandledger.jobs.speeds import index_states
+from bandledger.sinks.versioned import VersionedTable
 from bandledger.sources.schemas import FILED_OFFERS, PROBE_LOG, SAMPLES, SPEED_TILES
 from bandledger.sources.tables import read_arrivals
 from bandledger.streaming import connections, summaries
@@ -44,10 +46,17 @@ def stream_reliability(
     output_dir: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
-    """Keep every connection's reliability profile current as samples arrive."""
+    """Keep every connection's reliability profile current as samples arrive.
+
+    The value counts behind the medians are kept apart from the published profiles, in ``state_dir``
+    or else in ``_state`` of the output folder.
+    """
     samples = read_arrivals(spark, incoming_dir, SAMPLES, files_per_batch)
-    return connections.track_profiles(samples, storage.join(output_dir, "link_profiles"), interval)
+    folder = storage.join(output_dir, "link_profiles")
+    state = storage.join(state_dir or storage.join(output_dir, "_state"), "link_values")
+    return connections.track_profiles(samples, folder, state, interval)
 
 
 def stream_daily_reliability(
@@ -110,3 +119,9 @@ def stream_speed_history(
     tiles = read_arrivals(spark, incoming_dir, SPEED_TILES, files_per_batch)
     folder = storage.join(output_dir, "live_speed_history")
     return summaries.track_speed_history(tiles, index_states(spark, data_dir), folder, interval)
+
+
+def unused_versions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """List the folders of a versioned table that are no longer read and may be deleted."""
+    folders = pa.array(VersionedTable(spark, table_dir).unused_folders(), pa.string())
+    return spark.createDataFrame(pa.table({"folder": folders}))

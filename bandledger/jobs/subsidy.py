@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from bandledger import edition
 from bandledger.errors import MissingInputError, WithheldOutputError
 from bandledger.functions.numbers import rounded
-from bandledger.jobs.reporting import named_states, value_counts
-from bandledger.plans import awards, figures, gap_causes, pricing, subsidy, unfunded
+from bandledger.jobs.reporting import named_values, value_counts, withhold
+from bandledger.plans import agency_mix, awards, figures, gap_causes, pricing, subsidy, unfunded
 from bandledger.sinks import outputs
 from bandledger.sinks.files import read_published, write_csv
-from bandledger.sources.csv_files import read_csv
+from bandledger.sources.csv_files import CSV_PATTERN, read_csv
 from bandledger.sources.schemas import (
+    AGENCY_OVERVIEWS,
     FILED_OFFERS,
     FUNDED_LOCATIONS,
     PRICE_PLANS,
@@ -23,28 +24,66 @@ from bandledger.sources.schemas import (
     VERIFICATION_SHEETS,
 )
 from bandledger.sources.tables import read_table
-from bandledger.workspace import materialize, store
+from bandledger.workspace import materialize, output_folder, store
 
 log = logging.getLogger(__name__)
 
+# The verification sheets in a folder that holds other files too.
+SHEET_PATTERN = "*verification*.csv"
+
 
 def read_projects(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The projects and their funded locations."""
     return read_table(spark, data_dir, PROJECTS), read_table(spark, data_dir, FUNDED_LOCATIONS)
 
 
+def compute_subsidy(spark: SparkSession, data_dir: str, stored_dir: str | None = None) -> DataFrame:
+    """The rows of :func:`subsidy_by_technology`."""
+    if stored_dir:
+        return read_published(spark, stored_dir, outputs.SUBSIDY_BY_TECHNOLOGY)
+    return subsidy.summarize_subsidy(*read_projects(spark, data_dir))
+
+
+def compute_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of :func:`provisional_awards`."""
+    state_figures = read_table(spark, data_dir, STATE_FIGURES)
+    return awards.choose_awards(state_figures, compute_subsidy(spark, data_dir))
+
+
+def compute_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    stored_dir: str | None = None,
+    benchmark_brand: str = edition.BENCHMARK_BRAND,
+    chosen: DataFrame | None = None,
+) -> DataFrame:
+    """The rows of :func:`award_comparison`, for stored awards, ``chosen`` ones or computed ones."""
+    state_figures = read_table(spark, data_dir, STATE_FIGURES)
+    if stored_dir:
+        chosen = read_published(spark, stored_dir, outputs.PROVISIONAL_AWARDS)
+        allocated = figures.of_kind(state_figures, figures.ALLOCATION)
+        if missing := named_values(allocated.join(chosen, "state_usps", "left_anti")):
+            raise MissingInputError(f"The stored awards lack {missing}; build them again")
+        coverage = read_published(spark, stored_dir, outputs.COVERAGE_SUMMARY)
+        gso_offers = awards.gso_offers_in_summary(coverage)
+    else:
+        if chosen is None:
+            chosen = awards.choose_awards(state_figures, compute_subsidy(spark, data_dir))
+        gso_offers = awards.gso_offers_in_filings(read_table(spark, data_dir, FILED_OFFERS))
+    price = pricing.benchmark_price(read_table(spark, data_dir, PRICE_PLANS), benchmark_brand)
+    return awards.compare_awards(chosen, state_figures, gso_offers, price)
+
+
 def subsidy_by_technology(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Total the subsidy per state and technology, splitting each project by its locations."""
     projects, funded = read_projects(spark, data_dir)
     totals = subsidy.summarize_subsidy(projects, funded)
-    if not output_dir:
-        return totals
     if shared := subsidy.shared_locations(funded).count():
         log.warning("%d locations are under several projects and count in each", shared)
     order = ["state_usps", F.desc("locations_funded"), "technology_label"]
-    return write_csv(totals, output_dir, outputs.SUBSIDY_BY_TECHNOLOGY, order)
+    return write_csv(totals, output_folder(spark, output_dir), outputs.SUBSIDY_BY_TECHNOLOGY, order)
 
 
 def project_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +93,7 @@ def project_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_subsidy_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each technology's share of funded locations and dollars, and its cost per location."""
-    return subsidy.national_mix(subsidy_by_technology(spark, data_dir))
+    return subsidy.national_mix(compute_subsidy(spark, data_dir))
 
 
 def unattributed_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +113,18 @@ def project_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return subsidy.overlap_groups(*read_projects(spark, data_dir))
 
 
-def verification_intake(spark: SparkSession, sheets_dir: str) -> DataFrame:
+def verification_intake(
+    spark: SparkSession, sheets_dir: str, sheet_pattern: str = CSV_PATTERN
+) -> DataFrame:
     """Load award verification sheets, keep each state's first entry and surface disagreements.
 
     Sheets count in file-name order, then row order. A folder without any gives an empty table.
     """
-    sheets = read_csv(spark, sheets_dir, VERIFICATION_SHEETS, required=False)
-    return figures.first_verifications(sheets)
+    return figures.first_verifications(_read_sheets(spark, sheets_dir, sheet_pattern))
+
+
+def _read_sheets(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return read_csv(spark, folder, VERIFICATION_SHEETS, required=False, pattern=pattern)
 
 
 def provisional_awards(
@@ -96,21 +140,27 @@ def provisional_awards(
     ``lenient`` it is written all the same, with those amounts blank and a warning.
     """
     state_figures = read_table(spark, data_dir, STATE_FIGURES)
-    chosen = awards.choose_awards(state_figures, _subsidy(spark, data_dir, stored_dir))
-    if not output_dir:
-        return chosen
+    totals = compute_subsidy(spark, data_dir, stored_dir)
+    chosen = materialize(awards.choose_awards(state_figures, totals))
+    if problem := _doubts(chosen, state_figures):
+        if not lenient:
+            withhold(WithheldOutputError(problem), output_dir)
+            return chosen
+        log.warning(problem)
+    return _publish_awards(chosen, output_folder(spark, output_dir))
+
 
-    chosen = materialize(chosen)
+def _doubts(chosen: DataFrame, state_figures: DataFrame) -> str:
+    """Why awards are not fit to publish; empty if they are."""
     faults = {
-        "No award source for": named_states(chosen.where("award_source IS NULL")),
-        "Unreadable verified amount for": named_states(
-            figures.unreadable_verifications(state_figures)
-        ),
+        "No award source for": chosen.where("award_source IS NULL"),
+        "Unreadable verified amount for": figures.unreadable_verifications(state_figures),
     }
-    if problem := "; ".join(f"{fault} {states}" for fault, states in faults.items() if states):
-        if not lenient:
-            raise WithheldOutputError(problem)
-        log.warning(problem)
+    named = ((fault, named_values(rows)) for fault, rows in faults.items())
+    return "; ".join(f"{fault} {states}" for fault, states in named if states)
+
+
+def _publish_awards(chosen: DataFrame, output_dir: str) -> DataFrame:
     log.info("States by award source: %s", value_counts(chosen, "award_source"))
     return write_csv(chosen, output_dir, outputs.PROVISIONAL_AWARDS, ["state_usps"])
 
@@ -123,26 +173,20 @@ def award_comparison(
     benchmark_brand: str = edition.BENCHMARK_BRAND,
 ) -> DataFrame:
     """Compare each award with the original allocation, per location and in months of service."""
-    state_figures = read_table(spark, data_dir, STATE_FIGURES)
-    if stored_dir:
-        chosen = read_published(spark, stored_dir, outputs.PROVISIONAL_AWARDS)
-        allocated = figures.of_kind(state_figures, figures.ALLOCATION)
-        if missing := named_states(allocated.join(chosen, "state_usps", "left_anti")):
-            raise MissingInputError(f"The stored awards lack {missing}; build them again")
-        coverage = read_published(spark, stored_dir, outputs.COVERAGE_SUMMARY)
-        gso_offers = awards.gso_offers_in_summary(coverage)
-    else:
-        chosen = awards.choose_awards(state_figures, subsidy_by_technology(spark, data_dir))
-        gso_offers = awards.gso_offers_in_filings(read_table(spark, data_dir, FILED_OFFERS))
-    price = pricing.benchmark_price(read_table(spark, data_dir, PRICE_PLANS), benchmark_brand)
-    compared = awards.compare_awards(chosen, state_figures, gso_offers, price)
-    if not output_dir:
-        return compared
+    compared = compute_comparison(spark, data_dir, stored_dir, benchmark_brand)
+    return _publish_comparison(compared, output_folder(spark, output_dir), benchmark_brand)
 
+
+def _publish_comparison(compared: DataFrame, output_dir: str, benchmark_brand: str) -> DataFrame:
     order = [F.asc_nulls_last("usd_per_gso_location"), "state_usps"]
     compared = write_csv(compared, output_dir, outputs.AWARD_COMPARISON, order)
-    (median_change,) = compared.agg(rounded(F.median("pct_change_vs_original"), 2)).first()
+    median_change, unpriced = compared.agg(
+        rounded(F.median("pct_change_vs_original"), 2),
+        F.count("usd_per_gso_location") > F.count("months_of_leo_service"),
+    ).first()
     log.info("Median change against the original allocations: %s%%", median_change)
+    if unpriced:
+        log.warning("%r has no priced national low-orbit plan to count months by", benchmark_brand)
     return compared
 
 
@@ -154,18 +198,55 @@ def subsidy_reconciliation(
         totals = read_published(spark, stored_dir, outputs.SUBSIDY_BY_TECHNOLOGY)
         chosen = read_published(spark, stored_dir, outputs.PROVISIONAL_AWARDS)
     else:
-        totals = materialize(subsidy_by_technology(spark, data_dir))
+        totals = materialize(compute_subsidy(spark, data_dir))
         chosen = awards.choose_awards(read_table(spark, data_dir, STATE_FIGURES), totals)
-    gaps = awards.reconcile(totals, chosen)
-    if not output_dir:
-        return gaps
+    return _publish_gaps(awards.reconcile(totals, chosen), output_folder(spark, output_dir))
 
+
+def _publish_gaps(gaps: DataFrame, output_dir: str) -> DataFrame:
     order = [F.asc_nulls_last("gap_rank"), "state_usps"]
     gaps = write_csv(gaps, output_dir, outputs.SUBSIDY_RECONCILIATION, order)
     log.info("%d of %d states are flagged", *gaps.agg(F.count_if("flagged"), F.count("*")).first())
     return gaps
 
 
+def awards_from_raw_folder(
+    spark: SparkSession,
+    raw_dir: str,
+    data_dir: str,
+    output_dir: str | None = None,
+    sheet_pattern: str = SHEET_PATTERN,
+    benchmark_brand: str = edition.BENCHMARK_BRAND,
+) -> DataFrame:
+    """Publish the subsidy table, awards, comparison and reconciliation from one mixed folder.
+
+    ``raw_dir`` holds the projects, their locations and any verification sheets; other files there
+    are ignored. Allocations, legacy awards, filings and prices come from ``data_dir``. If the
+    awards are not fit to publish, an error is logged and only the subsidy table is written. Either
+    way the result has one row per state, to show where each figure comes from.
+    """
+    folder = output_folder(spark, output_dir)
+    totals = subsidy_by_technology(spark, raw_dir, folder)
+    sheets = _read_sheets(spark, raw_dir, sheet_pattern)
+    state_figures = figures.with_sheets(read_table(spark, data_dir, STATE_FIGURES), sheets)
+    chosen = materialize(awards.choose_awards(state_figures, totals))
+    compared = compute_comparison(spark, data_dir, benchmark_brand=benchmark_brand, chosen=chosen)
+    gaps = awards.reconcile(totals, chosen)
+    if problem := _doubts(chosen, state_figures):
+        log.error("The awards, their comparison and reconciliation are withheld: %s", problem)
+    else:
+        _publish_awards(chosen, folder)
+        compared = _publish_comparison(compared, folder, benchmark_brand)
+        gaps = _publish_gaps(gaps, folder)
+    return awards.award_overview(chosen, figures.first_verifications(sheets), compared, gaps)
+
+
+def agency_mix_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each state's funded locations per technology with the agency's own counts."""
+    overviews = read_table(spark, data_dir, AGENCY_OVERVIEWS)
+    return agency_mix.compare_mixes(*read_projects(spark, data_dir), overviews)
+
+
 def reconciliation_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each gap to a verified award: stale submission, double counting or scope."""
     state_figures = read_table(spark, data_dir, STATE_FIGURES)
@@ -175,26 +256,19 @@ def reconciliation_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test how often project totals and legacy figures are within 2 percent of verified awards."""
     state_figures = read_table(spark, data_dir, STATE_FIGURES)
-    totals = materialize(subsidy_by_technology(spark, data_dir))
+    totals = materialize(compute_subsidy(spark, data_dir))
     chosen = awards.choose_awards(state_figures, totals)
     return awards.agreement_with_verified(chosen, state_figures, totals)
 
 
-def _subsidy(spark: SparkSession, data_dir: str, stored_dir: str | None) -> DataFrame:
-    if stored_dir:
-        return read_published(spark, stored_dir, outputs.SUBSIDY_BY_TECHNOLOGY)
-    return subsidy_by_technology(spark, data_dir)
-
-
 def unfunded_by_state_reason(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count the eligible locations left unfunded, per state and official reason."""
     counts = unfunded.reasons_by_state(read_table(spark, data_dir, UNFUNDED_LOCATIONS))
-    if not output_dir:
-        return counts
     order = ["state_usps", F.desc("location_count"), "reason"]
-    return write_csv(counts, output_dir, outputs.UNFUNDED_BY_STATE_REASON, order)
+    folder = output_folder(spark, output_dir)
+    return write_csv(counts, folder, outputs.UNFUNDED_BY_STATE_REASON, order)
 
 
 def unfunded_national(
@@ -202,10 +276,8 @@ def unfunded_national(
 ) -> DataFrame:
     """Break all unfunded locations down by official reason, as counts and shares."""
     counts = unfunded.reasons_nationally(read_table(spark, data_dir, UNFUNDED_LOCATIONS))
-    if not output_dir:
-        return counts
     order = [F.desc("location_count"), "reason"]
-    return write_csv(counts, output_dir, outputs.UNFUNDED_NATIONAL, order)
+    return write_csv(counts, output_folder(spark, output_dir), outputs.UNFUNDED_NATIONAL, order)
 
 
 def unfunded_reason_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -173,3 +173,28 @@ SELECT CASE WHEN reason IN (4, 5) THEN 'already served' WHEN reason = 3 THEN 'no
     count(location_id) AS location_count, {_PCT_OF_UNFUNDED} AS pct_of_total,
     count(DISTINCT state_usps) AS state_count
 FROM unfunded_locations GROUP BY reason_group"""
+
+AGENCY_MIX_COMPARISON = f"""
+WITH stated AS (
+    SELECT state_usps, unnest(['fiber', 'cable', 'wireless', 'leo', 'other']) AS technology_group,
+        unnest([fiber_locations, cable_locations, wireless_locations, leo_locations,
+            other_locations]) AS agency_locations
+    FROM agency_overviews
+    WHERE overview_id IN (SELECT max(overview_id) FROM agency_overviews GROUP BY state_usps)),
+counted AS (
+    SELECT p.state_usps, count(DISTINCT location_id) AS n,
+        CASE WHEN technology = 50 THEN 'fiber' WHEN technology = 40 THEN 'cable'
+            WHEN technology IN (70, 71, 72) THEN 'wireless' WHEN technology = 61 THEN 'leo'
+            ELSE 'other' END AS technology_group
+    FROM funded_locations JOIN projects p USING (project_id) GROUP BY ALL),
+mix AS (
+    SELECT state_usps, technology_group, coalesce(n, 0) AS project_locations, agency_locations,
+        project_locations - agency_locations AS excess_locations
+    FROM stated LEFT JOIN counted USING (state_usps, technology_group))
+SELECT *, {divided("project_locations", "sum(project_locations) OVER state")} AS project_share,
+    {divided("agency_locations", "sum(agency_locations) OVER state")} AS agency_share,
+    coalesce(max(excess_locations) FILTER (technology_group = 'fiber') OVER state > 0
+        AND max(excess_locations) FILTER (technology_group = 'leo') OVER state > 0
+        AND max(excess_locations) FILTER (technology_group = 'wireless') OVER state < 0, false)
+        AS shifted_mix
+FROM mix WINDOW state AS (PARTITION BY state_usps)"""

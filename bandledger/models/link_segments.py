@@ -5,15 +5,19 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bandledger.errors import JobError
 from bandledger.plans.reliability import LINK, link_medians
 from bandledger.workspace import store
 
 SEGMENTS = 5
 
 # K-means can settle badly, so it is restarted until no segment is empty and at most this share of
-# the variance is left within segments. If no start gets there, the best one is used.
+# the variance is left within segments. After a few starts an acceptable fit will do; if none is
+# found at all, the connections do not fall into so many kinds and the job fails.
 GOOD_FIT = 0.1
-MAX_STARTS = 5
+ACCEPTABLE_FIT = 0.2
+FEW_STARTS = 5
+MAX_STARTS = 20
 
 MEDIANS = {
     "median_download_mbps": "download_mbps",
@@ -44,15 +48,19 @@ def segment_links(samples: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
     points = assembler.transform(links.frame.withColumns(scaled))
+    fillable = points.select(*scaled).distinct().limit(segments).count()
     fits = []
     for seed in range(MAX_STARTS):
         # Each further start also searches longer for distinct first centres.
-        model = KMeans(k=segments, seed=seed, initSteps=2 + 2 * seed).fit(points)
-        empty = segments - sum(size > 0 for size in model.summary.clusterSizes)
+        model = KMeans(k=segments, seed=seed, initSteps=2 + 2 * min(seed, FEW_STARTS)).fit(points)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
         unexplained = model.summary.trainingCost / (links.rows * len(scaled))
-        fits.append((empty, unexplained, seed, model))
-        if not empty and unexplained <= GOOD_FIT:
+        if filled >= fillable and unexplained <= ACCEPTABLE_FIT:
+            fits.append((unexplained, seed, model))
+        if fits and (min(fits)[0] <= GOOD_FIT or seed + 1 >= FEW_STARTS):
             break
+    if not fits:
+        raise JobError(f"No {segments} segments leave at most {ACCEPTABLE_FIT:.0%} of the variance")
 
     best = min(fits)[-1]
     centres = [tuple(centre) for centre in best.clusterCenters()]

@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bandledger.errors import JobError
 from bandledger.operators.selection import first_per_key
 from bandledger.workspace import Stored, store
 
@@ -14,6 +13,8 @@ BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 200_000
 SALTED_KEYS = 10_000
 PAIRED_ROWS = 10_000
+# A bitmap of keys has at most this many 64-bit words, so it can always be broadcast.
+BITMAP_WORDS = 1 << 22
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -74,15 +75,31 @@ def salted_join(
     salt; both sides are plain shuffles, so adaptive execution can still split such a partition.
     """
     with_salts = hot_keys(rows, keys)
-    spread = with_salts(rows).select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), "_salts").alias("_salt")
-    )
+    content = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
+    spread = with_salts(rows).select(*rows.columns, F.pmod(content, "_salts").alias("_salt"))
     copies = with_salts(lookup).selectExpr(
         *lookup.columns, "explode(sequence(0, _salts - 1)) AS _salt"
     )
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def flag_likely(rows: DataFrame, wanted: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add a flag that is true for every row whose key is in ``wanted``, and for a few others.
+
+    The keys travel as a bitmap of bounded size, so ``rows`` is not shuffled however many there are.
+    """
+    word = F.expr(f"pmod(xxhash64({key}) >> 6, {BITMAP_WORDS}) AS _word")
+    bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    bitmap = wanted.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    looked_up = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    return looked_up.selectExpr(*rows.columns, f"((_bits & {bit}) <> 0) IS TRUE AS {flag}")
+
+
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Thin out rows before costly work whose result will be joined to ``wanted`` anyway."""
+    return flag_likely(rows, wanted, key, "_likely").where("_likely").drop("_likely")
+
+
 def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a column that says whether a row's key occurs in another table. Rows never multiply."""
     present = other.select(*keys).distinct().withColumn(flag, F.lit(True))
@@ -123,13 +140,19 @@ def priority_merge(
 
 
 def with_each_of(rows: DataFrame, few: DataFrame) -> DataFrame:
-    """Repeat each row for every entry of a short list, such as the states or the networks.
+    """The product of a table and a list, such as that of the states or the networks.
 
-    This is for reports that are a grid by definition. The list travels to the tasks as one array
-    and ``rows`` is not shuffled. A list longer than ``PAIRED_ROWS`` is an error, never cut short.
+    This is for reports that are a grid by definition. A list of up to ``PAIRED_ROWS`` entries
+    travels to the tasks as one array. A longer one is cut into blocks, which a shuffle joins to
+    copies of the rows.
     """
     entries = store(few)
-    if entries.rows > PAIRED_ROWS:
-        raise JobError(f"More than {PAIRED_ROWS} entries of {few.columns[0]}")
-    listed = entries.frame.agg(F.collect_list(F.struct(*few.columns))).scalar()
-    return rows.withColumn("_each", listed).select(*rows.columns, F.inline("_each"))
+    listed = F.collect_list(F.struct(*few.columns)).alias("_each")
+    if entries.rows <= PAIRED_ROWS:
+        paired = rows.withColumn("_each", entries.frame.agg(listed).scalar())
+    else:
+        blocks = -(-entries.rows // PAIRED_ROWS)
+        block = F.pmod(F.xxhash64(F.to_json(F.struct(*few.columns))), F.lit(blocks)).alias("_block")
+        copies = rows.withColumn("_block", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
+        paired = lookup_join(copies, store(entries.frame.groupBy(block).agg(listed)), ["_block"])
+    return paired.select(*rows.columns, F.inline("_each"))

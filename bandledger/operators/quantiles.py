@@ -46,12 +46,18 @@ def group_medians(
     a row counts. The table is read more than once, so store one that is costly to compute.
     """
     rows = table.frame if isinstance(table, Stored) else table
-    all_small = isinstance(table, Stored) and table.rows <= GROUP_ROWS
-    found = (_small_group_medians if all_small else _any_group_medians)(rows, keys, medians, weight)
-    if not aggregates:
-        return found
     # Beside a collected list, the plain aggregates would lose their generated code.
-    return rows.groupBy(*keys).agg(*aggregates).join(found, list(keys))
+    plain = rows.groupBy(*keys).agg((F.count("*") > GROUP_ROWS).alias("_large"), *aggregates)
+    any_large = not (isinstance(table, Stored) and table.rows <= GROUP_ROWS)
+    if any_large:
+        counted = store(plain if aggregates else plain.where("_large"), large=F.bool_or("_large"))
+        plain, any_large = counted.frame, counted.measures["large"]
+    if any_large:
+        large = store(plain.where("_large").select(*keys))
+        found = _mixed_group_medians(rows, large, keys, medians, weight)
+    else:
+        found = _small_group_medians(rows, keys, medians, weight)
+    return plain.drop("_large").join(found, list(keys)) if aggregates else found
 
 
 def weighted_percentiles(
@@ -127,12 +133,13 @@ def count_below(
     return lookup_join(probes, store(below), [*keys, value])
 
 
-def _any_group_medians(
-    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str], weight: str | None
+def _mixed_group_medians(
+    rows: DataFrame,
+    large: Stored,
+    keys: Sequence[str],
+    medians: Mapping[str, str],
+    weight: str | None,
 ) -> DataFrame:
-    large = store(rows.groupBy(*keys).count().where(F.col("count") > GROUP_ROWS).select(*keys))
-    if not large.rows:
-        return _small_group_medians(rows, keys, medians, weight)
     in_small = lookup_join(rows, large, keys, "left_anti")
     in_large = lookup_join(rows, large, keys, "left_semi")
     return _small_group_medians(in_small, keys, medians, weight).unionByName(

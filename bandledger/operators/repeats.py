@@ -5,11 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bandledger.operators.joins import lookup_join
-from bandledger.workspace import store
-
-# The bitmap of repeated hashes has at most this many 64-bit words, so it can always be broadcast.
-BITMAP_WORDS = 1 << 22
+from bandledger.operators.joins import flag_likely
 
 
 def count_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,18 +15,10 @@ def count_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Only rows that hit the bitmap are then compared in full. A false hit costs work, never accuracy.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
-    word = F.expr(f"pmod(_hash >> 6, {BITMAP_WORDS}) AS _word")
-    bit = "shiftleft(1L, int(_hash & 63))"
-    bitmap = (
-        hashed.groupBy("_hash")
-        .count()
-        .where("count > 1")
-        .groupBy(word)
-        .agg(F.expr(f"bit_or({bit}) AS _bits"))
-    )
-    suspect = F.when(F.expr(f"(_bits & {bit}) <> 0"), F.struct(*rows.columns))
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    suspect = F.when(F.col("_hit"), F.struct(*rows.columns))
     return (
-        lookup_join(hashed.select("*", word), store(bitmap), ["_word"], "left")
+        flag_likely(hashed, repeated, "_hash", "_hit")
         .groupBy(*keys, suspect.alias("_suspect"))
         .count()
         .groupBy(*keys)

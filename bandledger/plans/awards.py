@@ -107,6 +107,20 @@ def reconcile(subsidy: DataFrame, awards: DataFrame, flag_pct: float = FLAG_PCT)
     )
 
 
+def award_overview(
+    awards: DataFrame, verifications: DataFrame, compared: DataFrame, gaps: DataFrame
+) -> DataFrame:
+    """Each award beside the sheet that it comes from, its comparison and its reconciliation."""
+    measures = ["pct_change_vs_original", "usd_per_gso_location", "months_of_leo_service"]
+    for detail in (
+        verifications.selectExpr("state_usps", "source_name AS sheet_name", "has_conflict"),
+        compared.select("state_usps", *measures),
+        gaps.select("state_usps", "pct_diff", "flagged"),
+    ):
+        awards = awards.join(detail, "state_usps", "left")
+    return awards
+
+
 def agreement_with_verified(
     awards: DataFrame, figures: DataFrame, subsidy: DataFrame, within_pct: float = AGREEMENT_PCT
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandledger import codes
+from bandledger.errors import JobError
 from bandledger.functions.labels import not_in
 from bandledger.functions.numbers import plain_decimal
 from bandledger.operators.selection import first_per_key
@@ -21,7 +22,28 @@ def of_kind(figures: DataFrame, kind: str) -> DataFrame:
 
 
 def latest_income(figures: DataFrame) -> DataFrame:
-    """Each state's last usable income observation. Series mark gaps with text such as a dot."""
+    """Each state's last usable income observation."""
+    usable = _usable_income(figures)
+    return first_per_key(usable, ["state_usps"], [-F.col("figure_id")]).drop("figure_id")
+
+
+def income_by_series(observations: DataFrame, expected: DataFrame, pattern: str) -> DataFrame:
+    """Per expected state, what the series named by a pattern holds, and its latest income."""
+    before, marker, after = pattern.partition("{state}")
+    if not marker:
+        raise JobError(f"The series pattern {pattern!r} must contain {{state}}")
+    series = expected.withColumn("series_id", F.concat(F.lit(before), "state_usps", F.lit(after)))
+    figures = observations.join(series, F.expr("source_name = series_id"))
+    figures = figures.withColumn("kind", F.lit(INCOME))
+    counted = {"observations": figures, "usable_observations": _usable_income(figures)}
+    for name, rows in counted.items():
+        counts = rows.groupBy("state_usps").agg(F.count("*").alias(name))
+        series = series.join(counts, "state_usps", "left").fillna(0, [name])
+    return series.join(latest_income(figures).drop("series_id"), "state_usps", "left")
+
+
+def _usable_income(figures: DataFrame) -> DataFrame:
+    """Series mark their gaps with text such as a dot."""
     observations = of_kind(figures, INCOME).select(
         "state_usps",
         F.regexp_extract("date_text", "^[0-9]{4}", 0).try_cast("int").alias("income_year"),
@@ -29,8 +51,13 @@ def latest_income(figures: DataFrame) -> DataFrame:
         F.col("source_name").alias("series_id"),
         "figure_id",
     )
-    usable = observations.dropna(subset=["income_year", "median_household_income_usd"])
-    return first_per_key(usable, ["state_usps"], [-F.col("figure_id")]).drop("figure_id")
+    return observations.dropna(subset=["income_year", "median_household_income_usd"])
+
+
+def with_sheets(figures: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The figures with the rows of some sheets as their only verifications."""
+    verified = sheets.withColumn("kind", F.lit(VERIFICATION))
+    return figures.where(F.col("kind") != VERIFICATION).unionByName(verified)
 
 
 def first_amounts(figures: DataFrame, kind: str) -> DataFrame:

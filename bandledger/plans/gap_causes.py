@@ -1,15 +1,16 @@
 """Why a state's project dollars differ from its verified award.
 
-Three explanations are tested in turn:
+Three explanations are tested in turn. One is named only if it closes the gap, so that evidence far
+larger than the gap explains nothing:
 
 * a stale submission: the project total matches an older figure for the state, either the legacy
   award or another verification entry;
-* double counting: repeated project rows, and locations listed more than once, cover the excess;
-* a different scope of locations: the excess is covered once dollars with no location in the state
-  are added, or a shortfall by locations in the state that none of its projects lists.
+* double counting: repeated project rows, and locations listed more than once, make up the excess;
+* a different scope of locations: dollars with no location in the state are too many, and those for
+  locations in the state that none of its projects lists are missing. Double counting may add to it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandledger.functions.numbers import dollar_sum, percent_of, plain_decimal, ratio, rounded
@@ -26,8 +27,9 @@ def explain_gaps(figures: DataFrame, projects: DataFrame, funded: DataFrame) ->
     """One row per state with a verified award: the gap, the evidence in dollars, and a ``cause``.
 
     The cause is ``agrees``, ``no_projects``, ``stale_submission``, ``double_counting``,
-    ``location_scope`` or ``unexplained``. ``gap_in_locations`` says by how many locations the two
-    sources would have to differ at the state's average subsidy, as a lead for the unexplained.
+    ``location_scope`` or ``unexplained``, and ``residual_usd`` is what is left of the gap once it
+    is corrected. ``gap_in_locations`` says by how many locations the two sources would have to
+    differ at the state's average subsidy, as a lead for the unexplained.
     """
     verified = (
         first_verifications(of_kind(figures, VERIFICATION))
@@ -52,21 +54,28 @@ def explain_gaps(figures: DataFrame, projects: DataFrame, funded: DataFrame) ->
     )
 
     gap, share = F.col("gap_usd"), AGREEMENT_PCT / 100
-    to_explain = F.abs(gap) - F.abs("verified_award_usd") * share
-    off_older_figure = F.expr("abs(project_total_usd - closest_other_figure_usd)")
-    doubled = F.expr("repeated_project_usd + repeated_location_usd")
-    scope = F.when(gap > 0, doubled + F.col("out_of_scope_usd")).otherwise(F.col("unlisted_usd"))
-    cause = (
-        F.when(to_explain <= 0, "agrees")
-        .when(F.col("projects").isNull(), "no_projects")
-        .when(off_older_figure <= F.abs("closest_other_figure_usd") * share, "stale_submission")
-        .when((gap > 0) & (doubled >= to_explain), "double_counting")
-        .when(scope >= to_explain, "location_scope")
-        .otherwise("unexplained")
+    allowed = F.abs("verified_award_usd") * share
+    doubled = ["repeated_project_usd", "repeated_location_usd"]
+    doubled.append(" + ".join(doubled))
+    scope = ["out_of_scope_usd", "-unlisted_usd", "out_of_scope_usd - unlisted_usd"]
+    stale = F.expr("project_total_usd - closest_other_figure_usd")
+    undoubled = _least_residual(doubled)
+    rescoped = _least_residual([f"{a} + {b}" for a in scope for b in ("0", *doubled)])
+
+    def finding(cause: str, residual: Column) -> Column:
+        return F.struct(F.lit(cause).alias("cause"), rounded(residual, 2).alias("residual_usd"))
+
+    found = (
+        F.when(F.abs(gap) <= allowed, finding("agrees", gap))
+        .when(F.col("projects").isNull(), finding("no_projects", gap))
+        .when(F.abs(stale) <= allowed, finding("stale_submission", stale))
+        .when(F.abs(undoubled) <= allowed, finding("double_counting", undoubled))
+        .when(F.abs(rescoped) <= allowed, finding("location_scope", rescoped))
+        .otherwise(finding("unexplained", gap))
     )
-    return compared.select(
+    return compared.withColumn("found", found).select(
         "state_usps",
-        cause.alias("cause"),
+        "found.*",
         "verified_award_usd",
         rounded("project_total_usd", 2).alias("project_total_usd"),
         rounded(gap, 2).alias("gap_usd"),
@@ -77,6 +86,12 @@ def explain_gaps(figures: DataFrame, projects: DataFrame, funded: DataFrame) ->
     )
 
 
+def _least_residual(corrections: list[str]) -> Column:
+    """What is left of the gap after the correction that comes closest to closing it."""
+    left = (f"struct(abs(gap_usd - ({each})), gap_usd - ({each}) AS rest)" for each in corrections)
+    return F.expr(f"least({', '.join(left)}).rest")
+
+
 def _project_evidence(projects: DataFrame, funded: DataFrame) -> DataFrame:
     """Per state, the project total and the dollars that each explanation can account for."""
     listings = funded.where("location_id IS NOT NULL").groupBy("location_id").count()
@@ -92,14 +107,19 @@ def _project_evidence(projects: DataFrame, funded: DataFrame) -> DataFrame:
         )
     )
     all_claims = claims.groupBy("project_id").agg(F.sum("claims").alias("all_claims"))
-    # Of a project's repeated rows, the largest is taken as the one that was meant.
+    # Of a project's rows one was meant: the largest in the state with most of its locations.
     amounts = projects.groupBy("project_id", "state_usps").agg(
         dollar_sum("bead_support").alias("listed_usd"),
-        F.expr("coalesce(max(bead_support), 0) AS meant_usd"),
+        F.expr("coalesce(max(bead_support), 0) AS largest_usd"),
+    )
+    likeliest = Window.partitionBy("project_id").orderBy(
+        F.desc("claims"), F.desc("largest_usd"), "state_usps"
     )
+    meant = F.when(F.row_number().over(likeliest) == 1, F.col("largest_usd")).otherwise(0.0)
     per_state = (
         amounts.join(all_claims, "project_id", "left")
         .join(claims, ["project_id", "state_usps"], "left")
+        .withColumn("meant_usd", meant)
         .groupBy("state_usps")
         .agg(
             F.count("*").alias("projects"),

@@ -1,6 +1,8 @@
 """The filings seen from the location: what each one can buy, and the totals by area."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandledger import codes
@@ -17,6 +19,8 @@ UNDERSERVED = "underserved"
 UNSERVED = "unserved"
 STATUSES = (SERVED, UNDERSERVED, UNSERVED)
 
+AREAS = ("state_usps", "block_geoid", "h3_res8_id")
+
 # Leading digits of a census block id that name its county and its tract.
 COUNTY_DIGITS = 5
 TRACT_DIGITS = 11
@@ -34,39 +38,52 @@ def count_by_status() -> list[Column]:
     return [F.count_if(F.col("service_status") == status).alias(status) for status in STATUSES]
 
 
-def _provider_choices(offers: DataFrame) -> DataFrame:
-    return offers.where(_terrestrial()).select("location_id", "provider_id").distinct()
+def service_grade() -> Column:
+    """The place in ``STATUSES`` that an offer alone would give its location."""
+    return (
+        F.when(_terrestrial() & meets_tier(DOWN, UP, codes.BROADBAND_MBPS), 0)
+        .when(_terrestrial() & meets_tier(DOWN, UP, codes.BASIC_MBPS), 1)
+        .otherwise(2)
+    )
+
+
+def status_of(grade: Column | str) -> Column:
+    """The ``service_status`` of a location whose best offer has this grade."""
+    return decode(grade, dict(enumerate(STATUSES))).alias("service_status")
+
 
+def grade_locations(availability: DataFrame, *within: Column | str) -> DataFrame:
+    """What each location can get, without its areas and providers: one shuffle and no sort."""
+    return (
+        availability.groupBy("location_id", *within)
+        .agg(
+            F.count("*").alias("offers"),
+            F.max(F.when(_terrestrial(), F.col(DOWN))).alias("best_terrestrial_down_mbps"),
+            F.bool_or(is_technology(codes.FIBER)).alias("has_fiber"),
+            F.min(service_grade()).alias("grade"),
+        )
+        .select("*", status_of("grade"))
+    )
 
-def classify_locations(availability: DataFrame) -> DataFrame:
+
+def classify_locations(availability: DataFrame, areas: Sequence[str] = AREAS) -> DataFrame:
     """One row per location, graded by its best single offer that is not from a satellite.
 
-    Callers pay only for the columns that they go on to use. Providers are counted apart because a
-    distinct count beside the minimum of a text would sort all offers three times.
+    The offers are read once and combined by hashing. Only what is left, a row per location and
+    ground provider, goes on to the minimum of texts, for which Spark sorts.
     """
-    terrestrial = _terrestrial()
-    grade = (
-        F.when(terrestrial & meets_tier(DOWN, UP, codes.BROADBAND_MBPS), 0)
-        .when(terrestrial & meets_tier(DOWN, UP, codes.BASIC_MBPS), 1)
-        .otherwise(2)
-    )
-    areas = ["state_usps", "block_geoid", "h3_res8_id"]
-    graded = availability.groupBy("location_id").agg(
-        *(F.min(area).alias(area) for area in areas),
-        F.count("*").alias("offers"),
-        F.max(F.when(terrestrial, F.col(DOWN))).alias("best_terrestrial_down_mbps"),
-        F.bool_or(is_technology(codes.FIBER)).alias("has_fiber"),
-        decode(F.min(grade), dict(enumerate(STATUSES))).alias("service_status"),
-    )
-    providers = _provider_choices(availability).groupBy("location_id").count()
-    return graded.join(providers, "location_id", "left").selectExpr(
-        "location_id",
-        *areas,
-        "offers",
-        "coalesce(count, 0) AS terrestrial_providers",
-        "best_terrestrial_down_mbps",
-        "has_fiber",
-        "service_status",
+    provider = F.when(_terrestrial(), F.col("provider_id")).alias("provider")
+    return (
+        grade_locations(availability, *areas, provider)
+        .groupBy("location_id")
+        .agg(
+            *(F.min(area).alias(area) for area in areas),
+            F.sum("offers").alias("offers"),
+            F.size(F.collect_set("provider")).cast("long").alias("terrestrial_providers"),
+            F.max("best_terrestrial_down_mbps").alias("best_terrestrial_down_mbps"),
+            F.bool_or("has_fiber").alias("has_fiber"),
+            status_of(F.min("grade")),
+        )
     )
 
 
@@ -171,22 +188,28 @@ def competition_by_county(availability: DataFrame) -> DataFrame:
     ``concentration`` is the Herfindahl index of the providers' shares of those choices.
     """
     fast = meets_tier(DOWN, UP, codes.BROADBAND_MBPS)
-    locations = availability.groupBy("location_id").agg(
-        F.min(F.substring("block_geoid", 1, COUNTY_DIGITS)).alias("county_id"),
-        F.bool_or(fast).alias("fast"),
+    county = F.substring("block_geoid", 1, COUNTY_DIGITS).alias("county_id")
+    choice = F.when(fast & _terrestrial(), F.col("provider_id")).alias("choice")
+    locations = (
+        availability.groupBy("location_id", county, choice)
+        .agg(F.bool_or(fast).alias("fast"))
+        .groupBy("location_id")
+        .agg(
+            F.min("county_id").alias("county_id"),
+            F.bool_or("fast").alias("fast"),
+            F.collect_set("choice").alias("choices"),
+        )
     )
     # Each location has a first row; it has a second one if it has several choices.
-    position = F.row_number().over(Window.partitionBy("location_id").orderBy("provider_id"))
     counts = {
-        "locations": "position = 1",
+        "locations": "coalesce(position, 0) = 0",
         "no_choice": "provider_id IS NULL",
-        "several_choices": "position = 2",
+        "several_choices": "position = 1",
         "satellite_only": "provider_id IS NULL AND fast",
     }
     per_provider = (
         locations.where("county_id IS NOT NULL")
-        .join(_provider_choices(availability.where(fast)), "location_id", "left")
-        .withColumn("position", position)
+        .selectExpr("county_id", "fast", "posexplode_outer(choices) AS (position, provider_id)")
         .groupBy("county_id", "provider_id")
         .agg(
             F.count("provider_id").alias("reach"),

@@ -13,7 +13,7 @@ from bandledger.operators.checks import (
     one_value,
     run_rules,
 )
-from bandledger.operators.joins import flag_matches, union_all
+from bandledger.operators.joins import flag_matches, likely_among, union_all
 from bandledger.plans.awards import AWARD, compare_awards
 from bandledger.plans.coverage import GROUP
 from bandledger.plans.pricing import COST
@@ -87,6 +87,49 @@ def price_list_checks(
     )
 
 
+def price_basis_checks(
+    costs: DataFrame, local_plans: DataFrame, price_plans: DataFrame, expected: DataFrame
+) -> DataFrame:
+    """Whether each price comes from where it should, with one row per unit examined.
+
+    Fiber and cable need the leading local provider's price, satellite and licensed wireless the
+    national one, and so does DSL without a local plan. A mistyped slug would drop a national plan.
+    """
+    label, bases = F.col("technology_label"), costs.select(*GROUP, "price_basis")
+    local = expected.withColumn("technology_label", F.explode(F.lit([codes.FIBER, codes.CABLE])))
+    national = bases.where(label.isin(*codes.SATELLITE, codes.LICENSED_WIRELESS))
+    fallback = bases.where(label == codes.DSL).join(local_plans, GROUP, "left_anti")
+
+    def priced_by(basis: str, name: str, units: DataFrame) -> DataFrame:
+        return units.select(F.lit(name), *bases.columns, F.col("price_basis").eqNullSafe(basis))
+
+    slug = F.coalesce("technology", F.lit("(blank)"))
+    slugs = price_plans.where("sheet = 'national'").select(
+        F.lit("known_slug"),
+        F.col("plan_id").cast("string"),
+        slug,
+        F.lit(None).cast("string"),
+        slug.isin(*codes.PLAN_SLUGS, *codes.UNMAPPED_SLUGS),
+    )
+    checks = [
+        priced_by("state_provider", "local_price", local.join(bases, GROUP, "left")),
+        priced_by("national", "national_price", national),
+        priced_by("national", "fallback_price", fallback),
+        slugs,
+    ]
+    columns = ("check_name", "subject", "technology", "price_basis", "passed")
+    return union_all(units.toDF(*columns) for units in checks)
+
+
+def tally(units: DataFrame) -> DataFrame:
+    """Turn one row per unit examined into one report row per check."""
+    return units.groupBy("check_name").agg(
+        F.count("*").alias("rows_checked"),
+        F.expr("count_if(NOT passed) AS violations"),
+        F.bool_and("passed").alias("passed"),
+    )
+
+
 def state_layer_checks(
     speeds: DataFrame, awards: DataFrame, income: DataFrame, expected: DataFrame
 ) -> DataFrame:
@@ -169,12 +212,13 @@ def subsidy_key_checks(
             "state_usps = min(state_usps) OVER (PARTITION BY project_id) AS once",
         )
     )
+    filed = likely_among(availability.select("location_id"), funded, "location_id")
     per_location = (
         union_all(
             [
                 funded.select("location_id", "project_id").distinct(),
                 unfunded.selectExpr("location_id", "true AS excluded"),
-                availability.selectExpr("location_id", "true AS filed"),
+                filed.selectExpr("location_id", "true AS filed"),
             ]
         )
         .where("location_id IS NOT NULL")

@@ -7,11 +7,10 @@ from operator import or_
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bandledger import codes, edition
-from bandledger.errors import JobError
 from bandledger.functions.periods import (
     Quarter,
     in_quarters,
@@ -22,9 +21,6 @@ from bandledger.functions.periods import (
 
 RELEASE = ["network_type", "data_year", "data_quarter"]
 
-# More releases than this means that the period columns hold something else.
-MAX_RELEASES = 10_000
-
 
 class Release(NamedTuple):
     """The tiles of one network and quarter."""
@@ -41,17 +37,28 @@ def current_quarters(as_of: date) -> list[Quarter]:
     return Quarter.of(as_of).trailing(edition.CURRENT_QUARTERS)
 
 
-def list_releases(tiles: DataFrame) -> list[Release]:
-    """The releases present in a table, by network and then oldest first."""
-    rows = tiles.select(*RELEASE).distinct().limit(MAX_RELEASES + 1).collect()
-    if len(rows) > MAX_RELEASES:
-        raise JobError(f"More than {MAX_RELEASES} combinations of {', '.join(RELEASE)}")
+def releases_of(rows: DataFrame) -> DataFrame:
+    """The releases present in a table."""
+    return rows.select(*RELEASE).distinct()
+
+
+def release_table(spark: SparkSession, releases: Iterable[Release]) -> DataFrame:
+    """The given releases as a table."""
+    rows = [dict(zip(RELEASE, (release.network, *release.quarter))) for release in releases]
+    schema = pa.schema(zip(RELEASE, (pa.string(), pa.int32(), pa.int32())))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
+def lacking(wanted: DataFrame, present: DataFrame) -> list[Release]:
+    """The releases of one table that another does not have, by network and then oldest first."""
+    rows = releases_of(wanted).join(releases_of(present), RELEASE, "left_anti").collect()
     return sorted(Release(network, Quarter(year, quarter)) for network, year, quarter in rows)
 
 
 def newest_releases(tiles: DataFrame) -> list[Release]:
     """The newest release of each network in a table."""
-    return list({release.network: release for release in list_releases(tiles)}.values())
+    newest = tiles.groupBy("network_type").agg(F.max(quarter_number())).collect()
+    return sorted(Release(network, Quarter.numbered(number)) for network, number in newest)
 
 
 def in_releases(releases: Iterable[Release]) -> Column:
@@ -70,10 +77,8 @@ def newest_tiles(tiles: DataFrame, network: str | None = None) -> DataFrame:
 def release_calendar(tiles: DataFrame, as_of: date) -> DataFrame:
     """Each network's current quarters with their tile and test counts, zero where missing."""
     quarters = current_quarters(as_of)
-    slots = [dict(zip(RELEASE, (network, *q))) for network in codes.NETWORKS for q in quarters]
-    calendar = tiles.sparkSession.createDataFrame(
-        pa.Table.from_pylist(slots), tiles.select(*RELEASE).schema
-    )
+    slots = (Release(network, quarter) for network in codes.NETWORKS for quarter in quarters)
+    calendar = release_table(tiles.sparkSession, slots)
     counts = (
         tiles.where(in_quarters(quarters))
         .groupBy(*RELEASE)

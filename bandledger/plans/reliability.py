@@ -57,6 +57,62 @@ def profile_links(samples: DataFrame) -> DataFrame:
     return profiles.select(LINK, *PROFILE_MEASURES, *span)
 
 
+def tally_readings(samples: DataFrame) -> DataFrame:
+    """Rows that :func:`merge_tallies` can add up: one per measured value, and one per sample."""
+    values = F.posexplode(F.array(*METRICS, F.lit(0.0))).alias("metric", "value")
+    measured = samples.select(LINK, "ts", values).where("value IS NOT NULL")
+    return measured.selectExpr(
+        LINK,
+        "metric",
+        "value",
+        "1L AS times",
+        *(f"if(metric = {len(METRICS)}, ts, NULL) AS {end}_ts" for end in ("first", "last")),
+    )
+
+
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """How often each connection has shown each value, and the time that its samples cover."""
+    return tallies.groupBy(LINK, "metric", "value").agg(
+        F.sum("times").alias("times"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
+
+
+def profile_tallies(tallies: DataFrame) -> DataFrame:
+    """The result of :func:`profile_links`, from merged tallies instead of samples.
+
+    Deviations are summed around the median, so that no precision is lost to large squares.
+    """
+    series = [LINK, "metric"]
+    medians = store(group_medians(tallies, series, {"median": "value"}, weight="times"))
+    values, shift = "sum(times)", "sum(times * (value - median))"
+    squares = f"sum(times * pow(value - median, 2)) - try_divide(pow({shift}, 2), {values})"
+    per_metric = (
+        lookup_join(tallies, medians, series)
+        .groupBy(*series, "median")
+        .agg(
+            F.expr(f"median + try_divide({shift}, {values}) AS mean"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+            F.expr(f"sqrt(try_divide({squares}, {values} - 1)) AS std"),
+            F.sum("times").alias("samples"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
+    )
+    return per_metric.groupBy(LINK).agg(
+        *(
+            F.expr(f"max(if(metric = {number}, {statistic}, NULL)) AS {metric}_{statistic}")
+            for number, metric in enumerate(METRICS)
+            for statistic in STATISTICS
+        ),
+        F.max("samples").alias("sample_count"),
+        F.min("first_ts").alias("first_sample_ts"),
+        F.max("last_ts").alias("last_sample_ts"),
+    )
+
+
 def hourly_profiles(samples: DataFrame) -> DataFrame:
     """Each connection by UTC hour of the day, with its median download against its best hour's."""
     hours = group_medians(

@@ -44,55 +44,66 @@ def map_freshness(stored_map: DataFrame, costs: DataFrame) -> DataFrame:
     )
 
 
-def shape_feeds(
-    costs: DataFrame, speeds: DataFrame, trend: DataFrame, income: DataFrame
-) -> list[Feed]:
-    """The feeds, with short field names and numbers rounded for display."""
-
-    def shown(measure: str, name: str, decimals: int = 3) -> Column:
-        return finite(rounded(measure, decimals)).alias(name)
-
-    state = F.col("state_usps").alias("state")
-    network = [F.col("network_type").alias("item"), capitalized("network_type").alias("net")]
-    cost_records = costs.select(
-        state,
-        F.col("technology_label").alias("item"),
+def _shown(measure: str, name: str, decimals: int = 3) -> Column:
+    """A feed's field: a short name, and a number rounded for display."""
+    return finite(rounded(measure, decimals)).alias(name)
+
+
+def _record_key(item: Column) -> list[Column]:
+    return [F.col("state_usps").alias("state"), item.alias("item")]
+
+
+def _network_key() -> list[Column]:
+    return [*_record_key(F.col("network_type")), capitalized("network_type").alias("net")]
+
+
+def cost_feed(costs: DataFrame) -> Feed:
+    """The cost comparison, per state and technology."""
+    records = costs.select(
+        *_record_key(F.col("technology_label")),
         "provider",
-        shown("monthly_price_usd", "price"),
-        shown("median_max_down_mbps", "mbps"),
-        shown("median_max_up_mbps", "up"),
-        shown(COST, "cpm"),
+        _shown("monthly_price_usd", "price"),
+        _shown("median_max_down_mbps", "mbps"),
+        _shown("median_max_up_mbps", "up"),
+        _shown(COST, "cpm"),
         F.col("unique_providers").alias("providers"),
         F.col("locations_served").alias("locations"),
         F.col("price_basis").alias("basis"),
     )
-    speed_records = speeds.select(
-        state,
-        *network,
-        shown("median_down_mbps", "down", 1),
-        shown("median_up_mbps", "up", 1),
-        shown("median_latency_ms", "lat", 0),
+    return Feed("cost", records)
+
+
+def speed_feed(speeds: DataFrame) -> Feed:
+    """The snapshot of measured speeds, per state and network."""
+    records = speeds.select(
+        *_network_key(),
+        _shown("median_down_mbps", "down", 1),
+        _shown("median_up_mbps", "up", 1),
+        _shown("median_latency_ms", "lat", 0),
         F.col("total_tests").alias("tests"),
     )
-    trend_records = trend.select(
-        state,
-        *network,
-        *(shown(quarter, quarter, 1) for quarter in ("q1", "q2", "q3")),
-        shown("pct12", "pct12"),
-        shown("pct", "pct"),
+    return Feed("speed", records)
+
+
+def trend_feed(trend: DataFrame) -> Feed:
+    """Three quarters of speeds, from the steepest latest drop."""
+    records = trend.select(
+        *_network_key(),
+        *(_shown(quarter, quarter, 1) for quarter in ("q1", "q2", "q3")),
+        _shown("pct12", "pct12"),
+        _shown("pct", "pct"),
     )
-    income_records = income.select(
-        state,
-        F.lit("all").alias("item"),
-        shown("median_household_income_usd", "income"),
+    return Feed("trend", records, order=("pct", "state", "item"))
+
+
+def income_feed(income: DataFrame) -> Feed:
+    """Each state's median household income."""
+    records = income.select(
+        *_record_key(F.lit("all")),
+        _shown("median_household_income_usd", "income"),
         F.col("income_year").alias("year"),
     )
-    return [
-        Feed("cost", cost_records),
-        Feed("speed", speed_records),
-        Feed("trend", trend_records, order=("pct", "state", "item")),
-        Feed("income", income_records),
-    ]
+    return Feed("income", records)
 
 
 def feed_fields(feeds: list[Feed]) -> DataFrame:

@@ -88,17 +88,32 @@ def three_quarter_trend(quarters: DataFrame, last: Quarter) -> DataFrame:
         .pivot("period", names)
         .max("median_down_mbps")
         .toDF(*SERIES, "q1", "q2", "q3")
-        .withColumns(
-            {
-                "pct12": rounded(percent_change("q2", "q1"), 1),
-                "pct": rounded(percent_change("q3", "q2"), 1),
-            }
-        )
-        .where("pct12 IS NOT NULL AND pct IS NOT NULL")
+        .transform(_with_both_changes)
+        .where("in_trend_feed")
+        .drop("in_trend_feed")
         .withColumn("change_rank", F.rank().over(across_states().orderBy("pct")))
     )
 
 
+def trend_up_to(snapshot: DataFrame, quarters: DataFrame) -> DataFrame:
+    """Each snapshot row's median download as ``q3``, after those of the two quarters before it."""
+    medians = quarters.select(*STATE_QUARTER, "median_down_mbps")
+    in_order = Window.partitionBy(*SERIES).orderBy(quarter_number())
+    trailing = (
+        F.max("median_down_mbps").over(in_order.rangeBetween(-back, -back)).alias(f"q{3 - back}")
+        for back in (2, 1, 0)
+    )
+    current = snapshot.select(*STATE_QUARTER, "total_tests")
+    trend = current.join(medians.select(*STATE_QUARTER, *trailing), STATE_QUARTER)
+    return _with_both_changes(trend)
+
+
+def _with_both_changes(trend: DataFrame) -> DataFrame:
+    changes = {"pct12": percent_change("q2", "q1"), "pct": percent_change("q3", "q2")}
+    shown = trend.withColumns({name: rounded(change, 1) for name, change in changes.items()})
+    return shown.withColumn("in_trend_feed", F.expr("pct12 IS NOT NULL AND pct IS NOT NULL"))
+
+
 def mean_down_mbps(tests: Column) -> Column:
     """Aggregate: the mean download speed with tiles weighted by these tests; null without any."""
     return kbps_to_mbps(ratio(F.sum(tests.cast("double") * F.col("avg_d_kbps")), F.sum(tests)))

@@ -1,6 +1,9 @@
 """Outputs that a rerun replaces as a whole: CSV, JSON lines, GeoJSON and Parquet."""
 
+import posixpath
 from collections.abc import Sequence
+from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -8,20 +11,23 @@ from pyspark.sql import functions as F
 from bandledger import storage
 from bandledger.errors import JobError, MissingInputError
 from bandledger.sources.schemas import DOUBLE, Table
+from bandledger.workspace import materialize
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+def replacing(frame: DataFrame, path: str, by: str | None = None) -> DataFrameWriter:
     """A writer that replaces an earlier output at this path, and nothing else.
 
     If the path holds anything that Spark did not write, such as a hand-kept file, it is refused.
+    ``by`` is a column to divide the output into folders by.
     """
     names = storage.list_names(frame.sparkSession, path)
-    foreign = [name for name in names if not name.startswith(("part-", "_", "."))]
-    if foreign:
+    written = ("part-", "_", ".", *([f"{by}="] if by else []))
+    if foreign := [name for name in names if not name.startswith(written)]:
         raise JobError(f"{path} holds {foreign[0]}, which is not an earlier output")
-    return frame.write.mode("overwrite")
+    writer = frame.write.mode("overwrite")
+    return writer.option("partitionOverwriteMode", "static").partitionBy(by) if by else writer
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -82,24 +88,56 @@ def write_parquet(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def replace_partitions(frame: DataFrame, folder: str, name: str, by: Sequence[str]) -> DataFrame:
-    """Write Parquet in folders by some columns, replacing only the folders that get rows.
+def write_divided(frame: DataFrame, folder: str, name: str, by: str, values: Sequence[str]) -> None:
+    """Publish, in one pass, a Parquet table for each value of a column, even one without rows."""
+    path = storage.join(folder, f"{name}.parquet")
+    replacing(frame, path, by).parquet(path)
+    for value in values:
+        frame.drop(by).limit(0).write.parquet(storage.join(path, f"{by}={value}"), mode="ignore")
+
 
-    Returns the whole stored table.
+def replace_partitions(
+    frame: DataFrame, folder: str, name: str, by: Sequence[str], redone: DataFrame
+) -> DataFrame:
+    """Write Parquet in folders by some columns, and return the whole stored table.
+
+    ``redone`` lists, by some of those columns, what the rows stand for. These folders are replaced
+    even if they get no rows; all others stay as they are.
     """
-    path = storage.join(folder, f"{name}.parquet")
+    spark, path = frame.sparkSession, storage.join(folder, f"{name}.parquet")
+    outdated = []
+    if storage.exists(spark, path):
+        stored = spark.read.schema(frame.schema).parquet(path)
+        one_file_each = stored.groupBy(*by).agg(F.min("_metadata.file_path").alias("file"))
+        outdated = one_file_each.join(redone, redone.columns, "left_semi").collect()
+
     writer = frame.hint("rebalance", *by).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=list(by))
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    for file in (unquote(row.file) for row in outdated):
+        if storage.exists(spark, file):
+            without_rows = posixpath.dirname(file)
+            replacing(frame.drop(*by).limit(0), without_rows).parquet(without_rows)
+    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
+
 
+def append_new(frame: DataFrame, folder: str, name: str, keys: Sequence[str], by: str) -> None:
+    """Append the rows whose key a Parquet table does not hold yet, creating it if absent.
 
-def append_new(frame: DataFrame, folder: str, name: str, keys: Sequence[str]) -> None:
-    """Append the rows whose key a Parquet table does not hold yet, creating it if absent."""
+    The table is divided into folders by a column that follows from the key, such as the day.
+    """
     spark, path = frame.sparkSession, storage.join(folder, f"{name}.parquet")
+    if any(entry.startswith("part-") for entry in storage.list_names(spark, path)):
+        raise JobError(f"{path} is not divided by {by}, so rows cannot be appended to it")
     if storage.exists(spark, path):
-        stored = spark.read.schema(frame.schema).parquet(path)
-        frame = frame.join(stored, list(keys), "left_anti").select(*frame.columns)
-    frame.write.parquet(path, mode="append")
+        frame = not_yet_stored(frame, spark.read.schema(frame.schema).parquet(path), keys, by)
+    frame.hint("rebalance", by).write.parquet(path, mode="append", partitionBy=by)
+
+
+def not_yet_stored(frame: DataFrame, stored: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """The rows whose key is new, found by reading only the stored folders that they fall into."""
+    arriving = [value for (value,) in frame.select(by).distinct().collect()]
+    known = stored.where(F.col(by).isin(arriving))
+    return frame.join(known, list(keys), "left_anti").select(*frame.columns)
 
 
 def write_json_lines(frame: DataFrame, path: str) -> None:
@@ -115,15 +153,30 @@ def write_json_arrays(frame: DataFrame, path: str, table: Table) -> None:
 
 def write_features(regions: DataFrame, path: str) -> None:
     """Write one GeoJSON feature per line: ``polygons`` as geometry and the rest as properties."""
+    replacing(regions.select(_feature(regions)), path).text(path)
+
+
+def write_feature_collection(regions: DataFrame, path: str, order: str) -> int:
+    """Write the features as one document in one file, and return its size in bytes.
+
+    This is for a map that a browser loads whole. All features are ready before the file is touched.
+    """
+    features = materialize(regions.select(order, _feature(regions).alias("feature")))
+    rows = enumerate(features.orderBy(order).toLocalIterator())
+    listed = ("," * bool(number) + row.feature for number, row in rows)
+    pieces = chain(['{"type":"FeatureCollection","features":['], listed, ["]}"])
+    return storage.write_text(regions.sparkSession, path, pieces)
+
+
+def _feature(regions: DataFrame) -> Column:
     properties = F.struct(*(name for name in regions.columns if name != "polygons"))
     geometry = F.expr(
         "if(size(polygons) = 1,"
         " to_json(struct('Polygon' AS type, polygons[0] AS coordinates)),"
         " to_json(struct('MultiPolygon' AS type, polygons AS coordinates)))"
     )
-    feature = F.format_string(
+    return F.format_string(
         '{"type":"Feature","properties":%s,"geometry":%s}',
         F.to_json(properties, KEEP_NULLS),
         geometry,
     )
-    replacing(regions.select(feature), path).text(path)

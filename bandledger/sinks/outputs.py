@@ -162,6 +162,20 @@ RELIABILITY_SUMMARY = Table(
     },
 )
 
+OFFER_HISTORY = Table(
+    "offer_history",
+    {
+        "location_id": LONG,
+        "provider_id": LONG,
+        "technology": INT,
+        "first_period": TEXT,
+        "last_period": TEXT,
+        "down_mbps": DOUBLE,
+        "up_mbps": DOUBLE,
+        "ended_by": TEXT,
+    },
+)
+
 INTEGRITY_REPORT = Table(
     "integrity_report",
     {

@@ -6,6 +6,7 @@ every part. Readers follow the newest commit and never see an unfinished update.
 """
 
 import json
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,16 +58,34 @@ class VersionedTable:
             return empty_frame(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that neither of the newest two commits lists, left by earlier runs.
+
+        A run removes only what it wrote itself. These are safe to delete while no run is going on.
+        """
+        used = set()
+        commits = storage.list_names(self._spark, storage.join(self._path, "_commits"))
+        for version in sorted(int(name) for name in commits if name.isdigit())[-2:]:
+            commit = json.loads(storage.read_text(self._spark, self._commit_path(version)))
+            used |= {f.split("/")[0] for of_part in commit["folders"].values() for f in of_part}
+        names = set(storage.list_names(self._spark, self._path)) - used
+        return [storage.join(self._path, n) for n in sorted(names) if re.match(r"v\d+-", n)]
+
     def put(self, version: int, rows: DataFrame, part: int = WHOLE) -> None:
         """Commit rows as the new content of one part."""
         folder = self._new_folder(version)
         rows.write.parquet(folder.path)
         self._commit(version, rows.schema, {part: folder.name}, dropped={part})
 
-    def append(self, version: int, rows: DataFrame, part_of: Column) -> None:
-        """Commit further rows, without a shuffle; ``part_of`` says where each belongs."""
+    def append(
+        self, version: int, rows: DataFrame, part_of: Column, superseding: Iterable[int] = ()
+    ) -> None:
+        """Commit further rows without a shuffle; ``part_of`` says where each belongs.
+
+        The earlier rows of the parts in ``superseding`` are left out from now on.
+        """
         written = self._write_parts(version, rows.withColumn("part", part_of))
-        self._commit(version, rows.schema, written, dropped=set())
+        self._commit(version, rows.schema, written, dropped=set(superseding))
 
     def replace(self, version: int, rows: DataFrame, part_of: Column, parts: Iterable[int]) -> None:
         """Commit rows in place of the given parts; ``part_of`` says where each belongs."""

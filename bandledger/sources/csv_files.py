@@ -2,53 +2,59 @@
 
 Spark binds the files of one scan by position, so it would silently swap reordered columns. Here
 tasks read each file's header line, and the files that share a header become one ordinary scan.
+
+A file in which a quoted field holds a line break cannot be entered in the middle, so one task cuts
+it into records. Either way a record ends at CR, LF or both, blank lines are skipped, and the fields
+go through the same parser.
 """
 
 import csv
 import io
-from collections import defaultdict
+import re
 from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bandledger import storage
-from bandledger.errors import MissingInputError
-from bandledger.operators.joins import lookup_join, union_all
-from bandledger.sources.files import as_table, list_files, literal_path
+from bandledger.errors import MissingInputError, SchemaError
+from bandledger.operators.joins import across_cores, lookup_join, union_all
+from bandledger.sources.files import FILE_PLACE, as_table, list_files, literal_path
 from bandledger.sources.schemas import TEXT, Table
 from bandledger.storage import open_in_task
 from bandledger.workspace import empty_frame, materialize, store
 
 CSV_PATTERN = "*.[cC][sS][vV]"
 
-# A file up to this size is read by one task. A larger one is split if its records allow.
-WHOLE_FILE_BYTES = 64 << 20
-
-
-class _Layout(NamedTuple):
-    headers: tuple[str, ...]
-    splittable: bool
+_OPTIONS = {"escape": '"', "mode": "FAILFAST", "timeZone": "UTC"}
+# A quoted field. Its group is empty if the line ends before the closing quote.
+_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+("?)'
 
 
-def read_csv(spark: SparkSession, root: str, table: Table, required: bool = True) -> DataFrame:
-    """Read a CSV file, or all of them below a folder, as one table.
+def read_csv(
+    spark: SparkSession, root: str, table: Table, required: bool = True, pattern: str = CSV_PATTERN
+) -> DataFrame:
+    """Read a CSV file, or all below a folder whose names match a pattern, as one table.
 
     A file that lacks a column gets the table's default for it; empty cells in other files stay
     null. Any other missing column or a value of the wrong type is an error, and so is a tree
     without CSV files if the table is ``required``. If no file has the table's ``row_number``
     column, rows are numbered by path and line.
     """
-    layouts = _find_layouts(spark, root)
+    layouts = _find_layouts(spark, root, pattern)
     if not layouts:
         if required:
             raise MissingInputError(f"No CSV file for {table.name} at {root}")
         return empty_frame(spark, table.schema)
 
-    scans = {paths[0]: _scan(spark, paths, layout, table) for layout, paths in layouts.items()}
+    alike: dict[tuple, list[Row]] = {}
+    for headers, line_breaks, files in layouts:
+        names = _column_names(headers, table, files[0].path)
+        alike.setdefault((names, line_breaks), []).extend(files)
+    scans = {files[0].path: _scan(spark, files, *layout, table) for layout, files in alike.items()}
     number = table.row_number
     if number not in table.columns or any(number in scan.columns for scan in scans.values()):
         return union_all(as_table(scan, table, path) for path, scan in scans.items())
@@ -60,62 +66,84 @@ def read_csv(spark: SparkSession, root: str, table: Table, required: bool = True
     return _renumbered(rows, number).select(*table.columns)
 
 
-def _find_layouts(spark: SparkSession, root: str) -> dict[_Layout, list[str]]:
+def _find_layouts(spark: SparkSession, root: str, pattern: str) -> list[Row]:
+    """The files, grouped by their headers and by whether a field spans lines."""
     if not storage.exists(spark, root):
-        return {}
-    files = (
-        list_files(spark, root, CSV_PATTERN)
-        .select("path", "uri", "length")
-        .mapInArrow(_with_headers, "path string, uri string, length long, headers array<string>")
+        return []
+    lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=pattern)
+    closers = F.regexp_extract_all("value", F.lit(_QUOTED_FIELD))
+    spanning = lines.where(F.col("value").contains('"') & F.array_contains(closers, "")).selectExpr(
+        "_metadata.file_path AS uri", "true AS line_breaks"
+    )
+    return (
+        list_files(spark, root, pattern)
+        .select("path", "uri")
+        .mapInArrow(_with_headers, "path string, uri string, headers array<string>")
         .where("size(headers) > 0")
+        .join(spanning.distinct(), "uri", "left")
+        .groupBy("headers", "line_breaks")
+        .agg(F.expr("sort_array(collect_list(struct(path, uri))) AS files"))
         .collect()
     )
-    large = {file.uri: file.path for file in files if file.length > WHOLE_FILE_BYTES}
-    splittable = set(large) - _files_with_quoted_line_breaks(spark, list(large.values()))
-    layouts = defaultdict(list)
-    for file in files:
-        layouts[_Layout(tuple(file.headers), file.uri in splittable)].append(file.path)
-    return layouts
 
 
-def _with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def headers(uri: str) -> list[str]:
-        with io.TextIOWrapper(open_in_task(uri), "utf-8-sig", "replace", newline="") as text:
-            return next(filter(None, csv.reader(text)), [])
+def _records(uri: str) -> Iterator[str]:
+    """The text of each record of a file, the header first."""
+    quoted_fields, held = re.compile(_QUOTED_FIELD).findall, []
+    with io.TextIOWrapper(open_in_task(uri), "utf-8-sig", "replace", newline="") as lines:
+        for line in lines:
+            still_open = "" in quoted_fields('"' + line if held else line)
+            held.append(line)
+            if not still_open:
+                record, held = "".join(held).rstrip("\r\n"), []
+                if record.strip(" \t"):
+                    yield record
+    if held:
+        raise ValueError(f"{uri} ends inside a quoted field")
 
+
+def _with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [headers(uri) for uri in batch["uri"].to_pylist()]
+        found = [next(csv.reader(_records(uri)), []) for uri in batch["uri"].to_pylist()]
         yield batch.append_column("headers", pa.array(found, pa.list_(pa.string())))
 
 
-def _files_with_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> set[str]:
-    """A line with an odd number of quotes ends inside a field, where a file cannot be split."""
-    if not paths:
-        return set()
-    broken = (
-        spark.read.text([literal_path(path) for path in paths])
-        .where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
-        .select("_metadata.file_path")
-        .distinct()
-    )
-    return {row.file_path for row in broken.collect()}
+def _split_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        records = islice(_records(file["uri"]), 1, None)
+        while some := list(islice(records, 10_000)):
+            yield pa.record_batch({"record": some, "_file": pa.repeat(file["path"], len(some))})
+
+
+def _column_names(headers: list[str], table: Table, path: str) -> tuple[str, ...]:
+    if not table.by_position:
+        return tuple(table.standard_names(headers))
+    if len(headers) != len(table.by_position):
+        raise SchemaError(f"{path} must have the columns {', '.join(table.by_position)}")
+    return table.by_position
 
 
-def _scan(spark: SparkSession, paths: list[str], layout: _Layout, table: Table) -> DataFrame:
-    names = table.standard_names(list(layout.headers))
+def _scan(
+    spark: SparkSession, files: list[Row], names: tuple[str, ...], line_breaks: bool, table: Table
+) -> DataFrame:
+    """The fields of some like files, and the ``_file`` and ``_block`` of each row."""
     fields = [
         T.StructField(name, table.columns[name])
         if name in table.columns and name not in names[:position]
         else T.StructField(f"_unused{position}", TEXT)
         for position, name in enumerate(names)
     ]
-    return spark.read.option("timeZone", "UTC").csv(
-        [literal_path(path) for path in paths],
-        T.StructType(fields),
-        header=True,
-        escape='"',
-        multiLine=not layout.splittable,
-        mode="FAILFAST",
+    schema = T.StructType(fields)
+    if not line_breaks:
+        paths = [literal_path(file.path) for file in files]
+        scan = spark.read.options(**_OPTIONS).csv(paths, schema, header=True)
+        return scan.selectExpr("*", *FILE_PLACE)
+    listed = spark.createDataFrame(pa.Table.from_pylist([file.asDict() for file in files]))
+    return (
+        across_cores(listed, "uri")
+        .mapInArrow(_split_records, "record string, _file string")
+        .withColumn("record", F.from_csv("record", schema.toDDL(), _OPTIONS))
+        .selectExpr("record.*", "_file", "0L AS _block")
     )
 
 

@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from bandledger.operators.checks import require_columns
 from bandledger.sources.schemas import Table
 
+# SQL over a file scan for where a row comes from.
+FILE_PLACE = (
+    "url_decode(replace(_metadata.file_path, '+', '%2B')) AS _file",
+    "_metadata.file_block_start AS _block",
+)
+
 
 def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """The data files at or below a path, as ``(path, uri, length, modified)``. None is opened."""
@@ -27,9 +33,8 @@ def as_table(scan: DataFrame, table: Table, source: str, keep: Sequence[str] = (
     names = table.standard_names(scan.columns)
     values = {name: _stored_value(*typed) for name, typed in zip(names, scan.dtypes)}
     require_columns([*values, *table.defaults], table.columns, source)
-    if keep or not values.keys() >= table.columns.keys():
-        path = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS _file"
-        scan = scan.selectExpr("*", path, "_metadata.file_block_start AS _block")
+    if "_file" not in scan.columns and not values.keys() >= table.columns.keys():
+        scan = scan.selectExpr("*", *FILE_PLACE)
     typed = (
         f"CAST({values.get(name) or table.defaults[name]} AS {kind.simpleString()}) AS {name}"
         for name, kind in table.columns.items()

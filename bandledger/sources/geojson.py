@@ -1,5 +1,6 @@
-"""GeoJSON, either one feature per line or a whole feature collection."""
+"""GeoJSON, either one feature per line or a whole feature collection, whatever the file's name."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,19 @@ from pyspark.sql import types as T
 from bandledger.functions.labels import not_in
 from bandledger.sources.schemas import BOUNDARIES, POLYGONS, TEXT, Table
 
-# Paths with these endings hold one feature per line. Any other file is a single JSON document.
-LINE_SUFFIXES = (".geojsonl", ".jsonl", ".ndjson")
+log = logging.getLogger(__name__)
+
+GEOMETRY = ("geometry_type", "coordinates_json", "polygons")
+
+# White space, the byte order mark, and the record separator of GeoJSON text sequences.
+_PADDING = " \t\r\n\ufeff\x1e"
+_STRICT = {"mode": "FAILFAST"}
 
 
 def read_features(spark: SparkSession, path: str, properties: Table) -> DataFrame:
-    """One row per feature: its typed properties, and its geometry as ``polygons``.
+    """One row per feature: its typed properties, and the ``GEOMETRY`` columns.
 
-    A Polygon becomes a list of one polygon; any geometry other than a MultiPolygon gives null.
+    In ``polygons`` a Polygon is a list of one, and any geometry other than a MultiPolygon is null.
     """
     known = properties.schema
     for variant, name in properties.aliases.items():
@@ -27,9 +33,12 @@ def read_features(spark: SparkSession, path: str, properties: Table) -> DataFram
     feature = T.StructType().add("properties", known).add("geometry", geometry)
     document = T.StructType([*feature, T.StructField("features", T.ArrayType(feature))])
 
-    per_line = str(path).rstrip("/").endswith(LINE_SUFFIXES)
-    features = spark.read.json(path, document, multiLine=not per_line, mode="FAILFAST").selectExpr(
-        "inline(coalesce(features, array(struct(properties, geometry))))"
+    # Within brackets, anything after the first value is an error instead of being ignored.
+    bracketed = F.concat(F.lit("["), "json", F.lit("]"))
+    features = (
+        _documents(spark, path)
+        .select(F.inline(F.from_json(bracketed, T.ArrayType(document), _STRICT)))
+        .selectExpr("inline(coalesce(features, array(struct(properties, geometry))))")
     )
     coordinates = F.expr(
         "CASE geometry.type WHEN 'MultiPolygon' THEN geometry.coordinates"
@@ -38,19 +47,36 @@ def read_features(spark: SparkSession, path: str, properties: Table) -> DataFram
 
     def value_of(name: str):
         spellings = [name, *(v for v, proper in properties.aliases.items() if proper == name)]
-        return F.coalesce(*(F.col("properties")[spelling] for spelling in spellings)).alias(name)
+        return F.coalesce(*(F.col("properties")[spelling] for spelling in spellings))
 
-    polygons = F.from_json(coordinates, POLYGONS, {"mode": "FAILFAST"})
-    return features.select(*map(value_of, properties.columns), polygons.alias("polygons"))
+    shape = ["geometry.type", "geometry.coordinates", F.from_json(coordinates, POLYGONS, _STRICT)]
+    described = features.select(*map(value_of, properties.columns), *shape)
+    return described.toDF(*properties.columns, *GEOMETRY)
 
 
 def read_boundaries(
     spark: SparkSession, path: str, allow: Sequence[str] | None = None, deny: Sequence[str] = ()
 ) -> DataFrame:
-    """State outlines with their code and name, under an allow list, a deny list or both."""
+    """State outlines with their code and name, under an allow list, a deny list or both.
+
+    Features that are no outlines, such as points, are left out with a warning.
+    """
     outlines = read_features(spark, path, BOUNDARIES.only("state_usps", "state_name"))
     if allow is not None:
         outlines = outlines.where(F.col("state_usps").isin(*allow))
     if deny:
         outlines = outlines.where(not_in("state_usps", deny))
-    return outlines.where("polygons IS NOT NULL")
+    if others := outlines.where("polygons IS NULL").count():
+        log.warning("%d features of %s are not polygons and are left out", others, path)
+    return outlines.where("polygons IS NOT NULL").select(*BOUNDARIES.columns)
+
+
+def _documents(spark: SparkSession, path: str) -> DataFrame:
+    """Each line of the files in which every line is an object, and the whole of any other file."""
+    text = F.btrim("value", F.lit(_PADDING)).alias("json")
+    file = F.col("_metadata.file_path")
+    lines = spark.read.text(path).where(text != "")
+    fragments = lines.where(~(text.startswith("{") & text.endswith("}")))
+    laid_out = [name for (name,) in fragments.select(file).distinct().collect()]
+    whole = spark.read.text(path, wholetext=True).where(file.isin(laid_out))
+    return lines.where(~file.isin(laid_out)).select(text).union(whole.select(text))

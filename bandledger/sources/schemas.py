@@ -21,7 +21,8 @@ class Table:
 
     ``aliases`` maps a variant header to its column. ``defaults`` has SQL, over a file's path
     ``_file``, for the columns that a file may lack. ``row_number`` is a column that stands for file
-    order; CSV files may leave it out.
+    order; CSV files may leave it out. ``by_position`` names the columns of CSV files whose headers
+    mean nothing. A table kept ``in_pieces`` has several writers, each with a folder of its own.
     """
 
     name: str
@@ -29,6 +30,8 @@ class Table:
     aliases: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     row_number: str | None = None
+    by_position: tuple[str, ...] = ()
+    in_pieces: bool = False
 
     @property
     def schema(self) -> T.StructType:
@@ -69,6 +72,10 @@ AVAILABILITY = Table(
     },
 )
 
+EARLIER_AVAILABILITY = Table(
+    "earlier_availability", {**AVAILABILITY.columns, "filing_period": TEXT}
+)
+
 # What the coverage summary needs of a filing.
 FILED_OFFERS = AVAILABILITY.only(
     "state_usps",
@@ -178,6 +185,28 @@ VERIFICATION_SHEETS = Table(
     row_number="figure_id",
 )
 
+INCOME_SERIES = Table(
+    "income_series",
+    STATE_FIGURES.only("figure_id", "source_name", "date_text", "value_text").columns,
+    defaults={"source_name": "regexp_extract(_file, '([^/]*)[.][^./]*$')"},
+    row_number="figure_id",
+    by_position=("date_text", "value_text"),
+)
+
+AGENCY_OVERVIEWS = Table(
+    "agency_overviews",
+    {
+        "overview_id": LONG,
+        "state_usps": TEXT,
+        "fiber_locations": LONG,
+        "cable_locations": LONG,
+        "wireless_locations": LONG,
+        "leo_locations": LONG,
+        "other_locations": LONG,
+    },
+    row_number="overview_id",
+)
+
 PROJECTS = Table(
     "projects",
     {"project_id": TEXT, "state_usps": TEXT, "project_type": TEXT, "bead_support": DOUBLE},
@@ -229,6 +258,7 @@ SAMPLES = Table(
     },
     aliases={"label": "link_label", "probe_id": "sample_id"},
     row_number="sample_id",
+    in_pieces=True,
 )
 
 PROBE_LOG = Table(

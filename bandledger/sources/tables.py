@@ -1,36 +1,44 @@
 """Finding and reading the tables of an input folder."""
 
-import os
 from dataclasses import replace
 
-import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
 
 from bandledger import storage
-from bandledger.errors import MissingInputError
+from bandledger.errors import JobError, MissingInputError
+from bandledger.operators.joins import union_all
 from bandledger.sources.csv_files import read_csv
-from bandledger.sources.files import as_table, list_files
+from bandledger.sources.files import as_table, list_files, literal_path
 from bandledger.sources.geojson import read_boundaries
 from bandledger.sources.schemas import Table
 
-# In order of preference. Each may be a file or a folder; a bare folder holds Parquet.
+# Each may be a file or a folder; a bare folder holds Parquet.
 SUFFIXES = (".parquet", ".csv", ".geojson", ".geojsonl", "")
 
+# Up to this many groups of files get a scan each, with what their paths say as constants.
+CONSTANT_SCANS = 256
 
-def table_path(spark: SparkSession, folder: str, table: Table) -> str:
-    """Where a table lies in an input folder."""
-    for suffix in SUFFIXES:
-        path = storage.join(folder, table.name + suffix)
-        if storage.exists(spark, path):
-            return path
-    raise MissingInputError(f"No table {table.name} in {folder}")
+
+def table_paths(spark: SparkSession, folder: str, table: Table) -> list[str]:
+    """Where a table lies in an input folder. Only one kept ``in_pieces`` may be there twice."""
+    candidates = (storage.join(folder, table.name + suffix) for suffix in SUFFIXES)
+    paths = [path for path in candidates if storage.exists(spark, path)]
+    if not paths:
+        raise MissingInputError(f"No table {table.name} in {folder}")
+    if len(paths) > 1 and not table.in_pieces:
+        raise JobError(f"{table.name} could be {' or '.join(paths)}; keep only one of them")
+    return paths
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read a table with its declared names and types. A missing column is an error."""
-    path = table_path(spark, folder, table)
+    return union_all(read_path(spark, path, table) for path in table_paths(spark, folder, table))
+
+
+def read_path(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read a file or folder of CSV, GeoJSON or Parquet as a table."""
     if path.endswith(".csv"):
         return read_csv(spark, path, table)
     if path.endswith((".geojson", ".geojsonl")):
@@ -44,25 +52,33 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     Such a table must have all its columns. Only loose files in plain subfolders may leave some to
     their paths.
     """
-    if _is_local_file_as_declared(path, table):
-        return spark.read.schema(table.schema).parquet(path)
     try:
-        scan, table = spark.read.parquet(path), replace(table, defaults={})
+        scan = spark.read.parquet(path)
     except AnalysisException as failure:
         if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        if list_files(spark, path).isEmpty():
-            raise MissingInputError(f"No files for {table.name} in {path}") from None
-        scan = spark.read.parquet(path, recursiveFileLookup=True)
-    return as_table(scan, table, path)
-
-
-def _is_local_file_as_declared(path: str, table: Table) -> bool:
-    """Whether a local file's footer confirms the columns; Spark would start a job to read it."""
-    if not os.path.isfile(path):
-        return False
-    stored = {field.name: field.type for field in pq.read_schema(path)}
-    return all(stored.get(field.name) == field.type for field in to_arrow_schema(table.schema))
+        return _read_loose_files(spark, path, table)
+    return as_table(scan, replace(table, defaults={}), path)
+
+
+def _read_loose_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Work out what a path says once per file instead of once per row."""
+    files = list_files(spark, path).withColumnRenamed("path", "_file")
+    if files.isEmpty():
+        raise MissingInputError(f"No files for {table.name} in {path}")
+    scan = spark.read.parquet(path, recursiveFileLookup=True)
+    stored = table.standard_names(scan.columns)
+    implied = [name for name in table.columns if name in table.defaults and name not in stored]
+    alike = files.groupBy(*(F.expr(table.defaults[name]) for name in implied))
+    groups = alike.agg(F.collect_list("_file")).collect() if implied else []
+    if not 0 < len(groups) <= CONSTANT_SCANS:
+        return as_table(scan, table, path)
+
+    def scan_of(values: list, paths: list[str]) -> DataFrame:
+        rows = spark.read.schema(scan.schema).parquet(*map(literal_path, paths))
+        return rows.withColumns(dict(zip(implied, map(F.lit, values))))
+
+    return as_table(union_all(scan_of(values, paths) for *values, paths in groups), table, path)
 
 
 def read_arrivals(

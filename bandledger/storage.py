@@ -1,10 +1,11 @@
 """Folder operations on whichever file system a path names (local, HDFS, an object store).
 
-Only names and small control files pass through here. Rows are always read and written by Spark.
+Only names, control files and the state map pass through here. Tables are read and written by Spark.
 """
 
 import re
 import uuid
+from collections.abc import Iterable
 from urllib.parse import quote
 
 from pyarrow import NativeFile
@@ -76,6 +77,18 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def write_text(spark: SparkSession, path: str, pieces: Iterable[str]) -> int:
+    """Write a single published file, in place of any earlier edition. Returns its size."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, True)
+    try:
+        for piece in pieces:
+            stream.write(piece.encode())
+        return stream.getPos()
+    finally:
+        stream.close()
+
+
 class OwnFolder:
     """A uniquely named folder made by this run: the only kind the library ever removes."""
 

@@ -3,15 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandledger import storage
+from bandledger.errors import MissingInputError
 from bandledger.functions.periods import epoch_day
 from bandledger.operators.joins import lookup_join
 from bandledger.plans import link_activity
 from bandledger.plans.probes import collapse_deliveries, parse_probes
-from bandledger.plans.reliability import LINK, profile_links
+from bandledger.plans.reliability import LINK, merge_tallies, profile_tallies, tally_readings
 from bandledger.sinks.outputs import RELIABILITY_SUMMARY
 from bandledger.sinks.versioned import VersionedTable
-from bandledger.streaming.merging import fold_stream, requiring, run_batches, run_stream
+from bandledger.streaming.merging import (
+    fold_stream,
+    no_rows_of,
+    own_parts,
+    parts_in,
+    requiring,
+    run_batches,
+    run_stream,
+)
 from bandledger.workspace import store
 
 # Tables with a row per connection are divided into this many parts. It is fixed for their life.
@@ -72,12 +80,23 @@ def track_status(samples: DataFrame, folder: str, interval: str | None = None) -
 def track_trouble(samples: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Keep each connection's packet-loss sessions. A late reading may join two stored ones.
 
-    Sessions are stored by the day they end. A reading can only touch one that ends later, or less
-    than the gap before, so days further back are left alone.
+    Sessions are stored by the day they end. A batch rewrites its own days, and those with a session
+    that one of its readings may join.
     """
 
-    def from_day_before(batch_days: set[int], stored_days: set[int]) -> set[int]:
-        return {day for day in stored_days if batch_days and day >= min(batch_days) - 1}
+    def within_reach(readings: DataFrame, table: VersionedTable, day: Column) -> set[int]:
+        spans = store(
+            readings.groupBy(LINK, day.alias("day")).agg(
+                (F.min("start_ts") - link_activity.TROUBLE_GAP_SECONDS).alias("earliest"),
+                (F.max("end_ts") + link_activity.TROUBLE_GAP_SECONDS).alias("latest"),
+            ),
+            days=F.collect_set("day"),
+        )
+        if not (days := set(spans.measures["days"])):
+            return days
+        later = table.read(stored for stored in table.parts if stored >= min(days) - 1)
+        near = lookup_join(later, spans, [LINK]).where("end_ts >= earliest AND start_ts <= latest")
+        return days | parts_in(near, day)
 
     return fold_stream(
         _checked(samples),
@@ -86,28 +105,35 @@ def track_trouble(samples: DataFrame, folder: str, interval: str | None = None)
         link_activity.merge_trouble,
         epoch_day("end_ts"),
         interval,
-        affected=from_day_before,
+        affected=within_reach,
     )
 
 
-def track_profiles(samples: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
+def track_profiles(
+    samples: DataFrame, folder: str, state_folder: str, interval: str | None = None
+) -> DataFrame:
     """Keep each connection's reliability profile.
 
-    An exact median cannot be updated from the previous one, so the samples are logged beside the
-    table, and the connections that a batch touches are profiled again from that log.
+    An exact median cannot be updated from the previous one. The state is therefore how often each
+    connection has shown each value of each metric, which adds up across batches and grows with the
+    distinct values instead of the samples. No sample is stored or read twice.
     """
-    spark = samples.sparkSession
-    log = VersionedTable(spark, storage.join(folder, "log"))
+    spark, part = samples.sparkSession, _link_part()
+    schema = merge_tallies(tally_readings(no_rows_of(samples))).schema
+    tallies = VersionedTable(spark, state_folder, schema)
     profiles = VersionedTable(spark, folder, RELIABILITY_SUMMARY.schema)
+    if profiles.version > tallies.version:
+        raise MissingInputError(f"The state of {folder} is not in {state_folder}")
 
     def update(batch: DataFrame, number: int) -> None:
-        if number > log.version:
-            log.put(number, batch.drop("sample_id"), part=number)
+        if number > tallies.version:
+            parts = own_parts(batch, tallies, part) if tallies.parts else set()
+            both = tallies.read(parts).unionByName(tally_readings(batch))
+            tallies.replace(number, merge_tallies(both), part, parts)
         if number > profiles.version:
-            touched = store(log.read([number]).select(LINK).distinct())
-            fresh = profile_links(lookup_join(log.read(), touched, [LINK], "left_semi"))
-            kept = lookup_join(profiles.read(), touched, [LINK], "left_anti")
-            profiles.put(number, kept.unionByName(fresh))
+            touched = tallies.changed_parts
+            kept = profiles.read().where(~part.isin(list(touched)))
+            profiles.put(number, kept.unionByName(profile_tallies(tallies.read(touched))))
 
     run_batches(_checked(samples), update, folder, interval)
     return profiles.read()

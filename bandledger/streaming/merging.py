@@ -50,6 +50,11 @@ def parts_in(rows: DataFrame, part_of: Column) -> set[int]:
     return {part for (part,) in rows.select(part_of).distinct().collect()}
 
 
+def own_parts(entries: DataFrame, table: VersionedTable, part_of: Column) -> set[int]:
+    """The stored parts that some entries fall into."""
+    return parts_in(entries, part_of) & table.parts
+
+
 def fold_stream(
     stream: DataFrame,
     folder: str,
@@ -57,14 +62,13 @@ def fold_stream(
     merge: Step,
     part_of: Column,
     interval: str | None,
-    affected: Callable[[set[int], set[int]], set[int]] = set.intersection,
+    affected: Callable[[DataFrame, VersionedTable, Column], set[int]] = own_parts,
 ) -> DataFrame:
     """Keep ``merge(as_entries(all rows so far))`` stored, without rereading earlier batches.
 
     ``as_entries`` shapes input rows like table rows and ``merge`` combines those that belong
     together; it must give the same result however its input is batched. Only the stored parts that
-    a batch affects are read and rewritten. ``affected`` picks them, given the batch's own parts and
-    all stored ones.
+    a batch affects are read and rewritten. ``affected`` picks them.
     """
     schema = merge(as_entries(no_rows_of(stream))).schema
     table = VersionedTable(stream.sparkSession, folder, schema)
@@ -73,7 +77,7 @@ def fold_stream(
         if number <= table.version:
             return
         entries = as_entries(batch)
-        parts = affected(parts_in(entries, part_of), table.parts) if table.parts else set()
+        parts = affected(entries, table, part_of) if table.parts else set()
         table.replace(number, merge(table.read(parts).unionByName(entries)), part_of, parts)
 
     run_batches(stream, fold, folder, interval)

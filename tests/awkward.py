@@ -8,6 +8,8 @@ import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from bandledger import codes
 from bandledger.sources import schemas
 from tests.building import box, write_table
@@ -171,6 +173,18 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     ]
     write_table(folder, schemas.SPEED_TILES, tiles)
 
+    refiled = pq.read_table(folder / "availability.parquet").to_pylist()
+    earlier = [
+        offer | {"filing_period": period} | chance.choice([{}, {}, {speed: chance.choice(SPEEDS)}])
+        for period in ("2024-12", "2025-06", "2025-06", "2019-06")
+        for speed in ("max_advertised_download_speed", "max_advertised_upload_speed")
+        for offer in chance.sample(refiled, 200)
+    ]
+    closed = [offer | {"location_id": offer["location_id"] + 7} for offer in earlier[::9]]
+    write_table(folder, schemas.EARLIER_AVAILABILITY, earlier + closed)
+    counts = dict.fromkeys(list(schemas.AGENCY_OVERVIEWS.columns)[2:], [None, 0, 0, 1, 30])
+    draw(schemas.AGENCY_OVERVIEWS, 12, state_usps=STATES, **counts)
+
     outlines = [
         {"state_usps": state, "state_name": f'État "{state}"', "polygons": polygons}
         for state, polygons in OUTLINES.items()

@@ -24,7 +24,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def tables_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 import pytest
 
 from bandledger.errors import SchemaError
+from bandledger.jobs import reporting
 from bandledger.operators import checks
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -59,3 +60,10 @@ def test_required_members(rows):
 def test_missing_columns_are_named():
     with pytest.raises(SchemaError, match="prices lacks required columns: b, c"):
         checks.require_columns(["a"], ["c", "a", "b"], "prices")
+
+
+def test_a_long_report_says_how_much_it_leaves_out(rows, monkeypatch):
+    assert reporting.named_values(rows, "k") == "'a', 'b', 'c'"
+    monkeypatch.setattr(reporting, "NAMED_VALUES", 1)
+    assert reporting.named_values(rows, "k") == "'a' and 2 more"
+    assert reporting.value_counts(rows, "k") == {"a": 2, "2 other values": 2}

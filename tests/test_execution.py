@@ -6,10 +6,14 @@ import pytest
 
 from bandledger.functions.periods import Quarter
 from bandledger.jobs import findings, locations, speeds
-from bandledger.plans import coverage
+from bandledger.plans import coverage, filings
+from bandledger.plans.locations import grade_locations
 from bandledger.plans.releases import Release, in_releases
+from bandledger.plans.speeds import locate_tiles
+from bandledger.sinks.files import append_new, not_yet_stored
 from bandledger.sources.schemas import AVAILABILITY, FILED_OFFERS, SPEED_TILES
 from bandledger.sources.tables import read_table
+from tests.building import write_table
 
 
 @pytest.fixture
@@ -37,13 +41,15 @@ def test_filings_are_pruned_and_counted_before_their_only_shuffle(spark, data_di
 
 
 def test_a_location_status_alone_needs_one_narrow_scan_and_no_sort(spark, data_dir, plan_of):
-    plan = plan_of(locations.location_service_status(spark, data_dir).select("service_status"))
+    graded = grade_locations(read_table(spark, data_dir, AVAILABILITY))
+    plan = plan_of(graded.select("service_status"))
     assert columns_read(plan) == [{"location_id", "technology", coverage.DOWN, coverage.UP}]
     assert "Sort" not in plan
 
 
 def test_tiles_find_their_state_without_a_shuffle(spark, data_dir, plan_of):
-    plan = plan_of(speeds.tile_states(spark, data_dir))
+    tiles = read_table(spark, data_dir, SPEED_TILES)
+    plan = plan_of(locate_tiles(tiles, speeds.index_states(spark, data_dir)))
     assert shuffles(plan) == 0 and "BroadcastHashJoin" in plan
 
 
@@ -56,5 +62,35 @@ def test_choosing_a_release_prunes_folders(spark, data_dir, tmp_path, plan_of):
 
 
 @pytest.mark.parametrize("job", [findings.affordability, findings.compare_states])
-def test_grid_reports_use_no_product_join(spark, data_dir, plan_of, job):
-    assert not re.search("CartesianProduct|NestedLoop", plan_of(job(spark, data_dir)))
+def test_grid_reports_send_their_short_side_as_one_array(spark, data_dir, plan_of, job):
+    plan = plan_of(job(spark, data_dir))
+    assert "Subquery" in plan and not re.search("CartesianProduct|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("job", [locations.location_service_status, locations.county_competition])
+def test_locations_come_from_one_scan_without_a_join(spark, data_dir, plan_of, job):
+    plan = plan_of(job(spark, data_dir))
+    assert len(columns_read(plan)) == 1 and "Join" not in plan
+
+
+def test_two_filings_are_compared_with_two_shuffles_and_no_join(spark, data_dir, plan_of):
+    filing = read_table(spark, data_dir, AVAILABILITY)
+    plan = plan_of(filings.changed_offers(filing, filing))
+    assert len(columns_read(plan)) == shuffles(plan) == 2 and "Join" not in plan
+
+
+def test_a_release_in_a_file_name_is_not_parsed_per_row(spark, tmp_path, plan_of):
+    for day in ("2026-04-01", "2026-07-01"):
+        write_table(tmp_path / "speed_tiles/fixed", SPEED_TILES.only("tests"), [{}], f"{day}_tiles")
+    table = SPEED_TILES.only("tests", "network_type", "data_year", "data_quarter")
+    wanted = in_releases([Release("fixed", Quarter(2026, 3))])
+    plan = plan_of(read_table(spark, str(tmp_path), table).where(wanted))
+    assert "regexp" not in plan and len(columns_read(plan)) == 1
+
+
+def test_an_append_reads_only_the_days_that_arrive(spark, out, plan_of):
+    rows = spark.range(30).selectExpr("id", "int(id div 10) AS day")
+    append_new(rows, out, "log", ["id"], by="day")
+    stored = spark.read.parquet(f"{out}/log.parquet")
+    plan = plan_of(not_yet_stored(rows.where("day = 2"), stored, ["id"], by="day"))
+    assert re.search(r"PartitionFilters: .*day#\d+ = 2", plan)

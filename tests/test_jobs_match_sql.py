@@ -3,6 +3,8 @@
 import pytest
 
 from bandledger.jobs import (
+    filings,
+    filings_sql,
     findings,
     findings_sql,
     institutions,
@@ -30,6 +32,8 @@ STATED = {
     market.state_provider_plans: market_sql.STATE_PROVIDER_PLANS,
     market.cost_comparison: market_sql.COST_COMPARISON,
     market.state_income: market_sql.STATE_INCOME,
+    filings.filing_changes: filings_sql.FILING_CHANGES,
+    filings.offer_history: filings_sql.OFFER_HISTORY,
     findings.technology_cost_ratio: findings_sql.TECHNOLOGY_COST_RATIO,
     findings.speed_threshold: findings_sql.SPEED_THRESHOLD,
     findings.premium_over_wired: findings_sql.PREMIUM_OVER_WIRED,
@@ -68,6 +72,7 @@ STATED = {
     subsidy.provisional_awards: subsidy_sql.PROVISIONAL_AWARDS,
     subsidy.award_comparison: subsidy_sql.AWARD_COMPARISON,
     subsidy.subsidy_reconciliation: subsidy_sql.SUBSIDY_RECONCILIATION,
+    subsidy.agency_mix_comparison: subsidy_sql.AGENCY_MIX_COMPARISON,
     subsidy.source_agreement: subsidy_sql.SOURCE_AGREEMENT,
     subsidy.unfunded_by_state_reason: subsidy_sql.UNFUNDED_BY_STATE_REASON,
     subsidy.unfunded_national: subsidy_sql.UNFUNDED_NATIONAL,
@@ -88,7 +93,7 @@ STATED = {
     quality.check_market_tables: quality_sql.CHECK_MARKET_TABLES,
     quality.check_price_inputs: quality_sql.CHECK_PRICE_INPUTS,
     quality.check_state_layers: quality_sql.CHECK_STATE_LAYERS,
-    quality.check_award_figures: quality_sql.CHECK_AWARD_FIGURES,
+    quality.check_price_basis: quality_sql.CHECK_PRICE_BASIS,
     quality.check_subsidy_keys: quality_sql.CHECK_SUBSIDY_KEYS,
     quality.state_key_gaps: quality_sql.STATE_KEY_GAPS,
     quality.availability_quarantine: quality_sql.AVAILABILITY_QUARANTINE,

@@ -1,6 +1,5 @@
 import pytest
 
-from bandledger.errors import JobError
 from bandledger.operators import joins
 from bandledger.operators.allocation import child_shares
 from bandledger.operators.selection import first_per_key, holder_of_greatest, holder_of_least
@@ -59,13 +58,16 @@ def test_the_first_tier_wins_even_with_a_null(spark):
     assert_rows(merged, [(1, None, "best"), (2, 20, "next"), (3, None, None)])
 
 
-def test_pairing_refuses_a_long_list_instead_of_cutting_it(spark, monkeypatch):
+@pytest.mark.parametrize("entries", [0, 3, 10])
+def test_pairing_is_whole_however_long_the_list(spark, monkeypatch, no_broadcast, entries):
     monkeypatch.setattr(joins, "PAIRED_ROWS", 3)
-    rows = frame(spark, "plan string", [("a",), ("b",)])
-    assert joins.with_each_of(rows, spark.range(3)).count() == 6
-    assert joins.with_each_of(rows, spark.range(0)).count() == 0
-    with pytest.raises(JobError, match="More than 3"):
-        joins.with_each_of(rows, spark.range(4))
+    paired = joins.with_each_of(frame(spark, "plan string", ["a", "b"]), spark.range(entries))
+    assert_rows(paired, [(plan, entry) for plan in "ab" for entry in range(entries)])
+
+
+def test_thinning_keeps_every_wanted_row_and_few_others(spark):
+    kept = rows_of(joins.likely_among(spark.range(50_000), spark.range(0, 50_000, 100), "id"))
+    assert set(kept) >= {(n,) for n in range(0, 50_000, 100)} and len(kept) < 510
 
 
 def test_ties_are_settled_by_the_order_given_not_by_partitioning(spark):

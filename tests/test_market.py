@@ -162,10 +162,10 @@ def test_income_is_published_with_its_years(spark, data_dir, out, caplog):
 def test_quarantine_splits_the_input_without_loss(spark, awkward_dir, out):
     for _ in range(2):
         report = quality.availability_quarantine(spark, awkward_dir, out)
-    accepted = spark.read.parquet(f"{out}/accepted_availability.parquet")
-    rejected = spark.read.parquet(f"{out}/quarantined_availability.parquet")
+    accepted = spark.read.parquet(f"{out}/screened_availability.parquet/verdict=accepted")
+    rejected = spark.read.parquet(f"{out}/screened_availability.parquet/verdict=quarantined")
     assert_rows(
-        accepted.union(rejected.select(*accepted.columns)),
+        accepted.union(rejected).drop(*coverage.FAULTS),
         rows_of(run_sql(awkward_dir, "FROM availability")),
     )
     faulty = rejected.where(coverage.has_fault()).count()

@@ -1,9 +1,12 @@
 """Held-out accuracy of each model, and that held-out answers never reach it."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bandledger.errors import JobError
 from bandledger.jobs import locations, models, subsidy
 from bandledger.models.institution_type import predict_types
 from bandledger.models.link_segments import MEDIANS, segment_links
@@ -121,6 +124,14 @@ def test_equal_connections_share_a_segment(spark, distinct):
     assert sorted(set(found)) == list(enumerate(sorted(set(speeds))))
 
 
+def test_connections_without_kinds_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("bandledger.models.link_segments.MAX_STARTS", 2)
+    corners = [(str(corner), *corner) for corner in product((1.0, 9.0), repeat=4)]
+    columns = "link_label download_mbps upload_mbps latency_avg_ms latency_jitter_ms"
+    with pytest.raises(JobError, match="No 5 segments"):
+        segment_links(table_of(spark, schemas.SAMPLES, columns, *corners))
+
+
 def test_models_without_training_rows_still_predict(spark):
     held_out = ("5", "AL", 9.0)
     projects = table_of(spark, schemas.PROJECTS, "project_id state_usps bead_support", held_out)

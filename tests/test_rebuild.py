@@ -7,11 +7,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from bandledger.errors import SchemaError
+from bandledger.errors import SchemaError, WithheldOutputError
 from bandledger.jobs import quality, quality_sql, rebuild, rebuild_sql, site, site_sql, subsidy_sql
 from bandledger.sinks import outputs
 from bandledger.sinks.files import read_published
-from bandledger.sources.schemas import SAMPLES
+from bandledger.sources.schemas import PRICE_PLANS, SAMPLES
 from tests.building import published_json, write_table
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 
@@ -20,13 +20,14 @@ from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 def built(spark, awkward_dir, tmp_path_factory):
     inputs = shutil.copytree(awkward_dir, tmp_path_factory.mktemp("rebuild") / "inputs")
     out = str(inputs.parent / "published")
-    return str(inputs), out, rebuild.full_rebuild(spark, str(inputs), out)
+    return str(inputs), out, rebuild.full_rebuild(spark, str(inputs), out, lenient=True)
 
 
-def rebuilt_outputs(spark, inputs, out, caplog) -> list[str]:
+def rebuilt_outputs(spark, inputs, out, caplog, **options) -> list[str]:
     caplog.clear()
     with caplog.at_level("INFO", "bandledger"):
-        assert_matches_sql(rebuild.full_rebuild(spark, inputs, out), inputs, rebuild_sql.MANIFEST)
+        manifest = rebuild.full_rebuild(spark, inputs, out, lenient=True, **options)
+    assert_matches_sql(manifest, inputs, rebuild_sql.MANIFEST)
     return [text.split()[1] for text in caplog.messages if text.startswith("Building")]
 
 
@@ -52,6 +53,8 @@ def test_failed_checks_are_stored_and_do_not_stop_the_run(spark, built):
         quality_sql.CHECK_PRICE_INPUTS,
         quality_sql.CHECK_STATE_LAYERS,
         quality_sql.CHECK_SUBSIDY_KEYS,
+        f"""SELECT check_name, count(*), count(*) FILTER (NOT passed), bool_and(passed)
+        FROM ({quality_sql.CHECK_PRICE_BASIS}) GROUP BY ALL""",
     ]
     expected = [row for sql in suites for row in rows_of(run_sql(inputs, sql))]
     assert_rows(read_published(spark, out, outputs.INTEGRITY_REPORT).drop("suite"), expected)
@@ -113,6 +116,37 @@ def test_new_prices_make_the_map_stale_until_what_reads_them_is_rebuilt(spark, b
     assert stale_states() == 0
 
 
+def test_new_samples_redo_only_their_summary(spark, built, caplog):
+    inputs, out, _ = built
+    Path(inputs, "samples.parquet").touch()
+    assert rebuilt_outputs(spark, inputs, out, caplog) == ["reliability_summary"]
+
+
+def test_another_brand_and_trend_quarter_reach_the_outputs(spark, built, caplog):
+    inputs, out, _ = built
+    plans = pq.read_table(f"{inputs}/price_plans.parquet").to_pylist()
+    added = {"sheet": "national", "technology": "leo_satellite", "provider": "Newcomer"}
+    write_table(Path(inputs), PRICE_PLANS, [*plans, added | {"monthly_price_usd": 1.0}])
+    trend = site.feed_path(out, "trend")
+    before = {(entry["state"], entry["item"]): entry["q2"] for entry in published_json(trend)}
+
+    rebuilt_outputs(spark, inputs, out, caplog, benchmark_brand="Newcomer", trend_end="2026-Q2")
+    compared = read_published(spark, out, outputs.AWARD_COMPARISON)
+    compared = compared.where("usd_per_gso_location IS NOT NULL")
+    close = compared.selectExpr("abs(months_of_leo_service - usd_per_gso_location) < 0.06")
+    assert_rows(close.distinct(), [(True,)])
+    after = {(entry["state"], entry["item"]): entry["q3"] for entry in published_json(trend)}
+    assert before.items() & after.items() and before != after
+
+
+def test_a_bad_amount_withholds_the_awards_and_what_reads_them(spark, awkward_dir, out):
+    with pytest.raises(WithheldOutputError, match="Unreadable verified amount"):
+        rebuild.full_rebuild(spark, awkward_dir, out)
+    published = {path.name.split(".")[0] for path in Path(out).iterdir()}
+    assert {"cost_comparison", "subsidy_by_technology"} <= published
+    assert not {"provisional_awards", "award_comparison", "state_map", "site_feeds"} & published
+
+
 def test_a_missing_column_is_found_before_anything_is_written(spark, awkward_dir, tmp_path, out):
     inputs = shutil.copytree(awkward_dir, tmp_path / "inputs")
     with pytest.raises(SchemaError, match="link_label"):

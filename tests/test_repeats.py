@@ -1,13 +1,13 @@
 import pytest
 
-from bandledger.operators import repeats
+from bandledger.operators import joins, repeats
 from tests.building import frame
 from tests.comparing import assert_rows
 
 
-@pytest.mark.parametrize("words", [1, repeats.BITMAP_WORDS])
+@pytest.mark.parametrize("words", [1, joins.BITMAP_WORDS])
 def test_repeats_are_exact_however_full_the_bitmap(spark, monkeypatch, words):
-    monkeypatch.setattr(repeats, "BITMAP_WORDS", words)
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
     rows = [("a", float(number % 150), 0.0) for number in range(200)]
     rows += [("b", None, None)] * 40 + [("b", 0.0, 5.0), ("b", -0.0, 5.0)]
     # These two differ, although they hash alike because a hash skips nulls.

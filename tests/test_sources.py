@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from bandledger.errors import MissingInputError, SchemaError
+from bandledger.errors import JobError, MissingInputError, SchemaError
 from bandledger.sources import csv_files, schemas
 from bandledger.sources.archives import read_zipped_csv
 from bandledger.sources.geojson import read_boundaries
@@ -42,8 +42,16 @@ def test_csv_faults_are_errors(spark, tmp_path):
         csv_files.read_csv(spark, str(tmp_path / "short"), THINGS)
 
 
-def test_large_files_are_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 100)
+@pytest.mark.parametrize("last_name", ["one line", "two\r\nlines"])
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_line_ends_may_be_mixed_and_lines_blank(spark, tmp_path, header_end, last_name):
+    rows = f'1,Acme\r\n2,Acme\n   \n\r\n3,"Acme"\r4,12" dish\r\n5,""\n6,"{last_name}"'
+    write_text(tmp_path / "a.csv", f" \nsize,name{header_end}{rows}")
+    names = ["Acme", "Acme", "Acme", '12" dish', None, last_name]
+    assert_rows(csv_files.read_csv(spark, str(tmp_path), THINGS), zip(names, range(1, 7)))
+
+
+def test_files_are_split_unless_a_field_spans_lines(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
     plain = [f"row {number}" for number in range(200)]
@@ -88,7 +96,7 @@ def test_archives_give_their_csv_members_only(spark, tmp_path):
         read_zipped_csv(spark, {"TX": str(tmp_path)}, table, "state")
 
 
-def test_geojson_collections_and_lines_read_alike(spark, tmp_path):
+def test_geojson_collections_and_lines_read_alike(spark, tmp_path, caplog):
     square = box(0.1, 1e-7, 179.99999999999997, 3)
     features = [
         {
@@ -102,7 +110,7 @@ def test_geojson_collections_and_lines_read_alike(spark, tmp_path):
             ("XX", "Point", [1, 2]),
         ]
     ]
-    collection, lines = tmp_path / "boundaries.geojson", tmp_path / "lines.geojsonl"
+    collection, lines = tmp_path / "boundaries.geojson", tmp_path / "lines.geojson"
     document = {"type": "FeatureCollection", "features": features}
     write_text(collection, json.dumps(document, indent=1))
     write_text(lines, "\n".join(map(json.dumps, features)))
@@ -112,6 +120,20 @@ def test_geojson_collections_and_lines_read_alike(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path), schemas.BOUNDARIES), [alabama, puerto_rico])
     assert_rows(read_boundaries(spark, str(lines), deny=["PR"]), [alabama])
     assert_rows(read_boundaries(spark, str(lines), allow=["PR"]), [puerto_rico])
+    assert "1 features of" in caplog.text
+
+    write_text(lines, "\n".join(json.dumps(feature, indent=1) for feature in features))
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_boundaries(spark, str(lines)).collect()
+
+
+def test_a_table_in_two_places_is_read_whole_or_refused(spark, tmp_path):
+    for table in (schemas.SAMPLES, schemas.PROJECTS):
+        write_table(tmp_path, table, [{}])
+        write_table(tmp_path / table.name, table, [{}, {}])
+    assert read_table(spark, str(tmp_path), schemas.SAMPLES).count() == 3
+    with pytest.raises(JobError, match="keep only one"):
+        read_table(spark, str(tmp_path), schemas.PROJECTS)
 
 
 @pytest.mark.parametrize(

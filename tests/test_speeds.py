@@ -74,6 +74,17 @@ def test_tagging_one_quarter_again_keeps_the_others(spark, three_quarters, tmp_p
     assert Path(out, "tile_states.parquet", release).is_dir()
 
 
+@pytest.mark.parametrize("job", [speeds.tile_states, speeds.approx_speed_percentiles])
+def test_a_corrected_quarter_leaves_no_old_rows(spark, tmp_path, out, job):
+    def networks(folder: str, **options) -> list[tuple]:
+        return rows_of(job(spark, folder, out, **options).select("network_type").distinct())
+
+    tiles = [("fixed", 2026, 1, 1000), ("mobile 5G/x", 2026, 1, 1000), ("other", 2026, 2, 1000)]
+    assert len(networks(tile_inputs(tmp_path, *tiles))) == 3
+    assert networks(tile_inputs(tmp_path, tiles[0]), quarter="2026-Q1") == [("fixed",), ("other",)]
+    assert networks(tile_inputs(tmp_path, tiles[0], x=50.0)) == [("other",)]
+
+
 def test_history_is_the_same_when_groups_are_too_large_to_sort(spark, awkward_dir, tight_limits):
     history = speeds.speed_history(spark, awkward_dir)
     assert_matches_sql(history, awkward_dir, speeds_sql.SPEED_HISTORY)

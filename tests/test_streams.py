@@ -75,6 +75,26 @@ def test_a_late_reading_joins_two_stored_sessions_across_midnight(spark, tmp_pat
     )
 
 
+def test_an_old_lossy_reading_rewrites_only_the_sessions_near_it(spark, tmp_path, out):
+    week = [(day, 86_400.0 * day + 60, "x", 5.0) for day in range(7)]
+    streams.stream_trouble_sessions(spark, deliver(tmp_path, "a", *week), out)
+    late = deliver(tmp_path, "b", (9, 86_400.0 * 2 - 60, "x", 1.0))
+    assert streams.stream_trouble_sessions(spark, late, out).count() == 7
+    assert VersionedTable(spark, f"{out}/link_trouble").changed_parts == {1, 2}
+
+
+def test_profiles_stay_exact_from_value_counts_alone(spark, tmp_path, out):
+    for batch, median in enumerate([0.0, 2.5, 5.0]):
+        readings = [(n, 100.0 * batch + n, "x", 5.0 * bool(batch)) for n in range(50)]
+        profiles = streams.stream_reliability(spark, deliver(tmp_path, str(batch), *readings), out)
+        shown = profiles.select("packet_loss_pct_median", "sample_count", "last_sample_ts")
+        assert_rows(shown, [(median, 50 * batch + 50, 100.0 * batch + 49)])
+        (tmp_path / f"incoming/{batch}.parquet").unlink()
+    assert VersionedTable(spark, f"{out}/_state/link_values").read().count() == 3
+    (unused,) = streams.unused_versions(spark, f"{out}/link_profiles").collect()
+    assert Path(unused.folder).name.startswith("v0-")
+
+
 def test_a_late_reading_rewrites_only_its_own_day(spark, tmp_path, out):
     week = [(day, 86_400.0 * day, "x", 0.0) for day in range(7)]
     streams.stream_daily_reliability(spark, deliver(tmp_path, "a", *week), out)

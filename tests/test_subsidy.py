@@ -97,13 +97,18 @@ def test_each_cause_of_a_gap_is_recognised(spark):
         "BA": "location_scope",
         "SH": "location_scope",
         "UN": "unexplained",
+        "TOO_MUCH": "unexplained",
+        "ELSEWHERE": "double_counting",
     }
     figures = [("verification", state, "1000") for state in causes] + [("legacy", "ST", "1510")]
     amounts = {"OK": 1010.0, "ST": 1500.0, "RP": 1e3, "RL": 1e3, "BA": 1e3, "SH": 500.0, "UN": 2e3}
     projects = [(state, state, amount) for state, amount in amounts.items()]
     projects += [("RP", "RP", 1000.0), ("RL2", "RL", 1000.0), ("bare", "BA", 400.0)]
+    projects += [("twice", "TOO_MUCH", 550.0)] * 2
+    projects += [("own", "ELSEWHERE", 1000.0), ("OK", "ELSEWHERE", 1010.0)]
     funded = [(number, state, state) for number, state in enumerate(amounts)]
     funded += [(3, "RL2", "RL"), (90, "not in the project file", "SH")]
+    funded += [(91, "twice", "TOO_MUCH"), (92, "own", "ELSEWHERE")]
     explained = gap_causes.explain_gaps(
         table_of(spark, STATE_FIGURES, FIGURE, *figures),
         table_of(spark, PROJECTS, PROJECT, *projects),
@@ -113,6 +118,9 @@ def test_each_cause_of_a_gap_is_recognised(spark):
     assert {state: row.cause for state, row in rows.items()} == causes
     assert rows["RP"].repeated_project_usd == rows["RL"].repeated_location_usd == 1000
     assert (rows["BA"].out_of_scope_usd, rows["SH"].unlisted_usd) == (400, 500)
+    assert rows["ELSEWHERE"].repeated_project_usd == 1010
+    residuals = [rows[state].residual_usd for state in ("RP", "ST", "TOO_MUCH")]
+    assert residuals == [0, -10, 100]
 
 
 @pytest.fixture
