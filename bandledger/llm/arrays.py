@@ -1,8 +1,4 @@
-"""NumPy idioms for ragged data, and packing number columns into blocks for a shuffle.
-
-A shuffled row costs far more than the eight bytes of an n-gram's hash. Operators that move one
-entry per word therefore send one row per destination, which holds all its entries as a block.
-"""
+"""NumPy idioms for ragged data, and packing number columns into compressed blocks."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -12,7 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-BLOCKS = "part int, block binary"
 SLAB_BYTES = 6 << 20
 
 
@@ -119,18 +114,3 @@ def unpack(block: bytes) -> np.ndarray:
     if block[1]:
         np.cumsum(matrix[0], out=matrix[0])
     return matrix
-
-
-def deal(parts: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """One row of ``BLOCKS`` per part, with its entries in their given order."""
-    order = np.sort(parts << 32 | np.arange(len(parts)))
-    bounds = run_bounds(order >> 32)
-    matrix = np.array([column[order & 0xFFFFFFFF] for column in columns], np.int64)
-    blocks = [pack(*matrix[:, start:end], rising=True) for start, end in pairwise(bounds)]
-    names = pa.array(order[bounds[:-1]] >> 32, pa.int32())
-    return pa.record_batch({"part": names, "block": pa.array(blocks, pa.binary())})
-
-
-def gather(blocks: pa.Table) -> np.ndarray:
-    """The columns of all the blocks of a table that has some, end to end."""
-    return np.concatenate([unpack(block.as_py()) for block in blocks["block"]], axis=1)

@@ -46,16 +46,16 @@ def score_documents(
     known = chunks if held_out else _chunks(corpus)
     total = ngram_counts.word_total(known)
     asked = 0 if held_out else ngram_counts.word_total(chunks)
-    parts = ngram_counts.table_parts(chunks, max(total, asked))
+    route = ngram_counts.table_route(chunks, max(total, asked))
 
     joined = []
     for width in range(1, order + 1):
-        exploded = ngram_counts.explode_ngrams(chunks, partial(_ngrams, width=width), parts)
+        exploded = ngram_counts.explode_ngrams(chunks, partial(_ngrams, width=width), route)
         if held_out:
             # An n-gram seen once is in no other document, just like one that the table lacks.
             table = ngram_counts.count_table(exploded, least_count=2)
         else:
-            seen = ngram_counts.explode_ngrams(known, partial(_ngrams, width=width), parts)
+            seen = ngram_counts.explode_ngrams(known, partial(_ngrams, width=width), route)
             table = ngram_counts.count_table(seen)
         joined.append(saved(ngram_counts.join_counts(exploded, table)))
     summarize = partial(_sum_scores, total=total, backoff=backoff, held_out=held_out)

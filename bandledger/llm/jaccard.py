@@ -126,8 +126,8 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return distinct[codes]
 
     with saved_meanwhile(ngram_counts.tokenize(texts, fold_case=True)) as chunks:
-        parts = ngram_counts.table_parts(chunks, ngram_counts.word_total(chunks))
-        shingles = ngram_counts.explode_ngrams(chunks, once_per_document, parts)
+        route = ngram_counts.table_route(chunks, ngram_counts.word_total(chunks))
+        shingles = ngram_counts.explode_ngrams(chunks, once_per_document, route)
         table = ngram_counts.count_table(shingles, least_count=2)
         with saved_meanwhile(ngram_counts.join_counts(shingles, table)) as counts:
             describe = partial(_describe, similarity=similarity)

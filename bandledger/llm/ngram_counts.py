@@ -3,6 +3,9 @@
 Texts are tokenised once into *chunks* of about a million words. A chunk's n-grams are exploded and
 counted before any shuffle, so the commonest word weighs no more on its partition than the rarest.
 The join returns one count per distinct n-gram to the chunk that asked, in the order of the hashes.
+
+On a route of several hops, each stop acts as a larger chunk: it adds up what arrives, asks the next
+stop for each distinct n-gram once, and passes the answers back.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,13 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandledger.llm import arrays
-from bandledger.llm.corpus import part_count, spread
+from bandledger.llm.corpus import spread
+from bandledger.llm.routing import BLOCKS, Route, address_of, deal, gather
 from bandledger.llm.words import Sequences, Words
 from bandledger.operators.joins import union_all
 
 # The most n-gram entries that one partition of a count table is built from.
 PART_ENTRIES = 2_000_000
 
+_ASKED = f"{BLOCKS}, chunk long"
+
 # Picks the hashes of the n-grams to count from the words of a chunk.
 Ngrams = Callable[[Sequences], np.ndarray]
 
@@ -53,51 +59,63 @@ def word_total(chunks: DataFrame) -> int:
     return chunks.agg(F.sum("n_words")).first()[0] or 0
 
 
-def table_parts(chunks: DataFrame, words: int) -> int:
-    """The number of hash partitions for the n-grams of so many words."""
-    return part_count(chunks.sparkSession, words, PART_ENTRIES)
+def table_route(chunks: DataFrame, words: int) -> Route:
+    """The route to the hash partitions for the n-grams of so many words."""
+    return Route.for_entries(chunks.sparkSession, words, PART_ENTRIES)
+
 
+def explode_ngrams(chunks: DataFrame, ngrams: Ngrams, route: Route) -> list[DataFrame]:
+    """For each hop, the blocks of distinct n-grams and local counts that each ``chunk`` sends."""
 
-def explode_ngrams(chunks: DataFrame, ngrams: Ngrams, parts: int) -> DataFrame:
-    """Per chunk and hash partition, a block of its distinct n-grams with their local counts."""
+    def ask(keys: np.ndarray, counts: np.ndarray, chunk: int, hop: int) -> pa.RecordBatch:
+        sender = address_of(chunk) if hop == 1 else chunk
+        blocks = deal(route.stops(route.part_of(keys), sender, hop), keys, counts)
+        return blocks.append_column("chunk", pa.repeat(chunk, len(blocks)))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                keys, counts = np.unique(ngrams(_words(batch, row)), return_counts=True)
-                blocks = arrays.deal(arrays.part_of(keys, parts), keys, counts)
-                yield blocks.append_column("chunk", pa.repeat(batch["chunk"][row], len(blocks)))
+            for row, chunk in enumerate(batch["chunk"].to_pylist()):
+                yield ask(*np.unique(ngrams(_words(batch, row)), return_counts=True), chunk, 1)
+
+    def merged(arriving: DataFrame, hop: int) -> DataFrame:
+        def merge(blocks: pa.Table) -> pa.Table:
+            return pa.table(ask(*_totals(blocks), blocks["part"][0].as_py(), hop))
+
+        return arriving.groupBy("part").applyInArrow(merge, _ASKED)
 
-    return chunks.drop("keys").mapInArrow(explode, f"{arrays.BLOCKS}, chunk long")
+    hops = [chunks.drop("keys").mapInArrow(explode, _ASKED)]
+    for hop in range(2, route.hops + 1):
+        hops.append(merged(hops[-1], hop))
+    return hops
 
 
-def count_table(exploded: DataFrame, least_count: int = 1) -> DataFrame:
+def count_table(exploded: Sequence[DataFrame], least_count: int = 1) -> DataFrame:
     """Per hash partition, a block of the n-grams seen ``least_count`` times or more, and counts."""
 
     def total(blocks: pa.Table) -> pa.Table:
-        keys, counts = arrays.gather(blocks)
-        order = np.argsort(keys)
-        bounds = arrays.run_bounds(keys[order])
-        totals = arrays.sums_between(counts[order], bounds)
+        keys, totals = _totals(blocks)
         listed = totals >= least_count
-        block = arrays.pack(keys[order[bounds[:-1][listed]]], totals[listed], rising=True)
+        block = arrays.pack(keys[listed], totals[listed], rising=True)
         return pa.table({"part": blocks["part"][:1], "block": [block]})
 
-    return exploded.groupBy("part").applyInArrow(total, arrays.BLOCKS)
+    return exploded[-1].groupBy("part").applyInArrow(total, BLOCKS)
 
 
-def join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
+def join_counts(exploded: Sequence[DataFrame], table: DataFrame) -> DataFrame:
     """Left-join exploded n-grams to a count table with the same partitions. A miss counts 0."""
 
     def join(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys, totals = arrays.gather(known) if len(known) else np.zeros((2, 0), np.int64)
-        totals = np.append(totals, 0)
-        wanted = (arrays.unpack(block.as_py())[0] for block in asked["block"])
-        answers = [arrays.pack(totals[arrays.find(keys, ngrams)]) for ngrams in wanted]
-        return asked.set_column(1, "block", pa.array(answers, pa.binary()))
+        return _answered(asked, *(gather(known) if len(known) else np.zeros((2, 0), np.int64)))
 
-    asking = exploded.toDF(*exploded.columns).groupBy("part")
-    return asking.cogroup(table.groupBy("part")).applyInArrow(join, exploded.schema)
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answered(asked, _totals(asked)[0], gather(answers.sort_by("part"))[0])
+
+    *earlier, last = (blocks.toDF(*blocks.columns).groupBy("part") for blocks in exploded)
+    joined = last.cogroup(table.groupBy("part")).applyInArrow(join, _ASKED)
+    for stops in reversed(earlier):
+        by_asker = joined.withColumn("chunk", F.col("chunk").cast("int")).groupBy("chunk")
+        joined = stops.cogroup(by_asker).applyInArrow(pass_back, _ASKED)
+    return joined
 
 
 def per_document(
@@ -115,13 +133,28 @@ def per_document(
 
     def apply(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         mine = (answers.filter(pc.field("join") == number).sort_by("part") for number in joins)
-        counts = [arrays.gather(each)[0] if len(each) else np.zeros(0, np.int64) for each in mine]
+        counts = [gather(each)[0] if len(each) else np.zeros(0, np.int64) for each in mine]
         return summarize(chunk["keys"][0].values, _words(chunk, 0), counts)
 
     answers = union_all(joined[number].withColumn("join", F.lit(number)) for number in joins)
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(apply, schema)
 
 
+def _totals(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of some blocks in ascending order, and the summed count of each."""
+    keys, counts = gather(blocks)
+    order = np.argsort(keys)
+    bounds = arrays.run_bounds(keys[order])
+    return keys[order[bounds[:-1]]], arrays.sums_between(counts[order], bounds)
+
+
+def _answered(asked: pa.Table, keys: np.ndarray, totals: np.ndarray) -> pa.Table:
+    totals = np.append(totals, 0)
+    wanted = (arrays.unpack(block.as_py())[0] for block in asked["block"])
+    answers = [arrays.pack(totals[arrays.find(keys, ngrams)]) for ngrams in wanted]
+    return asked.set_column(1, "block", pa.array(answers, pa.binary()))
+
+
 def _words(chunks: pa.Table | pa.RecordBatch, row: int) -> Sequences:
     bounds, vocabulary, codes = (
         arrays.unpack(chunks[name][row].as_py())[0] for name in ("bounds", "vocabulary", "codes")

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandledger.llm import arrays
-from bandledger.llm.corpus import attach, measured, numbered, part_count, spread, text_of
+from bandledger.llm.corpus import attach, measured, numbered, spread, text_of
+from bandledger.llm.routing import BLOCKS, Route, gather
 from bandledger.llm.words import Sequences, Words
 
 # About how many suffixes one task sorts. One prefix may have an eighth of them.
@@ -35,9 +36,9 @@ GROUP_SUFFIXES = 2_000_000
 # The most prefixes of one length that are lengthened, which bounds what is broadcast.
 LONG_PREFIXES = 1 << 20
 
-# What the first range says of a repeated window: it continues a repeat, it starts one, or it is
-# so common that it is itself a node of the prefix tree.
-_CONTINUES, _STARTS, _COMMON = range(3)
+# The two bits below a repeated window's position say whether it starts a maximal repeat, or is so
+# common that it is itself a node of the prefix tree.
+_STARTS, _COMMON = 1, 2
 _PLACES = {"rows": pa.list_(pa.int64()), "starts": pa.list_(pa.int64())}
 _SUFFIXES = pa.schema({"node": pa.int64(), "words": pa.binary(), "common": pa.bool_(), **_PLACES})
 _REPEATS = pa.schema(
@@ -56,9 +57,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     table = numbered(docs)
     texts = table.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    repeats, groups = _repeats(texts.drop("doc_id"), window)
+    repeats, route = _repeats(texts.drop("doc_id"), window)
     places = repeats.select("n_words", *_PLACES)
-    covered = places.mapInArrow(partial(_deal_spans, parts=groups), arrays.BLOCKS).groupBy("part")
+    covered = route.deliver(places.mapInArrow(partial(_send_spans, route=route), BLOCKS))
     removed = "removed array<struct<start: long, end: long>>"
     spans = measured(covered.applyInArrow(_merge_spans, f"row long, {removed}"))
     schema = f"doc_id long, n_words long, n_removed long, {removed}, text string"
@@ -75,34 +76,33 @@ def maximal_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     return repeats.drop(*_PLACES)
 
 
-def _repeats(texts: DataFrame, window: int) -> tuple[DataFrame, int]:
-    """The deep internal nodes with the places of their own leaves, and the number of groups."""
+def _repeats(texts: DataFrame, window: int) -> tuple[DataFrame, Route]:
+    """The deep internal nodes with the places of their own leaves, and the route used."""
     if window < 1:
         raise ValueError("A window needs at least one word")
     texts = spread(texts)
-    crowded, groups = _plan_prefixes(texts, window)
+    crowded, route = _plan_prefixes(texts, window)
 
     def prune(blocks: pa.Table) -> pa.Table:
-        return _prune_subtrees(blocks, groups)
+        return _prune_subtrees(blocks, route)
 
-    deal = partial(_deal_suffixes, window=window, crowded=crowded, groups=groups)
-    subtrees = texts.mapInArrow(deal, arrays.BLOCKS).groupBy("part")
-    shared = subtrees.applyInArrow(prune, arrays.BLOCKS)
+    send = partial(_send_suffixes, window=window, crowded=crowded, route=route)
+    shared = route.deliver(texts.mapInArrow(send, BLOCKS)).applyInArrow(prune, BLOCKS)
     listed = "row long, stretches array<struct<start: long, windows: long, common: boolean>>"
-    stretches = measured(shared.groupBy("part").applyInArrow(_list_stretches, listed))
+    stretches = measured(route.deliver(shared).applyInArrow(_list_stretches, listed))
 
     places = "rows array<long>, starts array<long>"
     suffixes = attach(texts, stretches, "inner").mapInArrow(
-        partial(_read_suffixes, window=window, groups=groups),
+        partial(_read_suffixes, window=window, route=route),
         f"node long, words binary, common boolean, {places}",
     )
     in_order = suffixes.repartition("node").sortWithinPartitions("words")
     schema = f"passage string, n_words long, occurrences long, {places}"
-    return in_order.mapInArrow(partial(_grow_subtrees, window=window), schema), groups
+    return in_order.mapInArrow(partial(_grow_subtrees, window=window), schema), route
 
 
-def _plan_prefixes(texts: DataFrame, window: int) -> tuple[Broadcast, int]:
-    """The sorted hashes of the prefixes that must be lengthened, and the number of groups.
+def _plan_prefixes(texts: DataFrame, window: int) -> tuple[Broadcast, Route]:
+    """The sorted hashes of the prefixes that must be lengthened, and the route to the groups.
 
     Like the bounds of a range partitioning, these are estimated from evenly drawn suffixes of all
     documents. They only decide which task a suffix goes to.
@@ -123,11 +123,11 @@ def _plan_prefixes(texts: DataFrame, window: int) -> tuple[Broadcast, int]:
     counted = texts.mapInArrow(count_prefixes, "prefix long, n long, top long")
     sample = measured(counted, suffixes=F.sum("top"))
     drawn = sample.measures["suffixes"] or 0
+    route = Route.for_entries(texts.sparkSession, drawn * stride, GROUP_SUFFIXES)
     limit = max(GROUP_SUFFIXES // 8 // stride, drawn // LONG_PREFIXES, 1)
     totals = sample.frame.groupBy("prefix").agg(F.sum("n").alias("n"))
     crowded = np.sort(totals.where(F.col("n") > limit).toArrow()["prefix"].to_numpy())
-    spark = texts.sparkSession
-    return spark.sparkContext.broadcast(crowded), part_count(spark, drawn * stride, GROUP_SUFFIXES)
+    return texts.sparkSession.sparkContext.broadcast(crowded), route
 
 
 def _suffixes(slab: pa.RecordBatch, window: int) -> tuple:
@@ -138,46 +138,50 @@ def _suffixes(slab: pa.RecordBatch, window: int) -> tuple:
     return words, starts, rows, starts - np.repeat(words.bounds[:-1], counts)
 
 
-def _deal_suffixes(
-    batches: Iterator[pa.RecordBatch], window: int, crowded: Broadcast, groups: int
+def _send_suffixes(
+    batches: Iterator[pa.RecordBatch], window: int, crowded: Broadcast, route: Route
 ) -> Iterator[pa.RecordBatch]:
     """Send each suffix to the group of its shortest prefix that is not crowded.
 
-    If even its whole window is crowded, it goes by its row to a further set of groups.
+    If even its whole window is crowded, it is marked as common and goes by its row.
     """
     for slab in arrays.slabs(batches):
         words, starts, rows, positions = _suffixes(slab, window)
         group, unplaced = np.empty(len(starts), np.int64), np.arange(len(starts))
         for hashes in words.growing_windows(window):
             prefixes = hashes[starts[unplaced]]
-            group[unplaced] = arrays.part_of(prefixes, groups)
+            group[unplaced] = route.part_of(prefixes)
             unplaced = unplaced[arrays.find(crowded.value, prefixes) >= 0]
-        group[unplaced] = groups + arrays.part_of(arrays.mix(rows[unplaced]), groups)
+        group[unplaced] = route.part_of(arrays.mix(rows[unplaced]))
+        marks = positions << 2
+        marks[unplaced] |= _COMMON
 
         before = words.hashes[starts - 1]
         before[positions == 0] = arrays.mix(rows[positions == 0])
-        yield arrays.deal(group, rows, positions, hashes[starts] << 32 | before & 0xFFFFFFFF)
+        yield route.send(group, rows, marks, hashes[starts] << 32 | before & 0xFFFFFFFF)
 
 
-def _prune_subtrees(blocks: pa.Table, groups: int) -> pa.Table:
+def _prune_subtrees(blocks: pa.Table, route: Route) -> pa.Table:
     """Of one group's suffixes, send those that share a node at window depth to their documents."""
-    rows, positions, keys = arrays.gather(blocks)
-    kinds = np.full(len(rows), _COMMON, np.int8)
-    if blocks["part"][0].as_py() < groups:
-        order = np.argsort(keys)
-        keys = keys[order]
-        nodes = arrays.run_bounds(keys >> 32)
-        leaves = np.diff(nodes)
-        node_kinds = np.where(keys[nodes[:-1]] != keys[nodes[1:] - 1], _STARTS, _CONTINUES)
-        kinds[order] = np.repeat(np.where(leaves > 1, node_kinds, -1).astype(np.int8), leaves)
-    kept = kinds >= 0
-    home = arrays.part_of(arrays.mix(rows[kept]), groups)
-    return pa.table(arrays.deal(home, rows[kept], positions[kept] << 2 | kinds[kept]))
+    rows, marks, keys = gather(blocks)
+    order = np.argsort(keys)
+    keys = keys[order]
+    nodes = arrays.run_bounds(keys >> 32)
+    leaves = np.diff(nodes)
+    shared, diverse = np.empty((2, len(keys)), bool)
+    shared[order] = np.repeat(leaves > 1, leaves)
+    diverse[order] = np.repeat(keys[nodes[:-1]] != keys[nodes[1:] - 1], leaves)
+
+    common = marks & 3 == _COMMON
+    marks[diverse & ~common] |= _STARTS
+    rows, marks = rows[shared | common], marks[shared | common]
+    home = route.part_of(arrays.mix(rows))
+    return pa.table(route.send(home, rows, marks, sender=blocks["part"][0].as_py()))
 
 
 def _list_stretches(blocks: pa.Table) -> pa.Table:
     """Per document, its runs of repeated windows, cut wherever a maximal repeat starts."""
-    rows, marks = arrays.gather(blocks)
+    rows, marks = gather(blocks)
     names, owners = np.unique(rows, return_inverse=True)
     marks = np.sort(owners << 36 | marks)
     places, kinds = marks >> 2, marks & 3
@@ -192,7 +196,7 @@ def _list_stretches(blocks: pa.Table) -> pa.Table:
 
 
 def _read_suffixes(
-    batches: Iterator[pa.RecordBatch], window: int, groups: int
+    batches: Iterator[pa.RecordBatch], window: int, route: Route
 ) -> Iterator[pa.RecordBatch]:
     """The words of each stretch, once per slab with all the places that have them.
 
@@ -204,7 +208,7 @@ def _read_suffixes(
         owners = np.repeat(np.arange(len(slab)), slab["stretches"].value_lengths().to_numpy())
         starts, windows, common = map(np.asarray, slab["stretches"].flatten().flatten())
         rows, firsts = slab["row"].to_numpy()[owners], words.bounds[owners] + starts
-        salts = common * arrays.part_of(arrays.mix(rows), groups)
+        salts = common * route.part_of(arrays.mix(rows))
         nodes = words.hashed().windows(window)[firsts] + salts
 
         text, alike = data.tobytes(), defaultdict(list)
@@ -270,18 +274,18 @@ def _grow_subtrees(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         yield pa.record_batch(list(map(list, zip(*found))), schema=_REPEATS)
 
 
-def _deal_spans(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+def _send_spans(batches: Iterator[pa.RecordBatch], route: Route) -> Iterator[pa.RecordBatch]:
     """Send each leaf to its document as a span as long as its parent node is deep."""
-    while some := list(islice(batches, 8)):
+    while some := list(islice(batches, 32)):
         nodes = pa.concat_batches(some)
         rows, starts = (nodes[name].flatten().to_numpy() for name in _PLACES)
         depths = np.repeat(nodes["n_words"].to_numpy(), nodes["rows"].value_lengths().to_numpy())
-        yield arrays.deal(arrays.part_of(arrays.mix(rows), parts), rows, starts, depths)
+        yield route.send(route.part_of(arrays.mix(rows)), rows, starts, depths)
 
 
 def _merge_spans(blocks: pa.Table) -> pa.Table:
     """Per document, the union of its spans."""
-    rows, starts, lengths = arrays.gather(blocks)
+    rows, starts, lengths = gather(blocks)
     names, owners = np.unique(rows, return_inverse=True)
     starts = owners << 32 | starts
     starts, ends = np.sort(starts), np.sort(starts + lengths)

@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bandledger.llm import arrays
+from bandledger.llm.routing import Route
 from bandledger.llm.words import Words
 from tests.llm.corpora import folded, words
 
@@ -35,3 +36,13 @@ def test_slabs_keep_every_row_and_never_split_one():
     slabs = list(arrays.slabs([pa.record_batch({"text": texts})], 50))
     assert len(slabs) > 1
     assert [text for slab in slabs for text in slab["text"].to_pylist()] == texts
+
+
+def test_a_long_route_keeps_blocks_few_and_stops_even():
+    route, entries = Route(fan_out=10, hops=3), 500_000
+    parts, at = route.part_of(arrays.mix(np.arange(entries))), np.arange(entries) % route.parts
+    for hop in (1, 2, 3):
+        senders, at = at, route.stops(parts, at, hop)
+        assert len(np.unique(senders << 32 | at)) <= route.parts * route.fan_out
+        assert np.bincount(at).max() < 1.3 * entries / route.parts
+    assert np.array_equal(at, parts)

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from bandledger.llm import arrays, backoff
+from bandledger.llm import backoff
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, folded, odd_rows, prose, words
 
@@ -41,8 +41,7 @@ def chatter(seed):
     return [(n, " ".join(prose(chance, chance.randint(1, 80), 12 + n))) for n in range(60)]
 
 
-def test_each_document_is_scored_against_all_others(spark, monkeypatch):
-    monkeypatch.setattr(arrays, "SLAB_BYTES", 1000)
+def test_each_document_is_scored_against_all_others(spark, as_if_huge):
     rows = chatter(1) + odd_rows()
     assert_rows(backoff.score_documents(documents(spark, rows)), brute_force(rows, 3))
 

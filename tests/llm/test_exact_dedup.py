@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bandledger.llm import corpus, exact_dedup, jobs, jobs_sql
+from bandledger.llm import exact_dedup, jobs, jobs_sql
 from bandledger.llm.quotient_filter import QuotientFilter
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpora import documents, odd_rows
@@ -43,8 +43,7 @@ def test_colliding_fingerprints_never_unite_different_texts(spark, bits):
     assert_rows(exact_dedup.exact_duplicates(documents(spark, ROWS), bits), brute_force(ROWS))
 
 
-def test_dropping_keeps_one_row_per_text_without_a_broadcast(spark, no_broadcast, monkeypatch):
-    monkeypatch.setattr(corpus, "BROADCAST_BYTES", -1)
+def test_dropping_keeps_one_row_per_text_without_a_broadcast(spark, no_broadcast, as_if_huge):
     rows = ROWS + [(n, "hot") for n in range(200, 300)]
     docs = documents(spark, rows)
     kept = exact_dedup.drop_exact_duplicates(docs)

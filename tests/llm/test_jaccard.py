@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from bandledger.llm import arrays, corpus, jaccard, signature_tree
+from bandledger.llm import arrays, jaccard, signature_tree
 from bandledger.llm.jaccard import Similarity
 from bandledger.llm.signature_tree import SignatureJoin
 from tests.comparing import assert_rows
@@ -56,11 +56,9 @@ def near_copies():
 
 
 @pytest.fixture
-def small_tiles(monkeypatch):
+def small_tiles(monkeypatch, as_if_huge):
     monkeypatch.setattr(jaccard, "TILE_WEIGHT", 1500)
     monkeypatch.setattr(signature_tree, "BITS_PER_TOKEN", 1)
-    monkeypatch.setattr(arrays, "SLAB_BYTES", 3000)
-    monkeypatch.setattr(corpus, "BROADCAST_BYTES", -1)
 
 
 @pytest.mark.parametrize("bits_per_token", [0, 16])

@@ -5,7 +5,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from bandledger.llm import corpus, mixing
+from bandledger.llm import mixing
 from bandledger.llm.flow import cheapest_flow
 from bandledger.llm.mixing import Recipe
 from tests.comparing import rows_of
@@ -95,8 +95,7 @@ def test_common_documents_go_to_the_source_that_needs_them(spark):
     assert set(copies) == {1, 2} and copies[2] == pytest.approx(40, abs=2)
 
 
-def test_the_mix_repeats_whole_rows_without_a_broadcast(spark, no_broadcast, monkeypatch):
-    monkeypatch.setattr(corpus, "BROADCAST_BYTES", -1)
+def test_the_mix_repeats_whole_rows_without_a_broadcast(spark, no_broadcast, as_if_huge):
     docs = documents(spark, [(1, "a " * 100_000, None), (2, "b " * 200_000, "y"), (3, None, None)])
     mixed = mixing.mix(docs, Recipe({None: 1}))
     assert mixed.columns == docs.columns and [row.doc_id for row in mixed.collect()] == [1, 1, 1]

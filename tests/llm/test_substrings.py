@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from bandledger.llm import arrays, corpus, jobs, jobs_sql, substrings
+from bandledger.llm import jobs, jobs_sql, substrings
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose, words
 
@@ -35,11 +35,10 @@ def overlapping_texts(window):
 
 
 @pytest.mark.parametrize("window, group_suffixes", [(35, 2_000_000), (35, 256), (6, 512), (1, 512)])
-def test_removal_matches_brute_force(spark, monkeypatch, window, group_suffixes):
+def test_removal_matches_brute_force(spark, request, monkeypatch, window, group_suffixes):
     monkeypatch.setattr(substrings, "GROUP_SUFFIXES", group_suffixes)
     if window == 6:
-        monkeypatch.setattr(corpus, "BROADCAST_BYTES", -1)
-        monkeypatch.setattr(arrays, "SLAB_BYTES", 2000)
+        request.getfixturevalue("as_if_huge")
     rows = overlapping_texts(window) + odd_rows()
     cut = substrings.remove_repeated_passages(documents(spark, rows), window)
     assert_rows(cut.drop("removed"), brute_force(rows, window))
