@@ -1,8 +1,9 @@
 """Time-ordered analysis of series, without ever sorting a large series in one task.
 
-A hot series is cut into slices of time. The work on single rows happens within one slice, and only
-a row or two per slice goes on to the step that sees the whole series. Rows that share an instant
-are combined first, so copies cannot crowd a slice either.
+A hot series is cut into slices of time, the finer the denser its rows are measured to be. The work
+on single rows happens within one slice, and only a row or two per slice goes on to the step that
+sees the whole series. Rows that share an instant are combined first, so copies cannot crowd a slice
+either.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,10 +12,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandledger.functions.grid import cell_of
-from bandledger.operators.joins import hot_keys, union_all
-
-SLICE_SECONDS = 600
-SLICES_PER_SPAN = 128
+from bandledger.operators.joins import lookup_join, union_all
+from bandledger.workspace import Stored, store
+
+# A slice with more rows is cut again, into ``CUT_FINENESS`` times as many pieces as would do if
+# its rows were evenly spread.
+SLICE_ROWS = 200_000
+CUT_FINENESS = 16
+
+
+class TimeSlices:
+    """Intervals of time for each key, none of which holds too many rows at different instants."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], time: str):
+        self._keys, self._time = [*keys, "slice"], time
+        self.cuts: list[Stored] = []
+        extent = [
+            F.min(time).alias("_low"),
+            F.max(time).alias("_high"),
+            F.ceil(F.count("*") / SLICE_ROWS).alias("_shares"),
+        ]
+        while True:
+            slices = self.assign(rows).groupBy(*self._keys).agg(*extent)
+            crowded = store(slices.where("_shares > 1 AND _low < _high"))
+            if not crowded.rows:
+                break
+            self.cuts.append(crowded)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add a ``slice`` that tells a key's intervals apart; it does not put them in order."""
+        piece = f"floor(({self._time} - _low) / (_high - _low) * _shares * {CUT_FINENESS})"
+        finer = f"if(_shares IS NULL, slice, xxhash64(slice, {piece})) AS slice"
+        sliced = rows.selectExpr("*", "0L AS slice")
+        for cut in self.cuts:
+            sliced = lookup_join(sliced, cut, self._keys, "left").selectExpr(*rows.columns, finer)
+        return sliced
 
 
 def flagged_runs(events: DataFrame, key: str, flag: Column, event_id: str) -> DataFrame:
@@ -27,9 +59,10 @@ def flagged_runs(events: DataFrame, key: str, flag: Column, event_id: str) -> Da
     instants = events.groupBy(key, "ts").agg(
         F.min(event_id).alias("first_id"), F.min_by(flag, event_id).alias("flagged")
     )
-    singles = instants.transform(hot_keys(events, [key])).selectExpr(
+    slices = TimeSlices(events, [key], "ts")
+    singles = slices.assign(instants).selectExpr(
         key,
-        f"if(_salts > 1, floor(ts / {SLICE_SECONDS}), 0) AS slice",
+        "slice",
         "flagged",
         "first_id",
         "ts AS start_ts",
@@ -84,41 +117,31 @@ def trailing_totals(
     ``totals`` maps an output name to the amount to add up. ``at_instant`` holds further aggregates,
     over the events at ``ts`` itself.
 
-    The interval is the tail of the slice one span ago, the whole slices since, and the head of the
-    current slice. Each is a running sum, so unlike in a sliding frame the cost per row does not
-    grow with the rows in the interval. Only a hot series has more than one slice per span.
+    Time is divided into whole spans, so the interval is the tail of the previous span and the head
+    of the current one. Each is a running sum, so unlike in a sliding frame the cost per row does
+    not grow with the rows in the interval.
     """
-    with_salts = hot_keys(events, [key])
-    per_span = f"if(_salts > 1, {SLICES_PER_SPAN}, 1)"
-    own_slice = f"floor(ts * {per_span} / {span})"
-    sums = [F.sum(amount).alias(name) for name, amount in totals.items()]
 
-    between = Window.partitionBy(key).orderBy("_slice").rangeBetween(1 - SLICES_PER_SPAN, -1)
-    whole_slices = (
-        with_salts(events)
-        .where("_salts > 1")
-        .groupBy(key, F.expr(own_slice).alias("_slice"))
-        .agg(*sums)
-        .withColumns({name: F.sum(name).over(between) for name in totals})
-        .withColumns({"_since": F.lit(float("inf")), "_current": F.lit(False)})
-    )
-    # Each instant appears in its own slice, and again in the slice where it leaves the interval.
+    def in_both_spans(rows: DataFrame) -> DataFrame:
+        """Each row in its own span, and again in the span where it leaves the interval."""
+        own = f"floor(ts / {span})"
+        places = f"stack(2, true, {own}, ts - {span}, false, {own} + 1, ts)"
+        return rows.selectExpr("*", f"{places} AS (_current, _span, _since)")
+
+    slices = TimeSlices(in_both_spans(events), [key, "_span"], "_since")
+    sums = [F.sum(amount).alias(name) for name, amount in totals.items()]
     instants = events.groupBy(key, "ts").agg(*sums, *at_instant)
-    twice = with_salts(instants).selectExpr(
-        *instants.columns,
-        f"""stack(2,
-            true, {own_slice}, ts - {span},
-            false, {own_slice} + {per_span}, ts
-        ) AS (_current, _slice, _since)""",
-    )
+    rows = slices.assign(in_both_spans(instants))
+    if slices.cuts:
+        sliced = slices.assign(in_both_spans(events))
+        rows = union_all([rows, _from_other_slices(sliced, [key, "_span"], totals)])
 
-    in_slice = Window.partitionBy(key, "_slice")
+    in_slice = Window.partitionBy(key, "_span", "slice")
     tail = in_slice.orderBy(F.desc("_since")).rangeBetween(Window.unboundedPreceding, 0)
     head = in_slice.orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
     tails = {f"_{n}": F.sum(F.expr(f"if(_current, NULL, {n})")).over(tail) for n in totals}
     return (
-        union_all([twice, whole_slices])
-        .withColumns(tails)
+        rows.withColumns(tails)
         .where("_current")
         .withColumns({n: F.sum(n).over(head) for n in totals})
         .withColumns({n: F.expr(f"coalesce({n} + _{n}, {n}, _{n})") for n in totals})
@@ -126,6 +149,25 @@ def trailing_totals(
     )
 
 
+def _from_other_slices(rows: DataFrame, keys: list[str], totals: Mapping[str, Column]) -> DataFrame:
+    """A row per slice that all its tails include: the heads before it and the tails after it."""
+    in_order, current = Window.partitionBy(*keys).orderBy("_since"), F.col("_current")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    after = in_order.orderBy(F.desc("_since")).rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = rows.groupBy(*keys, "slice").agg(
+        F.min("_since").alias("_since"),
+        *(F.sum(F.when(current, amount)).alias(name) for name, amount in totals.items()),
+        *(F.sum(F.when(~current, amount)).alias(f"_{name}") for name, amount in totals.items()),
+    )
+
+    def carried(name: str) -> Column:
+        heads, tails = F.sum(name).over(before), F.sum(f"_{name}").over(after)
+        return F.coalesce(heads + tails, heads, tails).alias(name)
+
+    marks = {"_since": F.lit(float("inf")), "_current": F.lit(False)}
+    return per_slice.select(*keys, "slice", *map(carried, totals)).withColumns(marks)
+
+
 def merge_sessions(spans: DataFrame, key: str, gap: float, merged: list[Column]) -> DataFrame:
     """Join the ``(start_ts, end_ts)`` spans of a series that lie at most ``gap`` apart.
 

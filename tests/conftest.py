@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from bandledger.operators import components, joins, proximity, quantiles
+from bandledger.operators import components, joins, proximity, quantiles, sequences
 from bandledger.session import build_session
 from tests.awkward import write_awkward_tables
 
@@ -48,6 +48,8 @@ def out(tmp_path) -> str:
 def tight_limits(monkeypatch):
     """Shrink the size limits, so that a few rows take the paths meant for huge inputs."""
     monkeypatch.setattr(quantiles, "GROUP_ROWS", 12)
+    monkeypatch.setattr(sequences, "SLICE_ROWS", 10)
+    monkeypatch.setattr(sequences, "CUT_FINENESS", 1)
     monkeypatch.setattr(components, "TASK_EDGES", 40)
     monkeypatch.setattr(proximity, "SEARCH_BOX_POINTS", 8)
     monkeypatch.setattr(proximity, "PAIRED_BOX_POINTS", 8)

@@ -3,11 +3,18 @@ from itertools import groupby
 
 from pyspark.sql import functions as F
 
-from bandledger.operators.sequences import flagged_runs, merge_sessions, trailing_totals
+from bandledger.operators.sequences import TimeSlices, flagged_runs, merge_sessions, trailing_totals
 from tests.building import frame
 from tests.comparing import assert_rows
 
 
+def test_a_burst_is_cut_as_finely_as_it_needs(spark, tight_limits):
+    times = [1800.0 * n for n in range(50)] + [5000 + n / 1e4 for n in range(400)] + [7.0] * 99
+    events = frame(spark, "k int, ts double", [(1, ts) for ts in times])
+    slices = TimeSlices(events, ["k"], "ts").assign(events.distinct()).groupBy("slice").count()
+    assert slices.where("count > 10").isEmpty()
+
+
 def test_runs_inside_and_across_slices(spark, either_limits):
     chance = random.Random(6)
     rows, expected = [], []
