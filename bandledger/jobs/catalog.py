@@ -32,6 +32,8 @@ JOBS = (
     filings.filing_changes,
     filings.offer_history,
     filings.add_filing,
+    filings.coverage_by_filing,
+    filings.funded_buildout,
     findings.technology_cost_ratio,
     findings.speed_threshold,
     findings.premium_over_wired,

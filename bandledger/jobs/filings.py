@@ -13,7 +13,7 @@ from bandledger.plans import filings
 from bandledger.sinks.files import write_parquet
 from bandledger.sinks.outputs import OFFER_HISTORY
 from bandledger.sinks.versioned import VersionedTable
-from bandledger.sources.schemas import AVAILABILITY, EARLIER_AVAILABILITY
+from bandledger.sources.schemas import AVAILABILITY, EARLIER_AVAILABILITY, FUNDED_LOCATIONS
 from bandledger.sources.tables import read_path, read_table
 from bandledger.workspace import output_folder
 
@@ -78,6 +78,23 @@ def offer_history(
     return history.read()
 
 
+def coverage_by_filing(
+    spark: SparkSession, data_dir: str, periods: Sequence[str] = edition.FILING_PERIODS
+) -> DataFrame:
+    """Follow each state's served, underserved and unserved locations from filing to filing."""
+    return filings.service_by_period(
+        {p: _read_filing(spark, data_dir, p, max(periods), "state_usps") for p in periods}
+    )
+
+
+def funded_buildout(
+    spark: SparkSession, data_dir: str, periods: Sequence[str] = edition.FILING_PERIODS
+) -> DataFrame:
+    """See how many subsidised locations got their technology between the first and last filing."""
+    ends = (_read_filing(spark, data_dir, p, max(periods)) for p in (min(periods), max(periods)))
+    return filings.buildout(read_table(spark, data_dir, FUNDED_LOCATIONS), *ends)
+
+
 def _read_filing(
     spark: SparkSession, data_dir: str, period: str, current_period: str, *extra: str
 ) -> DataFrame:

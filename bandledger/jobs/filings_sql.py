@@ -1,5 +1,6 @@
 """What the jobs on several filings return, as DuckDB SQL."""
 
+from bandledger.jobs.common_sql import LABEL, divided, stacked
 from bandledger.jobs.locations_sql import LOCATION_SERVICE_STATUS
 
 _OFFER = "location_id, provider_id, technology"
@@ -50,3 +51,42 @@ SELECT {_OFFER}, min(period) AS first_period, max(period) AS last_period,
     CASE WHEN max(n) < 3 THEN if(arg_max(listed_next, n), 'speed_change', 'withdrawn')
         END AS ended_by
 FROM islands GROUP BY {_OFFER}, down, up, island"""
+
+_STATUSES = stacked(
+    *(
+        f"SELECT *, '{period}' AS filing_period"
+        f" FROM ({LOCATION_SERVICE_STATUS.replace('availability', filing)})"
+        for period, filing in [
+            ("2024-12", "(FROM earlier_availability WHERE filing_period = '2024-12')"),
+            ("2025-06", "(FROM earlier_availability WHERE filing_period = '2025-06')"),
+            ("2025-12", "availability"),
+        ]
+    )
+)
+
+COVERAGE_BY_FILING = f"""
+SELECT *, served_pct - lag(served_pct) OVER (PARTITION BY state_usps ORDER BY filing_period)
+    AS served_change_points
+FROM (
+    SELECT home AS state_usps, filing_period, count(*) AS locations,
+        count(*) FILTER (service_status = 'served') AS served,
+        count(*) FILTER (service_status = 'underserved') AS underserved,
+        count(*) FILTER (service_status = 'unserved') AS unserved,
+        count(*) FILTER (has_fiber) AS with_fiber, served / locations * 100 AS served_pct
+    FROM (SELECT *, min(state_usps) OVER (PARTITION BY location_id) AS home FROM ({_STATUSES}))
+    WHERE home IS NOT NULL GROUP BY home, filing_period)"""
+
+_BROADBAND = """SELECT DISTINCT location_id, technology, true AS there FROM {}
+    WHERE max_advertised_download_speed >= 100 AND max_advertised_upload_speed >= 20"""
+
+FUNDED_BUILDOUT = f"""
+SELECT state_usps, {LABEL} AS technology_label, count(*) AS funded_locations,
+    count(*) FILTER (o.there AND n.there) AS there_before,
+    count(n.there) - there_before AS built_since, count(o.there) - there_before AS withdrawn,
+    count(*) - there_before - built_since - withdrawn AS pending,
+    {divided("built_since", "built_since + pending")} * 100 AS built_pct
+FROM (SELECT DISTINCT location_id, technology, state_usps FROM funded_locations)
+LEFT JOIN ({_BROADBAND.format("earlier_availability")} AND filing_period = '2024-12') o
+    USING (location_id, technology)
+LEFT JOIN ({_BROADBAND.format("availability")}) n USING (location_id, technology)
+WHERE location_id IS NOT NULL GROUP BY state_usps, technology_label"""

@@ -1,10 +1,16 @@
 """Offers from one filing to the next. An offer is a location, provider and technology."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bandledger.plans.coverage import DOWN, UP
-from bandledger.plans.locations import SERVED, service_grade, status_of
+from bandledger import codes
+from bandledger.functions.labels import is_technology, meets_tier
+from bandledger.functions.numbers import percent_of
+from bandledger.operators.joins import likely_among, union_all
+from bandledger.plans.coverage import DOWN, GROUP, UP, labelled
+from bandledger.plans.locations import SERVED, count_by_status, service_grade, status_of
 from bandledger.plans.subsidy import NOT_FILED
 
 OFFER = ["location_id", "provider_id", "technology"]
@@ -91,3 +97,70 @@ def extend_runs(open_runs: DataFrame, filing: DataFrame, period: str) -> DataFra
         .where("speeds IS NOT NULL")
         .select(*OFFER, "first_period", "last_period", "speeds.*", "ended_by")
     )
+
+
+def service_by_period(filings: Mapping[str, DataFrame]) -> DataFrame:
+    """Per state and filing, its locations by service status, and how the served share has moved.
+
+    A location has one state throughout, the least that any filing gives it, so that a filing
+    without states does not look like a loss of service. One that never has a state is left out.
+    """
+    stacked = union_all(
+        offers.select(*OFFER_SPEEDS, "state_usps", F.lit(period).alias("filing_period"))
+        for period, offers in filings.items()
+    )
+    best = [F.min("grade").alias("grade"), F.bool_or("fiber").alias("fiber")]
+    home = F.min("state_usps").over(Window.partitionBy("location_id"))
+    earlier = F.lag("served_pct").over(Window.partitionBy("state_usps").orderBy("filing_period"))
+    return (
+        stacked.withColumns({"grade": service_grade(), "fiber": is_technology(codes.FIBER)})
+        .groupBy("location_id", "filing_period", "state_usps")
+        .agg(*best)
+        .withColumn("state_usps", home)
+        .where("state_usps IS NOT NULL")
+        .groupBy("location_id", "filing_period", "state_usps")
+        .agg(*best)
+        .select("*", status_of("grade"))
+        .groupBy("state_usps", "filing_period")
+        .agg(
+            F.count("*").alias("locations"),
+            *count_by_status(),
+            F.count_if("fiber").alias("with_fiber"),
+        )
+        .withColumn("served_pct", percent_of(SERVED, "locations"))
+        .withColumn("served_change_points", F.col("served_pct") - earlier)
+    )
+
+
+def buildout(funded: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per state and funded technology, how many locations the filings show it at, and since when.
+
+    A location has the technology in a filing if some provider offers broadband speeds with it.
+    """
+
+    def offered(filing: DataFrame, flag: str) -> DataFrame:
+        fast = filing.where(meets_tier(DOWN, UP, codes.BROADBAND_MBPS))
+        return fast.selectExpr("location_id", "technology", f"true AS {flag}")
+
+    key = ["location_id", "technology"]
+    promised = funded.where("location_id IS NOT NULL").select(*key, "state_usps").distinct()
+    filed = (
+        likely_among(union_all([offered(old, "was"), offered(new, "now")]), funded, "location_id")
+        .groupBy(*key)
+        .agg(F.bool_or("was").alias("was"), F.bool_or("now").alias("now"))
+    )
+    stages = {
+        "there_before": "was AND now",
+        "built_since": "was IS NULL AND now",
+        "withdrawn": "was AND now IS NULL",
+        "pending": "was IS NULL AND now IS NULL",
+    }
+    return (
+        labelled(promised.join(filed, key, "left"))
+        .groupBy(*GROUP)
+        .agg(
+            F.count("*").alias("funded_locations"),
+            *(F.expr(f"count_if({condition}) AS {stage}") for stage, condition in stages.items()),
+        )
+        .withColumn("built_pct", percent_of("built_since", F.expr("built_since + pending")))
+    )

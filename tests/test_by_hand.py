@@ -246,6 +246,14 @@ EXPECTED = {
         (5, 3, 10, "2025-12", "2025-12", 25.0, 3.0, None),
         (6, 3, 10, "2025-06", "2025-06", 1.0, 1.0, "withdrawn"),
     ],
+    filings.coverage_by_filing: [
+        ("AL", "2024-12", 2, 1, 0, 1, 1, 50.0, None),
+        ("AL", "2025-06", 3, 1, 0, 2, 1, 100 / 3, -50 / 3),
+        ("AL", "2025-12", 3, 1, 1, 1, 2, 100 / 3, 0.0),
+        ("NJ", "2025-06", 1, 0, 0, 1, 0, 0.0, None),
+        ("NJ", "2025-12", 2, 0, 1, 1, 0, 0.0, 0.0),
+    ],
+    filings.funded_buildout: [("AL", FIBER, 2, 1, 0, 0, 1, 0.0), ("NJ", DSL, 1, 0, 0, 0, 1, 0.0)],
     speeds.speed_trend: [("AL", "fixed", 100.0, 150.0, 75.0, 50.0, -50.0, 1)],
     speeds.same_tile_speed_change: [
         ("AL", "fixed", 2026, 1, 1, 1, 0, 100.0),

@@ -34,6 +34,8 @@ STATED = {
     market.state_income: market_sql.STATE_INCOME,
     filings.filing_changes: filings_sql.FILING_CHANGES,
     filings.offer_history: filings_sql.OFFER_HISTORY,
+    filings.coverage_by_filing: filings_sql.COVERAGE_BY_FILING,
+    filings.funded_buildout: filings_sql.FUNDED_BUILDOUT,
     findings.technology_cost_ratio: findings_sql.TECHNOLOGY_COST_RATIO,
     findings.speed_threshold: findings_sql.SPEED_THRESHOLD,
     findings.premium_over_wired: findings_sql.PREMIUM_OVER_WIRED,
