@@ -19,6 +19,9 @@ from bandledger.workspace import empty_frame
 # The single part of a table that is always replaced as a whole.
 WHOLE = 0
 
+# A part that has been appended to this often is rewritten as one folder.
+PART_FOLDERS = 32
+
 _PART_PREFIX = "part="
 
 
@@ -84,8 +87,11 @@ class VersionedTable:
 
         The earlier rows of the parts in ``superseding`` are left out from now on.
         """
+        dropped = set(superseding)
+        if scattered := {p for p in self.parts - dropped if len(self._folders[p]) >= PART_FOLDERS}:
+            rows = rows.unionByName(self.read(scattered))
         written = self._write_parts(version, rows.withColumn("part", part_of))
-        self._commit(version, rows.schema, written, dropped=set(superseding))
+        self._commit(version, rows.schema, written, dropped | scattered)
 
     def replace(self, version: int, rows: DataFrame, part_of: Column, parts: Iterable[int]) -> None:
         """Commit rows in place of the given parts; ``part_of`` says where each belongs."""

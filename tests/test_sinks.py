@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from bandledger import storage, workspace
 from bandledger.errors import JobError, MissingInputError
-from bandledger.sinks import files
+from bandledger.sinks import files, versioned
 from bandledger.sinks.versioned import VersionedTable
 from bandledger.sources.schemas import DOUBLE, INT, TEXT, Table
 from tests.building import frame, published_text, write_text
@@ -60,6 +60,31 @@ def test_versioned_parts_are_replaced_appended_and_emptied(spark, out):
     assert_rows(reopened.read([1, 5]), [(12,)])
 
 
+def test_many_appends_leave_few_folders_to_read(spark, out, monkeypatch):
+    monkeypatch.setattr(versioned, "PART_FOLDERS", 2)
+    table = VersionedTable(spark, out)
+    for version in range(5):
+        table.append(version, frame(spark, "n int", [(version,)]), F.lit(0))
+    assert_rows(table.read(), zip(range(5)))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+
+
+def test_divided_tables_take_one_pass_and_are_all_replaced(spark, out):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    for kinds in (["good", "bad"], ["good"]):
+        rows = frame(spark, "n int, kind string", enumerate(kinds))
+        counted = rows.mapInArrow(counting, rows.schema)
+        files.write_divided(counted, out, "t", "kind", ["good", "bad"])
+    counts = [spark.read.parquet(f"{out}/t.parquet/kind={k}").count() for k in ("good", "bad")]
+    assert counts == [1, 0] and seen.value == 3
+
+
 def test_a_failed_update_leaves_the_table_as_it_was(spark, out):
     table = VersionedTable(spark, out)
     table.put(0, spark.range(3))
