@@ -34,6 +34,7 @@ DETAILS = (
     "passport {id_number}",
     "passport number {id_number}",
     "account number {id_number}",
+    "{access_key}",
     *(
         f"{cue}{sign}{quote}{{secret}}{quote}"
         for cue in ("password", "token", "api_key", "secret")
@@ -134,6 +135,8 @@ def _value(field: str, chance: random.Random) -> tuple[str | None, str]:
         case "secret":
             alphabet = chance.choice((hexadecimal, string.ascii_letters + digits))
             return field, drawn(alphabet, 6, 24) + chance.choice(digits) + drawn(alphabet, 6, 24)
+        case "access_key":
+            return "secret", "K" + drawn(string.ascii_uppercase + digits, 19, 31)
         case "heading" | "shout":
             heading = " ".join(_word(chance) for _ in range(chance.randint(4, 20)))
             return None, heading.upper() if field == "shout" else heading
