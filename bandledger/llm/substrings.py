@@ -17,7 +17,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import chain, islice, pairwise
+from itertools import chain, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +41,6 @@ LONG_PREFIXES = 1 << 20
 _STARTS, _COMMON = 1, 2
 _PLACES = {"rows": pa.list_(pa.int64()), "starts": pa.list_(pa.int64())}
 _SUFFIXES = pa.schema({"node": pa.int64(), "words": pa.binary(), "common": pa.bool_(), **_PLACES})
-_REPEATS = pa.schema(
-    {"passage": pa.string(), "n_words": pa.int64(), "occurrences": pa.int64(), **_PLACES}
-)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -57,9 +54,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     table = numbered(docs)
     texts = table.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    repeats, route = _repeats(texts.drop("doc_id"), window)
-    places = repeats.select("n_words", *_PLACES)
-    covered = route.deliver(places.mapInArrow(partial(_send_spans, route=route), BLOCKS))
+    suffixes, route = _deep_suffixes(texts.drop("doc_id"), window)
+    send = partial(_send_spans, window=window, route=route)
+    covered = route.deliver(suffixes.mapInArrow(send, BLOCKS))
     removed = "removed array<struct<start: long, end: long>>"
     spans = measured(covered.applyInArrow(_merge_spans, f"row long, {removed}"))
     schema = f"doc_id long, n_words long, n_removed long, {removed}, text string"
@@ -72,12 +69,13 @@ def maximal_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     A passage is reported in overlapping pieces where a further occurrence joins it midway. One too
     common for a single task is reported by several, each with its share of the occurrences.
     """
-    repeats, _ = _repeats(numbered(docs).select(text_of().alias("text")), window)
-    return repeats.drop(*_PLACES)
+    suffixes, _ = _deep_suffixes(numbered(docs).select(text_of().alias("text")), window)
+    schema = "passage string, n_words long, occurrences long"
+    return suffixes.mapInArrow(partial(_list_repeats, window=window), schema)
 
 
-def _repeats(texts: DataFrame, window: int) -> tuple[DataFrame, Route]:
-    """The deep internal nodes with the places of their own leaves, and the route used."""
+def _deep_suffixes(texts: DataFrame, window: int) -> tuple[DataFrame, Route]:
+    """The suffixes that start maximal repeats, sorted within their subtrees, and the route used."""
     if window < 1:
         raise ValueError("A window needs at least one word")
     texts = spread(texts)
@@ -91,14 +89,11 @@ def _repeats(texts: DataFrame, window: int) -> tuple[DataFrame, Route]:
     listed = "row long, stretches array<struct<start: long, windows: long, common: boolean>>"
     stretches = measured(route.deliver(shared).applyInArrow(_list_stretches, listed))
 
-    places = "rows array<long>, starts array<long>"
     suffixes = attach(texts, stretches, "inner").mapInArrow(
         partial(_read_suffixes, window=window, route=route),
-        f"node long, words binary, common boolean, {places}",
+        "node long, words binary, common boolean, rows array<long>, starts array<long>",
     )
-    in_order = suffixes.repartition("node").sortWithinPartitions("words")
-    schema = f"passage string, n_words long, occurrences long, {places}"
-    return in_order.mapInArrow(partial(_grow_subtrees, window=window), schema), route
+    return suffixes.repartition("node").sortWithinPartitions("words").drop("node"), route
 
 
 def _plan_prefixes(texts: DataFrame, window: int) -> tuple[Broadcast, Route]:
@@ -124,7 +119,7 @@ def _plan_prefixes(texts: DataFrame, window: int) -> tuple[Broadcast, Route]:
     sample = measured(counted, suffixes=F.sum("top"))
     drawn = sample.measures["suffixes"] or 0
     route = Route.for_entries(texts.sparkSession, drawn * stride, GROUP_SUFFIXES)
-    limit = max(GROUP_SUFFIXES // 8 // stride, drawn // LONG_PREFIXES, 1)
+    limit = max(drawn // min(8 * route.parts, LONG_PREFIXES), 1)
     totals = sample.frame.groupBy("prefix").agg(F.sum("n").alias("n"))
     crowded = np.sort(totals.where(F.col("n") > limit).toArrow()["prefix"].to_numpy())
     return texts.sparkSession.sparkContext.broadcast(crowded), route
@@ -235,9 +230,9 @@ class _Node:
     leaves: int = 0
 
 
-def _internal_nodes(suffixes: Iterable[dict], window: int) -> Iterator[_Node]:
+def _internal_nodes(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[_Node]:
     """Build the tree of sorted suffixes along its rightmost path, yielding each deep node."""
-    path = [_Node(0, b"")]
+    suffixes, path = chain.from_iterable(batch.to_pylist() for batch in batches), [_Node(0, b"")]
     for suffix, following in pairwise(chain(suffixes, [{"words": b""}])):
         words = suffix["words"]
         fork = _common_words(words, following["words"])
@@ -264,22 +259,27 @@ def _common_words(a: bytes, b: bytes) -> int:
     return a.count(b" ", 0, length - (differing.bit_length() + 7) // 8)
 
 
-def _grow_subtrees(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    nodes = _internal_nodes(chain.from_iterable(batch.to_pylist() for batch in batches), window)
+def _list_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     repeats = (
-        (b" ".join(n.words.split(b" ", n.depth)[:-1]), n.depth, n.leaves, n.rows, n.starts)
-        for n in nodes
+        {
+            "passage": b" ".join(node.words.split(b" ", node.depth)[:-1]).decode(),
+            "n_words": node.depth,
+            "occurrences": node.leaves,
+        }
+        for node in _internal_nodes(batches, window)
     )
-    while found := list(islice(repeats, 1000)):
-        yield pa.record_batch(list(map(list, zip(*found))), schema=_REPEATS)
+    while some := list(islice(repeats, 1000)):
+        yield pa.RecordBatch.from_pylist(some)
 
 
-def _send_spans(batches: Iterator[pa.RecordBatch], route: Route) -> Iterator[pa.RecordBatch]:
+def _send_spans(
+    batches: Iterator[pa.RecordBatch], window: int, route: Route
+) -> Iterator[pa.RecordBatch]:
     """Send each leaf to its document as a span as long as its parent node is deep."""
-    while some := list(islice(batches, 32)):
-        nodes = pa.concat_batches(some)
-        rows, starts = (nodes[name].flatten().to_numpy() for name in _PLACES)
-        depths = np.repeat(nodes["n_words"].to_numpy(), nodes["rows"].value_lengths().to_numpy())
+    nodes = _internal_nodes(batches, window)
+    spans = chain.from_iterable(zip(node.rows, node.starts, repeat(node.depth)) for node in nodes)
+    while len(some := np.fromiter(chain.from_iterable(islice(spans, GROUP_SUFFIXES)), np.int64)):
+        rows, starts, depths = some.reshape(-1, 3).T
         yield route.send(route.part_of(arrays.mix(rows)), rows, starts, depths)
 
 
