@@ -83,14 +83,16 @@ def drop_low_quality(
 def text_counts(text: Column, stop_words: Sequence[str], listed_language: Column) -> Column:
     """A struct of all that the rules can ask about a text. Lines without a word do not count."""
 
-    def count(text: Column, words: Column, lines: Column) -> Column:
+    def count(words: Column, lines: Column, unusual: Column) -> Column:
+        word_chars = F.length(F.concat_ws("", words))
+        signs = F.regexp_replace(unusual, r"[\p{L}\p{M}\x09-\x0D]+", "")
         stops = F.filter(words, lambda word: word.isin(_spellings(stop_words)))
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": _characters(text, "#*$%&|<>"),
-            "n_letters": _characters(text, r"\p{L}\p{M}"),
-            "n_capitals": _characters(text, r"\p{Lu}"),
+            "word_chars": word_chars,
+            "n_symbols": _characters(signs, "#*$%&|<>"),
+            "n_letters": word_chars - F.length(signs),
+            "n_capitals": _characters(unusual, r"\p{Lu}"),
             "n_stop_words": F.when(listed_language, F.size(stops)),
             "n_repeat_words": _repeated_words(words, 3),
             "n_lines": F.size(lines),
@@ -101,7 +103,10 @@ def text_counts(text: Column, stop_words: Sequence[str], listed_language: Column
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return _let(words_of(text), lambda words: _let(lines, lambda held: count(text, words, held)))
+    # One quick pass removes most characters, so that the slower classes see few.
+    unusual = F.regexp_replace(text, r"[a-z\x20]+", "")
+    parts = F.struct(words_of(text).alias("words"), lines.alias("lines"), unusual.alias("unusual"))
+    return _let(parts, lambda held: count(held["words"], held["lines"], held["unusual"]))
 
 
 def _verdict(docs: DataFrame, rules: Sequence[Rule], stop_words: Mapping[str, str]) -> Column:
@@ -145,20 +150,37 @@ def _trails_off(line: Column) -> Column:
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a window that occurs twice. Sorting makes equal windows neighbours."""
+    """How many words lie in a window that occurs twice.
 
-    def window(at: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[at + step] for step in range(width)))
-        return F.struct(F.xxhash64(phrase).alias("hash"), phrase.alias("phrase"), at.alias("at"))
+    Sorting makes equal windows neighbours. All windows are first sorted as plain numbers, half hash
+    and half position; only those that share a hash are then sorted and compared by their words.
+    """
+    position_bits = F.lit(0xFFFFFFFF)
+
+    def window(at: Column) -> list[Column]:
+        return [words[at + step] for step in range(width)]
+
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(at)), 32).bitwiseOR(at)
+
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(position_bits).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("phrase"), at.alias("at"))
 
-    def covered(ordered: Column) -> Column:
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - width), hashed)
+    suspects = F.array_distinct(_with_twin(numbers, lambda number: F.shiftright(number, 32)))
+    repeated = _with_twin(F.transform(suspects, spelled), lambda each: each["phrase"])
+    covered = F.transform(repeated, lambda each: F.sequence(each["at"], each["at"] + width - 1))
+    return F.when(F.size(words) > width, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+
+
+def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that sort next to one with the same key, some of them twice."""
+
+    def pairs(ordered: Column) -> Column:
         later = F.sequence(F.lit(1), F.size(ordered) - 1)
-        twins = F.filter(later, lambda i: ordered[i]["phrase"] == ordered[i - 1]["phrase"])
-        positions = F.transform(
-            twins,
-            lambda i: F.array(*(ordered[j]["at"] + k for j in (i - 1, i) for k in range(width))),
-        )
-        return F.size(F.array_distinct(F.flatten(positions)))
+        twins = F.filter(later, lambda i: key(ordered[i]) == key(ordered[i - 1]))
+        both = F.flatten(F.transform(twins, lambda i: F.array(ordered[i - 1], ordered[i])))
+        return F.when(F.size(ordered) > 1, both).otherwise(F.array())
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - width), window)
-    return F.when(F.size(words) > width, _let(F.sort_array(windows), covered)).otherwise(0)
+    return _let(F.sort_array(values), pairs)
