@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bandledger.llm.arrays import run_bounds
 from bandledger.llm.corpus import Numbered, attach, measured, numbered, part_count, saved, text_of
 from bandledger.llm.quotient_filter import QuotientFilter
-from bandledger.operators.joins import lookup_join
+from bandledger.operators.joins import lookup_join, salted_join
 from bandledger.workspace import Stored
 
 # About how many fingerprints one merged filter holds.
@@ -66,12 +66,12 @@ def _find_copies(table: Numbered, bits: int) -> tuple[DataFrame, DataFrame]:
     routed = lookup_join(digests.frame.select("row", "fingerprint"), repeated, ["fingerprint"])
     fetched = attach(table.select("doc_id", "text"), measured(routed), "inner")
     suspects = saved(fetched.withColumn("text", _normalized(text_of())))
-    groups = suspects.groupBy("fingerprint", "text").agg(
+    groups = suspects.groupBy("fingerprint", F.col("text").alias("kept_text")).agg(
         F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, row)) AS keeper"),
         F.count("*").alias("group_size"),
     )
-    verified = lookup_join(suspects.drop("doc_id"), measured(groups), ["fingerprint", "text"])
-    return digests.frame, verified.select("row", "keeper", "group_size")
+    offered = salted_join(suspects.drop("doc_id"), groups, ["fingerprint"])
+    return digests.frame, offered.where("text = kept_text").select("row", "keeper", "group_size")
 
 
 def _repeated_fingerprints(digests: Stored, bits: int) -> DataFrame:
