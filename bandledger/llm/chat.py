@@ -127,7 +127,7 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = INSTRUCT) -> DataF
     text or role are escaped before the template sees them, so no message can forge a turn.
 
     Rows go by turn, null last, and then by role and text; repeated rows all count. A null text or
-    role is empty, and the rows without a conv_id are one conversation. ``part`` is 0 unless a
+    role is empty, and the rows without a conv_id are one conversation. ``part`` is null unless a
     conversation has more than ``PART_TURNS`` turns; each part is then rendered on its own.
     """
     render = compile_template(chat.template, chat.constants)
@@ -159,7 +159,8 @@ def read_back_digests(formatted: DataFrame, chat: ChatFormat = INSTRUCT) -> Data
     """Parse formatted conversations and give their ``DIGESTS``, to hold against the source.
 
     ``turns_sha256`` covers role, newline, text and newline of each turn, and ``loss_sha256`` all
-    that is under the loss mask, unescaped. The parts of a conversation stream through in order.
+    that is under the loss mask, unescaped. Only conversations in parts are shuffled, and their
+    parts stream through in order.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -175,10 +176,11 @@ def read_back_digests(formatted: DataFrame, chat: ChatFormat = INSTRUCT) -> Data
                 chars += len(text)
             yield conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), chars
 
+    formatted = formatted.select(*FORMATTED.names)
+    divided = formatted.where("part IS NOT NULL").repartition("conv_id")
     return (
-        formatted.select(*FORMATTED.names)
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "part")
+        formatted.where("part IS NULL")
+        .union(divided.sortWithinPartitions("conv_id", "part"))
         .mapInArrow(lambda got: _batches(digest(got), DIGESTS), from_arrow_schema(DIGESTS))
     )
 
@@ -193,7 +195,7 @@ def _with_part(rows: DataFrame) -> DataFrame:
     )
     place = "floor((turn - first_turn) / (last_turn - first_turn + 1) * parts)"
     marked = lookup_join(keyed, measured(spans.where("parts > 1")), ["conversation"], "left")
-    return marked.selectExpr(*rows.columns, f"coalesce({place}, parts, 0) AS part")
+    return marked.selectExpr(*rows.columns, f"coalesce({place}, parts) AS part")
 
 
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
