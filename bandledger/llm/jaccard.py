@@ -27,7 +27,7 @@ from bandledger.llm.corpus import measured, numbered, saved, saved_meanwhile, te
 from bandledger.llm.signature_tree import SignatureJoin
 from bandledger.llm.words import Sequences
 from bandledger.operators.components import connected_components
-from bandledger.operators.joins import lookup_join
+from bandledger.operators.joins import lookup_join, salted_join
 from bandledger.workspace import Stored
 
 # A tile holds about this many shingles, with each set counting for SET_WEIGHT more than it has.
@@ -215,7 +215,7 @@ def _block_members(sets: DataFrame, percent: int) -> DataFrame:
         F.count("*").alias("sets"),
     )
     return (
-        lookup_join(entries, measured(buckets.where("sets > 1").drop("sets")), ["shingle"])
+        salted_join(entries, buckets.where("sets > 1").drop("sets"), ["shingle"])
         .where("set_id <> hub")
         .where(f"(n_shared - place) * {100 + percent} >= {percent} * (size + least_size)")
         .selectExpr("hub", "set_id", f"n_shared + {SET_WEIGHT} AS weight")
