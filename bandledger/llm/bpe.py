@@ -7,10 +7,9 @@ at all its positions together, and only the pairs beside those positions are loo
 
 import base64
 import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -68,35 +67,47 @@ class Vocabulary:
         """The token that each pair merges into, or -1."""
         return self.pair_ranks[arrays.find(self.pairs, left.astype(np.int64) << 32 | right)]
 
+    def spell(self, ids: pa.Array) -> pa.BinaryArray:
+        """The bytes of each row of ids, packed or not."""
+        if pa.types.is_list(ids.type):
+            numbers = ids.flatten()
+            bounds = arrays.offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+        else:
+            data, offsets = arrays.bytes_of(ids.fill_null(b""))
+            numbers, bounds = data.view("<u4"), offsets // 4
+        spelled = self.tokens.take(numbers)
+        if spelled.null_count:
+            raise ValueError("An id is not in the vocabulary")
+        data, offsets = arrays.bytes_of(spelled)
+        return arrays.binaries(data, offsets[bounds])
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """For each row of (doc_id, text): doc_id, n_tokens and ids. A large input is not shuffled.
 
     ``ids`` is an array, or with ``packed`` the little-endian 32-bit integers that training shards
-    hold. No string is a special token. A null text has no tokens; ids may be null or repeated.
+    hold. ``round_trip`` adds the ids ``decoded`` again, without a second Python worker per task. No
+    string is a special token. A null text has no tokens; document ids may be null or repeated.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in arrays.slabs(batches, REPLAY_BYTES):
-            words, uses = _word_table(slab["text"], shared.value.pattern)
-            spellings, done = _replay_merges(words, shared.value), 0
-            for part in arrays.slabs([slab], 1 << 20):
-                mine, done = uses[done : done + len(part)], done + len(part)
-                tokens = spellings.take(np.concatenate(mine))
-                bounds = tokens.offsets.to_numpy()[arrays.offsets_of(list(map(len, mine)))]
-                ids = tokens.flatten().to_numpy().astype("<i4", copy=False)
-                yield pa.record_batch(
-                    {
-                        "doc_id": part["doc_id"],
-                        "n_tokens": np.diff(bounds).astype(np.int64),
-                        "ids": (arrays.binaries if packed else arrays.lists)(ids, bounds),
-                    }
-                )
+            pieces, uses = _distinct_pieces(slab["text"], shared.value.pattern)
+            spellings = _encode_pieces(pieces, shared.value)
+            for part in arrays.slabs([slab.append_column("uses", uses)], 1 << 20):
+                tokens, bounds = _substituted(part["uses"], spellings)
+                ids = (arrays.binaries if packed else arrays.lists)(tokens, bounds)
+                columns = {"doc_id": part["doc_id"], "n_tokens": np.diff(bounds), "ids": ids}
+                if round_trip:
+                    columns["decoded"] = shared.value.spell(ids)
+                yield pa.record_batch(columns)
 
     texts = spread(docs.select(F.col("doc_id").cast("long"), text_of().alias("text")))
-    ids = "binary" if packed else "array<int>"
-    return texts.mapInArrow(encode_batches, f"doc_id long, n_tokens long, ids {ids}")
+    schema = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
+    return texts.mapInArrow(encode_batches, schema + ", decoded binary" * round_trip)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -104,33 +115,46 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     An id that the vocabulary lacks is an error.
     """
-    tokens = vocabulary.tokens
-
-    def spell(column: pa.Array) -> pa.Array:
-        if pa.types.is_list(column.type):
-            numbers = column.flatten()
-            bounds = arrays.offsets_of(column.value_lengths().fill_null(0).to_numpy())
-        else:
-            data, offsets = arrays.bytes_of(column.fill_null(b""))
-            numbers, bounds = data.view("<u4"), offsets // 4
-        spelled = tokens.take(numbers)
-        if spelled.null_count:
-            raise ValueError("An id is not in the vocabulary")
-        data, offsets = arrays.bytes_of(spelled)
-        return arrays.binaries(data, offsets[bounds])
 
     @F.arrow_udf("binary")
     def decoded(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spell(column[at : at + 256]) for at in range(0, len(column), 256)])
+        some = (column[at : at + 256] for at in range(0, len(column), 256))
+        return pa.concat_arrays(list(map(vocabulary.spell, some)))
 
     return decoded(ids)
 
 
-def _word_table(texts: pa.Array, pattern: str) -> tuple[pa.Array, list[np.ndarray]]:
-    """The distinct words of some texts, and each text as numbers into those."""
-    split, numbers = regex.compile(pattern).findall, defaultdict(count().__next__)
-    uses = [np.fromiter(map(numbers.__getitem__, split(text.as_py())), np.int32) for text in texts]
-    return pa.array(list(numbers), pa.string()).cast(pa.binary()), uses
+def _distinct_pieces(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
+    """Cut texts where the pattern is sure to, so that it need see each distinct piece only once.
+
+    The standard pattern starts a word at every space beside a visible ASCII character. Returns the
+    pieces, and each text as numbers into those.
+    """
+    data, bounds = arrays.bytes_of(texts)
+    cut = np.zeros(len(data) + 1, bool)
+    if pattern == SPLIT_PATTERN:
+        visible = (data > 0x20) & (data < 0x7F)
+        cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    cut[bounds] = True
+    cuts = np.flatnonzero(cut)
+    pieces = arrays.binaries(data, cuts).view(pa.string()).dictionary_encode()
+    return pieces.dictionary, arrays.lists(pieces.indices, np.searchsorted(cuts, bounds))
+
+
+def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """The token ids of each piece, from one replay over the distinct words of all."""
+    split = regex.compile(vocabulary.pattern).findall
+    words = pa.array(map(split, pieces.to_numpy(False)), pa.list_(pa.string()))
+    table = words.values.view(pa.binary()).dictionary_encode()
+    uses = arrays.lists(table.indices, words.offsets.to_numpy())
+    return arrays.lists(*_substituted(uses, _replay_merges(table.dictionary, vocabulary)))
+
+
+def _substituted(uses: pa.ListArray, spellings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of lists of numbers into ``spellings``, end to end, and each list's bounds."""
+    tokens = spellings.take(uses.flatten())
+    bounds = tokens.offsets.to_numpy()[arrays.offsets_of(uses.value_lengths().to_numpy())]
+    return tokens.flatten().to_numpy().astype("<i4", copy=False), bounds.astype(np.int64)
 
 
 def _replay_merges(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:

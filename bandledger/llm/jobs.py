@@ -6,7 +6,6 @@ Where an operator's output is as large as its input, its job reports digests of
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bandledger import storage, workspace
 from bandledger.errors import MissingInputError
@@ -121,12 +120,9 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode each document, decode the ids again, and give the digests of both."""
-    vocabulary = read_vocabulary(tokenizer_dir)
-    return bpe.encode(read_corpus(spark, data_dir), vocabulary, packed=True).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    docs, vocabulary = read_corpus(spark, data_dir), read_vocabulary(tokenizer_dir)
+    return bpe.encode(docs, vocabulary, packed=True, round_trip=True).selectExpr(
+        "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 

@@ -47,6 +47,8 @@ def test_a_merge_may_enable_one_of_lower_rank(spark):
     encoded = bpe.encode(documents(spark, [(1, "abcab"), (2, "xyz"), (3, "xyzz")]), vocabulary)
     assert_rows(encoded, [(1, 2, [256, 257]), (2, 1, [258]), (3, 4, list(b"xyzz"))])
     assert bpe.encode(documents(spark, []), vocabulary).collect() == []
+    blank = bpe.encode(documents(spark, [(1, None)]), vocabulary, packed=True, round_trip=True)
+    assert_rows(blank, [(1, 0, b"", b"")])
     nothing = spark.range(1).select(bpe.decode(F.lit(None).cast("array<int>"), vocabulary))
     assert nothing.first()[0] == b""
 
