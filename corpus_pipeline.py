@@ -7,7 +7,7 @@ stage's documents; all but the last keep the documents' columns.
 from pyspark.sql import DataFrame, SparkSession
 
 from bandledger.llm import bpe, exact_dedup, jaccard, jobs, mixing, quality
-from bandledger.llm.corpus import saved
+from bandledger.llm.corpus import saved, spread
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,6 +47,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents, keeping each result in the shared folder."""
     docs = jobs.read_corpus(spark, sf_dir)
+    if (dealt := spread(docs)) is not docs:
+        # A small corpus in few files would leave the first stages to one task.
+        docs = saved(dealt)
     for _, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir))
     return docs
