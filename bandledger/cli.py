@@ -64,7 +64,7 @@ def run_job(spark: SparkSession, job: Callable[..., DataFrame], options: dict) -
 
 
 def _parser(jobs: Sequence[Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="bandledger", description="Run a broadband data job.")
+    parser = argparse.ArgumentParser(prog="bandledger", description="Run a data job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in jobs:
         about = inspect.getdoc(job)
