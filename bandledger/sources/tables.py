@@ -52,21 +52,25 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     Such a table must have all its columns. Only loose files in plain subfolders may leave some to
     their paths.
     """
+    if (scan := _parquet_if_any(spark, path)) is None:
+        return _read_loose_files(spark, path, table)
+    return as_table(scan, replace(table, defaults={}), path)
+
+
+def _parquet_if_any(spark: SparkSession, path: str, **options) -> DataFrame | None:
     try:
-        scan = spark.read.parquet(path)
+        return spark.read.parquet(path, **options)
     except AnalysisException as failure:
         if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return _read_loose_files(spark, path, table)
-    return as_table(scan, replace(table, defaults={}), path)
+        return None
 
 
 def _read_loose_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Work out what a path says once per file instead of once per row."""
-    files = list_files(spark, path).withColumnRenamed("path", "_file")
-    if files.isEmpty():
+    if (scan := _parquet_if_any(spark, path, recursiveFileLookup=True)) is None:
         raise MissingInputError(f"No files for {table.name} in {path}")
-    scan = spark.read.parquet(path, recursiveFileLookup=True)
+    files = list_files(spark, path).withColumnRenamed("path", "_file")
     stored = table.standard_names(scan.columns)
     implied = [name for name in table.columns if name in table.defaults and name not in stored]
     alike = files.groupBy(*(F.expr(table.defaults[name]) for name in implied))
