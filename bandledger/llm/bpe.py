@@ -7,9 +7,9 @@ at all its positions together, and only the pairs beside those positions are loo
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandledger.llm import arrays
+from bandledger.llm import arrays, unicode_classes
 from bandledger.llm.corpus import spread, text_of
 
 # How the public 50k byte-level vocabularies split a text into words before merging.
@@ -36,6 +36,7 @@ class Vocabulary:
     pairs: np.ndarray
     pair_ranks: np.ndarray
     pattern: str
+    stand_ins: Mapping[str, str]
 
     @classmethod
     def read(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -61,6 +62,7 @@ class Vocabulary:
             np.array(pairs, np.int64),
             np.array([*(merges[pair] for pair in pairs), -1], np.int32),
             pattern,
+            unicode_classes.stand_ins(),
         )
 
     def merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -143,13 +145,24 @@ def _distinct_pieces(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListAr
 
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each piece, from one replay over the distinct words of all."""
-    split = regex.compile(vocabulary.pattern).findall
-    words = pa.array(map(split, pieces.to_numpy(False)), pa.list_(pa.string()))
+    words = pa.array(_split_words(pieces.to_numpy(False), vocabulary), pa.list_(pa.string()))
     table = words.values.view(pa.binary()).dictionary_encode()
     uses = arrays.lists(table.indices, words.offsets.to_numpy())
     return arrays.lists(*_substituted(uses, _replay_merges(table.dictionary, vocabulary)))
 
 
+def _split_words(pieces: np.ndarray, vocabulary: Vocabulary) -> Iterator[list[str]]:
+    """The pattern's matches in each piece. It sees a stand-in for a character of disputed class."""
+    pattern = regex.compile(vocabulary.pattern)
+    if vocabulary.stand_ins.keys().isdisjoint("".join(filterfalse(str.isascii, pieces))):
+        return map(pattern.findall, pieces)
+    table = str.maketrans(vocabulary.stand_ins)
+    return (
+        [piece[word.start() : word.end()] for word in pattern.finditer(piece.translate(table))]
+        for piece in pieces
+    )
+
+
 def _substituted(uses: pa.ListArray, spellings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of lists of numbers into ``spellings``, end to end, and each list's bounds."""
     tokens = spellings.take(uses.flatten())

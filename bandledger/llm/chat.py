@@ -9,17 +9,21 @@ from itertools import groupby
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bandledger.llm.arrays import slabs
-from bandledger.llm.corpus import measured, text_of
+from bandledger.llm.corpus import measured, text_of, with_weight_before
 from bandledger.llm.template_compiler import compile_template
 from bandledger.operators.joins import lookup_join
 
-# A conversation of more turns is rendered in parts of about this many, by separate tasks.
+# A conversation of more turns is rendered in parts of at most this many, by separate tasks.
 PART_TURNS = 10_000
+# Towards that limit, a turn counts once more for each so many bytes of its text.
+TURN_BYTES = 2048
+# Rows that tie in turn and role are compared by this much of their texts, then by hash.
+ORDER_CHARS = 256
 # How many characters of output a task gathers before it passes them on.
 BATCH_CHARS = 1 << 20
 
@@ -126,9 +130,11 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = INSTRUCT) -> DataF
     The spans are the code point ranges that the template marks as generated. Control strings in a
     text or role are escaped before the template sees them, so no message can forge a turn.
 
-    Rows go by turn, null last, and then by role and text; repeated rows all count. A null text or
-    role is empty, and the rows without a conv_id are one conversation. ``part`` is null unless a
-    conversation has more than ``PART_TURNS`` turns; each part is then rendered on its own.
+    Rows go by turn, null last, and then by role and text, where texts that agree in their first
+    ``ORDER_CHARS`` go by hash; repeated rows all count. A null text or role is empty, and the rows
+    without a conv_id are one conversation. ``part`` is null unless a conversation has more than
+    ``PART_TURNS`` turns, long ones counting for several. Its parts then have rising numbers, and
+    each is rendered on its own.
     """
     render = compile_template(chat.template, chat.constants)
 
@@ -149,7 +155,7 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = INSTRUCT) -> DataF
     return (
         _with_part(rows)
         .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
+        .sortWithinPartitions("conv_id", "part", *_turn_order(), "text")
         .select("conv_id", "part", "role", "text")
         .mapInArrow(render_batches, from_arrow_schema(FORMATTED))
     )
@@ -185,17 +191,29 @@ def read_back_digests(formatted: DataFrame, chat: ChatFormat = INSTRUCT) -> Data
     )
 
 
+def _turn_order() -> list[Column]:
+    """The order within a conversation. Its keys are short, so that ranges can be cut along it."""
+    opening = F.substring("text", 1, ORDER_CHARS)
+    return [F.asc_nulls_last("turn"), F.col("role"), opening, F.xxhash64("text")]
+
+
 def _with_part(rows: DataFrame) -> DataFrame:
-    """Divide the range of turn numbers of each overlong conversation evenly."""
+    """Cut each overlong conversation by its running weight, however its turn numbers are spread."""
     keyed = rows.selectExpr("*", "coalesce(string(conv_id), '') AS conversation")
-    spans = keyed.groupBy("conversation").agg(
-        F.expr(f"ceil(count(*) / {PART_TURNS}) AS parts"),
-        F.expr("double(min(turn)) AS first_turn"),
-        F.expr("double(max(turn)) AS last_turn"),
-    )
-    place = "floor((turn - first_turn) / (last_turn - first_turn + 1) * parts)"
-    marked = lookup_join(keyed, measured(spans.where("parts > 1")), ["conversation"], "left")
-    return marked.selectExpr(*rows.columns, f"coalesce({place}, parts) AS part")
+    weight = F.expr(f"1 + octet_length(text) div {TURN_BYTES}")
+    totals = keyed.groupBy("conversation").agg(F.sum(weight).alias("weight"))
+    overlong = measured(totals.where(F.col("weight") > PART_TURNS).drop("weight"))
+    undivided = F.lit(None).cast("long").alias("part")
+    if not overlong.rows:
+        return rows.select("*", undivided)
+
+    whole = lookup_join(keyed, overlong, ["conversation"], "left_anti")
+    divided = lookup_join(keyed, overlong, ["conversation"], "left_semi")
+    # Numbered once and for all, so that even equal rows can go to different parts.
+    copies = measured(divided.withColumn("copy", F.monotonically_increasing_id()))
+    placed = with_weight_before(copies, ["conversation"], [*_turn_order(), F.col("copy")], weight)
+    in_parts = placed.selectExpr(*rows.columns, f"before div {PART_TURNS} AS part")
+    return whole.select(*rows.columns, undivided).union(in_parts)
 
 
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -1,20 +1,23 @@
 """Table handling shared by the corpus operators: row identity, intermediate tables and joins."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bandledger import storage, workspace
+from bandledger.operators.joins import lookup_join
 from bandledger.workspace import Stored
 
 # The largest table of per-row results that is sent to the texts instead of shuffling them.
 BROADCAST_BYTES = 16 << 20
 # An input with fewer bytes per core than this is too small for its files to occupy the cluster.
 SMALL_INPUT_BYTES = 4 << 20
+# About how many bytes of rows one task puts in order for a running sum.
+RANGE_BYTES = 64 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may be megabytes long, so the writer must look at its buffers after each one.
@@ -96,6 +99,32 @@ def attach(rows: DataFrame, results: Stored, how: str, key: str = "row") -> Data
     return rows.join(F.broadcast(results.frame) if small else results.frame, key, how)
 
 
+def with_weight_before(
+    rows: Stored, keys: Sequence[str], order: Sequence[Column], weight: Column
+) -> DataFrame:
+    """Add ``before``: the summed weight of the rows that precede each one among those of its key.
+
+    Keys must not be null, and ``order`` must have no ties. A large table is cut into ranges of that
+    order. The sum runs first over the ranges and then within each, so no task sorts a whole key.
+    """
+
+    def preceding(value: Column, groups: Sequence[str], by: Sequence[Column | str]) -> Column:
+        earlier = Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(value).over(earlier) - value
+
+    if rows.memory_bytes <= RANGE_BYTES:
+        return rows.frame.withColumn("before", preceding(weight, keys, order))
+
+    parts = part_count(rows.frame.sparkSession, rows.memory_bytes, RANGE_BYTES)
+    dealt = rows.frame.repartitionByRange(parts, *keys, *order)
+    ranged, stretch = saved(dealt.withColumn("_range", F.spark_partition_id())), [*keys, "_range"]
+    totals = ranged.groupBy(*stretch).agg(F.sum(weight).alias("_held"))
+    starts = totals.select(*stretch, preceding(F.col("_held"), keys, ["_range"]).alias("_start"))
+    within = ranged.withColumn("_within", preceding(weight, stretch, order))
+    placed = lookup_join(within, measured(starts), stretch)
+    return placed.select(*rows.frame.columns, F.expr("_start + _within AS before"))
+
+
 def saved(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Compute a table into the shared folder, where it outlives any executor."""
     spark = frame.sparkSession

@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bandledger.llm.corpus import Numbered, measured, numbered, saved, text_of, words_of
+from bandledger.llm.corpus import (
+    Numbered,
+    measured,
+    numbered,
+    saved,
+    text_of,
+    with_weight_before,
+    words_of,
+)
 from bandledger.llm.flow import cheapest_flow
 from bandledger.operators.components import connected_components, with_component
 from bandledger.operators.joins import lookup_join
@@ -93,15 +101,19 @@ def _memberships(docs: DataFrame) -> Column:
     return F.when(F.size(listed) > 0, listed).otherwise(F.array(F.lit(None).cast("string")))
 
 
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
-    """The weight of each row of the one-row-per-source summary."""
+def _weighted(
+    sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]
+) -> DataFrame:
+    """Add each source's ``weight``. There may be more sources, such as hosts, than fit a task."""
     if not isinstance(weights, Mapping):
-        place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return _doubles(weights)[place % len(weights)]
+        ranked = with_weight_before(measured(sources), [], [F.asc_nulls_last("source")], F.lit(1))
+        weight = _doubles(weights)[(F.col("before") % len(weights)).cast("int")]
+        return ranked.select(*sources.columns, weight.alias("weight"))
     named = {name: weight for name, weight in weights.items() if name is not None}
     table = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), _doubles(named.values()))
     unnamed = F.when(F.col("source").isNull(), float(weights.get(None, 0)))
-    return F.coalesce(unnamed, F.try_element_at(table, F.col("source")), F.lit(0.0))
+    weight = F.coalesce(unnamed, F.try_element_at(table, F.col("source")), F.lit(0.0))
+    return sources.withColumn("weight", weight)
 
 
 def _doubles(values: Iterable[float]) -> Column:
@@ -111,15 +123,12 @@ def _doubles(values: Iterable[float]) -> Column:
 def _targets(members: DataFrame, recipe: Recipe) -> Stored:
     """Each source's size and target: its weight times a common level, or its cap if less."""
     first_of_pattern = F.expr("source <=> from_json(pattern, 'array<string>')[0]")
-    sources = saved(
-        members.groupBy("node", "source")
-        .agg(
-            F.sum("words").alias("source_size"),
-            F.sum(F.when(first_of_pattern, F.col("words"))).alias("counted_once"),
-        )
-        .withColumn("weight", _weight(recipe.weights))
-        .withColumn("cap", F.col("source_size") * float(recipe.most_epochs))
+    sizes = members.groupBy("node", "source").agg(
+        F.sum("words").alias("source_size"),
+        F.sum(F.when(first_of_pattern, F.col("words"))).alias("counted_once"),
     )
+    cap = F.col("source_size") * float(recipe.most_epochs)
+    sources = saved(_weighted(sizes, recipe.weights).withColumn("cap", cap))
     level, capped_before = 0.0, -1
     while True:
         capped = F.col("weight") * level > F.col("cap")

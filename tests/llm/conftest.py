@@ -8,4 +8,5 @@ def as_if_huge(monkeypatch):
     """Shrink the size limits, so that a few rows take the paths meant for a huge corpus."""
     monkeypatch.setattr(arrays, "SLAB_BYTES", 2000)
     monkeypatch.setattr(corpus, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(corpus, "RANGE_BYTES", 8000)
     monkeypatch.setattr(routing, "MOST_FAN_OUT", 2)

@@ -3,6 +3,7 @@ import hashlib
 import os
 import random
 import struct
+from itertools import chain
 from pathlib import Path
 
 import pytest
@@ -41,6 +42,16 @@ def test_ids_match_word_by_word_merging_and_decode_again(spark, name):
     )
 
 
+def test_characters_of_recent_unicode_versions_split_as_in_tiktoken(spark):
+    blocks = (range(0x500, 0xD00), range(0x2070, 0x20A0), range(0x10900, 0x11000))
+    code_points = [*chain(*blocks), *range(0x11DB0, 0x11DF0), *range(0x32300, 0x32400)]
+    rows = [(point, "a{0}'s  {0}\n\n{0}1".format(chr(point))) for point in code_points]
+    path = rank_file(jobs.RANK_FILE)
+    encoded = bpe.encode(documents(spark, rows), bpe.Vocabulary.read(path)).drop("n_tokens")
+    expected = word_by_word(path)
+    assert dict(encoded.collect()) == {point: expected(text) for point, text in rows}
+
+
 def test_a_merge_may_enable_one_of_lower_rank(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 256, b"ab": 257, b"xyz": 258}
     vocabulary = bpe.Vocabulary.of(ranks)

@@ -1,10 +1,12 @@
 import hashlib
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bandledger.llm import chat
+from bandledger.llm.corpus import saved
 from bandledger.llm.template_compiler import compile_template, fold
 from bandledger.llm.template_syntax import TemplateError, parse
 from tests.comparing import assert_rows
@@ -110,3 +112,20 @@ def test_turns_and_loss_read_back_whole_or_in_parts(spark, monkeypatch, rows, pa
     formatted = chat.format_conversations(turns(spark, rows))
     assert_rows(chat.read_back_digests(formatted).drop("formatted_chars"), digests_by_hand(rows))
     assert formatted.where("conv_id = 4").count() == (rows and -(-50 // part_turns) or 0)
+
+
+def test_parts_are_bounded_however_the_turns_are_numbered(spark, monkeypatch, as_if_huge):
+    monkeypatch.setattr(chat, "PART_TURNS", 10)
+    monkeypatch.setattr(chat, "ORDER_CHARS", 3)
+    same = [(1, 0, "assistant", "again")] * 95
+    unnumbered = [(None, None, "user", f"{n:02}") for n in range(95)]
+    outlier = [(2, n or 10**15, "assistant", str(n)) for n in range(95)]
+    wordy = [(3, n, "user", "x" * 4 * chat.TURN_BYTES) for n in range(6)]
+    rows = [*same, *unnumbered, *outlier, *wordy, (4, 0, "user", "short")]
+
+    formatted = saved(chat.format_conversations(turns(spark, rows)))
+    sizes = defaultdict(list)
+    for row in formatted.orderBy("part").collect():
+        sizes[row.conv_id].append(len(list(chat.INSTRUCT.turns_of(row.text))))
+    assert sizes == dict.fromkeys([1, None, 2], [10] * 9 + [5]) | {3: [2, 2, 2], 4: [1]}
+    assert_rows(chat.read_back_digests(formatted).drop("formatted_chars"), digests_by_hand(rows))

@@ -83,6 +83,14 @@ def test_sources_reach_their_capped_targets_whatever_the_partitioning(spark):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
+def test_the_series_of_weights_runs_on_across_ranges_of_sources(spark, as_if_huge):
+    sizes = {f"host{n}": 1 + n % 7 for n in range(400)} | {None: 4, "é": 9, "Z": 2}
+    rows = [(n, "word " * size, source) for n, (source, size) in enumerate(sizes.items())]
+    plan = mixing.plan_mix(documents(spark, rows), Recipe((5, 2, 1)))
+    targets = dict(plan.selectExpr("sources[0].source", "sources[0].target").collect())
+    assert targets == pytest.approx(targets_by_hand(sizes, (5, 2, 1), 3))
+
+
 def test_common_documents_go_to_the_source_that_needs_them(spark):
     members = ["web"] * 100 + ["web,code,web"] * 50 + ["code"] * 10 + ["spam"] * 40
     docs = documents(spark, [(n, "word " * 10, names) for n, names in enumerate(members)])
