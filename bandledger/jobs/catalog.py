@@ -34,6 +34,7 @@ JOBS = (
     filings.add_filing,
     filings.coverage_by_filing,
     filings.funded_buildout,
+    filings.provider_filing_changes,
     findings.technology_cost_ratio,
     findings.speed_threshold,
     findings.premium_over_wired,
@@ -49,6 +50,7 @@ JOBS = (
     locations.location_cheapest_offer,
     locations.broadband_entry_price,
     locations.county_competition,
+    locations.sole_provider_exposure,
     locations.top_provider_audit,
     locations.provider_families,
     locations.award_per_gap_location,

@@ -49,6 +49,21 @@ def filing_changes(
     return changes
 
 
+def provider_filing_changes(
+    spark: SparkSession,
+    data_dir: str,
+    old_period: str = edition.FILING_PERIODS[-2],
+    new_period: str = edition.FILING_PERIODS[-1],
+    current_period: str = edition.FILING_PERIODS[-1],
+) -> DataFrame:
+    """Show which providers built, withdrew or restated offers, to choose filings to challenge."""
+    both = (
+        _read_filing(spark, data_dir, period, current_period, "state_usps")
+        for period in (old_period, new_period)
+    )
+    return filings.changes_by_provider(filings.changed_offers(*both))
+
+
 def add_filing(spark: SparkSession, filing_path: str, period: str, output_dir: str) -> DataFrame:
     """Fold one complete filing, of a period such as 2026-06, into the stored history of offers.
 
@@ -102,7 +117,10 @@ def _read_filing(
     if _month_number(period) == _month_number(current_period):
         return read_table(spark, data_dir, AVAILABILITY.only(*columns))
     earlier = read_table(spark, data_dir, EARLIER_AVAILABILITY.only("filing_period", *columns))
-    return earlier.where(F.col("filing_period") == period)
+    filing = earlier.where(F.col("filing_period") == period)
+    if filing.isEmpty():
+        log.warning("No offer is filed for %s, so every offer counts as absent then", period)
+    return filing
 
 
 def _open_history(spark: SparkSession, output_dir: str) -> VersionedTable:

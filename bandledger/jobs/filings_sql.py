@@ -90,3 +90,19 @@ LEFT JOIN ({_BROADBAND.format("earlier_availability")} AND filing_period = '2024
     USING (location_id, technology)
 LEFT JOIN ({_BROADBAND.format("availability")}) n USING (location_id, technology)
 WHERE location_id IS NOT NULL GROUP BY state_usps, technology_label"""
+
+PROVIDER_FILING_CHANGES = f"""
+SELECT provider_id, technology,
+    count(*) FILTER (offer_change = 'added') AS added,
+    count(*) FILTER (offer_change = 'withdrawn') AS withdrawn,
+    count(*) FILTER (offer_change = 'faster') AS faster,
+    count(*) FILTER (offer_change = 'slower') AS slower,
+    count(*) FILTER (offer_change = 'revised') AS revised,
+    count(*) FILTER (restated AND is_fast AND NOT was_fast) AS raised_to_broadband,
+    count(*) FILTER (restated AND was_fast AND NOT is_fast) AS lowered_below_broadband
+FROM (
+    SELECT *, offer_change IN ('faster', 'slower') AS restated,
+        (old_down_mbps >= 100 AND old_up_mbps >= 20) IS TRUE AS was_fast,
+        (new_down_mbps >= 100 AND new_up_mbps >= 20) IS TRUE AS is_fast
+    FROM ({FILING_CHANGES}))
+GROUP BY provider_id, technology"""

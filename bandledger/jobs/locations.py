@@ -57,6 +57,11 @@ def county_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.competition_by_county(read_table(spark, data_dir, AVAILABILITY))
 
 
+def sole_provider_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per state and provider, the locations that would lose ground broadband without it."""
+    return locations.sole_providers(read_table(spark, data_dir, AVAILABILITY))
+
+
 def top_provider_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each state's largest wired brands from the filings and check the hand-kept list."""
     return providers.audit_leaders(

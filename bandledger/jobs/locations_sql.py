@@ -175,3 +175,16 @@ FROM (
             AS project_id,
         (SELECT min(reason) FROM unfunded_locations u WHERE u.location_id = s.location_id) AS reason
     FROM ({LOCATION_SERVICE_STATUS}) s WHERE service_status <> 'served')"""
+
+SOLE_PROVIDER_EXPOSURE = f"""
+WITH fast AS (FROM ({_OFFERS}) WHERE down >= 100 AND up >= 20),
+choices AS (
+    SELECT *, count(*) OVER (PARTITION BY location_id) = 1 AS sole,
+        location_id IN (SELECT location_id FROM fast WHERE NOT terrestrial) AS by_satellite
+    FROM (SELECT DISTINCT location_id, provider_id FROM fast WHERE terrestrial))
+SELECT state_usps, provider_id, count(*) AS served_locations,
+    count(*) FILTER (sole) AS sole_locations,
+    count(*) FILTER (sole AND NOT by_satellite) AS stranded_locations,
+    sole_locations / served_locations * 100 AS sole_pct
+FROM choices JOIN ({LOCATION_SERVICE_STATUS}) USING (location_id)
+WHERE state_usps IS NOT NULL GROUP BY state_usps, provider_id"""

@@ -15,6 +15,7 @@ from bandledger.plans.subsidy import NOT_FILED
 
 OFFER = ["location_id", "provider_id", "technology"]
 OFFER_SPEEDS = [*OFFER, DOWN, UP]
+OFFER_CHANGES = ("added", "withdrawn", "faster", "slower", "revised")
 
 
 def _speeds() -> Column:
@@ -76,6 +77,24 @@ def changed_offers(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def changes_by_provider(changes: DataFrame) -> DataFrame:
+    """Per provider and technology code, how many of the :func:`changed_offers` are of each kind.
+
+    ``raised_to_broadband`` and ``lowered_below_broadband`` are the offers in both filings whose
+    greatest advertised pair crossed the broadband tier.
+    """
+    was, now = (
+        F.coalesce(meets_tier(f"{p}_down_mbps", f"{p}_up_mbps", codes.BROADBAND_MBPS), F.lit(False))
+        for p in ("old", "new")
+    )
+    in_both = ~F.col("offer_change").isin("added", "withdrawn")
+    return changes.groupBy("provider_id", "technology").agg(
+        *(F.count_if(F.col("offer_change") == kind).alias(kind) for kind in OFFER_CHANGES),
+        F.count_if(in_both & ~was & now).alias("raised_to_broadband"),
+        F.count_if(in_both & was & ~now).alias("lowered_below_broadband"),
+    )
+
+
 def extend_runs(open_runs: DataFrame, filing: DataFrame, period: str) -> DataFrame:
     """Carry the runs that reach the previous filing into the next one.
 

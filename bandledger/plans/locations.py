@@ -182,34 +182,59 @@ def entry_prices(availability: DataFrame, price_plans: DataFrame, income: DataFr
     )
 
 
-def competition_by_county(availability: DataFrame) -> DataFrame:
-    """Per county, how many broadband providers its locations can choose from on the ground.
-
-    ``concentration`` is the Herfindahl index of the providers' shares of those choices.
-    """
+def _broadband_choices(availability: DataFrame, area: str) -> DataFrame:
+    """Per location its area, who sells broadband on the ground, and whether a satellite does."""
     fast = meets_tier(DOWN, UP, codes.BROADBAND_MBPS)
-    county = F.substring("block_geoid", 1, COUNTY_DIGITS).alias("county_id")
     choice = F.when(fast & _terrestrial(), F.col("provider_id")).alias("choice")
-    locations = (
-        availability.groupBy("location_id", county, choice)
-        .agg(F.bool_or(fast).alias("fast"))
+    return (
+        availability.groupBy("location_id", area, choice)
+        .agg((F.count_if(fast & ~_terrestrial()) > 0).alias("by_satellite"))
         .groupBy("location_id")
         .agg(
-            F.min("county_id").alias("county_id"),
-            F.bool_or("fast").alias("fast"),
+            F.min(area).alias(area),
+            F.bool_or("by_satellite").alias("by_satellite"),
             F.collect_set("choice").alias("choices"),
         )
     )
+
+
+def sole_providers(availability: DataFrame) -> DataFrame:
+    """Per state and provider, the locations it serves on the ground, and those that only it does.
+
+    The ``stranded_locations`` among these have no satellite broadband to fall back on either. A
+    location counts in the least state that its offers name, and is left out if they name none.
+    """
+    return (
+        _broadband_choices(availability, "state_usps")
+        .where("state_usps IS NOT NULL")
+        .selectExpr("*", "size(choices) = 1 AS sole", "explode(choices) AS provider_id")
+        .groupBy("state_usps", "provider_id")
+        .agg(
+            F.count("*").alias("served_locations"),
+            F.count_if("sole").alias("sole_locations"),
+            F.expr("count_if(sole AND NOT by_satellite) AS stranded_locations"),
+        )
+        .withColumn("sole_pct", percent_of("sole_locations", "served_locations"))
+    )
+
+
+def competition_by_county(availability: DataFrame) -> DataFrame:
+    """Per county, how many broadband providers its locations can choose from on the ground.
+
+    ``concentration`` is the Herfindahl index of the providers' shares of those choices.
+    """
+    county = F.substring("block_geoid", 1, COUNTY_DIGITS)
+    locations = _broadband_choices(availability.withColumn("county_id", county), "county_id")
     # Each location has a first row; it has a second one if it has several choices.
     counts = {
         "locations": "coalesce(position, 0) = 0",
         "no_choice": "provider_id IS NULL",
         "several_choices": "position = 1",
-        "satellite_only": "provider_id IS NULL AND fast",
+        "satellite_only": "provider_id IS NULL AND by_satellite",
     }
     per_provider = (
         locations.where("county_id IS NOT NULL")
-        .selectExpr("county_id", "fast", "posexplode_outer(choices) AS (position, provider_id)")
+        .selectExpr("*", "posexplode_outer(choices) AS (position, provider_id)")
         .groupBy("county_id", "provider_id")
         .agg(
             F.count("provider_id").alias("reach"),

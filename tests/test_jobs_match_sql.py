@@ -36,6 +36,7 @@ STATED = {
     filings.offer_history: filings_sql.OFFER_HISTORY,
     filings.coverage_by_filing: filings_sql.COVERAGE_BY_FILING,
     filings.funded_buildout: filings_sql.FUNDED_BUILDOUT,
+    filings.provider_filing_changes: filings_sql.PROVIDER_FILING_CHANGES,
     findings.technology_cost_ratio: findings_sql.TECHNOLOGY_COST_RATIO,
     findings.speed_threshold: findings_sql.SPEED_THRESHOLD,
     findings.premium_over_wired: findings_sql.PREMIUM_OVER_WIRED,
@@ -51,6 +52,7 @@ STATED = {
     locations.location_cheapest_offer: locations_sql.LOCATION_CHEAPEST_OFFER,
     locations.broadband_entry_price: locations_sql.BROADBAND_ENTRY_PRICE,
     locations.county_competition: locations_sql.COUNTY_COMPETITION,
+    locations.sole_provider_exposure: locations_sql.SOLE_PROVIDER_EXPOSURE,
     locations.top_provider_audit: locations_sql.TOP_PROVIDER_AUDIT,
     locations.provider_families: locations_sql.PROVIDER_FAMILIES,
     locations.award_per_gap_location: locations_sql.AWARD_PER_GAP_LOCATION,
