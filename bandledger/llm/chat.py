@@ -146,19 +146,28 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = INSTRUCT) -> DataF
     def render_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches(render_parts(batches), FORMATTED)
 
+    def rendered(rows: DataFrame, part: Column) -> DataFrame:
+        """``part`` is restated at the end, so that a filter on it can skip all of this work."""
+        return (
+            rows.withColumn("part", part)
+            .repartition("conv_id", "part")
+            .sortWithinPartitions("conv_id", "part", *_turn_order(), "text")
+            .select("conv_id", "part", "role", "text")
+            .mapInArrow(render_batches, from_arrow_schema(FORMATTED))
+            .withColumn("part", part)
+        )
+
     rows = turns.select(
         F.col("conv_id").cast("long"),
         F.col("turn").cast("long"),
         text_of("role").alias("role"),
         text_of().alias("text"),
     )
-    return (
-        _with_part(rows)
-        .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", *_turn_order(), "text")
-        .select("conv_id", "part", "role", "text")
-        .mapInArrow(render_batches, from_arrow_schema(FORMATTED))
-    )
+    whole, in_parts = _divide_overlong(rows)
+    formatted = rendered(whole, F.lit(None).cast("long"))
+    if in_parts is None:
+        return formatted
+    return formatted.union(rendered(in_parts, F.coalesce("part", F.lit(0))))
 
 
 def read_back_digests(formatted: DataFrame, chat: ChatFormat = INSTRUCT) -> DataFrame:
@@ -197,15 +206,17 @@ def _turn_order() -> list[Column]:
     return [F.asc_nulls_last("turn"), F.col("role"), opening, F.xxhash64("text")]
 
 
-def _with_part(rows: DataFrame) -> DataFrame:
-    """Cut each overlong conversation by its running weight, however its turn numbers are spread."""
+def _divide_overlong(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary conversations, and those of any overlong ones with their ``part``.
+
+    Parts are cut by running weight, so they are bounded however the turn numbers are spread.
+    """
     keyed = rows.selectExpr("*", "coalesce(string(conv_id), '') AS conversation")
     weight = F.expr(f"1 + octet_length(text) div {TURN_BYTES}")
     totals = keyed.groupBy("conversation").agg(F.sum(weight).alias("weight"))
     overlong = measured(totals.where(F.col("weight") > PART_TURNS).drop("weight"))
-    undivided = F.lit(None).cast("long").alias("part")
     if not overlong.rows:
-        return rows.select("*", undivided)
+        return rows, None
 
     whole = lookup_join(keyed, overlong, ["conversation"], "left_anti")
     divided = lookup_join(keyed, overlong, ["conversation"], "left_semi")
@@ -213,7 +224,7 @@ def _with_part(rows: DataFrame) -> DataFrame:
     copies = measured(divided.withColumn("copy", F.monotonically_increasing_id()))
     placed = with_weight_before(copies, ["conversation"], [*_turn_order(), F.col("copy")], weight)
     in_parts = placed.selectExpr(*rows.columns, f"before div {PART_TURNS} AS part")
-    return whole.select(*rows.columns, undivided).union(in_parts)
+    return whole.select(*rows.columns), in_parts
 
 
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -114,6 +114,13 @@ def test_turns_and_loss_read_back_whole_or_in_parts(spark, monkeypatch, rows, pa
     assert formatted.where("conv_id = 4").count() == (rows and -(-50 // part_turns) or 0)
 
 
+@pytest.mark.parametrize("part_turns, renderers", [(10_000, 1), (4, 2)])
+def test_reading_back_renders_nothing_twice(spark, monkeypatch, capsys, part_turns, renderers):
+    monkeypatch.setattr(chat, "PART_TURNS", part_turns)
+    chat.read_back_digests(chat.format_conversations(turns(spark, TURNS[:10]))).explain()
+    assert capsys.readouterr().out.count("MapInArrow render_batches") == renderers
+
+
 def test_parts_are_bounded_however_the_turns_are_numbered(spark, monkeypatch, as_if_huge):
     monkeypatch.setattr(chat, "PART_TURNS", 10)
     monkeypatch.setattr(chat, "ORDER_CHARS", 3)
