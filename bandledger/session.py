@@ -1,5 +1,6 @@
 """The Spark session used by the command line, and running several jobs on one session."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,6 +21,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting: how many blocks hold it, and the value to go back to.
+_held: dict[tuple[str, str], tuple[int, str | None]] = {}
+_held_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,6 +36,27 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def holding(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a block. Blocks may overlap in threads; the last one out restores it."""
+    key = (spark._jsparkSession.sessionUUID(), name)
+    with _held_lock:
+        holders, before = _held.get(key) or (0, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+        _held[key] = (holders + 1, before)
+    try:
+        yield
+    finally:
+        with _held_lock:
+            holders, before = _held.pop(key)
+            if holders > 1:
+                _held[key] = (holders - 1, before)
+            elif before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
+
+
 @contextmanager
 def job_pool(spark: SparkSession, size: int) -> Iterator[Callable[..., Future]]:
     """Gives a ``submit`` function whose threads keep the caller's job group and tags."""

@@ -37,7 +37,7 @@ def _link_part() -> Column:
 def append_samples(samples: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Append samples to a Parquet log exactly once. A row without a time or label stops the job."""
     writer = _checked(samples).writeStream.format("parquet").option("path", folder)
-    run_stream(writer, folder, interval)
+    run_stream(samples.sparkSession, writer, folder, interval)
     return samples.sparkSession.read.schema(samples.schema).parquet(folder)
 
 

@@ -1,36 +1,55 @@
 """Running a stream, and folding its batches into a stored table exactly once."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bandledger import storage
+from bandledger.session import holding
 from bandledger.sinks.versioned import VersionedTable
 from bandledger.workspace import empty_frame, scratch_scope
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Unless the session says otherwise, keyed state lies on the executors' disks instead of their
+# heaps, and a batch adds only its changes to the checkpoint.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
-def run_stream(writer: DataStreamWriter, folder: str, interval: str | None) -> None:
+
+def run_stream(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
+) -> None:
     """Run a stream with its progress kept inside its output, so the two cannot be separated."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     progress = storage.join(folder, "_progress")
-    writer.option("checkpointLocation", progress).trigger(**trigger).start().awaitTermination()
+    with ExitStack() as starting:
+        for name, value in STATE_SETTINGS.items():
+            starting.enter_context(holding(spark, name, spark.conf.get(name, value)))
+        query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    query.awaitTermination()
 
 
 def run_batches(
     stream: DataFrame, update: Callable[[DataFrame, int], None], folder: str, interval: str | None
 ) -> None:
-    """Call ``update`` with each batch and its number."""
+    """Call ``update`` with each batch and its number. An aggregation gives its changed rows."""
     spark = stream.sparkSession
 
     def in_own_scope(batch: DataFrame, number: int) -> None:
         with scratch_scope(spark):
             update(batch, number)
 
-    run_stream(stream.writeStream.foreachBatch(in_own_scope), folder, interval)
+    writer = stream.writeStream.outputMode("update").foreachBatch(in_own_scope)
+    run_stream(spark, writer, folder, interval)
 
 
 def requiring(stream: DataFrame, *columns: str) -> DataFrame:
