@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bandledger import storage, workspace
 from bandledger.operators.joins import lookup_join
+from bandledger.session import holding
 from bandledger.workspace import Stored
 
 # The largest table of per-row results that is sent to the texts instead of shuffling them.
@@ -151,12 +152,6 @@ def saved_meanwhile(frame: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have Spark free a write's shuffle files at its end, so that steps do not add up on disk."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return holding(spark, _SHUFFLE_CLEANUP, "true")
