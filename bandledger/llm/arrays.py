@@ -1,6 +1,6 @@
 """NumPy idioms for ragged data, and packing number columns into compressed blocks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +21,11 @@ def slabs(batches: Iterable[pa.RecordBatch], limit: int | None = None) -> Iterat
             yield batch.slice(start, end - start)
 
 
+def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """One or more rows as a batch."""
+    return pa.record_batch(list(map(list, zip(*rows))), schema=schema)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the SplitMix64 finaliser."""
     bits = values.astype(np.int64, copy=False).view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -14,15 +14,19 @@ from bandledger.llm import (
     bpe,
     chat,
     exact_dedup,
+    filter_audit,
     jaccard,
     mixing,
     pii,
     pii_patterns,
     quality,
+    spelling,
     substrings,
+    suffix_array,
     warc,
 )
 from bandledger.llm.corpus import spread
+from bandledger.sources.files import literal_path
 
 # Sources in code point order weigh 5, 2, 1, 5, ..., and the mix is as large as the corpus.
 RECIPE = mixing.Recipe(weights=(5, 2, 1), share=1.0, most_epochs=3)
@@ -30,7 +34,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """One of the tables ``documents``, ``pages`` and ``conversations``."""
+    """One of the tables ``documents``, ``labels``, ``pages`` and ``conversations``."""
     return spark.read.parquet(storage.join(data_dir, f"{table}.parquet"))
 
 
@@ -99,6 +103,48 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every string of 400 bytes or more that occurs twice, and say what is left."""
+    cut = suffix_array.remove_repeated_bytes(read_corpus(spark, data_dir), window=400)
+    return cut.selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead each word of five letters or more to the commoner word that it probably misspells."""
+    runs = spelling.letter_runs(read_corpus(spark, data_dir), shortest=5)
+    return spelling.group_variants(runs, shortest=5)
+
+
+def filter_interactions(
+    spark: SparkSession, data_dir: str, audit_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Show what each of five filters removes per language, in all 120 orders of applying them.
+
+    The documents' files are streamed in about so many ``batches``. With an ``audit_dir``, a later
+    run reads only the files that were added since.
+    """
+    docs = read_corpus(spark, data_dir)
+    per_batch = max(-(-len(docs.inputFiles()) // batches), 1)
+    # Only a pattern lets a stream read a table that is a single file.
+    pattern = storage.join(literal_path(data_dir), "{documents.parquet}")
+    reader = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", per_batch)
+    filters = filter_audit.standard_filters()
+    counters = filter_audit.count_outcomes(
+        reader.parquet(pattern),
+        read_corpus(spark, data_dir, "labels"),
+        filters,
+        audit_dir or workspace.scratch_path(spark, "audit"),
+        expected_docs=docs.count(),
+    )
+    return filter_audit.order_report(counters, filters)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words the mix takes of each document, beside its source's target."""
     return mixing.plan_mix(read_corpus(spark, data_dir), RECIPE).selectExpr(
@@ -131,6 +177,9 @@ JOBS = (
     exact_copies,
     near_duplicate_groups,
     repeated_passages,
+    repeated_bytes,
+    spelling_variants,
+    filter_interactions,
     personal_data_report,
     language_model_scores,
     source_mix,
