@@ -60,7 +60,7 @@ def state_map(
 ) -> DataFrame:
     """Publish the state map: thinned outlines with cost and subsidy figures, a feature per line."""
     path = map_path(output_folder(spark, output_dir))
-    write_features(_map_features(spark, data_dir, stored_dir).orderBy("state_usps"), path)
+    write_features(_map_features(spark, data_dir, stored_dir), path, ["state_usps"])
     return read_features(spark, path, STATE_MAP).drop(*GEOMETRY)
 
 
@@ -110,6 +110,6 @@ def write_feeds(feeds: Sequence[site.Feed], output_dir: str) -> None:
     """Replace some of the published feeds."""
 
     def write(feed: site.Feed) -> None:
-        write_json_lines(feed.records.orderBy(*feed.order), feed_path(output_dir, feed.name))
+        write_json_lines(feed.records, feed_path(output_dir, feed.name), feed.order)
 
     run_together(feeds[0].records.sparkSession, [partial(write, feed) for feed in feeds])

@@ -1,7 +1,7 @@
 """Outputs that a rerun replaces as a whole: CSV, JSON lines, GeoJSON and Parquet."""
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 from urllib.parse import unquote
 
@@ -16,20 +16,30 @@ from bandledger.workspace import materialize
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def replacing(frame: DataFrame, path: str, by: str | None = None) -> DataFrameWriter:
+def replacing(
+    frame: DataFrame,
+    path: str,
+    by: str | None = None,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrameWriter:
     """A writer that replaces an earlier output at this path, and nothing else.
 
     If the path holds anything that Spark did not write, such as a hand-kept file, it is refused.
-    ``by`` is a column to divide the output into folders by.
+    If it holds an output, the new rows are first computed in full, so a job that fails leaves that
+    as it is. ``arrange`` then puts them in order, and ``by`` divides them into folders.
     """
     names = storage.list_names(frame.sparkSession, path)
     written = ("part-", "_", ".", *([f"{by}="] if by else []))
     if foreign := [name for name in names if not name.startswith(written)]:
         raise JobError(f"{path} holds {foreign[0]}, which is not an earlier output")
-    writer = frame.write.mode("overwrite")
+    writer = arrange(materialize(frame) if names else frame).write.mode("overwrite")
     return writer.option("partitionOverwriteMode", "static").partitionBy(by) if by else writer
 
 
+def _sorting(order: Sequence[Column | str]) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.orderBy(*order) if order else rows
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether an output was written to the end."""
     names = storage.list_names(spark, path)
@@ -50,8 +60,8 @@ def write_csv(
     table ends up in a single one.
     """
     path = csv_path(folder, table)
-    fields = (_plain(name) if kind == DOUBLE else name for name, kind in table.columns.items())
-    replacing(frame.orderBy(*order).select(*fields), path).csv(
+    fields = [_plain(name) if kind == DOUBLE else name for name, kind in table.columns.items()]
+    replacing(frame, path, arrange=lambda rows: rows.orderBy(*order).select(*fields)).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     return read_published(frame.sparkSession, folder, table)
@@ -140,20 +150,21 @@ def not_yet_stored(frame: DataFrame, stored: DataFrame, keys: Sequence[str], by:
     return frame.join(known, list(keys), "left_anti").select(*frame.columns)
 
 
-def write_json_lines(frame: DataFrame, path: str) -> None:
+def write_json_lines(frame: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
     """Write each row as one compact JSON object, nulls kept."""
-    replacing(frame, path).json(path, ignoreNullFields=False)
+    replacing(frame, path, arrange=_sorting(order)).json(path, ignoreNullFields=False)
 
 
 def write_json_arrays(frame: DataFrame, path: str, table: Table) -> None:
     """Write each row as a JSON array of a table's columns, so no field name is repeated."""
     values = F.array(*(F.col(name).cast("variant") for name in table.columns))
-    replacing(frame.select(F.to_json(values)), path).text(path)
+    replacing(frame.select(F.to_json(values).alias("line")), path).text(path)
 
 
-def write_features(regions: DataFrame, path: str) -> None:
+def write_features(regions: DataFrame, path: str, order: Sequence[str] = ()) -> None:
     """Write one GeoJSON feature per line: ``polygons`` as geometry and the rest as properties."""
-    replacing(regions.select(_feature(regions)), path).text(path)
+    features, in_order = regions.select(*order, _feature(regions).alias("feature")), _sorting(order)
+    replacing(features, path, arrange=lambda rows: in_order(rows).select("feature")).text(path)
 
 
 def write_feature_collection(regions: DataFrame, path: str, order: str) -> int:

@@ -6,6 +6,7 @@ Only names, control files and the state map pass through here. Tables are read a
 import re
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 from urllib.parse import quote
 
 from pyarrow import NativeFile
@@ -31,6 +32,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    system, location = _resolve(spark, path)
+    return system.isDirectory(location)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path in full, as Spark lists it: with its scheme, but not escaped."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path as a full URI, which a task on any machine can open."""
     system, location = _resolve(spark, path)
@@ -78,15 +91,21 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, pieces: Iterable[str]) -> int:
-    """Write a single published file, in place of any earlier edition. Returns its size."""
+    """Write a single published file beside any earlier edition, then swap. Returns its size."""
     system, location = _resolve(spark, path)
-    stream = system.create(location, True)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
     try:
-        for piece in pieces:
-            stream.write(piece.encode())
-        return stream.getPos()
+        with closing(stream):
+            for piece in pieces:
+                stream.write(piece.encode())
+        if not system.rename(draft, location):
+            # Not every file system renames onto an existing file.
+            copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+            copy(system, draft, system, location, False, True, system.getConf())
     finally:
-        stream.close()
+        system.delete(draft, False)
+    return system.getFileStatus(location).getLen()
 
 
 class OwnFolder:

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from bandledger import storage, workspace
+from bandledger import session, storage, workspace
 from bandledger.errors import JobError, MissingInputError
 from bandledger.sinks import files, versioned
 from bandledger.sinks.versioned import VersionedTable
@@ -38,6 +38,38 @@ def test_what_spark_did_not_write_is_never_replaced(spark, out, name):
     assert Path(out, name).read_text() == "precious"
 
 
+def test_a_failed_job_leaves_the_last_good_outputs(spark, out):
+    def publish(rows, pieces):
+        yield lambda: files.write_csv(rows, out, THINGS, ["n"])
+        yield lambda: files.write_parquet(rows, out, "things")
+        yield lambda: files.write_json_lines(rows, f"{out}/things.jsonl")
+        yield lambda: files.write_divided(rows, out, "divided", "name", [])
+        yield lambda: storage.write_text(spark, f"{out}/map.json", pieces)
+
+    def contents():
+        return {path: path.read_bytes() for path in Path(out).rglob("*") if path.is_file()}
+
+    good = frame(spark, DDL, [(1, "a", 1.0)])
+    for write in publish(good, ["{}"]):
+        write()
+    before = contents()
+    failing = spark.range(3).selectExpr("int(raise_error('stopped')) n", "'b' name", "2.0D value")
+    for write in publish(failing, (str(int(text)) for text in ["1", "stopped"])):
+        with pytest.raises(Exception, match="stopped"):
+            write()
+    assert contents() == before
+
+
+def test_a_setting_comes_back_after_overlapping_blocks(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    first, second = (session.holding(spark, name, "true") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name, None) is None
+
+
 def test_a_half_written_table_is_not_read(spark, out):
     write_text(Path(out, "things.csv/part-00000.csv"), "n,name,value\n")
     with pytest.raises(MissingInputError, match="No finished things"):
