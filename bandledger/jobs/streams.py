@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from bandledger import storage
+from bandledger.errors import MissingInputError
 from bandledger.jobs.speeds import index_states
 from bandledger.sinks.versioned import VersionedTable
 from bandledger.sources.schemas import FILED_OFFERS, PROBE_LOG, SAMPLES, SPEED_TILES
@@ -51,7 +52,7 @@ def stream_reliability(
     """Keep every connection's reliability profile current as samples arrive.
 
     The value counts behind the medians are kept apart from the published profiles, in ``state_dir``
-    or else in ``_state`` of the output folder.
+    or else in ``_state`` of the output folder. :func:`stored_profiles` reads the profiles.
     """
     samples = read_arrivals(spark, incoming_dir, SAMPLES, files_per_batch)
     folder = storage.join(output_dir, "link_profiles")
@@ -59,6 +60,14 @@ def stream_reliability(
     return connections.track_profiles(samples, folder, state, interval)
 
 
+def stored_profiles(spark: SparkSession, stored_dir: str) -> DataFrame:
+    """Give the current profiles that ``stream_reliability`` keeps in a folder, even while it runs."""
+    profiles = connections.profile_table(spark, storage.join(stored_dir, "link_profiles"))
+    if profiles.version < 0:
+        raise MissingInputError(f"No profiles are stored in {stored_dir} yet")
+    return profiles.read()
+
+
 def stream_daily_reliability(
     spark: SparkSession,
     incoming_dir: str,

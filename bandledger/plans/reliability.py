@@ -20,6 +20,7 @@ LINK = "link_label"
 METRICS = ("download_mbps", "upload_mbps", "latency_avg_ms", "latency_jitter_ms", "packet_loss_pct")
 STATISTICS = ("mean", "median", "min", "max", "std")
 PROFILE_MEASURES = [f"{metric}_{statistic}" for metric in METRICS for statistic in STATISTICS]
+_SPAN = {"sample_count": "count(*)", "first_sample_ts": "min(ts)", "last_sample_ts": "max(ts)"}
 
 # A slowdown is a download below this share of the previous day's mean, given enough readings.
 SLOWDOWN_SHARE = 0.5
@@ -39,78 +40,39 @@ def link_medians(samples: DataFrame, medians: Mapping[str, str]) -> DataFrame:
     return group_medians(samples, [LINK], medians)
 
 
-def profile_links(samples: DataFrame) -> DataFrame:
-    """Per connection: five statistics of each metric, the sample count and the time covered."""
-    simple = [
+def mergeable_measures() -> list[Column]:
+    """Aggregates: all of a profile but its medians. Each can be updated from its earlier state."""
+    statistics = (
         F.expr(f"{statistic}({metric}) AS {metric}_{statistic}")
         for metric in METRICS
         for statistic in STATISTICS
         if statistic != "median"
-    ]
-    span = {"sample_count": "count(*)", "first_sample_ts": "min(ts)", "last_sample_ts": "max(ts)"}
-    profiles = group_medians(
-        samples,
-        [LINK],
-        medians={f"{metric}_median": metric for metric in METRICS},
-        aggregates=[*simple, *(F.expr(sql).alias(name) for name, sql in span.items())],
     )
-    return profiles.select(LINK, *PROFILE_MEASURES, *span)
-
+    return [*statistics, *(F.expr(sql).alias(name) for name, sql in _SPAN.items())]
 
-def tally_readings(samples: DataFrame) -> DataFrame:
-    """Rows that :func:`merge_tallies` can add up: one per measured value, and one per sample."""
-    values = F.posexplode(F.array(*METRICS, F.lit(0.0))).alias("metric", "value")
-    measured = samples.select(LINK, "ts", values).where("value IS NOT NULL")
-    return measured.selectExpr(
-        LINK,
-        "metric",
-        "value",
-        "1L AS times",
-        *(f"if(metric = {len(METRICS)}, ts, NULL) AS {end}_ts" for end in ("first", "last")),
-    )
 
+def profile_links(samples: DataFrame) -> DataFrame:
+    """Per connection: five statistics of each metric, the sample count and the time covered."""
+    medians = {f"{metric}_median": metric for metric in METRICS}
+    profiles = group_medians(samples, [LINK], medians, mergeable_measures())
+    return profiles.select(LINK, *PROFILE_MEASURES, *_SPAN)
 
-def merge_tallies(tallies: DataFrame) -> DataFrame:
-    """How often each connection has shown each value, and the time that its samples cover."""
-    return tallies.groupBy(LINK, "metric", "value").agg(
-        F.sum("times").alias("times"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-    )
 
+def measured_values(samples: DataFrame) -> DataFrame:
+    """A row of connection, ``metric`` (its place in ``METRICS``) and ``value`` per measurement."""
+    values = F.posexplode(F.array(*METRICS)).alias("metric", "value")
+    return samples.select(LINK, values).where("value IS NOT NULL")
 
-def profile_tallies(tallies: DataFrame) -> DataFrame:
-    """The result of :func:`profile_links`, from merged tallies instead of samples.
 
-    Deviations are summed around the median, so that no precision is lost to large squares.
-    """
-    series = [LINK, "metric"]
-    medians = store(group_medians(tallies, series, {"median": "value"}, weight="times"))
-    values, shift = "sum(times)", "sum(times * (value - median))"
-    squares = f"sum(times * pow(value - median, 2)) - try_divide(pow({shift}, 2), {values})"
-    per_metric = (
-        lookup_join(tallies, medians, series)
-        .groupBy(*series, "median")
-        .agg(
-            F.expr(f"median + try_divide({shift}, {values}) AS mean"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-            F.expr(f"sqrt(try_divide({squares}, {values} - 1)) AS std"),
-            F.sum("times").alias("samples"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-        )
-    )
-    return per_metric.groupBy(LINK).agg(
+def with_medians(measures: DataFrame, medians: DataFrame) -> DataFrame:
+    """Complete each connection's :func:`mergeable_measures` with the ``median`` of each metric."""
+    side_by_side = medians.groupBy(LINK).agg(
         *(
-            F.expr(f"max(if(metric = {number}, {statistic}, NULL)) AS {metric}_{statistic}")
+            F.expr(f"max(if(metric = {number}, median, NULL)) AS {metric}_median")
             for number, metric in enumerate(METRICS)
-            for statistic in STATISTICS
-        ),
-        F.max("samples").alias("sample_count"),
-        F.min("first_ts").alias("first_sample_ts"),
-        F.max("last_ts").alias("last_sample_ts"),
+        )
     )
+    return measures.join(side_by_side, LINK, "left").select(LINK, *PROFILE_MEASURES, *_SPAN)
 
 
 def hourly_profiles(samples: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Tables kept current from streams.
 
-Late rows always count here, however late, so no watermark could ever release streaming state. The
-state is therefore the stored table itself: each batch is merged into it in one atomic commit that
-carries the batch's number, and a batch that is replayed after a stop is recognised and skipped.
+Late rows always count here, however late, so no watermark could ever release streaming state. For
+most tables the state is therefore the table itself; only the profiles also use Spark's state store.
+Each batch is merged in by one atomic commit that carries the batch's number, and a batch that is
+replayed after a stop is recognised and skipped.
 
 Each function runs until the available input is used up and returns the stored table. With an
 ``interval`` such as ``"5 minutes"`` it keeps polling instead.

@@ -1,20 +1,20 @@
 """Connection samples as they arrive: the log itself, and the tables that follow it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandledger.errors import MissingInputError
 from bandledger.functions.periods import epoch_day
-from bandledger.operators.joins import lookup_join
-from bandledger.plans import link_activity
+from bandledger.operators.joins import lookup_join, union_all
+from bandledger.plans import link_activity, reliability
 from bandledger.plans.probes import collapse_deliveries, parse_probes
-from bandledger.plans.reliability import LINK, merge_tallies, profile_tallies, tally_readings
+from bandledger.plans.reliability import LINK, METRICS
 from bandledger.sinks.outputs import RELIABILITY_SUMMARY
 from bandledger.sinks.versioned import VersionedTable
+from bandledger.streaming.medians import RunningMedians
 from bandledger.streaming.merging import (
+    KeyedTable,
     fold_stream,
-    no_rows_of,
-    own_parts,
     parts_in,
     requiring,
     run_batches,
@@ -109,31 +109,34 @@ def track_trouble(samples: DataFrame, folder: str, interval: str | None = None)
     )
 
 
+def profile_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that :func:`track_profiles` keeps."""
+    return KeyedTable(spark, folder, RELIABILITY_SUMMARY.schema, [LINK])
+
+
 def track_profiles(
     samples: DataFrame, folder: str, state_folder: str, interval: str | None = None
 ) -> DataFrame:
-    """Keep each connection's reliability profile.
+    """Keep each connection's reliability profile, exact after every batch.
 
-    An exact median cannot be updated from the previous one. The state is therefore how often each
-    connection has shown each value of each metric, which adds up across batches and grows with the
-    distinct values instead of the samples. No sample is stored or read twice.
+    Counts, means, extremes and deviations are a streaming aggregation in Spark's state store, which
+    hands on only the connections that a batch has changed. The batch's own readings come along
+    with those, and update the medians.
     """
-    spark, part = samples.sparkSession, _link_part()
-    schema = merge_tallies(tally_readings(no_rows_of(samples))).schema
-    tallies = VersionedTable(spark, state_folder, schema)
-    profiles = VersionedTable(spark, folder, RELIABILITY_SUMMARY.schema)
-    if profiles.version > tallies.version:
+    spark, readings = samples.sparkSession, _checked(samples)
+    profiles = profile_table(spark, folder)
+    medians = RunningMedians(spark, state_folder, [LINK, "metric"])
+    if profiles.version >= 0 and not medians.has_batch(profiles.version):
         raise MissingInputError(f"The state of {folder} is not in {state_folder}")
 
     def update(batch: DataFrame, number: int) -> None:
-        if number > tallies.version:
-            parts = own_parts(batch, tallies, part) if tallies.parts else set()
-            both = tallies.read(parts).unionByName(tally_readings(batch))
-            tallies.replace(number, merge_tallies(both), part, parts)
+        # The state store commits as the batch is computed, so that happens once, even on a replay.
+        rows = store(batch, changed=F.count("sample_count"))
         if number > profiles.version:
-            touched = tallies.changed_parts
-            kept = profiles.read().where(~part.isin(list(touched)))
-            profiles.put(number, kept.unionByName(profile_tallies(tallies.read(touched))))
+            middles = medians.add(number, reliability.measured_values(rows.frame))
+            changed = reliability.with_medians(rows.frame.where("sample_count > 0"), middles)
+            profiles.upsert(number, changed, rows.measures["changed"])
 
-    run_batches(_checked(samples), update, folder, interval)
+    measures = readings.groupBy(LINK).agg(*reliability.mergeable_measures())
+    run_batches(union_all([measures, readings.select(LINK, *METRICS)]), update, folder, interval)
     return profiles.read()

@@ -1,15 +1,17 @@
 """Running a stream, and folding its batches into a stored table exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from bandledger import storage
+from bandledger.operators.selection import first_per_key
 from bandledger.session import holding
-from bandledger.sinks.versioned import VersionedTable
+from bandledger.sinks.versioned import WHOLE, VersionedTable
 from bandledger.workspace import empty_frame, scratch_scope
 
 Step = Callable[[DataFrame], DataFrame]
@@ -101,3 +103,44 @@ def fold_stream(
 
     run_batches(stream, fold, folder, interval)
     return table.read()
+
+
+class KeyedTable:
+    """A stored table with a row per key, to which a batch adds only the rows that it changes.
+
+    Those override the earlier rows when the table is read. Once they are half as many as the rest,
+    the two are merged, so all writing together stays in proportion to the changes.
+    """
+
+    _CHANGES = WHOLE + 1
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
+        self._columns, self._keys = schema.names, list(keys)
+        self._table = VersionedTable(spark, path, T.StructType(list(schema)).add("_batch", "long"))
+
+    @property
+    def version(self) -> int:
+        """The number of the newest batch in the table, or -1."""
+        return self._table.version
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        whole = self._table.parts <= {WHOLE}
+        rows = self._table.read() if whole else self._with(self._table.read([self._CHANGES]))
+        return rows.select(*self._columns)
+
+    def upsert(self, number: int, rows: DataFrame, count: int) -> None:
+        """Commit a batch's ``count`` rows in place of any with the same keys."""
+        rows = rows.withColumn("_batch", F.lit(number).cast("long"))
+        if 2 * (count + self._count(self._CHANGES)) < self._count(WHOLE):
+            self._table.append(number, rows, F.lit(self._CHANGES))
+        else:
+            merged = self._with(self._table.read([self._CHANGES]).unionByName(rows))
+            self._table.replace(number, merged, F.lit(WHOLE), self._table.parts)
+
+    def _count(self, part: int) -> int:
+        return self._table.read([part]).count() if part in self._table.parts else 0
+
+    def _with(self, changes: DataFrame) -> DataFrame:
+        both = self._table.read([WHOLE]).unionByName(changes)
+        return first_per_key(both, self._keys, [-F.col("_batch")])

@@ -90,7 +90,7 @@ def test_profiles_stay_exact_from_value_counts_alone(spark, tmp_path, out):
         shown = profiles.select("packet_loss_pct_median", "sample_count", "last_sample_ts")
         assert_rows(shown, [(median, 50 * batch + 50, 100.0 * batch + 49)])
         (tmp_path / f"incoming/{batch}.parquet").unlink()
-    assert VersionedTable(spark, f"{out}/_state/link_values").read().count() == 3
+    assert spark.read.parquet(f"{out}/_state/link_values/values").count() == 3
     (unused,) = streams.unused_versions(spark, f"{out}/link_profiles").collect()
     assert Path(unused.folder).name.startswith("v0-")
 
