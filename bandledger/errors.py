@@ -13,5 +13,9 @@ class SchemaError(JobError):
     """An input lacks a required column."""
 
 
+class MalformedRecordError(JobError):
+    """A record of a text file has the wrong number of fields, or a value of the wrong type."""
+
+
 class WithheldOutputError(JobError):
     """A result was computed but is not fit to publish, so nothing was written."""

@@ -1,18 +1,43 @@
-"""CSV files inside ZIP archives, streamed by tasks without unpacking anything to disk."""
+"""CSV files inside ZIP archives, streamed by tasks without unpacking anything to disk.
+
+A compressed member cannot be entered in the middle, but inflating is only a small part of reading
+it. Ordinary members are dealt to tasks by size and read whole. A member with more than a core's
+share of the delivery is only inflated by its task, which hands blocks of whole records to parsers
+on all cores. The ordinary members are read meanwhile.
+"""
 
 import zipfile
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import pyarrow as pa
-from pyarrow import csv as arrow_csv
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from bandledger import storage
 from bandledger.errors import MissingInputError
-from bandledger.operators.joins import across_cores
+from bandledger.operators.joins import lookup_join, union_all
+from bandledger.session import run_together
+from bandledger.sources import csv_records
+from bandledger.sources.csv_fields import ACCEPTED, judged, read_header, split_fields, text_schema
+from bandledger.sources.csv_files import refuse_malformed, require_headers
+from bandledger.sources.csv_records import RecordCutter, line_chunks
+from bandledger.sources.files import dealt_by_size, task_bytes
 from bandledger.sources.schemas import Table
 from bandledger.storage import open_in_task
+from bandledger.workspace import Stored, store
+
+_MEMBERS = "key string, uri string, member string, size long, names array<string>, body long"
+_BLOCKS = pa.schema(
+    {
+        "_member": pa.int32(),
+        "key": pa.string(),
+        "names": pa.list_(pa.string()),
+        "number": pa.int32(),
+        "block": pa.binary(),
+    }
+)
 
 
 def read_zipped_csv(
@@ -21,9 +46,45 @@ def read_zipped_csv(
     """Read the ``.csv`` members of every archive in some folders as one table.
 
     ``folders`` maps a value of the ``key`` column to the folder delivered for it, and the rows get
-    that value whatever their files say. A folder without an archive is an error. The unit of work
-    is one member, since a compressed stream cannot be entered in the middle.
+    that value whatever their files say. A folder without an archive, a member without a column and
+    a malformed record are errors.
     """
+    stored = table.only(*(name for name in table.columns if name != key))
+    members, keyed = _find_members(spark, folders, stored), table.only(*stored.columns, key)
+    total = members.measures["bytes"] or 0
+    size = task_bytes(spark, total)
+    share = max(total // spark.sparkContext.defaultParallelism, size)
+    step = min(csv_records.BLOCK_BYTES, size // 4 + 1)
+
+    def parse(blocks: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        for entry in blocks:
+            names = ["" if name == key else name for name in entry["names"]]
+            rows = split_fields(entry["block"], names, keyed, {key: entry["key"]})
+            member = pa.scalar(entry["_member"], pa.int32())
+            yield rows.append_column("_member", pa.repeat(member, len(rows)))
+
+    def typed(work: DataFrame, blocks_of) -> Stored:
+        schema = text_schema(keyed, _member="int")
+        texts = work.mapInArrow(lambda batches: parse(blocks_of(batches)), schema)
+        bad = F.count_if(F.col("_verdict") != ACCEPTED)
+        return store(judged(texts, keyed, "_member"), bad=bad)
+
+    ordinary = dealt_by_size(members.frame.where(F.col("size") <= share), total, "_member")
+    jobs = [partial(typed, ordinary, partial(_inflate, step=step))]
+    if (members.measures["largest"] or 0) > share:
+        dominant = members.frame.where(F.col("size") > share)
+        jobs.insert(0, partial(typed, _handed_out(dominant, step, -(-total // size)), _entries))
+    parts = run_together(spark, jobs)
+
+    rows = union_all(part.frame for part in parts)
+    if any(part.measures["bad"] for part in parts):
+        bad = rows.where(F.col("_verdict") != ACCEPTED).select("_member", "_verdict")
+        refuse_malformed(lookup_join(bad, members, ["_member"]), F.col("_file"))
+    return rows.select(*keyed.columns)
+
+
+def _find_members(spark: SparkSession, folders: Mapping[str, str], table: Table) -> Stored:
+    """The CSV members, numbered from the largest down, after confirming their columns."""
     archives = []
     for value, folder in folders.items():
         uris = [uri for uri in storage.list_uris(spark, folder) if uri.lower().endswith(".zip")]
@@ -33,41 +94,57 @@ def read_zipped_csv(
     if not archives:
         raise MissingInputError(f"No archive folder was given for {table.name}")
 
-    stored = table.only(*(name for name in table.columns if name != key))
-    types = to_arrow_schema(stored.schema)
+    members = store(
+        spark.createDataFrame(pa.Table.from_pylist(archives))
+        .mapInArrow(partial(_list_members, table=table), _MEMBERS)
+        .selectExpr("*", "uri || '/' || member AS _file")
+        .withColumn("_member", F.row_number().over(Window.orderBy(F.desc("size"), "_file", "key"))),
+        bytes=F.sum("size"),
+        largest=F.max("size"),
+        layouts=F.collect_set("names"),
+    )
+    require_headers(members, table)
+    return members
+
+
+def _list_members(batches: Iterator[pa.RecordBatch], table: Table) -> Iterator[pa.RecordBatch]:
+    for entry in _entries(batches):
+        with open_in_task(entry["uri"]) as file, zipfile.ZipFile(file) as archive:
+            for info in archive.infolist():
+                name = info.filename
+                if name.lower().endswith(".csv") and not name.startswith("__MACOSX/"):
+                    with archive.open(info) as text:
+                        names, body = read_header(text, table)
+                    member = {"member": name, "size": info.file_size, "names": names, "body": body}
+                    if names:
+                        yield pa.RecordBatch.from_pylist([entry | member])
+
 
-    def read_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            for rows in _stream_member(entry["uri"], entry["member"], types):
-                yield rows.append_column(key, pa.repeat(entry["key"], rows.num_rows))
+def _handed_out(members: DataFrame, step: int, parsers: int) -> DataFrame:
+    """The blocks of some members, each inflated by a task of its own, dealt to parsers in turn."""
 
-    members = spark.createDataFrame(pa.Table.from_pylist(archives)).mapInArrow(
-        _list_members, "key string, uri string, member string"
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist([entry], _BLOCKS) for entry in _inflate(batches, step))
+
+    inflaters = members.sparkSession.sparkContext.defaultParallelism
+    inflated = members.repartitionById(inflaters, "_member").mapInArrow(
+        blocks, from_arrow_schema(_BLOCKS)
     )
-    schema = stored.schema.add(key, table.columns[key])
-    return across_cores(members, "uri", "member").mapInArrow(read_members, schema)
+    return inflated.repartitionById(parsers, F.expr("_member + number"))
 
 
-def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+def _inflate(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[dict]:
+    """Each member's records, in numbered blocks of about ``step`` bytes."""
+    for entry in _entries(batches):
+        cutter = RecordCutter()
         with open_in_task(entry["uri"]) as file, zipfile.ZipFile(file) as archive:
-            members = [
-                {**entry, "member": info.filename}
-                for info in archive.infolist()
-                if info.filename.lower().endswith(".csv")
-                and info.file_size
-                and not info.filename.startswith("__MACOSX/")
-            ]
-        if members:
-            yield pa.RecordBatch.from_pylist(members)
-
-
-def _stream_member(uri: str, member: str, types: pa.Schema) -> Iterator[pa.RecordBatch]:
-    parsing = arrow_csv.ParseOptions(newlines_in_values=True)
-    conversion = arrow_csv.ConvertOptions(
-        column_types=types, include_columns=types.names, null_values=[""], strings_can_be_null=True
-    )
-    with open_in_task(uri) as file, zipfile.ZipFile(file) as archive, archive.open(member) as text:
-        yield from arrow_csv.open_csv(
-            text, arrow_csv.ReadOptions(use_threads=False), parsing, conversion
-        )
+            with archive.open(entry["member"]) as text:
+                text.read(entry["body"])
+                for number, block in enumerate(cutter.blocks(line_chunks(text, step)), 1):
+                    yield entry | {"number": number, "block": block}
+        if cutter.open_record:
+            yield entry | {"number": 0, "block": bytes(cutter.open_record)}
+
+
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))

@@ -1,161 +1,237 @@
-"""CSV files whose headers differ from one file to the next.
+"""CSV files whose headers differ from one file to the next, and whose fields may span lines.
 
-Spark binds the files of one scan by position, so it would silently swap reordered columns. Here
-tasks read each file's header line, and the files that share a header become one ordinary scan.
+Spark binds the files of one scan by position, so it would silently swap reordered columns, and it
+gives a whole file to one task if fields may hold line breaks. Here columns are matched by name in
+each file, and every file is cut into byte ranges.
 
-A file in which a quoted field holds a line break cannot be entered in the middle, so one task cuts
-it into records. Either way a record ends at CR, LF or both, blank lines are skipped, and the fields
-go through the same parser.
+A range cannot know whether it begins inside a quoted field. As in Ge et al. (SIGMOD 2019) its task
+guesses, parses, and reports what the range does to the state of quoting. A prefix scan over those
+reports then gives every true state, and only a range that guessed wrong is read again. The typed
+rows are stored, so the text is parsed once however often a job uses the table.
+
+A record ends at CR, LF or both, blank lines are skipped, and an empty field is null.
 """
 
-import csv
-import io
-import re
-from collections.abc import Iterator
-from itertools import islice
+import logging
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from bandledger import storage
-from bandledger.errors import MissingInputError, SchemaError
-from bandledger.operators.joins import across_cores, lookup_join, union_all
-from bandledger.sources.files import FILE_PLACE, as_table, list_files, literal_path
+from bandledger.errors import MalformedRecordError, MissingInputError, SchemaError
+from bandledger.operators.checks import require_columns
+from bandledger.operators.joins import lookup_join
+from bandledger.sources import csv_records
+from bandledger.sources.csv_fields import ACCEPTED, judged, read_header, split_fields, text_schema
+from bandledger.sources.csv_records import RecordCutter, line_chunks, line_start
+from bandledger.sources.files import dealt_by_size, list_files, task_bytes
 from bandledger.sources.schemas import TEXT, Table
 from bandledger.storage import open_in_task
-from bandledger.workspace import empty_frame, materialize, store
+from bandledger.workspace import Stored, empty_frame, store
+
+log = logging.getLogger(__name__)
 
 CSV_PATTERN = "*.[cC][sS][vV]"
 
-_OPTIONS = {"escape": '"', "mode": "FAILFAST", "timeZone": "UTC"}
-# A quoted field. Its group is empty if the line ends before the closing quote.
-_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+("?)'
+# Each row has its ``_line`` in its ``_range``. One further row per range has no line but a report.
+_PLACE = {
+    "_range": "int",
+    "_line": "long",
+    "_report": "struct<entered: boolean, exited: boolean, settled: boolean, finished: boolean>",
+}
+_FILES = "_file string, uri string, length long, names array<string>, body long"
 
 
 def read_csv(
-    spark: SparkSession, root: str, table: Table, required: bool = True, pattern: str = CSV_PATTERN
+    spark: SparkSession,
+    roots: str | Sequence[str],
+    table: Table,
+    required: bool = True,
+    pattern: str = CSV_PATTERN,
 ) -> DataFrame:
-    """Read a CSV file, or all below a folder whose names match a pattern, as one table.
+    """Read CSV files, or all below some folders whose names match a pattern, as one table.
 
     A file that lacks a column gets the table's default for it; empty cells in other files stay
-    null. Any other missing column or a value of the wrong type is an error, and so is a tree
-    without CSV files if the table is ``required``. If no file has the table's ``row_number``
-    column, rows are numbered by path and line.
+    null. Any other missing column or a malformed record is an error, and so is a tree without CSV
+    files if the table is ``required``. If no file has the table's ``row_number`` column, rows are
+    numbered by path and line.
     """
-    layouts = _find_layouts(spark, root, pattern)
-    if not layouts:
-        if required:
-            raise MissingInputError(f"No CSV file for {table.name} at {root}")
+    if not (files := find_files(spark, roots, table, required, pattern)):
         return empty_frame(spark, table.schema)
-
-    alike: dict[tuple, list[Row]] = {}
-    for headers, line_breaks, files in layouts:
-        names = _column_names(headers, table, files[0].path)
-        alike.setdefault((names, line_breaks), []).extend(files)
-    scans = {files[0].path: _scan(spark, files, *layout, table) for layout, files in alike.items()}
-    number = table.row_number
-    if number not in table.columns or any(number in scan.columns for scan in scans.values()):
-        return union_all(as_table(scan, table, path) for path, scan in scans.items())
-    position = F.monotonically_increasing_id()
-    rows = union_all(
-        as_table(scan.withColumn(number, position), table, path, keep=["_file", "_block"])
-        for path, scan in scans.items()
-    )
-    return _renumbered(rows, number).select(*table.columns)
-
-
-def _find_layouts(spark: SparkSession, root: str, pattern: str) -> list[Row]:
-    """The files, grouped by their headers and by whether a field spans lines."""
-    if not storage.exists(spark, root):
-        return []
-    lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=pattern)
-    closers = F.regexp_extract_all("value", F.lit(_QUOTED_FIELD))
-    spanning = lines.where(F.col("value").contains('"') & F.array_contains(closers, "")).selectExpr(
-        "_metadata.file_path AS uri", "true AS line_breaks"
-    )
-    return (
-        list_files(spark, root, pattern)
-        .select("path", "uri")
-        .mapInArrow(_with_headers, "path string, uri string, headers array<string>")
-        .where("size(headers) > 0")
-        .join(spanning.distinct(), "uri", "left")
-        .groupBy("headers", "line_breaks")
-        .agg(F.expr("sort_array(collect_list(struct(path, uri))) AS files"))
-        .collect()
-    )
-
-
-def _records(uri: str) -> Iterator[str]:
-    """The text of each record of a file, the header first."""
-    quoted_fields, held = re.compile(_QUOTED_FIELD).findall, []
-    with io.TextIOWrapper(open_in_task(uri), "utf-8-sig", "replace", newline="") as lines:
-        for line in lines:
-            still_open = "" in quoted_fields('"' + line if held else line)
-            held.append(line)
-            if not still_open:
-                record, held = "".join(held).rstrip("\r\n"), []
-                if record.strip(" \t"):
-                    yield record
-    if held:
-        raise ValueError(f"{uri} ends inside a quoted field")
-
-
-def _with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [next(csv.reader(_records(uri)), []) for uri in batch["uri"].to_pylist()]
-        yield batch.append_column("headers", pa.array(found, pa.list_(pa.string())))
-
-
-def _split_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        records = islice(_records(file["uri"]), 1, None)
-        while some := list(islice(records, 10_000)):
-            yield pa.record_batch({"record": some, "_file": pa.repeat(file["path"], len(some))})
-
-
-def _column_names(headers: list[str], table: Table, path: str) -> tuple[str, ...]:
-    if not table.by_position:
-        return tuple(table.standard_names(headers))
-    if len(headers) != len(table.by_position):
-        raise SchemaError(f"{path} must have the columns {', '.join(table.by_position)}")
-    return table.by_position
-
-
-def _scan(
-    spark: SparkSession, files: list[Row], names: tuple[str, ...], line_breaks: bool, table: Table
-) -> DataFrame:
-    """The fields of some like files, and the ``_file`` and ``_block`` of each row."""
-    fields = [
-        T.StructField(name, table.columns[name])
-        if name in table.columns and name not in names[:position]
-        else T.StructField(f"_unused{position}", TEXT)
-        for position, name in enumerate(names)
-    ]
-    schema = T.StructType(fields)
-    if not line_breaks:
-        paths = [literal_path(file.path) for file in files]
-        scan = spark.read.options(**_OPTIONS).csv(paths, schema, header=True)
-        return scan.selectExpr("*", *FILE_PLACE)
-    listed = spark.createDataFrame(pa.Table.from_pylist([file.asDict() for file in files]))
-    return (
-        across_cores(listed, "uri")
-        .mapInArrow(_split_records, "record string, _file string")
-        .withColumn("record", F.from_csv("record", schema.toDDL(), _OPTIONS))
-        .selectExpr("record.*", "_file", "0L AS _block")
-    )
-
-
-def _renumbered(rows: DataFrame, number: str) -> DataFrame:
-    """Turn ids that are consecutive within each block of a file into 1, 2, 3 over all files."""
-    rows = materialize(rows)
-    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, 0)
-    blocks = rows.groupBy("_file", "_block").agg(
-        F.count("*").alias("rows"), F.max(number).alias("last_id")
+    ranges = _ranges(files, table)
+    rows, suspects = _parse(ranges, table, explain=False)
+    if suspects:
+        bad = lookup_join(rows.where(F.col("_verdict") != ACCEPTED), ranges, ["_range"])
+        refuse_malformed(bad, F.struct("_range", "_line"))
+    if table.row_number in table.columns and not files.measures["numbered"]:
+        rows = _numbered(rows, table.row_number)
+    return rows.select(*table.columns)
+
+
+def screen_csv(spark: SparkSession, root: str, table: Table, pattern: str = CSV_PATTERN) -> DataFrame:
+    """Read like :func:`read_csv`, but give each record a ``verdict`` instead of stopping at one.
+
+    The verdict is the first that applies of ``unclosed_quote``, ``too_few_fields`` and
+    ``too_many_fields``, ``bad_`` and the leftmost column whose text does not fit its type, and
+    ``accepted``. Each row has its ``file`` below the root, and a bad one its ``record`` as text.
+    """
+    depth = storage.qualified_path(spark, root).rstrip("/").count("/")
+    below = f"substring_index(_file, '/', least({depth} + 1 - size(split(_file, '/')), -1))"
+    columns, defaults = {**table.columns, "_name": TEXT}, {**table.defaults, "_name": below}
+    named = replace(table, columns=columns, defaults=defaults, row_number=None)
+    rows, _ = _parse(_ranges(find_files(spark, root, named, True, pattern), named), named, True)
+    described = ("_name AS file", "_verdict AS verdict", "_record AS record")
+    return rows.selectExpr(*table.columns, *described)
+
+
+def find_files(
+    spark: SparkSession,
+    roots: str | Sequence[str],
+    table: Table,
+    required: bool = True,
+    pattern: str = CSV_PATTERN,
+) -> Stored | None:
+    """The files that have a header, after confirming their columns. No record is read."""
+    schema = to_arrow_schema(T.StructType.fromDDL(_FILES))
+
+    def with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = batch.to_pylist()
+            for entry in entries:
+                with open_in_task(entry["uri"]) as file:
+                    entry["names"], entry["body"] = read_header(file, table)
+            yield pa.RecordBatch.from_pylist(entries, schema)
+
+    roots, files = [roots] if isinstance(roots, str) else roots, None
+    if present := [root for root in roots if storage.exists(spark, root)]:
+        listed = list_files(spark, present, pattern).selectExpr("path AS _file", "uri", "length")
+        files = store(
+            listed.mapInArrow(with_headers, _FILES).where("size(names) > 0"),
+            bytes=F.sum("length"),
+            layouts=F.collect_set("names"),
+            numbered=F.bool_or(F.array_contains("names", table.row_number or "")),
+        )
+    if not files or not files.rows:
+        if required:
+            raise MissingInputError(f"No CSV file for {table.name} at {', '.join(roots)}")
+        return None
+    optional = [*table.defaults, *([] if files.measures["numbered"] else [table.row_number])]
+    require_headers(files, table, optional)
+    return files
+
+
+def require_headers(files: Stored, table: Table, optional: Sequence[str] = ()) -> None:
+    """Fail, naming a file, if one of the measured ``layouts`` lacks a column."""
+    for names in files.measures["layouts"]:
+        if not {*names, *optional} >= table.columns.keys():
+            path = files.frame.where(F.col("names") == F.lit(names)).agg(F.min("_file")).first()[0]
+            if table.by_position:
+                raise SchemaError(f"{path} must have the columns {', '.join(table.by_position)}")
+            require_columns([*names, *optional], table.columns, path)
+
+
+def refuse_malformed(bad: DataFrame, order: Column) -> None:
+    """Fail, naming the ``_file`` and ``_verdict`` of the first, if there are any such rows."""
+    count, first = bad.agg(F.count("*"), F.min_by(F.struct("_file", "_verdict"), order)).first()
+    if count:
+        raise MalformedRecordError(f"{count} malformed records, first {first[1]} in {first[0]}")
+
+
+def _ranges(files: Stored, table: Table) -> Stored:
+    """The byte ranges of all files, numbered in order, with what stands in for missing columns."""
+    size = task_bytes(files.frame.sparkSession, files.measures["bytes"])
+    defaults = (
+        f"if(array_contains(names, '{name}'), NULL, string({table.defaults.get(name, 'NULL')}))"
+        f" AS {name}"
+        for name in table.columns
     )
-    shifts = blocks.select(
-        "_file", "_block", (F.sum("rows").over(earlier) - F.col("last_id")).alias("_shift")
+    ranges = (
+        files.frame.selectExpr("*", f"explode(sequence(body, length, {size})) AS start")
+        .selectExpr("*", f"least({size}, length - start) AS size")
+        .selectExpr("*", f"struct({', '.join(defaults)}) AS defaults")
+        .withColumn("_range", F.row_number().over(Window.orderBy("_file", "start")))
     )
-    shifted = lookup_join(rows, store(shifts), ["_file", "_block"])
-    return shifted.withColumn(number, F.col(number) + F.col("_shift"))
+    return store(ranges, bytes=F.sum("size"), guessed=F.count_if(F.expr("start > body")))
+
+
+def _parse(ranges: Stored, table: Table, explain: bool) -> tuple[DataFrame, int]:
+    """The judged rows of all ranges, and at most how many of them are malformed."""
+    schema = text_schema(table, **_PLACE)
+    reader = partial(_read_ranges, table=table, explain=explain, schema=to_arrow_schema(schema))
+
+    def read(chosen: DataFrame, size: int) -> Stored:
+        texts = dealt_by_size(chosen, size, "_range").mapInArrow(reader, schema)
+        rows = judged(texts, table, *_PLACE)
+        return store(rows, suspects=F.count_if(F.col("_verdict") != ACCEPTED))
+
+    known = F.expr("if(start = body, false, NULL)")
+    first = read(ranges.frame.withColumn("inside", known), ranges.measures["bytes"])
+    rows, suspects = first.frame, first.measures["suspects"]
+    if ranges.measures["guessed"]:
+        reports = rows.where("_line IS NULL").select("_range", "_report.*")
+        states = _true_states(reports.join(ranges.frame, "_range"))
+        wrong = store(states.where("inside <> entered OR NOT finished"), bytes=F.sum("size"))
+        if wrong.rows:
+            log.info("Reading %d of %d ranges again", wrong.rows, ranges.rows)
+            second = read(wrong.frame, wrong.measures["bytes"])
+            rows = lookup_join(rows, wrong, ["_range"], "left_anti").unionByName(second.frame)
+            suspects += second.measures["suspects"]
+    return rows.where("_line IS NOT NULL"), suspects
+
+
+def _true_states(reports: DataFrame) -> DataFrame:
+    """Add whether each range begins ``inside`` quotes: by the flips since the state last settled."""
+    earlier = Window.partitionBy("uri").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.coalesce(F.sum(F.expr("int(exited <> (entered AND NOT settled))")).over(earlier), F.lit(0))
+    void = F.coalesce(F.max(F.expr("if(settled, flips, NULL)")).over(earlier), F.lit(0))
+    return reports.withColumn("flips", flips).withColumn("inside", (F.col("flips") - void) % 2 == 1)
+
+
+def _read_ranges(
+    batches: Iterator[pa.RecordBatch], table: Table, explain: bool, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        report, lines, number = {}, 0, pa.scalar(entry["_range"], pa.int32())
+        for block in _blocks_of_range(entry, report):
+            rows = split_fields(block, entry["names"], table, entry["defaults"], explain)
+            place = [pa.repeat(number, len(rows)), np.arange(lines, lines + len(rows))]
+            blank = pa.nulls(len(rows), schema.field("_report").type)
+            yield pa.record_batch([*rows.columns, *place, blank], schema=schema)
+            lines += len(rows)
+        yield pa.RecordBatch.from_pylist([{"_range": entry["_range"], "_report": report}], schema)
+
+
+def _blocks_of_range(entry: dict, report: dict) -> Iterator[bytes]:
+    """The records that begin in the lines that begin in a range. Fills in the range's report.
+
+    A guess may make a record seem endless, so it is followed only a block beyond the range.
+    """
+    cutter, finished = RecordCutter(entry["inside"]), True
+    with open_in_task(entry["uri"]) as file:
+        start, end = (line_start(file, entry["start"] + size) for size in (0, entry["size"]))
+        file.seek(start)
+        yield from cutter.blocks(line_chunks(file, csv_records.BLOCK_BYTES, end - start))
+        if cutter.open_record and end < entry["length"]:
+            reach = csv_records.BLOCK_BYTES if entry["inside"] is None else entry["length"]
+            closed = cutter.finish(line_chunks(file, csv_records.GLANCE_BYTES, reach))
+            finished = closed or end + reach >= entry["length"]
+    if cutter.open_record and finished:
+        yield bytes(cutter.open_record)
+    report.update(entered=cutter.entered, exited=cutter.inside)
+    report.update(settled=cutter.settled, finished=finished)
+
+
+def _numbered(rows: DataFrame, number: str) -> DataFrame:
+    """Number the rows 1, 2, 3 over all files."""
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    counts = rows.groupBy("_range").count()
+    shifts = counts.select("_range", (F.sum("count").over(earlier) - F.col("count")).alias("_shift"))
+    shifted = lookup_join(rows, store(shifts), ["_range"])
+    return shifted.withColumn(number, F.expr("_shift + _line + 1"))

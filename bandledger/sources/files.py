@@ -1,45 +1,63 @@
-"""Listing the files of an input, and reading them as a declared table."""
+"""Listing the files of an input, dealing them to tasks, and reading them as a declared table."""
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from bandledger.operators.checks import require_columns
 from bandledger.sources.schemas import Table
 
 # SQL over a file scan for where a row comes from.
-FILE_PLACE = (
-    "url_decode(replace(_metadata.file_path, '+', '%2B')) AS _file",
-    "_metadata.file_block_start AS _block",
-)
+_FILE = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS _file"
 
 
-def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The data files at or below a path, as ``(path, uri, length, modified)``. None is opened."""
-    found = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+def list_files(spark: SparkSession, roots: str | Sequence[str], pattern: str = "*") -> DataFrame:
+    """The data files at or below paths, as ``(path, uri, length, modified)``. None is opened."""
+    paths = list(map(literal_path, [roots] if isinstance(roots, str) else roots))
+    found = spark.read.load(paths, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     return found.selectExpr(
         "path", "_metadata.file_path AS uri", "length", "modificationTime AS modified"
     )
 
 
+def task_bytes(spark: SparkSession, total: int) -> int:
+    """How much of an input one task should read, by the settings of Spark's own file scans."""
+    settings = spark._jsparkSession.sessionState().conf()
+    per_core = -(-total // spark.sparkContext.defaultParallelism)
+    return min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core, 1))
+
+
+def dealt_by_size(pieces: DataFrame, total: int, key: str) -> DataFrame:
+    """Deal a list of things to read, each with its ``size``, to tasks of about equal bytes.
+
+    The largest go to the first tasks, so that no long one is left to start when the rest are done.
+    """
+    per_task = task_bytes(pieces.sparkSession, total)
+    so_far = Window.orderBy(F.desc("size"), key).rowsBetween(Window.unboundedPreceding, 0)
+    middle = F.sum("size").over(so_far) - F.col("size") / 2
+    placed = pieces.withColumn("_task", (middle / per_task).cast("int"))
+    return placed.repartitionById(max(-(-total // per_task), 1), "_task").drop("_task")
+
+
 def literal_path(path: str) -> str:
     """A path with glob characters escaped, since Spark reads every path as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def as_table(scan: DataFrame, table: Table, source: str, keep: Sequence[str] = ()) -> DataFrame:
+def as_table(scan: DataFrame, table: Table, source: str) -> DataFrame:
     """Give a file scan a table's names and types, filling in the columns that have a default."""
     names = table.standard_names(scan.columns)
     values = {name: _stored_value(*typed) for name, typed in zip(names, scan.dtypes)}
     require_columns([*values, *table.defaults], table.columns, source)
-    if "_file" not in scan.columns and not values.keys() >= table.columns.keys():
-        scan = scan.selectExpr("*", *FILE_PLACE)
+    if not values.keys() >= table.columns.keys():
+        scan = scan.selectExpr("*", _FILE)
     typed = (
         f"CAST({values.get(name) or table.defaults[name]} AS {kind.simpleString()}) AS {name}"
         for name, kind in table.columns.items()
     )
-    return scan.selectExpr(*typed, *keep)
+    return scan.selectExpr(*typed)
 
 
 def _stored_value(header: str, kind: str) -> str:

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from bandledger.errors import JobError, MissingInputError, SchemaError
+from bandledger.errors import JobError, MalformedRecordError, MissingInputError, SchemaError
 from bandledger.sources import csv_files, schemas
 from bandledger.sources.archives import read_zipped_csv
 from bandledger.sources.geojson import read_boundaries
@@ -35,7 +35,7 @@ def test_csv_faults_are_errors(spark, tmp_path):
     with pytest.raises(MissingInputError, match="No CSV file"):
         csv_files.read_csv(spark, str(tmp_path), THINGS)
     write_text(tmp_path / "typed/a.csv", "name,size\nx,large\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
+    with pytest.raises(MalformedRecordError, match="bad_size in .*typed/a.csv"):
         csv_files.read_csv(spark, str(tmp_path / "typed"), THINGS).collect()
     write_text(tmp_path / "short/a.csv", "name\nx\n")
     with pytest.raises(SchemaError, match="a.csv lacks required columns: size"):
@@ -51,7 +51,7 @@ def test_line_ends_may_be_mixed_and_lines_blank(spark, tmp_path, header_end, las
     assert_rows(csv_files.read_csv(spark, str(tmp_path), THINGS), zip(names, range(1, 7)))
 
 
-def test_files_are_split_unless_a_field_spans_lines(spark, tmp_path):
+def test_files_are_split_even_if_fields_span_lines(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
     plain = [f"row {number}" for number in range(200)]
@@ -61,9 +61,9 @@ def test_files_are_split_unless_a_field_spans_lines(spark, tmp_path):
 
     def tasks(file):
         rows = csv_files.read_csv(session, str(tmp_path / file), THINGS.only("name"))
-        return rows.selectExpr("spark_partition_id()").distinct().count()
+        return len(rows.inputFiles())
 
-    assert tasks("a.csv") > 1 and tasks("b.csv") == 1
+    assert tasks("a.csv") > 5 and tasks("b.csv") > 5
     assert_rows(csv_files.read_csv(session, str(tmp_path), NUMBERED), enumerate(plain + broken, 1))
 
 
