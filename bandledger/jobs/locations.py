@@ -1,19 +1,67 @@
 """Location-level analyses of the filings, alone and against the subsidy files."""
 
+from contextlib import suppress
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from bandledger import storage
+from bandledger.errors import JobError, MissingInputError
 from bandledger.jobs.market import compute_income
 from bandledger.jobs.subsidy import compute_awards, read_projects
 from bandledger.operators.joins import likely_among
 from bandledger.plans import awards, locations, providers, subsidy, unfunded
+from bandledger.session import run_together
+from bandledger.sources.buckets import write_bucketed
 from bandledger.sources.schemas import (
     AVAILABILITY,
+    EARLIER_AVAILABILITY,
     FUNDED_LOCATIONS,
     PRICE_PLANS,
     TOP_PROVIDERS,
     UNFUNDED_LOCATIONS,
 )
-from bandledger.sources.tables import read_table
+from bandledger.sources.tables import OTHER_TABLES_FILE, read_table
+from bandledger.workspace import output_folder
+
+# About how many of the current offers go into one bucket, which one task reads.
+BUCKET_OFFERS = 4_000_000
+
+
+def bucket_by_location(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Copy the filings and the subsidy locations into buckets by location, and check their keys.
+
+    ``output_dir`` then serves any job as its input folder, and refers to ``data_dir`` for the other
+    tables. Results are the same there, but no job shuffles offers by location any more. Run this
+    again when one of those tables changes. Returns each table's locations, and how many of them the
+    current filing lacks.
+    """
+    folder, source = output_folder(spark, output_dir), storage.qualified_path(spark, data_dir)
+    if storage.qualified_path(spark, folder) == source:
+        raise JobError("The bucketed tables need a folder other than the inputs'")
+    tables = [(AVAILABILITY, read_table(spark, data_dir, AVAILABILITY))]
+    for table in (EARLIER_AVAILABILITY, FUNDED_LOCATIONS, UNFUNDED_LOCATIONS):
+        with suppress(MissingInputError):
+            tables.append((table, read_table(spark, data_dir, table)))
+
+    cores = spark.sparkContext.defaultParallelism
+    buckets = buckets or max(-(-tables[0][1].count() // BUCKET_OFFERS), cores)
+    write = partial(write_bucketed, key="location_id", buckets=buckets)
+    paths = (storage.join(folder, f"{table.name}.parquet") for table, _ in tables)
+    run_together(spark, [partial(write, rows, path) for (_, rows), path in zip(tables, paths)])
+    storage.write_text(spark, storage.join(folder, OTHER_TABLES_FILE), [source])
+
+    stored = {table.name: read_table(spark, folder, table) for table, _ in tables}
+    return locations.filed_share(stored, stored[AVAILABILITY.name])
+
+
+def funded_location_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put beside each funded location what is already filed there, to review a project's list."""
+    funded = read_table(spark, data_dir, FUNDED_LOCATIONS)
+    offers = likely_among(read_table(spark, data_dir, AVAILABILITY), funded, "location_id")
+    return subsidy.with_filed_offers(funded, offers)
 
 
 def location_service_status(spark: SparkSession, data_dir: str) -> DataFrame:

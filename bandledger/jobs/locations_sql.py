@@ -1,6 +1,6 @@
 """What the location-level jobs return, as DuckDB SQL."""
 
-from bandledger.jobs.common_sql import LABEL, divided
+from bandledger.jobs.common_sql import LABEL, divided, stacked
 from bandledger.jobs.market_sql import NATIONAL_PLANS, STATE_INCOME
 from bandledger.jobs.subsidy_sql import PROVISIONAL_AWARDS
 
@@ -188,3 +188,26 @@ SELECT state_usps, provider_id, count(*) AS served_locations,
     sole_locations / served_locations * 100 AS sole_pct
 FROM choices JOIN ({LOCATION_SERVICE_STATUS}) USING (location_id)
 WHERE state_usps IS NOT NULL GROUP BY state_usps, provider_id"""
+
+FILED_SHARES = stacked(
+    *(
+        f"""SELECT '{table}' AS table_name, count(*) AS row_count,
+            count(*) - count(location_id) AS rows_without_id,
+            count(DISTINCT location_id) AS locations, count(unfiled) AS unfiled_rows,
+            count(DISTINCT unfiled) AS unfiled_locations
+        FROM (
+            SELECT location_id,
+                if(location_id IN (SELECT location_id FROM availability), NULL, location_id) unfiled
+            FROM {table})"""
+        for table in "availability earlier_availability funded_locations unfunded_locations".split()
+    )
+)
+
+FUNDED_LOCATION_OFFERS = f"""
+SELECT DISTINCT project_id, location_id, technology, coalesce(offers, 0) AS offers,
+    coalesce(service_status, 'not filed') AS service_status, (
+        SELECT max(max_advertised_download_speed) FROM availability a
+        WHERE a.location_id = f.location_id AND a.technology = f.technology
+    ) AS same_technology_down_mbps
+FROM funded_locations f LEFT JOIN ({LOCATION_SERVICE_STATUS}) USING (location_id)
+WHERE location_id IS NOT NULL"""

@@ -27,7 +27,7 @@ from bandledger.sinks import outputs
 from bandledger.sinks.files import csv_path, is_complete, write_csv
 from bandledger.sources import schemas
 from bandledger.sources.files import list_files
-from bandledger.sources.tables import read_table, table_paths
+from bandledger.sources.tables import confirm_columns, table_paths
 from bandledger.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -201,7 +201,7 @@ def integrity_report(
 
 def _inspect_input(spark: SparkSession, data_dir: str, table: schemas.Table) -> str:
     """Confirm an input's columns and return a stamp of its files."""
-    read_table(spark, data_dir, table)
+    confirm_columns(spark, data_dir, table)
     files = union_all(list_files(spark, path) for path in table_paths(spark, data_dir, table))
     return str(files.agg(F.expr("bit_xor(xxhash64(path, length, modified))")).first()[0])
 

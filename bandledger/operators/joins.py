@@ -15,6 +15,8 @@ SALTED_KEYS = 10_000
 PAIRED_ROWS = 10_000
 # A bitmap of keys has at most this many 64-bit words, so it can always be broadcast.
 BITMAP_WORDS = 1 << 22
+# The metadata of a column by which its table is stored in even buckets. It needs no salt or bitmap.
+BUCKETED = {"bucketed": True}
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,6 +44,16 @@ def lookup_join(
     return salted_join(rows, lookup.frame, keys, how)
 
 
+def is_bucketed(rows: DataFrame, key: str) -> bool:
+    """Whether a column comes from a table that is stored in buckets by it."""
+    return rows.schema[key].metadata == BUCKETED
+
+
+def partitioned_by(rows: DataFrame, key: str) -> DataFrame:
+    """Bring each key's rows together for several later steps, unless buckets already do."""
+    return rows if is_bucketed(rows, key) else rows.repartition(key)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A step that adds ``_salts``: into how many task-sized shares a row's key in ``rows`` falls.
 
@@ -74,6 +86,8 @@ def salted_join(
     come from a row's content, so a retried task sends it to the same place. Exact copies share a
     salt; both sides are plain shuffles, so adaptive execution can still split such a partition.
     """
+    if all(is_bucketed(side, key) for side in (rows, lookup) for key in keys):
+        return rows.join(lookup, list(keys), how)
     with_salts = hot_keys(rows, keys)
     content = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
     spread = with_salts(rows).select(*rows.columns, F.pmod(content, "_salts").alias("_salt"))
@@ -97,6 +111,8 @@ def flag_likely(rows: DataFrame, wanted: DataFrame, key: str, flag: str) -> Data
 
 def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Thin out rows before costly work whose result will be joined to ``wanted`` anyway."""
+    if is_bucketed(rows, key):
+        return rows
     return flag_likely(rows, wanted, key, "_likely").where("_likely").drop("_likely")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bandledger import codes
 from bandledger.functions.labels import is_technology, meets_tier
 from bandledger.functions.numbers import percent_of
-from bandledger.operators.joins import likely_among, union_all
+from bandledger.operators.joins import likely_among, partitioned_by, union_all
 from bandledger.plans.coverage import DOWN, GROUP, UP, labelled
 from bandledger.plans.locations import SERVED, count_by_status, service_grade, status_of
 from bandledger.plans.subsidy import NOT_FILED
@@ -38,7 +38,7 @@ def changed_offers(old: DataFrame, new: DataFrame) -> DataFrame:
         .union(new.selectExpr("*", "false", "true"))
         .groupBy(*OFFER_SPEEDS, "state_usps")
         .agg(*presence)
-        .repartition("location_id")
+        .transform(partitioned_by, "location_id")
         .groupBy(*OFFER_SPEEDS)
         .agg(state, *presence)
         .groupBy(*OFFER)

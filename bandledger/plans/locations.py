@@ -1,6 +1,6 @@
 """The filings seen from the location: what each one can buy, and the totals by area."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bandledger import codes
 from bandledger.functions.labels import decode, is_technology, meets_tier
 from bandledger.functions.numbers import percent_of, ratio
-from bandledger.operators.joins import override_join
+from bandledger.operators.joins import flag_matches, override_join, union_all
 from bandledger.operators.quantiles import group_medians
 from bandledger.plans.coverage import DOWN, UP, labelled
 from bandledger.plans.pricing import cheapest_national_plans, provider_plans
@@ -87,6 +87,25 @@ def classify_locations(availability: DataFrame, areas: Sequence[str] = AREAS) ->
     )
 
 
+def filed_share(tables: Mapping[str, DataFrame], availability: DataFrame) -> DataFrame:
+    """Per named table, its rows and locations, and how many of each have no offer in a filing."""
+    unfiled = "location_id IS NOT NULL AND NOT filed"
+    measures = {
+        "row_count": "sum(count)",
+        "rows_without_id": "sum(if(location_id IS NULL, count, 0))",
+        "locations": "count(location_id)",
+        "unfiled_rows": f"sum(if({unfiled}, count, 0))",
+        "unfiled_locations": f"count_if({unfiled})",
+    }
+    return union_all(
+        flag_matches(rows.groupBy("location_id").count(), availability, ["location_id"], "filed").agg(
+            F.lit(name).alias("table_name"),
+            *(F.expr(f"coalesce({sql}, 0) AS {measure}") for measure, sql in measures.items()),
+        )
+        for name, rows in tables.items()
+    )
+
+
 def roll_up_areas(locations: DataFrame) -> DataFrame:
     """Locations by status for every map cell, block, tract, county and state, and the nation."""
     areas = F.expr(

@@ -8,7 +8,8 @@ from bandledger.functions.numbers import dollar_sum, percent_of, ratio, rounded
 from bandledger.operators.allocation import child_shares
 from bandledger.operators.components import connected_components, star_edges, with_component
 from bandledger.operators.joins import flag_matches, lookup_join, salted_join
-from bandledger.plans.coverage import GROUP, labelled
+from bandledger.plans.coverage import DOWN, GROUP, labelled
+from bandledger.plans.locations import service_grade, status_of
 from bandledger.plans.states import across_states
 from bandledger.workspace import materialize, store
 
@@ -169,3 +170,30 @@ def funding_by_status(projects: DataFrame, funded: DataFrame, locations: DataFra
         )
         .withColumn("share_of_state_locations", ratio("locations_funded", in_state))
     )
+
+
+def with_filed_offers(funded: DataFrame, availability: DataFrame) -> DataFrame:
+    """Each distinct project, location and technology, with the service that is filed there.
+
+    ``same_technology_down_mbps`` is the best speed already offered with the funded technology.
+    """
+    speed = F.max(DOWN).alias("speed")
+    grade = F.min(service_grade()).alias("grade")
+    filed = (
+        availability.groupBy("location_id", "technology")
+        .agg(F.count("*").alias("offers"), speed, grade)
+        .groupBy("location_id")
+        .agg(
+            F.sum("offers").alias("offers"),
+            status_of(F.min("grade")),
+            F.map_from_entries(F.collect_list(F.struct("technology", "speed"))).alias("speeds"),
+        )
+    )
+    claim = ["project_id", "location_id", "technology"]
+    claims = funded.where("location_id IS NOT NULL").select(*claim).distinct()
+    return salted_join(claims, filed, ["location_id"], "left").selectExpr(
+        *claim,
+        "coalesce(offers, 0) AS offers",
+        f"coalesce(service_status, '{NOT_FILED}') AS service_status",
+        "try_element_at(speeds, technology) AS same_technology_down_mbps",
+    )

@@ -1,6 +1,7 @@
 """Finding and reading the tables of an input folder."""
 
 from dataclasses import replace
+from fnmatch import fnmatchcase
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,19 @@ from pyspark.sql import functions as F
 
 from bandledger import storage
 from bandledger.errors import JobError, MissingInputError
-from bandledger.operators.joins import union_all
-from bandledger.sources.csv_files import read_csv
+from bandledger.operators.joins import BUCKETED, union_all
+from bandledger.sources.buckets import bucketed_scan
+from bandledger.sources.csv_files import find_files, read_csv
 from bandledger.sources.files import as_table, list_files, literal_path
 from bandledger.sources.geojson import read_boundaries
-from bandledger.sources.schemas import Table
+from bandledger.sources.schemas import BOUNDARIES, Table
 
 # Each may be a file or a folder; a bare folder holds Parquet.
-SUFFIXES = (".parquet", ".csv", ".geojson", ".geojsonl", "")
+SUFFIXES = (".parquet", ".csv", "")
+OUTLINE_SUFFIXES = (".geojson", ".geojsonl")
+
+# A file of this name gives another input folder, which has the tables that this one lacks.
+OTHER_TABLES_FILE = "_OTHER_TABLES"
 
 # Up to this many groups of files get a scan each, with what their paths say as constants.
 CONSTANT_SCANS = 256
@@ -23,9 +29,12 @@ CONSTANT_SCANS = 256
 
 def table_paths(spark: SparkSession, folder: str, table: Table) -> list[str]:
     """Where a table lies in an input folder. Only one kept ``in_pieces`` may be there twice."""
-    candidates = (storage.join(folder, table.name + suffix) for suffix in SUFFIXES)
+    suffixes = SUFFIXES + OUTLINE_SUFFIXES * (table.name == BOUNDARIES.name)
+    candidates = (storage.join(folder, table.name + suffix) for suffix in suffixes)
     paths = [path for path in candidates if storage.exists(spark, path)]
     if not paths:
+        if storage.exists(spark, note := storage.join(folder, OTHER_TABLES_FILE)):
+            return table_paths(spark, storage.read_text(spark, note), table)
         raise MissingInputError(f"No table {table.name} in {folder}")
     if len(paths) > 1 and not table.in_pieces:
         raise JobError(f"{table.name} could be {' or '.join(paths)}; keep only one of them")
@@ -37,11 +46,25 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return union_all(read_path(spark, path, table) for path in table_paths(spark, folder, table))
 
 
+def confirm_columns(spark: SparkSession, folder: str, table: Table) -> None:
+    """Fail as :func:`read_table` would on a missing table or column, without parsing any CSV."""
+    for path in table_paths(spark, folder, table):
+        (find_files if path.endswith(".csv") else read_path)(spark, path, table)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files or folders of parts directly in a folder whose names match. None is an error."""
+    names = [name for name in storage.list_names(spark, folder) if fnmatchcase(name, pattern)]
+    if not names:
+        raise MissingInputError(f"No file {pattern} in {folder}")
+    return [storage.join(folder, name) for name in names]
+
+
 def read_path(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a file or folder of CSV, GeoJSON or Parquet as a table."""
     if path.endswith(".csv"):
         return read_csv(spark, path, table)
-    if path.endswith((".geojson", ".geojsonl")):
+    if path.endswith(OUTLINE_SUFFIXES):
         return read_boundaries(spark, path).select(*table.columns)
     return read_parquet(spark, path, table)
 
@@ -54,7 +77,9 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """
     if (scan := _parquet_if_any(spark, path)) is None:
         return _read_loose_files(spark, path, table)
-    return as_table(scan, replace(table, defaults={}), path)
+    scan, key = bucketed_scan(scan, path)
+    rows = as_table(scan, replace(table, defaults={}), path)
+    return rows.withMetadata(key, BUCKETED) if key in rows.columns else rows
 
 
 def _parquet_if_any(spark: SparkSession, path: str, **options) -> DataFrame | None:

@@ -47,6 +47,7 @@ STATED = {
     findings.subsidy_vs_satellite: findings_sql.SUBSIDY_VS_SATELLITE,
     findings.advertised_vs_measured: findings_sql.ADVERTISED_VS_MEASURED,
     findings.state_profile: findings_sql.STATE_PROFILE,
+    locations.funded_location_offers: locations_sql.FUNDED_LOCATION_OFFERS,
     locations.location_service_status: locations_sql.LOCATION_SERVICE_STATUS,
     locations.coverage_rollup: locations_sql.COVERAGE_ROLLUP,
     locations.location_cheapest_offer: locations_sql.LOCATION_CHEAPEST_OFFER,
