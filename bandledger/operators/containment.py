@@ -1,10 +1,10 @@
-"""Point-in-polygon as an equi-join on grid cells.
+"""Point-in-polygon as an equi-join on the cells of a quadtree.
 
 A point is inside a region when a path from it to infinity crosses the outline an odd number of
-times. The path used here runs east to the side of the point's grid cell and then north along that
-side. What it crosses north of the cell is the same for all points of the cell, and is counted once
-when the index is built. A point then only has to be tested against the few edges near its own
-cell, and in the interior of a region against none.
+times. The path used here runs east to the side of the point's cell and then north along that side.
+What it crosses north of the cell is the same for all points of the cell, and is counted once when
+the index is built. A point then only has to be tested against the few edges in its own cell, however
+detailed the outline, and in the interior of a region against none.
 
 Coordinates are planar. Outlines must be valid: closed rings that do not cross within a region.
 """
@@ -14,94 +14,41 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bandledger.functions.grid import cell_of
-from bandledger.operators.joins import across_cores, lookup_join
-from bandledger.workspace import Stored, store
+from bandledger.operators.quadtree import Quadtree, upward_edges
 
 CELL_DEGREES = 0.25
 
 # Twice the signed area between an upward edge and the point: positive when the point is west of it.
 _SIDE = "(e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1)"
 
-# A point on an edge makes the count null, so it is in no region.
-_STRICTLY_INSIDE = f"""
-    _edges IS NULL OR aggregate(_edges, _crossings, (crossings, e) -> crossings + CASE
+# How often the path from a point crosses the rings of its cell's tree; null for one on an edge.
+CROSSINGS = f"""
+    if(_edges IS NULL, 1, aggregate(_edges, _crossings, (crossings, e) -> crossings + CASE
         WHEN _y > e.y2 THEN 0
         WHEN _y < e.y1 THEN e.east1 + e.east2
         WHEN {_SIDE} = 0 AND _x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) THEN NULL
         WHEN _y = e.y2 THEN 0
         ELSE int({_SIDE} > 0) + e.east2
-    END) % 2 = 1
-"""
+    END))"""
 
 
 @dataclass(frozen=True)
 class RegionIndex:
-    """The grid cells that regions touch, each with the edges that a point in it must test."""
+    """The cells that regions touch, each with the edges that a point in it must test."""
 
-    cells: Stored
+    tree: Quadtree
     key: str
-    cell_size: float
 
     @classmethod
     def build(cls, regions: DataFrame, key: str, cell_size: float = CELL_DEGREES) -> "RegionIndex":
         """Index a table with a unique ``key`` and ``polygons`` (polygon, ring, vertex, [x, y])."""
-        return cls(store(_cells(_edges(regions, key), key, cell_size)), key, cell_size)
+        rings = regions.select(key, F.explode(F.flatten("polygons")).alias("ring"))
+        return cls(Quadtree.build(upward_edges(rings, key).drop("position"), [key], cell_size), key)
 
     def locate(self, points: DataFrame, x: str, y: str) -> DataFrame:
         """One row, with the region's key, per point and region that strictly contains it.
 
         A point on an edge, in a hole or with a null coordinate gives no row.
         """
-        placed = points.withColumns(
-            {
-                "_x": F.col(x),
-                "_y": F.col(y),
-                "_column": cell_of(x, self.cell_size).try_cast("int"),
-                "_row": cell_of(y, self.cell_size).try_cast("int"),
-            }
-        )
-        candidates = lookup_join(placed, self.cells, ["_column", "_row"])
-        return candidates.where(_STRICTLY_INSIDE).select(*points.columns, self.key)
-
-
-def _edges(regions: DataFrame, key: str) -> DataFrame:
-    """Every edge, pointing upward, so that neighbours compute a shared border identically."""
-    rings = regions.select(key, F.explode(F.flatten("polygons")).alias("ring"))
-    steps = "arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1))"
-    return (
-        rings.selectExpr(key, f"inline({steps}) AS (a, b)")
-        .selectExpr(key, "if(a[1] <= b[1], a, b) AS low", "if(a[1] <= b[1], b, a) AS high")
-        .selectExpr(key, "low[0] AS x1", "low[1] AS y1", "high[0] AS x2", "high[1] AS y2")
-    )
-
-
-def _cells(edges: DataFrame, key: str, cell_size: float) -> DataFrame:
-    in_columns = edges.withColumns(
-        {
-            "column1": cell_of("x1", cell_size).cast("int"),
-            "column2": cell_of("x2", cell_size).cast("int"),
-            "row1": cell_of("y1", cell_size).cast("int"),
-            "row2": cell_of("y2", cell_size).cast("int"),
-        }
-    ).withColumn("_column", F.explode(F.sequence("column1", "column2")))
-    edge = F.expr(
-        "struct(x1, y1, x2, y2, row1, row2,"
-        " int(column1 > _column) AS east1, int(column2 > _column) AS east2)"
-    )
-    # One strip of one outline: a small part of a single input row.
-    by_strip = across_cores(in_columns, key, "_column").groupBy(key, "_column")
-    strips = by_strip.agg(
-        F.collect_list(edge).alias("strip"),
-        F.sequence(F.min("row1"), F.max("row2")).alias("rows"),
-    )
-    cells = strips.selectExpr(key, "_column", "strip", "explode(rows) AS _row").selectExpr(
-        key,
-        "_column",
-        "_row",
-        "filter(strip, e -> _row BETWEEN e.row1 AND e.row2) AS near",
-        "aggregate(strip, 0, (n, e) -> n + if(e.row1 > _row, e.east1 + e.east2, 0)) AS _crossings",
-    )
-    return cells.where("_crossings % 2 = 1 OR size(near) > 0").selectExpr(
-        key, "_column", "_row", "_crossings", "if(size(near) > 0, near, NULL) AS _edges"
-    )
+        inside = self.tree.around(points, x, y).where(f"{CROSSINGS} % 2 = 1")
+        return inside.select(*points.columns, self.key)

@@ -2,7 +2,8 @@
 
 Outlines are independent, so Spark spreads them over tasks and each is thinned on its own. Where a
 shortcut would cross another segment or jump over a ring, the dropped vertices are put back one at
-a time, so a repair costs only the vertices it needs.
+a time, so a repair costs only the vertices it needs. A packed index gives each shortcut the few
+segments near it, and after a repair only the shortcuts near a changed one are tested again.
 """
 
 from collections.abc import Iterator
@@ -11,8 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from bandledger.operators.box_tree import BoxTree, bounding, segment_boxes
 from bandledger.operators.joins import across_cores
 
+# A regular zigzag sheds one vertex per cut. Below this depth, cuts stay in a span's middle half.
+FREE_DEPTH = 48
+
 # Task-side arrays: a ring is its closed (n, 2) vertices, a mask says which of them are kept.
 Ring = np.ndarray
 Mask = np.ndarray
@@ -28,21 +33,32 @@ def simplify_outlines(regions: DataFrame, key: str, tolerance: float) -> DataFra
     def thin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             outlines = batch["polygons"]
-            thinned = [_thin_outline(polygons.as_py(), tolerance) for polygons in outlines]
+            thinned = [_thin_outline(_as_arrays(polygons), tolerance) for polygons in outlines]
             yield batch.append_column("thinned", pa.array(thinned, outlines.type))
 
     schema = regions.withColumn("thinned", regions["polygons"]).schema
     return across_cores(regions, key).mapInArrow(thin_batches, schema)
 
 
-def _thin_outline(polygons: list, tolerance: float) -> list:
-    rings = [np.array(ring) for polygon in polygons for ring in polygon]
-    masks = [_thin_ring(ring, tolerance) for ring in rings]
-    while shortcuts := _unsafe_shortcuts(rings, masks):
-        for index, first, last in shortcuts:
-            vertex, _ = _farthest(rings[index], first, last)
-            _keep(rings[index], masks[index], [first, vertex, last], tolerance)
-    thinned = (ring[mask].tolist() for ring, mask in zip(rings, masks))
+def _as_arrays(polygons: pa.ListScalar) -> list[list[Ring]]:
+    return [
+        [ring.values.flatten().to_numpy().reshape(len(ring), -1) for ring in polygon.values]
+        for polygon in polygons.values
+    ]
+
+
+def _thin_outline(polygons: list[list[Ring]], tolerance: float) -> list:
+    if not (rings := [ring for polygon in polygons for ring in polygon]):
+        return polygons
+    ends = np.cumsum([len(ring) for ring in rings])
+    vertices = np.concatenate(rings)
+    mask = np.concatenate([_thin_ring(ring, tolerance) for ring in rings])
+    tested = np.zeros_like(mask)
+    while shortcuts := list(_unsafe_shortcuts(vertices, ends, mask, mask & ~tested)):
+        tested = mask.copy()
+        for first, last in shortcuts:
+            _keep(vertices, mask, [first, _farthest(vertices, first, last)[0], last], tolerance)
+    thinned = (ring[kept].tolist() for ring, kept in zip(rings, np.split(mask, ends)))
     return [[next(thinned) for _ in polygon] for polygon in polygons]
 
 
@@ -60,44 +76,44 @@ def _thin_ring(ring: Ring, tolerance: float) -> Mask:
 def _keep(ring: Ring, mask: Mask, vertices: list[int], tolerance: float) -> None:
     """Keep some vertices, and between them whichever others the tolerance requires."""
     mask[vertices] = True
-    pending = list(zip(vertices, vertices[1:]))
+    pending = [(first, last, 0) for first, last in zip(vertices, vertices[1:])]
     while pending:
-        first, last = pending.pop()
+        first, last, depth = pending.pop()
         if last - first > 1:
-            vertex, distance = _farthest(ring, first, last)
+            margin = (last - first) // 4 if depth > FREE_DEPTH else 0
+            vertex, distance = _farthest(ring, first, last, margin)
             if distance > tolerance:
                 mask[vertex] = True
-                pending += [(first, vertex), (vertex, last)]
+                pending += [(first, vertex, depth + 1), (vertex, last, depth + 1)]
 
 
-def _farthest(ring: Ring, first: int, last: int) -> tuple[int, float]:
-    """The vertex that a shortcut misses by most, and its distance from the shortcut."""
+def _farthest(ring: Ring, first: int, last: int, margin: int = 0) -> tuple[int, float]:
+    """The vertex within a margin that a shortcut misses by most, and the most it misses any by."""
     chord, offsets = ring[last] - ring[first], ring[first + 1 : last] - ring[first]
     along = np.clip(offsets @ chord / ((chord @ chord) or 1.0), 0, 1)
     distances = np.hypot(*(offsets - along[:, None] * chord).T)
-    return first + 1 + distances.argmax(), distances.max()
+    inner = distances[margin : len(distances) - margin]
+    return first + 1 + margin + inner.argmax(), distances.max()
 
 
-def _unsafe_shortcuts(rings: list[Ring], masks: list[Mask]) -> list[tuple[int, int, int]]:
-    """The shortcuts ``(ring, first, last)`` that cross a segment or pass over a kept vertex."""
-    spans = [
-        (index, first, last)
-        for index, kept in enumerate(map(np.flatnonzero, masks))
-        for first, last in zip(kept, kept[1:])
-    ]
-    starts = np.concatenate([ring[mask][:-1] for ring, mask in zip(rings, masks)])
-    ends = np.concatenate([ring[mask][1:] for ring, mask in zip(rings, masks)])
-    (west, south), (east, north) = np.minimum(starts, ends).T, np.maximum(starts, ends).T
-    unsafe = []
-    for index, first, last in spans:
-        if last - first < 2:
-            continue
-        detour = rings[index][first : last + 1]
-        (x1, y1), (x2, y2) = detour.min(axis=0), detour.max(axis=0)
-        near = (west <= x2) & (east >= x1) & (south <= y2) & (north >= y1)
-        if _conflicts(detour, starts[near], ends[near]):
-            unsafe.append((index, first, last))
-    return unsafe
+def _unsafe_shortcuts(
+    vertices: np.ndarray, ring_ends: np.ndarray, mask: Mask, fresh: Mask
+) -> Iterator[tuple[int, int]]:
+    """The shortcuts near a ``fresh`` vertex that cross a segment or pass over a kept vertex.
+
+    The rings lie end to end in ``vertices``, and a shortcut is given by its first and last there.
+    """
+    kept = np.flatnonzero(mask)
+    detours = bounding(segment_boxes(vertices[:-1], vertices[1:]), kept[:-1])
+    within_ring = ~np.isin(kept[1:], ring_ends)
+    firsts, lasts, detours = kept[:-1][within_ring], kept[1:][within_ring], detours[within_ring]
+    starts, ends, changed = vertices[firsts], vertices[lasts], fresh[firsts] | fresh[lasts]
+
+    shortcuts = np.flatnonzero(lasts - firsts > 1)
+    nearby = BoxTree(segment_boxes(starts, ends)).overlapping(detours[shortcuts])
+    for first, last, near in zip(firsts[shortcuts], lasts[shortcuts], nearby):
+        if changed[near].any() and _conflicts(vertices[first : last + 1], starts[near], ends[near]):
+            yield first, last
 
 
 def _conflicts(detour: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> bool:
@@ -106,7 +122,8 @@ def _conflicts(detour: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> bool
     straddling = _turn(a, b, starts) * _turn(a, b, ends) < 0
     if (straddling & (_turn(starts, ends, a) * _turn(starts, ends, b) < 0)).any():
         return True
-    others = starts[(starts != a).any(axis=1) & (starts != b).any(axis=1)]
+    beside = np.abs(_turn(a, b, starts)) <= np.abs(_turn(a, b, detour)).max()
+    others = starts[beside & (starts != a).any(axis=1) & (starts != b).any(axis=1)]
     if not len(others):
         return False
     on_chord = (_turn(a, b, others) == 0) & (((others - a) * (others - b)).sum(axis=1) <= 0)

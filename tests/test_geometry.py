@@ -2,11 +2,14 @@ import json
 import math
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from bandledger.jobs.site import boundary_catalog, simplify_boundaries
 from bandledger.jobs.site_sql import BOUNDARY_CATALOG
+from bandledger.operators import quadtree, simplify
+from bandledger.operators.box_tree import BoxTree
 from bandledger.operators.containment import RegionIndex
 from bandledger.operators.simplify import simplify_outlines
 from bandledger.sinks.files import write_features
@@ -41,6 +44,7 @@ def assert_located(spark, cell_size):
     rows = frame(spark, "x double, y double", [*points, (None, 1.0), (1.0, None), (1e300, -1e300)])
     index = RegionIndex.build(regions, "state_usps", cell_size)
     assert_rows(index.locate(rows, "x", "y"), expected)
+    return index
 
 
 @pytest.mark.parametrize("cell_size", [0.1, 0.25, 1.0, 50.0])
@@ -52,6 +56,68 @@ def test_containment_with_an_index_too_large_to_broadcast(spark, no_broadcast):
     assert_located(spark, 1.0)
 
 
+@pytest.mark.parametrize("cell_size", [1.0, 50.0])
+def test_containment_in_cells_that_are_divided_many_times(spark, monkeypatch, cell_size):
+    monkeypatch.setattr(quadtree, "CELL_EDGES", 3)
+    cells = assert_located(spark, cell_size).tree.cells.frame
+    assert cells.where("size(_edges) > 3").isEmpty() and not cells.where("_step > 1").isEmpty()
+
+
+def coast(vertices: int, radius: float, roughness: float) -> np.ndarray:
+    """A closed ring with inlets at several scales, the finest a few vertices wide."""
+    angles = np.linspace(0, 2 * np.pi, vertices, endpoint=False)
+    waves = (np.sin(angles * (vertices // width)) * width / vertices for width in (7, 90, 1100))
+    radii = radius * (1 + roughness * sum(waves))
+    ring = np.column_stack([radii * np.cos(angles), radii * np.sin(angles)])
+    return np.vstack([ring, ring[:1]])
+
+
+def test_a_detailed_coast_has_few_edges_in_any_cell(spark):
+    ring, chance = coast(30_000, 0.3, 2), np.random.default_rng(1)
+    near = ring[chance.integers(len(ring), size=300)] + chance.normal(size=(300, 2)) * 2e-4
+    points = [*near.tolist(), *chance.uniform(-0.4, 0.4, (100, 2)).tolist(), *ring[:9].tolist()]
+    polygons = [[ring.tolist()]]
+    regions = table_of(spark, BOUNDARIES, "state_usps polygons", ("AK", polygons))
+    index = RegionIndex.build(regions, "state_usps")
+    assert index.tree.cells.frame.where(f"size(_edges) > {quadtree.CELL_EDGES}").isEmpty()
+    assert_rows(
+        index.locate(frame(spark, "x double, y double", points), "x", "y"),
+        [(x, y, "AK") for x, y in points if brute_force.strictly_contains(polygons, x, y)],
+    )
+
+
+@pytest.mark.parametrize("count", [1, 8, 9, 3000])
+def test_the_box_tree_finds_exactly_the_overlapping_boxes(count):
+    chance = np.random.default_rng(count)
+    boxes, queries = (
+        np.hstack([corners := chance.integers(0, 60, (n, 2)), corners + chance.integers(0, 4, (n, 2))])
+        for n in (count, 1500)
+    )
+    for query, found in zip(queries, BoxTree(boxes).overlapping(queries), strict=True):
+        meeting = ((boxes[:, :2] <= query[2:]) & (boxes[:, 2:] >= query[:2])).all(axis=1)
+        assert sorted(found) == np.flatnonzero(meeting).tolist()
+
+
+def test_the_work_of_thinning_grows_about_as_the_vertices(monkeypatch):
+    work, farthest, conflicts = [], simplify._farthest, simplify._conflicts
+
+    def counted_cut(ring, first, last, margin=0):
+        work[-1] += last - first
+        return farthest(ring, first, last, margin)
+
+    def counted_test(detour, starts, ends):
+        work[-1] += len(detour) * len(starts)
+        return conflicts(detour, starts, ends)
+
+    monkeypatch.setattr(simplify, "_farthest", counted_cut)
+    monkeypatch.setattr(simplify, "_conflicts", counted_test)
+    for vertices in (4000, 16_000):
+        work.append(0)
+        saw = [[n * 0.01, -99 + n % 2 * 0.05] for n in range(vertices)] + [[0, -200], [0, -99]]
+        simplify._thin_outline([[coast(vertices, vertices / 1000, 3)], [np.array(saw)]], 0.01)
+    assert work[1] < 5 * work[0]
+
+
 def assert_valid_thinning(polygons, thinned, tolerance):
     before = [ring for polygon in polygons for ring in polygon]
     after = [ring for polygon in thinned for ring in polygon]
