@@ -1,22 +1,25 @@
 """Integrity checks. A failed check is a row of the result; a missing column is an error."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandledger import edition
 from bandledger.jobs.layers import Layers
+from bandledger.jobs.reporting import named_values
 from bandledger.jobs.subsidy import read_projects
 from bandledger.operators.checks import require_columns
+from bandledger.operators.rings import check_rings
 from bandledger.plans import coverage, figures, pricing, quality, site, states
 from bandledger.sinks import outputs
 from bandledger.sinks.files import read_published, write_divided, write_parquet
 from bandledger.sources import schemas
 from bandledger.sources.geojson import read_features
 from bandledger.sources.schemas import Table
-from bandledger.sources.tables import read_table
-from bandledger.workspace import output_folder
+from bandledger.sources.tables import read_path, read_table
+from bandledger.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -107,6 +110,21 @@ def check_map_freshness(
     return site.map_freshness(published, Layers(spark, data_dir, stored_dir).costs())
 
 
+def check_boundary_rings(spark: SparkSession, outlines_path: str) -> DataFrame:
+    """Validate a GeoJSON or Parquet table of outlines: open rings, crossings and stray holes."""
+    outlines = read_path(spark, outlines_path, schemas.BOUNDARIES.only("state_usps", "polygons"))
+    return validate_outlines(outlines, ["state_usps"])
+
+
+def validate_outlines(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Check each ring of any table of outlines, and warn of the keys that have a failing one."""
+    rings = materialize(check_rings(outlines, keys))
+    failing = rings.where("NOT passed").select(F.concat_ws(" ", *keys).alias("outline"))
+    if names := named_values(failing, "outline"):
+        log.warning("Invalid rings in %s", names)
+    return rings
+
+
 def check_subsidy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the keys across the subsidy files, where a fault would double or lose dollars."""
     return quality.subsidy_key_checks(

@@ -226,3 +226,67 @@ JOIN (
     GROUP BY source_file
 ) USING (source_file)
 GROUP BY source_file"""
+
+
+def ring_checks(outlines: str, keys: str) -> str:
+    """The checks on each ring of some outlines, by comparing all edges of an outline."""
+    ring = f"{keys}, polygon_index, ring_index"
+
+    def side(edge: str, x: str, y: str) -> str:
+        return f"""sign(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1)
+            - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"""
+
+    def on(edge: str, x: str, y: str) -> str:
+        return f"""({side(edge, x, y)} = 0 AND ({x} - {edge}.x1) * ({x} - {edge}.x2) <= 0
+            AND ({y} - {edge}.y1) * ({y} - {edge}.y2) <= 0)"""
+
+    ends = [(a, f"{b}.x{end}", f"{b}.y{end}") for a, b in ("ab", "ba") for end in (1, 2)]
+    return f"""
+WITH given AS MATERIALIZED (
+    SELECT * EXCLUDE (rings), (generate_subscripts(rings, 1) - 1)::INTEGER AS ring_index,
+        unnest(rings) AS points
+    FROM (
+        SELECT {keys}, (generate_subscripts(polygons, 1) - 1)::INTEGER AS polygon_index,
+            unnest(polygons) AS rings
+        FROM {outlines})),
+sides AS MATERIALIZED (
+    SELECT {ring}, p[1] AS x1, p[2] AS y1, q[1] AS x2, q[2] AS y2,
+        row_number() OVER (PARTITION BY {ring} ORDER BY place) AS number,
+        count(*) OVER (PARTITION BY {ring}) AS edges
+    FROM (
+        SELECT {ring}, generate_subscripts(points, 1) AS place, unnest(points) AS p,
+            unnest(points[2:] || points[:1]) AS q
+        FROM given)
+    WHERE p <> q),
+crossed AS (
+    SELECT {ring}, max(edges) AS edges,
+        count(*) FILTER (own AND apart AND (proper OR touching)) AS self_crossings,
+        count(*) FILTER (proper AND NOT own) AS ring_crossings
+    FROM (
+        SELECT a.*, a.polygon_index = b.polygon_index AND a.ring_index = b.ring_index AS own,
+            b.number - a.number BETWEEN 2 AND a.edges - 2 AS apart,
+            {side(*ends[0])} * {side(*ends[1])} < 0
+                AND {side(*ends[2])} * {side(*ends[3])} < 0 AS proper,
+            {" OR ".join(on(*end) for end in ends)} AS touching
+        FROM sides a JOIN sides b USING ({keys})
+        WHERE least(a.x1, a.x2) <= greatest(b.x1, b.x2)
+            AND least(b.x1, b.x2) <= greatest(a.x1, a.x2))
+    GROUP BY ALL),
+strays AS (
+    SELECT DISTINCT {keys}, polygon_index, v.ring_index, true AS is_stray_hole
+    FROM sides v JOIN sides s USING ({keys}, polygon_index)
+    WHERE v.ring_index > 0 AND s.ring_index = 0
+    GROUP BY {keys}, polygon_index, v.ring_index, v.number
+    HAVING NOT bool_or({on("s", "v.x1", "v.y1")}) AND count(*) FILTER (
+        (s.y1 > v.y1) <> (s.y2 > v.y1) AND ({side("s", "v.x1", "v.y1")} > 0) = (s.y2 > s.y1)
+    ) % 2 = 0)
+SELECT *,
+    edges >= 3 AND self_crossings + ring_crossings = 0 AND NOT (is_open OR is_stray_hole) AS passed
+FROM (
+    SELECT {ring}, points[1] IS DISTINCT FROM points[-1] AS is_open,
+        coalesce(edges, 0)::INTEGER AS edges, coalesce(self_crossings, 0) AS self_crossings,
+        coalesce(ring_crossings, 0) AS ring_crossings, is_stray_hole IS TRUE AS is_stray_hole
+    FROM given LEFT JOIN crossed USING ({ring}) LEFT JOIN strays USING ({ring}))"""
+
+
+CHECK_BOUNDARY_RINGS = ring_checks("boundaries", "state_usps")
