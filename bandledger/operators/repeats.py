@@ -1,29 +1,22 @@
-"""Counting repeated rows of a wide table exactly, without shuffling the table."""
+"""Counting repeated rows of a wide table, without shuffling the table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bandledger.operators.joins import flag_likely
-
 
 def count_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, its ``rows`` and how many ``repeats`` equal another row in every column.
 
-    A first pass shuffles only an eight-byte hash per row and marks the repeated hashes in a bitmap.
-    Only rows that hit the bitmap are then compared in full. A false hit costs work, never accuracy.
+    The table is scanned once, and a row travels as its SHA-256, however many rows are repeated.
+    Nulls are equal, and so are the two signs of zero.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
-    repeated = hashed.groupBy("_hash").count().where("count > 1")
-    suspect = F.when(F.col("_hit"), F.struct(*rows.columns))
-    return (
-        flag_likely(hashed, repeated, "_hash", "_hit")
-        .groupBy(*keys, suspect.alias("_suspect"))
-        .count()
-        .groupBy(*keys)
-        .agg(
-            F.sum("count").alias("rows"),
-            F.expr("sum(if(_suspect IS NULL, 0, count - 1)) AS repeats"),
-        )
+    texts = (
+        (F.col(name) + 0 if kind in ("float", "double") else F.col(name)).cast("string")
+        for name, kind in rows.dtypes
+        if name not in keys
     )
+    digest = F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))
+    copies = rows.groupBy(*keys, digest).count()
+    return copies.groupBy(*keys).agg(F.expr("sum(count) rows"), F.expr("sum(count - 1) repeats"))

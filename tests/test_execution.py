@@ -6,6 +6,7 @@ import pytest
 
 from bandledger.functions.periods import Quarter
 from bandledger.jobs import findings, locations, speeds
+from bandledger.operators.repeats import count_repeats
 from bandledger.plans import coverage, filings
 from bandledger.plans.locations import grade_locations
 from bandledger.plans.releases import Release, in_releases
@@ -40,6 +41,13 @@ def test_filings_are_pruned_and_counted_before_their_only_shuffle(spark, data_di
     assert shuffles(plan) == 1 and "partial_count" in plan
 
 
+def test_the_quarantine_report_takes_one_scan_and_shuffles_only_digests(spark, data_dir, plan_of):
+    offers = read_table(spark, data_dir, AVAILABILITY)
+    plan = plan_of(count_repeats(offers, ["source_file"]))
+    assert len(columns_read(plan)) == 1 and "Join" not in plan
+    assert not re.search(r"hashpartitioning\(.*brand_name", plan)
+
+
 def test_a_location_status_alone_needs_one_narrow_scan_and_no_sort(spark, data_dir, plan_of):
     graded = grade_locations(read_table(spark, data_dir, AVAILABILITY))
     plan = plan_of(graded.select("service_status"))

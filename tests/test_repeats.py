@@ -1,16 +1,12 @@
-import pytest
-
-from bandledger.operators import joins, repeats
+from bandledger.operators import repeats
 from tests.building import frame
 from tests.comparing import assert_rows
 
 
-@pytest.mark.parametrize("words", [1, joins.BITMAP_WORDS])
-def test_repeats_are_exact_however_full_the_bitmap(spark, monkeypatch, words):
-    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+def test_repeats_are_exact_with_nulls_and_signed_zeros(spark):
     rows = [("a", float(number % 150), 0.0) for number in range(200)]
     rows += [("b", None, None)] * 40 + [("b", 0.0, 5.0), ("b", -0.0, 5.0)]
-    # These two differ, although they hash alike because a hash skips nulls.
+    # These two differ, although a hash that skips nulls would not tell them apart.
     rows += [("c", 1.0, None), ("c", None, 1.0)]
     counted = repeats.count_repeats(frame(spark, "k string, x double, y double", rows), ["k"])
     assert_rows(counted, [("a", 200, 50), ("b", 42, 40), ("c", 2, 0)])
