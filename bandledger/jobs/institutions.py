@@ -35,10 +35,14 @@ def institution_points(
     written once, beside the points.
     """
     sites = read_table(spark, data_dir, INSTITUTION_SITES)
+    return publish_points(sites, output_folder(spark, output_dir))
+
+
+def publish_points(sites: DataFrame, output_dir: str) -> DataFrame:
+    """Write the outputs of :func:`institution_points`."""
     points = institutions.map_points(sites)
-    folder = output_folder(spark, output_dir)
-    institution_summary(spark, data_dir, folder)
-    write_json_arrays(points, points_path(folder), INSTITUTION_POINTS)
+    _publish_summary(sites, output_dir)
+    write_json_arrays(points, points_path(output_dir), INSTITUTION_POINTS)
     log.info("Rows left off the map: %s", dict(sorted(institutions.left_out(sites).collect())))
     return points
 
@@ -48,10 +52,14 @@ def institution_summary(
 ) -> DataFrame:
     """Count usable, mapped and rejected institutions, by type, territory and state."""
     sites = read_table(spark, data_dir, INSTITUTION_SITES)
+    return _publish_summary(sites, output_folder(spark, output_dir))
+
+
+def _publish_summary(sites: DataFrame, output_dir: str) -> DataFrame:
     counts = materialize(institutions.count_institutions(sites))
     labels = F.struct(*(F.lit(text).alias(code) for code, text in codes.INSTITUTION_TYPES.items()))
     document = institutions.summary_document(counts).withColumn("type_labels", labels)
-    write_json_lines(document, summary_path(output_folder(spark, output_dir)))
+    write_json_lines(document, summary_path(output_dir))
     return counts
 
 

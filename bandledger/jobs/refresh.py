@@ -1,46 +1,64 @@
-"""The quarterly refresh of the site's speed layers."""
+"""Keeping the published speed layers in step with a folder of tile releases."""
 
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bandledger import storage
 from bandledger.functions.periods import Quarter, quarter_number
 from bandledger.jobs.site import write_feeds
 from bandledger.jobs.speeds import current_releases, index_states
+from bandledger.operators.joins import union_all
 from bandledger.plans import releases, site, speeds
-from bandledger.plans.releases import RELEASE
+from bandledger.plans.releases import RELEASE, STAMPS
 from bandledger.sinks.files import csv_path, is_complete, read_published, write_csv
 from bandledger.sinks.outputs import MEASURED_SPEEDS, SPEED_HISTORY
 from bandledger.sinks.versioned import VersionedTable
-from bandledger.sources.schemas import SPEED_TILES
-from bandledger.sources.tables import read_path, read_table
-from bandledger.workspace import materialize, store
+from bandledger.sources.files import list_files
+from bandledger.sources.schemas import SPEED_TILES, TEXT, Table
+from bandledger.sources.tables import read_path, table_paths
+from bandledger.workspace import empty_frame, materialize, store
 
 log = logging.getLogger(__name__)
 
+# The summaries of all releases so far. One without any located tile has a row without a state.
+JOURNAL = Table(f"{SPEED_HISTORY.name}.journal", MEASURED_SPEEDS.columns | dict.fromkeys(STAMPS, TEXT))
+
+
+def tile_release_corrections(
+    spark: SparkSession, tiles_dir: str, data_dir: str, output_dir: str, verify: bool = False
+) -> DataFrame:
+    """Summarise the new and the replaced tile releases, and republish the speed history.
+
+    A release whose files have other names, sizes or times than before is read, and summarised again
+    if its rows differ. To ``verify`` is to read every release. Quarters whose tiles are gone stay.
+    ``data_dir`` has the boundaries. Returns the history, where ``row_change`` says whether this run
+    left a row ``new``, ``revised`` or the ``same``.
+    """
+    before, after = _caught_up(spark, tiles_dir, data_dir, output_dir, F.lit(True), verify)
+    write_csv(_history(after), output_dir, SPEED_HISTORY, speeds.STATE_QUARTER)
+    return speeds.with_row_change(_history(after), _history(before))
+
 
 def quarterly_site_refresh(
     spark: SparkSession, data_dir: str, output_dir: str, as_of: date, tiles_dir: str | None = None
 ) -> DataFrame:
     """Add new tile releases to the stored history, and republish the snapshot and speed feeds.
 
-    Every release whose quarter ended before ``as_of`` is summarised once; after that its tiles may
-    be deleted. They are read from ``tiles_dir``, or else like the boundaries from ``data_dir``.
-    Returns the snapshot's rows with their trend, which ends at each network's own newest quarter.
+    Only quarters that ended before ``as_of`` count. Each release is summarised once, and again if it
+    is replaced; its tiles may then be deleted. They are read from ``tiles_dir``, or else like the
+    boundaries from ``data_dir``. Returns the snapshot's rows with their trend, which ends at each
+    network's own newest quarter.
     """
-    if tiles_dir:
-        tiles = read_path(spark, tiles_dir, SPEED_TILES)
-    else:
-        tiles = read_table(spark, data_dir, SPEED_TILES)
+    path = tiles_dir or table_paths(spark, data_dir, SPEED_TILES)[0]
     running = Quarter.of(as_of)
-    ended = tiles.where(quarter_number() < running.year * 4 + running.quarter)
-    summarized = _caught_up(spark, data_dir, output_dir, ended)
-    history = summarized.where("state_usps IS NOT NULL")
-    changes = speeds.with_quarterly_change(history)
-    write_csv(changes, output_dir, SPEED_HISTORY, speeds.STATE_QUARTER)
+    ended = quarter_number() < running.year * 4 + running.quarter
+    summarized = _caught_up(spark, path, data_dir, output_dir, ended, verify=False)[1].where(ended)
+    write_csv(_history(summarized), output_dir, SPEED_HISTORY, speeds.STATE_QUARTER)
 
+    history = summarized.where("state_usps IS NOT NULL")
     current = current_releases(summarized, releases.current_quarters(as_of))
     snapshot = store(history.where(releases.in_releases(current)))
     trend = materialize(speeds.trend_up_to(snapshot.frame, history))
@@ -53,24 +71,38 @@ def quarterly_site_refresh(
     return trend
 
 
-def _caught_up(spark: SparkSession, data_dir: str, output_dir: str, tiles: DataFrame) -> DataFrame:
-    """The summaries of all releases so far; one without any located tile has a stateless row.
+def _history(summarized: DataFrame) -> DataFrame:
+    quarters = summarized.where("state_usps IS NOT NULL").select(*MEASURED_SPEEDS.columns)
+    return speeds.with_quarterly_change(quarters)
+
 
-    They are committed to a journal before the published history is replaced, so a stop at any
-    point loses no quarter whose tiles are gone.
+def _caught_up(
+    spark: SparkSession, tiles_path: str, data_dir: str, output_dir: str, due: Column, verify: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The ``JOURNAL`` before and after taking in the releases that are ``due``.
+
+    It is committed before the published history is replaced, so a stop at any point loses no
+    quarter whose tiles are gone.
     """
-    path = storage.join(output_dir, f"{SPEED_HISTORY.name}.journal")
-    journal = VersionedTable(spark, path, MEASURED_SPEEDS.schema)
-    known = journal.read()
+    journal = VersionedTable(spark, storage.join(output_dir, JOURNAL.name), JOURNAL.schema)
+    known = union_all([empty_frame(spark, JOURNAL.schema), journal.read()])
     if is_complete(spark, csv_path(output_dir, SPEED_HISTORY)):
-        published = read_published(spark, output_dir, SPEED_HISTORY).select(*known.columns)
-        known = published.unionByName(known.join(published, RELEASE, "left_anti"))
-
-    if new := releases.lacking(tiles, known):
-        log.info("Adding %s", ", ".join(map(str, new)))
-        arrived = tiles.where(releases.in_releases(new))
-        located = speeds.locate_tiles(arrived, index_states(spark, data_dir))
-        fresh = speeds.summarize_quarters(located)
-        known = known.unionByName(releases.release_table(spark, new).join(fresh, RELEASE, "left"))
-    journal.put(journal.version + 1, known)
-    return journal.read()
+        published = read_published(spark, output_dir, SPEED_HISTORY).select(*MEASURED_SPEEDS.columns)
+        known = materialize(union_all([known, published.join(known, RELEASE, "left_anti")]))
+
+    if journal.parts and storage.exists(spark, tiles_path) and list_files(spark, tiles_path).isEmpty():
+        return known, known
+    tiles = read_path(spark, tiles_path, SPEED_TILES).where(due)
+    stamps = releases.compare_releases(tiles, list_files(spark, tiles_path), known, verify)
+    new, replaced = (releases.listed(stamps.where(test)) for test in ("is_new", "is_replaced"))
+    for kind, found in (("New", new), ("Replaced", replaced)):
+        log.info("%s releases: %s", kind, ", ".join(map(str, found)) or "none")
+
+    rows = known.drop(*STAMPS)
+    if redone := [*new, *replaced]:
+        arrived = tiles.where(releases.in_releases(redone))
+        fresh = speeds.summarize_quarters(speeds.locate_tiles(arrived, index_states(spark, data_dir)))
+        fresh = releases.release_table(spark, redone).join(fresh, RELEASE, "left")
+        rows = rows.where(~releases.in_releases(redone)).unionByName(fresh)
+    journal.put(journal.version + 1, rows.join(stamps, RELEASE).select(*JOURNAL.columns))
+    return known, journal.read()

@@ -23,7 +23,7 @@ from bandledger.sources.schemas import (
     UNFUNDED_LOCATIONS,
     VERIFICATION_SHEETS,
 )
-from bandledger.sources.tables import read_table
+from bandledger.sources.tables import matching_paths, read_table
 from bandledger.workspace import materialize, output_folder, store
 
 log = logging.getLogger(__name__)
@@ -78,12 +78,16 @@ def subsidy_by_technology(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Total the subsidy per state and technology, splitting each project by its locations."""
-    projects, funded = read_projects(spark, data_dir)
+    return publish_subsidy(*read_projects(spark, data_dir), output_folder(spark, output_dir))
+
+
+def publish_subsidy(projects: DataFrame, funded: DataFrame, output_dir: str) -> DataFrame:
+    """Write the table of :func:`subsidy_by_technology`, warning of locations that count twice."""
     totals = subsidy.summarize_subsidy(projects, funded)
     if shared := subsidy.shared_locations(funded).count():
         log.warning("%d locations are under several projects and count in each", shared)
     order = ["state_usps", F.desc("locations_funded"), "technology_label"]
-    return write_csv(totals, output_folder(spark, output_dir), outputs.SUBSIDY_BY_TECHNOLOGY, order)
+    return write_csv(totals, output_dir, outputs.SUBSIDY_BY_TECHNOLOGY, order)
 
 
 def project_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,16 +221,23 @@ def awards_from_raw_folder(
     output_dir: str | None = None,
     sheet_pattern: str = SHEET_PATTERN,
     benchmark_brand: str = edition.BENCHMARK_BRAND,
+    project_pattern: str = "projects.csv",
+    location_pattern: str = "funded_locations.csv",
 ) -> DataFrame:
     """Publish the subsidy table, awards, comparison and reconciliation from one mixed folder.
 
-    ``raw_dir`` holds the projects, their locations and any verification sheets; other files there
-    are ignored. Allocations, legacy awards, filings and prices come from ``data_dir``. If the
-    awards are not fit to publish, an error is logged and only the subsidy table is written. Either
-    way the result has one row per state, to show where each figure comes from.
+    ``raw_dir`` holds the projects, their locations and any verification sheets, as CSV files that
+    match the patterns; other files there are ignored. Allocations, legacy awards, filings and prices
+    come from ``data_dir``. If the awards are not fit to publish, an error is logged and only the
+    subsidy table is written. Either way the result has one row per state, to show where each figure
+    comes from.
     """
     folder = output_folder(spark, output_dir)
-    totals = subsidy_by_technology(spark, raw_dir, folder)
+    projects, funded = (
+        read_csv(spark, matching_paths(spark, raw_dir, pattern), table)
+        for pattern, table in ((project_pattern, PROJECTS), (location_pattern, FUNDED_LOCATIONS))
+    )
+    totals = publish_subsidy(projects, funded, folder)
     sheets = _read_sheets(spark, raw_dir, sheet_pattern)
     state_figures = figures.with_sheets(read_table(spark, data_dir, STATE_FIGURES), sheets)
     chosen = materialize(awards.choose_awards(state_figures, totals))
@@ -265,19 +276,29 @@ def unfunded_by_state_reason(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count the eligible locations left unfunded, per state and official reason."""
-    counts = unfunded.reasons_by_state(read_table(spark, data_dir, UNFUNDED_LOCATIONS))
+    excluded = read_table(spark, data_dir, UNFUNDED_LOCATIONS)
+    return publish_state_exclusions(excluded, output_folder(spark, output_dir))
+
+
+def publish_state_exclusions(excluded: DataFrame, output_dir: str) -> DataFrame:
+    """Write the table of :func:`unfunded_by_state_reason`."""
+    counts = unfunded.reasons_by_state(excluded)
     order = ["state_usps", F.desc("location_count"), "reason"]
-    folder = output_folder(spark, output_dir)
-    return write_csv(counts, folder, outputs.UNFUNDED_BY_STATE_REASON, order)
+    return write_csv(counts, output_dir, outputs.UNFUNDED_BY_STATE_REASON, order)
 
 
 def unfunded_national(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Break all unfunded locations down by official reason, as counts and shares."""
-    counts = unfunded.reasons_nationally(read_table(spark, data_dir, UNFUNDED_LOCATIONS))
-    order = [F.desc("location_count"), "reason"]
-    return write_csv(counts, output_folder(spark, output_dir), outputs.UNFUNDED_NATIONAL, order)
+    excluded = read_table(spark, data_dir, UNFUNDED_LOCATIONS)
+    return publish_national_exclusions(excluded, output_folder(spark, output_dir))
+
+
+def publish_national_exclusions(excluded: DataFrame, output_dir: str) -> DataFrame:
+    """Write the table of :func:`unfunded_national`."""
+    counts, order = unfunded.reasons_nationally(excluded), [F.desc("location_count"), "reason"]
+    return write_csv(counts, output_dir, outputs.UNFUNDED_NATIONAL, order)
 
 
 def unfunded_reason_groups(spark: SparkSession, data_dir: str) -> DataFrame:

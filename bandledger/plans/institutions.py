@@ -37,9 +37,9 @@ def is_mappable() -> Column:
 
 
 def map_points(institutions: DataFrame) -> DataFrame:
-    """The mappable institutions with coordinates rounded for the web."""
+    """The mappable institutions, with their ids if they have any, rounded for the web."""
     return institutions.where(is_mappable()).select(
-        "institution_id",
+        *({"institution_id"} & set(institutions.columns)),
         rounded("latitude", COORDINATE_DECIMALS).alias("latitude"),
         rounded("longitude", COORDINATE_DECIMALS).alias("longitude"),
         "type_code",

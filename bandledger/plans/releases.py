@@ -18,8 +18,11 @@ from bandledger.functions.periods import (
     quarter_number,
     quarter_start,
 )
+from bandledger.workspace import materialize
 
 RELEASE = ["network_type", "data_year", "data_quarter"]
+# What a release is recognised by: the names, sizes and times of its files, and its rows.
+STAMPS = ["file_stamp", "content_stamp"]
 
 
 class Release(NamedTuple):
@@ -49,10 +52,48 @@ def release_table(spark: SparkSession, releases: Iterable[Release]) -> DataFrame
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
+def listed(rows: DataFrame) -> list[Release]:
+    """The releases present in a table, by network and then oldest first."""
+    found = releases_of(rows).collect()
+    return sorted(Release(network, Quarter(year, quarter)) for network, year, quarter in found)
+
+
 def lacking(wanted: DataFrame, present: DataFrame) -> list[Release]:
-    """The releases of one table that another does not have, by network and then oldest first."""
-    rows = releases_of(wanted).join(releases_of(present), RELEASE, "left_anti").collect()
-    return sorted(Release(network, Quarter(year, quarter)) for network, year, quarter in rows)
+    """The releases of one table that another does not have."""
+    return listed(releases_of(wanted).join(releases_of(present), RELEASE, "left_anti"))
+
+
+def compare_releases(tiles: DataFrame, files: DataFrame, known: DataFrame, verify: bool) -> DataFrame:
+    """Each release of the tiles or ``known``: its ``STAMPS``, ``is_new`` and ``is_replaced``.
+
+    ``files`` lists what the tiles are read from. Unless asked to ``verify`` all, only the releases
+    whose files have changed are read in full. Row order and the division into files do not count.
+    """
+
+    def address(uri: Column) -> Column:
+        return F.regexp_replace(uri, "^([^:]*):/+", "$1:/").alias("uri")
+
+    def stamp(*values: Column | str) -> Column:
+        return F.sum(F.xxhash64(*values).cast("decimal(38, 0)")).cast("string")
+
+    holders = tiles.select(*RELEASE, address(F.input_file_name())).distinct()
+    described = holders.join(files.withColumn("uri", address(F.col("uri"))), "uri", "left")
+    on_disk = described.groupBy(*RELEASE).agg(stamp("uri", "length", "modified").alias("files"))
+    suspect = F.lit(verify) | ~F.col("files").eqNullSafe(F.col("file_stamp"))
+    stamped = known.selectExpr(*RELEASE, *STAMPS, "true AS seen").distinct()
+    both = materialize(on_disk.join(stamped, RELEASE, "full"))
+
+    # A hash skips nulls, so it is also told where they are.
+    content = stamp(*tiles.columns, *(F.isnull(name) for name in tiles.columns)).alias("content")
+    read = tiles.where(in_releases(listed(both.where(suspect)))).groupBy(*RELEASE).agg(content)
+    compared = both.join(read, RELEASE, "left").selectExpr(
+        *RELEASE,
+        "coalesce(files, file_stamp) AS file_stamp",
+        "coalesce(content, content_stamp) AS content_stamp",
+        "seen IS NULL AS is_new",
+        "seen IS TRUE AND content IS NOT NULL AND NOT content <=> content_stamp AS is_replaced",
+    )
+    return materialize(compared)
 
 
 def newest_releases(tiles: DataFrame) -> list[Release]:

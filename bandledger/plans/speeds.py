@@ -79,6 +79,14 @@ def with_quarterly_change(quarters: DataFrame) -> DataFrame:
     )
 
 
+def with_row_change(history: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add whether each row is ``new``, ``revised`` or the ``same`` as in an earlier history."""
+    values = F.struct(*(name for name in history.columns if name not in STATE_QUARTER))
+    both = history.join(earlier.select(*STATE_QUARTER, values.alias("was")), STATE_QUARTER, "left")
+    change = F.when(F.col("was").isNull(), "new").when(values.eqNullSafe(F.col("was")), "same")
+    return both.select(*history.columns, change.otherwise("revised").alias("row_change"))
+
+
 def three_quarter_trend(quarters: DataFrame, last: Quarter) -> DataFrame:
     """Three consecutive median downloads side by side, ranked from the steepest latest drop."""
     names = [str(quarter) for quarter in last.trailing(3)]
