@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandledger import edition, storage
-from bandledger.errors import JobError
+from bandledger.errors import JobError, MissingInputError
+from bandledger.jobs.reporting import withhold
 from bandledger.plans import filings
 from bandledger.sinks.files import write_parquet
 from bandledger.sinks.outputs import OFFER_HISTORY
@@ -34,13 +35,14 @@ def filing_changes(
 ) -> DataFrame:
     """Compare two filings: offers added, withdrawn or changed, and who gained or lost broadband.
 
-    ``current_period`` is that of ``availability``; any other is read from the earlier filings.
+    ``current_period`` is that of ``availability``; any other is read from the earlier filings. The
+    table is withheld if either period has no offer.
     """
-    old, new = (
-        _read_filing(spark, data_dir, period, current_period, "state_usps")
-        for period in (old_period, new_period)
-    )
-    changes = filings.changed_offers(old, new)
+    both = _read_filings(spark, data_dir, [old_period, new_period], current_period, "state_usps")
+    changes = filings.changed_offers(both[old_period], both[new_period])
+    if failure := _absence(both):
+        withhold(failure, output_dir)
+        return changes
     changes = write_parquet(changes, output_folder(spark, output_dir), "filing_changes")
     moved = changes.where("location_change <> 'none'").groupBy("location_change")
     counts = dict(moved.agg(F.count_distinct("location_id")).collect())
@@ -57,22 +59,26 @@ def provider_filing_changes(
     current_period: str = edition.FILING_PERIODS[-1],
 ) -> DataFrame:
     """Show which providers built, withdrew or restated offers, to choose filings to challenge."""
-    both = (
-        _read_filing(spark, data_dir, period, current_period, "state_usps")
-        for period in (old_period, new_period)
-    )
-    return filings.changes_by_provider(filings.changed_offers(*both))
+    periods = [old_period, new_period]
+    both = _present(_read_filings(spark, data_dir, periods, current_period, "state_usps"))
+    return filings.changes_by_provider(filings.changed_offers(both[old_period], both[new_period]))
 
 
-def add_filing(spark: SparkSession, filing_path: str, period: str, output_dir: str) -> DataFrame:
+def add_filing(
+    spark: SparkSession, filing_path: str, period: str, output_dir: str, allow_empty: bool = False
+) -> DataFrame:
     """Fold one complete filing, of a period such as 2026-06, into the stored history of offers.
 
-    No earlier filing is needed. Delivering the newest period again changes nothing.
+    No earlier filing is needed. Delivering the newest period again changes nothing. A filing without
+    offers would withdraw them all, and is refused unless you ``allow_empty``.
     """
     history = _open_history(spark, output_dir)
     if _month_number(period) < history.version:
         raise JobError(f"The history already holds a filing later than {period}")
-    _fold(history, read_path(spark, filing_path, AVAILABILITY.only(*filings.OFFER_SPEEDS)), period)
+    filing = read_path(spark, filing_path, AVAILABILITY.only(*filings.OFFER_SPEEDS))
+    if not allow_empty:
+        _present({period: filing})
+    _fold(history, filing, period)
     return history.read()
 
 
@@ -81,46 +87,68 @@ def offer_history(
     data_dir: str,
     output_dir: str | None = None,
     periods: Sequence[str] = edition.FILING_PERIODS,
+    current_period: str = edition.FILING_PERIODS[-1],
 ) -> DataFrame:
     """Bring the stored history of offers up to date with the filings of an input folder.
 
-    The last of the ``periods`` is that of ``availability``. They are folded in one at a time.
+    The ``periods`` that it lacks are folded in one at a time, but only if all of them have offers.
     """
     history = _open_history(spark, output_folder(spark, output_dir))
-    for period in sorted(periods):
-        if _month_number(period) > history.version:
-            _fold(history, _read_filing(spark, data_dir, period, max(periods)), period)
+    lacking = sorted(period for period in periods if _month_number(period) > history.version)
+    arrived = _read_filings(spark, data_dir, lacking, current_period)
+    if failure := _absence(arrived):
+        withhold(failure, output_dir)
+    for period, filing in arrived.items():
+        _fold(history, filing, period)
     return history.read()
 
 
 def coverage_by_filing(
-    spark: SparkSession, data_dir: str, periods: Sequence[str] = edition.FILING_PERIODS
+    spark: SparkSession,
+    data_dir: str,
+    periods: Sequence[str] = edition.FILING_PERIODS,
+    current_period: str = edition.FILING_PERIODS[-1],
 ) -> DataFrame:
     """Follow each state's served, underserved and unserved locations from filing to filing."""
-    return filings.service_by_period(
-        {p: _read_filing(spark, data_dir, p, max(periods), "state_usps") for p in periods}
-    )
+    each = _read_filings(spark, data_dir, periods, current_period, "state_usps")
+    return filings.service_by_period(_present(each))
 
 
 def funded_buildout(
-    spark: SparkSession, data_dir: str, periods: Sequence[str] = edition.FILING_PERIODS
+    spark: SparkSession,
+    data_dir: str,
+    periods: Sequence[str] = edition.FILING_PERIODS,
+    current_period: str = edition.FILING_PERIODS[-1],
 ) -> DataFrame:
     """See how many subsidised locations got their technology between the first and last filing."""
-    ends = (_read_filing(spark, data_dir, p, max(periods)) for p in (min(periods), max(periods)))
-    return filings.buildout(read_table(spark, data_dir, FUNDED_LOCATIONS), *ends)
+    first, last = min(periods), max(periods)
+    ends = _present(_read_filings(spark, data_dir, [first, last], current_period))
+    return filings.buildout(read_table(spark, data_dir, FUNDED_LOCATIONS), ends[first], ends[last])
 
 
-def _read_filing(
-    spark: SparkSession, data_dir: str, period: str, current_period: str, *extra: str
-) -> DataFrame:
+def _read_filings(
+    spark: SparkSession, data_dir: str, periods: Sequence[str], current_period: str, *extra: str
+) -> dict[str, DataFrame]:
     columns = [*filings.OFFER_SPEEDS, *extra]
-    if _month_number(period) == _month_number(current_period):
-        return read_table(spark, data_dir, AVAILABILITY.only(*columns))
-    earlier = read_table(spark, data_dir, EARLIER_AVAILABILITY.only("filing_period", *columns))
-    filing = earlier.where(F.col("filing_period") == period)
-    if filing.isEmpty():
-        log.warning("No offer is filed for %s, so every offer counts as absent then", period)
-    return filing
+
+    def read(period: str) -> DataFrame:
+        if _month_number(period) == _month_number(current_period):
+            return read_table(spark, data_dir, AVAILABILITY.only(*columns))
+        earlier = read_table(spark, data_dir, EARLIER_AVAILABILITY.only("filing_period", *columns))
+        return earlier.where(F.col("filing_period") == period)
+
+    return {period: read(period) for period in periods}
+
+
+def _absence(by_period: dict[str, DataFrame]) -> MissingInputError | None:
+    empty = [period for period, filing in by_period.items() if filing.isEmpty()]
+    return MissingInputError(f"No offer is filed for {', '.join(empty)}") if empty else None
+
+
+def _present(by_period: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    if failure := _absence(by_period):
+        raise failure
+    return by_period
 
 
 def _open_history(spark: SparkSession, output_dir: str) -> VersionedTable:

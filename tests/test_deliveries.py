@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from bandledger import cli
-from bandledger.errors import JobError, WithheldOutputError
+from bandledger.errors import JobError, MissingInputError, WithheldOutputError
 from bandledger.jobs import filings, market, refresh, site, site_sql, speeds_sql, subsidy
 from bandledger.plans.agency_mix import compare_mixes
 from bandledger.plans.filings import OFFER_SPEEDS
@@ -33,6 +33,7 @@ def raw(tmp_path) -> Path:
     write_text(folder / "funded_locations.csv", funded)
     write_text(folder / "verification-1.csv", "state,amount,date\nAL,1000,04/12/2026\nAL,7,\n")
     write_text(folder / "contacts.csv", 'unrelated,"columns\n')
+    write_text(folder / "projects.geojson", "{}")
     return folder
 
 
@@ -74,7 +75,9 @@ def test_a_mixed_folder_becomes_awards_and_income(spark, raw, tables, out, caplo
 
 
 def test_without_sheets_the_lower_tiers_count(spark, raw, tables):
-    rows = subsidy.awards_from_raw_folder(spark, str(raw), tables, sheet_pattern="none-*.csv")
+    (raw / "projects.csv").rename(raw / "PROJECT_20260827.csv")
+    patterns = {"sheet_pattern": "none-*.csv", "project_pattern": "PROJECT_*.csv"}
+    rows = subsidy.awards_from_raw_folder(spark, str(raw), tables, **patterns)
     assert_rows(rows.select("award_source"), [("legacy_unverified",), ("granular_fallback",)])
 
 
@@ -134,21 +137,46 @@ def test_a_refresh_matches_its_sql(spark, awkward_dir, out):
 
 
 def test_filings_are_folded_in_one_at_a_time(spark, tmp_path, out):
-    def deliver(period: str, *offers: tuple):
+    def deliver(period: str, *offers: tuple, **options):
         rows = records(" ".join(OFFER_SPEEDS), *offers)
         folder = write_table(tmp_path / "filing", schemas.AVAILABILITY, rows)
-        history = rows_of(filings.add_filing(spark, folder, period, out))
+        history = rows_of(filings.add_filing(spark, folder, period, out, **options))
         shutil.rmtree(folder)
         return history
 
     deliver("2025-06", (1, 1, 50, None, None))
-    assert deliver("2025-12") == [(1, 1, 50, "2025-06", "2025-06", None, None, "withdrawn")]
+    with pytest.raises(MissingInputError, match="No offer is filed for 2025-12"):
+        deliver("2025-12")
+    withdrawn = (1, 1, 50, "2025-06", "2025-06", None, None, "withdrawn")
+    assert deliver("2025-12", allow_empty=True) == [withdrawn]
     history = deliver("2026-06", (1, 1, 50, None, None))
     assert len(history) == 2 and deliver("2026-06", (1, 1, 50, None, None)) == history
     with pytest.raises(JobError, match="later than 2025-12"):
         deliver("2025-12")
 
 
+def test_a_period_without_offers_is_neither_published_nor_committed(spark, awkward_dir, out):
+    periods = ["2024-12", "2025-07", "2025-12"]
+    for job, options in [
+        (filings.filing_changes, {"output_dir": out, "old_period": "2025-07"}),
+        (filings.offer_history, {"output_dir": out, "periods": periods}),
+        (filings.provider_filing_changes, {"old_period": "2025-07"}),
+        (filings.coverage_by_filing, {"periods": periods}),
+        (filings.funded_buildout, {"periods": periods[1:]}),
+    ]:
+        with pytest.raises(MissingInputError, match="No offer is filed for 2025-07"):
+            job(spark, awkward_dir, **options)
+    assert not Path(out).exists()
+
+
+def test_earlier_periods_are_never_read_from_the_current_filing(spark, awkward_dir):
+    periods = ["2024-12", "2025-06"]
+    everything = filings.coverage_by_filing(spark, awkward_dir).where("filing_period < '2025-12'")
+    assert_rows(filings.coverage_by_filing(spark, awkward_dir, periods), rows_of(everything))
+    sooner = filings.funded_buildout(spark, awkward_dir, periods)
+    assert rows_of(sooner) != rows_of(filings.funded_buildout(spark, awkward_dir))
+
+
 def test_a_mix_is_shifted_by_more_fiber_and_low_orbit_and_less_wireless(spark):
     claims = [(1, "p", 50), (1, "p", 61)] * 2
     stated = "state_usps fiber_locations leo_locations wireless_locations"
