@@ -30,6 +30,12 @@ HELP = {
     "trend_end": "last quarter of the speed trend, such as 2026-Q3",
     "benchmark_brand": "low-orbit brand whose cheapest plan turns dollars into months of service",
     "sheet_pattern": "names of the verification sheets, such as 'verification-*.csv'",
+    "project_pattern": "names of the project files, such as 'PROJECT_2026*.csv'",
+    "location_pattern": "names of the funded location files",
+    "release": "date in the names of the files to read, such as 20260827",
+    "patterns": "other file names for some tables, such as projects='P_*.csv'",
+    "current_period": "filing period of the table availability, such as 2025-12",
+    "verify": "read every release, even if its files look unchanged",
     "series_pattern": "name of a state's series, with {state} for its code",
 }
 

@@ -1,6 +1,7 @@
 """Every job that the command line offers."""
 
 from bandledger.jobs import (
+    downloads,
     filings,
     findings,
     institutions,
@@ -20,6 +21,8 @@ from bandledger.jobs import (
 JOBS = (
     rebuild.full_rebuild,
     rebuild.integrity_report,
+    downloads.policy_layer_from_download,
+    downloads.malformed_filing_records,
     market.coverage_summary,
     market.coverage_from_csv_tree,
     market.coverage_state_refresh,
@@ -45,6 +48,8 @@ JOBS = (
     findings.subsidy_vs_satellite,
     findings.advertised_vs_measured,
     findings.state_profile,
+    locations.bucket_by_location,
+    locations.funded_location_offers,
     locations.location_service_status,
     locations.coverage_rollup,
     locations.location_cheapest_offer,
@@ -102,6 +107,8 @@ JOBS = (
     site.state_map_collection,
     site.site_feeds,
     refresh.quarterly_site_refresh,
+    refresh.tile_release_corrections,
+    quality.check_boundary_rings,
     quality.check_market_tables,
     quality.check_price_inputs,
     quality.check_price_basis,
@@ -119,6 +126,7 @@ JOBS = (
     streams.stream_append_samples,
     streams.stream_probe_ingest,
     streams.stream_reliability,
+    streams.stored_profiles,
     streams.stream_daily_reliability,
     streams.stream_link_status,
     streams.stream_trouble_sessions,
