@@ -2,28 +2,28 @@
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import groupby
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from bandledger.llm.arrays import slabs
-from bandledger.llm.corpus import measured, text_of, with_weight_before
-from bandledger.llm.template_compiler import compile_template
+from bandledger.llm.arrays import batch_of, slabs
+from bandledger.llm.corpus import measured, text_of, with_sums_before
+from bandledger.llm.template_compiler import Excerpt, compile_template
 from bandledger.operators.joins import lookup_join
 
 # A conversation of more turns is rendered in parts of at most this many, by separate tasks.
 PART_TURNS = 10_000
 # Towards that limit, a turn counts once more for each so many bytes of its text.
 TURN_BYTES = 2048
-# Rows that tie in turn and role are compared by this much of their texts, then by hash.
-ORDER_CHARS = 256
+# A part also knows this many turns on each side of it, and at each end of its conversation.
+CONTEXT_TURNS = 4
 # How many characters of output a task gathers before it passes them on.
 BATCH_CHARS = 1 << 20
 
@@ -130,32 +130,37 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = INSTRUCT) -> DataF
     The spans are the code point ranges that the template marks as generated. Control strings in a
     text or role are escaped before the template sees them, so no message can forge a turn.
 
-    Rows go by turn, null last, and then by role and text, where texts that agree in their first
-    ``ORDER_CHARS`` go by hash; repeated rows all count. A null text or role is empty, and the rows
-    without a conv_id are one conversation. ``part`` is null unless a conversation has more than
-    ``PART_TURNS`` turns, long ones counting for several. Its parts then have rising numbers, and
-    each is rendered on its own.
+    Rows go by turn, null last, and then by role and text; repeated rows all count. A null text or
+    role is empty, and the rows without a conv_id are one conversation.
+
+    ``part`` is null unless a conversation has more than ``PART_TURNS`` turns, long ones counting for
+    several. It then comes in rows with rising ``part``, which join up to exactly the text and loss
+    mask of one rendering. There a template may loop over the messages, count them, and index those
+    within ``CONTEXT_TURNS`` of either end or of the current one. Anything else is an error.
     """
-    render = compile_template(chat.template, chat.constants)
+    template = compile_template(chat.template, chat.constants)
+
+    def message(role: str, text: str) -> dict[str, str]:
+        return {"role": chat.escape(role), "content": chat.escape(text)}
 
-    def render_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, rows in groupby(_tuples(batches), lambda row: row[:2]):
-            said = [{"role": chat.escape(r), "content": chat.escape(t)} for *_, r, t in rows]
-            yield *key, *render(messages=said)
+    def render_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, said in groupby(rows, lambda row: row[0]):
+            yield conv_id, None, *template(messages=[message(*row[1:]) for row in said])
 
-    def render_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(render_parts(batches), FORMATTED)
+    def render_parts(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, part, parts, first, end, total), said in groupby(rows, lambda row: row[:6]):
+            known = {place: message(role, text) for *_, place, role, text in said}
+            excerpt = Excerpt(range(total), known, range(first, end))
+            for number, section in enumerate(template.sections("messages", excerpt)):
+                yield conv_id, number * parts + part, *section
 
-    def rendered(rows: DataFrame, part: Column) -> DataFrame:
+    def rendered(rows: DataFrame, render: Callable, part: Column) -> DataFrame:
         """``part`` is restated at the end, so that a filter on it can skip all of this work."""
-        return (
-            rows.withColumn("part", part)
-            .repartition("conv_id", "part")
-            .sortWithinPartitions("conv_id", "part", *_turn_order(), "text")
-            .select("conv_id", "part", "role", "text")
-            .mapInArrow(render_batches, from_arrow_schema(FORMATTED))
-            .withColumn("part", part)
-        )
+
+        def render_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _batches(render(_tuples(batches)), FORMATTED)
+
+        return rows.mapInArrow(render_batches, from_arrow_schema(FORMATTED)).withColumn("part", part)
 
     rows = turns.select(
         F.col("conv_id").cast("long"),
@@ -163,11 +168,12 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = INSTRUCT) -> DataF
         text_of("role").alias("role"),
         text_of().alias("text"),
     )
-    whole, in_parts = _divide_overlong(rows)
-    formatted = rendered(whole, F.lit(None).cast("long"))
-    if in_parts is None:
+    whole, overlong = _split_off_overlong(rows)
+    whole = whole.repartition("conv_id").sortWithinPartitions("conv_id", *_turn_order())
+    formatted = rendered(whole.drop("turn"), render_whole, F.lit(None).cast("long"))
+    if overlong is None:
         return formatted
-    return formatted.union(rendered(in_parts, F.coalesce("part", F.lit(0))))
+    return formatted.union(rendered(_in_parts(overlong), render_parts, F.coalesce("part", F.lit(0))))
 
 
 def read_back_digests(formatted: DataFrame, chat: ChatFormat = INSTRUCT) -> DataFrame:
@@ -200,31 +206,51 @@ def read_back_digests(formatted: DataFrame, chat: ChatFormat = INSTRUCT) -> Data
     )
 
 
-def _turn_order() -> list[Column]:
-    """The order within a conversation. Its keys are short, so that ranges can be cut along it."""
-    opening = F.substring("text", 1, ORDER_CHARS)
-    return [F.asc_nulls_last("turn"), F.col("role"), opening, F.xxhash64("text")]
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
 
 
-def _divide_overlong(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary conversations, and those of any overlong ones with their ``part``.
+def _turn_weight() -> Column:
+    return F.expr(f"1 + octet_length(text) div {TURN_BYTES}")
 
-    Parts are cut by running weight, so they are bounded however the turn numbers are spread.
-    """
+
+def _split_off_overlong(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary conversations, and those of any overlong ones."""
     keyed = rows.selectExpr("*", "coalesce(string(conv_id), '') AS conversation")
-    weight = F.expr(f"1 + octet_length(text) div {TURN_BYTES}")
-    totals = keyed.groupBy("conversation").agg(F.sum(weight).alias("weight"))
+    totals = keyed.groupBy("conversation").agg(F.sum(_turn_weight()).alias("weight"))
     overlong = measured(totals.where(F.col("weight") > PART_TURNS).drop("weight"))
     if not overlong.rows:
         return rows, None
+    whole = lookup_join(keyed, overlong, ["conversation"], "left_anti").select(*rows.columns)
+    return whole, lookup_join(keyed, overlong, ["conversation"], "left_semi")
 
-    whole = lookup_join(keyed, overlong, ["conversation"], "left_anti")
-    divided = lookup_join(keyed, overlong, ["conversation"], "left_semi")
+
+def _in_parts(overlong: DataFrame) -> DataFrame:
+    """The turns that each part renders or may look at, together, with where the part lies.
+
+    Parts are cut by running weight, so they are bounded however the turn numbers are spread.
+    """
     # Numbered once and for all, so that even equal rows can go to different parts.
-    copies = measured(divided.withColumn("copy", F.monotonically_increasing_id()))
-    placed = with_weight_before(copies, ["conversation"], [*_turn_order(), F.col("copy")], weight)
-    in_parts = placed.selectExpr(*rows.columns, f"before div {PART_TURNS} AS part")
-    return whole.select(*rows.columns), in_parts
+    copies = measured(overlong.withColumn("copy", F.monotonically_increasing_id()))
+    sums = {"before": _turn_weight(), "place": F.lit(1)}
+    placed = with_sums_before(copies, ["conversation"], [*_turn_order(), "copy"], **sums)
+
+    conversation = Window.partitionBy("conversation")
+    extents = (
+        placed.groupBy("conversation", F.expr(f"before div {PART_TURNS} AS part"))
+        .agg(F.min("place").alias("first"), (F.max("place") + 1).alias("end"))
+        .withColumn("parts", F.max("part").over(conversation) + 1)
+        .withColumn("total", F.max("end").over(conversation))
+    )
+    near = f"sequence(first - {CONTEXT_TURNS}, end + {CONTEXT_TURNS})"
+    ends = f"sequence(0L, {CONTEXT_TURNS}) || sequence(total - {CONTEXT_TURNS}, total)"
+    return (
+        extents.withColumn("place", F.expr(f"explode(array_union({near}, {ends}))"))
+        .join(placed, ["conversation", "place"])
+        .repartition("conv_id", "part")
+        .sortWithinPartitions("conv_id", "part")
+        .select("conv_id", "part", "parts", "first", "end", "total", "place", "role", "text")
+    )
 
 
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -238,7 +264,7 @@ def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         held.append(row)
         chars += sum(len(value) if isinstance(value, str) else 8 for value in row)
         if chars >= BATCH_CHARS:
-            yield pa.record_batch(list(map(list, zip(*held))), schema=schema)
+            yield batch_of(held, schema)
             held, chars = [], 0
     if held:
-        yield pa.record_batch(list(map(list, zip(*held))), schema=schema)
+        yield batch_of(held, schema)

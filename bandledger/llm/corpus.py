@@ -100,10 +100,10 @@ def attach(rows: DataFrame, results: Stored, how: str, key: str = "row") -> Data
     return rows.join(F.broadcast(results.frame) if small else results.frame, key, how)
 
 
-def with_weight_before(
-    rows: Stored, keys: Sequence[str], order: Sequence[Column], weight: Column
+def with_sums_before(
+    rows: Stored, keys: Sequence[str], order: Sequence[Column | str], **weights: Column
 ) -> DataFrame:
-    """Add ``before``: the summed weight of the rows that precede each one among those of its key.
+    """Add, under each weight's name, its sum over the preceding rows with the same key.
 
     Keys must not be null, and ``order`` must have no ties. A large table is cut into ranges of that
     order. The sum runs first over the ranges and then within each, so no task sorts a whole key.
@@ -114,16 +114,16 @@ def with_weight_before(
         return F.sum(value).over(earlier) - value
 
     if rows.memory_bytes <= RANGE_BYTES:
-        return rows.frame.withColumn("before", preceding(weight, keys, order))
+        return rows.frame.withColumns({n: preceding(w, keys, order) for n, w in weights.items()})
 
     parts = part_count(rows.frame.sparkSession, rows.memory_bytes, RANGE_BYTES)
     dealt = rows.frame.repartitionByRange(parts, *keys, *order)
     ranged, stretch = saved(dealt.withColumn("_range", F.spark_partition_id())), [*keys, "_range"]
-    totals = ranged.groupBy(*stretch).agg(F.sum(weight).alias("_held"))
-    starts = totals.select(*stretch, preceding(F.col("_held"), keys, ["_range"]).alias("_start"))
-    within = ranged.withColumn("_within", preceding(weight, stretch, order))
-    placed = lookup_join(within, measured(starts), stretch)
-    return placed.select(*rows.frame.columns, F.expr("_start + _within AS before"))
+    totals = ranged.groupBy(*stretch).agg(*(F.sum(w).alias(n) for n, w in weights.items()))
+    starts = (preceding(F.col(n), keys, ["_range"]).alias(f"_{n}") for n in weights)
+    within = ranged.withColumns({n: preceding(w, stretch, order) for n, w in weights.items()})
+    placed = lookup_join(within, measured(totals.select(*stretch, *starts)), stretch)
+    return placed.selectExpr(*rows.frame.columns, *(f"_{n} + {n} AS {n}" for n in weights))
 
 
 def saved(frame: DataFrame, path: str | None = None) -> DataFrame:

@@ -2,9 +2,11 @@
 
 Documents are aggregated by *pattern*, the set of sources that they belong to. A minimum-cost flow
 routes each pattern's words to the quotas of its sources so that as little as possible is repeated,
-and each pattern's documents are then dealt to those flows in a seeded order.
+and each pattern's documents are then dealt to those flows in a seeded order. Where whole documents
+leave a flow short or over, a few are exchanged until it fits.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -16,20 +18,24 @@ from pyspark.sql import types as T
 
 from bandledger.llm.corpus import (
     Numbered,
+    attach,
     measured,
     numbered,
     saved,
     text_of,
-    with_weight_before,
+    with_sums_before,
     words_of,
 )
 from bandledger.llm.flow import cheapest_flow
+from bandledger.llm.rounding import TOLERANCE, exchange_copies
 from bandledger.operators.components import connected_components, with_component
-from bandledger.operators.joins import lookup_join
+from bandledger.operators.joins import lookup_join, union_all
 from bandledger.workspace import Stored
 
 # About how many documents of a pattern one task puts in order.
 BUCKET_DOCUMENTS = 100_000
+# Exchanges are made among this many of a pattern's largest documents, and as many seeded ones.
+RESERVE_DOCUMENTS = 1000
 
 
 @dataclass(frozen=True)
@@ -58,8 +64,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Returns doc_id, ``size`` (words), ``copies``, ``taken`` (words with repeats) and ``sources``:
     for each source of the document its ``source_size``, its ``target`` and the ``copies`` that
-    count towards it. A source's words miss its target by at most about one document per pattern,
-    unless overlapping sources ask more of their common documents than the epochs allow.
+    count towards it. A source's words come within a percent of its target, unless its documents are
+    too few for that, or overlapping sources ask more of their common ones than the epochs allow.
 
     A null text has no words and is never taken. Null is a source like any other, and also that of
     a document with an empty list. Rows with a null or repeated id are documents of their own. The
@@ -90,7 +96,14 @@ def _plan(table: Numbered, recipe: Recipe) -> DataFrame:
         overlapping=F.bool_or(F.col("node") != F.col("pattern")),
     )
     quotas = lookup_join(members.frame, _targets(members.frame, recipe), ["node"])
-    return _select(rows, measured(_flows(quotas, members, recipe.most_epochs)), recipe.seed)
+    dealt = saved(_select(rows, measured(_flows(quotas, members, recipe.most_epochs)), recipe.seed))
+    share = "struct(arc.source, arc.source_size, arc.target, shares[at] AS copies)"
+    return (
+        _exchanged(dealt, math.ceil(recipe.most_epochs))
+        .selectExpr("*", "aggregate(shares, 0L, (n, each) -> n + each) AS copies")
+        .selectExpr("*", f"transform(arcs, (arc, at) -> {share}) AS sources")
+        .selectExpr("row", "doc_id", "size", "copies", "copies * size AS taken", "sources")
+    )
 
 
 def _memberships(docs: DataFrame) -> Column:
@@ -106,7 +119,8 @@ def _weighted(
 ) -> DataFrame:
     """Add each source's ``weight``. There may be more sources, such as hosts, than fit a task."""
     if not isinstance(weights, Mapping):
-        ranked = with_weight_before(measured(sources), [], [F.asc_nulls_last("source")], F.lit(1))
+        order = [F.asc_nulls_last("source")]
+        ranked = with_sums_before(measured(sources), [], order, before=F.lit(1))
         weight = _doubles(weights)[(F.col("before") % len(weights)).cast("int")]
         return ranked.select(*sources.columns, weight.alias("weight"))
     named = {name: weight for name, weight in weights.items() if name is not None}
@@ -191,8 +205,10 @@ def _select(rows: DataFrame, flows: Stored, seed: int) -> DataFrame:
         .selectExpr(*rows.columns, "draw", bucket)
     )
     totals = drawn.groupBy("pattern", "bucket").agg(F.sum("size").alias("held"))
-    before = "sum(held) OVER (PARTITION BY pattern ORDER BY bucket) - held AS before"
-    starts = measured(totals.selectExpr("pattern", "bucket", before))
+    bucket_order = ["pattern", "bucket"]
+    laid = with_sums_before(measured(totals), [], bucket_order, laid=F.col("held"))
+    origins = laid.groupBy("pattern").agg(F.min("laid").alias("origin"))
+    starts = measured(laid.join(origins, "pattern").selectExpr(*bucket_order, "laid - origin before"))
     running = "sum(size) OVER (PARTITION BY pattern, bucket ORDER BY draw, size, row) AS running"
     placed = lookup_join(drawn.selectExpr("*", running), starts, ["pattern", "bucket"])
 
@@ -202,11 +218,43 @@ def _select(rows: DataFrame, flows: Stored, seed: int) -> DataFrame:
     def passes(end: str) -> str:
         return f"(2 * {end} - {middle} + 2 * words - 1) div (2 * words)"
 
-    copies = f"if(size = 0, 0, {passes('arc.high')} - {passes('arc.low')}) AS copies"
-    shares = f"transform(arcs, arc -> struct(arc.source, arc.source_size, arc.target, {copies}))"
-    return (
-        lookup_join(placed, flows, ["pattern"])
-        .selectExpr("row", "doc_id", "size", f"{shares} AS sources")
-        .selectExpr("*", "aggregate(sources, 0L, (n, each) -> n + each.copies) AS copies")
-        .selectExpr("row", "doc_id", "size", "copies", "copies * size AS taken", "sources")
+    copies = f"if(size = 0, 0, {passes('arc.high')} - {passes('arc.low')})"
+    kept = [*rows.columns, "draw", "words", "arcs"]
+    shares = f"transform(arcs, arc -> {copies}) AS shares"
+    return lookup_join(placed, flows, ["pattern"]).selectExpr(*kept, shares)
+
+
+def _exchanged(dealt: DataFrame, most_copies: int) -> DataFrame:
+    """Mend the ``shares`` (copies per arc) of the patterns in which an arc misses its flow."""
+
+    def exchange(reserve: pa.Table) -> pa.Table:
+        order = [("size", "descending"), ("draw", "ascending"), ("row", "ascending")]
+        reserve = reserve.sort_by(order)
+        sizes, shares = (reserve[name].to_pylist() for name in ("size", "shares"))
+        misses = [(miss["flow"], miss["lack"]) for miss in reserve["misses"][0].as_py()]
+        exchange_copies(sizes, shares, misses, reserve["words"][0].as_py(), most_copies)
+        return pa.table({"row": reserve["row"], "mended": shares})
+
+    arcs = dealt.selectExpr("pattern", "size", "shares", "posexplode(arcs) AS (at, arc)")
+    lacks = arcs.groupBy("pattern", "at", F.expr("arc.high - arc.low AS flow")).agg(
+        F.expr("sum(size * shares[at]) AS taken")
+    )
+    listed = F.expr("sort_array(collect_list(struct(at, flow, flow - taken AS lack))) AS misses")
+    missed = f"exists(misses, miss -> abs(miss.lack) > {TOLERANCE} * miss.flow)"
+    uneven = measured(lacks.groupBy("pattern").agg(listed).where(missed))
+    if not uneven.rows:
+        return dealt
+
+    candidates = lookup_join(dealt.where("size > 0").drop("arcs", "doc_id"), uneven, ["pattern"])
+    ranks = (
+        F.row_number().over(Window.partitionBy("pattern").orderBy(*order, "row"))
+        for order in ([F.desc("size"), "draw"], ["draw", "size"])
+    )
+    # Spark applies a limit on a rank within each task, before the shuffle.
+    reserve = union_all(
+        candidates.withColumn("rank", rank).where(F.col("rank") <= RESERVE_DOCUMENTS).drop("rank")
+        for rank in ranks
     )
+    by_pattern = reserve.distinct().groupBy("pattern")
+    mended = measured(by_pattern.applyInArrow(exchange, "row long, mended array<long>"))
+    return attach(dealt, mended, "left").withColumn("shares", F.coalesce("mended", "shares"))

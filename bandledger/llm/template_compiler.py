@@ -6,11 +6,44 @@ it is given, through the functions in ``OPERATIONS``, and its loops end with its
 
 import operator
 from collections.abc import Callable, Mapping
-from typing import Any, NamedTuple
+from itertools import pairwise
+from typing import Any, NamedTuple, NoReturn
 
 from bandledger.llm.template_syntax import Node, TemplateError, parse
 
 
+class Excerpt:
+    """Stands for a list that several tasks render together, each knowing only some of its items.
+
+    It has the whole list's length and indexes. A loop over it runs only for the ``own`` items.
+    """
+
+    def __init__(self, indexes: range, known: Mapping[int, Any], own: range):
+        self.indexes, self.known, self.own = indexes, known, own
+
+    def __len__(self) -> int:
+        return len(self.indexes)
+
+    def __getitem__(self, key: int | slice) -> Any:
+        if isinstance(key, slice):
+            return Excerpt(self.indexes[key], self.known, self.own)
+        return self.known[self.indexes[key]] if self.indexes[key] in self.known else self.refuse()
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, (list, Excerpt)) and len(other) == len(self) and self.refuse()
+
+    def own_places(self) -> range:
+        """Where in this list, which may be a slice, the own items are."""
+        start = self.indexes.start
+        return range(max(self.own.start - start, 0), min(self.own.stop - start, len(self)))
+
+    def refuse(self, *_: object) -> NoReturn:
+        """Fail rather than render anything that the whole list would not give."""
+        raise TemplateError("The template needs more of a list at once than one task holds")
+
+    __iter__ = __repr__ = __add__ = __radd__ = refuse
+
+
 def _text(value: Any) -> str:
     return "" if value is None else str(value)
 
@@ -19,7 +52,7 @@ def _item(container: Any, key: Any) -> Any:
     """A field or element, or none if there is no such thing. Attributes are out of reach."""
     if isinstance(container, dict):
         return container.get(key)
-    listed = isinstance(container, (list, str)) and isinstance(key, int)
+    listed = isinstance(container, (list, str, Excerpt)) and isinstance(key, int)
     return container[key] if listed and -len(container) <= key < len(container) else None
 
 
@@ -55,18 +88,43 @@ class Rendered(NamedTuple):
     generated: list[tuple[int, int]]
 
 
-def compile_template(source: str, constants: Mapping[str, Any]) -> Callable[..., Rendered]:
-    """A function that renders the template from keyword arguments for its other variables."""
-    tree = parse(source)
-    rebound = _bound_names(tree)
-    run = _closure(fold(tree, {k: value for k, value in constants.items() if k not in rebound}))
+class Template:
+    """A compiled template. Call it with keyword arguments for its variables."""
+
+    def __init__(self, run: "_Closure", constants: Mapping[str, Any]):
+        self._run, self._constants = run, constants
 
-    def render(**variables: Any) -> Rendered:
-        frame = _Frame({**constants, **variables})
-        run(frame)
+    def __call__(self, **variables: Any) -> Rendered:
+        frame = _Frame({**self._constants, **variables})
+        self._run(frame)
         return Rendered("".join(frame.pieces), frame.generated)
 
-    return render
+    def sections(self, name: str, excerpt: Excerpt) -> list[Rendered]:
+        """One task's share of the output, with a section for each loop over the list.
+
+        The whole output is the first sections of all tasks in order, then their second, and so on.
+        """
+        frame = _Frame({**self._constants, name: excerpt})
+        frame.printing, frame.closing = excerpt.own.start == 0, excerpt.own.stop == len(excerpt)
+        self._run(frame)
+        text, spans, sections = "".join(frame.pieces), frame.generated, []
+        cuts = [(0, 0), *frame.loop_starts[1:], (len(text), len(spans))]
+        for (start, first), (end, last) in pairwise(cuts):
+            within = [
+                (max(low, start) - start, min(high, end) - start)
+                for number, (low, high) in enumerate(spans)
+                if (first <= number < last if low == high else max(low, start) < min(high, end))
+            ]
+            sections.append(Rendered(text[start:end], within))
+        return sections
+
+
+def compile_template(source: str, constants: Mapping[str, Any]) -> Template:
+    """Parse a template, fold in its constants and generate its closures."""
+    tree = parse(source)
+    rebound = _bound_names(tree)
+    folded = fold(tree, {k: value for k, value in constants.items() if k not in rebound})
+    return Template(_closure(folded), constants)
 
 
 def fold(node: Node, constants: Mapping[str, Any]) -> Node:
@@ -114,12 +172,17 @@ def _bound_names(node: Node) -> set[str]:
 
 
 class _Frame:
-    """The variables and output of one rendering."""
+    """The variables and output of one rendering.
+
+    Of an excerpt's tasks, the first prints what precedes the loops and the ``closing`` one the rest.
+    """
 
     def __init__(self, variables: dict[str, Any]):
         self.variables, self.length = variables, 0
         self.pieces: list[str] = []
         self.generated: list[tuple[int, int]] = []
+        self.printing, self.closing, self.looping = True, True, False
+        self.loop_starts: list[tuple[int, int]] = []
 
 
 _Closure = Callable[[_Frame], Any]
@@ -156,28 +219,42 @@ def _closure(node: Node) -> _Closure:
 
 def _printer(printed: _Closure) -> _Closure:
     def run(frame: _Frame) -> None:
-        frame.pieces.append(_text(printed(frame)))
-        frame.length += len(frame.pieces[-1])
+        if frame.printing:
+            frame.pieces.append(_text(printed(frame)))
+            frame.length += len(frame.pieces[-1])
 
     return run
 
 
 def _marker(body: _Closure) -> _Closure:
     def run(frame: _Frame) -> None:
-        start, earlier = frame.length, len(frame.generated)
+        start, earlier, printing = frame.length, len(frame.generated), frame.printing
         body(frame)
-        frame.generated[earlier:] = [(start, frame.length)]
+        if printing or frame.length > start:
+            frame.generated[earlier:] = [(start, frame.length)]
 
     return run
 
 
 def _loop(name: str, items: _Closure, body: _Closure) -> _Closure:
-    def run(frame: _Frame) -> None:
-        outer, values = frame.variables, items(frame) or []
-        for at, value in enumerate(values):
+    def repeat(frame: _Frame, values: Any, places: range) -> None:
+        outer = frame.variables
+        for at in places:
             loop = {"index0": at, "index": at + 1, "first": at == 0, "last": at == len(values) - 1}
-            frame.variables = {**outer, name: value, "loop": loop}
+            frame.variables = {**outer, name: values[at], "loop": loop}
             body(frame)
         frame.variables = outer
 
+    def run(frame: _Frame) -> None:
+        values = items(frame) or []
+        if not isinstance(values, Excerpt):
+            repeat(frame, list(values), range(len(values)))
+        elif frame.looping:
+            values.refuse()
+        else:
+            frame.loop_starts.append((frame.length, len(frame.generated)))
+            frame.printing = frame.looping = True
+            repeat(frame, values, values.own_places())
+            frame.printing, frame.looping = frame.closing, False
+
     return run

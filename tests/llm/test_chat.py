@@ -1,5 +1,7 @@
 import hashlib
 from collections import defaultdict
+from dataclasses import replace
+from itertools import chain, pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -7,7 +9,7 @@ from hypothesis import strategies as st
 
 from bandledger.llm import chat
 from bandledger.llm.corpus import saved
-from bandledger.llm.template_compiler import compile_template, fold
+from bandledger.llm.template_compiler import Excerpt, compile_template, fold
 from bandledger.llm.template_syntax import TemplateError, parse
 from tests.comparing import assert_rows
 from tests.llm.corpora import table
@@ -39,7 +41,28 @@ def digests_by_hand(rows):
         said = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         loss = "".join(text for *_, role, text in own if role == "assistant")
         said, learned = (hashlib.sha256(text.encode()).hexdigest() for text in (said, loss))
-        yield conv_id, len(own), said, len(loss), learned
+        messages = [[chat.INSTRUCT.escape(value) for value in row[2:]] for row in own]
+        marks = {"user": len("[INST]  [/INST]"), "assistant": len(" </s>")}
+        other = len("[ROLE][/ROLE]</s>")
+        chars = sum(len(text) + marks.get(role, other + len(role)) for role, text in messages)
+        yield conv_id, len(own), said, len(loss), learned, len("<s>") + chars
+
+
+def joined(parts):
+    text, spans = "", []
+    for piece, own in parts:
+        spans += [(len(text) + start, len(text) + end) for start, end in own]
+        text += piece
+    return text, spans
+
+
+# Looks at both ends, at neighbours and at the count, and loops twice.
+DEMANDING = """{{ messages | length }}{{ messages[0].role }}|
+    {%- for m in messages[1:-1] %}{{ loop.index }}{{ '^' if loop.first else messages[loop.index0].role }}
+    {%- generation %}{{ m.content }}{% endgeneration %}{{ '$' if loop.last else ',' }}{% endfor -%}
+    {% generation %}{% endgeneration %}|{% for m in messages %}{{ m.role[0] }}{% endfor -%}
+    {% generation %}{{ messages[-1].content }}{% endgeneration %}
+    {%- if add_generation_prompt %}assistant:{% endif %}"""
 
 
 @pytest.mark.parametrize(
@@ -100,6 +123,37 @@ def test_no_text_can_forge_a_turn(data, style):
     assert list(style.turns_of(rendered.text)) == said
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from(["", "a", "bc"]), min_size=1, max_size=9), st.sets(st.integers(1, 8)))
+def test_sections_join_up_to_one_rendering(texts, cuts):
+    messages = [{"role": f"r{n}", "content": text} for n, text in enumerate(texts)]
+    bounds = sorted({0, len(texts), *(cut for cut in cuts if cut < len(texts))})
+    for source in (DEMANDING, chat.ROLE_HEADERS.template, "no loop {{ messages[0].content }}"):
+        template = compile_template(source, {"add_generation_prompt": True})
+        everything, known = range(len(texts)), dict(enumerate(messages))
+        excerpts = (Excerpt(everything, known, range(*own)) for own in pairwise(bounds))
+        shares = [template.sections("messages", excerpt) for excerpt in excerpts]
+        assert joined(chain(*zip(*shares))) == template(messages=messages)
+
+
+@pytest.mark.parametrize(
+    "source",
+    ["{{ xs[5] }}", "{{ xs }}", "{% for a in xs %}{% for b in xs %}{% endfor %}{% endfor %}"],
+)
+def test_a_part_refuses_what_it_cannot_know(source):
+    with pytest.raises(TemplateError, match="more of a list"):
+        compile_template(source, {}).sections("xs", Excerpt(range(9), {0: "a"}, range(1)))
+
+
+def test_the_parts_of_a_long_conversation_are_its_undivided_text(spark, monkeypatch):
+    style = replace(chat.INSTRUCT, template=DEMANDING, constants={"add_generation_prompt": True})
+    rows = turns(spark, [row for row in TURNS if row[0] == 4])
+    whole = chat.format_conversations(rows, style).select("text", "loss_spans").collect()
+    monkeypatch.setattr(chat, "PART_TURNS", 7)
+    parts = chat.format_conversations(rows, style).orderBy("part").drop("conv_id", "part").collect()
+    assert (len(whole), len(parts)) == (1, 16) and joined(parts) == joined(whole)
+
+
 def test_a_conversation_by_hand(spark):
     (row,) = chat.format_conversations(turns(spark, TURNS[:3])).collect()
     assert row.text == "<s>[ROLE]system[/ROLE]Be brief.</s>[INST] 2+2? [/INST] 4 😀</s>"
@@ -110,7 +164,7 @@ def test_a_conversation_by_hand(spark):
 def test_turns_and_loss_read_back_whole_or_in_parts(spark, monkeypatch, rows, part_turns):
     monkeypatch.setattr(chat, "PART_TURNS", part_turns)
     formatted = chat.format_conversations(turns(spark, rows))
-    assert_rows(chat.read_back_digests(formatted).drop("formatted_chars"), digests_by_hand(rows))
+    assert_rows(chat.read_back_digests(formatted), digests_by_hand(rows))
     assert formatted.where("conv_id = 4").count() == (rows and -(-50 // part_turns) or 0)
 
 
@@ -123,9 +177,8 @@ def test_reading_back_renders_nothing_twice(spark, monkeypatch, capsys, part_tur
 
 def test_parts_are_bounded_however_the_turns_are_numbered(spark, monkeypatch, as_if_huge):
     monkeypatch.setattr(chat, "PART_TURNS", 10)
-    monkeypatch.setattr(chat, "ORDER_CHARS", 3)
     same = [(1, 0, "assistant", "again")] * 95
-    unnumbered = [(None, None, "user", f"{n:02}") for n in range(95)]
+    unnumbered = [(None, None, "user", f"{n:0400}") for n in range(95)]
     outlier = [(2, n or 10**15, "assistant", str(n)) for n in range(95)]
     wordy = [(3, n, "user", "x" * 4 * chat.TURN_BYTES) for n in range(6)]
     rows = [*same, *unnumbered, *outlier, *wordy, (4, 0, "user", "short")]
@@ -135,4 +188,4 @@ def test_parts_are_bounded_however_the_turns_are_numbered(spark, monkeypatch, as
     for row in formatted.orderBy("part").collect():
         sizes[row.conv_id].append(len(list(chat.INSTRUCT.turns_of(row.text))))
     assert sizes == dict.fromkeys([1, None, 2], [10] * 9 + [5]) | {3: [2, 2, 2], 4: [1]}
-    assert_rows(chat.read_back_digests(formatted).drop("formatted_chars"), digests_by_hand(rows))
+    assert_rows(chat.read_back_digests(formatted), digests_by_hand(rows))

@@ -1,11 +1,11 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from bandledger.llm import mixing
+from bandledger.llm import jobs, mixing
 from bandledger.llm.flow import cheapest_flow
 from bandledger.llm.mixing import Recipe
 from tests.comparing import rows_of
@@ -111,3 +111,32 @@ def test_the_mix_repeats_whole_rows_without_a_broadcast(spark, no_broadcast, as_
 
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mixing.plan_mix(documents(spark, []), Recipe((1,))).collect() == []
+
+
+def assert_near_targets(rows):
+    """Each source is within two percent, unless no choice of whole documents comes that near."""
+    sources = defaultdict(list)
+    for row in rows:
+        assert row.taken in {row.size * copies for copies in range(4)}
+        sources[row.source, row.target].append(row)
+    for (_, target), docs in sources.items():
+        sums = 1
+        for size in [doc.size for doc in docs] * 3:
+            sums |= sums << size
+        nearest = min(abs(n - target) for n, bit in enumerate(bin(sums)[:1:-1]) if bit == "1")
+        assert abs(sum(doc.taken for doc in docs) - target) <= max(0.02 * target, nearest + 1)
+
+
+def test_the_job_meets_small_sources_targets_and_reruns_agree(spark, tables_root):
+    first, second = (jobs.source_mix(spark, str(tables_root / "sf0.001")).collect() for _ in "12")
+    assert sorted(first) == sorted(second)
+    assert_near_targets(first)
+
+
+def test_the_job_meets_targets_with_few_or_very_uneven_documents(spark, tmp_path):
+    chance = random.Random(11)
+    sized = [(int(chance.lognormvariate(4, 1.5)), f"s{chance.randrange(40)}") for _ in range(300)]
+    sized += [(20_000, None), *[(30, None)] * 700, (0, "blank")]
+    rows = [(n, "w " * size or None, source) for n, (size, source) in enumerate(sized)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_near_targets(jobs.source_mix(spark, str(tmp_path)).collect())
