@@ -9,8 +9,11 @@ two ranges, so that only suffixes that still have company are read further:
    a repeat that starts earlier.
 2. The suffixes at the other nodes start maximal repeats. They fetch their real words, up to the
    next such suffix of their document, and the tree below is built from those. Its internal nodes
-   are the repeats, so a fingerprint shared by chance removes nothing. The word before a suffix is
-   known by 32 bits, so about one maximal repeat in four billion may be overlooked.
+   are the repeats, so a fingerprint shared by chance removes nothing.
+
+The word before a suffix is known only by a short hash, so two words can pass for one and hide the
+start of a repeat. That leaves windows which were found shared but which no node covers. Each such
+window is then looked for, word for word, in the whole corpus.
 """
 
 from collections import defaultdict
@@ -30,11 +33,15 @@ from bandledger.llm import arrays
 from bandledger.llm.corpus import attach, measured, numbered, spread, text_of
 from bandledger.llm.routing import BLOCKS, Route, gather
 from bandledger.llm.words import Sequences, Words
+from bandledger.operators.joins import union_all
+from bandledger.workspace import Stored
 
 # About how many suffixes one task sorts. One prefix may have an eighth of them.
 GROUP_SUFFIXES = 2_000_000
 # The most prefixes of one length that are lengthened, which bounds what is broadcast.
 LONG_PREFIXES = 1 << 20
+# The most windows that one scan of the corpus looks for, for the same reason.
+SOUGHT_WINDOWS = 1 << 22
 
 # The two bits below a repeated window's position say whether it starts a maximal repeat, or is so
 # common that it is itself a node of the prefix tree.
@@ -54,11 +61,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     table = numbered(docs)
     texts = table.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    suffixes, route = _deep_suffixes(texts.drop("doc_id"), window)
-    send = partial(_send_spans, window=window, route=route)
-    covered = route.deliver(suffixes.mapInArrow(send, BLOCKS))
+    suffixes, stretches, route = _deep_suffixes(texts.drop("doc_id"), window)
     removed = "removed array<struct<start: long, end: long>>"
-    spans = measured(covered.applyInArrow(_merge_spans, f"row long, {removed}"))
+
+    def merged(sent: DataFrame) -> Stored:
+        return measured(route.deliver(sent).applyInArrow(_merge_spans, f"row long, {removed}"))
+
+    def send_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts, ends in (map(np.asarray, batch.columns) for batch in batches):
+            yield route.send(route.part_of(arrays.mix(rows)), rows, starts, ends - starts)
+
+    spans = merged(suffixes.mapInArrow(partial(_send_spans, window=window, route=route), BLOCKS))
+    doubts = attach(stretches.frame, spans, "left").mapInArrow(
+        partial(_uncovered, window=window), "row long, doubts array<struct<start: long, end: long>>"
+    )
+    if (doubts := measured(doubts)).rows:
+        hidden = _repeated_among(texts.drop("doc_id"), doubts, window)
+        found = spans.frame.select("row", F.inline("removed")).union(hidden)
+        spans = merged(found.mapInArrow(send_again, BLOCKS))
     schema = f"doc_id long, n_words long, n_removed long, {removed}, text string"
     return attach(spread(texts), spans, "left").mapInArrow(_cut, schema)
 
@@ -67,15 +87,16 @@ def maximal_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """The internal nodes at least ``window`` words deep: passage, n_words and occurrences.
 
     A passage is reported in overlapping pieces where a further occurrence joins it midway. One too
-    common for a single task is reported by several, each with its share of the occurrences.
+    common for a single task is reported by several, each with its share of the occurrences. This list
+    is not verified like a removal, and may lack about one repeat in four billion.
     """
-    suffixes, _ = _deep_suffixes(numbered(docs).select(text_of().alias("text")), window)
+    suffixes, *_ = _deep_suffixes(numbered(docs).select(text_of().alias("text")), window)
     schema = "passage string, n_words long, occurrences long"
     return suffixes.mapInArrow(partial(_list_repeats, window=window), schema)
 
 
-def _deep_suffixes(texts: DataFrame, window: int) -> tuple[DataFrame, Route]:
-    """The suffixes that start maximal repeats, sorted within their subtrees, and the route used."""
+def _deep_suffixes(texts: DataFrame, window: int) -> tuple[DataFrame, Stored, Route]:
+    """The sorted suffixes that start maximal repeats, their stretches, and the route used."""
     if window < 1:
         raise ValueError("A window needs at least one word")
     texts = spread(texts)
@@ -86,14 +107,14 @@ def _deep_suffixes(texts: DataFrame, window: int) -> tuple[DataFrame, Route]:
 
     send = partial(_send_suffixes, window=window, crowded=crowded, route=route)
     shared = route.deliver(texts.mapInArrow(send, BLOCKS)).applyInArrow(prune, BLOCKS)
-    listed = "row long, stretches array<struct<start: long, windows: long, common: boolean>>"
+    listed = "row long, stretches array<struct<start: long, windows: long, kind: long>>"
     stretches = measured(route.deliver(shared).applyInArrow(_list_stretches, listed))
 
     suffixes = attach(texts, stretches, "inner").mapInArrow(
         partial(_read_suffixes, window=window, route=route),
         "node long, words binary, common boolean, rows array<long>, starts array<long>",
     )
-    return suffixes.repartition("node").sortWithinPartitions("words").drop("node"), route
+    return suffixes.repartition("node").sortWithinPartitions("words").drop("node"), stretches, route
 
 
 def _plan_prefixes(texts: DataFrame, window: int) -> tuple[Broadcast, Route]:
@@ -183,8 +204,8 @@ def _list_stretches(blocks: pa.Table) -> pa.Table:
     follows = np.diff(places, prepend=-2) == 1
     firsts = np.flatnonzero(~follows | (kinds == _STARTS) | arrays.run_starts(kinds == _COMMON))
     stretches = pa.StructArray.from_arrays(
-        [places[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(marks)), kinds[firsts] == _COMMON],
-        ["start", "windows", "common"],
+        [places[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(marks)), kinds[firsts]],
+        ["start", "windows", "kind"],
     )
     bounds = arrays.run_bounds(marks[firsts] >> 36)
     return pa.table({"row": names, "stretches": arrays.lists(stretches, bounds)})
@@ -201,7 +222,8 @@ def _read_suffixes(
         words = Words.split(slab["text"])
         data, offsets = words.single_spaced()
         owners = np.repeat(np.arange(len(slab)), slab["stretches"].value_lengths().to_numpy())
-        starts, windows, common = map(np.asarray, slab["stretches"].flatten().flatten())
+        starts, windows, kinds = map(np.asarray, slab["stretches"].flatten().flatten())
+        common = kinds == _COMMON
         rows, firsts = slab["row"].to_numpy()[owners], words.bounds[owners] + starts
         salts = common * route.part_of(arrays.mix(rows))
         nodes = words.hashed().windows(window)[firsts] + salts
@@ -295,6 +317,57 @@ def _merge_spans(blocks: pa.Table) -> pa.Table:
     return pa.table({"row": names, "removed": arrays.lists(spans, arrays.run_bounds(starts >> 32))})
 
 
+def _uncovered(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Per document, the ranges of shared windows whose words are not all removed.
+
+    A window that is known to start a repeat has met all its equals in the tree, and is left out.
+    """
+    for batch in batches:
+        owners, holders = (pc.list_parent_indices(batch[c]).to_numpy() for c in batch.schema.names[1:])
+        firsts, windows, kinds = map(np.asarray, batch["stretches"].flatten().flatten())
+        starts, ends = firsts + (kinds == _STARTS), firsts + windows
+        lows, highs = (holders << 32 | np.asarray(e) for e in batch["removed"].flatten().flatten())
+        reach = np.append(-1, highs)[np.searchsorted(lows, owners << 32 | starts, "right")]
+        unsure = (starts < ends) & (reach < (owners << 32 | ends + window - 1))
+        doubts = pa.StructArray.from_arrays([starts[unsure], ends[unsure]], ["start", "end"])
+        bounds = arrays.run_bounds(owners[unsure])
+        rows = batch["row"].take(owners[unsure][bounds[:-1]])
+        yield pa.record_batch({"row": rows, "doubts": arrays.lists(doubts, bounds)})
+
+
+def _repeated_among(texts: DataFrame, doubts: Stored, window: int) -> DataFrame:
+    """The (row, start, end) of each window in doubt whose very words start anywhere else too."""
+
+    def spelled(batches: Iterator[pa.RecordBatch], sought: Broadcast | None) -> Iterator:
+        for slab in arrays.slabs(batches):
+            words, starts, rows, positions = _suffixes(slab, window)
+            hashes = words.windows(window)[starts]
+            if sought:
+                chosen = np.flatnonzero(arrays.find(sought.value, hashes) >= 0)
+            else:
+                lows, highs = map(np.asarray, slab["doubts"].flatten().flatten())
+                origins = words.bounds[pc.list_parent_indices(slab["doubts"])]
+                chosen = np.searchsorted(starts, arrays.ranges(origins + lows, highs - lows))
+            data, offsets = Words.split(slab["text"]).single_spaced()
+            passages = [data[offsets[at] : offsets[at + window]].tobytes() for at in starts[chosen]]
+            found = {"row": rows[chosen], "start": positions[chosen], "hash": hashes[chosen]}
+            yield pa.record_batch(found | {"words": pa.array(passages, pa.binary())})
+
+    def windows(rows: DataFrame, sought: Broadcast | None = None) -> DataFrame:
+        schema = "row long, start long, hash long, words binary"
+        return rows.mapInArrow(partial(spelled, sought=sought), schema)
+
+    wanted = measured(windows(attach(texts, doubts, "inner")))
+    scans, occurrences = -(-wanted.rows // SOUGHT_WINDOWS), []
+    for scan in range(scans):
+        hashes = wanted.frame.where(F.pmod("hash", F.lit(scans)) == scan).select("hash").distinct()
+        sought = np.sort(hashes.toArrow()["hash"].to_numpy())
+        occurrences.append(windows(texts, texts.sparkSession.sparkContext.broadcast(sought)))
+    repeated = union_all(occurrences).groupBy("words").count().where("count > 1")
+    confirmed = wanted.frame.join(repeated, "words", "left_semi")
+    return confirmed.select("row", "start", F.col("start") + window)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for slab in arrays.slabs(batches):
         words = Words.split(slab["text"])

@@ -1,9 +1,11 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from bandledger.llm import jobs, jobs_sql, substrings
+from bandledger.llm.words import Words
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose, words
 
@@ -44,6 +46,18 @@ def test_removal_matches_brute_force(spark, request, monkeypatch, window, group_
     assert_rows(cut.drop("removed"), brute_force(rows, window))
 
 
+@pytest.mark.parametrize("copies", [1, 2])
+def test_a_repeat_behind_two_words_of_equal_short_hash_is_found(spark, monkeypatch, copies):
+    monkeypatch.setattr(substrings, "SOUGHT_WINDOWS", 200)
+    first, second = Words.split(pa.array(["w82038 w227174"])).hashed().hashes
+    assert first != second and first & 0xFFFFFFFF == second & 0xFFFFFFFF
+    passage = [f"p{n}" for n in range(200)]
+    texts = [["w82038", *passage], *[["w227174", *passage]] * copies, ["w82038", *passage[:34]]]
+    rows = list(enumerate(map(" ".join, texts)))
+    cut = substrings.remove_repeated_passages(documents(spark, rows), 35)
+    assert_rows(cut.drop("removed"), brute_force(rows, 35))
+
+
 def test_internal_nodes_are_the_maximal_repeats(spark):
     docs = documents(spark, enumerate(["x a b c d e y", "z a b c d e", "a b c q", "a b r"], 1))
     assert_rows(substrings.maximal_repeats(docs, 3), [("a b c d e", 5, 2), ("a b c", 3, 3)])
