@@ -29,12 +29,16 @@ REPLAY_BYTES = 12 << 20
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens by rank, and for every pair of tokens that spells a third, the rank of that."""
+    """Tokens by rank, and for every pair of tokens that spells a third, the rank of that.
+
+    ``enabling`` are the tokens that are half of such a pair with a lower rank than their own.
+    """
 
     tokens: pa.BinaryArray
     byte_ranks: np.ndarray
     pairs: np.ndarray
     pair_ranks: np.ndarray
+    enabling: frozenset[int]
     pattern: str
     stand_ins: Mapping[str, str]
 
@@ -61,6 +65,7 @@ class Vocabulary:
             np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
             np.array(pairs, np.int64),
             np.array([*(merges[pair] for pair in pairs), -1], np.int32),
+            frozenset(t for pair in pairs for t in divmod(pair, 1 << 32) if t > merges[pair]),
             pattern,
             unicode_classes.stand_ins(),
         )
@@ -192,7 +197,7 @@ class _SymbolTable:
     """
 
     def __init__(self, symbols: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary):
-        self.symbols, self.vocabulary = symbols, vocabulary
+        self.symbols, self.bounds, self.vocabulary = symbols, bounds, vocabulary
         self.after = np.arange(1, len(symbols) + 1, dtype=np.int32)
         self.before = self.after - 2
         filled = np.diff(bounds) > 0
@@ -212,6 +217,8 @@ class _SymbolTable:
         if overlapped.any():
             chains = np.diff(np.flatnonzero(np.concatenate([[True], ~overlapped, [True]])))
             lefts = lefts[arrays.ranges(np.zeros_like(chains), chains) % 2 == 0]
+        if len(lefts) > 1 and rank in self.vocabulary.enabling:
+            lefts = self._up_to_lower_rank(lefts, rank)
 
         rights = self.after[lefts]
         beyond = self.after[rights]
@@ -222,6 +229,22 @@ class _SymbolTable:
         earlier = self.before[lefts]
         self._enter(np.concatenate([earlier[earlier >= 0], lefts[inner]]))
 
+    def _up_to_lower_rank(self, lefts: np.ndarray, rank: int) -> np.ndarray:
+        """In each word, the places up to one that enables an earlier merge. The rest wait for it."""
+        merged = np.full_like(lefts, rank)
+        earlier, beyond = self.before[lefts], self.after[self.after[lefts]]
+        left = np.where(np.append(False, beyond[:-1] == lefts[1:]), rank, self.symbols[earlier])
+        enables = np.zeros(len(lefts), bool)
+        for neighbour, pair in ((earlier, (left, merged)), (beyond, (merged, self.symbols[beyond]))):
+            formed = self.vocabulary.merge_ranks(*pair)
+            enables |= (neighbour >= 0) & (formed >= 0) & (formed < rank)
+        if not enables.any():
+            return lefts
+        words = np.searchsorted(self.bounds, lefts, "right")
+        waiting = np.append(False, np.maximum.accumulate(words * enables)[:-1] == words[1:])
+        self._enter(np.concatenate([lefts[waiting], self.after[lefts[waiting & (beyond >= 0)]]]))
+        return lefts[~waiting]
+
     def _enter(self, lefts: np.ndarray) -> None:
         """Index the pairs that start at these positions."""
         ranks = self.vocabulary.merge_ranks(self.symbols[lefts], self.symbols[self.after[lefts]])

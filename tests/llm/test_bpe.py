@@ -6,6 +6,7 @@ import struct
 from itertools import chain
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -64,6 +65,18 @@ def test_a_merge_may_enable_one_of_lower_rank(spark):
     assert nothing.first()[0] == b""
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_ranks_in_any_order_merge_as_word_by_word(seed):
+    chance = random.Random(seed)
+    drawn = ("".join(chance.choices("ab", k=chance.randint(2, 5))).encode() for _ in range(25))
+    tokens = [*(bytes([byte]) for byte in range(256)), *dict.fromkeys([b"aba", *drawn, b"ab"])]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    texts = ["abab", *("".join(chance.choices("aab", k=n % 40 + 1)) for n in range(300))]
+    options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    expected = list(map(tiktoken.Encoding("test", **options).encode_ordinary, texts))
+    assert bpe._encode_pieces(pa.array(texts), bpe.Vocabulary.of(ranks)).to_pylist() == expected
+
+
 def test_the_job_digests_ids_and_decoded_text(spark, data_dir):
     encode, expected = word_by_word(rank_file(jobs.RANK_FILE)), []
     for row in jobs.read_corpus(spark, data_dir).collect():
