@@ -8,7 +8,8 @@ The bitmaps of one tree over a whole corpus would be all ones, so the corpus is
 2. Two similar sets share one of their rarest shingles (the prefix filter). Each such shingle names
    a hub among its sets, and all the sets of a hub's shingles form a block.
 3. A block is cut into tiles of bounded size. Tasks build signature trees over one or two tiles and
-   traverse them against each other.
+   traverse them against each other. Before any two tiles meet, the same bounds are applied to
+   whole groups and tiles, so that what cannot link is not shipped.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
@@ -23,7 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandledger.llm import arrays, ngram_counts
-from bandledger.llm.corpus import measured, numbered, saved, saved_meanwhile, text_of
+from bandledger.llm.corpus import (
+    measured,
+    numbered,
+    saved,
+    saved_meanwhile,
+    text_of,
+    with_sums_before,
+)
 from bandledger.llm.signature_tree import SignatureJoin
 from bandledger.llm.words import Sequences
 from bandledger.operators.components import connected_components
@@ -196,13 +204,15 @@ def _links(profiles: DataFrame, similarity: Similarity, spanning: bool) -> DataF
     if spanning:
         links = saved(links)
         divided = _with_label(divided, connected_components(links.select("a", "b")))
+        divided = _near_other_groups(saved(divided), sets, similarity.percent)
     else:
         divided = divided.withColumn("label", F.col("set_id"))
-    return links.union(_traverse(_tile_pairs(divided), sets, similarity.percent, spanning))
+    pairs = _tile_pairs(divided, similarity.percent)
+    return links.union(_traverse(pairs, sets, similarity.percent, spanning))
 
 
 def _block_members(sets: DataFrame, percent: int) -> DataFrame:
-    """The (hub, set_id, weight) of each block's sets other than its hub.
+    """The (hub, set_id, size, weight) of each block's sets other than its hub.
 
     A set stays out if, from the shingle on, it has too few left to match even the smallest set
     there. Hubs are the sets with the least of their own, so near copies agree on a few of them.
@@ -218,7 +228,7 @@ def _block_members(sets: DataFrame, percent: int) -> DataFrame:
         salted_join(entries, buckets.where("sets > 1").drop("sets"), ["shingle"])
         .where("set_id <> hub")
         .where(f"(n_shared - place) * {100 + percent} >= {percent} * (size + least_size)")
-        .selectExpr("hub", "set_id", f"n_shared + {SET_WEIGHT} AS weight")
+        .selectExpr("hub", "set_id", "size", f"n_shared + {SET_WEIGHT} AS weight")
         .distinct()
     )
 
@@ -239,29 +249,61 @@ def _single_tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def _tile_pairs(members: DataFrame) -> DataFrame:
+def _near_other_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The members that share enough with the union of all other known groups to link with one."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = arrays.bytes_of(batch["shared"])
+            yield batch.set_column(2, "shared", arrays.lists(data.view(np.int64), bounds // 8))
+
+    group = F.xxhash64("label")
+    several = F.min(group) != F.max(group)
+    blocks = members.groupBy("hub").agg(F.min("size").alias("least"), several.alias("several"))
+    contested = measured(blocks.where("several").drop("several"))
+    if not contested.rows:
+        return members.limit(0)
+
+    members = lookup_join(members, contested, ["hub"])
+    entries = (
+        members.select("set_id", group.alias("group"))
+        .distinct()
+        .join(sets.select("set_id", "shared"), "set_id")
+        .mapInArrow(listed, "set_id binary, group long, shared array<long>")
+        .select("set_id", "group", F.explode("shared").alias("shingle"))
+    )
+    common = entries.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("several"))
+    foreign = lookup_join(entries, measured(common.where("several")), ["shingle"], "left_semi")
+    reach = members.join(foreign.groupBy("set_id").count(), "set_id")
+    return reach.where(f"count * {100 + percent} >= {percent} * (size + least)")
+
+
+def _tile_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Tasks that join the tiles of divided blocks with each other.
 
-    A block's largest known group gets tiles of its own, numbered after the ``loose`` ones, and
-    these need not meet.
+    Every large known group gets tiles of its own, which need not meet. Tiles are filled in order of
+    size, and two meet only if their size ranges and greatest overlap allow a link.
     """
-    groups = members.groupBy("hub", "label").agg(F.sum("weight").alias("weight"))
-    blocks = groups.groupBy("hub").agg(
-        F.expr("max(struct(weight, label)).label AS largest"),
-        F.expr(f"ceil((sum(weight) - max(weight)) / {TILE_WEIGHT}) AS loose"),
-        F.expr(f"ceil(max(weight) / {TILE_WEIGHT}) AS united"),
+    members = saved(members)
+    groups = members.groupBy("hub", "label").agg(F.sum("weight").alias("held"))
+    large = measured(groups.where(F.col("held") > TILE_WEIGHT // 2))
+    kin = lookup_join(members, large, ["hub", "label"], "left").selectExpr(
+        "hub", "set_id", "label", "size", "weight", "if(held IS NULL, x'', label) AS kin"
     )
-    drawn = "xxhash64(set_id)"
-    tile = f"if(label = largest, loose + pmod({drawn}, united), pmod({drawn}, loose)) AS tile"
-    other = "explode(sequence(0, if(tile < loose, loose + united, loose) - 1)) AS other"
-    return (
-        lookup_join(members, measured(blocks.where("loose > 0")), ["hub"])
-        .selectExpr("*", tile)
-        .selectExpr("*", other)
-        .selectExpr(
-            "hub", "least(tile, other) low", "greatest(tile, other) high", "tile", "set_id", "label"
-        )
+    laid = with_sums_before(measured(kin), ["hub", "kin"], ["size", "set_id"], before=F.col("weight"))
+    placed = saved(laid.selectExpr("*", f"xxhash64(kin, before div {TILE_WEIGHT}) AS tile"))
+    summary = f"struct(tile, kin, min(size) least, max(size) most, max(weight) - {SET_WEIGHT} shared)"
+    tiles = placed.groupBy("hub", "kin", "tile").agg(F.expr(summary).alias("a")).select("hub", "a")
+    meeting = (
+        tiles.join(tiles.toDF("hub", "b"), "hub")
+        .where("a.tile <= b.tile AND (a.kin <> b.kin OR a.kin = x'')")
+        .where(f"100 * least(a.most, b.most) >= {percent} * greatest(a.least, b.least)")
+        .where(f"{100 + percent} * least(a.shared, b.shared) >= {percent} * (a.least + b.least)")
+        .selectExpr("hub", "a.tile AS low", "b.tile AS high")
+        .selectExpr("*", "explode(array_distinct(array(low, high))) AS tile")
     )
+    shipped = lookup_join(placed, measured(meeting), ["hub", "tile"])
+    return shipped.select("hub", "low", "high", "tile", "set_id", "label")
 
 
 def _traverse(tasks: DataFrame, sets: DataFrame, percent: int, spanning: bool) -> DataFrame:

@@ -5,9 +5,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from bandledger.llm import arrays, jaccard, signature_tree
+from bandledger.llm import arrays, jaccard, jobs, signature_tree
 from bandledger.llm.jaccard import Similarity
 from bandledger.llm.signature_tree import SignatureJoin
+from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, edited, folded, odd_rows, prose, words
 
@@ -131,3 +132,25 @@ def test_pairs_lose_no_link_between_different_texts(spark, small_tiles):
 
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard.near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("bridged", [False, True])
+def test_two_large_groups_in_a_block_ship_only_what_may_link(spark, monkeypatch, bridged):
+    monkeypatch.setattr(jaccard, "TILE_WEIGHT", 3000)
+    cores = {b"a": [*range(100)], b"b": [*range(85), *range(200, 215)]}
+    named = [(label + bytes([n]), label, core) for label, core in cores.items() for n in range(99)]
+    named += [(b"between", b"a", [*range(95), *range(200, 205)])] * bridged
+    rows = [(b"hub", *row[:2], 100, 356, np.array(row[2]).tobytes()) for row in named]
+    schema = "hub binary, set_id binary, label binary, size long, weight long, shared binary"
+    sets = frame(spark, schema, rows)
+    shipped = jaccard._tile_pairs(jaccard._near_other_groups(sets.drop("shared"), sets, 80), 80)
+    copies = Counter(bytes(row.set_id) for row in shipped.collect())
+    assert bool(copies.pop(b"between", 0)) == bridged
+    assert copies == Counter(name for name, label, _ in named if bridged and label == b"b")
+
+
+def test_the_job_matches_brute_force_on_odd_rows(spark, tmp_path):
+    rows = near_copies()[:60] + odd_rows()
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.near_duplicate_groups(spark, str(tmp_path))
+    assert_rows(found, brute_force(rows, Similarity(3, 90)))
