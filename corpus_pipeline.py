@@ -16,17 +16,26 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for white space, keep one row: that with the least id."""
+    """Of texts that are equal but for white space, keep one row: that with the least id.
+
+    Null and empty texts are equal, and a null id comes last.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80 percent of their five-word shingles, keep the least id."""
+    """Of documents linked by 80 percent of their five-word shingles, keep the least id.
+
+    A null or wordless text links with nothing and stays. A null id comes last.
+    """
     return jaccard.drop_near_duplicates(docs, jaccard.Similarity(width=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document appears up to three times, under its id."""
+    """Bring the sources to their weights. A document appears up to three times, under its id.
+
+    A null or wordless text is never taken. Null is a source like any other.
+    """
     return mixing.mix(docs, jobs.RECIPE)
 
 

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from bandledger.llm import backoff
+from bandledger.llm import backoff, jobs
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, folded, odd_rows, prose, words
 
@@ -62,3 +62,9 @@ def test_a_score_by_hand(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_words(spark, rows):
     assert_rows(backoff.score_documents(documents(spark, rows), order=2), brute_force(rows, 2))
+
+
+def test_the_job_scores_odd_rows_with_trigrams(spark, tmp_path):
+    rows = chatter(4) + odd_rows()
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(jobs.language_model_scores(spark, str(tmp_path)), brute_force(rows, 3))

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from bandledger.llm.corpus import saved
 from tests.llm.corpora import table
@@ -43,3 +45,21 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "n_tokens", "ids"] and result.isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_rules", [4, 5, 6]),
+        ("exact_dedup", [1, 3, 4, 6]),
+        ("jaccard_join", [1, 2, 3, 4, 6]),
+        ("source_mixing", [4, 5, 6]),
+        ("byte_bpe", [1, 2, 3, 4, 5, 6]),
+    ],
+)
+def test_each_stage_takes_null_empty_and_very_long_texts(spark, data_dir, name, kept):
+    long = "\n".join(map(article, range(100, 500)))
+    texts = [None, "", " \n", long, long, article(1)]
+    docs = saved(documents(spark, [(n, text, None, None) for n, text in enumerate(texts, 1)]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+    assert sorted(row.doc_id for row in result.select("doc_id").collect()) == kept
