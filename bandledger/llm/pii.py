@@ -2,21 +2,23 @@
 
 The CRF's nodes are the tokens that could be part of a mention, those with a capital or a digit; all
 other tokens serve as their context. Chain edges join adjacent nodes, and a skip edge joins each
-node to the next one in its document that is the same token, whatever its case, unless that is so
-near that they share their context anyway.
+node to the next similar one in its document, unless that is so near that they share their context
+anyway. Tokens are similar if they begin alike, whatever their case, as inflected names do.
 """
 
+import re
+import zlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from bandledger.llm import arrays, skip_chain
+from bandledger.llm import arrays, pii_words, skip_chain
 from bandledger.llm.corpus import spread, text_of
 from bandledger.llm.pii_examples import Span, plant_examples
 from bandledger.llm.pii_patterns import KINDS, pattern_spans
@@ -25,6 +27,10 @@ from bandledger.llm.words import Words, spaced_bytes
 LEARNED_KINDS = ("name", "address", "id_number", "secret")
 # How much text is tagged at once.
 SLAB_BYTES = 1 << 20
+# Tokens that agree in this many leading bytes are joined by skip edges.
+STEM_BYTES = 7
+# This share of the tokens is trained on without its spelling, to prepare for words never seen.
+DROPOUT = 0.5
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _LOWER, _UPPER, _DIGIT = 1, 2, 4
@@ -51,13 +57,16 @@ class Tagger:
             for kind, start, end in spans:
                 low, high = first + np.searchsorted(starts[first:last], [start, end])
                 labels[low:high] = kinds.index(kind) + 1 if kind in kinds else 0
-        return cls(kinds, skip_chain.fit(tokens.graph(), labels, len(kinds) + 1))
+        return cls(kinds, skip_chain.fit(tokens.graph(DROPOUT), labels, len(kinds) + 1))
 
     def spans(self, texts: pa.Array, confidence: float) -> Iterator[tuple[int, Span]]:
-        """The number of a text with each mention in it: a run of tokens that are of one kind."""
+        """The number of a text with each mention in it: a run of tokens that are of one kind.
+
+        Each token of it is more likely so than not, and one at least with this ``confidence``.
+        """
         tokens = _Tokens(texts)
         chances = self.model.marginals(tokens.graph())[1:]
-        found = np.flatnonzero(chances.max(axis=0) >= confidence)
+        found = np.flatnonzero(chances.max(axis=0) >= min(confidence, 0.5))
         if not len(found):
             return
         labels = chances[:, found].argmax(axis=0)
@@ -65,47 +74,73 @@ class Tagger:
         firsts = np.flatnonzero(~goes_on | arrays.run_starts(labels))
         starts, ends = tokens.code_points(found)
         for first, last in pairwise([*firsts, len(found)]):
-            span = self.kinds[labels[first]], int(starts[first]), int(ends[last - 1])
-            yield tokens.owners[found[first]], span
+            if chances[:, found[first:last]].max() >= confidence:
+                span = self.kinds[labels[first]], int(starts[first]), int(ends[last - 1])
+                yield tokens.owners[found[first]], span
 
 
 def train_tagger(docs: DataFrame, sample_rows: int = 1500, excerpt_chars: int = 500) -> Tagger:
-    """Fit a tagger to excerpts of at most ``sample_rows`` rows, drawn by the hash of their text.
+    """Fit a tagger to at most ``sample_rows`` distinct rows, drawn by the hash of their text.
 
-    If ``docs`` has annotations, as ``spans`` of (kind, start, end), they are the labels. Otherwise
-    made-up mentions are planted in the excerpts.
+    If ``docs`` has annotations, as ``spans`` of (kind, start, end), it learns from every span of
+    those rows, each with ``excerpt_chars`` of the text around it, and from one more such excerpt
+    per row. Otherwise made-up mentions are planted in that excerpt. A null text is empty, null
+    spans or spans with a null field are none, and an empty table gives a tagger of made-up examples
+    alone.
     """
     annotated = dict(docs.dtypes).get("spans", "").startswith("array<struct<kind:string,start:")
     sample = _excerpts(docs, annotated, sample_rows, excerpt_chars)
-    if annotated:
-        examples = [
-            (text, [(kind, start - at, end - at) for kind, start, end in spans or []])
-            for text, at, spans in sample
-        ]
-        kinds = {kind for _, spans in examples for kind, _, _ in spans} - {None, *KINDS}
-        return Tagger.trained_on(examples, sorted(kinds) or LEARNED_KINDS)
+    if kinds := {kind for _, spans in sample for kind, _, _ in spans} - set(KINDS):
+        return Tagger.trained_on(sample, sorted(kinds))
     # An excerpt with digits may hold real personal data, which would be learned as harmless.
-    carriers = [text for text, _, _ in sample if not any(map(str.isdigit, text))] or [""]
-    planted = (plant_examples(carriers[n % len(carriers)], seed=n) for n in range(sample_rows))
-    return Tagger.trained_on(list(planted))
+    carriers = [text for text, _ in sample if not any(map(str.isdigit, text))] or [""]
+    among_text = (plant_examples(carriers[n % len(carriers)], n) for n in range(sample_rows))
+    alone = (plant_examples("", sample_rows + n) for n in range(sample_rows))
+    return Tagger.trained_on([*among_text, *alone])
+
 
+def _excerpts(docs: DataFrame, annotated: bool, most: int, chars: int) -> list[tuple]:
+    """The sampled rows' excerpts and spans. Only these ever leave the tasks."""
+    schema = pa.schema({"text": pa.string(), "spans": _SPANS})
 
-def _excerpts(docs: DataFrame, annotated: bool, most: int, chars: int) -> list[Row]:
-    """Distinct excerpts with their offsets and spans. Only these ever leave the tasks."""
-    draw = F.xxhash64(text_of())
-    offset = F.pmod(F.hash(draw), F.greatest(F.length(text_of()) - chars, F.lit(1)))
-    spans = F.expr(f"filter(spans, s -> s.end > at AND s.start < at + {chars})")
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in arrays.slabs(batches):
+            rows = zip(*(column.to_pylist() for column in slab.columns))
+            yield arrays.batch_of([_excerpt(text, spans, chars) for text, spans in rows], schema)
+
+    drawn = F.pmod(F.xxhash64(text_of()), F.lit(docs.count() // (3 * most) + 1)) == 0
+    spans = (F.col("spans") if annotated else F.lit(None)).cast(from_arrow_type(_SPANS))
     return (
-        docs.where(F.pmod(draw, F.lit(docs.count() // (3 * most) + 1)) == 0)
-        .withColumn("at", offset)
-        .select(text_of().substr(offset + 1, F.lit(chars)), "at", spans if annotated else F.lit(0))
-        .toDF("text", "at", "spans")
+        docs.where(drawn)
+        .select(text_of().alias("text"), spans.alias("spans"))
+        .mapInArrow(shorten, from_arrow_schema(schema))
         .distinct()
-        .orderBy(F.xxhash64("text", "at", "spans"))
+        .orderBy(F.xxhash64("text", "spans"))
         .take(most)
     )
 
 
+def _excerpt(text: str, spans: list[dict] | None, chars: int) -> tuple[str, list[Span]]:
+    """A seeded passage and those around all the spans, a line each, and the spans' new places."""
+    whole = (tuple(span.values()) for span in spans or () if span and None not in span.values())
+    waiting = sorted(whole, key=lambda span: -span[1])
+    seeded = zlib.crc32(text.encode()) % max(len(text) - chars, 1)
+    around = ((max(start - chars // 2, 0), end + chars // 2) for _, start, end in waiting)
+    passages = []
+    for start, end in sorted([(seeded, seeded + chars), *around]):
+        if passages and start <= passages[-1][1]:
+            passages[-1][1] = max(passages[-1][1], end)
+        else:
+            passages.append([start, end])
+    moved, length = [], 0
+    for start, end in passages:
+        while waiting and waiting[-1][1] < end:
+            kind, low, high = waiting.pop()
+            moved.append((kind, low - start + length, high - start + length))
+        length += end - start + 1
+    return "\n".join(text[start:end] for start, end in passages), moved
+
+
 def find_personal_data(
     docs: DataFrame, tagger: Tagger, confidence: float = 0.7, mask: bool = False
 ) -> DataFrame:
@@ -179,6 +214,19 @@ def _character_classes(data: np.ndarray) -> np.ndarray:
     return classes
 
 
+def _listed_words() -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the words on the lists, and a bit for each list that one is on."""
+    lists = [" ".join(re.findall(r"\w+", " ".join(listed))) for listed in pii_words.CLASSES]
+    words = Words.split(pa.array(lists)).hashed(fold_case=True)
+    hashes, places = np.unique(words.hashes, return_inverse=True)
+    bits = np.zeros(len(hashes) + 1, np.int64)
+    np.bitwise_or.at(bits, places, 1 << words.owners())
+    return hashes, bits
+
+
+_LISTED_HASHES, _LISTED_BITS = _listed_words()
+
+
 class _Tokens:
     """The runs of letters and digits in some texts, and which of them are nodes."""
 
@@ -195,21 +243,26 @@ class _Tokens:
         one_apart = (words.starts[self.nodes] - gap_start == 1) & (data[gap_start] != ord("\n"))
         self.continues = self.adjacent & one_apart
 
-    def graph(self) -> skip_chain.Graph:
+    def graph(self, dropout: float = 0) -> skip_chain.Graph:
         """The features of the nodes, their chain edges and their skip edges."""
         words, nodes = self.words, self.nodes
         hashes = words.hashed(fold_case=True).hashes
         word = {step: self._near(hashes, step) for step in (-2, -1, 0, 1, 2)}
-        shape = {step: self._near(self.shapes, step) for step in (-1, 0, 1)}
+        shape = {step: self._near(self.shapes, step) for step in word}
         size = np.searchsorted(_LENGTH_STEPS, words.ends[nodes] - words.starts[nodes], "right")
         # What follows a token: the first and last byte before the next one.
         gap_ends = np.roll(words.starts, -1) - 1
         gaps = words.data[words.ends].astype(np.int64) << 8 | words.data[gap_ends]
         gaps[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = 0
         before, after = self._near(gaps, -1), gaps[nodes]
+        # A token's sort: its shape, and the lists that it is on.
+        sort = {n: _LISTED_BITS[arrays.find(_LISTED_HASHES, word[n])] << 6 | shape[n] for n in word}
 
+        place, company = self._phrases(sort[0])
+        spelling = [word[0], self._affixes(-3), self._affixes(-2)]
         slots = [
-            *word.values(),
+            *spelling,
+            *(word[step] for step in word if step),
             shape[0],
             shape[0] << 8 | size,
             shape[0] << 16 | before,
@@ -218,11 +271,27 @@ class _Tokens:
             shape[-1] << 16 | shape[0] << 8 | shape[1],
             word[-1] + shape[0],
             (word[-1] == word[0]) | (word[1] == word[0]),
+            (sort[-1] << 16 | sort[0]) << 16 | sort[1],
+            ((shape[-1] << 16 | before) << 16 | after) << 12 | shape[0] << 6 | shape[1],
+            (sort[0] << 16 | before) << 2 | self.continues << 1 | np.roll(self.continues, -1),
+            *sort.values(),
+            place << 16 | company,
+            (place << 16 | before) << 6 | shape[0],
+            sort[-1] << 16 | sort[0],
+            sort[0] << 16 | sort[1],
+            (sort[-1] << 16 | before) << 6 | shape[0],
+            (sort[1] << 16 | after) << 6 | shape[0],
+            sort[-2] << 6 | shape[-1],
+            sort[2] << 6 | shape[1],
         ]
         features = np.array([arrays.combine(arrays.mix(v), slot) for slot, v in enumerate(slots)])
+        if dropout:
+            hidden = np.flatnonzero(np.random.default_rng(0).random(len(nodes)) < dropout)
+            # A feature that occurs only once gets no weight.
+            features[: len(spelling), hidden] += hidden + 1
 
         seconds = np.flatnonzero(self.adjacent)
-        similar = arrays.combine(word[0], self.owners)
+        similar = arrays.combine(self._affixes(STEM_BYTES), self.owners)
         order = np.argsort(similar, kind="stable")
         distant = np.diff(nodes[order], prepend=0) > len(word)
         repeats = np.flatnonzero(~arrays.run_starts(similar[order]) & distant & (size[order] > 1))
@@ -243,6 +312,22 @@ class _Tokens:
         )
         return starts - origin, ends - origin
 
+    def _phrases(self, sorts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, its place in an unbroken run of nodes, and all the sorts in that run."""
+        firsts = np.flatnonzero(~self.continues)
+        lengths = np.diff(firsts, append=len(sorts))
+        ahead = arrays.ranges(np.zeros_like(firsts), lengths)
+        place = np.minimum(np.repeat(lengths, lengths), 4) << 2 | np.minimum(ahead, 3)
+        return place, np.repeat(np.bitwise_or.reduceat(sorts, firsts), lengths)
+
+    def _affixes(self, length: int) -> np.ndarray:
+        """The hash of each node's first so many bytes, or if that is negative, of its last."""
+        starts, ends = self.words.starts[self.nodes], self.words.ends[self.nodes]
+        if length < 0:
+            starts = np.maximum(starts, ends + length)
+        affixes = replace(self.words, starts=starts, ends=np.minimum(ends, starts + abs(length)))
+        return affixes.hashed(fold_case=True).hashes
+
     def _near(self, values: np.ndarray, step: int) -> np.ndarray:
         """The value of the token so many steps from each node, or 0 beyond its text."""
         at, bounds = self.nodes + step, self.words.bounds

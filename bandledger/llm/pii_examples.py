@@ -9,21 +9,27 @@ import random
 import re
 import string
 
-GIVEN_NAMES = """Alice Anna Carlos Claire Daniel David Elena Emma Hans Isabel James Jean John José
-Julia Laura Linda Lucas Maria Marie Mary Michael Miguel Paul Peter Pierre Robert Sarah Sofia Thomas
-""".split()
-TITLES = "Mr. Mrs. Ms. Dr. Prof. Herr Frau Madame Monsieur Señor Señora".split()
-SYLLABLES = "al ber cor dan el fer gar han is kel lin mar nor os per ros sten tor val win".split()
+from bandledger.llm import pii_words as lists
 
-# Phrases in which each field in braces is personal data of that kind.
+# Phrases in which each field in braces is personal data of that kind, or a word from a list.
 INTRODUCTIONS = (
-    *(f"{title} {{name}}" for title in TITLES),
-    *(f"{title} {{surname}}" for title in TITLES),
-    *(f"{cue} {{name}}" for cue in ("Dear", "Name:", "contact", "signed", "patient", "Regards,")),
-    "my name is {name}",
-    "{name} said",
-    "{known_name}",
-    "with {known_name}",
+    *["{title} {name}", "{title} {surname}", "{filler} {title} {surname}"] * 10,
+    *(f"{cue} {{any_name}}" for cue in lists.GREETINGS),
+    *(f"{cue}: {{name}}" for cue in ("Name", "From", "To", "Cc", "Author", "Contact", "Attn")),
+    *(f"{cue} {{name}}" for cue in ("name is", "I am", "this is", "named", "signed", "with", "by")),
+    *["{role} {any_name}", "{name} {deed}", "{dealing} {name}", "{known_name}"] * 4,
+    *["{filler} {name} {filler}", "{filler} {name}", "{name}", "{filler} {other_name}"] * 6,
+    *["{opener} {name} {deed}", "{known_given} {deed}", "{Role} {name}", "in {year} {name}"] * 2,
+    *(f"{cue} {{name}}" for cue in ("to", "from", "for", "by", "and", "with") * 2),
+    *["{filler}. {name}", "{filler}. {other_name}", "{other_name}", "{topic} {other_name}"] * 4,
+    "{role}, {name}, {filler}",
+    "{Role}: {name}",
+    "{name}, {filler} {role}",
+    "{name}, who {deed}",
+    "{name}, {digit}{digit},",
+    "{known_name}'s {noun}",
+    "{known_name} and {other_name}",
+    "{dealing} {known_given}",
 )
 DETAILS = (
     "{address}",
@@ -42,12 +48,31 @@ DETAILS = (
     ),
 )
 STREETS = (
-    *(f"{{number}} {{word}} {kind}" for kind in ("Street", "Avenue", "Road", "Lane", "Drive")),
+    *(f"{{number}} {{word}} {kind}" for kind in "Street Avenue Road Lane Drive Way St Ave".split()),
     "{number} Rue {word}",
     "Calle {word} {number}",
     "{word} Straße {number}",
 )
-# Capitals and digits that are nobody's data, or that the patterns decide on.
+# Organisations, places, offices and dates, also where a person could stand.
+NOBODIES = (
+    *(f"{{filler}} {{{kind}}} {{filler}}" for kind in ("body", "place", "label", "calendar") * 2),
+    *(f"{cue} {{{kind}}}" for cue in ("at", "the", "of", "from") for kind in ("body", "label")),
+    *(f"{cue} {{{kind}}}" for cue in ("in", "near") for kind in ("place", "word")),
+    *(f"{cue} {{label}}" for cue in ("Dear", "Regards,\n", "From:", "{dealing}", "{opener}")),
+    *["{opener} {filler}", "{opener} {noun}", "{Noun} {filler}", "{opener} {deed}"] * 2,
+    "Dear {Noun}",
+    "{body} {deed}",
+    "{label} {deed}",
+    "{label}: {number}",
+    "{body}'s {noun}",
+    "{opener} {calendar}",
+    "{place}, {place}",
+    "in {word} {word}",
+    "{filler}. {word}",
+    "the {word} {body}",
+    "{word} {digit}.{digit}",
+)
+# Other capitals and digits that are nobody's data, or that the patterns decide on.
 LOOK_ALIKES = (
     "{word}",
     "in {word}",
@@ -55,7 +80,7 @@ LOOK_ALIKES = (
     "the {word} {word} {word}",
     "{heading}",
     "{shout}",
-    "{stutter}",
+    *["{stutter}", "| {word} | {word} |"] * 2,
     "{word} License, Version {digit}.{digit}",
     "{letters} {letters}-{letters} {digit}.{digit}",
     "Copyright (c) {year} {word}",
@@ -69,52 +94,91 @@ LOOK_ALIKES = (
     "{year} {year} {year} {year}",
     "{year}-{year}-{year}-{year}",
     "{number}.{number}.{number}.{number}",
-    "+{digit} ({number}) {number}-{year}",
+    "+{digit} ({number}) {number}-{year} {word}",
     "info.{number}@host{digit}.example.org",
     "commit {hex}",
     "checksum: {hex}",
 )
 
+_LISTED = {
+    "title": lists.TITLES,
+    "role": lists.ROLES,
+    "deed": lists.DEEDS,
+    "dealing": lists.DEALINGS,
+    "place": lists.PLACES,
+    "calendar": lists.CALENDAR,
+    "noun": lists.NOUNS,
+    "opener": lists.OPENERS,
+    "filler": lists.FILLERS,
+}
+
 Span = tuple[str, int, int]
 
 
 def plant_examples(carrier: str, seed: int) -> tuple[str, list[Span]]:
     """A text with made-up phrases between its words, and the (kind, start, end) of the personal."""
     chance = random.Random(seed)
-    person = _person(chance, re.findall(r"[^\W\d_]{5,12}", carrier))
-    phrases = chance.choices(LOOK_ALIKES, k=chance.randint(0, 3))
-    if chance.random() < 0.4:
-        phrases += [chance.choice(INTRODUCTIONS)] + ["{surname}"] * chance.randint(0, 3)
-    phrases += chance.choices(DETAILS, k=chance.choice((0, 0, 1, 2)))
-
-    pieces = [(word, False) for word in re.findall(r"\S+\s*", carrier + " ")]
-    for phrase in phrases:
+    carrier = carrier[:1].upper() + carrier[1:]
+    local_words = re.findall(r"[^\W\d_]{5,12}", carrier)
+    impersonal = chance.choices(LOOK_ALIKES, k=chance.randint(0, 3))
+    impersonal += chance.choices(NOBODIES, k=chance.randint(0, 5))
+    impersonal += chance.choices(DETAILS, k=chance.choice((0, 0, 1, 2)))
+    impersonal += ["{topic}"] * chance.choice((0, 0, 1, 3))
+    topic = {"topic": (None, chance.choice(local_words or [_word(chance)]).capitalize())}
+    phrases = [(phrase, topic) for phrase in impersonal]
+    for introduction in chance.choices(INTRODUCTIONS, k=chance.randint(0, 4)):
+        person = {field: ("name", name) for field, name in _person(chance, local_words).items()}
+        recalled = carrier and re.search("{(sur|known_)?name}", introduction)
+        repeats = chance.choice((0, 1, 2)) if recalled else 0
+        phrases += [(introduction, person | topic)]
+        phrases += [(form, person) for form in chance.choices(("{surname}", "{family}"), k=repeats)]
+
+    pieces = [(word, None) for word in re.findall(r"\S+\s*", carrier + " ")]
+    for phrase, fixed in phrases:
         ending = chance.choice((" ", " ", " ", ", ", ". ", ".\n"))
-        pieces.insert(chance.randint(0, len(pieces)), (phrase + ending, True))
+        at, (lead, tail) = chance.randint(0, len(pieces)), chance.choices(("", "{filler} "), k=2)
+        pieces.insert(at, (lead * bool(at) + phrase + ending + tail, fixed))
 
     text, spans = "", []
-    for piece, made_up in pieces:
-        for literal, field, *_ in string.Formatter().parse(piece) if made_up else [(piece, None)]:
+    for piece, fixed in pieces:
+        for literal, field, *_ in string.Formatter().parse(piece) if fixed else [(piece, None)]:
             text += literal
             if field:
-                kind, value = ("name", person[field]) if field in person else _value(field, chance)
+                kind, value = fixed.get(field) or _value(field, chance)
                 spans += [(kind, len(text), len(text) + len(value))] if kind else []
                 text += value
     return text, spans
 
 
 def _person(chance: random.Random, local_words: list[str]) -> dict[str, str]:
-    surname, given = _word(chance), chance.choice(GIVEN_NAMES)
-    unusual = chance.choice(local_words).capitalize() if local_words else _word(chance)
+    rare = chance.choice(lists.SYLLABLES).capitalize() + chance.choice(lists.SYLLABLES)
+    listed, derived = chance.choice(lists.SURNAMES), rare + chance.choice(lists.NAME_ENDINGS)
+    unusual, local = (chance.choice(local_words or [_word(chance)]).capitalize() for _ in range(2))
+    surname = chance.choice((listed, derived, local, _word(chance)))
+    known = chance.choice(lists.GIVEN_NAMES)
+    given = chance.choice((known, unusual, _word(chance)))
+    middle = chance.choice([""] * 9 + [chance.choice(lists.GIVEN_NAMES) + " "])
     return {
         "surname": surname,
-        "known_name": f"{given} {surname}",
-        "name": f"{chance.choice((given, unusual))} {surname}",
+        "family": surname + "s" * (len(surname) > 6),
+        "known_given": known,
+        "known_name": f"{known} {surname}",
+        "name": f"{given} {middle}{surname}",
+        "any_name": chance.choice((given, f"{given} {surname}")),
+        "other_name": f"{_word(chance)} {chance.choice((derived, _word(chance)))}",
     }
 
 
 def _word(chance: random.Random) -> str:
-    return "".join(chance.choices(SYLLABLES, k=chance.randint(2, 4))).capitalize()
+    ending = chance.choice(("", chance.choice(string.ascii_lowercase)))
+    return "".join(chance.choices(lists.SYLLABLES, k=chance.randint(2, 4))).capitalize() + ending
+
+
+def _label(chance: random.Random) -> str:
+    coined = [_word(chance) + ending for ending in chance.choices(lists.NOUN_ENDINGS, k=2)]
+    pools = [chance.choice((lists.ADJECTIVES, lists.NOUNS, coined))]
+    pools += chance.choices((lists.NOUNS, lists.NOUNS, coined), k=chance.choice((1, 1, 2)))
+    return " ".join(map(chance.choice, pools)).title()
 
 
 def _value(field: str, chance: random.Random) -> tuple[str | None, str]:
@@ -137,12 +201,21 @@ def _value(field: str, chance: random.Random) -> tuple[str | None, str]:
             return field, drawn(alphabet, 6, 24) + chance.choice(digits) + drawn(alphabet, 6, 24)
         case "access_key":
             return "secret", "K" + drawn(string.ascii_uppercase + digits, 19, 31)
+        case "label":
+            return None, _label(chance)
+        case "body":
+            leads = (_word(chance), chance.choice(lists.PLACES), *_label(chance).split())
+            return None, f"{chance.choice(leads)} {chance.choice(lists.BODIES)}"
+        case _ if field.lower() in _LISTED:
+            word = chance.choice(_LISTED[field.lower()])
+            return None, word.capitalize() if field.istitle() else word
         case "heading" | "shout":
-            heading = " ".join(_word(chance) for _ in range(chance.randint(4, 20)))
+            heading = " ".join(_word(chance) for _ in range(chance.randint(4, 12)))
             return None, heading.upper() if field == "shout" else heading
         case "stutter":
             gap = chance.choice((" ", ", ", ". "))
-            return None, gap.join([_word(chance)] * chance.randint(3, 30))
+            word = chance.choice((_word(chance), chance.choice(lists.FILLERS).capitalize()))
+            return None, gap.join([word] * chance.randint(2, 12))
     return None, {
         "word": _word(chance),
         "letters": drawn(string.ascii_uppercase, 2, 4),

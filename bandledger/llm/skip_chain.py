@@ -15,6 +15,8 @@ from bandledger.llm.arrays import find
 MOST_SWEEPS = 30
 # Messages that move by less than this, in log odds, have settled.
 TOLERANCE = 1e-2
+# The size of the first training step. It falls to nothing, so that the weights come to rest.
+LEARNING_RATE = 0.25
 
 
 @dataclass(frozen=True)
@@ -75,18 +77,18 @@ def propagate(
 
 
 def fit(
-    graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 60, penalty: float = 0.3
+    graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 40, penalty: float = 1.0
 ) -> SkipChainModel:
-    """Maximise the penalised likelihood of the labels with AdaGrad. Rare features are left out."""
+    """Maximise the penalised likelihood of the labels with Adam. Rare features are left out."""
     keys, uses = np.unique(graph.features, return_counts=True)
     keys = keys[uses >= 3]
     slots = find(keys, graph.features) % (len(keys) + 1)
     truth = np.eye(n_labels, dtype=np.float32)[:, labels]
     weights = np.zeros((n_labels, len(keys) + 1), np.float32)
     potentials = np.zeros((len(graph.edges), n_labels, n_labels), np.float32)
-    squares = [np.ones_like(weights), np.ones_like(potentials)]
+    moments = [np.zeros((2, *values.shape)) for values in (weights, potentials)]
 
-    for _ in range(steps):
+    for step in range(1, steps + 1):
         beliefs, messages = propagate(_scores(weights, slots), graph.edges, potentials)
         errors = truth - _softmax(beliefs)
         by_feature = np.array(
@@ -99,10 +101,14 @@ def fit(
                 for ends, table, into in zip(graph.edges, np.exp(potentials), messages)
             ]
         )
-        for values, gradient, square in zip((weights, potentials), (by_feature, by_pair), squares):
-            gradient = np.clip(gradient - penalty * values, -10, 10)
-            square += gradient**2
-            values += 0.6 * gradient / np.sqrt(square)
+        rate = LEARNING_RATE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.9**step) / (1 - 0.8**step)
+        for values, gradient, (mean, square) in zip(
+            (weights, potentials), (by_feature, by_pair), moments
+        ):
+            gradient = gradient - penalty * values
+            mean += 0.2 * (gradient - mean)
+            square += 0.1 * (gradient**2 - square)
+            values += rate * mean / np.sqrt(square + 1)
     return SkipChainModel(keys, weights, potentials)
 
 

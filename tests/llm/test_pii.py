@@ -16,6 +16,7 @@ from bandledger.llm.pii_examples import plant_examples
 from bandledger.llm.pii_patterns import KINDS, pattern_spans
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, odd_rows
+from tests.llm.ordinary_text import SENTENCES
 
 
 def plain_search(text):
@@ -84,6 +85,27 @@ def test_held_out_mentions_are_found(spark, data_dir, tagger):
     assert len(found & wanted) > 0.93 * len(found) and len(found & wanted) > 0.85 * len(wanted)
 
 
+def word_scores(tagger, sentences):
+    """Precision and recall over the words of people's names."""
+    wanted, found = set(), set()
+    for number, marked in enumerate(sentences):
+        wanted |= {(number, w) for name in re.findall(r"\[(.*?)]", marked) for w in name.split()}
+        tagged = mentions(tagger, re.sub(r"[][]", "", marked))
+        found |= {(number, word) for _, mention in tagged for word in mention.split()}
+    return len(found & wanted) / len(found), len(found & wanted) / len(wanted)
+
+
+def test_people_are_found_in_ordinary_sentences(tagger):
+    precision, recall = word_scores(tagger, SENTENCES)
+    assert precision >= 0.8 and recall >= 0.8
+
+
+def test_skip_edges_join_the_inflected_forms_of_a_name(tagger):
+    later = "it was late and so on. " * 40 + "and then Quillfeathers left the room"
+    assert mentions(tagger, later) == []
+    assert ("name", "Quillfeathers") in mentions(tagger, f"to Dr. Quillfeather, and {later}")
+
+
 def test_skip_edges_carry_a_name_to_its_distant_repeat(tagger):
     later = "it was late and so on. " * 40 + "and then Quillfeather left the room"
     assert mentions(tagger, later) == []
@@ -110,6 +132,21 @@ def test_annotations_are_learned(spark):
     assert mentions(tagger, "the badge Q777 of the room Z888") == [("badge", "Q777")]
 
 
+def test_every_span_of_a_long_annotated_text_is_learned(spark):
+    filler, rows = "plain words and Room Y123 here. " * 600, []
+    for n in range(100, 140):
+        text = f"the badge X{n} {filler}the locker L{n} {filler}"
+        at = text.index(f"L{n}")
+        rows.append((text, [("locker", at, at + 4), None, ("badge", 10, 14), ("x", 1, None)]))
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    docs = spark.createDataFrame(rows, schema)
+    excerpts = pii._excerpts(docs, True, 100, 50)
+    labelled = sorted(text[start:end] for text, spans in excerpts for _, start, end in spans)
+    assert labelled == [f"{letter}{n}" for letter in "LX" for n in range(100, 140)]
+    found = mentions(pii.train_tagger(docs), "the badge Q777 plain words and the locker Z888 plain")
+    assert found == [("badge", "Q777"), ("locker", "Z888")]
+
+
 def test_an_empty_table_has_no_spans(spark):
     docs = documents(spark, [])
     assert pii.find_personal_data(docs, pii.train_tagger(docs, sample_rows=20)).collect() == []
