@@ -230,12 +230,12 @@ class _SymbolTable:
         self._enter(np.concatenate([earlier[earlier >= 0], lefts[inner]]))
 
     def _up_to_lower_rank(self, lefts: np.ndarray, rank: int) -> np.ndarray:
-        """In each word, the places up to one that enables an earlier merge. The rest wait for it."""
+        """In each word, the places up to one that enables an earlier merge. The rest wait."""
         merged = np.full_like(lefts, rank)
         earlier, beyond = self.before[lefts], self.after[self.after[lefts]]
         left = np.where(np.append(False, beyond[:-1] == lefts[1:]), rank, self.symbols[earlier])
         enables = np.zeros(len(lefts), bool)
-        for neighbour, pair in ((earlier, (left, merged)), (beyond, (merged, self.symbols[beyond]))):
+        for neighbour, *pair in ((earlier, left, merged), (beyond, merged, self.symbols[beyond])):
             formed = self.vocabulary.merge_ranks(*pair)
             enables |= (neighbour >= 0) & (formed >= 0) & (formed < rank)
         if not enables.any():

@@ -133,10 +133,10 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = INSTRUCT) -> DataF
     Rows go by turn, null last, and then by role and text; repeated rows all count. A null text or
     role is empty, and the rows without a conv_id are one conversation.
 
-    ``part`` is null unless a conversation has more than ``PART_TURNS`` turns, long ones counting for
-    several. It then comes in rows with rising ``part``, which join up to exactly the text and loss
-    mask of one rendering. There a template may loop over the messages, count them, and index those
-    within ``CONTEXT_TURNS`` of either end or of the current one. Anything else is an error.
+    ``part`` is null unless a conversation has more than ``PART_TURNS`` turns, long ones counting
+    for several. It then comes in rows with rising ``part``, which join up to exactly the text and
+    loss mask of one rendering. There a template may loop over the messages, count them, and index
+    those within ``CONTEXT_TURNS`` of either end or of the current one. Anything else is an error.
     """
     template = compile_template(chat.template, chat.constants)
 
@@ -160,7 +160,8 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = INSTRUCT) -> DataF
         def render_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _batches(render(_tuples(batches)), FORMATTED)
 
-        return rows.mapInArrow(render_batches, from_arrow_schema(FORMATTED)).withColumn("part", part)
+        texts = rows.mapInArrow(render_batches, from_arrow_schema(FORMATTED))
+        return texts.withColumn("part", part)
 
     rows = turns.select(
         F.col("conv_id").cast("long"),
@@ -173,7 +174,8 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = INSTRUCT) -> DataF
     formatted = rendered(whole.drop("turn"), render_whole, F.lit(None).cast("long"))
     if overlong is None:
         return formatted
-    return formatted.union(rendered(_in_parts(overlong), render_parts, F.coalesce("part", F.lit(0))))
+    divided = rendered(_in_parts(overlong), render_parts, F.coalesce("part", F.lit(0)))
+    return formatted.union(divided)
 
 
 def read_back_digests(formatted: DataFrame, chat: ChatFormat = INSTRUCT) -> DataFrame:

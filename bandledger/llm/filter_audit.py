@@ -153,7 +153,7 @@ def _state_keys(spark: SparkSession, folder: str, filters: str, wanted: int) ->
 
 
 def _settle(entries: Sequence[tuple]) -> tuple[list[tuple], Counter]:
-    """Of (digest, id, part, mask, docs), those with their text's least id, and a count of the rest."""
+    """Of (digest, id, part, mask, docs), those with their text's least id, and all others."""
     least = {}
     for digest, doc_id, *_ in entries:
         least[digest] = min(doc_id, least.get(digest, doc_id))

@@ -290,9 +290,11 @@ def _tile_pairs(members: DataFrame, percent: int) -> DataFrame:
     kin = lookup_join(members, large, ["hub", "label"], "left").selectExpr(
         "hub", "set_id", "label", "size", "weight", "if(held IS NULL, x'', label) AS kin"
     )
-    laid = with_sums_before(measured(kin), ["hub", "kin"], ["size", "set_id"], before=F.col("weight"))
+    order = ["size", "set_id"]
+    laid = with_sums_before(measured(kin), ["hub", "kin"], order, before=F.col("weight"))
     placed = saved(laid.selectExpr("*", f"xxhash64(kin, before div {TILE_WEIGHT}) AS tile"))
-    summary = f"struct(tile, kin, min(size) least, max(size) most, max(weight) - {SET_WEIGHT} shared)"
+    summary = f"""struct(tile, kin, min(size) AS least, max(size) AS most,
+        max(weight) - {SET_WEIGHT} AS shared)"""
     tiles = placed.groupBy("hub", "kin", "tile").agg(F.expr(summary).alias("a")).select("hub", "a")
     meeting = (
         tiles.join(tiles.toDF("hub", "b"), "hub")

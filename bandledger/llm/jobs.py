@@ -4,6 +4,7 @@ Where an operator's output is as large as its input, its job reports digests of
 """
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,16 +47,25 @@ def read_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.read(os.path.join(folder, RANK_FILE))
 
 
+def read_dictionary(tokenizer_dir: str | None = None) -> list[str]:
+    """Common English words: those that the vocabulary holds whole, in lower case."""
+    tokens = read_vocabulary(tokenizer_dir).tokens.drop_null().to_pylist()
+    return [token.decode()[1:] for token in tokens if re.fullmatch(b" [a-z]{4,}", token)]
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 90 percent of their three-word shingles."""
     similarity = jaccard.Similarity(width=3, percent=90)
     return jaccard.near_duplicate_groups(read_corpus(spark, data_dir), similarity)
 
 
-def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_data_report(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Count and list the personal data in each document, as ``kind:start:end``."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
-    found = pii.find_personal_data(docs, pii.train_tagger(docs))
+    tagger = pii.train_tagger(docs, dictionary=read_dictionary(tokenizer_dir))
+    found = pii.find_personal_data(docs, tagger)
 
     def listing(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"

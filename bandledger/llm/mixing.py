@@ -208,7 +208,8 @@ def _select(rows: DataFrame, flows: Stored, seed: int) -> DataFrame:
     bucket_order = ["pattern", "bucket"]
     laid = with_sums_before(measured(totals), [], bucket_order, laid=F.col("held"))
     origins = laid.groupBy("pattern").agg(F.min("laid").alias("origin"))
-    starts = measured(laid.join(origins, "pattern").selectExpr(*bucket_order, "laid - origin before"))
+    before = "laid - origin AS before"
+    starts = measured(laid.join(origins, "pattern").selectExpr(*bucket_order, before))
     running = "sum(size) OVER (PARTITION BY pattern, bucket ORDER BY draw, size, row) AS running"
     placed = lookup_join(drawn.selectExpr("*", running), starts, ["pattern", "bucket"])
 

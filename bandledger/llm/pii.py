@@ -43,12 +43,17 @@ class Tagger:
 
     kinds: Sequence[str]
     model: skip_chain.SkipChainModel
+    lexicon: "_Lexicon"
 
     @classmethod
     def trained_on(
-        cls, examples: Sequence[tuple[str, Sequence[Span]]], kinds: Sequence[str] = LEARNED_KINDS
+        cls,
+        examples: Sequence[tuple[str, Sequence[Span]]],
+        kinds: Sequence[str] = LEARNED_KINDS,
+        dictionary: Sequence[str] = (),
     ) -> "Tagger":
         """Fit to texts and their (kind, start, end) spans. Other kinds count as nothing."""
+        lexicon = _Lexicon(dictionary)
         tokens = _Tokens(pa.array([text for text, _ in examples], pa.string()))
         starts, _ = tokens.code_points(np.arange(len(tokens.owners)))
         labels = np.zeros(len(starts), np.int64)
@@ -57,7 +62,8 @@ class Tagger:
             for kind, start, end in spans:
                 low, high = first + np.searchsorted(starts[first:last], [start, end])
                 labels[low:high] = kinds.index(kind) + 1 if kind in kinds else 0
-        return cls(kinds, skip_chain.fit(tokens.graph(DROPOUT), labels, len(kinds) + 1))
+        model = skip_chain.fit(tokens.graph(lexicon, DROPOUT), labels, len(kinds) + 1)
+        return cls(kinds, model, lexicon)
 
     def spans(self, texts: pa.Array, confidence: float) -> Iterator[tuple[int, Span]]:
         """The number of a text with each mention in it: a run of tokens that are of one kind.
@@ -65,7 +71,7 @@ class Tagger:
         Each token of it is more likely so than not, and one at least with this ``confidence``.
         """
         tokens = _Tokens(texts)
-        chances = self.model.marginals(tokens.graph())[1:]
+        chances = self.model.marginals(tokens.graph(self.lexicon))[1:]
         found = np.flatnonzero(chances.max(axis=0) >= min(confidence, 0.5))
         if not len(found):
             return
@@ -79,7 +85,12 @@ class Tagger:
                 yield tokens.owners[found[first]], span
 
 
-def train_tagger(docs: DataFrame, sample_rows: int = 1500, excerpt_chars: int = 500) -> Tagger:
+def train_tagger(
+    docs: DataFrame,
+    sample_rows: int = 1500,
+    excerpt_chars: int = 500,
+    dictionary: Sequence[str] = (),
+) -> Tagger:
     """Fit a tagger to at most ``sample_rows`` distinct rows, drawn by the hash of their text.
 
     If ``docs`` has annotations, as ``spans`` of (kind, start, end), it learns from every span of
@@ -87,16 +98,18 @@ def train_tagger(docs: DataFrame, sample_rows: int = 1500, excerpt_chars: int =
     per row. Otherwise made-up mentions are planted in that excerpt. A null text is empty, null
     spans or spans with a null field are none, and an empty table gives a tagger of made-up examples
     alone.
+
+    A ``dictionary`` of the language's ordinary words helps to tell names from other capitals.
     """
     annotated = dict(docs.dtypes).get("spans", "").startswith("array<struct<kind:string,start:")
     sample = _excerpts(docs, annotated, sample_rows, excerpt_chars)
     if kinds := {kind for _, spans in sample for kind, _, _ in spans} - set(KINDS):
-        return Tagger.trained_on(sample, sorted(kinds))
+        return Tagger.trained_on(sample, sorted(kinds), dictionary)
     # An excerpt with digits may hold real personal data, which would be learned as harmless.
     carriers = [text for text, _ in sample if not any(map(str.isdigit, text))] or [""]
-    among_text = (plant_examples(carriers[n % len(carriers)], n) for n in range(sample_rows))
-    alone = (plant_examples("", sample_rows + n) for n in range(sample_rows))
-    return Tagger.trained_on([*among_text, *alone])
+    texts = [carriers[n % len(carriers)] for n in range(sample_rows)] + [""] * sample_rows
+    planted = [plant_examples(text, seed, dictionary) for seed, text in enumerate(texts)]
+    return Tagger.trained_on(planted, LEARNED_KINDS, dictionary)
 
 
 def _excerpts(docs: DataFrame, annotated: bool, most: int, chars: int) -> list[tuple]:
@@ -214,17 +227,19 @@ def _character_classes(data: np.ndarray) -> np.ndarray:
     return classes
 
 
-def _listed_words() -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the words on the lists, and a bit for each list that one is on."""
-    lists = [" ".join(re.findall(r"\w+", " ".join(listed))) for listed in pii_words.CLASSES]
-    words = Words.split(pa.array(lists)).hashed(fold_case=True)
-    hashes, places = np.unique(words.hashes, return_inverse=True)
-    bits = np.zeros(len(hashes) + 1, np.int64)
-    np.bitwise_or.at(bits, places, 1 << words.owners())
-    return hashes, bits
+class _Lexicon:
+    """Which of the word lists a word is on, the last of them being a dictionary of common words."""
 
+    def __init__(self, dictionary: Sequence[str]):
+        lists = (" ".join(listed) for listed in (*pii_words.CLASSES, dictionary))
+        words = Words.split(pa.array([re.sub(r"\W", " ", text) for text in lists])).hashed(True)
+        self._hashes, places = np.unique(words.hashes, return_inverse=True)
+        self._bits = np.zeros(len(self._hashes) + 1, np.int64)
+        np.bitwise_or.at(self._bits, places, 1 << words.owners())
 
-_LISTED_HASHES, _LISTED_BITS = _listed_words()
+    def lists_of(self, hashes: np.ndarray) -> np.ndarray:
+        """A bit for each list."""
+        return self._bits[arrays.find(self._hashes, hashes)]
 
 
 class _Tokens:
@@ -243,7 +258,7 @@ class _Tokens:
         one_apart = (words.starts[self.nodes] - gap_start == 1) & (data[gap_start] != ord("\n"))
         self.continues = self.adjacent & one_apart
 
-    def graph(self, dropout: float = 0) -> skip_chain.Graph:
+    def graph(self, lexicon: _Lexicon, dropout: float = 0) -> skip_chain.Graph:
         """The features of the nodes, their chain edges and their skip edges."""
         words, nodes = self.words, self.nodes
         hashes = words.hashed(fold_case=True).hashes
@@ -256,7 +271,7 @@ class _Tokens:
         gaps[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = 0
         before, after = self._near(gaps, -1), gaps[nodes]
         # A token's sort: its shape, and the lists that it is on.
-        sort = {n: _LISTED_BITS[arrays.find(_LISTED_HASHES, word[n])] << 6 | shape[n] for n in word}
+        sort = {n: lexicon.lists_of(word[n]) << 6 | shape[n] for n in word}
 
         place, company = self._phrases(sort[0])
         spelling = [word[0], self._affixes(-3), self._affixes(-2)]
@@ -271,14 +286,14 @@ class _Tokens:
             shape[-1] << 16 | shape[0] << 8 | shape[1],
             word[-1] + shape[0],
             (word[-1] == word[0]) | (word[1] == word[0]),
-            (sort[-1] << 16 | sort[0]) << 16 | sort[1],
+            (sort[-1] << 20 | sort[0]) << 20 | sort[1],
             ((shape[-1] << 16 | before) << 16 | after) << 12 | shape[0] << 6 | shape[1],
             (sort[0] << 16 | before) << 2 | self.continues << 1 | np.roll(self.continues, -1),
             *sort.values(),
-            place << 16 | company,
+            place << 20 | company,
             (place << 16 | before) << 6 | shape[0],
-            sort[-1] << 16 | sort[0],
-            sort[0] << 16 | sort[1],
+            sort[-1] << 20 | sort[0],
+            sort[0] << 20 | sort[1],
             (sort[-1] << 16 | before) << 6 | shape[0],
             (sort[1] << 16 | after) << 6 | shape[0],
             sort[-2] << 6 | shape[-1],

@@ -8,6 +8,7 @@ text looks like, and that a bare surname is a name only if its document has intr
 import random
 import re
 import string
+from collections.abc import Sequence
 
 from bandledger.llm import pii_words as lists
 
@@ -100,6 +101,8 @@ LOOK_ALIKES = (
     "checksum: {hex}",
 )
 
+PADDING = ("", "{filler} ", "{ordinary} ", "{ordinary} {filler} ")
+
 _LISTED = {
     "title": lists.TITLES,
     "role": lists.ROLES,
@@ -115,7 +118,9 @@ _LISTED = {
 Span = tuple[str, int, int]
 
 
-def plant_examples(carrier: str, seed: int) -> tuple[str, list[Span]]:
+def plant_examples(
+    carrier: str, seed: int, dictionary: Sequence[str] = ()
+) -> tuple[str, list[Span]]:
     """A text with made-up phrases between its words, and the (kind, start, end) of the personal."""
     chance = random.Random(seed)
     carrier = carrier[:1].upper() + carrier[1:]
@@ -124,7 +129,7 @@ def plant_examples(carrier: str, seed: int) -> tuple[str, list[Span]]:
     impersonal += chance.choices(NOBODIES, k=chance.randint(0, 5))
     impersonal += chance.choices(DETAILS, k=chance.choice((0, 0, 1, 2)))
     impersonal += ["{topic}"] * chance.choice((0, 0, 1, 3))
-    topic = {"topic": (None, chance.choice(local_words or [_word(chance)]).capitalize())}
+    topic = {"topic": (None, chance.choice(local_words or dictionary or lists.NOUNS).capitalize())}
     phrases = [(phrase, topic) for phrase in impersonal]
     for introduction in chance.choices(INTRODUCTIONS, k=chance.randint(0, 4)):
         person = {field: ("name", name) for field, name in _person(chance, local_words).items()}
@@ -136,7 +141,7 @@ def plant_examples(carrier: str, seed: int) -> tuple[str, list[Span]]:
     pieces = [(word, None) for word in re.findall(r"\S+\s*", carrier + " ")]
     for phrase, fixed in phrases:
         ending = chance.choice((" ", " ", " ", ", ", ". ", ".\n"))
-        at, (lead, tail) = chance.randint(0, len(pieces)), chance.choices(("", "{filler} "), k=2)
+        at, (lead, tail) = chance.randint(0, len(pieces)), chance.choices(PADDING, k=2)
         pieces.insert(at, (lead * bool(at) + phrase + ending + tail, fixed))
 
     text, spans = "", []
@@ -144,7 +149,7 @@ def plant_examples(carrier: str, seed: int) -> tuple[str, list[Span]]:
         for literal, field, *_ in string.Formatter().parse(piece) if fixed else [(piece, None)]:
             text += literal
             if field:
-                kind, value = fixed.get(field) or _value(field, chance)
+                kind, value = fixed.get(field) or _value(field, chance, dictionary)
                 spans += [(kind, len(text), len(text) + len(value))] if kind else []
                 text += value
     return text, spans
@@ -174,14 +179,15 @@ def _word(chance: random.Random) -> str:
     return "".join(chance.choices(lists.SYLLABLES, k=chance.randint(2, 4))).capitalize() + ending
 
 
-def _label(chance: random.Random) -> str:
+def _label(chance: random.Random, dictionary: Sequence[str]) -> str:
     coined = [_word(chance) + ending for ending in chance.choices(lists.NOUN_ENDINGS, k=2)]
-    pools = [chance.choice((lists.ADJECTIVES, lists.NOUNS, coined))]
-    pools += chance.choices((lists.NOUNS, lists.NOUNS, coined), k=chance.choice((1, 1, 2)))
+    unlisted = dictionary or coined
+    pools = [chance.choice((lists.ADJECTIVES, lists.NOUNS, unlisted))]
+    pools += chance.choices((lists.NOUNS, lists.NOUNS, unlisted), k=chance.choice((1, 1, 2)))
     return " ".join(map(chance.choice, pools)).title()
 
 
-def _value(field: str, chance: random.Random) -> tuple[str | None, str]:
+def _value(field: str, chance: random.Random, dictionary: Sequence[str]) -> tuple[str | None, str]:
     """The kind of personal data that a field is, if any, and a value for it."""
 
     def drawn(alphabet: str, least: int, most: int) -> str:
@@ -201,10 +207,13 @@ def _value(field: str, chance: random.Random) -> tuple[str | None, str]:
             return field, drawn(alphabet, 6, 24) + chance.choice(digits) + drawn(alphabet, 6, 24)
         case "access_key":
             return "secret", "K" + drawn(string.ascii_uppercase + digits, 19, 31)
+        case "ordinary":
+            return None, chance.choice(dictionary or [_word(chance).lower()])
         case "label":
-            return None, _label(chance)
+            return None, _label(chance, dictionary)
         case "body":
-            leads = (_word(chance), chance.choice(lists.PLACES), *_label(chance).split())
+            common = _label(chance, dictionary).split()
+            leads = (_word(chance), chance.choice(lists.PLACES), *common)
             return None, f"{chance.choice(leads)} {chance.choice(lists.BODIES)}"
         case _ if field.lower() in _LISTED:
             word = chance.choice(_LISTED[field.lower()])

@@ -29,7 +29,7 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.
     """
     digits = digits_of(data)
     order, opens = starts.copy(), np.ones(len(starts), bool)
-    # Of the suffixes with company: their places in the order, their starts, and each bucket's first.
+    # Of the suffixes with company: their places in the order, starts, and each bucket's first.
     places, suffixes, firsts = np.arange(len(starts)), starts.copy(), np.arange(len(starts)) == 0
     for offset in range(0, depth, DIGIT_BYTES):
         _deal_buckets(suffixes, firsts, leading(digits[offset:].take(suffixes), depth - offset))

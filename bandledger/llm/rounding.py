@@ -19,12 +19,14 @@ def exchange_copies(
 ) -> None:
     """Change, in place, how often some of a pattern's documents count towards each of its flows.
 
-    Documents come largest first. ``misses`` has each flow and the words that it lacks, and ``words``
-    is the size of the whole pattern. Flows with too much go first, as that frees documents.
+    Documents come largest first. ``misses`` has each flow and the words that it lacks, and
+    ``words`` is the size of the whole pattern. Flows with too much go first, as that frees
+    documents.
     """
     even = min(-(-sum(flow for flow, _ in misses) // words), most_copies)
+    allowed = ((even - 1, even, TOLERANCE), (0, most_copies, UNEVEN_TOLERANCE))
     for arc, (flow, lack) in sorted(enumerate(misses), key=lambda entry: entry[1][1]):
-        for least, most, tolerance in ((even - 1, even, TOLERANCE), (0, most_copies, UNEVEN_TOLERANCE)):
+        for least, most, tolerance in allowed:
             moves = [
                 (doc, step)
                 for doc, own in enumerate(shares)

@@ -75,7 +75,7 @@ def group_variants(
 
 
 def near_pairs(words: Stored) -> DataFrame:
-    """Each two rows of distinct (word, n) that are one edit apart, once: word, n, other, other_n."""
+    """Each two distinct (word, n) that are one edit apart, once: word, n, other, other_n."""
     parts = words.rows // GROUP_WORDS + 1
     return (
         _blocks(words)

@@ -87,8 +87,8 @@ def maximal_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """The internal nodes at least ``window`` words deep: passage, n_words and occurrences.
 
     A passage is reported in overlapping pieces where a further occurrence joins it midway. One too
-    common for a single task is reported by several, each with its share of the occurrences. This list
-    is not verified like a removal, and may lack about one repeat in four billion.
+    common for a single task is reported by several, each with its share of the occurrences. This
+    list is not verified like a removal, and may lack about one repeat in four billion.
     """
     suffixes, *_ = _deep_suffixes(numbered(docs).select(text_of().alias("text")), window)
     schema = "passage string, n_words long, occurrences long"
@@ -323,7 +323,8 @@ def _uncovered(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
     A window that is known to start a repeat has met all its equals in the tree, and is left out.
     """
     for batch in batches:
-        owners, holders = (pc.list_parent_indices(batch[c]).to_numpy() for c in batch.schema.names[1:])
+        owners = pc.list_parent_indices(batch["stretches"]).to_numpy()
+        holders = pc.list_parent_indices(batch["removed"]).to_numpy()
         firsts, windows, kinds = map(np.asarray, batch["stretches"].flatten().flatten())
         starts, ends = firsts + (kinds == _STARTS), firsts + windows
         lows, highs = (holders << 32 | np.asarray(e) for e in batch["removed"].flatten().flatten())

@@ -126,12 +126,12 @@ def _with_shared_keys(texts: DataFrame, window: int) -> Stored:
 
 
 def _sortable_pieces(suspects: DataFrame, window: int) -> tuple[DataFrame, int]:
-    """The distinct pieces of the suspected ranges, under keys that fit a task, and their suffixes."""
+    """The distinct pieces of some ranges, under keys that fit a task, and how many suffixes."""
 
     def distinct(pieces: DataFrame) -> Stored:
-        merged = pieces.groupBy("key", "text").agg(
-            F.max("row").alias("row"), F.max("start").alias("start"), F.sum("copies").alias("copies")
-        )
+        # The place matters only for a piece that occurs once.
+        place = (F.max(name).alias(name) for name in ("row", "start"))
+        merged = pieces.groupBy("key", "text").agg(*place, F.sum("copies").alias("copies"))
         return measured(merged, suffixes=F.coalesce(F.sum(_windows(window)), F.lit(0)))
 
     def first_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -174,7 +174,8 @@ def _bound_names(node: Node) -> set[str]:
 class _Frame:
     """The variables and output of one rendering.
 
-    Of an excerpt's tasks, the first prints what precedes the loops and the ``closing`` one the rest.
+    Of an excerpt's tasks, the first prints what precedes the loops and the ``closing`` one the
+    rest.
     """
 
     def __init__(self, variables: dict[str, Any]):

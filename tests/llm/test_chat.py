@@ -58,7 +58,8 @@ def joined(parts):
 
 # Looks at both ends, at neighbours and at the count, and loops twice.
 DEMANDING = """{{ messages | length }}{{ messages[0].role }}|
-    {%- for m in messages[1:-1] %}{{ loop.index }}{{ '^' if loop.first else messages[loop.index0].role }}
+    {%- for m in messages[1:-1] %}{{ loop.index -}}
+    {{ '^' if loop.first else messages[loop.index0].role }}
     {%- generation %}{{ m.content }}{% endgeneration %}{{ '$' if loop.last else ',' }}{% endfor -%}
     {% generation %}{% endgeneration %}|{% for m in messages %}{{ m.role[0] }}{% endfor -%}
     {% generation %}{{ messages[-1].content }}{% endgeneration %}
@@ -124,7 +125,7 @@ def test_no_text_can_forge_a_turn(data, style):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(["", "a", "bc"]), min_size=1, max_size=9), st.sets(st.integers(1, 8)))
+@given(st.lists(st.sampled_from(["", "a", "bc"]), min_size=1), st.sets(st.integers(1, 8)))
 def test_sections_join_up_to_one_rendering(texts, cuts):
     messages = [{"role": f"r{n}", "content": text} for n, text in enumerate(texts)]
     bounds = sorted({0, len(texts), *(cut for cut in cuts if cut < len(texts))})

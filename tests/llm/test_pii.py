@@ -42,7 +42,8 @@ def plain_search(text):
 
 @pytest.fixture(scope="module")
 def tagger(spark, data_dir):
-    return pii.train_tagger(jobs.read_corpus(spark, data_dir).where("doc_id < 700"))
+    docs = jobs.read_corpus(spark, data_dir).where("doc_id < 700")
+    return pii.train_tagger(docs, dictionary=jobs.read_dictionary())
 
 
 def mentions(tagger, text):
@@ -79,7 +80,8 @@ def test_beliefs_come_close_to_exact_marginals(skips, tolerance):
 
 def test_held_out_mentions_are_found(spark, data_dir, tagger):
     unseen = jobs.read_corpus(spark, data_dir).where("doc_id >= 700").collect()
-    examples = [plant_examples(row.text, seed=10_000 + row.doc_id) for row in unseen]
+    dictionary = jobs.read_dictionary()
+    examples = [plant_examples(row.text, 10_000 + row.doc_id, dictionary) for row in unseen]
     wanted = {(n, span) for n, (_, spans) in enumerate(examples) for span in spans}
     found = set(tagger.spans(pa.array([text for text, _ in examples]), 0.7))
     assert len(found & wanted) > 0.93 * len(found) and len(found & wanted) > 0.85 * len(wanted)

@@ -70,7 +70,7 @@ def test_chains_ties_swaps_and_very_long_words(spark):
 
 
 def test_runs_are_of_latin_letters_and_fold_only_ascii(spark):
-    docs = documents(spark, [(1, "ÉcOle d'été×x 9Lives_ŒUF"), (2, None), (None, "No"), (None, "No")])
+    docs = documents(spark, [(1, "ÉcOle d'été×x 9Lives_ŒUF"), (2, None), *[(None, "No")] * 2])
     runs = ["École", "d", "été×x", "lives", "uf"]
     assert_rows(spelling.letter_runs(docs), [*((1, run) for run in runs), *[(None, "no")] * 2])
 
@@ -81,4 +81,5 @@ def test_a_corpus_without_common_words_has_no_variants(spark, rows):
 
 
 def test_the_job_matches_its_sql(spark, data_dir):
-    assert_matches_sql(jobs.spelling_variants(spark, data_dir), data_dir, jobs_sql.SPELLING_VARIANTS)
+    found = jobs.spelling_variants(spark, data_dir)
+    assert_matches_sql(found, data_dir, jobs_sql.SPELLING_VARIANTS)

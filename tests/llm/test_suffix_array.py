@@ -47,7 +47,7 @@ def overlapping_texts(window):
 
     original, common, nearly = prose(chance, 300), letters(window + 40), letters(window - 1)
     texts = [" ".join(edited(chance, original, chance.randint(0, 4))) for _ in range(12)]
-    texts += [letters(n * 3) + shared + letters(n) for n in range(60) for shared in (common, nearly)]
+    texts += [letters(n * 3) + line + letters(n) for n in range(60) for line in (common, nearly)]
     for length in (window - 1, window, window + 1):
         passage = letters(length)
         texts += [passage, f"é{passage}è", f"ĩ{passage}é", passage[: length // 2]]
