@@ -90,8 +90,8 @@ def policy_layer_from_download(
             F.count("*").alias("locations")
         ),
     }
-    published = union_all(rows.select(F.lit(name).alias("layer"), "*") for name, rows in layers.items())
-    return published.where("state_usps IS NOT NULL")
+    named = (rows.select(F.lit(name).alias("layer"), "*") for name, rows in layers.items())
+    return union_all(named).where("state_usps IS NOT NULL")
 
 
 def _newest_release(spark: SparkSession, folder: str) -> str:
@@ -116,10 +116,11 @@ def malformed_filing_records(
     filed = AVAILABILITY.only(*(name for name in AVAILABILITY.columns if name != "source_file"))
     records = screen_csv(spark, tree_dir, filed).withColumnRenamed("file", "source_file")
     good, folder = F.col("verdict") == ACCEPTED, output_folder(spark, output_dir)
+    counts = records.groupBy("source_file", "verdict").agg(F.count("*").alias("records"))
     tables = {
         AVAILABILITY.name: records.where(good).select(*AVAILABILITY.columns),
         "malformed_records": records.where(~good).select("source_file", "record", "verdict"),
-        "record_verdicts": records.groupBy("source_file", "verdict").agg(F.expr("count(*) records")),
+        "record_verdicts": counts,
     }
     writers = [partial(write_parquet, rows, folder, name) for name, rows in tables.items()]
     *_, report = run_together(spark, writers)

@@ -69,8 +69,8 @@ def add_filing(
 ) -> DataFrame:
     """Fold one complete filing, of a period such as 2026-06, into the stored history of offers.
 
-    No earlier filing is needed. Delivering the newest period again changes nothing. A filing without
-    offers would withdraw them all, and is refused unless you ``allow_empty``.
+    No earlier filing is needed. Delivering the newest period again changes nothing. A filing
+    without offers would withdraw them all, and is refused unless you ``allow_empty``.
     """
     history = _open_history(spark, output_dir)
     if _month_number(period) < history.version:

@@ -1,7 +1,6 @@
 """Integrity checks. A failed check is a row of the result; a missing column is an error."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,15 +112,17 @@ def check_map_freshness(
 def check_boundary_rings(spark: SparkSession, outlines_path: str) -> DataFrame:
     """Validate a GeoJSON or Parquet table of outlines: open rings, crossings and stray holes."""
     outlines = read_path(spark, outlines_path, schemas.BOUNDARIES.only("state_usps", "polygons"))
-    return validate_outlines(outlines, ["state_usps"])
+    return validate_outlines(outlines)
 
 
-def validate_outlines(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Check each ring of any table of outlines, and warn of the keys that have a failing one."""
-    rings = materialize(check_rings(outlines, keys))
-    failing = rings.where("NOT passed").select(F.concat_ws(" ", *keys).alias("outline"))
-    if names := named_values(failing, "outline"):
-        log.warning("Invalid rings in %s", names)
+def validate_outlines(outlines: DataFrame) -> DataFrame:
+    """Check each ring of any table of state outlines, and warn of the states with a failing one.
+
+    Its columns other than ``polygons`` name the outline in the result.
+    """
+    rings = materialize(check_rings(outlines, outlines.drop("polygons").columns))
+    if failing := named_values(rings.where("NOT passed")):
+        log.warning("Invalid rings in %s", failing)
     return rings
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandledger import storage
+from bandledger.errors import MissingInputError
 from bandledger.functions.periods import Quarter, quarter_number
 from bandledger.jobs.site import write_feeds
 from bandledger.jobs.speeds import current_releases, index_states
@@ -24,7 +25,7 @@ from bandledger.workspace import empty_frame, materialize, store
 log = logging.getLogger(__name__)
 
 # The summaries of all releases so far. One without any located tile has a row without a state.
-JOURNAL = Table(f"{SPEED_HISTORY.name}.journal", MEASURED_SPEEDS.columns | dict.fromkeys(STAMPS, TEXT))
+JOURNAL = Table("speed_history.journal", MEASURED_SPEEDS.columns | dict.fromkeys(STAMPS, TEXT))
 
 
 def tile_release_corrections(
@@ -47,10 +48,10 @@ def quarterly_site_refresh(
 ) -> DataFrame:
     """Add new tile releases to the stored history, and republish the snapshot and speed feeds.
 
-    Only quarters that ended before ``as_of`` count. Each release is summarised once, and again if it
-    is replaced; its tiles may then be deleted. They are read from ``tiles_dir``, or else like the
-    boundaries from ``data_dir``. Returns the snapshot's rows with their trend, which ends at each
-    network's own newest quarter.
+    Only quarters that ended before ``as_of`` count. Each release is summarised once, and again if
+    it is replaced; its tiles may then be deleted. They are read from ``tiles_dir``, or else like
+    the boundaries from ``data_dir``. Returns the snapshot's rows with their trend, which ends at
+    each network's own newest quarter.
     """
     path = tiles_dir or table_paths(spark, data_dir, SPEED_TILES)[0]
     running = Quarter.of(as_of)
@@ -87,12 +88,19 @@ def _caught_up(
     journal = VersionedTable(spark, storage.join(output_dir, JOURNAL.name), JOURNAL.schema)
     known = union_all([empty_frame(spark, JOURNAL.schema), journal.read()])
     if is_complete(spark, csv_path(output_dir, SPEED_HISTORY)):
-        published = read_published(spark, output_dir, SPEED_HISTORY).select(*MEASURED_SPEEDS.columns)
-        known = materialize(union_all([known, published.join(known, RELEASE, "left_anti")]))
-
-    if journal.parts and storage.exists(spark, tiles_path) and list_files(spark, tiles_path).isEmpty():
+        published = read_published(spark, output_dir, SPEED_HISTORY)
+        older = published.select(*MEASURED_SPEEDS.columns).join(known, RELEASE, "left_anti")
+        known = materialize(union_all([known, older]))
+
+    if not storage.exists(spark, tiles_path):
+        raise MissingInputError(f"There is no {tiles_path}")
+    try:
+        tiles = read_path(spark, tiles_path, SPEED_TILES).where(due)
+    except MissingInputError:
+        if not journal.parts:
+            raise
+        log.info("No tiles are left in %s", tiles_path)
         return known, known
-    tiles = read_path(spark, tiles_path, SPEED_TILES).where(due)
     stamps = releases.compare_releases(tiles, list_files(spark, tiles_path), known, verify)
     new, replaced = (releases.listed(stamps.where(test)) for test in ("is_new", "is_replaced"))
     for kind, found in (("New", new), ("Replaced", replaced)):
@@ -101,7 +109,8 @@ def _caught_up(
     rows = known.drop(*STAMPS)
     if redone := [*new, *replaced]:
         arrived = tiles.where(releases.in_releases(redone))
-        fresh = speeds.summarize_quarters(speeds.locate_tiles(arrived, index_states(spark, data_dir)))
+        located = speeds.locate_tiles(arrived, index_states(spark, data_dir))
+        fresh = speeds.summarize_quarters(located)
         fresh = releases.release_table(spark, redone).join(fresh, RELEASE, "left")
         rows = rows.where(~releases.in_releases(redone)).unionByName(fresh)
     journal.put(journal.version + 1, rows.join(stamps, RELEASE).select(*JOURNAL.columns))

@@ -61,7 +61,7 @@ def stream_reliability(
 
 
 def stored_profiles(spark: SparkSession, stored_dir: str) -> DataFrame:
-    """Give the current profiles that ``stream_reliability`` keeps in a folder, even while it runs."""
+    """Give the profiles that ``stream_reliability`` keeps in a folder, even while it runs."""
     profiles = connections.profile_table(spark, storage.join(stored_dir, "link_profiles"))
     if profiles.version < 0:
         raise MissingInputError(f"No profiles are stored in {stored_dir} yet")

@@ -227,10 +227,10 @@ def awards_from_raw_folder(
     """Publish the subsidy table, awards, comparison and reconciliation from one mixed folder.
 
     ``raw_dir`` holds the projects, their locations and any verification sheets, as CSV files that
-    match the patterns; other files there are ignored. Allocations, legacy awards, filings and prices
-    come from ``data_dir``. If the awards are not fit to publish, an error is logged and only the
-    subsidy table is written. Either way the result has one row per state, to show where each figure
-    comes from.
+    match the patterns; other files there are ignored. Allocations, legacy awards, filings and
+    prices come from ``data_dir``. If the awards are not fit to publish, an error is logged and only
+    the subsidy table is written. Either way the result has one row per state, to show where each
+    figure comes from.
     """
     folder = output_folder(spark, output_dir)
     projects, funded = (

@@ -3,8 +3,8 @@
 A point is inside a region when a path from it to infinity crosses the outline an odd number of
 times. The path used here runs east to the side of the point's cell and then north along that side.
 What it crosses north of the cell is the same for all points of the cell, and is counted once when
-the index is built. A point then only has to be tested against the few edges in its own cell, however
-detailed the outline, and in the interior of a region against none.
+the index is built. A point then only has to be tested against the few edges in its own cell,
+however detailed the outline, and in the interior of a region against none.
 
 Coordinates are planar. Outlines must be valid: closed rings that do not cross within a region.
 """

@@ -42,7 +42,7 @@ class Quadtree:
 
     @classmethod
     def build(cls, edges: DataFrame, keys: Sequence[str], cell_size: float) -> "Quadtree":
-        """Index upward edges (x1, y1, x2, y2), with a tree per key. Other columns stay with them."""
+        """Index upward edges (x1, y1, x2, y2), with a tree per key. Other columns go along."""
         fields = [name for name in edges.columns if name not in keys]
         edges = edges.select(*keys, F.struct(*fields).alias("e"))
         levels = [_measured(_with_interior(_top_entries(edges, keys, cell_size), keys), 0)]
@@ -56,15 +56,15 @@ class Quadtree:
         if len(levels) == 1:
             return cls(levels[0], None, cell_size)
 
-        whole = levels[-1].frame.where("_crowded").groupBy(*keys, "_step", *_PLACE, "_crossings")
-        leaves = [level.frame.where("NOT _crowded") for level in levels]
-        cells = store(union_all([*leaves, whole.agg(F.expr("flatten(collect_list(_edges)) _edges"))]))
+        pages = levels[-1].frame.where("_crowded").groupBy(*keys, "_step", *_PLACE, "_crossings")
+        whole = pages.agg(F.expr("flatten(collect_list(_edges)) AS _edges"))
+        cells = store(union_all([*(level.frame.where("NOT _crowded") for level in levels), whole]))
         tops = (F.expr(f"floor({axis} / pow({SIDE}, _step)) AS {axis}") for axis in _PLACE)
         steps = cells.frame.groupBy(*tops).agg(F.collect_set("_step").alias("_steps"))
         return cls(cells, store(steps.where("array_max(_steps) > 0")), cell_size)
 
     def around(self, points: DataFrame, x: str, y: str, keys: Sequence[str] = ()) -> DataFrame:
-        """Join each point, as ``_x`` and ``_y``, to its cell in every tree or in that of its keys."""
+        """Join each point, as ``_x`` and ``_y``, to its cell in each tree with its keys."""
 
         def place(size: str) -> dict:
             return {axis: F.expr(f"floor({c} / ({size}))") for axis, c in zip(_PLACE, ("_x", "_y"))}
@@ -121,7 +121,7 @@ def _in_column(edges: DataFrame, size: float) -> DataFrame:
 
 
 def _top_entries(edges: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
-    """Each edge in the top cells that it touches. In the lowest, it notes a crossing of the side."""
+    """Each edge in the top cells that it touches. The lowest notes a crossing of the side."""
     columns = F.expr(f"explode(sequence(floor(e.x1 / {size!r}D), floor(e.x2 / {size!r}D)))")
     strips = across_cores(edges.withColumn("_column", columns), *keys, "_column")
     return (

@@ -25,12 +25,13 @@ _RING = ["_outline", *RING]
 def check_rings(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row per ring of a table with ``polygons`` (polygon, ring, vertex, [x, y]), under its keys.
 
-    A ring ``is_open`` if its ends differ. It is then closed, equal neighbouring vertices are merged,
-    and its ``edges`` counted. ``self_crossings`` are the pairs of its edges that are not neighbours
-    and share any point. ``ring_crossings`` are the pairs of one of its edges and one of another ring
-    of the outline that cross within both. It ``is_stray_hole`` if it is a hole with a vertex strictly
-    outside its shell, by the even-odd rule. It has ``passed`` with three edges or more, none of
-    these faults, and no null or infinite coordinate; such vertices are left out of the other tests.
+    A ring ``is_open`` if its ends differ. It is then closed, equal neighbouring vertices are
+    merged, and its ``edges`` counted. ``self_crossings`` are the pairs of its edges that are not
+    neighbours and share any point. ``ring_crossings`` are the pairs of one of its edges and one of
+    another ring of the outline that cross within both. It ``is_stray_hole`` if it is a hole with a
+    vertex strictly outside its shell, by the even-odd rule. It has ``passed`` with three edges or
+    more, none of these faults, and no null or infinite coordinate; such vertices are left out of
+    the other tests.
     """
     rings = materialize(_closed_rings(outlines, keys))
     extent = F.avg(F.expr("greatest(abs(x2 - x1), y2 - y1)"))
@@ -97,14 +98,17 @@ def _crossings(tree: Quadtree) -> DataFrame:
         tree.cells.frame.selectExpr("_outline", "_edges", "explode(_edges) AS a")
         .selectExpr("_outline", "a", "explode(_edges) AS b")
         .where(f"{boxes_meet} AND {a} < {b}")
-        .withColumn("own", F.expr("a.polygon_index = b.polygon_index AND a.ring_index = b.ring_index"))
+        .withColumn("own", F.expr(" AND ".join(f"a.{index} = b.{index}" for index in RING)))
         .withColumn("sides", F.expr(f"greatest({sides('a', 'b')}, {sides('b', 'a')})"))
         .where(f"if(own, sides <= 0 AND {apart}, sides < 0)")
         .selectExpr("_outline", "own", f"array({a}, {b}) AS pair")
         .distinct()
         .selectExpr("_outline", "own", "inline(pair)")
         .groupBy(*_RING)
-        .agg(F.expr("count_if(own) div 2 self_crossings"), F.expr("count_if(NOT own) ring_crossings"))
+        .agg(
+            F.expr("count_if(own) div 2 AS self_crossings"),
+            F.expr("count_if(NOT own) AS ring_crossings"),
+        )
     )
 
 
@@ -112,6 +116,7 @@ def _stray_holes(rings: DataFrame, shells: Quadtree) -> DataFrame:
     """Per hole, whether it has more vertices than lie in or on its shell."""
     holes = rings.where("ring_index > 0").selectExpr(*_RING, "explode(ring) AS vertex")
     vertices = holes.selectExpr(*_RING, "vertex[0] AS x", "vertex[1] AS y")
-    covered = shells.around(vertices, "x", "y", _RING[:2]).where(f"({CROSSINGS} % 2 = 0) IS NOT TRUE")
+    placed = shells.around(vertices, "x", "y", _RING[:2])
+    covered = placed.where(f"({CROSSINGS} % 2 = 0) IS NOT TRUE")
     balance = vertices.selectExpr(*_RING, "1 AS n").union(covered.selectExpr(*_RING, "-1"))
     return balance.groupBy(*_RING).agg((F.sum("n") > 0).alias("is_stray_hole"))

@@ -97,8 +97,9 @@ def filed_share(tables: Mapping[str, DataFrame], availability: DataFrame) -> Dat
         "unfiled_rows": f"sum(if({unfiled}, count, 0))",
         "unfiled_locations": f"count_if({unfiled})",
     }
+    key = ["location_id"]
     return union_all(
-        flag_matches(rows.groupBy("location_id").count(), availability, ["location_id"], "filed").agg(
+        flag_matches(rows.groupBy(*key).count(), availability, key, "filed").agg(
             F.lit(name).alias("table_name"),
             *(F.expr(f"coalesce({sql}, 0) AS {measure}") for measure, sql in measures.items()),
         )

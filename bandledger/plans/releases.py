@@ -63,7 +63,9 @@ def lacking(wanted: DataFrame, present: DataFrame) -> list[Release]:
     return listed(releases_of(wanted).join(releases_of(present), RELEASE, "left_anti"))
 
 
-def compare_releases(tiles: DataFrame, files: DataFrame, known: DataFrame, verify: bool) -> DataFrame:
+def compare_releases(
+    tiles: DataFrame, files: DataFrame, known: DataFrame, verify: bool
+) -> DataFrame:
     """Each release of the tiles or ``known``: its ``STAMPS``, ``is_new`` and ``is_replaced``.
 
     ``files`` lists what the tiles are read from. Unless asked to ``verify`` all, only the releases

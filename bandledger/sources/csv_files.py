@@ -75,7 +75,7 @@ def read_csv(
     return rows.select(*table.columns)
 
 
-def screen_csv(spark: SparkSession, root: str, table: Table, pattern: str = CSV_PATTERN) -> DataFrame:
+def screen_csv(spark: SparkSession, root: str, table: Table) -> DataFrame:
     """Read like :func:`read_csv`, but give each record a ``verdict`` instead of stopping at one.
 
     The verdict is the first that applies of ``unclosed_quote``, ``too_few_fields`` and
@@ -86,7 +86,7 @@ def screen_csv(spark: SparkSession, root: str, table: Table, pattern: str = CSV_
     below = f"substring_index(_file, '/', least({depth} + 1 - size(split(_file, '/')), -1))"
     columns, defaults = {**table.columns, "_name": TEXT}, {**table.defaults, "_name": below}
     named = replace(table, columns=columns, defaults=defaults, row_number=None)
-    rows, _ = _parse(_ranges(find_files(spark, root, named, True, pattern), named), named, True)
+    rows, _ = _parse(_ranges(find_files(spark, root, named), named), named, explain=True)
     described = ("_name AS file", "_verdict AS verdict", "_record AS record")
     return rows.selectExpr(*table.columns, *described)
 
@@ -187,9 +187,10 @@ def _parse(ranges: Stored, table: Table, explain: bool) -> tuple[DataFrame, int]
 
 
 def _true_states(reports: DataFrame) -> DataFrame:
-    """Add whether each range begins ``inside`` quotes: by the flips since the state last settled."""
+    """Add whether each range begins ``inside`` quotes: by the flips since that last settled."""
     earlier = Window.partitionBy("uri").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.coalesce(F.sum(F.expr("int(exited <> (entered AND NOT settled))")).over(earlier), F.lit(0))
+    flip = F.expr("int(exited <> (entered AND NOT settled))")
+    flips = F.coalesce(F.sum(flip).over(earlier), F.lit(0))
     void = F.coalesce(F.max(F.expr("if(settled, flips, NULL)")).over(earlier), F.lit(0))
     return reports.withColumn("flips", flips).withColumn("inside", (F.col("flips") - void) % 2 == 1)
 
@@ -231,7 +232,7 @@ def _blocks_of_range(entry: dict, report: dict) -> Iterator[bytes]:
 def _numbered(rows: DataFrame, number: str) -> DataFrame:
     """Number the rows 1, 2, 3 over all files."""
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
-    counts = rows.groupBy("_range").count()
-    shifts = counts.select("_range", (F.sum("count").over(earlier) - F.col("count")).alias("_shift"))
+    shift = F.sum("count").over(earlier) - F.col("count")
+    shifts = rows.groupBy("_range").count().select("_range", shift.alias("_shift"))
     shifted = lookup_join(rows, store(shifts), ["_range"])
     return shifted.withColumn(number, F.expr("_shift + _line + 1"))

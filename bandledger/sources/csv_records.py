@@ -113,7 +113,7 @@ class RecordCutter:
 
 
 def line_chunks(file: BinaryIO, step: int, limit: float = float("inf")) -> Iterator[bytes]:
-    """Up to ``limit`` bytes from a file's position on, in chunks that end with a line or the last."""
+    """Up to ``limit`` bytes from a file's position on, in chunks of whole lines."""
     rest = []
     while limit > 0 and (data := file.read(min(step, limit))):
         limit -= len(data)

@@ -1,9 +1,9 @@
 """Exact medians of series that keep growing, at a cost that follows the batch.
 
 An exact median needs every value, but rarely looks at most of them. As in the method of Munro and
-Paterson (1980), each series keeps a *band*: the counts of the values nearest its median, between two
-buckets that only count what lies below and above. New values are counted into those, and the counts
-locate the median.
+Paterson (1980), each series keeps a *band*: the counts of the values nearest its median, between
+two buckets that only count what lies below and above. New values are counted into those, and the
+counts locate the median.
 
 Each batch is also added to a log, which is never rewritten. Only a median that drifts into an outer
 bucket needs the whole log. All bands that are then half used up are centred again by the same scan,
@@ -104,7 +104,7 @@ class RunningMedians:
 
 
 def _bucketed(tallies: DataFrame, bounds: Stored, keys: Sequence[str]) -> DataFrame:
-    """Move the values beyond a series' ``low`` and ``high``, if it has them, to the outer buckets."""
+    """Move the values beyond a series' ``low`` and ``high``, if any, to the outer buckets."""
     return lookup_join(tallies, bounds, keys, "left").selectExpr(
         *keys,
         "greatest(least(value, high), low) AS value",

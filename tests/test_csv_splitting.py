@@ -50,7 +50,8 @@ def tangled_notes(count: int) -> list[str]:
 @given(ANY_TEXT, st.integers(1, 9))
 def test_any_text_in_any_chunks_gives_the_standard_reader_s_records(text, step):
     cutter, table = RecordCutter(), Table("pairs", {"a": TEXT, "b": TEXT})
-    blocks = [*cutter.blocks(line_chunks(io.BytesIO(text.encode()), step)), bytes(cutter.open_record)]
+    chunks = line_chunks(io.BytesIO(text.encode()), step)
+    blocks = [*cutter.blocks(chunks), bytes(cutter.open_record)]
     rows = [row for b in blocks for row in csv_fields.split_fields(b, "ab", table, {}).to_pylist()]
     expected = standard_rows(text)
     assert len(rows) == len(expected)

@@ -89,10 +89,9 @@ def test_a_detailed_coast_has_few_edges_in_any_cell(spark):
 @pytest.mark.parametrize("count", [1, 8, 9, 3000])
 def test_the_box_tree_finds_exactly_the_overlapping_boxes(count):
     chance = np.random.default_rng(count)
-    boxes, queries = (
-        np.hstack([corners := chance.integers(0, 60, (n, 2)), corners + chance.integers(0, 4, (n, 2))])
-        for n in (count, 1500)
-    )
+    corners = chance.integers(0, 60, (count + 1500, 2))
+    drawn = np.hstack([corners, corners + chance.integers(0, 4, corners.shape)])
+    boxes, queries = drawn[:count], drawn[count:]
     for query, found in zip(queries, BoxTree(boxes).overlapping(queries), strict=True):
         meeting = ((boxes[:, :2] <= query[2:]) & (boxes[:, 2:] >= query[:2])).all(axis=1)
         assert sorted(found) == np.flatnonzero(meeting).tolist()

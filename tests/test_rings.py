@@ -50,7 +50,8 @@ def scribbles(count: int, vertices: int, grid: int) -> list[tuple]:
     chance = random.Random(count)
 
     def ring():
-        points = [[chance.randrange(grid) / 2 for _ in "xy"] for _ in range(chance.randint(3, vertices))]
+        length = chance.randint(3, vertices)
+        points = [[chance.randrange(grid) / 2 for _ in "xy"] for _ in range(length)]
         return points + points[: chance.randint(0, 1)]
 
     def polygon():
@@ -59,6 +60,11 @@ def scribbles(count: int, vertices: int, grid: int) -> list[tuple]:
     return [(str(n), [polygon() for _ in range(chance.randint(1, 2))]) for n in range(count)]
 
 
+def checked(spark, outlines):
+    rows = table_of(spark, BOUNDARIES, "state_usps polygons", *outlines)
+    return check_rings(rows, ["state_usps"])
+
+
 def test_scribbles_match_brute_force_and_the_sql(spark, tmp_path, caplog):
     outlines = scribbles(150, 7, 6)
     write_table(tmp_path, BOUNDARIES, records("state_usps polygons", *outlines))
@@ -72,7 +78,7 @@ def test_crowded_cells_lose_no_pair_even_where_edges_never_part(spark, monkeypat
     monkeypatch.setattr(quadtree, "CELL_EDGES", 6)
     monkeypatch.setattr(quadtree, "MOST_STEPS", 3)
     outlines = [*scribbles(4, 40, 50), ("back and forth", [[[[0, 0], [9, 3]] * 10]])]
-    rings = check_rings(table_of(spark, BOUNDARIES, "state_usps polygons", *outlines), ["state_usps"])
+    rings = checked(spark, outlines)
     assert_rows(rings, [row for outline in outlines for row in brute_force(*outline)])
     assert "lie too close" in caplog.text
 
@@ -83,8 +89,9 @@ def test_each_fault_by_hand_in_degrees_or_metres(spark, unit):
         return box(*(unit * edge for edge in (low, low, high, high)))
 
     a, b, c, d, _ = square(0, 4)
+    touching, unusable = [a, [unit, unit * 2], [unit * 2, unit], a], [[None, 1], [float("nan"), 1]]
     cases = {
-        "sound": ([[square(0, 4), [a, [unit, unit * 2], [unit * 2, unit], a]]], (False, 3, 0, 0, False, True)),
+        "sound": ([[square(0, 4), touching]], (False, 3, 0, 0, False, True)),
         "stutter": ([[[a, a, b, b, c, a, a]]], (False, 3, 0, 0, False, True)),
         "open": ([[[a, b, c, d]]], (True, 4, 0, 0, False, False)),
         "bow tie": ([[[a, c, b, d, a]]], (False, 4, 1, 0, False, False)),
@@ -93,10 +100,10 @@ def test_each_fault_by_hand_in_degrees_or_metres(spark, unit):
         "point": ([[[a]]], (False, 0, 0, 0, False, False)),
         "empty": ([[[]]], (False, 0, 0, 0, False, False)),
         "null ring": ([[None]], (False, 0, 0, 0, False, False)),
-        "null vertex": ([[[a, b, [None, 1], [float("nan"), 1], c, a]]], (False, 3, 0, 0, False, False)),
+        "null vertex": ([[[a, b, *unusable, c, a]]], (False, 3, 0, 0, False, False)),
     }
     outlines = [(name, polygons) for name, (polygons, _) in cases.items()] + [("none", None)]
-    rings = check_rings(table_of(spark, BOUNDARIES, "state_usps polygons", *outlines), ["state_usps"])
+    rings = checked(spark, outlines)
     last_rings = {row[0]: row[3:] for row in sorted(rings.collect())}
     assert last_rings == {name: expected for name, (_, expected) in cases.items()}
 

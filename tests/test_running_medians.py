@@ -52,7 +52,7 @@ def test_a_hot_series_is_narrowed_before_any_task_sorts_it(spark, out, monkeypat
     monkeypatch.setattr(medians, "BAND_VALUES", 3)
     monkeypatch.setattr(quantiles, "GROUP_ROWS", 50)
     chance = random.Random(6)
-    hot = [[("hot", chance.gauss(mean, 9)) for _ in range(300)] + [("cold", mean)] for mean in (0, 40)]
+    hot = [[("hot", chance.gauss(mid, 9)) for _ in range(300)] + [("cold", mid)] for mid in (0, 40)]
     follow(spark, out, hot)
     assert VersionedTable(spark, f"{out}/bands").read().where("size(band) > 9").isEmpty()
 
