@@ -132,12 +132,17 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_interactions(
-    spark: SparkSession, data_dir: str, audit_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    audit_dir: str | None = None,
+    batches: int = 3,
+    expected_docs: int | None = None,
 ) -> DataFrame:
     """Show what each of five filters removes per language, in all 120 orders of applying them.
 
     The documents' files are streamed in about so many ``batches``. With an ``audit_dir``, a later
-    run reads only the files that were added since.
+    run reads only the files that were added since. If the corpus is to grow manyfold, tell the
+    first run the ``expected_docs``.
     """
     docs = read_corpus(spark, data_dir)
     per_batch = max(-(-len(docs.inputFiles()) // batches), 1)
@@ -150,7 +155,7 @@ def filter_interactions(
         read_corpus(spark, data_dir, "labels"),
         filters,
         audit_dir or workspace.scratch_path(spark, "audit"),
-        expected_docs=docs.count(),
+        expected_docs or docs.count(),
     )
     return filter_audit.order_report(counters, filters)
 
