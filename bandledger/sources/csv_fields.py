@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bandledger.sources.csv_records import Quoting, first_record
+from bandledger.sources.csv_records import Quoting, ending, first_record
 from bandledger.sources.schemas import DOUBLE, TEXT, Table
 
 ACCEPTED = "accepted"
@@ -54,12 +54,18 @@ def split_fields(
     ``_fault`` has no fields. To ``explain`` is to add each ``_record`` itself and the ``_places``
     of the columns in the file.
     """
-    records, places = _records(block), {name: names.index(name) for name in names}
+    places = {name: names.index(name) for name in names}
     wanted = [places[name] for name in table.columns if name in places] or [0]
-    fields, faults = _fields(records, len(names), wanted)
+    # Unless something is amiss, Arrow can find the records itself.
+    plain = not explain and len(names) > 1 and not ending(block)[1]
+    if plain and (fields := _parsed(block, len(names), wanted)) is not None:
+        faults = pa.nulls(len(fields), pa.string())
+    else:
+        records = _records(block)
+        fields, faults = _fields(records, len(names), wanted)
 
     def constant(value: object, kind: pa.DataType) -> pa.Array:
-        return pa.repeat(pa.scalar(value, kind), len(records))
+        return pa.repeat(pa.scalar(value, kind), len(faults))
 
     def text_of(name: str) -> pa.Array:
         if name in places:
@@ -123,7 +129,7 @@ def _records(block: bytes) -> pa.BinaryArray:
 def _fields(records: pa.BinaryArray, width: int, wanted: list[int]) -> tuple[pa.Table, pa.Array]:
     """Some fields of each record, by their places, and each record's fault if it has one."""
     unclosed = len(records) > 0 and Quoting(records[-1].as_py()).ends_inside()
-    if not unclosed and (fields := _parsed(records, width, wanted)) is not None:
+    if not unclosed and (fields := _parsed(_joined(records), width, wanted)) is not None:
         return fields, pa.nulls(len(records), pa.string())
 
     ends = np.cumsum(pc.binary_length(records).to_numpy())
@@ -132,14 +138,14 @@ def _fields(records: pa.BinaryArray, width: int, wanted: list[int]) -> tuple[pa.
     if unclosed:
         faults[-1], sound[-1] = 2, False
     rows = pa.array(np.cumsum(sound) - 1, mask=~sound)
-    fields = _parsed(records.filter(sound), width, wanted).take(rows)
+    fields = _parsed(_joined(records.filter(sound)), width, wanted).take(rows)
     return fields, pa.array(SHAPE_FAULTS).take(pa.array(faults, mask=sound))
 
 
-def _parsed(records: pa.BinaryArray, width: int, wanted: list[int]) -> pa.Table | None:
+def _parsed(records: bytes, width: int, wanted: list[int]) -> pa.Table | None:
     """None if a record has another number of fields."""
     # Without the empty line, Arrow would drop a byte order mark that is part of the first value.
-    text = b"\n" + _joined(records)
+    text = b"\n" + records
     names = list(map(str, range(width)))
     reading = arrow_csv.ReadOptions(use_threads=False, block_size=len(text) + 1, column_names=names)
     conversion = arrow_csv.ConvertOptions(

@@ -69,6 +69,20 @@ class Quoting:
         return np.append(inside, (numbers - last_settled) % 2 == 1)
 
 
+def ending(chunk: bytes, inside: bool = False) -> tuple[int, bool, bool]:
+    """Where a chunk's last record ends or 0, whether the chunk ends in quotes, and if it settles.
+
+    Mostly its last few lines settle the state by themselves, and the rest need not be looked at.
+    """
+    start = chunk.rfind(b"\n", 0, max(len(chunk) - GLANCE_BYTES, 0)) + 1
+    quoting = Quoting(chunk[start:])
+    one, other = (quoting.record_ends(state)[-1:].tolist() for state in (False, True))
+    if not one or one != other:
+        start, quoting = 0, Quoting(chunk)
+    last = start + int(quoting.record_ends(inside).max(initial=0))
+    return last, quoting.ends_inside(inside), quoting.settles()
+
+
 class RecordCutter:
     """Turns consecutive lines into blocks of whole records, following the state of quoting.
 
@@ -84,15 +98,15 @@ class RecordCutter:
     def blocks(self, chunks: Iterable[bytes]) -> Iterator[bytes]:
         """The records that end within the chunks. Any rest stays in ``open_record``."""
         for chunk in chunks:
-            quoting = Quoting(chunk)
             if self.entered is None:
-                self.entered = self.inside = quoting.seems_to_begin_inside()
-            ends, foreign = quoting.record_ends(self.inside), self.inside and not self.open_record
-            self.inside = quoting.ends_inside(self.inside)
-            self.settled |= quoting.settles()
-            if len(ends):
-                block = bytes(self.open_record) + chunk[ends[0] if foreign else 0 : ends[-1]]
-                self.open_record = bytearray(chunk[ends[-1] :])
+                self.entered = self.inside = Quoting(chunk).seems_to_begin_inside()
+            foreign = self.inside and not self.open_record
+            last, self.inside, settles = ending(chunk, self.inside)
+            self.settled |= settles
+            if last:
+                first = Quoting(chunk).record_ends(inside=True)[0] if foreign else 0
+                block = bytes(self.open_record) + chunk[first:last]
+                self.open_record = bytearray(chunk[last:])
                 yield block
             elif not foreign:
                 self._hold(chunk)

@@ -5,6 +5,7 @@ import io
 import random
 import re
 import zipfile
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -47,11 +48,12 @@ def tangled_notes(count: int) -> list[str]:
 
 
 @settings(deadline=None, database=None, max_examples=1000)
-@given(ANY_TEXT, st.integers(1, 9))
+@given(ANY_TEXT, st.integers(1, 30))
 def test_any_text_in_any_chunks_gives_the_standard_reader_s_records(text, step):
     cutter, table = RecordCutter(), Table("pairs", {"a": TEXT, "b": TEXT})
     chunks = line_chunks(io.BytesIO(text.encode()), step)
-    blocks = [*cutter.blocks(chunks), bytes(cutter.open_record)]
+    with patch.object(csv_records, "GLANCE_BYTES", 6):
+        blocks = [*cutter.blocks(chunks), bytes(cutter.open_record)]
     rows = [row for b in blocks for row in csv_fields.split_fields(b, "ab", table, {}).to_pylist()]
     expected = standard_rows(text)
     assert len(rows) == len(expected)
