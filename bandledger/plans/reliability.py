@@ -59,9 +59,8 @@ def profile_links(samples: DataFrame) -> DataFrame:
 
 
 def measured_values(samples: DataFrame) -> DataFrame:
-    """A row of connection, ``metric`` (its place in ``METRICS``) and ``value`` per measurement."""
-    values = F.posexplode(F.array(*METRICS)).alias("metric", "value")
-    return samples.select(LINK, values).where("value IS NOT NULL")
+    """A row of connection, ``metric`` (its place in ``METRICS``) and ``value``, even a null."""
+    return samples.select(LINK, F.posexplode(F.array(*METRICS)).alias("metric", "value"))
 
 
 def with_medians(measures: DataFrame, medians: DataFrame) -> DataFrame:

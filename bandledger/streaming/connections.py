@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bandledger.errors import MissingInputError
 from bandledger.functions.periods import epoch_day
@@ -125,7 +126,7 @@ def track_profiles(
     """
     spark, readings = samples.sparkSession, _checked(samples)
     profiles = profile_table(spark, folder)
-    medians = RunningMedians(spark, state_folder, [LINK, "metric"])
+    medians = RunningMedians(spark, state_folder, StructType.fromDDL(f"{LINK} string, metric int"))
     if profiles.version >= 0 and not medians.has_batch(profiles.version):
         raise MissingInputError(f"The state of {folder} is not in {state_folder}")
 

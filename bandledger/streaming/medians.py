@@ -13,32 +13,46 @@ so the next such scan is many readings away.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bandledger import storage
 from bandledger.operators import quantiles
-from bandledger.operators.joins import lookup_join
+from bandledger.operators.joins import across_cores, lookup_join, union_all
 from bandledger.sinks.files import is_complete
-from bandledger.sinks.versioned import VersionedTable
+from bandledger.streaming.merging import KeyedTable
 from bandledger.workspace import Stored, store
 
 log = logging.getLogger(__name__)
 
-# How many distinct values a band holds on each side of its median.
+# How many distinct values a band holds on each side of its median, at least. A median wanders by
+# about the square root of the count, so a long series gets twice that.
 BAND_VALUES = 64
 # The stored bands catch up with the log once they lag by their own size, or by this many batches.
 LAGGING_BATCHES = 32
+# A log of at most this many times what is new is cheaper to read whole than to follow.
+SHORT_HISTORY = 4
+
+# See :func:`_centred`.
+_BAND = """total long, median double, width long, margin long, low double, high double,
+    band array<struct<value: double, times: long, side: int>>"""
+_USED_UP = "median IS NULL OR 2 * margin < width"
 
 
 class RunningMedians:
-    """The stored state behind the medians of the series that some non-null ``keys`` name."""
+    """The stored state behind the medians of the series that some non-null ``keys`` name.
+
+    Each stored band has counted the log ``through`` some batch, and all have through ``_settled``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
-        self._spark, self._keys = spark, list(keys)
-        self._log = storage.join(folder, "values")
-        self._bands = VersionedTable(spark, storage.join(folder, "bands"))
+    def __init__(self, spark: SparkSession, folder: str, keys: T.StructType):
+        self._spark, self._keys, self._log = spark, keys.names, storage.join(folder, "values")
+        self._tallies = T.StructType(list(keys)).add("value", "double").add("times", "long")
+        schema = T.StructType.fromDDL(f"{keys.toDDL()}, {_BAND}, through long, settled long")
+        self._bands = KeyedTable(spark, storage.join(folder, "bands"), schema, self._keys)
+        self._settled, self._widths, self._counted = -1, 0, 0
+        self._take_stock()
 
     def has_batch(self, number: int) -> bool:
         """Whether a batch has been logged."""
@@ -47,65 +61,77 @@ class RunningMedians:
     def add(self, number: int, values: DataFrame) -> DataFrame:
         """Take in a batch of keys and ``value``, and give the ``median`` of at least its series.
 
-        Batches are numbered from 0 without gaps. The newest may be given again, and counts once.
+        A null value does not count, but still asks for its series. Batches are numbered from 0
+        without gaps. The newest may be given again, and counts once.
         """
-        tallies = values.groupBy(*self._keys, "value").agg(F.count("*").alias("times"))
+        keys, lagging = self._keys, range(self._settled + 1, number + 1)
         if not self.has_batch(number):
-            tallies.write.parquet(self._batch_path(number), mode="overwrite")
-        if number > self._bands.version:
-            lagging = range(self._bands.version + 1, number + 1)
-            recent = self._read(tallies.schema, *map(self._batch_path, lagging))
-            most_values = recent.count()
-            bands = _centred(self._with_bands(recent), self._keys, most_values)
-            if len(lagging) < LAGGING_BATCHES and most_values < self._stored_values():
-                medians = store(bands.select(*self._keys, "median"), located=F.count("median"))
-                if medians.measures["located"] == medians.rows:
-                    return medians.frame
-            self._save(number, self._repaired(bands, tallies.schema))
-        return self._bands.read().select(*self._keys, "median")
+            counts = values.where("value IS NOT NULL").groupBy(*keys, "value").count()
+            counts.toDF(*self._tallies.names).write.parquet(self._batch_path(number), "overwrite")
+        unsaved = self._advance(lagging) if lagging else None
+        asked = self._bands.read().join(values.select(*keys).distinct(), keys, "left_semi")
+        if unsaved:
+            asked = union_all([unsaved, asked.join(unsaved, keys, "left_anti")])
+        return asked.select(*keys, "median")
+
+    def _advance(self, lagging: range) -> DataFrame | None:
+        """Count some batches into the bands. Gives their series' medians, unless it saves all."""
+        number, recent = lagging[-1], self._read(*map(self._batch_path, lagging))
+        count = recent.count()
+        if self._counted <= SHORT_HISTORY * count:
+            bands = _centred(self._read(self._log), self._keys, self._counted + count)
+            return self._save(number, bands, None, settled=number)
+
+        bands = _centred(self._with_bands(recent), self._keys, count)
+        catching_up = len(lagging) >= LAGGING_BATCHES or count >= self._widths
+        found = store(bands if catching_up else bands.drop("band"), located=F.count("median"))
+        current = found.frame
+        if found.measures["located"] < found.rows:
+            repaired = self._centred_again(current.where(_USED_UP))
+            current = union_all([current.where(f"NOT ({_USED_UP})"), repaired.frame])
+            if not catching_up:
+                self._save(number, repaired.frame, repaired.rows, self._settled)
+        return self._save(number, current, found.rows, settled=number) if catching_up else current
 
     def _batch_path(self, number: int) -> str:
         return storage.join(self._log, f"batch={number}")
 
-    def _read(self, schema: T.StructType, *paths: str) -> DataFrame:
-        """Logged tallies. Their ``side`` is 0, where that of an outer bucket is -1 or 1."""
-        logged = self._spark.read.schema(schema).parquet(*paths)
-        return logged.selectExpr(*schema.names, "0 AS side")
-
-    def _stored_values(self) -> int:
-        return BAND_VALUES * self._bands.read().count() if self._bands.parts else 0
+    def _read(self, *paths: str) -> DataFrame:
+        """Logged tallies with their ``batch``, and a ``side`` of 0. Outer buckets have -1 or 1."""
+        logged = self._spark.read.schema(self._tallies).option("basePath", self._log)
+        return logged.parquet(*paths).withColumn("side", F.lit(0))
 
     def _with_bands(self, recent: DataFrame) -> DataFrame:
-        """Recent tallies, along with the stored bands of their series."""
-        if not self._bands.parts:
-            return recent
+        """The stored bands of the series with recent tallies, and the tallies that they lack."""
         bands, keys = self._bands.read(), self._keys
         touched = bands.join(recent.select(*keys).distinct(), keys, "left_semi")
-        bounds = store(touched.select(*keys, "low", "high"))
+        bounds = store(touched.select(*keys, "low", "high", "through"))
         held = lookup_join(bands, bounds, keys, "left_semi").select(*keys, F.inline("band"))
-        return _bucketed(recent, bounds, keys).unionByName(held)
-
-    def _repaired(self, bands: DataFrame, schema: T.StructType) -> DataFrame:
-        """The same bands. If one has lost its median, those near an edge come from the log."""
-        stored = store(bands, located=F.count("median"))
-        if stored.measures["located"] == stored.rows:
-            return stored.frame
-        used_up = F.expr(f"median IS NULL OR margin < {BAND_VALUES // 2}")
-        stale = store(stored.frame.where(used_up).select(*self._keys, "total"), most=F.max("total"))
+        uncounted = lookup_join(recent, bounds, keys, "left").where("batch > coalesce(through, -1)")
+        return _bucketed(uncounted, keys).unionByName(held)
+
+    def _centred_again(self, bands: DataFrame) -> Stored:
+        stale = store(bands.select(*self._keys, "total"), most=F.max("total"))
         log.info("Reading the whole log to centre %d series again", stale.rows)
-        history = lookup_join(self._read(schema, self._log), stale, self._keys, "left_semi")
-        fresh = _centred(history, self._keys, stale.measures["most"])
-        return stored.frame.where(~used_up).unionByName(fresh)
+        history = lookup_join(self._read(self._log), stale, self._keys, "left_semi")
+        return store(_centred(history, self._keys, stale.measures["most"]))
 
-    def _save(self, number: int, bands: DataFrame) -> None:
-        if self._bands.parts:
-            bands = bands.unionByName(self._bands.read().join(bands, self._keys, "left_anti"))
-        self._bands.put(number, bands)
+    def _save(self, number: int, bands: DataFrame, count: int | None, settled: int) -> None:
+        if number > self._bands.version:
+            dated = bands.selectExpr("*", f"{number}L AS through", f"{settled}L AS settled")
+            self._bands.upsert(number, dated, count)
+            self._take_stock()
+
+    def _take_stock(self) -> None:
+        if self._bands.version >= 0:
+            stock = ("nvl(max(settled), -1)", "nvl(sum(width), 0)", "nvl(sum(total), 0)")
+            totals = self._bands.read().selectExpr(*stock)
+            self._settled, self._widths, self._counted = totals.first()
 
 
-def _bucketed(tallies: DataFrame, bounds: Stored, keys: Sequence[str]) -> DataFrame:
-    """Move the values beyond a series' ``low`` and ``high``, if any, to the outer buckets."""
-    return lookup_join(tallies, bounds, keys, "left").selectExpr(
+def _bucketed(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Move the values beyond their ``low`` and ``high``, if any, to the outer buckets."""
+    return tallies.selectExpr(
         *keys,
         "greatest(least(value, high), low) AS value",
         "times",
@@ -117,26 +143,24 @@ def _merged(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tallies.groupBy(*keys, "side", "value").agg(F.sum("times").alias("times"))
 
 
+def _width(total: Column | str) -> Column:
+    most = F.lit(quantiles.GROUP_ROWS // 4)
+    return F.least(F.greatest(F.ceil(2 * F.sqrt(total)), F.lit(BAND_VALUES)), most)
+
+
 def _narrowed(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut down the series that have too many values for a task. Histograms find their middles."""
+    """Cut down the series that have too many values for a task. Histograms find their bands."""
     sizes = tallies.groupBy(*keys).count()
     crowded = store(sizes.where(F.col("count") > quantiles.GROUP_ROWS).select(*keys))
     if not crowded.rows:
         return tallies
     many = store(lookup_join(tallies, crowded, keys, "left_semi")).frame
-    weighted = many.withColumnRenamed("times", "weight")
-    middles = quantiles.values_at_ranks(weighted, keys, {"middle": quantiles.MIDDLE_RANKS["lower"]})
-    # Spark applies a limit on a rank within each task, before the shuffle.
-    outward = Window.partitionBy(*keys, "upper").orderBy(F.expr("if(upper, value, -value)"))
-    bounds = (
-        lookup_join(many, store(middles), keys)
-        .withColumn("upper", F.expr("value > middle"))
-        .withColumn("rank", F.row_number().over(outward))
-        .where(F.col("rank") <= BAND_VALUES + 1)
-        .groupBy(*keys)
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
-    )
-    return _merged(_bucketed(tallies, store(bounds), keys), keys)
+    ends = {
+        "low": lambda total: F.shiftright(total, 1) - _width(total),
+        "high": lambda total: F.shiftright(total, 1) + _width(total) + 1,
+    }
+    bounds = quantiles.values_at_ranks(many.withColumnRenamed("times", "weight"), keys, ends)
+    return _merged(_bucketed(lookup_join(tallies, store(bounds), keys, "left"), keys), keys)
 
 
 def _centred(tallies: DataFrame, keys: Sequence[str], most_values: int) -> DataFrame:
@@ -145,9 +169,9 @@ def _centred(tallies: DataFrame, keys: Sequence[str], most_values: int) -> DataF
     ``low`` and ``high`` are the band's ends, null where nothing lies beyond, and ``margin`` is how
     many values the median is from the nearer one.
     """
-    tallies = _merged(tallies, keys)
     if most_values > quantiles.GROUP_ROWS:
         tallies = _narrowed(tallies, keys)
+    tallies = _merged(across_cores(tallies, *keys), keys)
 
     series = Window.partitionBy(*keys)
     rising = series.orderBy("side", "value").rowsBetween(Window.unboundedPreceding, 0)
@@ -159,19 +183,18 @@ def _centred(tallies: DataFrame, keys: Sequence[str], most_values: int) -> DataF
         }
     )
     centre = F.min(F.expr("if(2 * up_to >= total, place, NULL)")).over(series)
-    placed = ranked.withColumn("offset", F.col("place") - centre).withColumn(
-        "side", F.expr(f"if(abs(offset) > {BAND_VALUES}, int(sign(offset)), side)")
-    )
+    spaced = ranked.withColumns({"offset": F.col("place") - centre, "width": _width("total")})
+    placed = spaced.withColumn("side", F.expr("if(abs(offset) > width, int(sign(offset)), side)"))
 
     def value_at(rank: str) -> str:
         return f"max(value) FILTER (WHERE side = 0 AND up_to - times < {rank} AND {rank} <= up_to)"
 
-    described = placed.groupBy(*keys, "total").agg(
+    described = placed.groupBy(*keys, "total", "width").agg(
         F.expr(f"({value_at('(total + 1) div 2')} + {value_at('total div 2 + 1')}) / 2 AS median"),
         F.expr("sort_array(collect_list(if(side = 0, struct(value, times, side), NULL))) AS near"),
         F.expr("sum(times) FILTER (WHERE side < 0) AS below"),
         F.expr("sum(times) FILTER (WHERE side > 0) AS above"),
-        F.expr(f"min(if(side = 0, {BAND_VALUES}, abs(offset))) AS margin"),
+        F.expr("min(if(side = 0, width, abs(offset))) AS margin"),
     )
     ends = {"low": "if(below > 0, array_min(near).value, NULL)"}
     ends["high"] = "if(above > 0, array_max(near).value, NULL)"
@@ -179,4 +202,4 @@ def _centred(tallies: DataFrame, keys: Sequence[str], most_values: int) -> DataF
         struct(high AS value, above AS times, 1 AS side))"""
     band = f"concat(near, filter({outer}, bucket -> bucket.times > 0)) AS band"
     bounded = described.withColumns({name: F.expr(end) for name, end in ends.items()})
-    return bounded.selectExpr(*keys, "total", "median", "margin", *ends, band)
+    return bounded.selectExpr(*keys, "total", "median", "width", "margin", *ends, band)

@@ -129,18 +129,21 @@ class KeyedTable:
         rows = self._table.read() if whole else self._with(self._table.read([self._CHANGES]))
         return rows.select(*self._columns)
 
-    def upsert(self, number: int, rows: DataFrame, count: int) -> None:
-        """Commit a batch's ``count`` rows in place of any with the same keys."""
+    def upsert(self, number: int, rows: DataFrame, count: int | None) -> None:
+        """Commit ``count`` rows in place of any with the same keys, or without a count, of all."""
         rows = rows.withColumn("_batch", F.lit(number).cast("long"))
-        if 2 * (count + self._count(self._CHANGES)) < self._count(WHOLE):
-            self._table.append(number, rows, F.lit(self._CHANGES))
-        else:
-            merged = self._with(self._table.read([self._CHANGES]).unionByName(rows))
-            self._table.replace(number, merged, F.lit(WHOLE), self._table.parts)
+        if count is not None:
+            if 2 * (count + self._count(self._CHANGES)) < self._count(WHOLE):
+                self._table.append(number, rows, F.lit(self._CHANGES))
+                return
+            rows = self._with(self._table.read([self._CHANGES]).unionByName(rows))
+        self._table.replace(number, rows, F.lit(WHOLE), self._table.parts)
 
     def _count(self, part: int) -> int:
         return self._table.read([part]).count() if part in self._table.parts else 0
 
     def _with(self, changes: DataFrame) -> DataFrame:
-        both = self._table.read([WHOLE]).unionByName(changes)
-        return first_per_key(both, self._keys, [-F.col("_batch")])
+        unchanged = self._table.read([WHOLE]).join(changes, self._keys, "left_anti")
+        if self._CHANGES in self._table.parts:
+            changes = first_per_key(changes, self._keys, [-F.col("_batch")])
+        return unchanged.unionByName(changes)

@@ -20,15 +20,22 @@ from tests.building import frame, write_table
 from tests.comparing import assert_matches_sql, assert_rows
 
 
+@pytest.fixture(autouse=True)
+def long_history(monkeypatch):
+    """Follow the bands from the second batch on, as after a long history."""
+    monkeypatch.setattr(medians, "SHORT_HISTORY", 0)
+
+
 def follow(spark, folder: str, batches: list[list[tuple]]) -> None:
     """Add batches, as if after a restart each, and hold the medians against all values so far."""
     seen = defaultdict(list)
     for number, batch in enumerate(batches):
         for series, value in batch:
-            seen[series].append(value)
-        for _ in range(1 + (number == 2)):
+            seen[series] += [] if value is None else [value]
+        for _ in range(1 + (number in (0, 4))):
             values = frame(spark, "series string, value double", batch)
-            found = dict(RunningMedians(spark, folder, ["series"]).add(number, values).collect())
+            running = RunningMedians(spark, folder, values.select("series").schema)
+            found = dict(running.add(number, values).collect())
             assert found.keys() >= {series for series, _ in batch}
             assert found == {series: statistics.median(seen[series]) for series in found}
 
@@ -39,10 +46,10 @@ def test_medians_stay_exact_through_drift_ties_and_jumps(spark, out, monkeypatch
     batches = [[(f"idle{n}", float(n)) for n in range(30)], []]
     for step in range(8):
         batch = [("steady", chance.gauss(50, 5)) for _ in range(7)]
-        batch += [("rising", 10.0 * step + n) for n in range(5)]
+        batch += [("rising", 100.0 * step + n) for n in range(15)]
         batch += [("tied", chance.choice([0.0, 0.0, 0.0, 100.0 - step])) for _ in range(9)]
         batch += [("jumping", (-1) ** step * chance.uniform(1, 2)) for _ in range(4 * step)]
-        batches.append(batch)
+        batches.append([*batch, (f"idle{step}", None)])
     with caplog.at_level("INFO", "bandledger"):
         follow(spark, out, batches)
     assert "Reading the whole log" in caplog.text
@@ -54,12 +61,13 @@ def test_a_hot_series_is_narrowed_before_any_task_sorts_it(spark, out, monkeypat
     chance = random.Random(6)
     hot = [[("hot", chance.gauss(mid, 9)) for _ in range(300)] + [("cold", mid)] for mid in (0, 40)]
     follow(spark, out, hot)
-    assert VersionedTable(spark, f"{out}/bands").read().where("size(band) > 9").isEmpty()
+    assert VersionedTable(spark, f"{out}/bands").read().where("size(band) > 27").isEmpty()
 
 
 def test_steady_series_never_reread_the_log(spark, out, caplog):
     chance = random.Random(7)
-    batches = [[("a", chance.gauss(50, 5)) for _ in range(size)] for size in (900, 40, 40, 40)]
+    names = ["quiet"] * 40 + ["busy"] * 40_000
+    batches = [[(name, chance.gauss(50, 5)) for name in names] for _ in range(4)]
     with caplog.at_level("INFO", "bandledger"):
         follow(spark, out, batches)
     assert "Reading the whole log" not in caplog.text
@@ -77,6 +85,15 @@ def test_a_keyed_table_writes_only_changed_rows_until_they_are_many(spark, out):
     assert written == [10, 2, 2, 11]
 
 
+def test_an_outage_reading_leaves_the_other_medians_in_place(spark, tmp_path, out):
+    readings = [dict.fromkeys(METRICS, 5.0), {"packet_loss_pct": 100.0}]
+    for number, reading in enumerate(readings):
+        sample = {"ts": number, "link_label": "home", **reading}
+        incoming = write_table(tmp_path / "samples.parquet", SAMPLES, [sample], str(number))
+        profiles = streams.stream_reliability(spark, incoming, out)
+    assert_matches_sql(profiles, tmp_path, reliability_sql.RELIABILITY_SUMMARY)
+
+
 def test_a_batch_writes_no_more_after_a_long_history(spark, tmp_path, out):
     chance, incoming = random.Random(8), tmp_path / "samples.parquet"
 
