@@ -1,5 +1,7 @@
 """NumPy idioms for ragged data, and packing number columns into compressed blocks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -21,6 +23,13 @@ def slabs(batches: Iterable[pa.RecordBatch], limit: int | None = None) -> Iterat
             yield batch.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Hand back what a reused worker's allocators still hold from earlier work."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """One or more rows as a batch."""
     return pa.record_batch(list(map(list, zip(*rows))), schema=schema)

@@ -25,6 +25,8 @@ from bandledger.llm.corpus import spread, text_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # How much text shares one word table and one replay.
 REPLAY_BYTES = 12 << 20
+# How many pieces of it are Python strings at one time.
+SPLIT_PIECES = 20_000
 
 
 @dataclass(frozen=True)
@@ -102,6 +104,7 @@ def encode(
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in arrays.slabs(batches, REPLAY_BYTES):
+            arrays.release_memory()
             pieces, uses = _distinct_pieces(slab["text"], shared.value.pattern)
             spellings = _encode_pieces(pieces, shared.value)
             for part in arrays.slabs([slab.append_column("uses", uses)], 1 << 20):
@@ -150,9 +153,12 @@ def _distinct_pieces(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListAr
 
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each piece, from one replay over the distinct words of all."""
-    words = pa.array(_split_words(pieces.to_numpy(False), vocabulary), pa.list_(pa.string()))
+    some = (pieces[at : at + SPLIT_PIECES] for at in range(0, len(pieces) + 1, SPLIT_PIECES))
+    split = (_split_words(each.to_numpy(False), vocabulary) for each in some)
+    words = pa.concat_arrays([pa.array(each, pa.list_(pa.string())) for each in split])
     table = words.values.view(pa.binary()).dictionary_encode()
     uses = arrays.lists(table.indices, words.offsets.to_numpy())
+    arrays.release_memory()
     return arrays.lists(*_substituted(uses, _replay_merges(table.dictionary, vocabulary)))
 
 

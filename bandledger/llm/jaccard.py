@@ -161,6 +161,7 @@ def _shingle_sets(words: Sequences, width: int) -> tuple[np.ndarray, np.ndarray,
 def _describe(
     keys: pa.Array, words: Sequences, counts: list[np.ndarray], similarity: Similarity
 ) -> pa.Table:
+    arrays.release_memory()
     distinct, owners, codes = _shingle_sets(words, similarity.width)
     frequency = counts[0][codes]
     sizes = np.bincount(owners, minlength=len(keys))
