@@ -103,9 +103,12 @@ def test_people_are_found_in_ordinary_sentences(tagger):
 
 
 def test_skip_edges_join_the_inflected_forms_of_a_name(tagger):
-    later = "it was late and so on. " * 40 + "and then Quillfeathers left the room"
-    assert mentions(tagger, later) == []
-    assert ("name", "Quillfeathers") in mentions(tagger, f"to Dr. Quillfeather, and {later}")
+    def odds_at_the_end(introduced):
+        text = f"to Dr. {introduced}, " + "it was late. " * 40 + "and then Quillfeathers left"
+        chance = tagger.model.marginals(pii._Tokens(pa.array([text])).graph(tagger.lexicon))[1, -1]
+        return chance / (1 - chance)
+
+    assert odds_at_the_end("Quillfeather") > max(10 * odds_at_the_end("Hallowell"), 3)
 
 
 def test_skip_edges_carry_a_name_to_its_distant_repeat(tagger):
