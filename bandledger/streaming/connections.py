@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bandledger.errors import MissingInputError
+from bandledger import storage
+from bandledger.errors import JobError, MissingInputError
 from bandledger.functions.periods import epoch_day
 from bandledger.operators.joins import lookup_join, union_all
 from bandledger.plans import link_activity, reliability
@@ -129,6 +130,8 @@ def track_profiles(
     medians = RunningMedians(spark, state_folder, StructType.fromDDL(f"{LINK} string, metric int"))
     if profiles.version >= 0 and not medians.has_batch(profiles.version):
         raise MissingInputError(f"The state of {folder} is not in {state_folder}")
+    if medians.has_batch(0) and not storage.exists(spark, folder):
+        raise JobError(f"{state_folder} holds the state of profiles other than {folder}")
 
     def update(batch: DataFrame, number: int) -> None:
         # The state store commits as the batch is computed, so that happens once, even on a replay.

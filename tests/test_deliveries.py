@@ -169,12 +169,16 @@ def test_a_period_without_offers_is_neither_published_nor_committed(spark, awkwa
     assert not Path(out).exists()
 
 
-def test_earlier_periods_are_never_read_from_the_current_filing(spark, awkward_dir):
-    periods = ["2024-12", "2025-06"]
-    everything = filings.coverage_by_filing(spark, awkward_dir).where("filing_period < '2025-12'")
-    assert_rows(filings.coverage_by_filing(spark, awkward_dir, periods), rows_of(everything))
-    sooner = filings.funded_buildout(spark, awkward_dir, periods)
-    assert rows_of(sooner) != rows_of(filings.funded_buildout(spark, awkward_dir))
+def test_earlier_periods_are_never_read_from_the_current_filing(spark, tmp_path):
+    periods, columns = ["2024-12", "2025-06"], f"{' '.join(OFFER_SPEEDS)} state_usps filing_period"
+    slow = records(columns, *((1, 1, 50, 5.0, 1.0, "AL", period) for period in periods))
+    write_table(tmp_path, schemas.EARLIER_AVAILABILITY, slow)
+    write_table(tmp_path, schemas.AVAILABILITY, records(columns, (1, 1, 50, 1e3, 1e3, "AL", None)))
+    folder = write_table(tmp_path, schemas.FUNDED_LOCATIONS, slow[:1])
+    served = filings.coverage_by_filing(spark, folder, periods).select("filing_period", "served")
+    assert_rows(served, [(period, 0) for period in periods])
+    assert filings.funded_buildout(spark, folder, periods).first().built_since == 0
+    assert filings.funded_buildout(spark, folder).first().built_since == 1
 
 
 def test_a_mix_is_shifted_by_more_fiber_and_low_orbit_and_less_wireless(spark):

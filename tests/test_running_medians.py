@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from bandledger.errors import MissingInputError
+from bandledger.errors import JobError, MissingInputError
 from bandledger.jobs import reliability_sql, streams
 from bandledger.operators import quantiles
 from bandledger.plans.reliability import METRICS
@@ -117,3 +117,5 @@ def test_a_batch_writes_no_more_after_a_long_history(spark, tmp_path, out):
     assert deliver("fiftieth", 1000) < 1.2 * fifth
     with pytest.raises(MissingInputError, match="is not in"):
         streams.stream_reliability(spark, str(incoming), out, state_dir=str(tmp_path / "elsewhere"))
+    with pytest.raises(JobError, match="profiles other than"):
+        streams.stream_reliability(spark, str(incoming), f"{out} 2", state_dir=f"{out}/_state")
