@@ -1,9 +1,8 @@
 """CSV files inside ZIP archives, streamed by tasks without unpacking anything to disk.
 
-A compressed member cannot be entered in the middle, but inflating is only a small part of reading
-it. Ordinary members are dealt to tasks by size and read whole. A member with more than a core's
-share of the delivery is only inflated by its task, which hands blocks of whole records to parsers
-on all cores. The ordinary members are read meanwhile.
+Ordinary members are dealt to tasks by size and read whole. A compressed member cannot be entered in
+the middle, so one with more than a core's share of the delivery is inflated by a single task. That
+task does nothing else, and hands blocks of whole records to parsers on all cores.
 """
 
 import zipfile
@@ -17,11 +16,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from bandledger import storage
 from bandledger.errors import MissingInputError
-from bandledger.operators.joins import lookup_join, union_all
-from bandledger.session import run_together
 from bandledger.sources import csv_records
-from bandledger.sources.csv_fields import ACCEPTED, judged, read_header, split_fields, text_schema
-from bandledger.sources.csv_files import refuse_malformed, require_headers
+from bandledger.sources.csv_fields import (
+    ACCEPTED,
+    is_sound,
+    judged,
+    read_header,
+    split_fields,
+    text_schema,
+)
+from bandledger.sources.csv_files import require_headers
 from bandledger.sources.csv_records import RecordCutter, line_chunks
 from bandledger.sources.files import dealt_by_size, task_bytes
 from bandledger.sources.schemas import Table
@@ -32,6 +36,7 @@ _MEMBERS = "key string, uri string, member string, size long, names array<string
 _BLOCKS = pa.schema(
     {
         "_member": pa.int32(),
+        "_file": pa.string(),
         "key": pa.string(),
         "names": pa.list_(pa.string()),
         "number": pa.int32(),
@@ -60,26 +65,18 @@ def read_zipped_csv(
         for entry in blocks:
             names = ["" if name == key else name for name in entry["names"]]
             rows = split_fields(entry["block"], names, keyed, {key: entry["key"]})
-            member = pa.scalar(entry["_member"], pa.int32())
-            yield rows.append_column("_member", pa.repeat(member, len(rows)))
-
-    def typed(work: DataFrame, blocks_of) -> Stored:
-        schema = text_schema(keyed, _member="int")
-        texts = work.mapInArrow(lambda batches: parse(blocks_of(batches)), schema)
-        bad = F.count_if(F.col("_verdict") != ACCEPTED)
-        return store(judged(texts, keyed, "_member"), bad=bad)
+            name = pa.scalar(None if is_sound(rows, keyed) else entry["_file"], pa.string())
+            yield rows.append_column("_file", pa.repeat(name, len(rows)))
 
+    schema = text_schema(keyed, _file="string")
     ordinary = dealt_by_size(members.frame.where(F.col("size") <= share), total, "_member")
-    jobs = [partial(typed, ordinary, partial(_inflate, step=step))]
+    texts = ordinary.mapInArrow(lambda batches: parse(_inflate(batches, step)), schema)
     if (members.measures["largest"] or 0) > share:
-        dominant = members.frame.where(F.col("size") > share)
-        jobs.insert(0, partial(typed, _handed_out(dominant, step, -(-total // size)), _entries))
-    parts = run_together(spark, jobs)
-
-    rows = union_all(part.frame for part in parts)
-    if any(part.measures["bad"] for part in parts):
-        bad = rows.where(F.col("_verdict") != ACCEPTED).select("_member", "_verdict")
-        refuse_malformed(lookup_join(bad, members, ["_member"]), F.col("_file"))
+        blocks = _handed_out(members.frame.where(F.col("size") > share), step, -(-total // size))
+        texts = blocks.mapInArrow(lambda batches: parse(_entries(batches)), schema).union(texts)
+    sound = f"_file IS NULL OR _verdict = '{ACCEPTED}'"
+    refusal = "raise_error('A malformed record: ' || _verdict || ' in ' || _file)"
+    rows = judged(texts, keyed, "_file").where(f"if({sound}, true, {refusal})")
     return rows.select(*keyed.columns)
 
 

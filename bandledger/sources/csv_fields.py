@@ -1,11 +1,13 @@
 """From blocks of whole CSV records to typed rows, each with a verdict.
 
-Tasks split the records into text fields with Arrow, and Spark gives those their types. Nothing
-fails on a malformed record here, so the reader decides whether to stop or to set it aside.
+Tasks split the records into fields with Arrow, and read a column of plain numbers at once. Any
+other column goes on as text, for Spark to type value by value. Nothing fails on a malformed record
+here, so the reader decides whether to stop or to set it aside.
 """
 
 import csv
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from typing import BinaryIO
 
 import numpy as np
@@ -15,9 +17,10 @@ from pyarrow import csv as arrow_csv
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from bandledger.sources.csv_records import Quoting, ending, first_record
-from bandledger.sources.schemas import DOUBLE, TEXT, Table
+from bandledger.sources.schemas import DOUBLE, INT, LONG, TEXT, Table
 
 ACCEPTED = "accepted"
 # What can be wrong with a record as a whole. A value of the wrong type gives "bad_" and its column.
@@ -37,7 +40,8 @@ def read_header(file: BinaryIO, table: Table) -> tuple[list[str], int]:
 def text_schema(table: Table, **further: str) -> T.StructType:
     """The columns that :func:`split_fields` gives, and some further ones with their types."""
     described = {"_fault": "string", "_record": "binary", "_places": "array<int>"}
-    columns = dict.fromkeys(table.columns, "binary") | described | further
+    numbers = {f"_read_{name}": table.columns[name].simpleString() for name in _numeric(table)}
+    columns = dict.fromkeys(table.columns, "binary") | numbers | described | further
     return T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
@@ -78,7 +82,16 @@ def split_fields(
         "_record": records if explain else constant(None, pa.binary()),
         "_places": constant(order, pa.list_(pa.int32())),
     }
-    return pa.record_batch({name: text_of(name) for name in table.columns} | described)
+    texts, numbers = {name: text_of(name) for name in table.columns}, {}
+    for name in _numeric(table):
+        texts[name], numbers[f"_read_{name}"] = _read(texts[name], table.columns[name])
+    return pa.record_batch(texts | numbers | described)
+
+
+def is_sound(rows: pa.RecordBatch, table: Table) -> bool:
+    """Whether rows of :func:`split_fields` are sure to be accepted."""
+    doubtful = ["_fault", *(name for name, kind in table.columns.items() if kind != TEXT)]
+    return all(rows[name].null_count == len(rows) for name in doubtful)
 
 
 def judged(texts: DataFrame, table: Table, *keep: str) -> DataFrame:
@@ -87,13 +100,17 @@ def judged(texts: DataFrame, table: Table, *keep: str) -> DataFrame:
     An empty field is null and fits any type. Of several bad values, the verdict names the leftmost
     in the file if the rows were explained, and else the first in the table.
     """
-    values = [_typed(name, kind).alias(f"_typed_{name}") for name, kind in table.columns.items()]
+    typed = {name: _typed(name, kind) for name, kind in table.columns.items()}
+    typed |= {name: F.coalesce(f"_read_{name}", typed[name]) for name in _numeric(table)}
+    values = [value.alias(f"_typed_{name}") for name, value in typed.items()]
     misfits = [
         f"if({name} IS NOT NULL AND _typed_{name} IS NULL,"
         f" struct(coalesce(_places[{at}], {at}) AS place, 'bad_{name}' AS verdict), NULL)"
-        for at, name in enumerate(table.columns)
+        for at, (name, kind) in enumerate(table.columns.items())
+        if kind != TEXT
     ]
-    verdict = F.expr(f"coalesce(_fault, least({', '.join(misfits)}, NULL).verdict, '{ACCEPTED}')")
+    misfit = f"least({', '.join(misfits)}, NULL).verdict" if misfits else "NULL"
+    verdict = F.expr(f"coalesce(_fault, {misfit}, '{ACCEPTED}')")
     record = F.rtrim(_typed("_record", TEXT), F.lit("\r\n"))
     return (
         texts.select("*", *values)
@@ -107,6 +124,20 @@ def judged(texts: DataFrame, table: Table, *keep: str) -> DataFrame:
     )
 
 
+def _numeric(table: Table) -> list[str]:
+    return [name for name, kind in table.columns.items() if kind in (INT, LONG, DOUBLE)]
+
+
+def _read(texts: pa.Array, kind: T.DataType) -> tuple[pa.Array, pa.Array]:
+    """No texts and their numbers if all are plain ones; else the texts and no numbers."""
+    data = texts.buffers()[2]
+    # Arrow would read "0x1F" as a number.
+    if not data or b"x" not in data.to_pybytes().lower():
+        with suppress(pa.ArrowInvalid):
+            return pa.nulls(len(texts), texts.type), texts.cast(to_arrow_type(kind))
+    return texts, pa.nulls(len(texts), to_arrow_type(kind))
+
+
 def _typed(name: str, kind: T.DataType) -> Column:
     text = F.col(name).cast("string")
     if kind == TEXT:

@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -69,7 +69,7 @@ def read_csv(
     rows, suspects = _parse(ranges, table, explain=False)
     if suspects:
         bad = lookup_join(rows.where(F.col("_verdict") != ACCEPTED), ranges, ["_range"])
-        refuse_malformed(bad, F.struct("_range", "_line"))
+        _refuse_malformed(bad)
     if table.row_number in table.columns and not files.measures["numbered"]:
         rows = _numbered(rows, table.row_number)
     return rows.select(*table.columns)
@@ -137,8 +137,9 @@ def require_headers(files: Stored, table: Table, optional: Sequence[str] = ()) -
             require_columns([*names, *optional], table.columns, path)
 
 
-def refuse_malformed(bad: DataFrame, order: Column) -> None:
+def _refuse_malformed(bad: DataFrame) -> None:
     """Fail, naming the ``_file`` and ``_verdict`` of the first, if there are any such rows."""
+    order = F.struct("_range", "_line")
     count, first = bad.agg(F.count("*"), F.min_by(F.struct("_file", "_verdict"), order)).first()
     if count:
         raise MalformedRecordError(f"{count} malformed records, first {first[1]} in {first[0]}")

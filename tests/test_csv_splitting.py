@@ -3,13 +3,13 @@
 import csv
 import io
 import random
-import re
 import zipfile
 from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from bandledger.errors import MalformedRecordError, SchemaError
 from bandledger.sources import csv_fields, csv_files, csv_records
@@ -156,8 +156,8 @@ def test_a_dominant_member_is_parsed_evenly_on_all_cores(spark, tmp_path):
     session.conf.set("spark.sql.files.openCostInBytes", "1000")
     rows = zipped(session, tmp_path, large=as_csv(notes).rstrip("\r\n"), small="note,n\nlast,-1")
     assert_rows(rows.drop("state"), [*enumerate(notes), (-1, "last")])
-    files = rows.where("n >= 0").selectExpr("input_file_name() AS file").groupBy("file").count()
-    loads = {re.search(r"part-\d+", file)[0]: count for file, count in files.collect()}
+    tasks = rows.where("n >= 0").selectExpr("spark_partition_id() AS task")
+    loads = dict(tasks.groupBy("task").count().collect())
     assert len(loads) == spark.sparkContext.defaultParallelism
     assert max(loads.values()) < 2 * min(loads.values())
 
@@ -165,6 +165,7 @@ def test_a_dominant_member_is_parsed_evenly_on_all_cores(spark, tmp_path):
 def test_faults_in_members_are_named(spark, tmp_path):
     with pytest.raises(SchemaError, match="a.zip/short.csv lacks required columns: note"):
         zipped(spark, tmp_path, short="n\n1\n")
-    with pytest.raises(MalformedRecordError, match="too_many_fields in .*a.zip/wide.csv"):
-        zipped(spark, tmp_path, wide="n,note\n1,a,b\n")
+    for record, verdict in [("1,a,b", "too_many_fields"), ("0x1F,a", "bad_n"), ("1.5,a", "bad_n")]:
+        with pytest.raises(SparkRuntimeException, match=f"{verdict} in .*a.zip/odd.csv"):
+            zipped(spark, tmp_path, odd=f"n,note\n{record}\n").count()
     assert zipped(spark, tmp_path, empty="").count() == 0
