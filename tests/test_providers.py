@@ -2,6 +2,7 @@
 
 import pytest
 
+from bandledger.errors import MissingInputError
 from bandledger.jobs import filings, locations
 from bandledger.plans.coverage import DOWN, UP
 from bandledger.sources.schemas import AVAILABILITY, EARLIER_AVAILABILITY
@@ -55,8 +56,7 @@ def test_only_offers_in_both_filings_cross_the_broadband_line(spark, offers):
     assert_rows(filings.provider_filing_changes(spark, offers), expected)
 
 
-def test_a_period_without_offers_is_reported(spark, offers, caplog):
+def test_a_period_without_offers_is_refused(spark, offers):
     filings.provider_filing_changes(spark, offers)
-    assert "No offer is filed" not in caplog.text
-    filings.provider_filing_changes(spark, offers, old_period="2025-07")
-    assert "No offer is filed for 2025-07" in caplog.text
+    with pytest.raises(MissingInputError, match="No offer is filed for 2025-07"):
+        filings.provider_filing_changes(spark, offers, old_period="2025-07")
