@@ -1,18 +1,26 @@
 """CSV files inside ZIP archives, streamed by tasks without unpacking anything to disk.
 
-Ordinary members are dealt to tasks by size and read whole. A compressed member cannot be entered in
-the middle, so one with more than a core's share of the delivery is inflated by a single task. That
-task does nothing else, and hands blocks of whole records to parsers on all cores.
+Ordinary members are dealt to tasks by size and read whole. One with more than a core's share of the
+delivery is first cut into *spans*: a quick pass notes where its stream can be entered (see
+:mod:`deflate`) and the part of a record that lies before each such place. All cores then inflate
+and parse a span each, and none of the text is shuffled.
+
+A large member that is packed in another way, or has no such places, is inflated by a single task.
+That task does nothing else, and hands blocks of whole records to parsers on all cores.
 """
 
+import struct
 import zipfile
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
+from itertools import count
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from bandledger import storage
 from bandledger.errors import MissingInputError
@@ -27,12 +35,16 @@ from bandledger.sources.csv_fields import (
 )
 from bandledger.sources.csv_files import require_headers
 from bandledger.sources.csv_records import RecordCutter, line_chunks
+from bandledger.sources.deflate import Entrance, Inflater
 from bandledger.sources.files import dealt_by_size, task_bytes
 from bandledger.sources.schemas import Table
 from bandledger.storage import open_in_task
 from bandledger.workspace import Stored, store
 
 _MEMBERS = "key string, uri string, member string, size long, names array<string>, body long"
+# An entrance, where to stop, the start of the record that is open there, and if it is the last.
+_SPAN = """struct<offset: long, window: binary, crc: long, end: long, end_crc: long, lead: binary,
+    last: boolean, number: int>"""
 _BLOCKS = pa.schema(
     {
         "_member": pa.int32(),
@@ -69,11 +81,20 @@ def read_zipped_csv(
             yield rows.append_column("_file", pa.repeat(name, len(rows)))
 
     schema = text_schema(keyed, _file="string")
-    ordinary = dealt_by_size(members.frame.where(F.col("size") <= share), total, "_member")
-    texts = ordinary.mapInArrow(lambda batches: parse(_inflate(batches, step)), schema)
+
+    def read(pieces: DataFrame) -> DataFrame:
+        return pieces.mapInArrow(lambda batches: parse(_inflate(batches, step)), schema)
+
+    texts = read(dealt_by_size(members.frame.where(F.col("size") <= share), total, "_member"))
     if (members.measures["largest"] or 0) > share:
-        blocks = _handed_out(members.frame.where(F.col("size") > share), step, -(-total // size))
-        texts = blocks.mapInArrow(lambda batches: parse(_entries(batches)), schema).union(texts)
+        spans = _spans(members.frame.where(F.col("size") > share), size // 2 + 1, step)
+        turn = F.expr(f"span.number * {spans.measures['members']} + _member")
+        # Entrances lie unevenly, and a span that runs a little over is not worth a shuffle.
+        fits = F.col("size") <= 2 * share
+        texts = read(spans.frame.where(fits).repartitionById(spans.rows, turn)).union(texts)
+        if spans.measures["largest"] > 2 * share:
+            blocks = _handed_out(spans.frame.where(~fits), step, -(-total // size))
+            texts = blocks.mapInArrow(lambda batches: parse(_entries(batches)), schema).union(texts)
     sound = f"_file IS NULL OR _verdict = '{ACCEPTED}'"
     refusal = "raise_error('A malformed record: ' || _verdict || ' in ' || _file)"
     rows = judged(texts, keyed, "_file").where(f"if({sound}, true, {refusal})")
@@ -94,7 +115,7 @@ def _find_members(spark: SparkSession, folders: Mapping[str, str], table: Table)
     members = store(
         spark.createDataFrame(pa.Table.from_pylist(archives))
         .mapInArrow(partial(_list_members, table=table), _MEMBERS)
-        .selectExpr("*", "uri || '/' || member AS _file")
+        .selectExpr("*", "uri || '/' || member AS _file", f"CAST(NULL AS {_SPAN}) AS span")
         .withColumn("_member", F.row_number().over(Window.orderBy(F.desc("size"), "_file", "key"))),
         bytes=F.sum("size"),
         largest=F.max("size"),
@@ -117,6 +138,47 @@ def _list_members(batches: Iterator[pa.RecordBatch], table: Table) -> Iterator[p
                         yield pa.RecordBatch.from_pylist([entry | member])
 
 
+def _spans(members: DataFrame, spacing: int, step: int) -> Stored:
+    """Some members cut into spans of about ``spacing`` bytes, each member by a task of its own."""
+    schema = to_arrow_schema(members.schema)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entry in _entries(batches):
+            with open_in_task(entry["uri"]) as file, zipfile.ZipFile(file) as archive:
+                info = archive.getinfo(entry["member"])
+                for span in _spans_of(file, info, entry["body"], spacing, step):
+                    yield pa.RecordBatch.from_pylist([entry | span], schema)
+
+    apart = members.repartitionById(members.sparkSession.sparkContext.defaultParallelism, "_member")
+    spans = apart.mapInArrow(cut, members.schema)
+    return store(spans, largest=F.max("size"), members=F.max("_member"))
+
+
+def _spans_of(
+    file: pa.NativeFile, info: zipfile.ZipInfo, body: int, spacing: int, step: int
+) -> Iterator[dict]:
+    if info.compress_type != zipfile.ZIP_DEFLATED:
+        yield {"span": None}
+        return
+    # A member's own header has 30 bytes, and ends with the lengths of the two fields that follow.
+    lengths = struct.unpack("<26xHH", file.read_at(30, info.header_offset))
+    start, lead = Entrance(info.header_offset + 30 + sum(lengths)), b""
+    end = start.offset + info.compress_size
+    text = Inflater(file, start, end, info.CRC)
+    _skip(text, body)
+    for number in count():
+        text.pause_after(spacing)
+        cutter = RecordCutter()
+        size = sum(map(len, cutter.blocks(line_chunks(text, step, lead=lead))))
+        stop = text.place
+        extent = {"end": stop.offset, "end_crc": stop.crc, "last": stop.offset == end}
+        span = start._asdict() | extent | {"lead": lead, "number": number}
+        yield {"size": size, "body": body, "span": span}
+        if span["last"]:
+            return
+        start, lead, body = stop, bytes(cutter.open_record), 0
+
+
 def _handed_out(members: DataFrame, step: int, parsers: int) -> DataFrame:
     """The blocks of some members, each inflated by a task of its own, dealt to parsers in turn."""
 
@@ -131,17 +193,33 @@ def _handed_out(members: DataFrame, step: int, parsers: int) -> DataFrame:
 
 
 def _inflate(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[dict]:
-    """Each member's records, in numbered blocks of about ``step`` bytes."""
+    """The records that end in each member or span, in numbered blocks of about ``step`` bytes."""
     for entry in _entries(batches):
-        cutter = RecordCutter()
-        with open_in_task(entry["uri"]) as file, zipfile.ZipFile(file) as archive:
-            with archive.open(entry["member"]) as text:
-                text.read(entry["body"])
-                for number, block in enumerate(cutter.blocks(line_chunks(text, step)), 1):
-                    yield entry | {"number": number, "block": block}
-        if cutter.open_record:
+        cutter, span = RecordCutter(), entry["span"] or {"lead": b"", "last": True}
+        with _opened(entry) as text:
+            _skip(text, entry["body"])
+            chunks = line_chunks(text, step, lead=span["lead"])
+            for number, block in enumerate(cutter.blocks(chunks), 1):
+                yield entry | {"number": number, "block": block}
+        if cutter.open_record and span["last"]:
             yield entry | {"number": 0, "block": bytes(cutter.open_record)}
 
 
+@contextmanager
+def _opened(entry: dict) -> Iterator[BinaryIO | Inflater]:
+    with open_in_task(entry["uri"]) as file:
+        if span := entry["span"]:
+            entrance = Entrance(*(span[name] for name in Entrance._fields))
+            yield Inflater(file, entrance, span["end"], span["end_crc"])
+        else:
+            with zipfile.ZipFile(file) as archive, archive.open(entry["member"]) as text:
+                yield text
+
+
+def _skip(text: BinaryIO | Inflater, size: int) -> None:
+    while size and (passed := text.read(size)):
+        size -= len(passed)
+
+
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))

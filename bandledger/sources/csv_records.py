@@ -74,6 +74,8 @@ def ending(chunk: bytes, inside: bool = False) -> tuple[int, bool, bool]:
 
     Mostly its last few lines settle the state by themselves, and the rest need not be looked at.
     """
+    if b'"' not in chunk:
+        return 0 if inside else _last_line_end(chunk), inside, False
     start = chunk.rfind(b"\n", 0, max(len(chunk) - GLANCE_BYTES, 0)) + 1
     quoting = Quoting(chunk[start:])
     one, other = (quoting.record_ends(state)[-1:].tolist() for state in (False, True))
@@ -126,12 +128,14 @@ class RecordCutter:
             raise ValueError(f"A quote is never closed after {bytes(self.open_record[:200])!r}")
 
 
-def line_chunks(file: BinaryIO, step: int, limit: float = float("inf")) -> Iterator[bytes]:
-    """Up to ``limit`` bytes from a file's position on, in chunks of whole lines."""
-    rest = []
+def line_chunks(
+    file: BinaryIO, step: int, limit: float = float("inf"), lead: bytes = b""
+) -> Iterator[bytes]:
+    """A ``lead`` and up to ``limit`` bytes from a file's position on, in chunks of whole lines."""
+    rest = [lead]
     while limit > 0 and (data := file.read(min(step, limit))):
         limit -= len(data)
-        if end := max(data.rfind(b"\n"), data.rfind(b"\r")) + 1:
+        if end := _last_line_end(data):
             yield b"".join([*rest, data[:end]])
             rest = []
         rest.append(data[end:])
@@ -139,6 +143,11 @@ def line_chunks(file: BinaryIO, step: int, limit: float = float("inf")) -> Itera
         yield b"".join(rest)
 
 
+def _last_line_end(data: bytes) -> int:
+    end = data.rfind(b"\n") + 1
+    return max(end, data.rfind(b"\r", end) + 1)
+
+
 def line_start(file: BinaryIO, place: int) -> int:
     """Where the first line at or after a place other than 0 begins, or else the file ends."""
     file.seek(place - 1)
