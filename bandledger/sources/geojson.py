@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bandledger.functions.labels import not_in
+from bandledger.sources.feature_blocks import PADDING, split_collections
 from bandledger.sources.schemas import BOUNDARIES, POLYGONS, TEXT, Table
 
 log = logging.getLogger(__name__)
 
 GEOMETRY = ("geometry_type", "coordinates_json", "polygons")
 
-# White space, the byte order mark, and the record separator of GeoJSON text sequences.
-_PADDING = " \t\r\n\ufeff\x1e"
 _STRICT = {"mode": "FAILFAST"}
 
 
@@ -72,11 +71,13 @@ def read_boundaries(
 
 
 def _documents(spark: SparkSession, path: str) -> DataFrame:
-    """Each line of the files in which every line is an object, and the whole of any other file."""
-    text = F.btrim("value", F.lit(_PADDING)).alias("json")
+    """Large collections in blocks, files of an object per line by line, and other files whole."""
+    blocks, split = split_collections(spark, path)
+    text = F.btrim("value", F.lit(PADDING)).alias("json")
     file = F.col("_metadata.file_path")
-    lines = spark.read.text(path).where(text != "")
+    lines = spark.read.text(path).where(~file.isin(split)).where(text != "")
     fragments = lines.where(~(text.startswith("{") & text.endswith("}")))
     laid_out = [name for (name,) in fragments.select(file).distinct().collect()]
     whole = spark.read.text(path, wholetext=True).where(file.isin(laid_out))
-    return lines.where(~file.isin(laid_out)).select(text).union(whole.select(text))
+    others = lines.where(~file.isin(laid_out)).select(text).union(whole.select(text))
+    return others.union(blocks) if split else others
