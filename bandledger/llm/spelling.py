@@ -10,18 +10,22 @@ goes on until every block is small, so the work grows with the vocabulary and no
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bandledger.functions.labels import ascii_lower
+from bandledger.llm import arrays
 from bandledger.llm.corpus import attach, measured, spread, text_of
+from bandledger.llm.words import Words, spaced_bytes
 from bandledger.operators.joins import lookup_join, union_all
 from bandledger.workspace import Stored
 
-LETTERS = r"A-Za-zÀ-ÿ"
+# About how many bytes of text are split into words at once.
+SPLIT_BYTES = 1 << 19
 # A block with more words is divided.
 BLOCK_WORDS = 4096
 # About how many words a task holds at once, and how many rows one product has.
@@ -30,11 +34,29 @@ TILE_WORDS = 256
 
 
 def letter_runs(docs: DataFrame, shortest: int = 1) -> DataFrame:
-    """A row of (doc_id, word) per maximal run of Latin-1 letters, with only A to Z lower-cased."""
-    runs = F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{shortest},}}"), 0)
+    """A row of (doc_id, word) per maximal run of at least ``shortest`` letters.
+
+    The letters are A to Z, which are lower-cased, a to z and U+00C0 to U+00FF. A null or empty text
+    has no runs, and bytes that are not UTF-8 end a run.
+    """
     texts = spread(docs.select("doc_id", text_of().alias("text")))
-    found = texts.select("doc_id", F.explode(runs).alias("word"))
-    return found.withColumn("word", ascii_lower("word"))
+    schema = texts.select("doc_id").schema.add("word", "string")
+    return texts.mapInArrow(partial(_runs_in, shortest=shortest), schema)
+
+
+def _runs_in(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
+    for slab in arrays.slabs(batches, SPLIT_BYTES):
+        data, offsets = spaced_bytes(slab["text"])
+        plain = (data | 0x20) - ord("a") < 26
+        # In UTF-8, U+00C0 to U+00FF are the byte C3 and any continuation byte.
+        accented = (data == 0xC3) & (np.roll(data, -1) >> 6 == 0b10)
+        inside = plain | accented | np.roll(accented, 1)
+        runs = Words.runs(data, offsets, inside)
+        letters = (data | plain.view(np.uint8) << 5)[inside]
+        words = arrays.binaries(letters, arrays.offsets_of(runs.ends - runs.starts)).cast("string")
+        owners = np.repeat(np.arange(len(slab)), np.diff(runs.bounds))
+        found = pa.record_batch({"doc_id": slab["doc_id"].take(owners), "word": words})
+        yield found.filter(pc.greater_equal(pc.utf8_length(words), shortest))
 
 
 def group_variants(

@@ -1,6 +1,7 @@
 """The words and misspellings in this file are made up."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from bandledger.llm import jobs, jobs_sql, spelling
 from bandledger.llm.corpus import measured
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.llm.corpora import documents, odd_rows, table
+from tests.llm.corpora import documents, folded, odd_rows, table
 
 
 def is_near(a: str, b: str) -> bool:
@@ -75,6 +76,21 @@ def test_runs_are_of_latin_letters_and_fold_only_ascii(spark):
     assert_rows(spelling.letter_runs(docs), [*((1, run) for run in runs), *[(None, "no")] * 2])
 
 
+@pytest.mark.parametrize("shortest", [1, 3])
+def test_runs_equal_those_of_a_regular_expression(spark, shortest):
+    chance, alphabet = random.Random(5), [*map(chr, range(0x180)), *"aZéÀÿ" * 60, "😀", "€"]
+    rows = [(n, "".join(chance.choices(alphabet, k=n))) for n in range(300)] + odd_rows()
+    pattern = f"[a-zÀ-ÿ]{{{shortest},}}"
+    expected = [(n, run) for n, text in rows for run in re.findall(pattern, folded(text))]
+    assert_rows(spelling.letter_runs(documents(spark, rows), shortest), expected)
+
+
+def test_broken_utf8_ends_a_run(spark):
+    # Made up: an accented letter's first byte without its second.
+    broken = table(spark, [(1, b"caf\xc3Bar\xa9x\xc3")], doc_id="int64", text="binary")
+    assert_rows(spelling.letter_runs(broken), [(1, "caf"), (1, "bar"), (1, "x")])
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()])
 def test_a_corpus_without_common_words_has_no_variants(spark, rows):
     assert spelling.group_variants(spelling.letter_runs(documents(spark, rows))).collect() == []
