@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from bandledger import storage
 from bandledger.errors import JobError, MissingInputError
 from bandledger.functions.periods import epoch_day
-from bandledger.operators.joins import lookup_join, union_all
+from bandledger.operators.joins import across_cores, in_shares, lookup_join, union_all
 from bandledger.plans import link_activity, reliability
 from bandledger.plans.probes import collapse_deliveries, parse_probes
 from bandledger.plans.reliability import LINK, METRICS
@@ -137,10 +137,12 @@ def track_profiles(
         # The state store commits as the batch is computed, so that happens once, even on a replay.
         rows = store(batch, changed=F.count("sample_count"))
         if number > profiles.version:
-            middles = medians.add(number, reliability.measured_values(rows.frame))
+            spread = in_shares(rows.frame, rows.rows * len(METRICS), LINK, *METRICS)
+            middles = medians.add(number, reliability.measured_values(spread))
             changed = reliability.with_medians(rows.frame.where("sample_count > 0"), middles)
             profiles.upsert(number, changed, rows.measures["changed"])
 
-    measures = readings.groupBy(LINK).agg(*reliability.mergeable_measures())
+    # Beside a tiny file per state partition, a scan would pack all stored readings into one task.
+    measures = across_cores(readings.groupBy(LINK).agg(*reliability.mergeable_measures()), LINK)
     run_batches(union_all([measures, readings.select(LINK, *METRICS)]), update, folder, interval)
     return profiles.read()

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from bandledger import storage
 from bandledger.operators import quantiles
-from bandledger.operators.joins import across_cores, lookup_join, union_all
+from bandledger.operators.joins import in_shares, lookup_join, union_all
 from bandledger.sinks.files import is_complete
 from bandledger.streaming.merging import KeyedTable
 from bandledger.workspace import Stored, store
@@ -33,6 +33,8 @@ BAND_VALUES = 64
 LAGGING_BATCHES = 32
 # A log of at most this many times what is new is cheaper to read whole than to follow.
 SHORT_HISTORY = 4
+# About how many counts of values one task sorts to centre its series.
+TASK_TALLIES = 250_000
 
 # See :func:`_centred`.
 _BAND = """total long, median double, width long, margin long, low double, high double,
@@ -79,10 +81,12 @@ class RunningMedians:
         number, recent = lagging[-1], self._read(*map(self._batch_path, lagging))
         count = recent.count()
         if self._counted <= SHORT_HISTORY * count:
-            bands = _centred(self._read(self._log), self._keys, self._counted + count)
+            most = self._counted + count
+            bands = _centred(self._read(self._log), self._keys, most, most)
             return self._save(number, bands, None, settled=number)
 
-        bands = _centred(self._with_bands(recent), self._keys, count)
+        tallies, held = self._with_bands(recent)
+        bands = _centred(tallies, self._keys, count + held, count)
         catching_up = len(lagging) >= LAGGING_BATCHES or count >= self._widths
         found = store(bands if catching_up else bands.drop("band"), located=F.count("median"))
         current = found.frame
@@ -101,20 +105,24 @@ class RunningMedians:
         logged = self._spark.read.schema(self._tallies).option("basePath", self._log)
         return logged.parquet(*paths).withColumn("side", F.lit(0))
 
-    def _with_bands(self, recent: DataFrame) -> DataFrame:
-        """The stored bands of the series with recent tallies, and the tallies that they lack."""
+    def _with_bands(self, recent: DataFrame) -> tuple[DataFrame, int]:
+        """The stored bands of the series with recent tallies, and the tallies that they lack.
+
+        Also gives about how many tallies come from those bands.
+        """
         bands, keys = self._bands.read(), self._keys
         touched = bands.join(recent.select(*keys).distinct(), keys, "left_semi")
-        bounds = store(touched.select(*keys, "low", "high", "through"))
+        size = F.expr("nvl(sum(least(2 * width, total)), 0)")
+        bounds = store(touched.select(*keys, "low", "high", "through", "width", "total"), held=size)
         held = lookup_join(bands, bounds, keys, "left_semi").select(*keys, F.inline("band"))
         uncounted = lookup_join(recent, bounds, keys, "left").where("batch > coalesce(through, -1)")
-        return _bucketed(uncounted, keys).unionByName(held)
+        return _bucketed(uncounted, keys).unionByName(held), bounds.measures["held"]
 
     def _centred_again(self, bands: DataFrame) -> Stored:
-        stale = store(bands.select(*self._keys, "total"), most=F.max("total"))
+        stale = store(bands.select(*self._keys, "total"), all=F.sum("total"), most=F.max("total"))
         log.info("Reading the whole log to centre %d series again", stale.rows)
         history = lookup_join(self._read(self._log), stale, self._keys, "left_semi")
-        return store(_centred(history, self._keys, stale.measures["most"]))
+        return store(_centred(history, self._keys, stale.measures["all"], stale.measures["most"]))
 
     def _save(self, number: int, bands: DataFrame, count: int | None, settled: int) -> None:
         if number > self._bands.version:
@@ -160,18 +168,20 @@ def _narrowed(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
         "high": lambda total: F.shiftright(total, 1) + _width(total) + 1,
     }
     bounds = quantiles.values_at_ranks(many.withColumnRenamed("times", "weight"), keys, ends)
-    return _merged(_bucketed(lookup_join(tallies, store(bounds), keys, "left"), keys), keys)
+    cut = _merged(_bucketed(lookup_join(many, store(bounds), keys, "left"), keys), keys)
+    return lookup_join(tallies, crowded, keys, "left_anti").select(*cut.columns).union(cut)
 
 
-def _centred(tallies: DataFrame, keys: Sequence[str], most_values: int) -> DataFrame:
+def _centred(tallies: DataFrame, keys: Sequence[str], count: int, most_values: int) -> DataFrame:
     """Per series its ``total`` and ``median``, null in an outer bucket, and the ``band`` around it.
 
     ``low`` and ``high`` are the band's ends, null where nothing lies beyond, and ``margin`` is how
-    many values the median is from the nearer one.
+    many values the median is from the nearer one. There are about ``count`` tallies, and up to
+    ``most_values`` in one series.
     """
     if most_values > quantiles.GROUP_ROWS:
         tallies = _narrowed(tallies, keys)
-    tallies = _merged(across_cores(tallies, *keys), keys)
+    tallies = _merged(in_shares(tallies, count, *keys, share=TASK_TALLIES), keys)
 
     series = Window.partitionBy(*keys)
     rising = series.orderBy("side", "value").rowsBetween(Window.unboundedPreceding, 0)

@@ -6,10 +6,11 @@ from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from bandledger.errors import JobError, MissingInputError
 from bandledger.jobs import reliability_sql, streams
-from bandledger.operators import quantiles
+from bandledger.operators import joins, quantiles
 from bandledger.plans.reliability import METRICS
 from bandledger.sinks.versioned import VersionedTable
 from bandledger.sources.schemas import SAMPLES
@@ -64,6 +65,22 @@ def test_a_hot_series_is_narrowed_before_any_task_sorts_it(spark, out, monkeypat
     assert VersionedTable(spark, f"{out}/bands").read().where("size(band) > 27").isEmpty()
 
 
+def test_a_long_log_is_centred_by_many_small_tasks(spark, out, monkeypatch):
+    monkeypatch.setattr(medians, "TASK_TALLIES", 300, raising=False)
+    upsert, per_task = KeyedTable.upsert, []
+
+    def watched(table, number, bands, count):
+        totals = bands.groupBy(F.spark_partition_id()).sum("total")
+        per_task.extend(total for _, total in totals.collect())
+        upsert(table, number, bands, count)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watched)
+    values = spark.range(12_000).selectExpr("id div 3 AS series", "double(id) AS value")
+    found = RunningMedians(spark, out, values.select("series").schema).add(0, values)
+    assert_rows(found, [(series, 3.0 * series + 1) for series in range(4_000)])
+    assert sum(per_task) == 12_000 and max(per_task) <= 2 * 300
+
+
 def test_steady_series_never_reread_the_log(spark, out, caplog):
     chance = random.Random(7)
     names = ["quiet"] * 40 + ["busy"] * 40_000
@@ -94,6 +111,23 @@ def test_an_outage_reading_leaves_the_other_medians_in_place(spark, tmp_path, ou
     assert_matches_sql(profiles, tmp_path, reliability_sql.RELIABILITY_SUMMARY)
 
 
+def test_no_task_counts_most_of_a_batch(spark, tmp_path, out, monkeypatch):
+    add, per_task = RunningMedians.add, []
+
+    def watched(running, number, values):
+        counts = values.groupBy(F.spark_partition_id()).agg(F.count("value"))
+        per_task.extend(count for _, count in counts.collect())
+        return add(running, number, values)
+
+    monkeypatch.setattr(RunningMedians, "add", watched)
+    monkeypatch.setattr(joins, "TASK_ROWS", 1_000, raising=False)
+    samples = [{"ts": n, "link_label": "home"} | dict.fromkeys(METRICS, n / 4) for n in range(2000)]
+    incoming = write_table(tmp_path / "samples.parquet", SAMPLES, samples)
+    profiles = streams.stream_reliability(spark, incoming, out)
+    assert_matches_sql(profiles, tmp_path, reliability_sql.RELIABILITY_SUMMARY)
+    assert sum(per_task) == 10_000 and max(per_task) <= 2 * 1_000
+
+
 def test_a_batch_writes_no_more_after_a_long_history(spark, tmp_path, out):
     chance, incoming = random.Random(8), tmp_path / "samples.parquet"
 
