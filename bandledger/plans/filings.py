@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bandledger import codes
 from bandledger.functions.labels import is_technology, meets_tier
 from bandledger.functions.numbers import percent_of
-from bandledger.operators.joins import likely_among, partitioned_by, union_all
+from bandledger.operators.joins import in_shares, is_bucketed, likely_among, union_all
 from bandledger.plans.coverage import DOWN, GROUP, UP, labelled
 from bandledger.plans.locations import SERVED, count_by_status, service_grade, status_of
 from bandledger.plans.subsidy import NOT_FILED
@@ -26,19 +26,28 @@ def _speeds() -> Column:
 def changed_offers(old: DataFrame, new: DataFrame) -> DataFrame:
     """The offers whose set of advertised speeds differs, and what became of their locations.
 
-    The filings are stacked instead of joined, and each is read once. Repeats are combined before
-    the first shuffle, so a location is then no larger than its number of distinct products.
+    The filings are stacked instead of joined. Unless both lie in buckets they are counted first, so
+    that larger filings get more tasks instead of larger ones. Repeats are combined per offer before
+    a location is brought together, so it is then no larger than its number of distinct products.
     """
     periods = {"old": F.col("in_old"), "new": F.col("in_new")}
     presence = [F.bool_or(f"in_{period}").alias(f"in_{period}") for period in periods]
     old, new = (filing.select(*OFFER_SPEEDS, "state_usps") for filing in (old, new))
     state = F.min("state_usps").alias("state_usps")
+    stacked = old.selectExpr("*", "true AS in_old", "false AS in_new").union(
+        new.selectExpr("*", "false", "true")
+    )
+    bucketed = all(is_bucketed(filing, "location_id") for filing in (old, new))
+    count = None if bucketed else stacked.count()
+
+    def together(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows if bucketed else in_shares(rows, count, *keys)
+
     offers = (
-        old.selectExpr("*", "true AS in_old", "false AS in_new")
-        .union(new.selectExpr("*", "false", "true"))
+        together(stacked, *OFFER)
         .groupBy(*OFFER_SPEEDS, "state_usps")
         .agg(*presence)
-        .transform(partitioned_by, "location_id")
+        .transform(together, "location_id")
         .groupBy(*OFFER_SPEEDS)
         .agg(state, *presence)
         .groupBy(*OFFER)

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from bandledger.functions.periods import Quarter
 from bandledger.jobs import findings, locations, speeds
+from bandledger.operators import joins
 from bandledger.operators.repeats import count_repeats
 from bandledger.plans import coverage, filings
 from bandledger.plans.locations import grade_locations
@@ -87,6 +89,21 @@ def test_two_filings_are_compared_with_two_shuffles_and_no_join(spark, data_dir,
     assert len(columns_read(plan)) == shuffles(plan) == 2 and "Join" not in plan
 
 
+@pytest.mark.parametrize("offers", [2_000, 8_000])
+def test_larger_filings_get_more_tasks_instead_of_larger_ones(spark, monkeypatch, plan_of, offers):
+    monkeypatch.setattr(joins, "TASK_ROWS", 500, raising=False)
+    old, new = (
+        spark.range(offers)
+        .selectExpr("id", "1L", "50", f"{speed}D", "20D", "'TX'")
+        .toDF(*filings.OFFER_SPEEDS, "state_usps")
+        for speed in (100, 300)
+    )
+    changes = filings.changed_offers(old, new)
+    per_task = [row["count"] for row in changes.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == offers and max(per_task) <= 500
+    assert ") HashAggregate" not in plan_of(changes).partition(") Exchange")[0]
+
+
 def test_a_release_in_a_file_name_is_not_parsed_per_row(spark, tmp_path, plan_of):
     for day in ("2026-04-01", "2026-07-01"):
         write_table(tmp_path / "speed_tiles/fixed", SPEED_TILES.only("tests"), [{}], f"{day}_tiles")
