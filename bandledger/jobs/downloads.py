@@ -116,14 +116,15 @@ def malformed_filing_records(
     filed = AVAILABILITY.only(*(name for name in AVAILABILITY.columns if name != "source_file"))
     records = screen_csv(spark, tree_dir, filed).withColumnRenamed("file", "source_file")
     good, folder = F.col("verdict") == ACCEPTED, output_folder(spark, output_dir)
-    counts = records.groupBy("source_file", "verdict").agg(F.count("*").alias("records"))
     tables = {
         AVAILABILITY.name: records.where(good).select(*AVAILABILITY.columns),
         "malformed_records": records.where(~good).select("source_file", "record", "verdict"),
-        "record_verdicts": counts,
     }
     writers = [partial(write_parquet, rows, folder, name) for name, rows in tables.items()]
-    *_, report = run_together(spark, writers)
+    accepted, set_aside = run_together(spark, writers)
+    written = union_all([accepted.withColumn("verdict", F.lit(ACCEPTED)), set_aside])
+    counts = written.groupBy("source_file", "verdict").agg(F.count("*").alias("records"))
+    report = write_parquet(counts, folder, "record_verdicts")
     totals = report.agg(F.sum(F.when(~good, F.col("records"))), F.sum("records")).fillna(0).first()
     log.info("%d of %d records are set aside", *totals)
     return report

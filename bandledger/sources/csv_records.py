@@ -31,8 +31,11 @@ class Quoting:
         quotes = np.flatnonzero(data == _QUOTE)
         firsts = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
         lengths = np.diff(firsts, append=len(quotes))
-        self._runs, self._lengths = quotes[firsts[lengths % 2 == 1]], lengths[lengths % 2 == 1]
-        self._settling = (self._runs > 0) & ~np.isin(data[self._runs - 1], (_COMMA, _CR, _LF))
+        odd = (lengths & 1).astype(bool)
+        self._runs, self._lengths = quotes[firsts[odd]], lengths[odd]
+        before = data[self._runs - 1]
+        self._settling = (self._runs > 0) & (before != _COMMA) & (before != _CR) & (before != _LF)
+        self._known_states: dict[bool, np.ndarray] = {}
 
     def settles(self) -> bool:
         """Whether the state at the end is the same from either state at the start."""
@@ -64,9 +67,12 @@ class Quoting:
 
     def _states(self, inside: bool) -> np.ndarray:
         """Whether the start, and the place after each odd run, is in a quoted field."""
-        numbers = np.arange(len(self._runs))
-        last_settled = np.maximum.accumulate(np.where(self._settling, numbers, -1 - inside))
-        return np.append(inside, (numbers - last_settled) % 2 == 1)
+        if inside not in self._known_states:
+            numbers = np.arange(len(self._runs))
+            last_settled = np.maximum.accumulate(np.where(self._settling, numbers, -1 - inside))
+            opened = ((numbers - last_settled) & 1).astype(bool)
+            self._known_states[inside] = np.append(inside, opened)
+        return self._known_states[inside]
 
 
 def ending(chunk: bytes, inside: bool = False) -> tuple[int, bool, bool]:

@@ -66,6 +66,39 @@ def test_any_text_in_any_chunks_gives_the_standard_reader_s_records(text, step):
             assert row["_fault"] == ("too_few_fields" if len(fields) < 2 else "too_many_fields")
 
 
+@settings(deadline=None, database=None, max_examples=1000)
+@given(ANY_TEXT, st.sampled_from([b"", b" \t\n", b"\xff\n", b"\xff,a\n"]))
+def test_skipping_faulty_records_loses_no_other(text, lead):
+    block, table = lead + text.encode(), Table("pairs", {"a": TEXT, "b": TEXT})
+    every = csv_fields.split_fields(block, "ab", table, {}, explain=True).to_pylist()
+    kept = csv_fields.split_fields(block, "ab", table, {}, skipping=True).to_pylist()
+    doubtful = csv_fields.split_doubtful(block, "ab", table, {}).to_pylist()
+    assert [row for row in kept if not row["_fault"]] == [row for row in every if not row["_fault"]]
+    assert doubtful == [row for row in every if row["_fault"]]
+
+
+def test_one_odd_number_does_not_leave_the_others_as_text():
+    block, table = b"7,a\n8x,b\n,c\n-09,d\n3000000000,e\n", NOTES.only("n", "note")
+    rows = csv_fields.split_fields(block, ["n", "note"], table, {}, explain=True).to_pydict()
+    assert rows["_read_n"] == [7, None, None, -9, None]
+    assert rows["n"] == [None, b"8x", None, None, b"3000000000"]
+    assert rows["_record"] == [None, b"8x,b\n", None, None, b"3000000000,e\n"]
+
+
+def test_screening_stores_no_sound_record_and_survives_wrong_guesses(splitting, tmp_path, caplog):
+    notes = [*tangled_notes(60), "1,b\n" * 300, *["\n"] * 100]
+    write_text(tmp_path / "a.csv", as_csv(notes) + '1x,"a\nb"\n2\n3,a,b\n+4,signed\n')
+    with caplog.at_level("INFO", "bandledger"):
+        rows = csv_files.screen_csv(splitting, str(tmp_path), NOTES.only("n", "note"))
+    assert "ranges again" in caplog.text
+    accepted = rows.where("verdict = 'accepted'").select("n", "note")
+    assert_rows(accepted, [*enumerate(notes), (4, "signed")])
+    bad = [('1x,"a\nb"', "bad_n"), ("2", "too_few_fields"), ("3,a,b", "too_many_fields")]
+    assert_rows(rows.where("verdict <> 'accepted'").select("record", "verdict"), bad)
+    stored = splitting.read.schema("n int").parquet(*rows.inputFiles())
+    assert stored.where("n > 4").isEmpty()
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(ANY_TEXT)
 def test_a_range_settles_keeps_or_flips_the_state(text):
