@@ -8,13 +8,17 @@ SELECT project_id, {LABEL} AS label, count(*) AS locations,
     count(*) OVER (PARTITION BY project_id) AS labels
 FROM funded_locations GROUP BY project_id, label"""
 
+# Added as decimals, so that the order of rows cannot tip half a cent. Casts through text are exact.
+_SHARE_USD = "(coalesce(bead_support, 0) * coalesce(share, 1))::VARCHAR::DECIMAL(38, 12)"
+_DOLLARS = f"sum({_SHARE_USD})::VARCHAR::DOUBLE"
+
 SUBSIDY_BY_TECHNOLOGY = f"""
 SELECT *, {rounded(divided("bead_support_usd", "locations_funded"), 2)} AS usd_per_funded_location
 FROM (
     SELECT state_usps, coalesce(label, 'Unknown (no location data)') AS technology_label,
         count(DISTINCT project_id) AS project_count,
         coalesce(sum(locations), 0)::BIGINT AS locations_funded,
-        {rounded("fsum(coalesce(bead_support, 0) * coalesce(share, 1))", 2)} AS bead_support_usd
+        {rounded(_DOLLARS, 2)} AS bead_support_usd
     FROM projects LEFT JOIN ({_TECHNOLOGY_SHARES}) USING (project_id)
     GROUP BY ALL)"""
 
