@@ -9,12 +9,13 @@ A large member that is packed in another way, or has no such places, is inflated
 That task does nothing else, and hands blocks of whole records to parsers on all cores.
 """
 
+import io
 import struct
 import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
-from itertools import count
+from itertools import count, takewhile
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -35,12 +36,15 @@ from bandledger.sources.csv_fields import (
 )
 from bandledger.sources.csv_files import require_headers
 from bandledger.sources.csv_records import RecordCutter, line_chunks
-from bandledger.sources.deflate import Entrance, Inflater
+from bandledger.sources.deflate import READ_BYTES, Entrance, Inflater
 from bandledger.sources.files import dealt_by_size, task_bytes
 from bandledger.sources.schemas import Table
 from bandledger.storage import open_in_task
 from bandledger.workspace import Stored, store
 
+# How many packed bytes of a BZIP2 or LZMA member are unpacked at once.
+PORTION_BYTES = 4 << 10
+
 _MEMBERS = "key string, uri string, member string, size long, names array<string>, body long"
 # An entrance, where to stop, the start of the record that is open there, and if it is the last.
 _SPAN = """struct<offset: long, window: binary, crc: long, end: long, end_crc: long, lead: binary,
@@ -71,7 +75,8 @@ def read_zipped_csv(
     total = members.measures["bytes"] or 0
     size = task_bytes(spark, total)
     share = max(total // spark.sparkContext.defaultParallelism, size)
-    step = min(csv_records.BLOCK_BYTES, size // 4 + 1)
+    # Inflating and parsing a block takes many times its size, so larger tasks get no larger ones.
+    step = min(csv_records.BLOCK_BYTES, size) // 4 + 1
 
     def parse(blocks: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         for entry in blocks:
@@ -205,18 +210,37 @@ def _inflate(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[dict]:
             yield entry | {"number": 0, "block": bytes(cutter.open_record)}
 
 
+class _Portioned:
+    """A member's text, fetched in small portions.
+
+    Asked for a megabyte of a BZIP2 or LZMA member, ``zipfile`` unpacks a megabyte of *packed* bytes
+    and holds all that they give, which for repetitive filings is hundreds of times as much.
+    """
+
+    def __init__(self, text: BinaryIO):
+        self._text = text
+
+    def read(self, size: int) -> bytes:
+        """Up to ``size`` bytes, or none at the end."""
+        sizes = (min(PORTION_BYTES, size - at) for at in range(0, size, PORTION_BYTES))
+        return b"".join(takewhile(bool, map(self._text.read, sizes)))
+
+
 @contextmanager
-def _opened(entry: dict) -> Iterator[BinaryIO | Inflater]:
+def _opened(entry: dict) -> Iterator[BinaryIO | Inflater | _Portioned]:
     with open_in_task(entry["uri"]) as file:
         if span := entry["span"]:
             entrance = Entrance(*(span[name] for name in Entrance._fields))
             yield Inflater(file, entrance, span["end"], span["end_crc"])
         else:
-            with zipfile.ZipFile(file) as archive, archive.open(entry["member"]) as text:
-                yield text
+            with zipfile.ZipFile(io.BufferedReader(file, READ_BYTES)) as archive:
+                info = archive.getinfo(entry["member"])
+                bounded = info.compress_type in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
+                with archive.open(info) as text:
+                    yield text if bounded else _Portioned(text)
 
 
-def _skip(text: BinaryIO | Inflater, size: int) -> None:
+def _skip(text: BinaryIO | Inflater | _Portioned, size: int) -> None:
     while size and (passed := text.read(size)):
         size -= len(passed)
 

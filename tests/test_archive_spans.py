@@ -1,6 +1,7 @@
 """Large ZIP members read span by span. All files, the damaged ones too, are made up."""
 
 import random
+import tracemalloc
 import zipfile
 import zlib
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from bandledger.sources import deflate
+from bandledger.sources import archives, deflate
 from bandledger.sources.archives import read_zipped_csv
 from bandledger.sources.deflate import Entrance, Inflater
 from bandledger.sources.schemas import INT, TEXT, Table
@@ -104,6 +105,39 @@ def test_other_packings_give_the_same_rows(eager, tmp_path, method):
     assert_rows(rows, [*enumerate(notes), (-1, "last")])
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_a_tightly_packed_member_is_never_unpacked_whole(tmp_path, method):
+    path, note = tmp_path / "a.zip", random.Random(4).randbytes(8).hex() + "x" * 400
+    text = "".join(f"{n},{note}\n" for n in range(150_000)).encode()
+    with zipfile.ZipFile(path, "w", method) as archive:
+        archive.writestr("large.csv", b"n,note\n" + text)
+    member = {"uri": str(path), "member": "large.csv", "body": 7, "span": None}
+    members, crc = [pa.RecordBatch.from_pylist([member])], 0
+    tracemalloc.start()
+    try:
+        for entry in archives._inflate(members, 1 << 20):
+            crc = zlib.crc32(entry["block"], crc)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert crc == zlib.crc32(text)
+    assert peak < len(text)
+
+
+def test_larger_tasks_do_not_parse_larger_blocks(spark, tmp_path, monkeypatch):
+    session, split_fields = spark.newSession(), archives.split_fields
+    session.conf.set("spark.sql.files.openCostInBytes", "128m")
+
+    def split_small(block: bytes, *rest):
+        if len(block) > 1_100_000:
+            raise MemoryError(f"A block of {len(block)} bytes")
+        return split_fields(block, *rest)
+
+    monkeypatch.setattr(archives, "split_fields", split_small)
+    notes = ["plain " * 200] * 5000
+    assert_rows(read_member(session, tmp_path, as_csv(notes)), [*enumerate(notes), (-1, "last")])
+
+
 def test_a_damaged_dominant_member_stops_the_job(eager, tmp_path):
     path = tmp_path / "a.zip"
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED, compresslevel=0) as archive:
