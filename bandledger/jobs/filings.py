@@ -11,6 +11,7 @@ from bandledger import edition, storage
 from bandledger.errors import JobError, MissingInputError
 from bandledger.jobs.reporting import withhold
 from bandledger.plans import filings
+from bandledger.session import tasks_sized_for, writing_unsorted
 from bandledger.sinks.files import write_parquet
 from bandledger.sinks.outputs import OFFER_HISTORY
 from bandledger.sinks.versioned import VersionedTable
@@ -161,9 +162,11 @@ def _fold(history: VersionedTable, filing: DataFrame, period: str) -> None:
     if month == history.version:
         log.info("The history already holds the filing of %s", period)
         return
-    runs = filings.extend_runs(history.read([OPEN_RUNS]), filing, period)
+    spark, open_runs = filing.sparkSession, history.read([OPEN_RUNS])
+    runs = filings.extend_runs(open_runs, filing, period)
     part = F.when(F.col("ended_by").isNull(), OPEN_RUNS).otherwise(month)
-    history.append(month, runs, part, superseding=[OPEN_RUNS])
+    with tasks_sized_for(spark, open_runs.count() + filing.count()), writing_unsorted(spark):
+        history.append(month, runs, part, superseding=[OPEN_RUNS])
 
 
 def _month_number(period: str) -> int:
