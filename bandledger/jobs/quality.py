@@ -12,6 +12,7 @@ from bandledger.jobs.subsidy import read_projects
 from bandledger.operators.checks import require_columns
 from bandledger.operators.rings import check_rings
 from bandledger.plans import coverage, figures, pricing, quality, site, states
+from bandledger.session import tasks_sized_for
 from bandledger.sinks import outputs
 from bandledger.sinks.files import read_published, write_divided, write_parquet
 from bandledger.sources import schemas
@@ -167,7 +168,8 @@ def availability_quarantine(
     screened = flagged.select(*filings.columns, *coverage.FAULTS, verdict.alias("verdict"))
     folder = output_folder(spark, output_dir)
     write_divided(screened, folder, "screened_availability", "verdict", ["accepted", "quarantined"])
-    report = write_parquet(coverage.filing_quality(flagged), folder, "availability_quarantine")
+    with tasks_sized_for(spark, filings.count()):
+        report = write_parquet(coverage.filing_quality(flagged), folder, "availability_quarantine")
     totals = report.agg(F.sum("quarantined_rows"), F.sum("total_rows")).first()
     log.info("%s of %s rows are in quarantine", *totals)
     return report

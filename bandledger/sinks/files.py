@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bandledger import storage
 from bandledger.errors import JobError, MissingInputError
+from bandledger.session import writing_unsorted
 from bandledger.sources.schemas import DOUBLE, Table
 from bandledger.workspace import materialize
 
@@ -101,7 +102,8 @@ def write_parquet(frame: DataFrame, folder: str, name: str) -> DataFrame:
 def write_divided(frame: DataFrame, folder: str, name: str, by: str, values: Sequence[str]) -> None:
     """Publish, in one pass, a Parquet table for each value of a column, even one without rows."""
     path = storage.join(folder, f"{name}.parquet")
-    replacing(frame, path, by).parquet(path)
+    with writing_unsorted(frame.sparkSession):
+        replacing(frame, path, by).parquet(path)
     for value in values:
         frame.drop(by).limit(0).write.parquet(storage.join(path, f"{by}={value}"), mode="ignore")
 

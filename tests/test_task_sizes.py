@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from bandledger import session
-from bandledger.jobs import filings
+from bandledger.jobs import filings, quality
 from bandledger.plans.filings import OFFER_SPEEDS
-from bandledger.sources.schemas import AVAILABILITY
+from bandledger.sources.schemas import AVAILABILITY, BOUNDARIES
 from tests.building import records, write_table
 from tests.comparing import assert_rows
 
@@ -75,3 +75,23 @@ def test_the_history_keeps_its_rules_for_nulls_and_repeats(plain, tmp_path, out,
             (None, "2025-06", "2025-06", 1.0, "withdrawn"),
         ],
     )
+
+
+def test_the_quarantine_writes_unsorted_and_counts_repeats_in_small_tasks(
+    plain, tmp_path, out, monkeypatch
+):
+    tasks = 3 * plain.sparkContext.defaultParallelism
+    monkeypatch.setattr(session, "HELD_ROWS", 10)
+    offers = [(1, 1, 50, 9.0, 1.0, "TX", "a"), (None,) * 7] * (tasks * 5)
+    columns = " ".join([*OFFER_SPEEDS, "state_usps", "source_file"])
+    write_table(tmp_path / "in", AVAILABILITY, records(columns, *offers))
+    folder = write_table(tmp_path / "in", BOUNDARIES, [{"state_usps": "TX"}])
+    report = quality.availability_quarantine(plain, folder, out)
+    each = tasks * 5
+    assert_rows(
+        report.select("source_file", "accepted_rows", "quarantined_rows", "repeated_rows"),
+        [("a", each, 0, each - 1), (None, 0, each, each - 1)],
+    )
+    assert not any("Sort" in plan for plan in write_plans(plain, f"{out}/screened_availability"))
+    (plan,) = write_plans(plain, f"{out}/availability_quarantine")
+    assert "partial_count" in plan and re.search(rf"hashpartitioning\(.*, {tasks}\)", plan)
