@@ -46,6 +46,8 @@ from bandledger.workspace import Stored, empty_frame, store
 log = logging.getLogger(__name__)
 
 CSV_PATTERN = "*.[cC][sS][vV]"
+# Spark divides a listing as if whole files were read. For headers, so many parts make one task.
+PARTS_PER_HEADER_TASK = 32
 
 # Each row has its ``_line`` in its ``_range``. One further row per range has no line but a report.
 _PLACE = {
@@ -132,8 +134,10 @@ def find_files(
     roots, files = [roots] if isinstance(roots, str) else roots, None
     if present := [root for root in roots if storage.exists(spark, root)]:
         listed = list_files(spark, present, pattern).selectExpr("path AS _file", "uri", "length")
+        shares = -(-listed.rdd.getNumPartitions() // PARTS_PER_HEADER_TASK)
+        tasks = max(shares, spark.sparkContext.defaultParallelism)
         files = store(
-            listed.mapInArrow(with_headers, _FILES).where("size(names) > 0"),
+            listed.coalesce(tasks).mapInArrow(with_headers, _FILES).where("size(names) > 0"),
             bytes=F.sum("length"),
             layouts=F.collect_set("names"),
             numbered=F.bool_or(F.array_contains("names", table.row_number or "")),

@@ -31,6 +31,21 @@ def test_csv_columns_are_matched_by_name_in_each_file(spark, tmp_path):
     )
 
 
+def test_headers_of_many_files_are_read_in_few_tasks(spark, tmp_path):
+    own, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    own.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    for number in range(3 * cores):
+        # Made up for the test: a repeat, a null and a damaged record.
+        write_text(tmp_path / f"{number}.csv", "name,size\na,1\na,1\n,2\nshort\n")
+    write_text(tmp_path / "empty.csv", "")
+    files = csv_files.find_files(own, str(tmp_path), THINGS)
+    assert files.rows == 3 * cores
+    assert 0 < len(files.frame.inputFiles()) <= cores
+    rows = csv_files.screen_csv(own, str(tmp_path), THINGS).select("name", "size", "verdict")
+    each = [*[("a", 1, "accepted")] * 2, (None, 2, "accepted"), (None, None, "too_few_fields")]
+    assert_rows(rows, each * files.rows)
+
+
 def test_csv_faults_are_errors(spark, tmp_path):
     with pytest.raises(MissingInputError, match="No CSV file"):
         csv_files.read_csv(spark, str(tmp_path), THINGS)
